@@ -1,0 +1,63 @@
+"""Spelling names, constants and schemas in Spark SQL."""
+
+import datetime as dt
+import math
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+Columns = Mapping[str, str]
+"""Column names, in order, with their Spark SQL types."""
+
+
+def quote(name: str) -> str:
+    """Quote a column name that may hold dots, spaces or other punctuation."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def listed(names: Iterable[str]) -> str:
+    """Join column names into a comma-separated list."""
+    return ", ".join(map(quote, names))
+
+
+def literal(value: object) -> str:
+    """Spell a constant; floats keep every digit."""
+    match value:
+        case None:
+            return "NULL"
+        case bool():
+            return str(value).lower()
+        case int():
+            return f"{value}L"
+        case float():
+            return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+        case str():
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        case dt.datetime():
+            return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+        case dt.date():
+            return f"DATE '{value.isoformat()}'"
+        case list() | tuple():
+            return f"array({', '.join(map(literal, value))})"
+    raise TypeError(f"no SQL literal for {type(value).__name__}")
+
+
+def named(**expressions: str) -> list[Column]:
+    """Turn ``name=expression`` pairs into aliased columns, as ``agg`` takes them."""
+    return [F.expr(f"{expression} AS {quote(name)}") for name, expression in expressions.items()]
+
+
+def of_type(kind: str, names: str) -> dict[str, str]:
+    """Declare the columns in ``names``, separated by white space, as all having one type."""
+    return dict.fromkeys(names.split(), kind)
+
+
+def ddl(columns: Columns) -> str:
+    """Spell columns as a schema for a reader."""
+    return ", ".join(f"{quote(name)} {kind}" for name, kind in columns.items())
+
+
+def columns_of(rows: DataFrame, *kinds: str) -> list[str]:
+    """Name the columns of ``rows`` that have one of the given types."""
+    return [name for name, kind in rows.dtypes if kind in kinds]
