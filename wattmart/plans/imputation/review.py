@@ -1,0 +1,74 @@
+"""Looking back on stored imputation runs: how good they were, and how much rests on them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wattmart.functions.sql import named, of_type
+from wattmart.operators.numbering import number_rows
+from wattmart.operators.quantiles import summarize
+from wattmart.operators.scoring import regression_metrics
+from wattmart.plans.imputation.estimates import current_run_mw
+from wattmart.plans.imputation.features import landed_features
+from wattmart.plans.imputation.registry import valid_estimates
+from wattmart.plans.layout import IMPUTATION_RUNS
+from wattmart.plans.staging.operating import operating_facilities
+from wattmart.plans.workspace import Run, Workspace
+from wattmart.runtime import checkpointed, local_frame
+
+
+def score_stored_runs(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
+    """Score each registered run against the MW that facilities have reported since, and mark the best."""
+    space = Workspace(spark, source_dir, run)
+    reported = landed_features(space).where("is_train").select("facility_id", "mw_high")
+    metrics = regression_metrics(valid_estimates(space).join(reported, "facility_id"), "run_id", "mw_high", "mw_imputed")
+    scores = checkpointed(space.read(IMPUTATION_RUNS).select("run_id", "run_ts").join(metrics, "run_id", "left"))
+    best = scores.where("rmse IS NOT NULL").selectExpr("min(struct(rmse, run_ts, run_id)).run_id")
+    return scores.withColumn("best", best.scalar()).selectExpr(
+        "run_id", "coalesce(n, 0) AS n", "rmse", "mae", "r2", "run_id <=> best AS is_best"
+    )
+
+
+def exposure_by_imputation_run(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
+    """Show how much of each area's data-center MW rests on estimates, under every registered run."""
+    space = Workspace(spark, source_dir, run)
+    sites, (runs, n_runs) = space.together(
+        lambda: checkpointed(operating_facilities(space.input("facility_rows")).select("facility_id", "area_id", "mw_high")),
+        lambda: number_rows(space.read(IMPUTATION_RUNS).select("run_id"), ["run_id"], "run_no"),
+    )
+    reported = sites.groupBy("area_id").agg(
+        *named(facilities="count(*)", reported_count="count(mw_high)", reported_mw="coalesce(sum(mw_high), 0)")
+    )
+    imputed = (
+        sites.where("mw_high IS NULL")
+        .join(valid_estimates(space), "facility_id")
+        .groupBy("run_id", "area_id")
+        .agg(*named(imputed_count="count(*)", imputed_mw="sum(mw_imputed)"))
+    )
+    # Each area's totals are repeated once per run number, so neither side has to be small.
+    return (
+        reported.selectExpr("*", f"explode(sequence(1L, {max(n_runs, 1)}L)) AS run_no")
+        .join(runs, "run_no")
+        .join(imputed, ["run_id", "area_id"], "left")
+        .fillna(0, ["imputed_count", "imputed_mw"])
+        .selectExpr(
+            "run_id",
+            "area_id",
+            "reported_count",
+            "reported_mw",
+            "imputed_count",
+            "imputed_mw",
+            "facilities - reported_count - imputed_count AS unresolved_count",
+            "reported_mw + imputed_mw AS total_mw",
+            "try_divide(imputed_mw, reported_mw + imputed_mw) AS imputed_share",
+        )
+    )
+
+
+def describe_imputed_mw(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
+    """Set the distributions of reported, predicted and final MW under the current run side by side."""
+    facilities = checkpointed(current_run_mw(Workspace(spark, source_dir, run)).select("mw_high", "mw_pred", "mw_final"))
+    summaries = summarize(facilities, {name: name for name in facilities.columns}, [0.5, 0.9, 0.95, 0.99])
+    return local_frame(
+        spark,
+        ((name, s.n, s.mean, s.std, s.minimum, *s.quantiles, s.maximum) for name, s in summaries.items()),
+        {"measure": "string", "n": "bigint", **of_type("double", "mean std min_value p50 p90 p95 p99 max_value")},
+    )
