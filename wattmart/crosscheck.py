@@ -7,12 +7,13 @@ expressions. It may also use the scalar rules below, as in ``@lenient(price)``.
 
 import re
 from functools import cache
+from itertools import accumulate
 from pathlib import Path
 
 _SPACE = r"\t-\r \x{85}\p{Z}"
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
-# `#` stands for the argument. A rule may use those that follow it.
+# `#` stands for the argument. Rules may use one another.
 _RULES = {
     "lenient": "@decimal(regexp_replace(#, '[^0-9.+-]', '', 'g'))",
     "strict": f"@decimal(regexp_replace(#, '[,{_SPACE}]', '', 'g'))",
@@ -53,8 +54,8 @@ def statement(name: str) -> str:
 
 
 def _expanded(text: str) -> str:
-    for rule, template in _RULES.items():
-        # An argument may itself hold brackets, two levels deep.
-        use = rf"@{rule}\(((?:[^()]|\((?:[^()]|\([^()]*\))*\))*)\)"
-        text = re.sub(use, lambda found, template=template: template.replace("#", found[1]), text)
+    while use := re.search(r"@(\w+)\(", text):
+        depths = accumulate({"(": 1, ")": -1}.get(character, 0) for character in text[use.end() :])
+        close = use.end() + next(place for place, depth in enumerate(depths) if depth < 0)
+        text = text[: use.start()] + _RULES[use[1]].replace("#", text[use.end() : close]) + text[close + 1 :]
     return text

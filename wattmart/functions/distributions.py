@@ -10,8 +10,9 @@ from functools import reduce
 
 from wattmart.functions.sql import literal
 
-# Beyond this many degrees of freedom, Student's t and the normal agree to within 1e-9.
-_NORMAL_DF = 1e9
+# More denominator degrees of freedom than this per numerator one move a tail by less than 1e-8, but would
+# cost the continued fraction its precision.
+_MAX_DF_RATIO = 1e8
 
 # Coefficients of Acklam's rational approximation of the normal quantile, highest power first.
 _CENTRAL_NUMERATOR = (
@@ -38,6 +39,7 @@ def f_upper_tail(statistic: float, df_num: float, df_den: float) -> float:
         return 1.0
     if math.isinf(statistic):
         return 0.0
+    df_den = min(df_den, _MAX_DF_RATIO * df_num)
     odds = df_num * statistic / df_den
     a, b = df_den / 2, df_num / 2
     if odds > (b + 1) / (a + 1):
@@ -47,7 +49,7 @@ def f_upper_tail(statistic: float, df_num: float, df_den: float) -> float:
 
 def t_two_sided(statistic: float, df: float) -> float:
     """Return the probability that Student's t lies further from zero than ``statistic``."""
-    return f_upper_tail(statistic * statistic, 1, min(df, _NORMAL_DF))
+    return f_upper_tail(statistic * statistic, 1, df)
 
 
 def t_critical(alpha: float, df: float) -> float:

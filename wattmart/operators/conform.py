@@ -40,6 +40,9 @@ def rename_to_targets(rows: DataFrame, targets: Collection[str], aliases: Mappin
         target = next((spelling for spelling in spellings if spelling in targets), name)
         if target not in names:
             names[position] = target
+        elif name not in targets and name.lower() in targets:
+            # Spark ignores case in names, so this column would make its target ambiguous.
+            names[position] = f"{name}_{position}"
     return rows.toDF(*names)
 
 

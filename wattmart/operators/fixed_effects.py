@@ -37,8 +37,9 @@ class TwoWayEffects:
     """The effects of some variables, and the variables' cross-products with and without them.
 
     ``total`` holds the cross-products about the overall means, ``within`` those about entity means,
-    ``between`` those of the unweighted entity means about their own mean, and ``remaining`` those left
-    after removing both effects. ``entity_sizes[m]`` counts the entities that have ``m`` rows.
+    ``between`` those of the entity means about the overall means, and ``remaining`` those left after
+    removing both effects. ``entity_spread`` holds the sums of squares of the entity means about their own
+    unweighted mean. ``entity_sizes[m]`` counts the entities that have ``m`` rows.
     """
 
     panel: Panel
@@ -51,6 +52,7 @@ class TwoWayEffects:
     total: np.ndarray
     within: np.ndarray
     between: np.ndarray
+    entity_spread: np.ndarray
     remaining: np.ndarray
 
     @property
@@ -139,7 +141,7 @@ def estimate_effects(
             "total": block.values.T @ block.values,
             "within": deviations.T @ deviations,
             "centre_sums": centres.sum(axis=0),
-            "centre_products": centres.T @ centres,
+            "between": centres.T @ centres,
             "by_period": block.period_sums(deviations),
         }
         if is_dense:
@@ -153,7 +155,6 @@ def estimate_effects(
         period_effects = _solve_directly(found["overlap"], sizes, found["by_period"])
     else:
         period_effects = _solve_iteratively(centred, periods, sizes, found["by_period"], np.diag(found["total"]))
-    centre_sums = found["centre_sums"]
     return TwoWayEffects(
         panel=panel,
         variables=list(variables),
@@ -164,7 +165,8 @@ def estimate_effects(
         period_effects=period_effects,
         total=found["total"],
         within=found["within"],
-        between=found["centre_products"] - np.outer(centre_sums, centre_sums) / found["entity_sizes"].sum(),
+        between=found["between"],
+        entity_spread=np.diag(found["between"]) - found["centre_sums"] ** 2 / found["entity_sizes"].sum(),
         remaining=found["within"] - found["by_period"].T @ period_effects,
     )
 

@@ -115,16 +115,14 @@ class PanelFit:
         """Give R² net of the effects, overall, within and between entities, and the Gaussian log-likelihood."""
         effects, n = self.effects, self.effects.n_rows
 
-        def explained(products: np.ndarray) -> float | None:
-            if products[0, 0] <= _NOISE * effects.total[0, 0]:
-                return None
-            return 1 - self._unexplained(products) / float(products[0, 0])
+        def explained(products: np.ndarray, squares: float) -> float | None:
+            return 1 - self._unexplained(products) / float(squares) if squares > _NOISE * effects.total[0, 0] else None
 
         return {
-            "r2": explained(effects.remaining),
-            "r2_overall": explained(effects.total),
-            "r2_within": explained(effects.within),
-            "r2_between": explained(effects.between),
+            "r2": explained(effects.remaining, effects.remaining[0, 0]),
+            "r2_overall": explained(effects.total, effects.total[0, 0]),
+            "r2_within": explained(effects.within, effects.within[0, 0]),
+            "r2_between": explained(effects.between, effects.entity_spread[0]),
             "log_likelihood": -n / 2 * (math.log(2 * math.pi * self.ssr / n) + 1) if self.ssr else None,
         }
 

@@ -1,0 +1,5 @@
+"""The batch jobs of the electricity study, composed from the general operators.
+
+A job is a function ``job(spark, source_dir, run=None, **options)`` that returns a DataFrame. The steps that
+jobs share take a ``Workspace`` or plain DataFrames, and can be composed into new jobs in the same way.
+"""

@@ -99,8 +99,8 @@ def load_raw(space: Workspace, source: RawSource, rows: DataFrame, source_ref: s
     if has_rows:
         stamped = (
             source.raw_rows(rows)
-            .withColumn("address", F.lit(source_ref))
-            .selectExpr("*", f"{redacted('address')} AS source_ref", f"{literal(space.run.clock)} AS ingested_at")
+            .withColumns({"source_ref": F.lit(source_ref), "ingested_at": F.expr(literal(space.run.clock))})
+            .withColumn("source_ref", F.expr(redacted("source_ref")))
         )
         (table.append if append else table.replace)(stamped)
     space.note(f"{source.name}_load", {"table": source.table.name, "loaded": has_rows, "appended": append, **drift})
