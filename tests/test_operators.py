@@ -20,8 +20,8 @@ from wattmart.runtime import local_frame
 PAIRS = {"key": "string", "value": "double"}
 
 
-@pytest.mark.parametrize("max_values", [1_000_000, 5])
-def test_quantiles_are_exact_whatever_the_distribution(spark, max_values):
+@pytest.mark.parametrize("subdivisions", [16_384, 16])
+def test_quantiles_are_exact_whatever_the_distribution(spark, subdivisions):
     series = {
         "spread": "tan(id)",
         "hot value": "if(id % 3 = 0, 7, sqrt(id) / 20)",
@@ -31,7 +31,7 @@ def test_quantiles_are_exact_whatever_the_distribution(spark, max_values):
     }
     probabilities = [0, 0.01, 0.25, 0.5, 0.5001, 0.995, 1]
     rows = spark.range(60_001, numPartitions=7)
-    found = summarize(rows, {**series, "empty": "NULL"}, probabilities, max_values=max_values)
+    found = summarize(rows, {**series, "empty": "NULL"}, probabilities, subdivisions)
     values = rows.selectExpr(*(f"double({expression})" for expression in series.values())).toArrow()
     for name, column in zip(series, values.columns):
         assert found[name].quantiles == pytest.approx(np.quantile(column.drop_null(), probabilities), rel=1e-14, abs=1e-11)

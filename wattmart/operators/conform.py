@@ -55,17 +55,23 @@ def target_of(normalized: str, targets: Collection[str], aliases: Mapping[str, s
     return F.expr(f"CASE {' '.join(choices)} END")
 
 
+def without_empty_text(rows: DataFrame) -> DataFrame:
+    """Read empty text as null in every column."""
+    return rows.selectExpr(
+        *(f"{empty_to_null(quote(n))} AS {quote(n)}" if kind == "string" else quote(n) for n, kind in rows.dtypes)
+    )
+
+
 def conform(rows: DataFrame, columns: Columns, parse_number: Callable[[str], str] = strict_number) -> DataFrame:
-    """Select exactly ``columns``: absent ones are null, empty text is null and number text is parsed."""
+    """Select exactly ``columns``: absent ones are null, and text is parsed where a number is wanted."""
     kinds = dict(rows.dtypes)
 
     def converted(name: str, kind: str) -> str:
         if name not in kinds:
             return "NULL"
         value = quote(name)
-        if kinds[name] == "string":
-            is_numeric = kind in INTEGER_BITS or kind.startswith(("double", "float", "decimal"))
-            value = parse_number(value) if is_numeric else empty_to_null(value)
+        if kinds[name] == "string" and (kind in INTEGER_BITS or kind.startswith(("double", "float", "decimal"))):
+            value = parse_number(value)
         if kind in INTEGER_BITS and kinds[name] not in INTEGER_BITS:
             return whole_number(value, kind)
         return value

@@ -7,9 +7,13 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmart.errors import ModelError
 from wattmart.functions.sql import literal, quote
 from wattmart.operators.quantiles import summarize
 
+# A model holds every category of a column, so a column with more than this is refused before they are gathered.
+MAX_CATEGORIES = 100_000
+
 # Below any real measurement, so that one split can set the rows without a value apart.
 _MISSING = -1e30
 
@@ -96,6 +100,9 @@ def _prefixed(prefix: str, names: Sequence[str]) -> list[str]:
 
 
 def _index_categories(training: DataFrame, categorical: Sequence[str]) -> StringIndexerModel:
+    sizes = training.selectExpr(*(f"approx_count_distinct({quote(name)})" for name in categorical)).first()
+    if free_text := [name for name, size in zip(categorical, sizes) if size > MAX_CATEGORIES]:
+        raise ModelError(f"more than {MAX_CATEGORIES:,} different values are not categories: {', '.join(free_text)}")
     return StringIndexer(
         inputCols=list(categorical),
         outputCols=_prefixed("_index_", categorical),

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattmart.errors import ModelError
 from wattmart.functions.sql import literal, named, quote
@@ -105,7 +106,8 @@ class TwoWayEffects:
         demeaned = (
             f"{name} - avg({name}) OVER (PARTITION BY {quote(entity)}) AS {name}" for name in map(quote, combinations)
         )
-        return rows.join(by_period, time).selectExpr(*kept, *shifted).selectExpr(*kept, *demeaned)
+        # One row per period, so its size follows the calendar.
+        return rows.join(F.broadcast(by_period), time).selectExpr(*kept, *shifted).selectExpr(*kept, *demeaned)
 
     def absorbed(self) -> DataFrame:
         """Give every variable with both effects removed and its overall mean added back."""

@@ -102,16 +102,14 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approximate_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count each column's nulls exactly and estimate its distinct values; only sketches are shuffled."""
-
-    def described(name: str) -> str:
-        # The sketch would skip empty text, so it is given hashes instead.
-        hashed = f"if({quote(name)} IS NULL, NULL, xxhash64({quote(name)}))"
-        return (
-            f"struct({literal(name)} AS column_name, count(*) AS n_rows, count(*) - count({quote(name)}) AS n_missing, "
-            f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BITS})) AS approx_unique)"
-        )
-
-    return rows.selectExpr(f"array({', '.join(map(described, columns))}) AS columns").selectExpr("inline(columns)")
+    # The sketch would skip empty text, so it is given hashes instead.
+    hashes = rows.selectExpr(*(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quote, columns)))
+    figures = ", ".join(
+        f"struct({literal(name)} AS column_name, count(*) AS n_rows, count(*) - count({quote(name)}) AS n_missing, "
+        f"hll_sketch_estimate(hll_sketch_agg({quote(name)}, {_SKETCH_BITS})) AS approx_unique)"
+        for name in columns
+    )
+    return hashes.selectExpr(f"array({figures}) AS columns").selectExpr("inline(columns)")
 
 
 def invalid_codes(rows: DataFrame, column: str, is_valid: str) -> DataFrame:

@@ -1,31 +1,32 @@
 """Exact quantiles of columns that no single task could hold.
 
-Spark's ``percentile`` keeps every distinct value of a group in one task. Here a mergeable sketch first
-brackets each wanted quantile. Values outside the brackets are then moved onto a bracket's edge, which
-keeps their order and so changes no order statistic inside a bracket. What is left for ``percentile`` to
-hold is at most ``max_values`` distinct values per quantile, and its answer is exact.
+Spark's ``percentile`` keeps every distinct value of a group in one task. Here the values are only counted,
+in bins: first on a logarithmic scale, which needs no knowledge of their range, and then ever more finely
+inside the bins that hold a wanted rank, until such a bin holds a single value. Every pass is an ordinary
+aggregate with a bounded result, and a value that makes up much of the data costs no more than any other.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattmart.functions.numbers import clipped
 from wattmart.functions.sql import literal, named, quote
 from wattmart.operators.numbering import number_rows
+from wattmart.runtime import local_frame
 
-MAX_BRACKET_VALUES = 1_000_000
+# The first pass cuts each doubling of magnitude into this many bins, and each later pass cuts a bin into that many.
+BINS_PER_OCTAVE = 64
+SUBDIVISIONS = 16_384
 
-# A sketch misses a rank by at most one part in _ACCURACY. Brackets reach four times as far, which also
-# covers both neighbours of an interpolated position once a series has _ACCURACY values.
-_ACCURACY = 10_000
-_MARGIN = 4 / _ACCURACY
-_NARROWING_STEPS = 1_000
-
-Bracket = tuple[float, float]
-_EVERYTHING = (-math.inf, math.inf)
+# An estimated quantile misses its rank by at most one part in this.
+SKETCH_ACCURACY = 2_000
 
 
 @dataclass(frozen=True)
@@ -39,67 +40,80 @@ class Summary:
     maximum: float | None
     quantiles: Sequence[float | None]
 
+    @classmethod
+    def empty(cls, probabilities: Sequence[float]) -> "Summary":
+        """Summarise a series without values."""
+        return cls(0, None, None, None, None, [None] * len(probabilities))
+
+    @property
+    def distribution(self) -> tuple[float | None, ...]:
+        """Give mean, standard deviation, minimum, quantiles and maximum, in the order that tables show them."""
+        return self.mean, self.std, self.minimum, *self.quantiles, self.maximum
+
+
+class _Bin(NamedTuple):
+    """The ``size`` values of a series from ``low`` to ``high``, which have ``before`` smaller ones."""
 
-def summarize(
-    rows: DataFrame,
-    series: Mapping[object, str],
-    probabilities: Sequence[float],
-    exact: bool = True,
-    max_values: int = MAX_BRACKET_VALUES,
-) -> dict[object, Summary]:
-    """Summarise the non-null values of each labelled SQL expression, all in the same passes.
+    series: int
+    low: float
+    high: float
+    size: int
+    before: int
 
-    Exact quantiles are linearly interpolated and take two passes, plus one for each further factor of
-    about 250 beyond a billion values. Estimates take one pass and miss by at most 0.01% in rank.
+
+def summarize[Label](
+    rows: DataFrame, series: Mapping[Label, str], probabilities: Sequence[float], subdivisions: int = SUBDIVISIONS
+) -> dict[Label, Summary]:
+    """Summarise the values of each labelled SQL expression, which must be finite or null.
+
+    Quantiles are exact and linearly interpolated. All series share the passes over ``rows``: usually two,
+    and with the default ``subdivisions`` never more than five.
     """
-    if not series:
-        return {}
-    entries = ", ".join(f"{index}, double({expression})" for index, expression in enumerate(series.values()))
-    values = rows.selectExpr(f"stack({len(series)}, {entries}) AS (series, value)").where("value IS NOT NULL")
-
-    edges = [min(max(p + side * _MARGIN, 0.0), 1.0) for p in probabilities for side in (-1, 1)]
-    sketched = literal(edges if exact else [float(p) for p in probabilities])
-    statistics = named(
+    values = _values(rows, series)
+    scale = named(side="sign(value)", magnitude=f"floor(log2(abs(value)) * {BINS_PER_OCTAVE})")
+    figures = named(low="min(value)", high="max(value)", n="count(*)", centre="avg(value)", spread="var_pop(value)")
+    coarse = dict(iter(values.groupBy("series", *scale).agg(*figures).toArrow().to_pandas().groupby("series")))
+
+    positions = {index: [p * (int(bins.n.sum()) - 1) for p in probabilities] for index, bins in coarse.items()}
+    holders: dict[tuple[int, int], _Bin] = {}
+    for index, bins in coarse.items():
+        ranks = {rank for position in positions[index] for rank in (math.floor(position), math.ceil(position))}
+        holders |= _locate(index, ranks, bins, before=0)
+    while wide := sorted({holder for holder in holders.values() if holder.low < holder.high}):
+        for place, bins in _subdivided(values, wide, subdivisions).groupby("place"):
+            ranks = [rank for (_, rank), holder in holders.items() if holder == wide[place]]
+            holders |= _locate(wide[place].series, ranks, bins, wide[place].before)
+
+    def quantile(index: int, position: float) -> float:
+        below, above = holders[index, math.floor(position)].low, holders[index, math.ceil(position)].low
+        return below + (above - below) * (position % 1)
+
+    found = {index: _pooled(bins, [quantile(index, at) for at in positions[index]]) for index, bins in coarse.items()}
+    return {label: found.get(index, Summary.empty(probabilities)) for index, label in enumerate(series)}
+
+
+def sketch[Label](rows: DataFrame, series: Mapping[Label, str], probabilities: Sequence[float]) -> dict[Label, Summary]:
+    """Summarise like ``summarize`` in a single pass, with quantiles that are off by at most 0.05% in rank."""
+    figures = named(
         n="count(*)",
         mean="avg(value)",
         std="stddev_samp(value)",
         minimum="min(value)",
         maximum="max(value)",
-        sketch=f"percentile_approx(value, {sketched}, {_ACCURACY})",
+        quantiles=f"percentile_approx(value, {literal([float(p) for p in probabilities])}, {SKETCH_ACCURACY})",
     )
-    found = {row.series: row for row in values.groupBy("series").agg(*statistics).collect()}
-    quantiles = {index: row.sketch for index, row in found.items()}
-
-    if exact and found:
-        brackets = [[_EVERYTHING] * len(probabilities) for _ in series]
-        for index, row in found.items():
-            if row.n >= _ACCURACY:
-                brackets[index] = list(zip(row.sketch[::2], row.sketch[1::2]))
-        sizes = {index: row.n for index, row in found.items()}
-        crowded = 3 * _MARGIN * max(sizes.values()) > max_values
-        while crowded:
-            crowded = _narrow(values, brackets, sizes, probabilities, max_values)
-        quantiles = _percentiles_within(values, brackets, probabilities)
+    found = {row.series: Summary(*row[1:]) for row in _values(rows, series).groupBy("series").agg(*figures).collect()}
+    return {label: found.get(index, Summary.empty(probabilities)) for index, label in enumerate(series)}
 
-    def summary(index: int) -> Summary:
-        if index not in found:
-            return Summary(0, None, None, None, None, [None] * len(probabilities))
-        row = found[index]
-        return Summary(row.n, row.mean, row.std, row.minimum, row.maximum, quantiles[index])
 
-    return {label: summary(index) for index, label in enumerate(series)}
-
-
-def quantiles_of(
-    rows: DataFrame, expression: str, probabilities: Sequence[float], exact: bool = True
-) -> Sequence[float | None]:
-    """Give the quantiles of one SQL expression, or Nones if it has no values."""
-    return summarize(rows, {expression: expression}, probabilities, exact)[expression].quantiles
+def summary_of(rows: DataFrame, column: str, probabilities: Sequence[float], exact: bool = True) -> Summary:
+    """Summarise one column."""
+    return (summarize if exact else sketch)(rows, {column: quote(column)}, probabilities)[column]
 
 
 def winsorize(rows: DataFrame, column: str, output: str, tail: float = 0.01, exact: bool = True) -> DataFrame:
     """Add ``low_bound`` and ``high_bound``, a column's two tail quantiles, and the column clipped to them."""
-    low, high = quantiles_of(rows, quote(column), [tail, 1 - tail], exact)
+    low, high = summary_of(rows, column, [tail, 1 - tail], exact).quantiles
     return rows.selectExpr(
         "*",
         f"double({literal(low)}) AS low_bound",
@@ -123,52 +137,38 @@ def group_medians(rows: DataFrame, group: str, value: str, unique_key: str) -> D
     return numbered.join(middles, "_number", "left_semi").groupBy(group).agg(*named(median=f"avg({quote(value)})"))
 
 
-def _narrow(
-    values: DataFrame,
-    brackets: list[list[Bracket]],
-    sizes: Mapping[int, int],
-    probabilities: Sequence[float],
-    max_values: int,
-) -> bool:
-    """Shrink overfull brackets in place by sketching only what is inside; tells whether to go on."""
-    steps = literal([step / _NARROWING_STEPS for step in range(_NARROWING_STEPS + 1)])
-    contents = (
-        values.selectExpr("*", f"posexplode({literal(brackets)}[series]) AS (wanted, bracket)")
-        .selectExpr("*", "if(value > bracket[0] AND value < bracket[1], value, NULL) AS inner_value")
-        .groupBy("series", "wanted")
-        .agg(
-            *named(
-                before="count_if(value <= bracket[0])",
-                inside="count(inner_value)",
-                cuts=f"percentile_approx(inner_value, {steps}, {_ACCURACY})",
-            )
-        )
-    )
-    crowded = False
-    for index, wanted, before, inside, cuts in contents.collect():
-        if inside <= max_values:
-            continue
-        share = min(max((probabilities[wanted] * (sizes[index] - 1) - before) / inside, 0.0), 1.0)
-        slack = 1 / _ACCURACY + 3 / inside
-        first = math.floor((share - slack) * _NARROWING_STEPS)
-        last = math.ceil((share + slack) * _NARROWING_STEPS)
-        low, high = brackets[index][wanted]
-        narrower = (cuts[first] if first >= 0 else low, cuts[last] if last <= _NARROWING_STEPS else high)
-        brackets[index][wanted] = narrower
-        crowded |= narrower != (low, high) and inside * (last - first + 1) / _NARROWING_STEPS > max_values
-    return crowded
-
-
-def _percentiles_within(
-    values: DataFrame, brackets: list[list[Bracket]], probabilities: Sequence[float]
-) -> dict[int, list[float]]:
-    edges = [[edge for bracket in sorted(own) for edge in bracket] for own in brackets]
-    cases = " ".join(
-        f"WHEN value <= edges[{2 * position + 1}] THEN greatest(value, edges[{2 * position}])"
-        for position in range(len(probabilities))
+def _values(rows: DataFrame, series: Mapping[object, str]) -> DataFrame:
+    entries = ", ".join(f"double({expression})" for expression in series.values())
+    return (
+        rows.selectExpr(f"CAST(array({entries}) AS array<double>) AS entries")
+        .selectExpr("posexplode_outer(entries) AS (series, value)")
+        .where("value IS NOT NULL")
     )
-    snapped = values.selectExpr("*", f"{literal(edges)}[series] AS edges").selectExpr(
-        "series", f"CASE {cases} ELSE array_max(edges) END AS value"
-    )
-    wanted = literal([float(p) for p in probabilities])
-    return dict(snapped.groupBy("series").agg(*named(found=f"percentile(value, {wanted})")).collect())
+
+
+def _subdivided(values: DataFrame, wide: Sequence[_Bin], subdivisions: int) -> pd.DataFrame:
+    """Count the values inside each bin in equal parts, or one by one if it has no more values than parts."""
+    columns = {"place": "int", "series": "int", "start": "double", "stop": "double", "size": "bigint"}
+    # Two bins per wanted quantile at most.
+    bins = F.broadcast(local_frame(values.sparkSession, ((place, *b[:4]) for place, b in enumerate(wide)), columns))
+    part = f"if(size > {subdivisions}, floor((value - start) / (stop - start) * {subdivisions}), value)"
+    parts = values.join(bins, "series").where("value BETWEEN start AND stop").groupBy("place", *named(part=part))
+    return parts.agg(*named(low="min(value)", high="max(value)", n="count(*)")).toArrow().to_pandas()
+
+
+def _locate(series: int, ranks: Iterable[int], bins: pd.DataFrame, before: int) -> dict[tuple[int, int], _Bin]:
+    """Find the bin that holds each rank, counted from 0, among bins that have ``before`` smaller values."""
+    lows, highs, sizes = (bins.sort_values("low")[name].tolist() for name in ("low", "high", "n"))
+    ends = before + np.cumsum(sizes)
+    places = {rank: np.searchsorted(ends, rank, side="right") for rank in ranks}
+    return {
+        (series, rank): _Bin(series, lows[at], highs[at], sizes[at], int(ends[at]) - sizes[at])
+        for rank, at in places.items()
+    }
+
+
+def _pooled(bins: pd.DataFrame, quantiles: Sequence[float]) -> Summary:
+    n, mean = int(bins.n.sum()), float(np.average(bins.centre, weights=bins.n))
+    squares = (bins.n * (bins.spread + (bins.centre - mean) ** 2)).sum()
+    std = math.sqrt(squares / (n - 1)) if n > 1 else None
+    return Summary(n, mean, std, float(bins.low.min()), float(bins.high.max()), quantiles)

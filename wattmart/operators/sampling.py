@@ -10,7 +10,7 @@ _LOWEST_DRAW, _HIGHEST_DRAW = -(2**63), 2**63 - 1
 
 
 def capped_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """Draw ``size`` distinct integer keys uniformly, or all if there are no more, with one row for each.
+    """Draw ``size`` distinct integer keys uniformly, or all if there are no more; copies of a row count once.
 
     A key's draw is its seeded hash, which for 64-bit integers has no ties, and the lowest draws win. The
     sample therefore depends on neither row order nor file layout. An estimate of the population limits the
@@ -25,7 +25,7 @@ def capped_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
         found, last_draw = lowest.selectExpr("count(*)", "max(_draw)").first()
         if found == size or ceiling == _HIGHEST_DRAW:
             winning = f"_draw <= {last_draw}L" if found else "false"
-            return drawn.where(winning).drop("_draw").dropDuplicates([key])
+            return drawn.where(winning).drop("_draw").distinct()
         share *= 2
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattmart.errors import ModelError
 from wattmart.functions.numbers import clipped, finite
 from wattmart.functions.sql import literal, named
-from wattmart.operators.quantiles import group_medians, quantiles_of
+from wattmart.operators.quantiles import group_medians, summary_of
 from wattmart.plans.imputation.features import landed_features
 from wattmart.plans.imputation.registry import current_run, publish_run
 from wattmart.plans.layout import IMPUTATION_RESULTS, IMPUTATION_RUNS
@@ -38,7 +38,7 @@ BASELINE_RUN_TS = dt.datetime(2026, 8, 1)
 
 def mw_cap(features: DataFrame) -> float | None:
     """Give the upper bound for estimates, or None if no facility trains."""
-    (high,) = quantiles_of(features.where("is_train"), "mw_high", [CAP_QUANTILE])
+    (high,) = summary_of(features.where("is_train"), "mw_high", [CAP_QUANTILE]).quantiles
     return None if high is None else CAP_HEADROOM * high
 
 
@@ -71,7 +71,7 @@ def with_median_fallback(banded: DataFrame) -> DataFrame:
         return banded.selectExpr("*", "'model' AS filled_by")
     (overall,), by_band = concurrently(
         banded.sparkSession,
-        lambda: quantiles_of(banded, "mw_high", [0.5]),
+        lambda: summary_of(banded, "mw_high", [0.5]).quantiles,
         lambda: group_medians(banded, "sizerank_final", "mw_high", "facility_id"),
     )
     if overall is None:

@@ -69,6 +69,6 @@ def describe_imputed_mw(spark: SparkSession, source_dir: str, run: Run | None =
     summaries = summarize(facilities, {name: name for name in facilities.columns}, [0.5, 0.9, 0.95, 0.99])
     return local_frame(
         spark,
-        ((name, s.n, s.mean, s.std, s.minimum, *s.quantiles, s.maximum) for name, s in summaries.items()),
+        ((name, summary.n, *summary.distribution) for name, summary in summaries.items()),
         {"measure": "string", "n": "bigint", **of_type("double", "mean std min_value p50 p90 p95 p99 max_value")},
     )

@@ -10,7 +10,7 @@ from wattmart.operators.conform import target_of
 from wattmart.plans.ingest.raw import FEEDS, RawSource, load_raw
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.sources.inputs import input_path
-from wattmart.sources.pages import IS_ANSWERED, PAGE, PULL, open_responses, page_records, walk_pulls
+from wattmart.sources.pages import IS_ANSWERED, PAGE, Walk, open_responses, page_records
 from wattmart.sources.tables import TableSpec
 
 LOGGED_PAGE_SIZE = 25
@@ -32,18 +32,17 @@ def extract_records(space: Workspace, responses: DataFrame, feed: str, page_size
     skipped and new ones are added all or nothing, so running again neither loses nor doubles a page.
     """
     responses = responses.where(f"feed = {literal(feed)}")
-    walk = walk_pulls(responses, page_size, FEEDS[feed].required)
-    pulls = walk.pulls.selectExpr(
-        "* EXCEPT (missing_fields)",
-        "array_join(missing_fields, ',') AS missing_fields",
-        "outcome != 'failed' AND size(missing_fields) = 0 AS is_accepted",
+    walk = Walk(responses, page_size, FEEDS[feed].required)
+    pulls = checkpointed(
+        walk.pulls().selectExpr(
+            "* EXCEPT (missing_fields)",
+            "array_join(missing_fields, ',') AS missing_fields",
+            "outcome != 'failed' AND size(missing_fields) = 0 AS is_accepted",
+        )
     )
     snapshot = space.table(TableSpec(table_name, _RECORDS))
-    wanted = (
-        walk.pages.join(pulls.where("is_accepted"), PULL, "left_semi")
-        .join(snapshot.read().where("record_pos = 0"), PAGE, "left_anti")
-        .select("response_id")
-    )
+    new_pages = walk.pages(pulls.where("is_accepted")).join(snapshot.read().where("record_pos = 0"), PAGE, "left_anti")
+    wanted = new_pages.select("response_id")
     space.together(
         lambda: snapshot.append(page_records(responses.join(wanted, "response_id", "left_semi"))),
         lambda: space.listing(f"{feed}_pulls", pulls),
@@ -71,7 +70,8 @@ def records_as_feed(records: DataFrame, source: RawSource, page_size: int) -> Da
     A field that already bears a column's name is preferred to a respelling. Records are numbered in the
     order in which they were received.
     """
-    spellings = records.selectExpr("explode(map_keys(fields)) AS field").distinct()
+    # Without the checkpoint, the filter below would be pushed down and normalize each name once per record.
+    spellings = checkpointed(records.selectExpr("explode(map_keys(fields)) AS field").distinct())
     spellings = spellings.selectExpr("field", f"{normalize_field.sql('field')} AS normalized")
     known = spellings.select("field", _target(source).alias("target")).where("target IS NOT NULL")
     fields_of: dict[str, list[str]] = {name: [name] for name in _field_targets(source)}
@@ -95,7 +95,7 @@ def load_extracted_operations(spark: SparkSession, source_dir: str, run: Run | N
 def audit_feed_pulls(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Reconcile the records that each pull fetched with the total that the service declared."""
     responses = Workspace(spark, source_dir, run).input("feed_pages")
-    return walk_pulls(responses, LOGGED_PAGE_SIZE).pulls.drop("missing_fields")
+    return Walk(responses, LOGGED_PAGE_SIZE).pulls().drop("missing_fields")
 
 
 def map_feed_fields(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:

@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions.numbers import lenient_number, strict_number
-from wattmart.functions.sql import Columns, literal
-from wattmart.functions.text import empty_to_null, redacted, row_hash
-from wattmart.operators.conform import conform, rename_to_targets, require_columns, schema_drift
+from wattmart.functions.sql import Columns, literal, of_type
+from wattmart.functions.text import redacted, row_hash
+from wattmart.operators.conform import (
+    conform,
+    rename_to_targets,
+    require_columns,
+    schema_drift,
+    select_existing,
+    without_empty_text,
+)
 from wattmart.operators.dedupe import best_per_key
 from wattmart.plans import layout
 from wattmart.plans.workspace import Run, Workspace
@@ -41,21 +48,16 @@ class RawSource:
         """Give all rows, superseded ones too, the raw table's columns and types; typed rows pass unchanged."""
         return conform(self.renamed(rows), self.columns, self.parse_number)
 
-    def keyed(self, rows: DataFrame) -> DataFrame:
-        """Read empty key text as null, as the raw table compares it, and leave all else as it came."""
-        kinds = dict(rows.dtypes)
-        return rows.withColumns({key: F.expr(empty_to_null(key)) for key in self.table.key if kinds[key] == "string"})
-
     def newest(self, rows: DataFrame) -> DataFrame:
-        """Keep the newest row of each key, leaving its values as they came."""
-        return best_per_key(self.keyed(rows), self.table.key, self.table.newest_first)
+        """Keep the newest row of each key, reading empty text as null but parsing nothing."""
+        return best_per_key(without_empty_text(rows), self.table.key, self.table.newest_first)
 
     def raw_rows(self, rows: DataFrame) -> DataFrame:
         """Give the raw table's rows; the hash is of the source's text, before any number is parsed."""
-        newest = self.newest(self.renamed(rows))
+        newest = self.newest(select_existing(self.renamed(rows), self.columns))
         fingerprint = row_hash(name if name in newest.columns else "NULL" for name in self.hashed)
-        stamped = newest.withColumns({"source_name": F.lit(self.name), "source_row_hash": F.expr(fingerprint)})
-        return conform(stamped, {**self.columns, "source_name": "string", "source_row_hash": "string"}, self.parse_number)
+        stamped = newest.selectExpr("*", f"{literal(self.name)} AS source_name", f"{fingerprint} AS source_row_hash")
+        return conform(stamped, {**self.columns, **of_type("string", "source_name source_row_hash")}, self.parse_number)
 
 
 FACILITIES = RawSource(

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wattmart.functions.numbers import feature_number, lenient_number, strict_number, whole_number
 from wattmart.functions.sql import of_type
 from wattmart.functions.text import row_hash
+from wattmart.operators.conform import without_empty_text
 from wattmart.operators.profiling import value_counts
-from wattmart.operators.quantiles import Summary, summarize
+from wattmart.operators.quantiles import Summary, sketch, summarize
 from wattmart.operators.revisions import version_history
 from wattmart.plans.ingest.raw import OPERATIONS
 from wattmart.plans.workspace import Run, Workspace
@@ -32,7 +33,7 @@ def describe_feed_measures(spark: SparkSession, source_dir: str, run: Run | None
     summaries = _measure_summaries(Workspace(spark, source_dir, run), exact=True)
     return local_frame(
         spark,
-        ((dataset, measure, s.n, s.mean, s.std, s.minimum, *s.quantiles, s.maximum) for dataset, measure, s in summaries),
+        ((dataset, measure, summary.n, *summary.distribution) for dataset, measure, summary in summaries),
         {
             **of_type("string", "dataset measure"),
             "n": "bigint",
@@ -76,7 +77,7 @@ def audit_number_parsing(spark: SparkSession, source_dir: str, run: Run | None =
 def audit_feed_revisions(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Tell real revisions of generation figures from records that were merely sent again, by their row hashes."""
     key = OPERATIONS.table.key
-    records = OPERATIONS.keyed(Workspace(spark, source_dir, run).input("ops_feed"))
+    records = without_empty_text(Workspace(spark, source_dir, run).input("ops_feed"))
     hashed = records.selectExpr(*key, "record_no", "generation", f"unhex({row_hash(OPERATIONS.hashed)}) AS row_hash")
     return (
         version_history(hashed, key, "record_no", "row_hash", "generation")
@@ -95,7 +96,7 @@ def audit_feed_revisions(spark: SparkSession, source_dir: str, run: Run | None =
 def _measure_summaries(space: Workspace, exact: bool) -> list[tuple[str, str, Summary]]:
     def of_feed(dataset: str, measures: Sequence[str]) -> list[tuple[str, str, Summary]]:
         series = {name: lenient_number(name) for name in measures}
-        found = summarize(space.input(dataset), series, [pct / 100 for pct in PERCENTILES], exact)
+        found = (summarize if exact else sketch)(space.input(dataset), series, [pct / 100 for pct in PERCENTILES])
         return [(dataset, name, found[name]) for name in measures]
 
     per_feed = space.together(*(partial(of_feed, *entry) for entry in MAIN_MEASURES.items()))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattmart.functions.months import PERIOD, PERIOD_SHAPE
 from wattmart.functions.text import is_state_code, matches, trimmed
 from wattmart.operators.checks import Check, dangling_keys, measure, no_rows_where, surplus_rows
+from wattmart.operators.conform import without_empty_text
 from wattmart.operators.reshape import union_all
 from wattmart.plans import layout
 from wattmart.plans.ingest.raw import OPERATIONS, RETAIL, RawSource
@@ -63,5 +64,5 @@ def _well_shaped_keys(feed: DataFrame, source: RawSource, state: str, code: str)
     """Give the trimmed key of each raw row that has a two-letter state, a code and a period of the right shape."""
     area, *texts = source.table.key
     is_well_shaped = f"{is_state_code(f'trim({state})')} AND {matches('trim(period)', PERIOD_SHAPE)} AND trim({code}) != ''"
-    raw_keys = source.keyed(feed.where(is_well_shaped)).select(area, *texts).distinct()
+    raw_keys = without_empty_text(feed.where(is_well_shaped).select(area, *texts)).distinct()
     return raw_keys.selectExpr(area, *(f"{trimmed(name)} AS {name}" for name in texts))

@@ -10,7 +10,7 @@ from wattmart.errors import ModelError
 from wattmart.functions.sql import of_type
 from wattmart.operators.covariance import Sandwich
 from wattmart.operators.fixed_effects import Panel, estimate_effects
-from wattmart.operators.quantiles import quantiles_of
+from wattmart.operators.quantiles import summary_of
 from wattmart.operators.regression import Coefficient, Estimator, PanelFit, fit_panel
 from wattmart.plans.layout import CELL
 from wattmart.plans.study.sample import (
@@ -78,7 +78,7 @@ def save_hypothesis_test(space: Workspace, fit: PanelFit) -> DataFrame:
     if CLIPPED_EXPOSURE in fit.dropped:
         raise ModelError("the area and month effects absorb the exposure, so there is nothing to test")
     coefficients, (p25, p75) = space.together(
-        fit.coefficients, lambda: quantiles_of(fit.effects.panel.rows, CLIPPED_EXPOSURE, [0.25, 0.75])
+        fit.coefficients, lambda: summary_of(fit.effects.panel.rows, CLIPPED_EXPOSURE, [0.25, 0.75]).quantiles
     )
     beta = coefficients[CLIPPED_EXPOSURE]
     rejects = beta.coef > 0 and beta.p_value is not None and beta.p_above_zero < ALPHA

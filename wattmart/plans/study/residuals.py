@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.functions.sql import named, of_type
 from wattmart.operators import diagnostics
-from wattmart.operators.quantiles import summarize
+from wattmart.operators.quantiles import summary_of
 from wattmart.plans.layout import CELL
 from wattmart.plans.study.inference import fit_frozen_panel
 from wattmart.plans.workspace import Run, Workspace
@@ -30,7 +30,7 @@ def save_summary(space: Workspace, residuals: DataFrame) -> DataFrame:
 
     def persistence() -> tuple:
         by_area = checkpointed(diagnostics.entity_lag_correlation(residuals, *CELL, "resid"))
-        (summary,) = summarize(by_area, {"lag1_corr": "lag1_corr"}, [0.5]).values()
+        summary = summary_of(by_area, "lag1_corr", [0.5])
         return summary.mean, summary.quantiles[0], summary.n
 
     spread, lags = space.together(residuals.selectExpr("avg(resid)", "stddev_samp(resid)").first, persistence)

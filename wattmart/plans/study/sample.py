@@ -100,8 +100,7 @@ def save_description(space: Workspace, panel: DataFrame) -> DataFrame:
         rows.selectExpr(*(f"count_if({is_member}) AS {quote(group)}" for group, is_member in GROUPS.items())).first,
     )
     table = (
-        (variable, group, s.n, 100 * (sizes[group] - s.n) / sizes[group] if sizes[group] else None)
-        + (s.mean, s.std, s.minimum, *s.quantiles, s.maximum)
+        (variable, group, s.n, 100 * (sizes[group] - s.n) / sizes[group] if sizes[group] else None, *s.distribution)
         for (variable, group), s in summaries.items()
     )
     columns = {

@@ -48,11 +48,11 @@ def file_records(opened: DataFrame, file_key: str, columns: Columns) -> DataFram
 
     Each file is read by its own header. Empty and absent cells are null and surplus cells are ignored.
     """
-    places = f"transform({literal(list(columns))}, name -> int(array_position(header, name)) - 1)"
+    places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
     lines = f"regexp_extract_all(content, {literal(_LINE)}, 1)"
     records = (
         opened.where("size(missing_columns) = 0")
-        .selectExpr(file_key, "content", f"{places} AS places")
+        .selectExpr(file_key, "content", f"array({places}) AS places")
         .selectExpr(file_key, "places", f"posexplode({lines}) AS (record_pos, line)")
         .where("record_pos > 0")
         .selectExpr(file_key, "record_pos", "places", f"{_cells('line')} AS cells")

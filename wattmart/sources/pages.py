@@ -6,7 +6,6 @@ pull stops is found by aggregation, not by walking it, so a pull of any length i
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +21,8 @@ PAGE = [*PULL, "page_offset"]
 # Records stay JSON text in the envelope, so that one odd record cannot void its page.
 ENVELOPE = "response struct<total: string, data: array<string>>"
 
+_PAGES_PER_STRETCH = 10_000
+
 IS_ANSWERED = f"(http_status <=> 200 AND {is_json_object('body')})"
 IS_USABLE = f"(attempt <= {MAX_ATTEMPTS} AND {IS_ANSWERED})"
 
@@ -44,48 +45,48 @@ def page_records(responses: DataFrame) -> DataFrame:
     return records.selectExpr("* EXCEPT (record)", "from_json(record, 'map<string, string>') AS fields")
 
 
-@dataclass(frozen=True)
 class Walk:
-    """What reading every pull found.
-
-    ``pulls`` has each pull's ``responses``, ``declared_total``, ``pages_read``, ``records_read``,
-    ``missing_fields`` and ``outcome``. ``pages`` names the ``response_id`` of every page that was read.
-    """
-
-    pulls: DataFrame
-    pages: DataFrame
-
-
-def walk_pulls(responses: DataFrame, page_size: int, required: Sequence[str] = ()) -> Walk:
-    """Work out which pages each pull reads; only a few numbers per page are shuffled, never a body.
+    """Works out which pages each pull reads; only a few numbers per page are shuffled, never a body."""
+
+    def __init__(self, responses: DataFrame, page_size: int, required: Sequence[str] = ()) -> None:
+        self._required = f"CAST({literal(list(required))} AS array<string>)"
+        self._page_size = page_size
+        self._slots = checkpointed(_page_slots(responses, page_size, self._required if required else None))
+
+    def pulls(self) -> DataFrame:
+        """Give each pull's ``responses``, ``declared_total``, ``pages_read``, ``records_read`` and ``outcome``.
+
+        A pull has ``failed`` if a page that it must read is missing. Otherwise it is ``complete``, ``short`` or
+        ``over``, by its records against its total. ``missing_fields`` are the required ones that no record has.
+        """
+        stops = _stops(self._slots, self._page_size)
+        figures = named(records_read="sum(page.n_records)", found="flatten(collect_set(page.found))")
+        contents = self.pages(stops).groupBy(*PULL).agg(*figures)
+        return (
+            stops.join(contents, PULL, "left")
+            .fillna({"records_read": 0})
+            .selectExpr(
+                "* EXCEPT (has_failed, found)",
+                """CASE WHEN has_failed THEN 'failed'
+                        WHEN records_read < declared_total THEN 'short'
+                        WHEN records_read > declared_total THEN 'over'
+                        ELSE 'complete' END AS outcome""",
+                f"array_except({self._required}, coalesce(found, array())) AS missing_fields",
+            )
+        )
 
-    A pull has ``failed`` if a page that it must read is missing. Otherwise it is ``complete``, ``short``
-    or ``over``, by its records against its declared total. ``missing_fields`` are the ``required`` fields
-    that none of its records has.
-    """
-    wanted = f"CAST({literal(list(required))} AS array<string>)"
-    slots = checkpointed(_page_slots(responses, page_size, wanted if required else None))
-    is_read = "is_step AND page_offset <= last_offset AND page_offset < first_gap"
-    marked = slots.join(_stops(slots, page_size), PULL).selectExpr("*", f"{is_read} AS is_read")
-    pulls = marked.groupBy(*PULL).agg(
-        *named(
-            responses="sum(responses)",
-            declared_total="max(pull_total)",
-            pages_read="count_if(is_read)",
-            records_read="sum(if(is_read, page.n_records, 0))",
-            missing_fields=f"array_except({wanted}, flatten(collect_set(if(is_read, page.found, NULL))))",
-            has_failed="bool_or(first_gap <= last_offset)",
+    def pages(self, pulls: DataFrame) -> DataFrame:
+        """Give the pages that some pulls read, each with its ``response_id``.
+
+        The join is by stretches of pages, so that one very long pull is still spread over many tasks.
+        """
+        last_stretch = f"greatest(pages_read - 1, 0) DIV {_PAGES_PER_STRETCH}"
+        stretches = pulls.selectExpr(*PULL, "pages_read", f"explode(sequence(0L, {last_stretch})) AS stretch")
+        return (
+            self._slots.selectExpr("*", "page.response_id", f"page_no DIV {_PAGES_PER_STRETCH} AS stretch")
+            .join(stretches, [*PULL, "stretch"])
+            .where("page_no < pages_read")
         )
-    )
-    outcome = """
-        CASE WHEN has_failed THEN 'failed'
-             WHEN records_read < declared_total THEN 'short'
-             WHEN records_read > declared_total THEN 'over'
-             ELSE 'complete' END AS outcome"""
-    return Walk(
-        pulls=pulls.selectExpr("* EXCEPT (has_failed)", outcome),
-        pages=marked.where("is_read").select(*PAGE, "page.response_id"),
-    )
 
 
 def _page_slots(responses: DataFrame, page_size: int, wanted: str | None) -> DataFrame:
@@ -98,25 +99,30 @@ def _page_slots(responses: DataFrame, page_size: int, wanted: str | None) -> Dat
     slots = pages.selectExpr(
         *PULL, "page", f"posexplode(array(page_offset, try_add(page_offset, {page_size}))) AS (ahead, page_offset)"
     )
+    is_step = f"page_offset >= 0 AND page_offset % {page_size} = 0"
     return (
         slots.groupBy(*PAGE)
         .agg(*named(responses="count_if(ahead = 0)", page="min(page) FILTER (WHERE ahead = 0)"))
-        .selectExpr("*", f"page_offset >= 0 AND page_offset % {page_size} = 0 AS is_step")
+        .selectExpr("*", f"if({is_step}, page_offset DIV {page_size}, NULL) AS page_no")
     )
 
 
 def _stops(slots: DataFrame, page_size: int) -> DataFrame:
-    """Give each pull its total, the last offset that it must read and the first offset without a page."""
+    """Set the pages that each pull must read against those that it has without a gap."""
     landmarks = slots.groupBy(*PULL).agg(
         *named(
-            pull_total="max(coalesce(page.declared_total, 0)) FILTER (WHERE page_offset = 0 AND page IS NOT NULL)",
-            first_empty="min(page_offset) FILTER (WHERE is_step AND page.n_records = 0)",
-            first_gap="min(page_offset) FILTER (WHERE is_step AND page IS NULL)",
+            responses="sum(responses)",
+            declared_total="max(coalesce(page.declared_total, 0)) FILTER (WHERE page_no = 0 AND page IS NOT NULL)",
+            first_empty="min(page_no) FILTER (WHERE page.n_records = 0)",
+            first_gap="min(page_no) FILTER (WHERE page IS NULL)",
         )
     )
+    needed = f"least(first_empty, (greatest(declared_total, 1) - 1) DIV {page_size}) + 1"
+    available = "if(declared_total IS NULL, 0, first_gap)"
     return landmarks.selectExpr(
         *PULL,
-        "pull_total",
-        f"least(first_empty, (greatest(pull_total, 1) - 1) DIV {page_size} * {page_size}) AS last_offset",
-        "if(pull_total IS NULL, 0, first_gap) AS first_gap",
+        "responses",
+        "declared_total",
+        f"least({needed}, {available}) AS pages_read",
+        f"{available} < {needed} AS has_failed",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.functions.sql import Columns, ddl
-from wattmart.operators.conform import conform
+from wattmart.operators.conform import without_empty_text
 from wattmart.sources import files
 
 # In order of preference.
@@ -40,7 +40,7 @@ def read_snapshot(spark: SparkSession, path: str, columns: Columns) -> DataFrame
     """Read a snapshot; empty text comes back as null, so that all formats agree."""
     file_format = format_of(path)
     reader = spark.read.format(file_format).options(mode="FAILFAST", **_OPTIONS[file_format])
-    return conform(reader.schema(ddl(columns)).load(path), columns)
+    return without_empty_text(reader.schema(ddl(columns)).load(path))
 
 
 def find_snapshot(spark: SparkSession, folder: str, name: str) -> str | None:

@@ -33,7 +33,8 @@ def apply_lines(space: Workspace, lines: DataFrame) -> None:
     """
     sites, exposure = space.revised_table(CONTRIBUTIONS), space.table(REPORTED_EXPOSURE)
     area = f"if({IS_STAGEABLE} AND mw_high IS NOT NULL, area_id, NULL) AS area_id"
-    incoming = checkpointed(trimmed_lines(lines).selectExpr("facility_id", "line_no", area, "mw_high", "facility_size_sqft"))
+    contributions = trimmed_lines(lines).selectExpr("facility_id", "line_no", area, "mw_high", "facility_size_sqft")
+    incoming = checkpointed(sites.newest(contributions))
     known = sites.revisions().union(incoming)
 
     areas = known.join(incoming, "facility_id", "left_semi").select("area_id").dropna().distinct()
