@@ -16,16 +16,20 @@ NAN, INF = float("nan"), float("inf")
 
 ODD_NUMBERS = [
     None, "", " ", "0", "-0", "-3", "+4", ".5", "5.", ".", "-", "1,200", "1 200", f"1{NBSP}200", f"{EM_SPACE}7\t",
-    "$5", "~40", "10-20", "1e1", "1E-2", "1e", "5d", "1f", "0x10", "inf", "NaN", "N/A", "2.5", "3.5", "1.2.3", "٣", "7\n",
+    "$5", "~40", "10-20", "1e1", "1E-2", "1e", "5d", "1f", "0x10", "inf", "NaN", "N/A",
+    "2.5", "3.5", "1.2.3", "٣", "7\n",
 ]
 HUGE_NUMBERS = ["1e999", "9" * 400, "2147483647.5", "3000000000", "9223372036854775808", "-9223372036854775808"]
 ODD_STATES = [None, "", "qb", " QB ", "QB\t", "QB\n", f"{NBSP}QB", "QBX", "Q", "V1", "ÉB", "ß"]
 ODD_PERIODS = [None, "", " 2024-02 ", "2024-02\n", "2024-13", "2024-00", "0000-01", "2024-7", "2024", "２０２４-01"]
-ODD_TEXTS = [None, "", " ", "null", " padded\t", 'say "hi", twice', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "変電所", '"']
+ODD_TEXTS = [
+    None, "", " ", "null", " padded\t", 'say "hi", twice', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "変電所", '"'
+]
 ODD_DOUBLES = [None, NAN, INF, -INF, 0.0, -5.0]
 ODD_DIAGNOSTICS = [
     None, "", "{}", "[1]", "7", '{"mw_final": 5', '{"mw_final": 5} x', "{'mw_final': 5}", '{"mw_final": 1e2}',
-    '{"mw_final": "1e1"}', '{"mw_final": " 5"}', '{"mw_final": "5d", "mw_pred": -2}', '{"mw_final": true, "mw_pred": "3."}',
+    '{"mw_final": "1e1"}', '{"mw_final": " 5"}', '{"mw_final": "5d", "mw_pred": -2}',
+    '{"mw_final": true, "mw_pred": "3."}',
     '{"mw_final": [4], "mw_pred": null}', '{"inner": {"mw_final": 9}}', '{"MW_FINAL": 9}', '{"mw_final": "1e999"}',
 ]
 FUELS = [
@@ -33,6 +37,7 @@ FUELS = [
     ("NGS", "natural gas"), ("SNG", "natural gas made from coal"), ("NUC", "nuclear"), ("WND", "wind"),
     ("H2", "hydrogen cells"), ("OOG", "other gases"), (" NGS", ""), ("", "wind"), (None, None),
 ]
+PAGE_FIELDS = "period areaid stateid location sectorid fueltypeid customers price revenue sales generation cost".split()
 START = dt.datetime(2024, 12, 28)
 
 
@@ -88,19 +93,29 @@ def _facility_line(dice, line_no):
         "state": dice.state(),
         "status": dice.mostly("Operating", [None, "", "OPERATING", " operating ", "Operating\t", "Not operating"], 0.3),
         "mw_high": dice.mostly(dice.number(1_200), [None, None, None, "10", "50", "100", "999", "0", "-1"], 0.6),
-        "sizerank": dice.choice([None, "", " ", "Unknown", "size UNKNOWN ", " Small ", "Small (0–10 MW)", f"own {line_no}"]),
+        "sizerank": dice.choice(
+            [None, "", " ", "Unknown", "size UNKNOWN ", " Small ", "Small (0–10 MW)", f"own {line_no}"]
+        ),
         "sizerank_numeric": dice.mostly(str(dice.randint(1, 6)), ODD_NUMBERS + HUGE_NUMBERS, 0.5),
         **{name: dice.number() for name in numbers},
-        **{name: dice.mostly(dice.choice(["Cloud", "cloud", "Grid", f"rare {line_no}"]), ODD_TEXTS, 0.4) for name in texts},
+        **{
+            name: dice.mostly(dice.choice(["Cloud", "cloud", "Grid", f"rare {line_no}"]), ODD_TEXTS, 0.4)
+            for name in texts
+        },
     }
 
 
 def _upload(dice, upload_id):
     names = dice.sample(list(FACILITY_FILE), dice.choice([40, 40, 39, 33])) + dice.sample(["name", "Größe", "", "#"], 2)
-    spellings = [str, str.upper, lambda name: f" {name.replace('_', '  ')}. ", lambda name: f"({name.replace('_', '_ ')})"]
+    spellings = [
+        str, str.upper, lambda name: f" {name.replace('_', '  ')}. ", lambda name: f"({name.replace('_', '_ ')})"
+    ]
     lines = [[dice.choice(spellings)(name) for name in names]]
     lines += [
-        [dice.mostly("plain", [*ODD_TEXTS[1:], 'a,""b' * 4_000], 0.3) for _ in range(dice.choice([1, 5, len(names), 50]))]
+        [
+            dice.mostly("plain", [*ODD_TEXTS[1:], 'a,""b' * 4_000], 0.3)
+            for _ in range(dice.choice([1, 5, len(names), 50]))
+        ]
         for _ in range(dice.randrange(5))
     ]
     ending = dice.choice(["\n", "\r\n"])
@@ -110,7 +125,9 @@ def _upload(dice, upload_id):
         csv.writer(line).writerow(cells)
         return dice.choice(["", "", ending]) + line.getvalue().removesuffix("\r\n")
 
-    content = dice.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + ending.join(map(written, lines)) + dice.choice(["", ending])
+    content = dice.choice(
+        ["", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+    ) + ending.join(map(written, lines)) + dice.choice(["", ending])
     content = dice.mostly(content, [None, "", "\n"], 0.1)
     return {"upload_id": upload_id, "file_name": f"{upload_id}.csv", "received_at": START, "content": content}
 
@@ -159,9 +176,10 @@ def _operations_fields(dice):
 def _responses(dice):
     responses = []
     for pull_id in range(90):
-        feed, total = dice.choice(["retail", "retail", "operations", "operations", "other"]), dice.choice([2, 25, 26, 60, 75])
-        fields = "period areaid stateid location sectorid fueltypeid customers price revenue sales generation cost".split()
-        fields = dice.mostly(fields, [fields[1:], ["Period", *fields[1:]]], 0.15)
+        feed, total = dice.choice(
+            ["retail", "retail", "operations", "operations", "other"]
+        ), dice.choice([2, 25, 26, 60, 75])
+        fields = dice.mostly(PAGE_FIELDS, [PAGE_FIELDS[1:], ["Period", *PAGE_FIELDS[1:]]], 0.15)
         for offset in [0, 25, 50, 75, dice.choice([0, 25, 10, -25, 500])]:
             for _ in range(dice.choice([0, 1, 2, 2, 2, 2, 3, 3])):
                 responses.append(
@@ -172,15 +190,21 @@ def _responses(dice):
                         "attempt": dice.mostly(1, [6, 7], 0.1),
                         "http_status": dice.mostly(200, [None, 503], 0.1),
                         "fetched_at": START,
-                        "request_url": dice.choice(["x?api_key=fake&b=1", "x?old_api_key=a&api_key=", "x?api_key=a&api_key=b"]),
+                        "request_url": dice.choice(
+                            ["x?api_key=fake&b=1", "x?old_api_key=a&api_key=", "x?api_key=a&api_key=b"]
+                        ),
                         "body": _body(dice, fields, total, offset),
                     }
                 )
-    return [{**response, "response_id": number} for number, response in enumerate(dice.sample(responses, len(responses)))]
+    return [
+        {**response, "response_id": number} for number, response in enumerate(dice.sample(responses, len(responses)))
+    ]
 
 
 def _body(dice, fields, total, offset):
-    spellings = ["stateDescription", " priceUnits\t", "customers-units", "FuelType__description", "HTTPCode2X", "a - B", "areaId"]
+    spellings = [
+        "stateDescription", " priceUnits\t", "customers-units", "FuelType__description", "HTTPCode2X", "a - B", "areaId"
+    ]
 
     def record():
         values = {name: dice.choice([None, 7, -3, "", " 8 ", 'q"é']) for name in [*fields, dice.choice(spellings)]}
@@ -192,7 +216,9 @@ def _body(dice, fields, total, offset):
         "total": dice.mostly(dice.choice([total, str(total)]), [None, "", "many", " 60", "060", 1, [60], 2.5], 0.15),
     }
     body = json.dumps({"response": page})
-    return dice.mostly(body, [None, "", "[]", "{}", '{"response": 5}', body[:-9], f"{body} x", f" {body}\n", body + body], 0.12)
+    return dice.mostly(
+        body, [None, "", "[]", "{}", '{"response": 5}', body[:-9], f"{body} x", f" {body}\n", body + body], 0.12
+    )
 
 
 def _study_panel(dice):
@@ -209,7 +235,10 @@ def _study_panel(dice):
                     "dc_count": None if total_mw is None else area % 3,
                     "total_mw": total_mw,
                     **{name: dice.mostly(dice.uniform(5, 30), [*ODD_DOUBLES, -1.0], 0.04) for name in measures},
-                    **{f"share_{fuel}": dice.mostly(dice.random(), [None, 1.2], 0.03) for fuel in ("coal", "gas", "nuclear", "renew")},
+                    **{
+                        f"share_{fuel}": dice.mostly(dice.random(), [None, 1.2], 0.03)
+                        for fuel in ("coal", "gas", "nuclear", "renew")
+                    },
                 }
             )
     return rows
@@ -246,7 +275,10 @@ def _stored_retail(dice):
             "month_date": month_date,
             "sector_code": sector,
             "state_code": dice.choice(["QA", "qa"]),
-            **{name: dice.mostly(9.0, ODD_DOUBLES, 0.5) for name in ("customers", "price_cents_kwh", "revenue_musd", "sales_mkwh")},
+            **{
+                name: dice.mostly(9.0, ODD_DOUBLES, 0.5)
+                for name in ("customers", "price_cents_kwh", "revenue_musd", "sales_mkwh")
+            },
         }
         for area in (1, 2, 21, 30)
         for month_date in (dt.date(2023, 9, 15), dt.date(2023, 11, 1), dt.date(2024, 1, 1), dt.date(2024, 2, 1))

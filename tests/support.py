@@ -76,7 +76,9 @@ def saved_csv(run, name):
 
 def _same(got, wanted, tolerance):
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(got) and math.isnan(wanted))
+        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or (
+            math.isnan(got) and math.isnan(wanted)
+        )
     return got == wanted and type(got) is type(wanted)
 
 

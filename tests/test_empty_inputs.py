@@ -19,15 +19,16 @@ FIXED_ROWS = {
     "model_input_gate": 14,
     "panel_coverage": 1,
     "panel_null_rates": 14,
+    "profile_raw_facilities": 41,
     "profile_raw_sources": 72,
     "register_imputation_run": 1,
     "source_key_overview": 3,
     "source_overview": 3,
     "summarize_fuel_shares": 4,
 }
-MODEL_MODULES = ("models", "inference", "residuals", "end_to_end")
-NEEDS_NO_FIT = ("absorb_two_way_effects", "find_absorbed_regressors")
-READS_NO_INPUT_TABLE = ("fetch_live_feed",)
+MODEL_MODULES = ("models", "inference", "residuals", "states", "end_to_end")
+NEEDS_NO_FIT = ("absorb_two_way_effects", "find_absorbed_regressors", "state_month_panel")
+READS_NO_INPUT_TABLE = ("fetch_live_feed", "load_facility_file")
 
 
 @pytest.fixture(scope="module")

@@ -21,12 +21,21 @@ def evaluated(spark, expression, inputs, kind="string"):
 @pytest.mark.parametrize(
     ("rule", "expected"),
     [
-        (numbers.lenient_number, {"$1,200": 1200, "1e5": 15, ".5": 0.5, "5.": 5, "N/A": None, "10-20": None, "9" * 400: None}),
-        (numbers.strict_number, {"1,200": 1200, "1 200": 1200, "1e5": 1e5, "$5": None, "5d": None, "inf": None, "1e999": None}),
+        (
+            numbers.lenient_number,
+            {"$1,200": 1200, "1e5": 15, ".5": 0.5, "5.": 5, "N/A": None, "10-20": None, "9" * 400: None},
+        ),
+        (
+            numbers.strict_number,
+            {"1,200": 1200, "1 200": 1200, "1e5": 1e5, "$5": None, "5d": None, "inf": None, "1e999": None},
+        ),
         (numbers.feature_number, {" 1,200\t": 1200, "1 200": None, "unknown": None, "-.5E1": -5, None: None}),
         (months.period_start, {"2024-02": dt.date(2024, 2, 1), "2024-13": None, "0000-01": None, "2024-02\n": None}),
         (text.is_state_code, {"VA": True, "zz": True, "V1": False, "USA": False, "VA\n": False, None: None}),
-        (json_text.is_json_object, {" {} ": True, '{"end": 2}': True, "{} x": False, "{},{}": False, "[]": False, None: False}),
+        (
+            json_text.is_json_object,
+            {" {} ": True, '{"end": 2}': True, "{} x": False, "{},{}": False, "[]": False, None: False},
+        ),
     ],
 )
 def test_rule(spark, rule, expected):
@@ -45,14 +54,19 @@ def test_only_access_keys_are_redacted(spark):
 
 
 def test_row_hash_ignores_padding_and_reads_null_as_empty(spark):
-    assert evaluated(spark, text.row_hash(["x", "NULL", "1"]), [" a\t"]) == {" a\t": hashlib.sha256(b"a||1").hexdigest()}
+    assert evaluated(spark, text.row_hash(["x", "NULL", "1"]), [" a\t"]) == {
+        " a\t": hashlib.sha256(b"a||1").hexdigest()
+    }
 
 
 @pytest.mark.parametrize(
     ("rule", "expected"),
     [
         (names.tidy_header, {" Facility Size (sq. ft.) ": "facility_size_sq_ft", "a_ _b": "a__b", "Größe!": "größe"}),
-        (names.normalize_field, {"stateDescription": "state_description", "HTTPCode2X": "http_code2_x", "a - B": "a_b"}),
+        (
+            names.normalize_field,
+            {"stateDescription": "state_description", "HTTPCode2X": "http_code2_x", "a - B": "a_b"},
+        ),
     ],
 )
 def test_name_rules_agree_in_python_and_sql(spark, rule, expected):
@@ -60,7 +74,18 @@ def test_name_rules_agree_in_python_and_sql(spark, rule, expected):
 
 
 def test_literals_come_back_unchanged(spark):
-    values = [None, True, -(2**63), 0.1 + 0.2, -math.inf, 5e-324, "it's \\ 5%", dt.date(2024, 2, 29), dt.datetime(2025, 1, 1), [1, 2]]
+    values = [
+        None,
+        True,
+        -(2**63),
+        0.1 + 0.2,
+        -math.inf,
+        5e-324,
+        "it's \\ 5%",
+        dt.date(2024, 2, 29),
+        dt.datetime(2025, 1, 1),
+        [1, 2],
+    ]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 

@@ -39,7 +39,9 @@ def planted_lines(count, reporting=0.8):
 @pytest.fixture(scope="module")
 def planted_dir(tmp_path_factory):
     earlier_run = {"run_id": "earlier", "is_current": True}
-    return write_tables(tmp_path_factory.mktemp("planted"), facility_rows=list(planted_lines(1_400)), impute_runs=[earlier_run])
+    return write_tables(
+        tmp_path_factory.mktemp("planted"), facility_rows=list(planted_lines(1_400)), impute_runs=[earlier_run]
+    )
 
 
 def relative_log_error(rows):
@@ -83,7 +85,9 @@ def test_no_model_sees_the_fold_that_it_scores(spark):
 @pytest.mark.parametrize("job", [models.boost_categorical_out_of_fold, models.boost_one_hot_out_of_fold])
 def test_held_out_predictions_find_the_planted_signal(spark, planted_dir, job):
     predictions = job(spark, planted_dir)
-    assert tuples_of(predictions, "facility_id", "fold") == tuples_of(features.assign_training_folds(spark, planted_dir))
+    assert tuples_of(predictions, "facility_id", "fold") == tuples_of(
+        features.assign_training_folds(spark, planted_dir)
+    )
     assert relative_log_error(predictions.collect()) < 0.5
 
 
@@ -95,7 +99,9 @@ def test_a_candidate_that_fails_is_passed_over(spark, planted_dir):
 
     actual, predicted = np.array(tuples_of(models.out_of_fold_mw(rows, working, 42), "mw_high", "mw_pred")).T
     squared = np.mean((predicted - actual) ** 2)
-    assert fitted[2:] == pytest.approx((math.sqrt(squared), np.mean(abs(predicted - actual)), 1 - squared / actual.var()))
+    assert fitted[2:] == pytest.approx(
+        (math.sqrt(squared), np.mean(abs(predicted - actual)), 1 - squared / actual.var())
+    )
 
 
 def test_five_training_rows_are_enough_and_four_are_not(spark, tmp_path):

@@ -27,7 +27,9 @@ def parsed_uploads(folder):
     for upload in pq.read_table(f"{folder}/facility_uploads.parquet").to_pylist():
         content = (upload["content"] or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
         header, *records = [line for line in csv.reader(io.StringIO(content, newline="")) if line] or [[]]
-        tidied = [re.sub(r"\s+", "_", re.sub(r"[^\w\s]", "", name.strip().lower())).replace("__", "_") for name in header]
+        tidied = [
+            re.sub(r"\s+", "_", re.sub(r"[^\w\s]", "", name.strip().lower())).replace("__", "_") for name in header
+        ]
         yield upload["upload_id"], tidied, records
 
 
@@ -41,19 +43,25 @@ def test_uploads_read_as_with_a_csv_library(spark, any_dir, run):
             continue
         for position, record in enumerate(records, start=1):
             cells = dict(reversed(list(zip(header, record))))
-            expected.append({"upload_id": upload_id, "record_pos": position} | {n: cells.get(n) or None for n in found.columns[2:]})
+            expected.append(
+                {"upload_id": upload_id, "record_pos": position} | {n: cells.get(n) or None for n in found.columns[2:]}
+            )
     assert expected and refused
     assert_same_rows(rows_of(found), expected)
     assert {int(row["upload_id"]): row["missing_columns"] for row in saved_csv(run, "refused_uploads")} == refused
 
     audit = uploads.audit_facility_uploads(spark, any_dir)
-    assert tuples_of(audit, "upload_id", "is_accepted", "n_records") == sorted((i, i not in refused, n) for i, n in sizes.items())
+    assert tuples_of(audit, "upload_id", "is_accepted", "n_records") == sorted(
+        (i, i not in refused, n) for i, n in sizes.items()
+    )
 
 
 def test_raw_loads_replace_or_append_and_ignore_empty_input(spark, tiny_dir, run):
     space = Workspace(spark, tiny_dir, run)
     feed = space.input("retail_feed")
-    size = raw.load_raw(space, raw.RETAIL, feed.drop("price_units"), "https://host.example/?api_key=made-up&page=1").count()
+    size = raw.load_raw(
+        space, raw.RETAIL, feed.drop("price_units"), "https://host.example/?api_key=made-up&page=1"
+    ).count()
     assert tuples_of(space.table(RAW_RETAIL).read().select("source_ref", "ingested_at").distinct()) == [
         ("https://host.example/?api_key=REDACTED&page=1", run.clock)
     ]
@@ -67,6 +75,21 @@ def test_raw_loads_replace_or_append_and_ignore_empty_input(spark, tiny_dir, run
         raw.load_raw(space, raw.RETAIL, feed.drop("price", "sales"), "broken")
 
 
+def test_a_csv_file_without_areas_loads_with_one_area_per_state(spark, tmp_path):
+    lines = [
+        "Facility ID,Name,State,Status,County,Lat,Long,Facility Size (sq. ft.),name,NAME!",
+        'F1,old,QA,Proposed,,1,2,"1,000",second,third',
+        'F2,"two\nlines, ""quoted""", qa ,Operating,,1,2,$5,second,third',
+        'F1,new,QB,Operating,,1,2,"2,500",second,third',
+    ]
+    (tmp_path / "facilities.csv").write_text("\n".join(lines))
+    loaded = raw.load_facility_file(spark, str(tmp_path))
+    assert tuples_of(loaded, "facility_id", "name", "area_id", "facility_size_sqft") == [
+        ("F1", "new", int("QB", 36), 2_500),
+        ("F2", 'two\nlines, "quoted"', int("QA", 36), None),
+    ]
+
+
 def test_extraction_resumes_without_losing_or_doubling_pages(spark, sample_dir, run):
     space = Workspace(spark, sample_dir, run)
     early = space.input("feed_pages").where("response_id < 90")
@@ -77,7 +100,15 @@ def test_extraction_resumes_without_losing_or_doubling_pages(spark, sample_dir,
 
 
 def test_extracted_records_reach_the_raw_table_under_any_spelling(spark, tmp_path):
-    record = {"period": "2024-01", "stateid": "QA", "sectorid": "RES", "customers": 3, "price": "$1.5", "revenue": None, "sales": ""}
+    record = {
+        "period": "2024-01",
+        "stateid": "QA",
+        "sectorid": "RES",
+        "customers": 3,
+        "price": "$1.5",
+        "revenue": None,
+        "sales": "",
+    }
     pages = [
         [{**record, "areaid": "7", "sectorName": "old"}, {**record, "areaId": 8, "customers-units": "accounts"}],
         [{**record, "areaid": "7", "sector-name": "respelled", "sectorname": "exact", "note": "dropped"}],
@@ -115,7 +146,9 @@ def flaky_service(folder, total):
             raise TimeoutError
         if Path(folder, f"outage-{offset}").exists():
             return 503, "<html>busy</html>"
-        fields = dict.fromkeys("period stateid location sectorid fueltypeid customers price revenue sales generation cost".split(), "1")
+        fields = dict.fromkeys(
+            "period stateid location sectorid fueltypeid customers price revenue sales generation cost".split(), "1"
+        )
         data = [{**fields, "n": n} for n in range(offset, min(offset + length, total))]
         return 200, json.dumps({"response": {"total": str(total), "data": data}, "request": address})
 
@@ -123,23 +156,26 @@ def flaky_service(folder, total):
 
 
 def test_live_fetch_retries_resumes_and_never_stores_the_key(spark, tmp_path, run):
-    options = {"retail_url": "https://host.example/retail", "operations_url": "https://host.example/ops", "states": ["QA"]}
+    options = {
+        "retail_url": "https://host.example/retail", "operations_url": "https://host.example/ops", "states": ["QA"]
+    }
     client = flaky_service(str(tmp_path), total=10_001)
     (outage := tmp_path / "outage-5000").touch()
     with pytest.raises(FetchError, match="offset 5000"):
         live.fetch_live_feed(spark, "unused", run, client=client, **options)
     outage.unlink()
 
-    records = live.fetch_live_feed(spark, "unused", run, client=client, **options)
+    records = live.fetch_live_feed(spark, "unused", run, client=client, load=True, **options)
+    assert Workspace(spark, "unused", run).table(RAW_RETAIL).read().count() == 1
     numbers = tuples_of(records.selectExpr("feed", "int(get_json_object(record, '$.n')) AS n"))
     assert numbers == [(feed, n) for feed in ("operations", "retail") for n in range(10_001)]
     assert [len((tmp_path / f"calls-retail-{offset}").read_text()) for offset in (0, 5_000, 10_000)] == [2, 7, 2]
-    stored = "".join(str(pq.read_table(part).to_pylist()) for part in Path(run.output_dir).rglob("*responses/**/part-*"))
+    stored = "".join(str(pq.read_table(part).to_pylist()) for part in Path(run.output_dir).rglob("warehouse/**/part-*"))
     assert "api_key=REDACTED" in stored and "secret" not in stored
 
 
 def test_requests_name_their_facets_and_waits_double_from_one_second():
-    request = live.feed_requests("https://host.example/retail", "unused", ["QA", "QB"], "2023-01", "2025-10")[0]
+    request = live.feed_request("retail", "https://host.example/retail", ["QA", "QB"], "2023-01", "2025-10")
     query = parse_qs(urlsplit(request.address(5_000, API_KEY)).query)
     assert (query["facets[stateid][]"], query["length"], query["api_key"]) == (["QA", "QB"], ["5000"], [API_KEY])
 

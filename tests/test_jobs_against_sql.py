@@ -11,7 +11,9 @@ KEYED_JOBS = {
     "load_mart_dimensions": ("dimension_members", {"member_sk": "code"}),
     "upsert_sector_labels": ("sector_members", {"sector_sk": "sector_code"}),
     "load_exposure_fact": ("exposure_fact_rows", {"area_sk": "area_id"}),
-    "load_retail_fact": ("retail_fact_rows", {"area_sk": "area_id", "month_sk": "month_date", "sector_sk": "sector_code"}),
+    "load_retail_fact": (
+        "retail_fact_rows", {"area_sk": "area_id", "month_sk": "month_date", "sector_sk": "sector_code"}
+    ),
     "load_fuel_fact": ("fuel_fact_rows", {"area_sk": "area_id", "month_sk": "month_date", "fuel_sk": "fuel_code"}),
 }
 

@@ -34,20 +34,29 @@ def test_quantiles_are_exact_whatever_the_distribution(spark, subdivisions):
     found = summarize(rows, {**series, "empty": "NULL"}, probabilities, subdivisions)
     values = rows.selectExpr(*(f"double({expression})" for expression in series.values())).toArrow()
     for name, column in zip(series, values.columns):
-        assert found[name].quantiles == pytest.approx(np.quantile(column.drop_null(), probabilities), rel=1e-14, abs=1e-11)
+        assert found[name].quantiles == pytest.approx(
+            np.quantile(column.drop_null(), probabilities), rel=1e-14, abs=1e-11
+        )
     assert (found["empty"].n, set(found["empty"].quantiles)) == (0, {None})
 
 
 def test_winsorize_interpolates_its_bounds_and_keeps_nulls(spark):
     rows = local_frame(spark, zip("abcdef", [1, 2, 3, 4, 100, None]), PAIRS)
-    assert tuples_of(winsorize(rows, "value", "clipped", 0.25), "key", "clipped") == list(zip("abcdef", [2, 2, 3, 4, 4, None]))
+    assert tuples_of(winsorize(rows, "value", "clipped", 0.25), "key", "clipped") == list(
+        zip("abcdef", [2, 2, 3, 4, 4, None])
+    )
 
 
 def test_group_medians_with_a_hot_group_and_many_small_ones(spark):
     dice = random.Random(1)
-    rows = [(dice.choice(["hot", f"g{dice.randrange(300)}"]), dice.choice([None, 1, dice.random()]), i) for i in range(2_000)]
+    rows = [
+        (dice.choice(["hot", f"g{dice.randrange(300)}"]), dice.choice([None, 1, dice.random()]), i)
+        for i in range(2_000)
+    ]
     filled = sorted(row for row in rows if row[1] is not None)
-    expected = [(key, statistics.median(row[1] for row in own)) for key, own in itertools.groupby(filled, lambda row: row[0])]
+    expected = [
+        (key, statistics.median(row[1] for row in own)) for key, own in itertools.groupby(filled, lambda row: row[0])
+    ]
     assert tuples_of(group_medians(local_frame(spark, rows, {**PAIRS, "id": "int"}), "key", "value", "id")) == expected
 
 
@@ -70,7 +79,12 @@ def test_top_k_breaks_ties_by_key_and_puts_nulls_last(spark):
 def test_version_history_is_the_same_when_hot_keys_are_split(spark, max_rows_per_key):
     dice = random.Random(2)
     versions = [
-        (dice.choice(["hot", None, f"k{dice.randrange(40)}"]), number, dice.choice("aab"), dice.choice([None, 1.0, 2.0]))
+        (
+            dice.choice(["hot", None, f"k{dice.randrange(40)}"]),
+            number,
+            dice.choice("aab"),
+            dice.choice([None, 1.0, 2.0]),
+        )
         for number in range(600)
     ]
     expected = {}
@@ -120,11 +134,17 @@ def test_merge_rules(spark):
 
 
 def test_renaming_never_displaces_a_column_and_conforming_reports_drift(spark):
-    rows = local_frame(spark, [("x", "y", "6.5", "", "z")], dict.fromkeys(["sectorName", "sectorname", "Rank No", "a-units", "e.g"], "string"))
+    rows = local_frame(
+        spark,
+        [("x", "y", "6.5", "", "z")],
+        dict.fromkeys(["sectorName", "sectorname", "Rank No", "a-units", "e.g"], "string"),
+    )
     target = {"rank_no": "int", "sectorname": "string", "units": "string", "absent": "double"}
     renamed = conform.rename_to_targets(rows, target, {"a_units": "units"})
     assert tuples_of(conform.conform(renamed, target)) == [(6, "y", None, None)]
-    assert conform.schema_drift(renamed, target) == {"dropped_columns": ["sectorName_0", "e.g"], "null_filled_columns": ["absent"]}
+    assert conform.schema_drift(renamed, target) == {
+        "dropped_columns": ["sectorName_0", "e.g"], "null_filled_columns": ["absent"]
+    }
     with pytest.raises(MissingColumnsError, match="absent"):
         conform.require_columns(renamed, target, "rows")
 
@@ -144,7 +164,9 @@ def test_checks_pass_on_their_bounds_and_enforcing_names_the_failures(spark):
         .union(checks.dangling_keys(rows, "t", "dangling", {"key": rows.where("key = 'b'")}))
         .union(checks.within_variation(rows, "t", "key", "value"))
     )
-    assert {name: (observed, passed) for name, observed, passed in tuples_of(results, "check_name", "observed", "passed")} == {
+    assert {
+        name: (observed, passed) for name, observed, passed in tuples_of(results, "check_name", "observed", "passed")
+    } == {
         "rows": (4, True),
         "nulls": (25, True),
         "negative": (1, False),

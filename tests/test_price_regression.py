@@ -16,6 +16,7 @@ from wattmart.functions.distributions import f_upper_tail, t_critical, t_two_sid
 from wattmart.plans.study import inference, residuals
 from wattmart.plans.study.end_to_end import refresh_and_refit
 from wattmart.plans.study.sample import CLIPPED_EXPOSURE, PRICE, REGRESSORS
+from wattmart.plans.study.states import fit_state_regression
 
 
 @cache
@@ -45,7 +46,9 @@ def assert_coefficients(frame, model, covariances):
 def lag_correlations(model):
     def correlation(resid):
         earlier, later = resid.to_numpy()[:-1], resid.to_numpy()[1:]
-        return np.corrcoef(earlier, later)[0, 1] if len(later) >= 3 and min(earlier.std(), later.std()) > 1e-6 else np.nan
+        return np.corrcoef(earlier, later)[0, 1] if len(later) >= 3 and min(
+            earlier.std(), later.std()
+        ) > 1e-6 else np.nan
 
     return pd.Series(model.resid).groupby(model.frame.area_id).apply(correlation)
 
@@ -63,14 +66,23 @@ def test_refit_uses_the_refreshed_panel_and_can_be_repeated(spark, odd_dir, run,
         assert_coefficients(refresh_and_refit(spark, odd_dir, run), *dense(as_frozen))
 
 
+def test_the_state_regression_treats_each_state_as_an_area(spark, sample_dir, tmp_path):
+    states = [{**row, "area_id": int(row["state_code"], 36)} for row in expected_rows("state_month_panel", sample_dir)]
+    assert_coefficients(fit_state_regression(spark, sample_dir), *dense(write_tables(tmp_path, study_panel=states)))
+
+
 def test_covariances(spark, any_dir):
     model, expected = dense(any_dir)
     entries = rows_of(inference.sandwich_covariances(spark, any_dir))
     entries += [{"spec": "kernel_bartlett_bw6", **row} for row in rows_of(inference.kernel_covariance(spark, any_dir))]
     assert len(entries) == 4 * 49
     for entry in entries:
-        matrix, i, j = expected[entry["spec"]], model.params.index(entry["param_a"]), model.params.index(entry["param_b"])
-        assert entry["covariance"] == pytest.approx(matrix[i, j], abs=1e-8 * math.sqrt(abs(matrix[i, i] * matrix[j, j])))
+        matrix, i, j = expected[entry["spec"]], model.params.index(
+            entry["param_a"]
+        ), model.params.index(entry["param_b"])
+        assert entry["covariance"] == pytest.approx(
+            matrix[i, j], abs=1e-8 * math.sqrt(abs(matrix[i, i] * matrix[j, j]))
+        )
 
 
 def test_sensitivity(spark, any_dir):
@@ -105,7 +117,9 @@ def test_absorbed_variables(spark, any_dir):
 def test_area_constants_and_month_constants_are_absorbed(spark, any_dir):
     model, _ = dense(any_dir)
     found = {row.regressor: row for row in inference.find_absorbed_regressors(spark, any_dir).collect()}
-    assert {name: row.residual_ss for name, row in found.items() if row.absorbed} == {"total_mw": 0, "dc_count": 0, "year": 0}
+    assert {name: row.residual_ss for name, row in found.items() if row.absorbed} == {
+        "total_mw": 0, "dc_count": 0, "year": 0
+    }
     assert_allclose([found[name].residual_ss for name in REGRESSORS], (model.net(model.x) ** 2).sum(axis=0))
     assert_allclose([found[name].total_ss for name in REGRESSORS], model.x.var(axis=0) * model.n)
 
@@ -132,7 +146,9 @@ def test_joint_tests(spark, any_dir):
     expected = {
         "classical": (((model.net(model.y) ** 2).sum() / ssr - 1) * model.df / model.k, model.k),
         "poolability": ((pooled @ pooled / ssr - 1) * model.df / effects, effects),
-        "robust": (model.slopes @ np.linalg.inv(covariances["cluster_area_month"][1:, 1:]) @ model.slopes / model.k, model.k),
+        "robust": (
+            model.slopes @ np.linalg.inv(covariances["cluster_area_month"][1:, 1:]) @ model.slopes / model.k, model.k
+        ),
     }
     found = {row.test_name: row[1:] for row in inference.regression_joint_tests(spark, any_dir).collect()}
     assert found == {
@@ -165,6 +181,14 @@ def test_histogram(spark, any_dir):
     assert_allclose([found.bin_low, found.bin_high], [edges[:-1], edges[1:]], atol=1e-8)
 
 
+def test_residuals_by_fitted_value(spark, odd_dir):
+    model, _ = dense(odd_dir)
+    found = table(residuals.residuals_by_fitted(spark, odd_dir), "bin_no")
+    assert found.n_rows.tolist() == np.histogram(model.fitted, bins=40)[0].tolist()
+    sums = np.histogram(model.fitted, bins=40, weights=model.resid)[0]
+    assert_allclose(found.resid_mean.fillna(0) * found.n_rows, sums, atol=1e-8)
+
+
 def test_normal_quantiles(spark, any_dir):
     model, _ = dense(any_dir)
     positions = (np.arange(1, model.n + 1) - 0.3175) / (model.n + 0.365)

@@ -52,7 +52,12 @@ def test_a_stream_survives_late_rows_replays_and_a_crash(spark, odd_dir, tmp_pat
 def test_a_cell_left_with_only_other_fuels_disappears(spark, tmp_path, run):
     record = {"period": "2024-01", "location": "QA", "sectorid": "1", "fueltypeid": "X", "generation": "5"}
     deliver = deliverer(tmp_path, "ops_feed")
-    deliver([{**record, "record_no": area, "area_id": area, "fueltypedescription": "coal", "cost": str(area)} for area in (1, 2)])
+    deliver(
+        [
+            {**record, "record_no": area, "area_id": area, "fueltypedescription": "coal", "cost": str(area)}
+            for area in (1, 2)
+        ]
+    )
     controls = JOBS["stream_supply_controls"](spark, str(tmp_path), run)
     assert tuples_of(controls, "area_id", "fuel_cost_proxy") == [(1, -1), (2, 1)]
 
@@ -63,7 +68,14 @@ def test_a_cell_left_with_only_other_fuels_disappears(spark, tmp_path, run):
 
 def test_a_facility_that_moves_or_closes_leaves_no_trace(spark, tmp_path, run):
     def line(line_no, facility_id, area_id, mw, status="Operating"):
-        return {"line_no": line_no, "facility_id": facility_id, "area_id": area_id, "mw_high": mw, "state": "QA", "status": status}
+        return {
+            "line_no": line_no,
+            "facility_id": facility_id,
+            "area_id": area_id,
+            "mw_high": mw,
+            "state": "QA",
+            "status": status,
+        }
 
     deliver = deliverer(tmp_path, "facility_rows")
     deliver([line(1, "huge", 1, "1e30"), line(2, "small", 1, "0.1"), line(3, "alone", 2, "5"), line(4, "idle", 4, "2")])

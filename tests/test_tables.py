@@ -41,6 +41,7 @@ def test_appending_keeps_the_seed_and_replacing_keeps_earlier_reads_valid(spark,
     table.replace(things(spark, ("b", 2)))
     assert tuples_of(before) == [("a", 1), ("seed", None)]
     assert tuples_of(table.read()) == [("b", 2)]
+    assert tuples_of(spark.read.parquet(*table.unused_folders())) == tuples_of(before)
 
 
 def test_amendments_resolve_to_the_newest_revision_and_are_compacted(spark, tmp_path, monkeypatch):

@@ -93,7 +93,9 @@ def test_a_stopped_study_restarts_after_its_finished_stages(spark, tiny_dir, run
 
     space = Workspace(spark, tiny_dir, run)
     assert tuples_of(space.read(layout.IMPUTATION_RUNS).where("is_current"), "run_id") == [(run.run_id,)]
-    assert result.imputed_facilities == sum(not row["is_train"] for row in expected_rows("imputation_features", tiny_dir))
+    assert result.imputed_facilities == sum(
+        not row["is_train"] for row in expected_rows("imputation_features", tiny_dir)
+    )
     assert result.panel_rows == len(expected_rows("refresh_analysis_panel", tiny_dir))
 
     as_frozen = write_tables(tmp_path / "frozen", study_panel=rows_of(space.read(layout.ANALYSIS_PANEL)))
@@ -102,4 +104,6 @@ def test_a_stopped_study_restarts_after_its_finished_stages(spark, tiny_dir, run
     assert len(saved_csv(run, "covariance_sensitivity")) == 4 and len(saved_csv(run, "model_variables")) == 21
 
     later = replace(run, run_id="models", clock=run.clock + dt.timedelta(days=1))
-    assert tuple(end_to_end.run_full_study(spark, "no sources", later, models_only=True).first()) == pytest.approx(tuple(result))
+    assert tuple(
+        end_to_end.run_full_study(spark, "no sources", later, start_at="models").first()
+    ) == pytest.approx(tuple(result))

@@ -40,17 +40,24 @@ def literal(value: object) -> str:
             return f"DATE '{value.isoformat()}'"
         case list() | tuple():
             return f"array({', '.join(map(literal, value))})"
+        case dict():
+            return f"map({', '.join(literal(part) for entry in value.items() for part in entry)})"
     raise TypeError(f"no SQL literal for {type(value).__name__}")
 
 
+def evaluated_once(expression: str) -> str:
+    """Wrap a costly expression in a one-row generator, so that filters on it do not get copies of it."""
+    return f"explode_outer(array({expression}))"
+
+
 def named(**expressions: str) -> list[Column]:
     """Turn ``name=expression`` pairs into aliased columns, as ``agg`` takes them."""
     return [F.expr(f"{expression} AS {quote(name)}") for name, expression in expressions.items()]
 
 
-def of_type(kind: str, names: str) -> dict[str, str]:
-    """Declare the columns in ``names``, separated by white space, as all having one type."""
-    return dict.fromkeys(names.split(), kind)
+def declared(schema: str) -> dict[str, str]:
+    """Read scalar columns from text such as ``area_id bigint, month_date date``."""
+    return dict(column.split() for column in schema.split(","))
 
 
 def ddl(columns: Columns) -> str:

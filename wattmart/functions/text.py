@@ -47,6 +47,11 @@ def is_state_code(text: str) -> str:
     return matches(text, "[A-Za-z]{2}")
 
 
+def state_number(code: str) -> str:
+    """Number a two-letter code, in any case, by reading it in base 36; null for any other text."""
+    return f"if({is_state_code(code)}, bigint(conv({code}, 36, 10)), NULL)"
+
+
 def contains_any(text: str, keywords: Iterable[str]) -> str:
     """Test whether any keyword occurs in the text, also inside a word."""
     return "(" + " OR ".join(f"contains({text}, {literal(keyword)})" for keyword in keywords) + ")"

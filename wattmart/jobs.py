@@ -17,7 +17,8 @@ def _find_jobs() -> Iterator[tuple[str, Job]]:
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]:
+                first_parameters = list(inspect.signature(function).parameters)[:2]
+                if first_parameters == ["spark", "source_dir"] and not name.startswith("_"):
                     yield name, function
 
 

@@ -1,5 +1,6 @@
 """Gradient-boosted regression trees on MLlib, with early stopping and out-of-fold scoring."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,9 @@ from wattmart.runtime import checkpointed, concurrently
 # One in this many training rows is held back to decide when to stop adding trees.
 _VALIDATION_PARTS = 5
 
+# Every task sends a histogram for each node of each tree, which fewer rows than this would not be worth.
+_MIN_ROWS_PER_TASK = 20_000
+
 
 class Scorer(Protocol):
     """A fitted model."""
@@ -80,7 +84,11 @@ class Booster:
         # With one side of the split empty nothing could stop the boosting, so a single tree is fitted.
         stopping = {"maxIter": 1}
         if 0 < held_back < total:
-            stopping = {"maxIter": self.max_trees, "validationIndicatorCol": "_validates", "validationTol": self.min_gain}
+            stopping = {
+                "maxIter": self.max_trees,
+                "validationIndicatorCol": "_validates",
+                "validationTol": self.min_gain,
+            }
         trees = GBTRegressor(
             labelCol=design.label,
             predictionCol="score",
@@ -93,7 +101,7 @@ class Booster:
             **stopping,
         )
         examples = checkpointed(encoder.encode(marked).select(design.label, "features", "_validates"))
-        return BoostedModel(encoder, trees.fit(examples))
+        return BoostedModel(encoder, trees.fit(examples.coalesce(math.ceil(total / _MIN_ROWS_PER_TASK))))
 
 
 def out_of_fold_scores(rows: DataFrame, folds: int, fit: Callable[[DataFrame], Scorer]) -> DataFrame:

@@ -8,6 +8,7 @@ from wattmart.functions.distributions import normal_quantile
 from wattmart.functions.numbers import clipped
 from wattmart.functions.sql import literal, named, quote
 from wattmart.operators.numbering import number_rows
+from wattmart.operators.reshape import union_all
 
 # A series with no more spread than this is floating-point noise and has no correlation.
 NEGLIGIBLE_STD = 1e-6
@@ -15,20 +16,27 @@ NEGLIGIBLE_STD = 1e-6
 _NORMAL_95 = 1.959964
 
 
-def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
-    """Count a column in equal-width bins over its range; empty bins stay and the last includes its upper edge."""
-    values = rows.selectExpr(f"double({quote(column)}) AS value").where("value IS NOT NULL")
-    low, high = values.selectExpr("coalesce(min(value), 0)", "coalesce(max(value), 0)").first()
+def histogram(rows: DataFrame, column: str, bins: int, **figures: str) -> DataFrame:
+    """Count a column in equal-width bins over its range; empty bins stay and the last includes its upper edge.
+
+    ``figures`` are further SQL aggregates to take of each bin's rows.
+    """
+    value = quote(column)
+    low, high = rows.selectExpr(f"coalesce(min({value}), 0D)", f"coalesce(max({value}), 0D)").first()
     if low == high:
         low, high = low - 0.5, high + 0.5
 
     def edge(number: str) -> str:
         return f"if({number} = {bins}, {literal(high)}, {literal(low)} + {number} * {literal((high - low) / bins)})"
 
-    bin_no = f"int(least(width_bucket(value, {literal(low)}, {literal(high)}, {bins}), {bins})) AS bin_no"
-    empty_bins = rows.sparkSession.range(1, bins + 1, numPartitions=1).selectExpr("int(id) AS bin_no", "0 AS n")
-    counts = values.selectExpr(bin_no, "1 AS n").union(empty_bins).groupBy("bin_no").agg(*named(n_rows="sum(n)"))
-    return counts.selectExpr("bin_no", f"{edge('(bin_no - 1)')} AS bin_low", f"{edge('bin_no')} AS bin_high", "n_rows")
+    bin_no = f"int(least(width_bucket({value}, {literal(low)}, {literal(high)}, {bins}), {bins})) AS bin_no"
+    empty_bins = rows.sparkSession.range(1, bins + 1, numPartitions=1).selectExpr("int(id) AS bin_no")
+    return (
+        union_all([rows.where(f"{value} IS NOT NULL").selectExpr("*", bin_no), empty_bins])
+        .groupBy("bin_no")
+        .agg(*named(n_rows=f"count({value})", **figures))
+        .selectExpr("bin_no", f"{edge('(bin_no - 1)')} AS bin_low", f"{edge('bin_no')} AS bin_high", "n_rows", *figures)
+    )
 
 
 def normal_quantile_points(rows: DataFrame, column: str, unique_key: Sequence[str]) -> DataFrame:

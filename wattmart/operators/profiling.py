@@ -3,15 +3,20 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattmart.functions.numbers import finite
-from wattmart.functions.sql import literal, named, quote
+from wattmart.functions.numbers import INTEGER_BITS, finite
+from wattmart.functions.sql import columns_of, literal, named, quote
 from wattmart.operators.numbering import top_k_per_group
+from wattmart.operators.quantiles import Summary, summarize
 from wattmart.operators.reshape import union_all
+from wattmart.runtime import local_frame
 
 # 2 ** 14 registers give distinct counts a relative standard error of 0.8%.
 _SKETCH_BITS = 14
 
+_QUARTILES = (0.25, 0.5, 0.75)
+
 
 def dataset_overview(rows: DataFrame) -> DataFrame:
     """Count rows, columns, rows that repeat another one, and null cells."""
@@ -72,8 +77,7 @@ def frequent_values(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """Keep each column's most frequent values up to its limit; ties go to the smaller value, null last."""
     counts = value_counts(rows, list(limits))
     ranked = top_k_per_group(counts, ["column_name"], "n_rows DESC, value NULLS LAST", max(limits.values()))
-    limit = f"map_from_arrays({literal(list(limits))}, {literal(list(limits.values()))})[column_name]"
-    return ranked.where(f"rank_no <= {limit}")
+    return ranked.where(f"rank_no <= {literal(dict(limits))}[column_name]")
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -100,6 +104,22 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def table_profile(rows: DataFrame) -> DataFrame:
+    """Profile every column of a typed table: text by its most frequent value, numbers by their distribution."""
+    numbers = {name: finite(quote(name)) for name in columns_of(rows, "double", "float", *INTEGER_BITS)}
+    # Adding zero makes -0.0 and 0.0 one value.
+    comparable = rows.withColumns({name: F.expr(f"{number} + 0") for name, number in numbers.items()})
+    summaries = summarize(rows, numbers, _QUARTILES)
+    distributions = local_frame(
+        rows.sparkSession,
+        ((name, kind, *summaries.get(name, Summary.empty(_QUARTILES)).distribution) for name, kind in rows.dtypes),
+        """column_name string, data_type string, mean double, std double,
+           min_value double, p25 double, median double, p75 double, max_value double""",
+    )
+    profile = column_profile(comparable, rows.columns).join(distributions, "column_name")
+    return profile.withColumn("top_value", F.expr("if(data_type = 'string', top_value, NULL)"))
+
+
 def approximate_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count each column's nulls exactly and estimate its distinct values; only sketches are shuffled."""
     # The sketch would skip empty text, so it is given hashes instead.

@@ -184,7 +184,8 @@ def fit_panel(panel: Panel, outcome: str, regressors: Sequence[str]) -> PanelFit
     kept = [name for name in regressors if name not in dropped]
     if effects.are_collinear(kept):
         raise ModelError(f"the regressors are collinear: {', '.join(kept)}")
-    return PanelFit(effects, kept, dropped, _slopes(effects.remaining, [effects.variables.index(name) for name in kept]))
+    places = [effects.variables.index(name) for name in kept]
+    return PanelFit(effects, kept, dropped, _slopes(effects.remaining, places))
 
 
 def _slopes(products: np.ndarray, places: list[int]) -> np.ndarray:

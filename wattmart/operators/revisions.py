@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.sql import listed, literal, named, quote
 
-MAX_ROWS_PER_KEY = 2_000_000
+MAX_ROWS_PER_KEY = 50_000
 _MAX_HOT_KEYS = 10_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
 def version_history(

@@ -10,7 +10,9 @@ def regression_metrics(rows: DataFrame, model: str, actual: str, predicted: str)
 
     ``r2`` may be negative, and is null if the actual values are all equal.
     """
-    errors = rows.selectExpr(quote(model), f"{quote(actual)} AS actual", f"{quote(predicted)} - {quote(actual)} AS error")
+    errors = rows.selectExpr(
+        quote(model), f"{quote(actual)} AS actual", f"{quote(predicted)} - {quote(actual)} AS error"
+    )
     return errors.groupBy(model).agg(
         *named(
             n="count(*)",

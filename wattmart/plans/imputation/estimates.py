@@ -44,7 +44,9 @@ def mw_cap(features: DataFrame) -> float | None:
 
 def capped_and_filled(predicted: DataFrame, cap: float | None) -> DataFrame:
     """Clip ``raw_pred`` into ``mw_pred``, and take it as ``mw_final`` only where no valid MW is reported."""
-    capped = predicted.selectExpr("*", f"double({literal(cap)}) AS mw_cap", f"{clipped('raw_pred', 0.0, cap)} AS mw_pred")
+    capped = predicted.selectExpr(
+        "*", f"double({literal(cap)}) AS mw_cap", f"{clipped('raw_pred', 0.0, cap)} AS mw_pred"
+    )
     return capped.selectExpr("*", "if(is_train, mw_high, mw_pred) AS mw_final")
 
 
@@ -52,13 +54,15 @@ def with_size_bands(rows: DataFrame) -> DataFrame:
     """Band ``mw_final``, and use that band where the source's label, or apart from it its rank, is unknown."""
     rank = "1 + " + " + ".join(f"int(coalesce(mw_final, 0) > {most})" for _, most in SIZE_BANDS[:-1])
     labels = literal([label for label, _ in SIZE_BANDS])
-    return (
-        rows.selectExpr("*", f"element_at({labels}, {rank}) AS sizerank_inferred", f"{rank} AS sizerank_numeric_inferred")
-        .selectExpr(
-            "*",
-            "if(sizerank NOT ILIKE '%unknown%', sizerank, sizerank_inferred) AS sizerank_final",
-            "if(sizerank_numeric != 1, sizerank_numeric, sizerank_numeric_inferred) AS sizerank_numeric_final",
-        )
+    inferred = rows.selectExpr(
+        "*",
+        f"element_at({labels}, {rank}) AS sizerank_inferred",
+        f"{rank} AS sizerank_numeric_inferred",
+    )
+    return inferred.selectExpr(
+        "*",
+        "if(sizerank NOT ILIKE '%unknown%', sizerank, sizerank_inferred) AS sizerank_final",
+        "if(sizerank_numeric != 1, sizerank_numeric, sizerank_numeric_inferred) AS sizerank_numeric_final",
     )
 
 
@@ -103,7 +107,8 @@ def cap_and_fill_mw(spark: SparkSession, source_dir: str, run: Run | None = None
 
 def reconcile_size_bands(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Band facilities by final MW, and fill in the size labels and ranks that the source leaves unknown."""
-    sizes = current_run_mw(Workspace(spark, source_dir, run)).select("facility_id", "mw_final", "sizerank", "sizerank_numeric")
+    facilities = current_run_mw(Workspace(spark, source_dir, run))
+    sizes = facilities.select("facility_id", "mw_final", "sizerank", "sizerank_numeric")
     return with_size_bands(sizes)
 
 

@@ -9,9 +9,9 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattmart.errors import ModelError
-from wattmart.functions.sql import literal, of_type
 from wattmart.operators.boosting import Booster, out_of_fold_scores
 from wattmart.operators.encoding import IndicatorEncoder, MeanLabelEncoder
 from wattmart.operators.scoring import regression_metrics
@@ -52,7 +52,7 @@ def compare_candidates(features: DataFrame, candidates: Sequence[Booster], seed:
 
     def trial(booster: Booster) -> Trial:
         try:
-            predictions = out_of_fold_mw(features, booster, seed).selectExpr("*", f"{literal(booster.name)} AS algorithm")
+            predictions = out_of_fold_mw(features, booster, seed).withColumn("algorithm", F.lit(booster.name))
             return Trial(*regression_metrics(predictions, "algorithm", "mw_high", "mw_pred").first())
         except (Py4JJavaError, PySparkException):
             log.exception("%s could not be fitted and is passed over", booster.name)
@@ -111,7 +111,7 @@ def select_imputation_model(spark: SparkSession, source_dir: str, run: Run | Non
     """Compare both candidates on the same folds and mark the one with the lowest error in MW."""
     space = Workspace(spark, source_dir, run)
     trials, best = compare_candidates(checkpointed(landed_features(space)), CANDIDATES, space.run.seed)
-    columns = {"algorithm": "string", "n": "bigint", **of_type("double", "rmse mae r2"), "is_best": "boolean"}
+    columns = "algorithm string, n bigint, rmse double, mae double, r2 double, is_best boolean"
     return local_frame(spark, ((*trial, trial is best) for trial in trials), columns)
 
 
@@ -119,8 +119,14 @@ def impute_facility_mw(spark: SparkSession, source_dir: str, run: Run | None = N
     """Estimate missing facility MW with the better model, and publish the estimates as the current run."""
     space = Workspace(spark, source_dir, run)
     return train_and_publish(space, landed_features(space)).selectExpr(
-        "facility_id", "mw_high", "NOT is_train AS was_imputed", "mw_cap",
-        "mw_pred", "mw_final", "sizerank_final", "sizerank_numeric_final",
+        "facility_id",
+        "mw_high",
+        "NOT is_train AS was_imputed",
+        "mw_cap",
+        "mw_pred",
+        "mw_final",
+        "sizerank_final",
+        "sizerank_numeric_final",
     )
 
 

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions.json_text import json_field, json_object
+from wattmart.functions.json_text import is_json_object, json_field, json_object
 from wattmart.functions.numbers import finite, plain_number
-from wattmart.functions.sql import literal
+from wattmart.functions.sql import evaluated_once, literal
 from wattmart.operators.conform import add_missing_columns
 from wattmart.operators.merge import cascade_delete, upsert
 from wattmart.plans.layout import IMPUTATION_RESULTS, IMPUTATION_RUNS
@@ -18,33 +18,30 @@ from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import local_frame
 
 # Where results of different ages keep their estimate, in order of preference.
-ESTIMATE_PLACES = {
-    "mw_imputed": finite("mw_imputed"),
-    "mw_pred": finite("mw_pred"),
-    "json_mw_final": plain_number("_json_mw_final"),
-    "json_mw_pred": plain_number("_json_mw_pred"),
-}
+ESTIMATE_PLACES = ("mw_imputed", "mw_pred", "json_mw_final", "json_mw_pred")
+
 DIAGNOSTICS = ("run_id", "mw_pred", "mw_final", "sizerank_final", "sizerank_numeric_final")
 
 
 def evolved_results(results: DataFrame, clock: dt.datetime) -> DataFrame:
     """Bring results up to the current schema, adding ``filled_from`` and ``is_valid``."""
-    lacks_number = f"coalesce({ESTIMATE_PLACES['mw_imputed']}, {ESTIMATE_PLACES['mw_pred']}) IS NULL"
-    from_json = (f"if({lacks_number}, {json_field('diagnostics', f)}, NULL) AS _json_{f}" for f in ("mw_final", "mw_pred"))
-    found = ", ".join(f"struct({number} AS mw, '{place}' AS place)" for place, number in ESTIMATE_PLACES.items())
+    needs_json = f"_mw_imputed IS NULL AND _mw_pred IS NULL AND {is_json_object('diagnostics')}"
+    estimate = f"coalesce({', '.join(f'_{place}' for place in ESTIMATE_PLACES)})"
+    places = " ".join(f"WHEN _{place} IS NOT NULL THEN '{place}'" for place in ESTIMATE_PLACES)
     return (
         add_missing_columns(results, IMPUTATION_RESULTS.columns)
-        .selectExpr("*", *from_json)
-        # As a generator, the lookup is worked out once per row even when a later filter asks for it.
-        .selectExpr("*", f"inline_outer(slice(filter(array({found}), entry -> entry.mw IS NOT NULL), 1, 1))")
+        .selectExpr("*", f"{finite('mw_imputed')} AS _mw_imputed", f"{finite('mw_pred')} AS _mw_pred")
+        .selectExpr("*", f"json_tuple(if({needs_json}, diagnostics, NULL), 'mw_final', 'mw_pred') AS (_final, _pred)")
+        .selectExpr("*", f"{plain_number('_final')} AS _json_mw_final", f"{plain_number('_pred')} AS _json_mw_pred")
+        .selectExpr("*", f"{evaluated_once(estimate)} AS _estimate")
         .selectExpr(
             "run_id",
             "facility_id",
-            "mw AS mw_imputed",
-            "place AS filled_from",
+            "_estimate AS mw_imputed",
+            f"CASE {places} END AS filled_from",
             "mw_pred",
             "coalesce(diagnostics, '{}') AS diagnostics",
-            "coalesce(mw >= 0, false) AS is_valid",
+            "coalesce(_estimate >= 0, false) AS is_valid",
             f"coalesce(inserted_at, {literal(clock)}) AS inserted_at",
         )
     )
@@ -81,8 +78,12 @@ def publish_run(
     results, runs = space.table(IMPUTATION_RESULTS), space.table(IMPUTATION_RUNS)
 
     incoming = estimates.withColumn("run_id", F.lit(run_id)).selectExpr(
-        "run_id", "facility_id", "mw_final AS mw_imputed", "mw_pred",
-        f"{json_object(DIAGNOSTICS)} AS diagnostics", f"{clock} AS inserted_at",
+        "run_id",
+        "facility_id",
+        "mw_final AS mw_imputed",
+        "mw_pred",
+        f"{json_object(DIAGNOSTICS)} AS diagnostics",
+        f"{clock} AS inserted_at",
     )
     stored = evolved_results(results.read(), space.run.clock).select(*IMPUTATION_RESULTS.columns)
     # Only this run's rows can match, so those of other runs bypass the join.
@@ -106,7 +107,9 @@ def backfill_imputation_results(spark: SparkSession, source_dir: str, run: Run |
     space = Workspace(spark, source_dir, run)
     table = space.table(IMPUTATION_RESULTS)
     evolved = space.snapshot("backfilled_results", evolved_results(table.read(), space.run.clock))
-    space.together(lambda: table.replace(evolved), lambda: space.listing("invalid_results", evolved.where("NOT is_valid")))
+    space.together(
+        lambda: table.replace(evolved), lambda: space.listing("invalid_results", evolved.where("NOT is_valid"))
+    )
     return evolved.drop("inserted_at")
 
 

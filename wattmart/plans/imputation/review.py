@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmart.functions.sql import named, of_type
+from wattmart.functions.sql import named
 from wattmart.operators.numbering import number_rows
 from wattmart.operators.quantiles import summarize
 from wattmart.operators.scoring import regression_metrics
@@ -19,7 +19,8 @@ def score_stored_runs(spark: SparkSession, source_dir: str, run: Run | None = No
     """Score each registered run against the MW that facilities have reported since, and mark the best."""
     space = Workspace(spark, source_dir, run)
     reported = landed_features(space).where("is_train").select("facility_id", "mw_high")
-    metrics = regression_metrics(valid_estimates(space).join(reported, "facility_id"), "run_id", "mw_high", "mw_imputed")
+    pairs = valid_estimates(space).join(reported, "facility_id")
+    metrics = regression_metrics(pairs, "run_id", actual="mw_high", predicted="mw_imputed")
     scores = checkpointed(space.read(IMPUTATION_RUNS).select("run_id", "run_ts").join(metrics, "run_id", "left"))
     best = scores.where("rmse IS NOT NULL").selectExpr("min(struct(rmse, run_ts, run_id)).run_id")
     return scores.withColumn("best", best.scalar()).selectExpr(
@@ -30,8 +31,9 @@ def score_stored_runs(spark: SparkSession, source_dir: str, run: Run | None = No
 def exposure_by_imputation_run(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Show how much of each area's data-center MW rests on estimates, under every registered run."""
     space = Workspace(spark, source_dir, run)
+    operating = operating_facilities(space.input("facility_rows"))
     sites, (runs, n_runs) = space.together(
-        lambda: checkpointed(operating_facilities(space.input("facility_rows")).select("facility_id", "area_id", "mw_high")),
+        lambda: checkpointed(operating.select("facility_id", "area_id", "mw_high")),
         lambda: number_rows(space.read(IMPUTATION_RUNS).select("run_id"), ["run_id"], "run_no"),
     )
     reported = sites.groupBy("area_id").agg(
@@ -65,10 +67,12 @@ def exposure_by_imputation_run(spark: SparkSession, source_dir: str, run: Run |
 
 def describe_imputed_mw(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Set the distributions of reported, predicted and final MW under the current run side by side."""
-    facilities = checkpointed(current_run_mw(Workspace(spark, source_dir, run)).select("mw_high", "mw_pred", "mw_final"))
+    space = Workspace(spark, source_dir, run)
+    facilities = checkpointed(current_run_mw(space).select("mw_high", "mw_pred", "mw_final"))
     summaries = summarize(facilities, {name: name for name in facilities.columns}, [0.5, 0.9, 0.95, 0.99])
     return local_frame(
         spark,
         ((name, summary.n, *summary.distribution) for name, summary in summaries.items()),
-        {"measure": "string", "n": "bigint", **of_type("double", "mean std min_value p50 p90 p95 p99 max_value")},
+        """measure string, n bigint, mean double, std double, min_value double,
+           p50 double, p90 double, p95 double, p99 double, max_value double""",
     )

@@ -2,7 +2,9 @@
 SELECT facility_id, feature,
        coalesce(amount, median(amount) FILTER (is_train) OVER (PARTITION BY feature)) AS feature_value
 FROM imputation_features UNPIVOT INCLUDE NULLS (
-    amount FOR feature IN (facility_size_sqft, property_size_acres, number_of_generators, number_of_buildings, lat, long)
+    amount FOR feature IN (
+        facility_size_sqft, property_size_acres, number_of_generators, number_of_buildings, lat, long
+    )
 )
 QUALIFY count(amount) FILTER (is_train) OVER (PARTITION BY feature) > 0
 UNION ALL

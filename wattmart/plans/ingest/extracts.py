@@ -1,14 +1,15 @@
 """Turning the logged responses of the feed service into records, and accounting for them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions.names import normalize_field
-from wattmart.functions.sql import literal, named
+from wattmart.functions.sql import evaluated_once, literal, named
 from wattmart.functions.text import redacted
 from wattmart.operators.conform import target_of
 from wattmart.plans.ingest.raw import FEEDS, RawSource, load_raw
 from wattmart.plans.workspace import Run, Workspace
+from wattmart.runtime import checkpointed
 from wattmart.sources.inputs import input_path
 from wattmart.sources.pages import IS_ANSWERED, PAGE, Walk, open_responses, page_records
 from wattmart.sources.tables import TableSpec
@@ -53,15 +54,14 @@ def extract_records(space: Workspace, responses: DataFrame, feed: str, page_size
 def extract_retail_pages(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Flatten the retail responses into a snapshot of records, passing over failed attempts."""
     records = _extract_logged(Workspace(spark, source_dir, run), "retail")
-    return _with_fields(records, "period areaid stateid sectorid customers price revenue sales")
+    return _with_fields(records, "period", "areaid", "stateid", "sectorid", "customers", "price", "revenue", "sales")
 
 
 def extract_operations_pages(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Flatten the generation responses into a snapshot of records, passing over failed attempts."""
     records = _extract_logged(Workspace(spark, source_dir, run), "operations")
-    return _with_fields(
-        records, "period areaid location sectorid fueltypeid generation cost consumption-for-eg-btu total-consumption-btu"
-    )
+    keys = ["period", "areaid", "location", "sectorid", "fueltypeid"]
+    return _with_fields(records, *keys, "generation", "cost", "consumption-for-eg-btu", "total-consumption-btu")
 
 
 def records_as_feed(records: DataFrame, source: RawSource, page_size: int) -> DataFrame:
@@ -70,16 +70,14 @@ def records_as_feed(records: DataFrame, source: RawSource, page_size: int) -> Da
     A field that already bears a column's name is preferred to a respelling. Records are numbered in the
     order in which they were received.
     """
-    # Without the checkpoint, the filter below would be pushed down and normalize each name once per record.
-    spellings = checkpointed(records.selectExpr("explode(map_keys(fields)) AS field").distinct())
-    spellings = spellings.selectExpr("field", f"{normalize_field.sql('field')} AS normalized")
-    known = spellings.select("field", _target(source).alias("target")).where("target IS NOT NULL")
-    fields_of: dict[str, list[str]] = {name: [name] for name in _field_targets(source)}
-    for field, target in sorted(known.where("field != target").collect()):
-        fields_of[target].append(field)
-    values = (F.coalesce(*(records["fields"][field] for field in fields)).alias(name) for name, fields in fields_of.items())
-    spread = records.select(F.expr(f"response_id * {page_size} + record_pos AS record_no"), *values)
-    return spread.withColumn("area_id", F.expr("try_cast(area_id AS BIGINT)"))
+    spellings = records.selectExpr("explode(map_keys(fields)) AS field").distinct()
+    spellings = spellings.selectExpr("field", f"{evaluated_once(normalize_field.sql('field'))} AS normalized")
+    known = spellings.select(_target(source).alias("target"), "field").where("target IS NOT NULL")
+    values = {name: [F.lit(None).cast("string")] for name in source.required}
+    for target, field in sorted(known.collect(), key=lambda match: (match.field != match.target, match.field)):
+        values.setdefault(target, []).append(records["fields"][field])
+    columns = (F.coalesce(*choices).alias(name) for name, choices in values.items())
+    return records.select(F.expr(f"response_id * {page_size} + record_pos AS record_no"), *columns)
 
 
 def load_extracted_retail(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -130,8 +128,8 @@ def _load_logged(space: Workspace, feed: str) -> DataFrame:
     return load_raw(space, FEEDS[feed], rows, input_path(space.source_dir, "feed_pages"))
 
 
-def _with_fields(records: DataFrame, fields: str) -> DataFrame:
-    values = (f"fields['{field}'] AS {field.replace('-', '_')}" for field in fields.split())
+def _with_fields(records: DataFrame, *fields: str) -> DataFrame:
+    values = (f"fields['{field}'] AS {field.replace('-', '_')}" for field in fields)
     return records.selectExpr("pull_id", "page_offset", "record_pos", *values)
 
 
@@ -139,5 +137,5 @@ def _field_targets(source: RawSource) -> list[str]:
     return [name for name in source.columns if name != "record_no"]
 
 
-def _target(source: RawSource) -> F.Column:
+def _target(source: RawSource) -> Column:
     return target_of("normalized", _field_targets(source), source.aliases)

@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wattmart.errors import FetchError
-from wattmart.functions.sql import ddl, literal
+from wattmart.functions.sql import ddl
+from wattmart.functions.text import REDACTED
 from wattmart.operators.reshape import union_all
-from wattmart.plans.ingest.extracts import extract_records
+from wattmart.plans.ingest.extracts import extract_records, records_as_feed
+from wattmart.plans.ingest.raw import FEEDS, load_raw
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import arrow_schema
 from wattmart.sources.inputs import INPUTS
@@ -24,21 +26,31 @@ API_KEY_VARIABLE = "WATTMART_API_KEY"
 # Responses are saved after this many pages, which is the most that a stop can cost.
 PAGES_PER_WAVE = 1_000
 
-_ATTEMPT = {name: kind for name, kind in INPUTS["feed_pages"].items() if name not in ("response_id", "pull_id", "feed")}
-_RESPONSE_LOG = {**INPUTS["feed_pages"], "is_usable": "boolean", "n_records": "bigint", "declared_total": "bigint"}
-
-
-def feed_requests(retail_url: str, operations_url: str, states: Sequence[str], start: str, end: str) -> list[FeedRequest]:
-    """Ask for every measure of both feeds in the given states, or in all if none is given."""
-    retail_measures = ("customers", "price", "revenue", "sales")
-    operations_measures = (
-        "consumption-for-eg", "consumption-for-eg-btu", "cost", "generation", "total-consumption", "total-consumption-btu",
-    )
-    retail_order, operations_order = ("period", "stateid", "sectorid"), ("period", "location", "sectorid", "fueltypeid")
-    return [
-        FeedRequest("retail", retail_url, retail_measures, {"stateid": states}, start, end, (*retail_order, "areaid")),
-        FeedRequest("operations", operations_url, operations_measures, {"location": states}, start, end, (*operations_order, "areaid")),
-    ]
+# The measures of each feed, as the service spells them.
+MEASURES = {
+    "retail": ("customers", "price", "revenue", "sales"),
+    "operations": (
+        "consumption-for-eg",
+        "consumption-for-eg-btu",
+        "cost",
+        "generation",
+        "total-consumption",
+        "total-consumption-btu",
+    ),
+}
+
+_RESPONSE = INPUTS["feed_pages"]
+_RESPONSE_LOG = {**_RESPONSE, "is_usable": "boolean", "n_records": "bigint", "declared_total": "bigint"}
+
+
+def feed_request(
+    feed: str, url: str, states: Sequence[str], start: str, end: str, statewide: bool = False
+) -> FeedRequest:
+    """Ask for every measure of a feed in the given states, or in all if none is given."""
+    source = FEEDS[feed]
+    _, *key = source.table.key
+    sort_by = key if statewide else [*key, "areaid"]
+    return FeedRequest(feed, url, MEASURES[feed], {source.state: states}, start, end, sort_by)
 
 
 class Pull:
@@ -49,7 +61,7 @@ class Pull:
 
     def responses(self) -> DataFrame:
         """Give the responses that have been logged so far."""
-        return self.log.read().where(f"pull_id = {self.pull_id}")
+        return self.log.read().where(f"pull_id = {self.pull_id}").select(*_RESPONSE)
 
     def complete(self, pages_per_wave: int = PAGES_PER_WAVE) -> None:
         """Fetch the first page for its total, then all other pages that the log lacks."""
@@ -68,7 +80,7 @@ class Pull:
             progress = self._progress(offsets)
         end = offsets.stop if progress.first_empty is None else progress.first_empty
         if failed := sorted(set(range(offsets.start, end, offsets.step)) - set(progress.landed)):
-            raise FetchError(f"{self.request.feed}: {len(failed)} pages went unanswered, the first at offset {failed[0]}")
+            raise FetchError(f"{len(failed)} {self.request.feed} pages went unanswered, from offset {failed[0]} on")
         return progress
 
     def _progress(self, offsets: range) -> Row:
@@ -82,38 +94,34 @@ class Pull:
         ).first()
 
     def _fetch(self, offsets: list[int], last_id: int) -> DataFrame:
-        request, client, schema = self.request, self.client, arrow_schema({"place": "bigint", **_ATTEMPT})
+        request, client, schema = self.request, self.client, arrow_schema(_RESPONSE)
+        pull = {"pull_id": self.pull_id, "feed": request.feed}
 
         def request_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for place in batch.column(0).to_pylist():
-                    attempts = [{"place": place, **attempt} for attempt in client.attempts(request, offsets[place])]
-                    yield pa.RecordBatch.from_pylist(attempts, schema)
+                    attempts = enumerate(client.attempts(request, offsets[place]), last_id + place * MAX_ATTEMPTS + 1)
+                    responses = [{**pull, **attempt, "response_id": number} for number, attempt in attempts]
+                    yield pa.RecordBatch.from_pylist(responses, schema)
 
         places = self.log.spark.range(len(offsets), numPartitions=min(len(offsets), client.connections))
-        return places.mapInArrow(request_pages, ddl({"place": "bigint", **_ATTEMPT})).selectExpr(
-            "*",
-            f"{last_id}L + place * {MAX_ATTEMPTS} + attempt AS response_id",
-            f"{self.pull_id}L AS pull_id",
-            f"{literal(request.feed)} AS feed",
-        )
+        return places.mapInArrow(request_pages, ddl(_RESPONSE))
 
 
-def fetch_feeds(space: Workspace, requests: Sequence[FeedRequest], client: Client) -> DataFrame:
-    """Fetch each feed and add its records to the feed's snapshot; gives one row per record fetched.
+def fetch_feed(space: Workspace, request: FeedRequest, client: Client, load: bool = False) -> DataFrame:
+    """Fetch a feed into its snapshot of records and, with ``load``, on into its raw table; gives the records.
 
-    A pull's id follows from the run's id and the request, so repeating a run fetches only what is missing.
+    The pull's id follows from the run's id and the request, so repeating a run fetches only what is missing.
     """
-
-    def fetch(request: FeedRequest) -> DataFrame:
-        pull_id = zlib.crc32(f"{space.run.run_id} {request.address(0, '')}".encode())
-        pull = Pull(space.table(TableSpec(f"raw/live_{request.feed}_responses", _RESPONSE_LOG)), pull_id, request, client)
-        pull.complete()
-        responses = pull.responses().select(*INPUTS["feed_pages"])
-        records = extract_records(space, responses, request.feed, request.page_size, f"raw/live_{request.feed}_extract")
-        return records.where(f"pull_id = {pull_id}")
-
-    return union_all(space.together(*(partial(fetch, request) for request in requests)))
+    feed, address = request.feed, request.address(0, REDACTED)
+    pull_id = zlib.crc32(f"{space.run.run_id} {address}".encode())
+    pull = Pull(space.table(TableSpec(f"raw/live_{feed}_responses", _RESPONSE_LOG)), pull_id, request, client)
+    pull.complete()
+    snapshot = extract_records(space, pull.responses(), feed, request.page_size, f"raw/live_{feed}_extract")
+    records = snapshot.where(f"pull_id = {pull_id}")
+    if load:
+        load_raw(space, FEEDS[feed], records_as_feed(records, FEEDS[feed], request.page_size), address)
+    return records
 
 
 def fetch_live_feed(
@@ -126,11 +134,19 @@ def fetch_live_feed(
     states: Sequence[str] = (),
     start: str = "2023-01",
     end: str = "2025-10",
+    statewide: bool = False,
+    load: bool = False,
     client: Client | None = None,
 ) -> DataFrame:
-    """Fetch both feeds by states and month range; without a ``client``, the key is read from the environment."""
-    requests = feed_requests(retail_url, operations_url, states, start, end)
-    records = fetch_feeds(Workspace(spark, source_dir, run), requests, client or Client(os.environ[API_KEY_VARIABLE]))
+    """Fetch both feeds from the remote service by states and month range, resuming where a stop left off.
+
+    Set ``statewide`` if the service reports no service areas, and ``load`` to replace the raw tables with what
+    was fetched. Without a ``client``, the access key is read from the variable ``WATTMART_API_KEY``.
+    """
+    space, client = Workspace(spark, source_dir, run), client or Client(os.environ[API_KEY_VARIABLE])
+    urls = {"retail": retail_url, "operations": operations_url}
+    requests = [feed_request(feed, url, states, start, end, statewide) for feed, url in urls.items()]
+    records = union_all(space.together(*(partial(fetch_feed, space, request, client, load) for request in requests)))
     return records.selectExpr(
         "feed",
         "page_offset",

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions.numbers import lenient_number, strict_number
-from wattmart.functions.sql import Columns, literal, of_type
-from wattmart.functions.text import redacted, row_hash
+from wattmart.functions.sql import Columns, literal
+from wattmart.functions.text import redacted, row_hash, state_number
 from wattmart.operators.conform import (
     conform,
     rename_to_targets,
@@ -20,6 +20,7 @@ from wattmart.operators.conform import (
 from wattmart.operators.dedupe import best_per_key
 from wattmart.plans import layout
 from wattmart.plans.workspace import Run, Workspace
+from wattmart.sources.csv_files import read_csv
 from wattmart.sources.inputs import input_path
 from wattmart.sources.tables import TableSpec
 
@@ -31,6 +32,7 @@ class RawSource:
     name: str
     table: TableSpec
     aliases: Mapping[str, str]
+    state: str
     required: tuple[str, ...]
     hashed: tuple[str, ...]
     parse_number: Callable[[str], str]
@@ -41,8 +43,13 @@ class RawSource:
         return {name: kind for name, kind in self.table.columns.items() if name not in layout.LINEAGE}
 
     def renamed(self, rows: DataFrame) -> DataFrame:
-        """Give the source's columns their raw names, and fail if a required one is absent."""
-        return require_columns(rename_to_targets(rows, self.columns, self.aliases), self.required, self.name)
+        """Give the source's columns their raw names, and fail if a required one is absent.
+
+        In a source that knows no service areas, each state is one area.
+        """
+        renamed = require_columns(rename_to_targets(rows, self.columns, self.aliases), self.required, self.name)
+        area = "try_cast(area_id AS BIGINT)" if "area_id" in renamed.columns else state_number(f"trim({self.state})")
+        return renamed.withColumn("area_id", F.expr(area))
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Give all rows, superseded ones too, the raw table's columns and types; typed rows pass unchanged."""
@@ -57,17 +64,28 @@ class RawSource:
         newest = self.newest(select_existing(self.renamed(rows), self.columns))
         fingerprint = row_hash(name if name in newest.columns else "NULL" for name in self.hashed)
         stamped = newest.selectExpr("*", f"{literal(self.name)} AS source_name", f"{fingerprint} AS source_row_hash")
-        return conform(stamped, {**self.columns, **of_type("string", "source_name source_row_hash")}, self.parse_number)
+        columns = {**self.columns, "source_name": "string", "source_row_hash": "string"}
+        return conform(stamped, columns, self.parse_number)
 
 
 FACILITIES = RawSource(
     name="facility_rows",
     table=layout.RAW_FACILITIES,
     aliases=layout.FACILITY_ALIASES,
+    state="state",
     required=("facility_id", "name", "state", "status", "county", "lat", "long"),
     hashed=(
-        "facility_id", "name", "state", "county", "city", "lat", "long",
-        "status", "mw_high", "sizerank", "facility_size_sqft",
+        "facility_id",
+        "name",
+        "state",
+        "county",
+        "city",
+        "lat",
+        "long",
+        "status",
+        "mw_high",
+        "sizerank",
+        "facility_size_sqft",
     ),
     parse_number=strict_number,
 )
@@ -75,6 +93,7 @@ RETAIL = RawSource(
     name="retail_feed",
     table=layout.RAW_RETAIL,
     aliases=layout.RETAIL_ALIASES,
+    state="stateid",
     required=("period", "stateid", "sectorid", "customers", "price", "revenue", "sales"),
     hashed=("period", "stateid", "sectorid", "customers", "price", "revenue", "sales"),
     parse_number=lenient_number,
@@ -83,6 +102,7 @@ OPERATIONS = RawSource(
     name="ops_feed",
     table=layout.RAW_OPERATIONS,
     aliases=layout.OPERATIONS_ALIASES,
+    state="location",
     required=("period", "location", "sectorid", "fueltypeid", "generation", "cost"),
     hashed=("period", "location", "sectorid", "fueltypeid", "generation", "cost", "total_consumption_btu"),
     parse_number=lenient_number,
@@ -114,7 +134,19 @@ def load_landed(space: Workspace, source: RawSource, append: bool = False) -> Da
     return load_raw(space, source, space.landed(source.name), input_path(space.source_dir, source.name), append)
 
 
-def load_raw_facilities(spark: SparkSession, source_dir: str, run: Run | None = None, append: bool = False) -> DataFrame:
+def load_facility_file(
+    spark: SparkSession, source_dir: str, run: Run | None = None, file_name: str = "facilities.csv"
+) -> DataFrame:
+    """Load the raw facilities straight from a headed CSV file; without a ``line_no`` column, file order decides."""
+    path = f"{source_dir}/{file_name}"
+    lines = read_csv(spark, path)
+    line_no = "try_cast(line_no AS BIGINT)" if "line_no" in lines.columns else "monotonically_increasing_id() + 1"
+    return load_raw(Workspace(spark, source_dir, run), FACILITIES, lines.withColumn("line_no", F.expr(line_no)), path)
+
+
+def load_raw_facilities(
+    spark: SparkSession, source_dir: str, run: Run | None = None, append: bool = False
+) -> DataFrame:
     """Load the facility file into its raw table, keeping each facility's last line."""
     return load_landed(Workspace(spark, source_dir, run), FACILITIES, append)
 
@@ -124,6 +156,8 @@ def load_raw_retail(spark: SparkSession, source_dir: str, run: Run | None = None
     return load_landed(Workspace(spark, source_dir, run), RETAIL, append)
 
 
-def load_raw_operations(spark: SparkSession, source_dir: str, run: Run | None = None, append: bool = False) -> DataFrame:
+def load_raw_operations(
+    spark: SparkSession, source_dir: str, run: Run | None = None, append: bool = False
+) -> DataFrame:
     """Load the generation feed into its raw table, keeping the newest record per key."""
     return load_landed(Workspace(spark, source_dir, run), OPERATIONS, append)

@@ -11,7 +11,7 @@ from wattmart.functions.months import PERIOD
 from wattmart.functions.numbers import finite
 from wattmart.functions.text import matches
 from wattmart.operators.reshape import union_all
-from wattmart.plans.layout import RAW_OPERATIONS, STAGE_RETAIL
+from wattmart.plans.layout import RAW_OPERATIONS, RAW_RETAIL, STAGE_RETAIL
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.sources.snapshots import find_snapshot, format_of, read_snapshot, write_snapshot
 from wattmart.sources.stored_queries import run_query
@@ -52,17 +52,17 @@ def faceted_feed_scan(
 def restore_retail_snapshot(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Rehearse a restore: freeze the retail feed, then read each folder back from the best format it has."""
     space = Workspace(spark, source_dir, run)
-    extract = space.input("retail_feed").select("record_no", "area_id", "period", "stateid", "sectorid", "price", "sales")
+    extract = space.input("retail_feed").select("record_no", *RAW_RETAIL.key, "price", "sales")
     root = space.new_path("retail_snapshots")
     paths = [f"{root}/{folder}/retail.{suffix}" for folder, formats in DRILL_FOLDERS.items() for suffix in formats]
-    space.note("retail_snapshots", {"paths": space.together(*(partial(write_snapshot, extract, path) for path in paths))})
-    return union_all(
-        read_snapshot(spark, path, dict(extract.dtypes)).selectExpr(
-            f"'{folder}' AS folder", f"'{format_of(path)}' AS file_format", "*"
-        )
-        for folder in DRILL_FOLDERS
-        if (path := find_snapshot(spark, f"{root}/{folder}", "retail"))
-    )
+    written = space.together(*(partial(write_snapshot, extract, path) for path in paths))
+    space.note("retail_snapshots", {"paths": written})
+    restored = []
+    for folder in DRILL_FOLDERS:
+        if path := find_snapshot(spark, f"{root}/{folder}", "retail"):
+            rows = read_snapshot(spark, path, dict(extract.dtypes))
+            restored.append(rows.selectExpr(f"'{folder}' AS folder", f"'{format_of(path)}' AS file_format", "*"))
+    return union_all(restored)
 
 
 def query_stored_retail(
@@ -75,4 +75,5 @@ def query_stored_retail(
 ) -> DataFrame:
     """Total one sector of the stored retail table by state and month."""
     tables = {"retail": Workspace(spark, source_dir, run).read(STAGE_RETAIL)}
-    return run_query(spark, SECTOR_TOTALS, tables, {"sector": sector, "first_month": first_month, "last_month": last_month})
+    parameters = {"sector": sector, "first_month": first_month, "last_month": last_month}
+    return run_query(spark, SECTOR_TOTALS, tables, parameters)

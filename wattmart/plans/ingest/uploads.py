@@ -20,7 +20,9 @@ def read_facility_uploads(spark: SparkSession, source_dir: str, run: Run | None
         lambda: space.snapshot("facility_uploads", file_records(opened, "upload_id", FACILITY_FILE)),
         lambda: space.listing("refused_uploads", refused),
     )
-    return records.select("upload_id", "record_pos", *FACILITIES.required, "mw_high", "facility_size_sq_ft", "other_info")
+    return records.select(
+        "upload_id", "record_pos", *FACILITIES.required, "mw_high", "facility_size_sq_ft", "other_info"
+    )
 
 
 def audit_facility_uploads(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:

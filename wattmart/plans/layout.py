@@ -1,6 +1,6 @@
 """The warehouse: typed ``raw`` tables, cleaned ``stage`` tables and the ``mart`` star schema."""
 
-from wattmart.functions.sql import Columns, of_type
+from wattmart.functions.sql import Columns, declared
 from wattmart.sources.inputs import INPUTS
 from wattmart.sources.tables import TableSpec
 
@@ -12,22 +12,27 @@ SHARES = tuple(f"share_{fuel}" for fuel in FUELS)
 GENERATION = tuple(f"generation_mwh_{group}" for group in ("total", *FUELS))
 RETAIL_MEASURES = ("customers", "price_cents_kwh", "revenue_musd", "sales_mkwh")
 
-LINEAGE = {**of_type("string", "source_name source_row_hash source_ref"), "ingested_at": "timestamp_ntz"}
-EXPOSURE_MEASURES = {"dc_count": "bigint", **of_type("double", "total_mw total_sqft avg_mw mw_per_100k_sqft")}
+LINEAGE = declared("source_name string, source_row_hash string, source_ref string, ingested_at timestamp_ntz")
+EXPOSURE_MEASURES = declared(
+    "dc_count bigint, total_mw double, total_sqft double, avg_mw double, mw_per_100k_sqft double"
+)
 
 # Source columns that the raw tables know under another name.
 FACILITY_ALIASES = {"facility_size_sq_ft": "facility_size_sqft"}
 RETAIL_ALIASES = {"areaid": "area_id", "customers_units": "customerunits"}
 OPERATIONS_ALIASES = {"areaid": "area_id"}
 
-_CELL_COLUMNS = {"area_id": "bigint", "month_date": "date"}
 _GREATEST_RECORD = "record_no DESC NULLS LAST"
 
 
-def _raw_columns(source: str, aliases: Columns, numbers: Columns) -> Columns:
+def _doubles(*names: str) -> dict[str, str]:
+    return dict.fromkeys(names, "double")
+
+
+def _raw_columns(source: str, aliases: dict[str, str], numbers: dict[str, str]) -> Columns:
     """Derive a raw table from its source: the same columns, renamed and with numbers typed, plus lineage."""
     renamed = {aliases.get(name, name): kind for name, kind in INPUTS[source].items() if name != "fetched_at"}
-    return {**renamed, **numbers, **LINEAGE}
+    return renamed | numbers | LINEAGE
 
 
 RAW_FACILITIES = TableSpec(
@@ -35,14 +40,14 @@ RAW_FACILITIES = TableSpec(
     _raw_columns(
         "facility_rows",
         FACILITY_ALIASES,
-        {**of_type("double", "lat long mw_high facility_size_sqft"), "sizerank_numeric": "int"},
+        declared("lat double, long double, mw_high double, facility_size_sqft double, sizerank_numeric int"),
     ),
     key=("facility_id",),
     newest_first="line_no DESC",
 )
 RAW_RETAIL = TableSpec(
     "raw/retail",
-    _raw_columns("retail_feed", RETAIL_ALIASES, of_type("double", "customers price revenue sales")),
+    _raw_columns("retail_feed", RETAIL_ALIASES, _doubles("customers", "price", "revenue", "sales")),
     key=("area_id", "period", "stateid", "sectorid"),
     newest_first=_GREATEST_RECORD,
 )
@@ -51,9 +56,10 @@ RAW_OPERATIONS = TableSpec(
     _raw_columns(
         "ops_feed",
         OPERATIONS_ALIASES,
-        of_type(
-            "double", "consumption_for_eg consumption_for_eg_btu cost generation total_consumption total_consumption_btu"
-        ),
+        declared("""
+            consumption_for_eg double, consumption_for_eg_btu double, cost double, generation double,
+            total_consumption double, total_consumption_btu double
+        """),
     ),
     key=("area_id", "period", "location", "sectorid", "fueltypeid"),
     newest_first=_GREATEST_RECORD,
@@ -67,25 +73,26 @@ STAGE_RETAIL = TableSpec(
 )
 STAGE_OPERATIONS = TableSpec(
     "stage/operations",
-    {
-        **_CELL_COLUMNS,
-        **of_type("string", "ops_sector_id fuel_code state_code fuel_name"),
-        **of_type("double", "generation_thousand_mwh cost"),
-        "cost_units": "string",
-        **of_type("double", "consumption_for_eg_btu total_consumption_btu"),
-        "record_no": "bigint",
-    },
+    declared("""
+        area_id bigint, month_date date, ops_sector_id string, fuel_code string, state_code string, fuel_name string,
+        generation_thousand_mwh double, cost double, cost_units string,
+        consumption_for_eg_btu double, total_consumption_btu double, record_no bigint
+    """),
     key=(*CELL, "ops_sector_id", "fuel_code"),
     newest_first=_GREATEST_RECORD,
 )
+# The costs are kept so that the cost index can be rescored without going back to the fuel rows.
 STAGE_CONTROLS = TableSpec(
     "stage/supply_controls",
-    {**_CELL_COLUMNS, **dict.fromkeys((*GENERATION, *SHARES, "fuel_cost_proxy", "cost_gas", "cost_coal"), "double")},
+    declared("area_id bigint, month_date date")
+    | _doubles(*GENERATION, *SHARES, "fuel_cost_proxy", "cost_gas", "cost_coal"),
     key=CELL,
 )
 STAGE_FACILITIES = TableSpec("stage/operating_facilities", INPUTS["stored_sites"], key=("facility_id",))
 STAGE_EXPOSURE = TableSpec(
-    "stage/area_exposure", {"area_id": "bigint", **EXPOSURE_MEASURES, "updated_at": "timestamp_ntz"}, key=("area_id",)
+    "stage/area_exposure",
+    {"area_id": "bigint", **EXPOSURE_MEASURES, "updated_at": "timestamp_ntz"},
+    key=("area_id",),
 )
 IMPUTATION_RUNS = TableSpec("stage/imputation_runs", INPUTS["impute_runs"], key=("run_id",))
 IMPUTATION_RESULTS = TableSpec("stage/imputation_results", INPUTS["impute_results"], key=("run_id", "facility_id"))
@@ -93,36 +100,37 @@ IMPUTATION_RESULTS = TableSpec("stage/imputation_results", INPUTS["impute_result
 DIM_AREA = TableSpec("mart/dim_area", INPUTS["stored_areas"], key=("area_id",))
 DIM_MONTH = TableSpec(
     "mart/dim_month",
-    {"month_sk": "bigint", "month_date": "date", "year": "int", "month": "int", "ym": "string"},
+    declared("month_sk bigint, month_date date, year int, month int, ym string"),
     key=("month_date",),
 )
 DIM_SECTOR = TableSpec("mart/dim_sector", INPUTS["stored_sectors"], key=("sector_code",))
 DIM_FUEL = TableSpec(
-    "mart/dim_fuel", {"fuel_sk": "bigint", **of_type("string", "fuel_code fuel_name fuel_group")}, key=("fuel_code",)
+    "mart/dim_fuel",
+    declared("fuel_sk bigint, fuel_code string, fuel_name string, fuel_group string"),
+    key=("fuel_code",),
 )
 FACT_RETAIL = TableSpec(
     "mart/fact_retail",
-    {**of_type("bigint", "area_sk month_sk sector_sk"), **dict.fromkeys(RETAIL_MEASURES, "double"), "record_no": "bigint"},
+    declared("area_sk bigint, month_sk bigint, sector_sk bigint, record_no bigint") | _doubles(*RETAIL_MEASURES),
     key=("area_sk", "month_sk", "sector_sk"),
     newest_first=_GREATEST_RECORD,
 )
 FACT_FUEL = TableSpec(
     "mart/fact_fuel",
-    {**of_type("bigint", "area_sk month_sk fuel_sk"), **of_type("double", "generation_mwh fuel_cost_proxy")},
+    declared("area_sk bigint, month_sk bigint, fuel_sk bigint, generation_mwh double, fuel_cost_proxy double"),
     key=("area_sk", "month_sk", "fuel_sk"),
 )
 FACT_EXPOSURE = TableSpec(
-    "mart/fact_exposure", {"area_sk": "bigint", **EXPOSURE_MEASURES, "updated_at": "timestamp_ntz"}, key=("area_sk",)
+    "mart/fact_exposure",
+    {"area_sk": "bigint", **EXPOSURE_MEASURES, "updated_at": "timestamp_ntz"},
+    key=("area_sk",),
 )
 ANALYSIS_PANEL = TableSpec(
     "mart/analysis_panel",
-    {
-        **_CELL_COLUMNS,
-        **of_type("string", "state_code ym"),
-        **of_type("double", "res_price_cents_kwh res_sales_mkwh res_customers"),
-        **EXPOSURE_MEASURES,
-        **dict.fromkeys(("generation_mwh_total", *SHARES, "fuel_cost_proxy", "dc_mw_per_res_mkwh"), "double"),
-    },
+    declared("area_id bigint, month_date date, state_code string, ym string")
+    | _doubles("res_price_cents_kwh", "res_sales_mkwh", "res_customers")
+    | EXPOSURE_MEASURES
+    | _doubles("generation_mwh_total", *SHARES, "fuel_cost_proxy", "dc_mw_per_res_mkwh"),
     key=CELL,
 )
 

@@ -58,12 +58,12 @@ def load_sectors(space: Workspace, staged: DataFrame, feed: DataFrame, relabel:
 
     Without ``relabel`` a known name is not replaced either, as befits a feed that is only a part.
     """
-    feed_names = raw.RETAIL.newest(feed).selectExpr("upper(trim(sectorid)) AS sector_code", "nullif(sectorname, '') AS name")
-    standard_name = f"map_from_arrays({literal(list(SECTOR_NAMES))}, {literal(list(SECTOR_NAMES.values()))})[sector_code]"
+    feed_names = raw.RETAIL.newest(feed).selectExpr(
+        "upper(trim(sectorid)) AS sector_code", "nullif(sectorname, '') AS name"
+    )
+    standard_name = f"{literal(SECTOR_NAMES)}[sector_code]"
     incoming = (
         union_all([staged.selectExpr("sector_code", "true AS is_staged"), feed_names])
-        .groupBy("sector_code", "name", "is_staged")
-        .count()
         .groupBy("sector_code")
         .agg(*named(name="max(name)", is_staged="bool_or(is_staged)"))
         .where("is_staged")
@@ -79,7 +79,8 @@ def load_fuels(space: Workspace) -> DataFrame:
     """Upsert the fixed members of the fuel dimension."""
     members = [(key, code, name, code.lower()) for key, (code, name) in enumerate(FUEL_NAMES.items(), start=1)]
     table = space.table(DIM_FUEL)
-    return table.replace(upsert(table.read(), local_frame(space.spark, members, DIM_FUEL.columns), DIM_FUEL.key).coalesce(1))
+    fuels = upsert(table.read(), local_frame(space.spark, members, DIM_FUEL.columns), DIM_FUEL.key)
+    return table.replace(fuels.coalesce(1))
 
 
 def cells_of(*tables: DataFrame) -> DataFrame:
@@ -114,16 +115,21 @@ def load_mart_dimensions(spark: SparkSession, source_dir: str, run: Run | None =
 
     def members(rows: DataFrame, name: str, code: str, label: str = "NULL", stored_sk: str = "NULL") -> DataFrame:
         return rows.selectExpr(
-            f"'{name}' AS dimension", f"string({code}) AS code", f"string({label}) AS label",
-            f"bigint({stored_sk}) AS stored_sk", f"{name}_sk AS member_sk",
+            f"'{name}' AS dimension",
+            f"string({code}) AS code",
+            f"string({label}) AS label",
+            f"bigint({stored_sk}) AS stored_sk",
+            f"{name}_sk AS member_sk",
         )
 
+    areas = areas.join(areas_before, "area_id", "left")
+    sectors = sectors.join(sectors_before, "sector_code", "left")
     return union_all(
         [
-            members(areas.join(areas_before, "area_id", "left"), "area", "area_id", stored_sk="stored_sk"),
+            members(areas, "area", "area_id", stored_sk="stored_sk"),
             members(months, "month", "ym"),
-            members(sectors.join(sectors_before, "sector_code", "left"), "sector", "sector_code", "sector_name", "stored_sk"),
-            members(fuels, "fuel", "fuel_code", "fuel_name"),
+            members(sectors, "sector", "sector_code", label="sector_name", stored_sk="stored_sk"),
+            members(fuels, "fuel", "fuel_code", label="fuel_name"),
         ]
     )
 

@@ -54,7 +54,9 @@ def coverage(panel: DataFrame, members: DataFrame) -> DataFrame:
     """Compare the panel's distinct cells with the grid of all areas in ``members`` by all months that they span."""
     first, last = "trunc(min(month_date), 'month')", "trunc(max(month_date), 'month')"
     filled = panel.selectExpr(
-        "count(*) AS actual_rows", "count(DISTINCT area_id) AS areas_present", "count(DISTINCT month_date) AS months_present"
+        "count(*) AS actual_rows",
+        "count(DISTINCT area_id) AS areas_present",
+        "count(DISTINCT month_date) AS months_present",
     )
     grid = members.selectExpr(
         f"count(DISTINCT area_id) * coalesce({month_index(last)} - {month_index(first)} + 1, 0) AS expected_cells",
@@ -63,7 +65,11 @@ def coverage(panel: DataFrame, members: DataFrame) -> DataFrame:
     )
     both = union_all([filled, grid])
     return both.selectExpr(*(f"max({name}) AS {name}" for name in both.columns)).selectExpr(
-        *filled.columns, "expected_cells", "try_divide(100D * actual_rows, expected_cells) AS coverage_pct", "min_month", "max_month"
+        *filled.columns,
+        "expected_cells",
+        "try_divide(100D * actual_rows, expected_cells) AS coverage_pct",
+        "min_month",
+        "max_month",
     )
 
 

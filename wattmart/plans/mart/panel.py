@@ -31,7 +31,9 @@ def analysis_panel(retail: DataFrame, exposure: DataFrame, controls: DataFrame)
     every dimension. An area has one row per month at most, so neither join can be skewed.
     """
     residential = retail.where(IS_PANEL_ROW).selectExpr(
-        *CELL, "state_code", f"{period_text('month_date')} AS ym", *(f"{old} AS {new}" for new, old in _RESIDENTIAL.items())
+        *CELL, "state_code", f"{period_text('month_date')} AS ym", *(
+            f"{old} AS {new}" for new, old in _RESIDENTIAL.items()
+        )
     )
     joined = residential.join(controls, list(CELL), "left").join(exposure, "area_id", "left")
     return joined.selectExpr("*", f"{EXPOSURE_RATIO} AS dc_mw_per_res_mkwh").selectExpr(*ANALYSIS_PANEL.columns)
@@ -57,7 +59,7 @@ def refresh_mart(space: Workspace, facility_lines: DataFrame, retail_feed: DataF
     )
 
     def load_star() -> None:
-        dimensions = {**_areas_and_months(space, retail, controls, exposure), "sector_sk": sectors, "fuel_sk": fuels}
+        dimensions = _areas_and_months(space, retail, controls, exposure) | {"sector_sk": sectors, "fuel_sk": fuels}
         space.together(
             lambda: facts.load_retail(space, retail, dimensions),
             lambda: facts.load_generation(space, controls, dimensions),
@@ -82,7 +84,9 @@ def apply_delivery(space: Workspace, retail_feed: DataFrame, ops_feed: DataFrame
     def retail_and_sectors() -> tuple[DataFrame, DataFrame]:
         records = RETAIL.valid_records(retail_feed)
         table, sectors = space.together(
-            lambda: RETAIL.merge(space, retail_feed, name), lambda: load_sectors(space, records, retail_feed, relabel=False)
+            lambda: RETAIL.merge(space, retail_feed, name), lambda: load_sectors(
+                space, records, retail_feed, relabel=False
+            )
         )
         return table.newest(records), sectors
 
@@ -91,13 +95,15 @@ def apply_delivery(space: Workspace, retail_feed: DataFrame, ops_feed: DataFrame
     )
 
     def load_star() -> None:
-        dimensions = {**_areas_and_months(space, retail_changes, controls), "sector_sk": sectors, "fuel_sk": space.read(DIM_FUEL)}
+        dimensions = _areas_and_months(space, retail_changes, controls)
+        dimensions |= {"sector_sk": sectors, "fuel_sk": space.read(DIM_FUEL)}
         space.together(
             lambda: facts.load_retail(space, retail_changes, dimensions, is_partial=True),
             lambda: facts.load_generation(space, controls, dimensions, rebuild=True),
         )
 
-    return _replace_panel(space, analysis_panel(space.read(STAGE_RETAIL), space.read(STAGE_EXPOSURE), controls), load_star)
+    panel = analysis_panel(space.read(STAGE_RETAIL), space.read(STAGE_EXPOSURE), controls)
+    return _replace_panel(space, panel, load_star)
 
 
 def refresh_analysis_panel(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -115,7 +121,8 @@ def incremental_panel_refresh(
     space = Workspace(spark, source_dir, run)
     feeds = [space.input("retail_feed"), space.input("ops_feed")]
     if not space.table(ANALYSIS_PANEL).exists():
-        refresh_mart(space, space.input("facility_rows"), *(feed.where(f"fetched_at < {literal(since)}") for feed in feeds))
+        earlier = (feed.where(f"fetched_at < {literal(since)}") for feed in feeds)
+        refresh_mart(space, space.input("facility_rows"), *earlier)
     figures = f"array({listed(_RESIDENTIAL)})"
     before = space.read(ANALYSIS_PANEL).selectExpr(*CELL, f"{figures} AS before")
     after = apply_delivery(space, *(feed.where(f"fetched_at >= {literal(since)}") for feed in feeds))
@@ -123,7 +130,7 @@ def incremental_panel_refresh(
     return after.join(before, list(CELL), "left").selectExpr(*ANALYSIS_PANEL.columns, f"{change_kind} AS change_kind")
 
 
-def _areas_and_months(space: Workspace, *tables: DataFrame) -> facts.Dimensions:
+def _areas_and_months(space: Workspace, *tables: DataFrame) -> dict[str, DataFrame]:
     cells = cells_of(*tables)
     areas, months = space.together(lambda: load_areas(space, cells), lambda: load_months(space, cells))
     return {"area_sk": areas, "month_sk": months}

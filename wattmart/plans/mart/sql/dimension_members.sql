@@ -9,12 +9,15 @@ SELECT 'area' AS dimension, CAST(area_id AS VARCHAR) AS code, CAST(NULL AS VARCH
 FROM cells
 GROUP BY area_id
 UNION ALL
-SELECT 'month', strftime(unnest(generate_series(date_trunc('month', min(month_date)), max(month_date), INTERVAL 1 MONTH)), '%Y-%m'),
+SELECT 'month',
+       strftime(
+           unnest(generate_series(date_trunc('month', min(month_date)), max(month_date), INTERVAL 1 MONTH)), '%Y-%m'
+       ),
        NULL, NULL
 FROM cells
 UNION ALL
 SELECT 'sector', sector_code, sector_name, stored_sk FROM sector_members
 UNION ALL
 SELECT 'fuel', unnest(['TOTAL', 'COAL', 'GAS', 'NUCLEAR', 'RENEW']),
-       unnest(['Total generation', 'Coal generation', 'Natural gas generation', 'Nuclear generation', 'Renewable generation']),
+       unnest(['Total', 'Coal', 'Natural gas', 'Nuclear', 'Renewable']) || ' generation',
        NULL

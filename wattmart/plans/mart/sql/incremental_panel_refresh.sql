@@ -6,7 +6,9 @@ WITH known AS (
     WHERE fetched_at < TIMESTAMP '2025-01-01' AND upper(@trim(sectorid)) = 'RES'
       AND @is_state(@trim(stateid)) AND @is_period(@trim(period))
     UNION ALL
-    SELECT area_id, month_date, NULL, [price_cents_kwh, sales_mkwh, customers] FROM stored_retail WHERE sector_code = 'RES'
+    SELECT area_id, month_date, NULL, [price_cents_kwh, sales_mkwh, customers]
+    FROM stored_retail
+    WHERE sector_code = 'RES'
 ), earlier AS (
     SELECT area_id, month_date, first(figures ORDER BY record_no DESC NULLS LAST) AS figures FROM known GROUP BY ALL
 )

@@ -13,11 +13,14 @@ WITH checks (target, check_name, figure, low, high) AS (
               FROM (SELECT unnest([dc_count, total_mw, total_sqft]) AS cell FROM exposure_fact_rows)
     UNION ALL SELECT 'controls', 'rows', count(*), 500, NULL FROM build_supply_controls
     UNION ALL SELECT 'controls', 'shares_out_of_range', count(*) FILTER (cell < 0 OR cell > 1), 0, 0
-              FROM (SELECT unnest([share_coal, share_gas, share_nuclear, share_renew]) AS cell FROM build_supply_controls)
+              FROM (SELECT unnest([share_coal, share_gas, share_nuclear, share_renew]) AS cell
+                    FROM build_supply_controls)
     UNION ALL SELECT 'panel', 'rows', count(*), 200, NULL FROM refresh_analysis_panel
     UNION ALL SELECT 'panel', 'states', count(DISTINCT state_code), 40, 60 FROM refresh_analysis_panel
-    UNION ALL SELECT 'panel', 'price_null_pct', 100 * avg((res_price_cents_kwh IS NULL)::INT), 0, 5 FROM refresh_analysis_panel
-    UNION ALL SELECT unnest(['area', 'month', 'sector', 'fuel', 'retail', 'exposure', 'panel']), 'duplicate_keys', 0, 0, 0
+    UNION ALL SELECT 'panel', 'price_null_pct', 100 * avg((res_price_cents_kwh IS NULL)::INT), 0, 5
+              FROM refresh_analysis_panel
+    UNION ALL SELECT unnest(['area', 'month', 'sector', 'fuel', 'retail', 'exposure', 'panel']),
+                     'duplicate_keys', 0, 0, 0
 )
 SELECT target, check_name, CAST(coalesce(figure, 0) AS DOUBLE) AS observed,
        observed BETWEEN low AND coalesce(high, observed) AS passed

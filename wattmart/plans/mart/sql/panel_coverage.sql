@@ -5,7 +5,8 @@ WITH grid AS (
            CAST(max(code) FILTER (dimension = 'month') || '-01' AS DATE) AS max_month
     FROM dimension_members
 ), filled AS (
-    SELECT count(*) AS actual_rows, count(DISTINCT area_id) AS areas_present, count(DISTINCT month_date) AS months_present
+    SELECT count(*) AS actual_rows, count(DISTINCT area_id) AS areas_present,
+           count(DISTINCT month_date) AS months_present
     FROM refresh_analysis_panel
 )
 SELECT filled.*, expected_cells, 100 * actual_rows / nullif(expected_cells, 0) AS coverage_pct, min_month, max_month

@@ -8,6 +8,7 @@ WITH names AS (
            }[sector_code]) AS incoming_name
     FROM stage_retail LEFT JOIN names USING (sector_code)
 )
-SELECT sector_code, coalesce(incoming_name, sector_name) AS sector_name, sector_sk IS NULL AS is_new, sector_sk AS stored_sk
+SELECT sector_code, coalesce(incoming_name, sector_name) AS sector_name,
+       sector_sk IS NULL AS is_new, sector_sk AS stored_sk
 FROM incoming FULL JOIN stored_sectors USING (sector_code)
 QUALIFY row_number() OVER (PARTITION BY sector_code ORDER BY sector_sk) = 1

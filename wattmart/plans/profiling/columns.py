@@ -10,8 +10,9 @@ from wattmart.functions.text import is_state_code
 from wattmart.operators import profiling
 from wattmart.operators.reshape import union_all
 from wattmart.operators.sampling import capped_sample
-from wattmart.plans.ingest.raw import OPERATIONS, SOURCES
+from wattmart.plans.ingest.raw import FACILITIES, FEEDS, OPERATIONS, SOURCES
 from wattmart.plans.workspace import Run, Workspace
+from wattmart.runtime import checkpointed
 
 NATURAL_KEYS = {source.name: source.table.key for source in SOURCES}
 
@@ -24,7 +25,7 @@ WATCHED_CODES = {
     "retail_feed": {"sectorid": 15},
     "ops_feed": {"sectorid": 20, "fueltypeid": 20},
 }
-STATE_COLUMNS = {"retail_feed": "stateid", "ops_feed": "location"}
+STATE_COLUMNS = {source.name: source.state for source in FEEDS.values()}
 
 
 def save_profile(space: Workspace, dataset: str) -> DataFrame:
@@ -47,6 +48,12 @@ def profile_raw_sources(spark: SparkSession, source_dir: str, run: Run | None =
     return union_all(space.together(*(partial(save_profile, space, dataset) for dataset in NATURAL_KEYS)))
 
 
+def profile_raw_facilities(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
+    """Profile the facilities as the raw table holds them: one row each, with numbers parsed and described."""
+    raw = FACILITIES.raw_rows(Workspace(spark, source_dir, run).input("facility_rows"))
+    return profiling.table_profile(checkpointed(raw.select(*FACILITIES.columns).drop(*LANDING_COLUMNS)))
+
+
 def source_overview(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Count rows, duplicate rows and missing cells in each source."""
     space = Workspace(spark, source_dir, run)

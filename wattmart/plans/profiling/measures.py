@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.functions.numbers import feature_number, lenient_number, strict_number, whole_number
-from wattmart.functions.sql import of_type
 from wattmart.functions.text import row_hash
 from wattmart.operators.conform import without_empty_text
 from wattmart.operators.profiling import value_counts
@@ -23,8 +22,14 @@ MAIN_MEASURES = {
 PERCENTILES = (1, 5, 50, 95, 99)
 
 FACILITY_NUMBERS = (
-    "lat", "long", "mw_high", "sizerank_numeric", "facility_size_sq_ft",
-    "property_size_acres", "number_of_generators", "number_of_buildings",
+    "lat",
+    "long",
+    "mw_high",
+    "sizerank_numeric",
+    "facility_size_sq_ft",
+    "property_size_acres",
+    "number_of_generators",
+    "number_of_buildings",
 )
 
 
@@ -34,11 +39,8 @@ def describe_feed_measures(spark: SparkSession, source_dir: str, run: Run | None
     return local_frame(
         spark,
         ((dataset, measure, summary.n, *summary.distribution) for dataset, measure, summary in summaries),
-        {
-            **of_type("string", "dataset measure"),
-            "n": "bigint",
-            **of_type("double", "mean std min_value p01 p05 p50 p95 p99 max_value"),
-        },
+        """dataset string, measure string, n bigint, mean double, std double, min_value double,
+           p01 double, p05 double, p50 double, p95 double, p99 double, max_value double""",
     )
 
 
@@ -52,7 +54,7 @@ def approx_measure_quantiles(spark: SparkSession, source_dir: str, run: Run | No
             for dataset, measure, summary in summaries
             for pct, estimate in zip(PERCENTILES, summary.quantiles)
         ),
-        {"dataset": "string", "measure": "string", "pct": "int", "n": "bigint", "estimate": "double"},
+        "dataset string, measure string, pct int, n bigint, estimate double",
     )
 
 

@@ -1,6 +1,6 @@
 -- The most frequent values of four code columns.
 SELECT dataset, column_name,
-       CAST(row_number() OVER (PARTITION BY dataset, column_name ORDER BY n DESC, cell NULLS LAST) AS INTEGER) AS rank_no,
+       (row_number() OVER (PARTITION BY dataset, column_name ORDER BY n DESC, cell NULLS LAST))::INT AS rank_no,
        cell AS code, n AS n_rows
 FROM source_value_counts
 JOIN (

@@ -1,6 +1,7 @@
 -- Rows, repeated rows and null cells of each source.
 WITH records AS (
-    SELECT 'facility_rows' AS dataset, to_json(source) AS record FROM (SELECT * EXCLUDE (line_no) FROM facility_rows) AS source
+    SELECT 'facility_rows' AS dataset, to_json(source) AS record
+    FROM (SELECT * EXCLUDE (line_no) FROM facility_rows) AS source
     UNION ALL
     SELECT 'retail_feed', to_json(source) FROM (SELECT * EXCLUDE (record_no, fetched_at) FROM retail_feed) AS source
     UNION ALL

@@ -22,13 +22,13 @@ _FEED_CHECKS = [
 
 def retail_constraints(feed: DataFrame) -> DataFrame:
     """Find well-shaped retail records that name no real month, or that share a key once it is cleaned."""
-    keys = _well_shaped_keys(feed, RETAIL, "stateid", "sectorid").selectExpr("area_id", "period", "upper(sectorid) AS code")
+    keys = _well_shaped_keys(feed, RETAIL, "sectorid").selectExpr("area_id", "period", "upper(sectorid) AS code")
     return measure(keys.groupBy(*keys.columns).count(), "retail", _FEED_CHECKS)
 
 
 def operations_constraints(feed: DataFrame) -> DataFrame:
     """Find the same faults among generation records, and also those without a sector."""
-    keys = _well_shaped_keys(feed, OPERATIONS, "location", "fueltypeid").drop("location")
+    keys = _well_shaped_keys(feed, OPERATIONS, "fueltypeid").drop("location")
     has_sector = Check("sector_not_null", "coalesce(sum(if(sectorid IS NULL, count, 0)), 0)", high=0)
     return measure(keys.groupBy(*keys.columns).count(), "operations", [*_FEED_CHECKS, has_sector])
 
@@ -60,9 +60,13 @@ def check_stage_constraints(spark: SparkSession, source_dir: str, run: Run | Non
     )
 
 
-def _well_shaped_keys(feed: DataFrame, source: RawSource, state: str, code: str) -> DataFrame:
+def _well_shaped_keys(feed: DataFrame, source: RawSource, code: str) -> DataFrame:
     """Give the trimmed key of each raw row that has a two-letter state, a code and a period of the right shape."""
     area, *texts = source.table.key
-    is_well_shaped = f"{is_state_code(f'trim({state})')} AND {matches('trim(period)', PERIOD_SHAPE)} AND trim({code}) != ''"
-    raw_keys = without_empty_text(feed.where(is_well_shaped).select(area, *texts)).distinct()
+    well_shaped = (
+        feed.where(is_state_code(f"trim({source.state})"))
+        .where(matches("trim(period)", PERIOD_SHAPE))
+        .where(f"trim({code}) != ''")
+    )
+    raw_keys = without_empty_text(well_shaped.select(area, *texts)).distinct()
     return raw_keys.selectExpr(area, *(f"{trimmed(name)} AS {name}" for name in texts))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmart.functions.sql import named
+from wattmart.functions.sql import evaluated_once, named
 from wattmart.functions.text import contains_any
 from wattmart.operators.dedupe import best_per_key
 from wattmart.operators.scaling import with_z_scores
@@ -28,9 +28,8 @@ def with_fuel_group(rows: DataFrame) -> DataFrame:
     """Add ``fuel_group``: ``total`` for the all-fuels row, a group of ``FUEL_KEYWORDS``, or ``other``."""
     rules = " ".join(f"WHEN {contains_any('_name', words)} THEN '{group}'" for group, words in FUEL_KEYWORDS.items())
     is_total = "lower(fuel_code) = 'all' OR startswith(_name, 'all fuels')"
-    return rows.selectExpr("*", "lower(fuel_name) AS _name").selectExpr(
-        "* EXCEPT (_name)", f"CASE WHEN {is_total} THEN 'total' {rules} ELSE 'other' END AS fuel_group"
-    )
+    group = evaluated_once(f"CASE WHEN {is_total} THEN 'total' {rules} ELSE 'other' END")
+    return rows.selectExpr("*", "lower(fuel_name) AS _name").selectExpr("*", f"{group} AS fuel_group").drop("_name")
 
 
 def utility_fuel_rows(staged: DataFrame) -> DataFrame:

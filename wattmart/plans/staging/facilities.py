@@ -80,7 +80,8 @@ def rebuild_area_exposure(spark: SparkSession, source_dir: str, run: Run | None
 def top_states_by_mw(spark: SparkSession, source_dir: str, run: Run | None = None, states: int = 10) -> DataFrame:
     """List the states with the most operating data-center MW, as a sanity check on staging."""
     space = Workspace(spark, source_dir, run)
-    sites = merged_facilities(space, space.input("facility_rows")).selectExpr("state_code", "nanvl(mw_final, NULL) AS mw")
+    facilities = merged_facilities(space, space.input("facility_rows"))
+    sites = facilities.selectExpr("state_code", "nanvl(mw_final, NULL) AS mw")
     totals = sites.groupBy("state_code").agg(
         *named(facilities="count(*)", mw_final_nulls="count_if(mw IS NULL)", total_mw="coalesce(sum(mw), 0)")
     )

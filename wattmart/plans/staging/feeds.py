@@ -56,7 +56,8 @@ class StagedFeed:
 
     def candidates(self, space: Workspace) -> DataFrame:
         """Give the stored rows and the landed feed's valid records; their keys are those of ``preview``."""
-        return union_all([self.valid_records(space.input(self.source.name)), space.revised_table(self.table).revisions()])
+        landed = self.valid_records(space.input(self.source.name))
+        return union_all([landed, space.revised_table(self.table).revisions()])
 
     def preview(self, space: Workspace) -> DataFrame:
         """Give what the table would hold after merging the landed feed, without writing anything."""

@@ -9,8 +9,20 @@ from wattmart.plans.layout import STAGE_FACILITIES
 from wattmart.plans.workspace import Run, Workspace
 
 SITE_COLUMNS = (
-    "facility_id", "area_id", "name", "state", "county", "city", "lat", "long",
-    "status", "status_detail", "facility_size_sqft", "sizerank", "sizerank_numeric", "mw_high",
+    "facility_id",
+    "area_id",
+    "name",
+    "state",
+    "county",
+    "city",
+    "lat",
+    "long",
+    "status",
+    "status_detail",
+    "facility_size_sqft",
+    "sizerank",
+    "sizerank_numeric",
+    "mw_high",
 )
 IS_OPERATING = "lower(status) = 'operating'"
 IS_STAGEABLE = f"({IS_OPERATING} AND {is_state_code('state')} AND area_id IS NOT NULL)"

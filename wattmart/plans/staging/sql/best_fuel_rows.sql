@@ -4,4 +4,6 @@ SELECT area_id, month_date, fuel_group,
        cost
 FROM grouped_fuel_rows
 WHERE ops_sector_id = '1' AND fuel_group != 'other'
-QUALIFY row_number() OVER (PARTITION BY area_id, month_date, fuel_group ORDER BY generation_mwh DESC, cost DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY area_id, month_date, fuel_group ORDER BY generation_mwh DESC, cost DESC NULLS LAST
+) = 1

@@ -1,7 +1,8 @@
 -- Generation, shares and the cost index per area and month.
 WITH cells AS (
     SELECT area_id, month_date,
-           greatest(sum(generation_mwh) FILTER (fuel_group = 'total'), sum(generation_mwh) FILTER (fuel_group != 'total'))
+           greatest(sum(generation_mwh) FILTER (fuel_group = 'total'),
+                    sum(generation_mwh) FILTER (fuel_group != 'total'))
                AS total,
            map(list(fuel_group), list(generation_mwh)) AS mwh,
            sum(generation_mwh * z) FILTER (fuel_group IN ('gas', 'coal')) AS weighted_z

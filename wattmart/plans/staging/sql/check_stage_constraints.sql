@@ -17,6 +17,7 @@ WITH retail AS (
     UNION ALL SELECT 'results', 'mw_not_negative', count(*) FROM impute_results WHERE mw_imputed < 0
     UNION ALL SELECT 'results', 'run_exists', count(*) FROM impute_results ANTI JOIN impute_runs USING (run_id)
     UNION ALL SELECT 'runs', 'one_current', greatest(count(*) - 1, 0) FROM impute_runs WHERE is_current
-    UNION ALL SELECT 'sites', 'mw_source_known', count(*) FROM stored_sites WHERE mw_source NOT IN ('reported', 'imputed')
+    UNION ALL SELECT 'sites', 'mw_source_known', count(*)
+              FROM stored_sites WHERE mw_source NOT IN ('reported', 'imputed')
 )
 SELECT *, violations = 0 AS passed FROM counts

@@ -8,11 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattmart.errors import WattmartError
+from wattmart.operators.regression import PanelFit
 from wattmart.plans import layout
 from wattmart.plans.imputation.features import facility_features
 from wattmart.plans.imputation.models import train_and_publish
 from wattmart.plans.imputation.registry import current_estimates
-from wattmart.plans.ingest.raw import SOURCES, RawSource, load_landed
+from wattmart.plans.ingest.raw import FACILITIES, SOURCES, RawSource, load_landed
 from wattmart.plans.mart.gate import check_mart
 from wattmart.plans.mart.panel import refresh_from_inputs, refresh_mart
 from wattmart.plans.profiling.columns import save_overview, save_profile
@@ -20,7 +22,8 @@ from wattmart.plans.study import inference
 from wattmart.plans.study.residuals import save_diagnostics
 from wattmart.plans.study.sample import save_description
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.operators.regression import PanelFit
+
+STAGES = ("ingest", "impute", "mart", "models")
 
 
 def ingest_source(space: Workspace, source: RawSource) -> None:
@@ -57,33 +60,46 @@ def run_model_stages(space: Workspace) -> DataFrame:
     )[0]
 
 
-def run_full_study(spark: SparkSession, source_dir: str, run: Run | None = None, models_only: bool = False) -> DataFrame:
+def run_full_study(spark: SparkSession, source_dir: str, run: Run | None = None, start_at: str = "ingest") -> DataFrame:
     """Run the whole study, from the sources through a newly trained imputation to the hypothesis test.
 
-    With ``models_only``, just the model stages run, on the mart that the output folder already holds.
+    ``start_at`` can name a later stage, which then works on what the warehouse already holds: ``impute`` or
+    ``mart`` on its raw tables, and ``models`` on its mart.
     """
-    space = Workspace(spark, source_dir, run)
-
-    def ingest(source: RawSource) -> None:
-        space.once(f"ingest_{source.name}", lambda: ingest_source(space, source))
-        if source.table is layout.RAW_FACILITIES:
+    if start_at not in STAGES:
+        raise WattmartError(f"start_at must be one of: {', '.join(STAGES)}")
+    space, stages = Workspace(spark, source_dir, run), STAGES[STAGES.index(start_at) :]
+
+    def prepare(source: RawSource) -> None:
+        if "ingest" in stages:
+            space.once(f"ingest_{source.name}", lambda: ingest_source(space, source))
+        if "impute" in stages and source is FACILITIES:
             space.once("impute", lambda: train_and_publish(space, facility_features(space.read(source.table))))
 
-    if not models_only:
-        space.together(*(partial(ingest, source) for source in SOURCES))
-        space.once("refresh_mart", lambda: refresh_mart(space, *(space.read(source.table) for source in SOURCES)))
+    space.together(*(partial(prepare, source) for source in SOURCES))
+    if "mart" in stages:
+        space.once("mart", lambda: refresh_mart(space, *(space.read(source.table) for source in SOURCES)))
     test, imputed, panel_rows = space.together(
-        lambda: run_model_stages(space), lambda: current_estimates(space).count(), space.read(layout.ANALYSIS_PANEL).count
+        lambda: run_model_stages(space), lambda: current_estimates(space).count(), space.read(
+            layout.ANALYSIS_PANEL
+        ).count
     )
     return test.selectExpr(
-        f"{imputed}L AS imputed_facilities", f"{panel_rows}L AS panel_rows",
-        "nobs", "areas", "months", "beta", "std_error", "p_one_sided", "reject_h0",
+        f"{imputed}L AS imputed_facilities",
+        f"{panel_rows}L AS panel_rows",
+        "nobs",
+        "areas",
+        "months",
+        "beta",
+        "std_error",
+        "p_one_sided",
+        "reject_h0",
     )
 
 
 def refresh_and_refit(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Refresh the mart and refit the price model, reusing the current imputation run instead of training."""
     space = Workspace(spark, source_dir, run)
-    space.once("refresh_mart", lambda: refresh_from_inputs(space))
+    space.once("mart", lambda: refresh_from_inputs(space))
     fit, coefficients = gate_and_fit(space)
     return coefficients.selectExpr("*", f"{fit.effects.n_rows}L AS nobs")

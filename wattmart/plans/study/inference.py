@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.errors import ModelError
-from wattmart.functions.sql import of_type
+from wattmart.functions.sql import declared
 from wattmart.operators.covariance import Sandwich
 from wattmart.operators.fixed_effects import Panel, estimate_effects
 from wattmart.operators.quantiles import summary_of
@@ -34,14 +34,13 @@ SANDWICHES: dict[str, Estimator] = {
 }
 KERNEL = partial(Sandwich.kernel, bandwidth=6)
 
-_COVARIANCE_COLUMNS = {"param_a": "string", "param_b": "string", "covariance": "double"}
-_TEST_COLUMNS = {
-    "param": "string",
-    **of_type("double", "alpha beta std_error t_stat p_two_sided p_one_sided"),
-    "reject_h0": "boolean",
-    **of_type("bigint", "nobs areas months"),
-    **of_type("double", "exposure_p25 exposure_p75 exposure_delta delta_price delta_price_low delta_price_high"),
-}
+_COVARIANCE_COLUMNS = "param_a string, param_b string, covariance double"
+_TEST_COLUMNS = declared("""
+    param string, alpha double, beta double, std_error double, t_stat double,
+    p_two_sided double, p_one_sided double, reject_h0 boolean, nobs bigint, areas bigint, months bigint,
+    exposure_p25 double, exposure_p75 double, exposure_delta double,
+    delta_price double, delta_price_low double, delta_price_high double
+""")
 
 
 def fit_prices(sample: DataFrame) -> PanelFit:
@@ -54,23 +53,29 @@ def fit_frozen_panel(space: Workspace) -> PanelFit:
     return fit_prices(regression_sample(space.input("study_panel")))
 
 
+def coefficient_table(spark: SparkSession, fit: PanelFit) -> DataFrame:
+    """Give each parameter's estimate, with inference from errors clustered by area and by month."""
+    columns = {"param": "string", **dict.fromkeys(Coefficient._fields[1:], "double")}
+    return local_frame(spark, fit.coefficients().values(), columns)
+
+
 def fit_with_evidence(space: Workspace, panel: DataFrame) -> tuple[PanelFit, DataFrame]:
     """Check a panel, freeze its sample and fit it; gives the fit and its saved coefficient table.
 
     The checks run alongside the fit, and in strict mode stop the job before any coefficient is saved.
     """
 
-    def fitted() -> tuple[PanelFit, dict[str, Coefficient]]:
+    def fit_and_infer(sample: DataFrame) -> tuple[PanelFit, DataFrame]:
         fit = fit_prices(sample)
-        return fit, fit.coefficients()
+        return fit, coefficient_table(space.spark, fit)
 
-    sample = regression_sample(panel)
-    _, _, (fit, coefficients) = space.together(
-        lambda: check_model_inputs(space, panel), lambda: save_sample(space, sample), fitted
-    )
-    space.note("design", {"regressors": fit.regressors, "dropped_as_absorbed": fit.dropped, "full_rank": True, "df": fit.df})
-    columns = {"param": "string", **dict.fromkeys(Coefficient._fields[1:], "double")}
-    return fit, space.report("coefficients", local_frame(space.spark, coefficients.values(), columns))
+    def freeze_and_fit() -> tuple[PanelFit, DataFrame]:
+        sample = regression_sample(panel)
+        return space.together(lambda: fit_and_infer(sample), lambda: save_sample(space, sample))[0]
+
+    _, (fit, coefficients) = space.together(lambda: check_model_inputs(space, panel), freeze_and_fit)
+    space.note("design", {"regressors": fit.regressors, "dropped_as_absorbed": fit.dropped, "df": fit.df})
+    return fit, space.report("coefficients", coefficients)
 
 
 def save_hypothesis_test(space: Workspace, fit: PanelFit) -> DataFrame:
@@ -82,7 +87,8 @@ def save_hypothesis_test(space: Workspace, fit: PanelFit) -> DataFrame:
     )
     beta = coefficients[CLIPPED_EXPOSURE]
     rejects = beta.coef > 0 and beta.p_value is not None and beta.p_above_zero < ALPHA
-    price_steps = (None if slope is None else slope * (p75 - p25) for slope in (beta.coef, beta.ci_95_low, beta.ci_95_high))
+    slopes = (beta.coef, beta.ci_95_low, beta.ci_95_high)
+    price_steps = (None if slope is None else slope * (p75 - p25) for slope in slopes)
     row = (
         *(beta.param, ALPHA, beta.coef, beta.std_err, beta.t_stat, beta.p_value, beta.p_above_zero, rejects),
         *_shape(fit),
@@ -103,7 +109,7 @@ def save_sensitivity(space: Workspace, fit: PanelFit) -> DataFrame:
         return spec, beta.coef, beta.std_err, beta.p_value, fit.effects.n_rows, reason if beta.std_err is None else None
 
     rows = [under(*entry) for entry in {**SANDWICHES, "kernel_bartlett_bw6": KERNEL}.items()]
-    columns = {"spec": "string", **of_type("double", "beta std_err p_value_two_sided"), "nobs": "bigint", "error": "string"}
+    columns = "spec string, beta double, std_err double, p_value_two_sided double, nobs bigint, error string"
     return space.report("covariance_sensitivity", local_frame(space.spark, rows, columns))
 
 
@@ -117,18 +123,17 @@ def fit_statistics(spark: SparkSession, fit: PanelFit) -> DataFrame:
         *(area_rows.min(), rows / areas, area_rows.max(), month_rows.min(), rows / months, month_rows.max()),
         *statistics.values(),
     )
-    columns = {
-        **of_type("bigint", "nobs areas months df_resid"),
-        **{"area_rows_min": "bigint", "area_rows_mean": "double", "area_rows_max": "bigint"},
-        **{"month_rows_min": "bigint", "month_rows_mean": "double", "month_rows_max": "bigint"},
-        **dict.fromkeys(statistics, "double"),
-    }
-    return local_frame(spark, [row], columns)
+    shape_columns = declared("""
+        nobs bigint, areas bigint, months bigint, df_resid bigint,
+        area_rows_min bigint, area_rows_mean double, area_rows_max bigint,
+        month_rows_min bigint, month_rows_mean double, month_rows_max bigint
+    """)
+    return local_frame(spark, [row], shape_columns | dict.fromkeys(statistics, "double"))
 
 
 def joint_tests(spark: SparkSession, fit: PanelFit) -> DataFrame:
     """Give the three F tests of a fit."""
-    columns = {"test_name": "string", "f_stat": "double", "df_num": "bigint", "df_den": "bigint", "p_value": "double"}
+    columns = "test_name string, f_stat double, df_num bigint, df_den bigint, p_value double"
     return local_frame(spark, fit.joint_tests(), columns)
 
 
@@ -136,7 +141,9 @@ def fit_price_regression(spark: SparkSession, source_dir: str, run: Run | None =
     """Regress price on data-center load and supply controls, with errors clustered by area and by month."""
     space = Workspace(spark, source_dir, run)
     panel = space.input("study_panel")
-    (_, coefficients), _ = space.together(lambda: fit_with_evidence(space, panel), lambda: space.snapshot("study_panel", panel))
+    (_, coefficients), _ = space.together(
+        lambda: fit_with_evidence(space, panel), lambda: space.snapshot("study_panel", panel)
+    )
     return coefficients
 
 
@@ -156,7 +163,7 @@ def sandwich_covariances(spark: SparkSession, source_dir: str, run: Run | None =
     """Estimate the coefficients' covariance robustly, clustered by area, and clustered by area and month."""
     fit = fit_frozen_panel(Workspace(spark, source_dir, run))
     rows = ((spec, *entry) for spec, estimator in SANDWICHES.items() for entry in _covariance_entries(fit, estimator))
-    return local_frame(spark, rows, {"spec": "string", **_COVARIANCE_COLUMNS})
+    return local_frame(spark, rows, f"spec string, {_COVARIANCE_COLUMNS}")
 
 
 def kernel_covariance(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -196,7 +203,7 @@ def find_absorbed_regressors(spark: SparkSession, source_dir: str, run: Run | No
     space.note("candidate_regressors", {"remaining": remaining, "collinear": are_collinear})
     if are_collinear and space.run.strict:
         raise ModelError(f"the candidates that are not absorbed are collinear: {', '.join(remaining)}")
-    columns = {"regressor": "string", "total_ss": "double", "residual_ss": "double", "absorbed": "boolean"}
+    columns = "regressor string, total_ss double, residual_ss double, absorbed boolean"
     return local_frame(spark, ((name, total, left, not left) for name, (total, left) in squares.items()), columns)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmart.functions.sql import named, of_type
+from wattmart.functions.sql import declared, named
 from wattmart.operators import diagnostics
 from wattmart.operators.quantiles import summary_of
 from wattmart.plans.layout import CELL
@@ -25,6 +25,12 @@ def monthly_acf(means: DataFrame) -> DataFrame:
     return diagnostics.autocorrelation(means, "month_date", ["mean_resid", "mean_actual"], MAX_MONTHLY_LAG)
 
 
+def spread_by_fitted(residuals: DataFrame) -> DataFrame:
+    """Describe the residuals within equal-width bins of the fitted value."""
+    figures = {"resid_mean": "avg(resid)", "resid_std": "stddev_samp(resid)"}
+    return diagnostics.histogram(residuals, "fitted", HISTOGRAM_BINS, **figures)
+
+
 def save_summary(space: Workspace, residuals: DataFrame) -> DataFrame:
     """Summarise the spread of the residuals and the persistence that each area shows."""
 
@@ -34,7 +40,9 @@ def save_summary(space: Workspace, residuals: DataFrame) -> DataFrame:
         return summary.mean, summary.quantiles[0], summary.n
 
     spread, lags = space.together(residuals.selectExpr("avg(resid)", "stddev_samp(resid)").first, persistence)
-    columns = {**of_type("double", "resid_mean resid_std lag1_corr_mean lag1_corr_median"), "n_areas_with_corr": "bigint"}
+    columns = declared(
+        "resid_mean double, resid_std double, lag1_corr_mean double, lag1_corr_median double, n_areas_with_corr bigint"
+    )
     space.note("residual_summary", dict(zip(columns, (*spread, *lags))))
     return local_frame(space.spark, [(*spread, *lags)], columns)
 
@@ -45,6 +53,7 @@ def save_diagnostics(space: Workspace, residuals: DataFrame) -> None:
     space.together(
         lambda: save_summary(space, frozen),
         lambda: space.report("residual_histogram", diagnostics.histogram(frozen, "resid", HISTOGRAM_BINS), "bin_no"),
+        lambda: space.report("residuals_by_fitted", spread_by_fitted(frozen), "bin_no"),
         lambda: space.snapshot("residual_normal_quantiles", diagnostics.normal_quantile_points(frozen, "resid", CELL)),
         lambda: space.report(
             "monthly_autocorrelation", monthly_acf(space.report("monthly_means", monthly_means(frozen), "month_date"))
@@ -70,6 +79,11 @@ def residual_histogram(spark: SparkSession, source_dir: str, run: Run | None = N
     return diagnostics.histogram(residuals, "resid", HISTOGRAM_BINS)
 
 
+def residuals_by_fitted(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
+    """Show whether the residuals drift or fan out with the fitted value, where a scatter plot would be a blot."""
+    return spread_by_fitted(checkpointed(_residuals(spark, source_dir, run).select("fitted", "resid")))
+
+
 def residual_normal_quantiles(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Set every sorted residual against its normal quantile, with a fitted line, to judge normality."""
     return diagnostics.normal_quantile_points(_residuals(spark, source_dir, run), "resid", CELL)

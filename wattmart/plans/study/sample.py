@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.functions.numbers import finite
-from wattmart.functions.sql import of_type, quote
+from wattmart.functions.sql import quote
 from wattmart.functions.text import matches
 from wattmart.operators import checks
 from wattmart.operators.conform import add_missing_columns, require_columns
@@ -23,7 +23,9 @@ CLIPPED_EXPOSURE = f"{EXPOSURE}_w"
 CONTROLS = ("ln_generation_mwh_total", "share_coal", "share_gas", "share_nuclear", "fuel_cost_proxy")
 REGRESSORS = (CLIPPED_EXPOSURE, *CONTROLS)
 
-REQUIRED_COLUMNS = (*CELL, "state_code", PRICE, "res_sales_mkwh", "total_mw", "generation_mwh_total", *SHARES, "fuel_cost_proxy")
+REQUIRED_COLUMNS = (
+    *CELL, "state_code", PRICE, "res_sales_mkwh", "total_mw", "generation_mwh_total", *SHARES, "fuel_cost_proxy"
+)
 
 # The largest share of nulls that each model input may have.
 NULL_LIMITS = {
@@ -76,15 +78,22 @@ def check_model_inputs(space: Workspace, panel: DataFrame) -> DataFrame:
         checks.no_rows_where("not_positive", f"{PRICE} <= 0", PRICE),
         checks.no_rows_where("bad_code", f"{matches('state_code', '[A-Z]{2}')} IS NOT TRUE", "state_code"),
     ]
-    results = checks.measure(rows, "panel", expectations).union(checks.surplus_rows(rows, "panel", "duplicate_keys", CELL))
+    repeats = checks.surplus_rows(rows, "panel", "duplicate_keys", CELL)
+    results = checks.measure(rows, "panel", expectations).union(repeats)
+    shape = rows.selectExpr(
+        "count(*) AS rows",
+        f"{len(rows.columns)} AS columns",
+        "count(DISTINCT area_id) AS areas",
+        "count(DISTINCT month_date) AS months",
+    )
 
     def save_summary() -> None:
-        sizes = rows.selectExpr("count(*) AS rows", "count(DISTINCT area_id) AS areas", "count(DISTINCT month_date) AS months")
-        size, rates = space.together(sizes.first, lambda: space.report("model_input_null_rates", null_rates(rows)).collect())
-        figures = {"null_thresholds": NULL_LIMITS, "null_rates": {row.column_name: row.missing_fraction for row in rates}}
-        space.note("model_input_summary", {**size.asDict(), "columns": len(rows.columns), **figures})
+        size, rates = space.together(shape.first, lambda: space.report("model_input_null_rates", null_rates(rows)))
+        by_column = {row.column_name: row.missing_fraction for row in rates.collect()}
+        space.note("model_input_summary", {**size.asDict(), "null_thresholds": NULL_LIMITS, "null_rates": by_column})
 
-    return space.together(lambda: space.gate("model_input_checks", results), save_summary)[0]
+    checked, _ = space.together(lambda: space.gate("model_input_checks", results), save_summary)
+    return checked
 
 
 def save_description(space: Workspace, panel: DataFrame) -> DataFrame:
@@ -103,11 +112,8 @@ def save_description(space: Workspace, panel: DataFrame) -> DataFrame:
         (variable, group, s.n, 100 * (sizes[group] - s.n) / sizes[group] if sizes[group] else None, *s.distribution)
         for (variable, group), s in summaries.items()
     )
-    columns = {
-        **of_type("string", "variable group_name"),
-        "n": "bigint",
-        **of_type("double", "pct_missing mean std min_value p25 median p75 max_value"),
-    }
+    columns = """variable string, group_name string, n bigint, pct_missing double, mean double, std double,
+                 min_value double, p25 double, median double, p75 double, max_value double"""
     return space.report("model_variables", local_frame(space.spark, table, columns))
 
 
@@ -131,7 +137,9 @@ def prepare_regression_sample(spark: SparkSession, source_dir: str, run: Run | N
     sample, priced = space.together(lambda: save_sample(space, regression_sample(panel)), priced_rows(panel).count)
     space.together(
         lambda: space.note("sample_size", {"rows_kept": sample.count(), "rows_with_price": priced}),
-        lambda: space.gate("exposure_variation", checks.within_variation(sample, "sample", "area_id", CLIPPED_EXPOSURE)),
+        lambda: space.gate(
+            "exposure_variation", checks.within_variation(sample, "sample", "area_id", CLIPPED_EXPOSURE)
+        ),
     )
     return sample
 

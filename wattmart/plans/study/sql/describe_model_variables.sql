@@ -2,7 +2,8 @@
 WITH cells AS (
     SELECT variable, cell, unnest(['Overall', if(dc_count > 0, 'Has DC in area', 'No DC in area')]) AS group_name
     FROM model_variables UNPIVOT INCLUDE NULLS (cell FOR variable IN (
-        res_price_cents_kwh, dc_mw_per_res_mkwh, ln_generation_mwh_total, share_coal, share_gas, share_nuclear, fuel_cost_proxy
+        res_price_cents_kwh, dc_mw_per_res_mkwh, ln_generation_mwh_total,
+        share_coal, share_gas, share_nuclear, fuel_cost_proxy
     ))
 )
 SELECT variable, group_name, count(cell) AS n, 100 * avg((cell IS NULL)::INT) AS pct_missing,

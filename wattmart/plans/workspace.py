@@ -138,4 +138,6 @@ class Workspace:
 
     def _seed(self, spec: TableSpec) -> Callable[[], DataFrame] | None:
         name = SEEDS.get(spec.name)
-        return partial(self.input, name) if name and files.exists(self.spark, input_path(self.source_dir, name)) else None
+        if name and files.exists(self.spark, input_path(self.source_dir, name)):
+            return partial(self.input, name)
+        return None

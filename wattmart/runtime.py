@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.errors import WattmartError
-from wattmart.functions.sql import Columns, ddl
+from wattmart.functions.sql import Columns, ddl, declared
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -80,8 +80,9 @@ def arrow_schema(columns: Columns) -> pa.Schema:
     return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns | str) -> DataFrame:
     """Turn a few Python rows into a DataFrame whose exact size the optimizer knows."""
+    columns = declared(columns) if isinstance(columns, str) else columns
     table = pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], arrow_schema(columns))
     return spark.createDataFrame(table, ddl(columns))
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.functions.names import tidy_header
-from wattmart.functions.sql import Columns, literal, quote
+from wattmart.functions.sql import Columns, ddl, literal, quote
 from wattmart.functions.text import empty_to_null
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -21,11 +21,11 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
 
     Turn ``multi_line`` off if no cell holds a line break, so that Spark can split large files.
     """
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
-    first_spelling = {}
-    for header in rows.columns:
-        first_spelling.setdefault(tidy_header(header), header)
-    return rows.selectExpr(*(f"{quote(header)} AS {quote(name)}" for name, header in first_spelling.items() if name))
+    options = {"escape": '"', "multiLine": multi_line}
+    # Read as a record, because as a header Spark would rename the names that occur twice.
+    header = [tidy_header(cell or "") for cell in spark.read.csv(path, **options).first()]
+    cells = spark.read.csv(path, ddl({f"_{place}": "string" for place in range(len(header))}), header=True, **options)
+    return cells.selectExpr(*(f"_{header.index(name)} AS {quote(name)}" for name in dict.fromkeys(header) if name))
 
 
 def open_files(uploads: DataFrame, required: Sequence[str]) -> DataFrame:

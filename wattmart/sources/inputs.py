@@ -2,100 +2,70 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmart.functions.sql import Columns, ddl, of_type
+from wattmart.functions.sql import Columns, ddl, declared
 
 # The columns of the facility file, in file order.
-FACILITY_FILE = of_type(
-    "string",
+FACILITY_FILE = dict.fromkeys(
     """
     facility_id name address city state zip location_confidence purpose operator tenant location_determination
     info_source_1 info_source_2 info_source_3 info_source_4 info_source_5 info_source_6 info_source_7 info_source_8
     lat long date_created date_updated mw_high sizerank sizerank_numeric power_source dedicated_power_plant
     number_of_generators number_of_buildings cooling_source facility_size_sq_ft cooling_type property_size_acres
     project_cost other_info status status_detail expected_date_online county
-    """,
+    """.split(),
+    "string",
 )
 
-_LANDED_RECORD = {"record_no": "bigint", "fetched_at": "timestamp_ntz", "area_id": "bigint"}
-
 INPUTS: dict[str, Columns] = {
-    "facility_rows": {"line_no": "bigint", "area_id": "bigint", **FACILITY_FILE},
-    "facility_uploads": {
-        "upload_id": "bigint",
-        "file_name": "string",
-        "received_at": "timestamp_ntz",
-        "content": "string",
-    },
-    "retail_feed": {
-        **_LANDED_RECORD,
-        **of_type("string", "period stateid statedescription sectorid sectorname customers price revenue sales"),
-        **of_type("string", "customers_units price_units revenue_units sales_units"),
-    },
-    "ops_feed": {
-        **_LANDED_RECORD,
-        **of_type(
-            "string",
-            """
-            period location statedescription sectorid sectordescription fueltypeid fueltypedescription
-            consumption_for_eg consumption_for_eg_units consumption_for_eg_btu consumption_for_eg_btu_units
-            cost cost_units generation generation_units
-            total_consumption total_consumption_units total_consumption_btu total_consumption_btu_units
-            """,
-        ),
-    },
-    "feed_pages": {
-        "response_id": "bigint",
-        "pull_id": "bigint",
-        "feed": "string",
-        "page_offset": "bigint",
-        "attempt": "int",
-        "http_status": "int",
-        "fetched_at": "timestamp_ntz",
-        "request_url": "string",
-        "body": "string",
-    },
-    "study_panel": {
-        "area_id": "bigint",
-        "month_date": "date",
-        "state_code": "string",
-        **of_type("double", "res_price_cents_kwh res_sales_mkwh res_customers"),
-        "dc_count": "int",
-        **of_type("double", "total_mw generation_mwh_total share_coal share_gas share_nuclear share_renew"),
-        "fuel_cost_proxy": "double",
-    },
-    "impute_runs": {
-        "run_id": "string",
-        "run_ts": "timestamp_ntz",
-        **of_type("string", "algorithm params metrics"),
-        "is_current": "boolean",
-    },
-    "impute_results": {
-        **of_type("string", "run_id facility_id"),
-        **of_type("double", "mw_imputed mw_pred"),
-        "diagnostics": "string",
-        "inserted_at": "timestamp_ntz",
-    },
-    "stored_sites": {
-        "facility_id": "string",
-        "area_id": "bigint",
-        **of_type("string", "name state_code county city"),
-        **of_type("double", "lat long"),
-        **of_type("string", "status status_detail"),
-        "facility_size_sqft": "double",
-        "sizerank": "string",
-        "sizerank_numeric": "int",
-        **of_type("double", "mw_reported mw_imputed mw_final"),
-        **of_type("string", "mw_source imputation_model imputation_notes"),
-        "updated_at": "timestamp_ntz",
-    },
-    "stored_retail": {
-        "area_id": "bigint",
-        "month_date": "date",
-        **of_type("string", "sector_code state_code"),
-        **of_type("double", "customers price_cents_kwh revenue_musd sales_mkwh"),
-    },
-    "stored_areas": {"area_sk": "bigint", "area_id": "bigint"},
-    "stored_sectors": {"sector_sk": "bigint", "sector_code": "string", "sector_name": "string"},
+    "facility_rows": declared("line_no bigint, area_id bigint") | FACILITY_FILE,
+    "facility_uploads": declared("upload_id bigint, file_name string, received_at timestamp_ntz, content string"),
+    "retail_feed": declared("""
+        record_no bigint, fetched_at timestamp_ntz, area_id bigint, period string,
+        stateid string, statedescription string, sectorid string, sectorname string,
+        customers string, price string, revenue string, sales string,
+        customers_units string, price_units string, revenue_units string, sales_units string
+    """),
+    "ops_feed": declared("""
+        record_no bigint, fetched_at timestamp_ntz, area_id bigint, period string,
+        location string, statedescription string, sectorid string, sectordescription string,
+        fueltypeid string, fueltypedescription string,
+        consumption_for_eg string, consumption_for_eg_units string,
+        consumption_for_eg_btu string, consumption_for_eg_btu_units string,
+        cost string, cost_units string,
+        generation string, generation_units string,
+        total_consumption string, total_consumption_units string,
+        total_consumption_btu string, total_consumption_btu_units string
+    """),
+    "feed_pages": declared("""
+        response_id bigint, pull_id bigint, feed string, page_offset bigint,
+        attempt int, http_status int, fetched_at timestamp_ntz, request_url string, body string
+    """),
+    "study_panel": declared("""
+        area_id bigint, month_date date, state_code string,
+        res_price_cents_kwh double, res_sales_mkwh double, res_customers double,
+        dc_count int, total_mw double, generation_mwh_total double,
+        share_coal double, share_gas double, share_nuclear double, share_renew double, fuel_cost_proxy double
+    """),
+    "impute_runs": declared("""
+        run_id string, run_ts timestamp_ntz, algorithm string, params string, metrics string, is_current boolean
+    """),
+    "impute_results": declared("""
+        run_id string, facility_id string, mw_imputed double, mw_pred double,
+        diagnostics string, inserted_at timestamp_ntz
+    """),
+    "stored_sites": declared("""
+        facility_id string, area_id bigint, name string, state_code string, county string, city string,
+        lat double, long double, status string, status_detail string,
+        facility_size_sqft double, sizerank string, sizerank_numeric int,
+        mw_reported double, mw_imputed double, mw_final double,
+        mw_source string, imputation_model string, imputation_notes string, updated_at timestamp_ntz
+    """),
+    "stored_retail": declared("""
+        area_id bigint, month_date date, sector_code string, state_code string,
+        customers double, price_cents_kwh double, revenue_musd double, sales_mkwh double
+    """),
+    "stored_areas": declared("area_sk bigint, area_id bigint"),
+    "stored_sectors": declared("sector_sk bigint, sector_code string, sector_name string"),
 }
 
 

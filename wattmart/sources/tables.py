@@ -68,6 +68,11 @@ class Table:
             self.replace(self._stored([]))
         self._publish("append", rows, audit)
 
+    def unused_folders(self) -> list[str]:
+        """List the folders of replaced and of failed writes, for a retention job to remove while no job runs."""
+        written = (f"{self.path}/data/{name}" for name in files.list_names(self.spark, f"{self.path}/data"))
+        return sorted(set(written) - set(self._live_folders()))
+
     def _publish(self, mode: str, rows: DataFrame, audit: Audit | None) -> DataFrame:
         write_id = uuid.uuid4().hex
         folder = f"{self.path}/data/{write_id}"

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from wattmart.functions.sql import ddl
 from wattmart.plans.workspace import Workspace
 from wattmart.sources import files
 from wattmart.sources.inputs import INPUTS, input_path
@@ -13,33 +12,41 @@ from wattmart.sources.inputs import INPUTS, input_path
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 5_000
 
+# By default Spark would skip a file that arrives with a modification time more than a week old.
+_ANY_AGE = "36500d"
 
-def read_stream(space: Workspace, job: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Stream some columns of an input table, working off a backlog in several batches.
 
-    A folder is watched for new files. A table that is a single file could only ever be one batch, so it is
-    first cut into several files in the job's own folder, once for each content that the file has had.
-    """
-    rows = space.input(name).select(*(columns or INPUTS[name]))
-    path = input_path(space.source_dir, name)
-    if stamp := files.file_stamp(space.spark, path):
-        path = f"{_job_folder(space, job)}/inbox"
-        if not files.exists(space.spark, f"{path}/{stamp}/_SUCCESS"):
-            rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
-            rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(f"{path}/{stamp}")
-        rows = space.spark.read.schema(rows.schema).parquet(f"{path}/{stamp}")
-    files_per_batch = min(max(len(rows.inputFiles()) // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = space.spark.readStream.schema(ddl(dict(rows.dtypes)))
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=bool(stamp), maxFileAge="36500d").parquet(path)
+class Stream:
+    """A named stream, which keeps its progress under ``<output>/streams/<name>``."""
 
+    def __init__(self, space: Workspace, name: str) -> None:
+        self._space = space
+        self._folder = f"{space.output_dir}/streams/{name}"
 
-def catch_up(
-    space: Workspace, job: str, stream: DataFrame, apply: Callable[[DataFrame, int], object], output_mode: str = "append"
-) -> None:
-    """Hand ``apply`` every batch, with its id, that the job's checkpoint has not yet recorded as done."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{_job_folder(space, job)}/checkpoint").start().awaitTermination()
+    def read(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """Stream some columns of an input table, working off a backlog in several batches.
 
+        A folder is watched for new files. A single file could only ever be one batch, so it is cut up first.
+        """
+        spark, folder = self._space.spark, input_path(self._space.source_dir, table)
+        backlog = self._space.input(table).select(*(columns or INPUTS[table]))
+        reader = spark.readStream.schema(backlog.schema).option("maxFileAge", _ANY_AGE)
+        if stamp := files.file_stamp(spark, folder):
+            folder, reader = f"{self._folder}/inbox", reader.option("recursiveFileLookup", True)
+            backlog = _cut_into_files(backlog, f"{folder}/{stamp}")
+        files_per_batch = min(max(len(backlog.inputFiles()) // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
-def _job_folder(space: Workspace, job: str) -> str:
-    return f"{space.output_dir}/streams/{job}"
+    def catch_up(self, rows: DataFrame, apply: Callable[[DataFrame, int], object], output_mode: str = "append") -> None:
+        """Hand ``apply`` every batch, with its id, that the checkpoint has not yet recorded as done."""
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(availableNow=True)
+        writer.option("checkpointLocation", f"{self._folder}/checkpoint").start().awaitTermination()
+
+
+def _cut_into_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Copy rows into several files, unless an earlier start has already done so."""
+    spark = rows.sparkSession
+    if not files.exists(spark, f"{folder}/_SUCCESS"):
+        rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+        rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

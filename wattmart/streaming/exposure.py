@@ -2,25 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmart.functions.sql import of_type
+from wattmart.functions.sql import declared
+from wattmart.plans.ingest.raw import FACILITIES
 from wattmart.plans.staging.facilities import area_exposure
 from wattmart.plans.staging.operating import IS_STAGEABLE, trimmed_lines
-from wattmart.plans.ingest.raw import FACILITIES
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import checkpointed
 from wattmart.sources.tables import TableSpec
-from wattmart.streaming.batches import catch_up, read_stream
+from wattmart.streaming.batches import Stream
 
 # What each facility's last line adds to an area; a line that adds nothing has no area.
 CONTRIBUTIONS = TableSpec(
     "stage/facility_contributions",
-    {"facility_id": "string", **of_type("bigint", "line_no area_id"), **of_type("double", "mw_high facility_size_sqft")},
+    declared("facility_id string, line_no bigint, area_id bigint, mw_high double, facility_size_sqft double"),
     key=("facility_id",),
     newest_first="line_no DESC",
 )
 REPORTED_EXPOSURE = TableSpec(
     "stage/reported_exposure",
-    {**of_type("bigint", "area_id dc_count"), **of_type("double", "total_mw avg_mw total_sqft")},
+    declared("area_id bigint, dc_count bigint, total_mw double, avg_mw double, total_sqft double"),
     key=("area_id",),
 )
 
@@ -50,6 +50,6 @@ def stream_area_exposure(spark: SparkSession, source_dir: str, run: Run | None =
     """Total reported MW per area; a later line that closes, moves or changes a facility withdraws the earlier."""
     space = Workspace(spark, source_dir, run)
     columns = ["line_no", "area_id", *FACILITIES.required, "mw_high", "facility_size_sq_ft"]
-    lines = read_stream(space, "area_exposure", "facility_rows", columns)
-    catch_up(space, "area_exposure", lines, lambda batch, _: apply_lines(space, batch))
+    stream = Stream(space, "area_exposure")
+    stream.catch_up(stream.read("facility_rows", columns), lambda batch, _: apply_lines(space, batch))
     return space.read(REPORTED_EXPOSURE)

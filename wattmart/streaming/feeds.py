@@ -9,22 +9,23 @@ from wattmart.plans.layout import STAGE_CONTROLS, STAGE_RETAIL
 from wattmart.plans.staging.controls import COSTS, apply_generation_delivery
 from wattmart.plans.staging.feeds import OPERATIONS, RETAIL
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.streaming.batches import catch_up, read_stream
+from wattmart.streaming.batches import Stream
 
 
 def stream_retail_upsert(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Merge new, revised, late and replayed retail records, saving each batch's count of invalid ones."""
     space = Workspace(spark, source_dir, run)
-    columns = ["record_no", *RETAIL.source.table.key, *RETAIL.measures.values()]
-    records = read_stream(space, "retail_upsert", "retail_feed", columns)
-    catch_up(space, "retail_upsert", records, lambda batch, number: RETAIL.merge(space, batch, f"batch_{number}"))
+    stream = Stream(space, "retail_upsert")
+    records = stream.read("retail_feed", ["record_no", *RETAIL.source.table.key, *RETAIL.measures.values()])
+    stream.catch_up(records, lambda batch, number: RETAIL.merge(space, batch, f"batch_{number}"))
     return space.read(STAGE_RETAIL)
 
 
 def stream_supply_controls(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Merge generation records and their revisions, rederiving the controls of the cells that they touch."""
     space = Workspace(spark, source_dir, run)
-    columns = ["record_no", *OPERATIONS.source.table.key, "fueltypedescription", "cost_units", *OPERATIONS.measures.values()]
-    records = read_stream(space, "supply_controls", "ops_feed", columns)
-    catch_up(space, "supply_controls", records, lambda batch, number: apply_generation_delivery(space, batch, f"batch_{number}"))
+    stream = Stream(space, "supply_controls")
+    values = ["fueltypedescription", "cost_units", *OPERATIONS.measures.values()]
+    records = stream.read("ops_feed", ["record_no", *OPERATIONS.source.table.key, *values])
+    stream.catch_up(records, lambda batch, number: apply_generation_delivery(space, batch, f"batch_{number}"))
     return space.read(STAGE_CONTROLS).drop(*COSTS)

@@ -7,7 +7,7 @@ from wattmart.plans.workspace import Run, Workspace
 from wattmart.sources.inputs import INPUTS
 from wattmart.sources.pages import PAGE, open_responses
 from wattmart.sources.tables import TableSpec
-from wattmart.streaming.batches import catch_up, read_stream
+from wattmart.streaming.batches import Stream
 
 LANDED_PAGES = TableSpec(
     "raw/landed_pages",
@@ -15,7 +15,9 @@ LANDED_PAGES = TableSpec(
     key=tuple(PAGE),
     newest_first="response_id",
 )
-REJECTED_RESPONSES = TableSpec("raw/rejected_responses", INPUTS["feed_pages"], key=("response_id",), newest_first="response_id")
+REJECTED_RESPONSES = TableSpec(
+    "raw/rejected_responses", INPUTS["feed_pages"], key=("response_id",), newest_first="response_id"
+)
 
 
 def stream_page_landing(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -30,5 +32,6 @@ def stream_page_landing(spark: SparkSession, source_dir: str, run: Run | None =
             lambda: rejected.amend(opened.where("NOT is_usable").select(*REJECTED_RESPONSES.columns)),
         )
 
-    catch_up(space, "page_landing", read_stream(space, "page_landing", "feed_pages"), land)
+    stream = Stream(space, "page_landing")
+    stream.catch_up(stream.read("feed_pages"), land)
     return landed.read().select(*PAGE, "response_id", "n_records", "declared_total")

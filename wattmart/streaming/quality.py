@@ -7,24 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.functions.months import period_start
 from wattmart.functions.numbers import lenient_number
-from wattmart.functions.sql import named, of_type
+from wattmart.functions.sql import declared, named
 from wattmart.plans.staging.feeds import OPERATIONS
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.sources.tables import TableSpec
-from wattmart.streaming.batches import catch_up, read_stream
+from wattmart.streaming.batches import Stream
 
 DAILY_QUALITY = TableSpec(
     "stage/daily_feed_quality",
-    {
-        "fetch_date": "date",
-        **of_type("bigint", "n_records invalid_records null_generation negative_generation"),
-        "null_generation_pct": "double",
-    },
+    declared("""
+        fetch_date date, n_records bigint, invalid_records bigint,
+        null_generation bigint, negative_generation bigint, null_generation_pct double
+    """),
     key=("fetch_date",),
 )
 
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -51,11 +52,11 @@ def daily_quality(records: DataFrame) -> DataFrame:
 def stream_feed_quality(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Keep a table of the generation feed's key validity and missing figures per day of fetching."""
     space = Workspace(spark, source_dir, run)
-    table = space.table(DAILY_QUALITY)
+    table, stream = space.table(DAILY_QUALITY), Stream(space, "feed_quality")
     columns = ["record_no", "fetched_at", "period", "location", "sectorid", "fueltypeid", "generation"]
-    days = daily_quality(read_stream(space, "feed_quality", "ops_feed", columns))
+    days = daily_quality(stream.read("ops_feed", columns))
     with _state_on_disk(spark):
-        catch_up(space, "feed_quality", days, lambda batch, _: table.replace(batch), output_mode="complete")
+        stream.catch_up(days, lambda batch, _: table.replace(batch), output_mode="complete")
     return table.read()
 
 
