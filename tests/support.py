@@ -3,6 +3,8 @@
 import csv
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from wattmart import crosscheck
+from wattmart.jobs import JOBS
 from wattmart.runtime import arrow_schema
 from wattmart.sources.inputs import INPUTS
 
@@ -41,6 +44,22 @@ def rows_of(frame):
     return [row.asDict() for row in frame.collect()]
 
 
+@contextmanager
+def jobs_run_ahead(request, spark, folder):
+    """Start the jobs that a module's selected tests ``name``, a few at a time, and give their future rows.
+
+    On tables this small a job mostly waits for Spark's scheduling, so overlapping them saves minutes.
+    """
+    names = dict.fromkeys(
+        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+    )
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(lambda job: rows_of(job(spark, folder)), JOBS[name]) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def tuples_of(frame, *columns):
     """Give some columns of a frame, or all, as sorted tuples."""
     return sorted(map(tuple, frame.select(*(columns or frame.columns)).collect()), key=_sort_key)

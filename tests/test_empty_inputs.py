@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import write_tables
+from tests.support import jobs_run_ahead, write_tables
 from wattmart.errors import ModelError
 from wattmart.jobs import JOBS
 
@@ -32,15 +32,14 @@ READS_NO_INPUT_TABLE = ("fetch_live_feed", "load_facility_file")
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results(request, spark, tmp_path_factory):
+    with jobs_run_ahead(request, spark, write_tables(tmp_path_factory.mktemp("empty"))) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in READS_NO_INPUT_TABLE])
-def test_job_on_empty_tables(spark, empty_dir, name):
-    job = JOBS[name]
-    if job.__module__.endswith(MODEL_MODULES) and name not in NEEDS_NO_FIT:
-        with pytest.raises(ModelError):
-            job(spark, empty_dir)
+def test_job_on_empty_tables(results, name):
+    if JOBS[name].__module__.endswith(MODEL_MODULES) and name not in NEEDS_NO_FIT:
+        assert isinstance(results[name].exception(), ModelError)
     else:
-        assert len(job(spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+        assert len(results[name].result()) == FIXED_ROWS.get(name, 0)

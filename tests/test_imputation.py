@@ -11,7 +11,7 @@ import pytest
 
 from tests.support import expected_rows, tuples_of, write_tables
 from wattmart.errors import ModelError
-from wattmart.operators.boosting import out_of_fold_scores
+from wattmart.operators.boosting import cross_validate
 from wattmart.plans.imputation import estimates, features, models, registry
 from wattmart.plans.layout import IMPUTATION_RESULTS, IMPUTATION_RUNS
 from wattmart.plans.workspace import Workspace
@@ -78,7 +78,7 @@ def test_no_model_sees_the_fold_that_it_scores(spark):
         def score(self, rows):
             return rows.selectExpr("*", f"{self.seen} AS score")
 
-    scored = out_of_fold_scores(spark.range(9).selectExpr("id", "id % 3 AS fold"), 3, FoldMemory)
+    scored, _ = cross_validate(spark.range(9).selectExpr("id", "id % 3 AS fold"), 3, FoldMemory)
     assert tuples_of(scored) == [(n, n % 3, 7 - 2 ** (n % 3)) for n in range(9)]
 
 
@@ -97,9 +97,9 @@ def test_a_candidate_that_fails_is_passed_over(spark, planted_dir):
     (failed, fitted), best = models.compare_candidates(rows, [broken, working], seed=42)
     assert (failed.rmse, failed.n, best) == (None, fitted.n, fitted)
 
-    actual, predicted = np.array(tuples_of(models.out_of_fold_mw(rows, working, 42), "mw_high", "mw_pred")).T
+    actual, predicted = np.array(tuples_of(models.out_of_fold_mw(rows, working, 42)[0], "mw_high", "mw_pred")).T
     squared = np.mean((predicted - actual) ** 2)
-    assert fitted[2:] == pytest.approx(
+    assert (fitted.rmse, fitted.mae, fitted.r2) == pytest.approx(
         (math.sqrt(squared), np.mean(abs(predicted - actual)), 1 - squared / actual.var())
     )
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, expected_rows, rows_of
+from tests.support import assert_same_rows, expected_rows, jobs_run_ahead
 from wattmart import crosscheck
 from wattmart.jobs import JOBS
 
@@ -18,15 +18,21 @@ KEYED_JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, any_dir):
+    with jobs_run_ahead(request, spark, any_dir) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in crosscheck.names()])
-def test_job_matches_its_statement(spark, any_dir, name):
-    assert_same_rows(rows_of(JOBS[name](spark, any_dir)), expected_rows(name, any_dir))
+def test_job_matches_its_statement(results, any_dir, name):
+    assert_same_rows(results[name].result(), expected_rows(name, any_dir))
 
 
 @pytest.mark.parametrize("name", KEYED_JOBS)
-def test_keyed_job_matches_its_statement_and_keeps_stored_keys(spark, any_dir, name):
+def test_keyed_job_matches_its_statement_and_keeps_stored_keys(results, any_dir, name):
     statement, keys = KEYED_JOBS[name]
-    actual = rows_of(JOBS[name](spark, any_dir))
+    actual = results[name].result()
     fixed = [column for column in actual[0] if column not in keys]
     assert_same_rows(
         [{column: row[column] for column in fixed} for row in actual],

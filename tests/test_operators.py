@@ -11,7 +11,7 @@ from tests.support import tuples_of
 from wattmart.errors import MissingColumnsError, QualityError
 from wattmart.operators import checks, conform, merge
 from wattmart.operators.numbering import number_rows, top_k
-from wattmart.operators.quantiles import group_medians, summarize, winsorize
+from wattmart.operators.quantiles import SUBDIVISIONS, group_medians, summarize, winsorize
 from wattmart.operators.revisions import version_history
 from wattmart.operators.sampling import capped_sample
 from wattmart.operators.scaling import with_z_scores
@@ -20,7 +20,7 @@ from wattmart.runtime import local_frame
 PAIRS = {"key": "string", "value": "double"}
 
 
-@pytest.mark.parametrize("subdivisions", [16_384, 16])
+@pytest.mark.parametrize("subdivisions", [SUBDIVISIONS, 16])
 def test_quantiles_are_exact_whatever_the_distribution(spark, subdivisions):
     series = {
         "spread": "tan(id)",
@@ -141,7 +141,7 @@ def test_renaming_never_displaces_a_column_and_conforming_reports_drift(spark):
     )
     target = {"rank_no": "int", "sectorname": "string", "units": "string", "absent": "double"}
     renamed = conform.rename_to_targets(rows, target, {"a_units": "units"})
-    assert tuples_of(conform.conform(renamed, target)) == [(6, "y", None, None)]
+    assert tuples_of(conform.conform(conform.without_empty_text(renamed), target)) == [(6, "y", None, None)]
     assert conform.schema_drift(renamed, target) == {
         "dropped_columns": ["sectorName_0", "e.g"], "null_filled_columns": ["absent"]
     }

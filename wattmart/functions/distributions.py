@@ -6,13 +6,15 @@ quantile is needed once per residual, so it is a SQL expression.
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from wattmart.functions.sql import literal
 
 # More denominator degrees of freedom than this per numerator one move a tail by less than 1e-8, but would
 # cost the continued fraction its precision.
 _MAX_DF_RATIO = 1e8
+_MAX_TERMS = 1_000_000
+_ALMOST_ZERO = 1e-300
 
 # Coefficients of Acklam's rational approximation of the normal quantile, highest power first.
 _CENTRAL_NUMERATOR = (
@@ -64,6 +66,7 @@ def t_two_sided(statistic: float, df: float) -> float:
     return f_upper_tail(statistic * statistic, 1, df)
 
 
+@cache
 def t_critical(alpha: float, df: float) -> float:
     """Return the positive t whose two-sided tail is ``alpha``, by bisection."""
     low, high = 0.0, 2.0
@@ -103,15 +106,15 @@ def _log_beta(a: float, b: float) -> float:
 def _incomplete_beta(a: float, b: float, odds: float) -> float:
     """Evaluate I_x(a, b) at x = 1 / (1 + odds) by the continued fraction DLMF 8.17.22."""
     x = 1 / (1 + odds)
-    fraction, above, below, change, term = 1.0, 1.0, 0.0, math.inf, 0
-    while abs(change - 1) > 1e-15:
-        change = 1.0
-        odd = -(a + term) * (a + b + term) * x / ((a + 2 * term) * (a + 2 * term + 1))
-        term += 1
-        even = term * (b - term) * x / ((a + 2 * term - 1) * (a + 2 * term))
+    fraction, above, below = 1.0, 1.0, 0.0
+    for m in range(_MAX_TERMS):
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
+        previous = fraction
         for numerator in (odd, even):
-            below = 1 / (1 + numerator * below or 1e-300)
-            above = 1 + numerator / above or 1e-300
-            change *= above * below
-        fraction *= change
+            below = 1 / (1 + numerator * below or _ALMOST_ZERO)
+            above = 1 + numerator / above or _ALMOST_ZERO
+            fraction *= above * below
+        if math.isclose(fraction, previous, rel_tol=1e-15):
+            break
     return math.exp(-a * math.log1p(odds) - b * math.log1p(1 / odds) - _log_beta(a, b)) / (a * fraction)

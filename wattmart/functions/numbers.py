@@ -10,10 +10,10 @@ feature    100000   null       null       1200
 """
 
 from wattmart.functions.sql import literal
-from wattmart.functions.text import WHITE_SPACE, empty_to_null, replaced, stripped
+from wattmart.functions.text import WHITE_SPACE, matches, replaced, stripped
 
 # Spark's own cast would also take '5d', 'inf' and hexadecimal floats.
-_DECIMAL = r"^[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL = "[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
@@ -25,23 +25,22 @@ def finite(number: str) -> str:
 
 def plain_number(text: str) -> str:
     """Read text that is nothing but an ASCII decimal, with an optional sign and exponent."""
-    decimal = empty_to_null(f"regexp_extract({text}, {literal(_DECIMAL)}, 0)")
-    return finite(f"try_cast({decimal} AS DOUBLE)")
+    return _number(text, cleaned=text)
 
 
 def lenient_number(text: str) -> str:
     """Read what is left after deleting everything but digits, points and signs; used for feeds."""
-    return finite(f"try_cast({replaced(text, '[^0-9.+-]')} AS DOUBLE)")
+    return _number(text, cleaned=replaced(text, "[^0-9.+-]"))
 
 
 def strict_number(text: str) -> str:
     """Read a decimal after deleting commas and white space; used for the facility file."""
-    return plain_number(replaced(text, f"[,{WHITE_SPACE}]"))
+    return _number(text, cleaned=replaced(text, f"[,{WHITE_SPACE}]"))
 
 
 def feature_number(text: str) -> str:
     """Read a decimal after stripping its ends and deleting commas; used for model features."""
-    return plain_number(f"replace({stripped(text)}, ',')")
+    return _number(text, cleaned=f"replace({stripped(text)}, ',')")
 
 
 def whole_number(number: str, kind: str = "bigint") -> str:
@@ -54,3 +53,12 @@ def whole_number(number: str, kind: str = "bigint") -> str:
 def clipped(number: str, low: float | None, high: float | None) -> str:
     """Keep a number within the bounds that are given; null stays null."""
     return f"if({number} IS NULL, NULL, least(greatest({number}, {literal(low)}), {literal(high)}))"
+
+
+def _number(text: str, cleaned: str) -> str:
+    """Parse ``cleaned``, or ``text`` itself in the usual case that it is only digits around a point.
+
+    What is no decimal is turned into NaN beforehand, because a failing cast throws an exception for every row.
+    """
+    decimal_or_nan = replaced(cleaned, rf"(?s)^(?!{_DECIMAL}\z).*", "NaN")
+    return finite(f"double(if({matches(text, '[0-9]++[.]?+[0-9]*+')}, {text}, {decimal_or_nan}))")

@@ -24,6 +24,8 @@ _MIN_ROWS_PER_TASK = 20_000
 class Scorer(Protocol):
     """A fitted model."""
 
+    n_trees: int
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``score`` column, which is on the label's scale."""
 
@@ -45,6 +47,10 @@ class BoostedModel:
     encoder: Encoder
     trees: GBTRegressionModel
 
+    @property
+    def n_trees(self) -> int:
+        return self.trees.getNumTrees
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``score`` column."""
         return self.trees.transform(self.encoder.encode(rows)).drop("features")
@@ -53,6 +59,8 @@ class BoostedModel:
 class _Untrained:
     """Stands in when a handful of rows all fall into the fold that is being scored."""
 
+    n_trees = 0
+
     def score(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", "0D AS score")
 
@@ -74,22 +82,13 @@ class Booster:
     min_leaf_rows: int = 20
     bins: int = 64
 
-    def fit(self, training: DataFrame, design: Design, seed: int) -> Scorer:
-        """Learn the encoding, the trees and their number from ``training`` alone."""
+    def fit(self, training: DataFrame, design: Design, seed: int, n_trees: int | None = None) -> Scorer:
+        """Learn the encoding and the trees from ``training`` alone; given ``n_trees``, no row is held back."""
         marked = training.selectExpr("*", f"{fold_of(design.key, _VALIDATION_PARTS, seed + 1)} = 0 AS _validates")
         total, held_back = marked.selectExpr("count(*)", "count_if(_validates)").first()
         if not total:
             return _Untrained()
-        encoder = self.encoder(training, design.numeric, design.categorical, design.label)
-        # With one side of the split empty nothing could stop the boosting, so a single tree is fitted.
-        stopping = {"maxIter": 1}
-        if 0 < held_back < total:
-            stopping = {
-                "maxIter": self.max_trees,
-                "validationIndicatorCol": "_validates",
-                "validationTol": self.min_gain,
-            }
-        trees = GBTRegressor(
+        regressor = GBTRegressor(
             labelCol=design.label,
             predictionCol="score",
             lossType="squared",
@@ -98,16 +97,25 @@ class Booster:
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.bins,
             seed=seed,
-            **stopping,
         )
+        if n_trees is None and 0 < held_back < total:
+            regressor.setParams(
+                maxIter=self.max_trees, validationIndicatorCol="_validates", validationTol=self.min_gain
+            )
+        else:
+            # Rows too few to fill both sides of the split get a single tree, as nothing could stop the boosting.
+            regressor.setParams(maxIter=n_trees or 1)
+        encoder = self.encoder(training, design.numeric, design.categorical, design.label)
         examples = checkpointed(encoder.encode(marked).select(design.label, "features", "_validates"))
-        return BoostedModel(encoder, trees.fit(examples.coalesce(math.ceil(total / _MIN_ROWS_PER_TASK))))
+        return BoostedModel(encoder, regressor.fit(examples.coalesce(math.ceil(total / _MIN_ROWS_PER_TASK))))
 
 
-def out_of_fold_scores(rows: DataFrame, folds: int, fit: Callable[[DataFrame], Scorer]) -> DataFrame:
-    """Score each row, by its ``fold`` column, with a model that was fitted on the other folds only."""
+def cross_validate(rows: DataFrame, folds: int, fit: Callable[[DataFrame], Scorer]) -> tuple[DataFrame, list[Scorer]]:
+    """Score each row, by its ``fold`` column, with a model fitted on the other folds; also gives the models."""
 
-    def scored(fold: int) -> DataFrame:
-        return fit(rows.where(f"fold != {fold}")).score(rows.where(f"fold = {fold}"))
+    def leave_out(fold: int) -> tuple[DataFrame, Scorer]:
+        model = fit(rows.where(f"fold != {fold}"))
+        return model.score(rows.where(f"fold = {fold}")), model
 
-    return union_all(concurrently(rows.sparkSession, *(partial(scored, fold) for fold in range(folds))))
+    scored, models = zip(*concurrently(rows.sparkSession, *(partial(leave_out, fold) for fold in range(folds))))
+    return union_all(scored), list(models)

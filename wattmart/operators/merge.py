@@ -6,6 +6,7 @@ Keys are expected to be filled and unique on each side, so none of these joins c
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattmart.functions.sql import quote
 from wattmart.operators.numbering import number_rows
@@ -31,16 +32,17 @@ def upsert(
         old, new = f"old.{quote(name)}", f"new.{quote(name)}"
         if name not in arriving:
             return old
-        updated = (assign or {}).get(name, new)
-        return (
-            f"CASE WHEN old._there IS NULL THEN {new} WHEN new._there AND ({only_if}) THEN {updated} "
-            f"ELSE {old} END AS {quote(name)}"
-        )
+        if assign and name in assign:
+            new = f"if(old._there, {assign[name]}, {new})"
+        return f"if(_is_written, {new}, {old}) AS {quote(name)}"
 
     old = stored.selectExpr("*", "true AS _there").alias("old")
     new = incoming.selectExpr("*", "true AS _there").alias("new")
-    return old.join(new, list(keys), "full").selectExpr(
-        *(quote(name) if name in keys else merged(name) for name in stored.columns)
+    same_key = " AND ".join(f"old.{quote(key)} = new.{quote(key)}" for key in keys)
+    return (
+        old.join(new, F.expr(same_key), "full")
+        .selectExpr("*", f"old._there IS NULL OR (new._there AND ({only_if})) AS _is_written")
+        .selectExpr(*map(merged, stored.columns))
     )
 
 

@@ -7,7 +7,7 @@ aggregate with a bounded result, and a value that makes up much of the data cost
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from wattmart.runtime import local_frame
 
 # The first pass cuts each doubling of magnitude into this many bins, and each later pass cuts a bin into that many.
 BINS_PER_OCTAVE = 64
-SUBDIVISIONS = 16_384
+SUBDIVISIONS = 131_072
 
 # An estimated quantile misses its rank by at most one part in this.
 SKETCH_ACCURACY = 2_000
@@ -52,44 +52,51 @@ class Summary:
 
 
 class _Bin(NamedTuple):
-    """The ``size`` values of a series from ``low`` to ``high``, which have ``before`` smaller ones."""
+    """The ``n`` values of a series from ``low`` to ``high``, which have ``before`` smaller ones."""
 
     series: int
     low: float
     high: float
-    size: int
+    n: int
     before: int
 
+    def holds(self, rank: int) -> bool:
+        return self.before <= rank < self.before + self.n
+
 
 def summarize[Label](
     rows: DataFrame, series: Mapping[Label, str], probabilities: Sequence[float], subdivisions: int = SUBDIVISIONS
 ) -> dict[Label, Summary]:
     """Summarise the values of each labelled SQL expression, which must be finite or null.
 
-    Quantiles are exact and linearly interpolated. All series share the passes over ``rows``: usually two,
-    and with the default ``subdivisions`` never more than five.
+    Quantiles are exact and linearly interpolated. All series share the passes over ``rows``: usually two, three
+    for billions of different values, and with the default ``subdivisions`` never more than four.
     """
     values = _values(rows, series)
-    scale = named(side="sign(value)", magnitude=f"floor(log2(abs(value)) * {BINS_PER_OCTAVE})")
-    figures = named(low="min(value)", high="max(value)", n="count(*)", centre="avg(value)", spread="var_pop(value)")
-    coarse = dict(iter(values.groupBy("series", *scale).agg(*figures).toArrow().to_pandas().groupby("series")))
-
-    positions = {index: [p * (int(bins.n.sum()) - 1) for p in probabilities] for index, bins in coarse.items()}
-    holders: dict[tuple[int, int], _Bin] = {}
-    for index, bins in coarse.items():
-        ranks = {rank for position in positions[index] for rank in (math.floor(position), math.ceil(position))}
-        holders |= _locate(index, ranks, bins, before=0)
-    while wide := sorted({holder for holder in holders.values() if holder.low < holder.high}):
-        for place, bins in _subdivided(values, wide, subdivisions).groupby("place"):
-            ranks = [rank for (_, rank), holder in holders.items() if holder == wide[place]]
-            holders |= _locate(wide[place].series, ranks, bins, wide[place].before)
+    histograms = _log_histograms(values)
+    positions = {index: [p * (int(bins.n.sum()) - 1) for p in probabilities] for index, bins in histograms.items()}
+    ranks = {index: [*map(math.floor, own), *map(math.ceil, own)] for index, own in positions.items()}
+
+    coarse = (
+        _Bin(*entry) for bins in histograms.values() for entry in bins[list(_Bin._fields)].itertuples(index=False)
+    )
+    holders = [candidate for candidate in coarse if any(map(candidate.holds, ranks[candidate.series]))]
+    while wide := [holder for holder in holders if holder.low < holder.high]:
+        holders = [holder for holder in holders if holder not in wide] + _narrowed(values, wide, ranks, subdivisions)
+
+    def value_at(index: int, rank: int) -> float:
+        return next(holder.low for holder in holders if holder.series == index and holder.holds(rank))
 
     def quantile(index: int, position: float) -> float:
-        below, above = holders[index, math.floor(position)].low, holders[index, math.ceil(position)].low
+        below, above = value_at(index, math.floor(position)), value_at(index, math.ceil(position))
         return below + (above - below) * (position % 1)
 
-    found = {index: _pooled(bins, [quantile(index, at) for at in positions[index]]) for index, bins in coarse.items()}
-    return {label: found.get(index, Summary.empty(probabilities)) for index, label in enumerate(series)}
+    def summary(index: int) -> Summary:
+        if index not in histograms:
+            return Summary.empty(probabilities)
+        return _pooled(histograms[index], [quantile(index, position) for position in positions[index]])
+
+    return {label: summary(index) for index, label in enumerate(series)}
 
 
 def sketch[Label](rows: DataFrame, series: Mapping[Label, str], probabilities: Sequence[float]) -> dict[Label, Summary]:
@@ -146,25 +153,30 @@ def _values(rows: DataFrame, series: Mapping[object, str]) -> DataFrame:
     )
 
 
-def _subdivided(values: DataFrame, wide: Sequence[_Bin], subdivisions: int) -> pd.DataFrame:
-    """Count the values inside each bin in equal parts, or one by one if it has no more values than parts."""
-    columns = {"place": "int", "series": "int", "start": "double", "stop": "double", "size": "bigint"}
-    # Two bins per wanted quantile at most.
-    bins = F.broadcast(local_frame(values.sparkSession, ((place, *b[:4]) for place, b in enumerate(wide)), columns))
+def _log_histograms(values: DataFrame) -> dict[int, pd.DataFrame]:
+    """Describe each series in ascending bins of about 1% width; their number follows its range, not its size."""
+    scale = named(side="sign(value)", magnitude=f"floor(log2(abs(value)) * {BINS_PER_OCTAVE})")
+    figures = named(low="min(value)", high="max(value)", n="count(*)", centre="avg(value)", spread="var_pop(value)")
+    bins = values.groupBy("series", *scale).agg(*figures).toArrow().to_pandas().sort_values("low")
+    return {int(index): own.assign(before=own.n.cumsum() - own.n) for index, own in bins.groupby("series")}
+
+
+def _narrowed(values: DataFrame, wide: Sequence[_Bin], ranks: dict[int, list[int]], subdivisions: int) -> list[_Bin]:
+    """Cut bins into equal parts, or into single values if they have no more, and give the parts that hold a rank."""
+    # At most two bins for each wanted quantile.
+    bins = F.broadcast(
+        local_frame(values.sparkSession, wide, "series int, start double, stop double, size bigint, base bigint")
+    )
     part = f"if(size > {subdivisions}, floor((value - start) / (stop - start) * {subdivisions}), value)"
-    parts = values.join(bins, "series").where("value BETWEEN start AND stop").groupBy("place", *named(part=part))
-    return parts.agg(*named(low="min(value)", high="max(value)", n="count(*)")).toArrow().to_pandas()
-
-
-def _locate(series: int, ranks: Iterable[int], bins: pd.DataFrame, before: int) -> dict[tuple[int, int], _Bin]:
-    """Find the bin that holds each rank, counted from 0, among bins that have ``before`` smaller values."""
-    lows, highs, sizes = (bins.sort_values("low")[name].tolist() for name in ("low", "high", "n"))
-    ends = before + np.cumsum(sizes)
-    places = {rank: np.searchsorted(ends, rank, side="right") for rank in ranks}
-    return {
-        (series, rank): _Bin(series, lows[at], highs[at], sizes[at], int(ends[at]) - sizes[at])
-        for rank, at in places.items()
-    }
+    holders = (
+        values.join(bins, "series")
+        .where("value BETWEEN start AND stop")
+        .groupBy("series", "base", *named(part=part))
+        .agg(*named(low="min(value)", high="max(value)", n="count(*)"))
+        .selectExpr("*", "base + sum(n) OVER (PARTITION BY series, base ORDER BY part) - n AS before")
+        .where(f"exists({literal(ranks)}[series], wanted -> wanted - before BETWEEN 0 AND n - 1)")
+    )
+    return [_Bin(*row) for row in holders.select(*_Bin._fields).collect()]
 
 
 def _pooled(bins: pd.DataFrame, quantiles: Sequence[float]) -> Summary:

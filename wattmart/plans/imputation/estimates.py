@@ -32,8 +32,7 @@ SIZE_BANDS = (
 SIZE_COLUMNS = ("facility_id", "is_train", "mw_high", "sizerank", "sizerank_numeric")
 
 # The id and time under which the band-median estimates are registered unless the caller names a run.
-BASELINE_RUN_ID = "00000000-0000-4000-8000-000000000001"
-BASELINE_RUN_TS = dt.datetime(2026, 8, 1)
+BASELINE_RUN = Run(run_id="00000000-0000-4000-8000-000000000001", clock=dt.datetime(2026, 8, 1))
 
 
 def mw_cap(features: DataFrame) -> float | None:
@@ -120,7 +119,7 @@ def band_median_fallback(spark: SparkSession, source_dir: str, run: Run | None =
 
 def register_imputation_run(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Store the median-completed estimates as the only current run, and list the registry with its sizes."""
-    run = run or Run(Workspace(spark, source_dir).output_dir, BASELINE_RUN_ID, BASELINE_RUN_TS)
+    run = run or BASELINE_RUN
     space = Workspace(spark, source_dir, run)
     if current_run(space).run_id != run.run_id:
         estimates = _completed_estimates(space).where("mw_final >= 0")

@@ -22,7 +22,9 @@ def score_stored_runs(spark: SparkSession, source_dir: str, run: Run | None = No
     pairs = valid_estimates(space).join(reported, "facility_id")
     metrics = regression_metrics(pairs, "run_id", actual="mw_high", predicted="mw_imputed")
     scores = checkpointed(space.read(IMPUTATION_RUNS).select("run_id", "run_ts").join(metrics, "run_id", "left"))
-    best = scores.where("rmse IS NOT NULL").selectExpr("min(struct(rmse, run_ts, run_id)).run_id")
+    # Errors are compared on twelve digits, so that the order in which they were summed cannot break a tie.
+    ranking = "struct(double(format_string('%.11e', rmse)), run_ts, run_id)"
+    best = scores.where("rmse IS NOT NULL").selectExpr(f"min({ranking}).run_id")
     return scores.withColumn("best", best.scalar()).selectExpr(
         "run_id", "coalesce(n, 0) AS n", "rmse", "mae", "r2", "run_id <=> best AS is_best"
     )

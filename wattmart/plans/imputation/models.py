@@ -1,6 +1,7 @@
 """Choosing between two boosted-tree models of facility MW by cross-validation, and publishing the winner."""
 
 import logging
+import statistics
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.errors import ModelError
-from wattmart.operators.boosting import Booster, out_of_fold_scores
+from wattmart.operators.boosting import Booster, cross_validate
 from wattmart.operators.encoding import IndicatorEncoder, MeanLabelEncoder
 from wattmart.operators.scoring import regression_metrics
 from wattmart.plans.imputation import estimates
@@ -23,6 +24,7 @@ from wattmart.runtime import checkpointed, concurrently, local_frame
 
 log = logging.getLogger(__name__)
 
+# The two candidates, with the depth of their trees and the most trees that they may take.
 CATEGORICAL = Booster("boost_categorical", MeanLabelEncoder, depth=8, max_trees=2_000)
 ONE_HOT = Booster("boost_one_hot", IndicatorEncoder, depth=6, max_trees=800)
 
@@ -31,34 +33,41 @@ CANDIDATES = (CATEGORICAL, ONE_HOT)
 
 
 class Trial(NamedTuple):
-    """A candidate's out-of-fold errors in MW, pooled over all folds; they are None if it failed to fit."""
+    """A candidate's out-of-fold errors in MW, pooled over all folds, and the trees that its median fold took.
+
+    All of these are None if it failed to fit.
+    """
 
     algorithm: str
     n: int
     rmse: float | None = None
     mae: float | None = None
     r2: float | None = None
+    n_trees: int | None = None
 
 
-def out_of_fold_mw(features: DataFrame, booster: Booster, seed: int) -> DataFrame:
-    """Predict each training facility's MW with a model that has not seen its fold."""
-    scored = out_of_fold_scores(training_rows(features, seed), FOLDS, partial(booster.fit, design=DESIGN, seed=seed))
-    return scored.selectExpr("facility_id", "fold", "mw_high", "expm1(score) AS mw_pred")
+def out_of_fold_mw(features: DataFrame, booster: Booster, seed: int) -> tuple[DataFrame, int]:
+    """Predict each training facility's MW without its fold; also gives the folds' median number of trees."""
+    fit = partial(booster.fit, design=DESIGN, seed=seed)
+    scored, models = cross_validate(training_rows(features, seed), FOLDS, fit)
+    predictions = scored.selectExpr("facility_id", "fold", "mw_high", "expm1(score) AS mw_pred")
+    return predictions, statistics.median_high(model.n_trees for model in models)
 
 
 def compare_candidates(features: DataFrame, candidates: Sequence[Booster], seed: int) -> tuple[list[Trial], Trial]:
     """Cross-validate the candidates on the same folds; gives all trials and the one with the lowest RMSE."""
     n = _training_size(features)
 
-    def trial(booster: Booster) -> Trial:
+    def try_out(booster: Booster) -> Trial:
         try:
-            predictions = out_of_fold_mw(features, booster, seed).withColumn("algorithm", F.lit(booster.name))
-            return Trial(*regression_metrics(predictions, "algorithm", "mw_high", "mw_pred").first())
+            predictions, n_trees = out_of_fold_mw(features, booster, seed)
         except (Py4JJavaError, PySparkException):
             log.exception("%s could not be fitted and is passed over", booster.name)
             return Trial(booster.name, n)
+        labelled = predictions.withColumn("algorithm", F.lit(booster.name))
+        return Trial(*regression_metrics(labelled, "algorithm", "mw_high", "mw_pred").first(), n_trees)
 
-    trials = concurrently(features.sparkSession, *(partial(trial, booster) for booster in candidates))
+    trials = concurrently(features.sparkSession, *(partial(try_out, booster) for booster in candidates))
     fitted = [trial for trial in trials if trial.rmse is not None]
     if not fitted:
         raise ModelError("no candidate model could be fitted")
@@ -72,7 +81,7 @@ def train_and_publish(space: Workspace, features: DataFrame, candidates: Sequenc
         lambda: compare_candidates(features, candidates, seed), lambda: estimates.mw_cap(features)
     )
     winner = candidates[trials.index(best)]
-    predicted = winner.fit(features.where("is_train"), DESIGN, seed).score(features)
+    predicted = winner.fit(features.where("is_train"), DESIGN, seed, best.n_trees).score(features)
     predicted = predicted.selectExpr(*estimates.SIZE_COLUMNS, "expm1(score) AS raw_pred")
     banded = checkpointed(estimates.with_size_bands(estimates.capped_and_filled(predicted, cap)))
     completed = estimates.with_median_fallback(banded)
@@ -81,7 +90,7 @@ def train_and_publish(space: Workspace, features: DataFrame, candidates: Sequenc
         "random_seed": seed,
         "depth": winner.depth,
         "learning_rate": winner.learning_rate,
-        "max_trees": winner.max_trees,
+        "n_trees": best.n_trees,
         "numeric_features": DESIGN.numeric,
         "categorical_features": DESIGN.categorical,
         "label": "ln(1 + mw_high)",
@@ -97,22 +106,22 @@ def boost_categorical_out_of_fold(
     spark: SparkSession, source_dir: str, run: Run | None = None, max_trees: int = CATEGORICAL.max_trees
 ) -> DataFrame:
     """Cross-validate boosted trees that take categories without indicator columns."""
-    return _cross_validate(Workspace(spark, source_dir, run), replace(CATEGORICAL, max_trees=max_trees))
+    return _landed_out_of_fold(Workspace(spark, source_dir, run), replace(CATEGORICAL, max_trees=max_trees))
 
 
 def boost_one_hot_out_of_fold(
     spark: SparkSession, source_dir: str, run: Run | None = None, max_trees: int = ONE_HOT.max_trees
 ) -> DataFrame:
     """Cross-validate boosted trees on median-filled numbers and category indicators."""
-    return _cross_validate(Workspace(spark, source_dir, run), replace(ONE_HOT, max_trees=max_trees))
+    return _landed_out_of_fold(Workspace(spark, source_dir, run), replace(ONE_HOT, max_trees=max_trees))
 
 
 def select_imputation_model(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Compare both candidates on the same folds and mark the one with the lowest error in MW."""
     space = Workspace(spark, source_dir, run)
     trials, best = compare_candidates(checkpointed(landed_features(space)), CANDIDATES, space.run.seed)
-    columns = "algorithm string, n bigint, rmse double, mae double, r2 double, is_best boolean"
-    return local_frame(spark, ((*trial, trial is best) for trial in trials), columns)
+    columns = "algorithm string, n bigint, rmse double, mae double, r2 double, n_trees int, is_best boolean"
+    return local_frame(spark, ((*trial, trial is best) for trial in trials), columns).drop("n_trees")
 
 
 def impute_facility_mw(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -130,10 +139,11 @@ def impute_facility_mw(spark: SparkSession, source_dir: str, run: Run | None = N
     )
 
 
-def _cross_validate(space: Workspace, booster: Booster) -> DataFrame:
+def _landed_out_of_fold(space: Workspace, booster: Booster) -> DataFrame:
     features = checkpointed(landed_features(space).where("is_train"))
     _training_size(features)
-    return out_of_fold_mw(features, booster, space.run.seed)
+    predictions, _ = out_of_fold_mw(features, booster, space.run.seed)
+    return predictions
 
 
 def _training_size(features: DataFrame) -> int:

@@ -106,10 +106,8 @@ def backfill_imputation_results(spark: SparkSession, source_dir: str, run: Run |
     """Bring old results up to the current schema, recovering estimates from older columns and from JSON."""
     space = Workspace(spark, source_dir, run)
     table = space.table(IMPUTATION_RESULTS)
-    evolved = space.snapshot("backfilled_results", evolved_results(table.read(), space.run.clock))
-    space.together(
-        lambda: table.replace(evolved), lambda: space.listing("invalid_results", evolved.where("NOT is_valid"))
-    )
+    evolved = evolved_results(table.read(), space.run.clock)
+    space.listing("invalid_results", table.replace(evolved).where("mw_imputed IS NULL OR mw_imputed < 0"))
     return evolved.drop("inserted_at")
 
 

@@ -27,7 +27,11 @@ from wattmart.sources.tables import TableSpec
 
 @dataclass(frozen=True)
 class RawSource:
-    """How one source becomes its raw table."""
+    """How one source becomes its raw table.
+
+    ``state`` names its column of state codes, ``required`` the columns that it must have, and ``hashed`` those
+    that make up the row hash, in the order in which they are joined.
+    """
 
     name: str
     table: TableSpec

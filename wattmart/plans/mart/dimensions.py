@@ -58,16 +58,14 @@ def load_sectors(space: Workspace, staged: DataFrame, feed: DataFrame, relabel:
 
     Without ``relabel`` a known name is not replaced either, as befits a feed that is only a part.
     """
-    feed_names = raw.RETAIL.newest(feed).selectExpr(
-        "upper(trim(sectorid)) AS sector_code", "nullif(sectorname, '') AS name"
-    )
-    standard_name = f"{literal(SECTOR_NAMES)}[sector_code]"
+    feed_names = raw.RETAIL.newest(feed).selectExpr("upper(trim(sectorid)) AS sector_code", "sectorname")
     incoming = (
         union_all([staged.selectExpr("sector_code", "true AS is_staged"), feed_names])
+        .distinct()
         .groupBy("sector_code")
-        .agg(*named(name="max(name)", is_staged="bool_or(is_staged)"))
+        .agg(*named(name="max(sectorname)", is_staged="bool_or(is_staged)"))
         .where("is_staged")
-        .selectExpr("sector_code", f"coalesce(name, {standard_name}) AS sector_name")
+        .selectExpr("sector_code", f"coalesce(name, {literal(SECTOR_NAMES)}[sector_code]) AS sector_name")
     )
     may_change = "true" if relabel else "old.sector_name IS NULL"
     members = upsert(stored_sectors(space), incoming, DIM_SECTOR.key, keep_known("sector_name"), may_change)

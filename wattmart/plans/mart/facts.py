@@ -9,9 +9,9 @@ from wattmart.operators.checks import dangling_keys, enforce
 from wattmart.operators.merge import resolve_keys, upsert
 from wattmart.plans.layout import CELL, DIM_AREA, EXPOSURE_MEASURES, FACT_EXPOSURE, FACT_FUEL, FACT_RETAIL
 from wattmart.plans.mart.dimensions import FUEL_NAMES, load_areas, load_fuels, load_months, load_sectors
-from wattmart.plans.staging.controls import refresh_controls
+from wattmart.plans.staging.controls import upsert_landed_controls
 from wattmart.plans.staging.facilities import merged_facilities, replace_exposure
-from wattmart.plans.staging.feeds import OPERATIONS, RETAIL, stage_landed
+from wattmart.plans.staging.feeds import RETAIL, stage_landed
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.sources.tables import Audit, TableSpec
 
@@ -78,7 +78,7 @@ def load_exposure_fact(spark: SparkSession, source_dir: str, run: Run | None = N
 def load_fuel_fact(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Refresh the supply controls, add the dimension members that they need and load the generation fact."""
     space = Workspace(spark, source_dir, run)
-    controls = refresh_controls(space, OPERATIONS.preview(space))
+    controls = upsert_landed_controls(space)
     tables = space.together(
         lambda: load_areas(space, controls), lambda: load_months(space, controls), lambda: load_fuels(space)
     )

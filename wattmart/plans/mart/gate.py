@@ -108,7 +108,7 @@ def mart_quality_gate(spark: SparkSession, source_dir: str, run: Run | None = No
 
 
 def panel_coverage(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
-    """Measure how much of the area-by-month grid a refresh would fill, from keys alone and without one."""
+    """Measure how much of the area-by-month grid the panel fills, from keys alone and without building it."""
     space = Workspace(spark, source_dir, run)
     cells = RETAIL.candidates(space).where(IS_PANEL_ROW).select(*layout.CELL).distinct()
     return _save_coverage(space, coverage(cells, cells_of(landed_spans(space), space.read(layout.DIM_AREA))))

@@ -10,7 +10,7 @@ from wattmart.functions.sql import listed, literal
 from wattmart.plans.layout import ANALYSIS_PANEL, CELL, DIM_FUEL, LAYERS, STAGE_EXPOSURE, STAGE_RETAIL
 from wattmart.plans.mart import facts
 from wattmart.plans.mart.dimensions import cells_of, load_areas, load_fuels, load_months, load_sectors
-from wattmart.plans.staging.controls import apply_generation_delivery, refresh_controls
+from wattmart.plans.staging.controls import apply_generation_delivery, replace_controls
 from wattmart.plans.staging.facilities import replace_exposure, stage_facilities
 from wattmart.plans.staging.feeds import OPERATIONS, RETAIL
 from wattmart.plans.workspace import Run, Workspace
@@ -31,9 +31,10 @@ def analysis_panel(retail: DataFrame, exposure: DataFrame, controls: DataFrame)
     every dimension. An area has one row per month at most, so neither join can be skewed.
     """
     residential = retail.where(IS_PANEL_ROW).selectExpr(
-        *CELL, "state_code", f"{period_text('month_date')} AS ym", *(
-            f"{old} AS {new}" for new, old in _RESIDENTIAL.items()
-        )
+        *CELL,
+        "state_code",
+        f"{period_text('month_date')} AS ym",
+        *(f"{old} AS {new}" for new, old in _RESIDENTIAL.items()),
     )
     joined = residential.join(controls, list(CELL), "left").join(exposure, "area_id", "left")
     return joined.selectExpr("*", f"{EXPOSURE_RATIO} AS dc_mw_per_res_mkwh").selectExpr(*ANALYSIS_PANEL.columns)
@@ -52,7 +53,7 @@ def refresh_mart(space: Workspace, facility_lines: DataFrame, retail_feed: DataF
         return staged, load_sectors(space, staged, retail_feed)
 
     controls, (retail, sectors), exposure, fuels = space.together(
-        lambda: refresh_controls(space, OPERATIONS.merge(space, ops_feed).read()),
+        lambda: replace_controls(space, OPERATIONS.merge(space, ops_feed).read()),
         retail_and_sectors,
         lambda: replace_exposure(space, stage_facilities(space, facility_lines)),
         lambda: load_fuels(space),
@@ -84,9 +85,8 @@ def apply_delivery(space: Workspace, retail_feed: DataFrame, ops_feed: DataFrame
     def retail_and_sectors() -> tuple[DataFrame, DataFrame]:
         records = RETAIL.valid_records(retail_feed)
         table, sectors = space.together(
-            lambda: RETAIL.merge(space, retail_feed, name), lambda: load_sectors(
-                space, records, retail_feed, relabel=False
-            )
+            lambda: RETAIL.merge(space, retail_feed, name),
+            lambda: load_sectors(space, records, retail_feed, relabel=False),
         )
         return table.newest(records), sectors
 

@@ -69,25 +69,34 @@ def with_cost_scores(mix: DataFrame) -> DataFrame:
     return with_z_scores(mix, {f"z_{cost}": cost for cost in COSTS}).selectExpr("*", f"{proxy} AS fuel_cost_proxy")
 
 
-def refresh_controls(space: Workspace, staged: DataFrame, cells: DataFrame | None = None) -> DataFrame:
-    """Upsert the controls of the areas and months that ``staged`` covers, and return the whole table.
+def replace_controls(space: Workspace, staged: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """Write the controls of staged fuel rows, along with any ``kept`` controls, and return the table.
 
-    ``staged`` must hold all rows of those cells, and ``cells`` may list them if they are at hand. A cell
-    left without a known fuel group disappears. Other cells keep their figures, but since costs are scored
-    against all cells, every ``fuel_cost_proxy`` is brought up to date.
+    Kept cells hold their figures, but costs are scored against all cells, so every ``fuel_cost_proxy`` moves.
     """
-    table = space.table(STAGE_CONTROLS)
     mix = checkpointed(fuel_mix(staged))
-    covered = staged.where(IS_UTILITY).select(*CELL).distinct() if cells is None else cells
-    untouched = table.read().join(covered, list(CELL), "left_anti").select(*mix.columns)
-    return table.replace(with_cost_scores(mix.union(untouched)))
+    cells = mix if kept is None else mix.union(kept.select(*mix.columns))
+    return space.table(STAGE_CONTROLS).replace(with_cost_scores(cells))
+
+
+def upsert_landed_controls(space: Workspace) -> DataFrame:
+    """Upsert the controls of the cells that the landed feed covers, without staging its other sectors."""
+    return replace_controls(
+        space, OPERATIONS.preview(space), _controls_outside(space, _cells_in(space.input("ops_feed")))
+    )
 
 
 def apply_generation_delivery(space: Workspace, feed: DataFrame, delivery: str) -> DataFrame:
-    """Merge a delivery of generation records, rederive only the cells it touches, and return the controls."""
-    touched = OPERATIONS.valid_records(feed).where(IS_UTILITY).select(*CELL).distinct()
-    table, cells = space.together(lambda: OPERATIONS.merge(space, feed, delivery), lambda: checkpointed(touched))
-    return refresh_controls(space, table.read(matching=cells), cells)
+    """Merge a delivery of generation records and rederive only the cells it touches; returns the controls.
+
+    A cell that is left without a known fuel group disappears.
+    """
+    if not space.table(STAGE_CONTROLS).exists():
+        return replace_controls(space, OPERATIONS.merge(space, feed, delivery).read())
+    table, cells = space.together(
+        lambda: OPERATIONS.merge(space, feed, delivery), lambda: checkpointed(_cells_in(feed))
+    )
+    return replace_controls(space, table.read(matching=cells), _controls_outside(space, cells))
 
 
 def share_summary(controls: DataFrame) -> DataFrame:
@@ -122,9 +131,17 @@ def fuel_cost_zscores(spark: SparkSession, source_dir: str, run: Run | None = No
 def build_supply_controls(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Derive generation by fuel group, fuel shares and a fuel cost index per area and month."""
     space = Workspace(spark, source_dir, run)
-    return refresh_controls(space, OPERATIONS.preview(space)).drop(*COSTS)
+    return upsert_landed_controls(space).drop(*COSTS)
 
 
 def summarize_fuel_shares(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Show how often each fuel share is undefined or out of range, and what it averages."""
     return share_summary(fuel_mix(OPERATIONS.preview(Workspace(spark, source_dir, run))))
+
+
+def _cells_in(feed: DataFrame) -> DataFrame:
+    return OPERATIONS.valid_records(feed).where(IS_UTILITY).select(*CELL).distinct()
+
+
+def _controls_outside(space: Workspace, cells: DataFrame) -> DataFrame:
+    return space.read(STAGE_CONTROLS).join(cells, list(CELL), "left_anti")

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.errors import WattmartError
+from wattmart.operators.conform import require_columns
 from wattmart.operators.regression import PanelFit
 from wattmart.plans import layout
 from wattmart.plans.imputation.features import facility_features
@@ -28,8 +29,7 @@ STAGES = ("ingest", "impute", "mart", "models")
 
 def ingest_source(space: Workspace, source: RawSource) -> None:
     """Validate a source's columns, then profile it, freeze it and load its raw table."""
-    rows = space.landed(source.name)
-    source.renamed(rows)
+    rows = require_columns(space.landed(source.name), source.required, source.name)
     space.together(
         lambda: load_landed(space, source),
         lambda: space.snapshot(source.name, rows),
@@ -80,9 +80,9 @@ def run_full_study(spark: SparkSession, source_dir: str, run: Run | None = None,
     if "mart" in stages:
         space.once("mart", lambda: refresh_mart(space, *(space.read(source.table) for source in SOURCES)))
     test, imputed, panel_rows = space.together(
-        lambda: run_model_stages(space), lambda: current_estimates(space).count(), space.read(
-            layout.ANALYSIS_PANEL
-        ).count
+        lambda: run_model_stages(space),
+        lambda: current_estimates(space).count(),
+        space.read(layout.ANALYSIS_PANEL).count,
     )
     return test.selectExpr(
         f"{imputed}L AS imputed_facilities",
@@ -100,6 +100,6 @@ def run_full_study(spark: SparkSession, source_dir: str, run: Run | None = None,
 def refresh_and_refit(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Refresh the mart and refit the price model, reusing the current imputation run instead of training."""
     space = Workspace(spark, source_dir, run)
-    space.once("mart", lambda: refresh_from_inputs(space))
+    space.once("refresh", lambda: refresh_from_inputs(space))
     fit, coefficients = gate_and_fit(space)
     return coefficients.selectExpr("*", f"{fit.effects.n_rows}L AS nobs")

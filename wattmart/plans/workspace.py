@@ -58,7 +58,7 @@ class Workspace:
         self.spark = spark
         self.source_dir = source_dir
         self.run = run or Run()
-        self.output_dir = self.run.output_dir or f"{shared_folder(spark)}/wattmart/{self.run.run_id}"
+        self.output_dir = self.run.output_dir or f"{shared_folder(spark)}/wattmart/{uuid.uuid4().hex}"
         self.warehouse_dir = f"{self.output_dir}/warehouse"
         self.run_dir = f"{self.output_dir}/runs/{self.run.run_id}"
 
@@ -106,10 +106,10 @@ class Workspace:
         self.note(name, {**table.to_pylist()[0], **more})
         return self.spark.createDataFrame(table, summary.schema)
 
-    def report(self, name: str, summary: DataFrame, order: Sequence[tuple[str, str]] = ()) -> DataFrame:
-        """Save a summary as one headed CSV file, sorted by ``(column, direction)`` pairs, and return its rows.
+    def report(self, name: str, summary: DataFrame, order: str | Sequence[tuple[str, str]] = ()) -> DataFrame:
+        """Save a summary as one headed CSV file, sorted by a column or by ``(column, direction)`` pairs.
 
-        The summary is collected, so its size must follow the schema or the calendar and not the data.
+        Its rows are collected and returned, so their number must follow the schema or the calendar and not the data.
         """
         table, content = summary.toArrow(), io.BytesIO()
         csv.write_csv(table.sort_by(order) if order else table, content)

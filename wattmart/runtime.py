@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A mart refresh compiles several hundred classes, which the default cache of 100 would evict.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM only interprets longer methods, which is slower than not fusing a wide stage at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
