@@ -6,6 +6,7 @@ import json
 import re
 from dataclasses import replace
 from pathlib import Path
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from wattmart.errors import FetchError, MissingColumnsError
 from wattmart.plans.ingest import extracts, live, raw, uploads
 from wattmart.plans.layout import RAW_RETAIL
 from wattmart.plans.workspace import Workspace
-from wattmart.sources.service import Client
+from wattmart.sources.service import Client, http_get
 
 # Made up for the tests.
 API_KEY = "made-up/secret key"
@@ -183,3 +184,11 @@ def test_requests_name_their_facets_and_waits_double_from_one_second():
     client = Client(API_KEY, lambda address, timeout: (200, '{"cut off'), sleep=waits.append)
     assert [attempt["attempt"] for attempt in client.attempts(replace(request, page_size=10), 0)] == [1, 2, 3, 4, 5, 6]
     assert waits == [1, 2, 4, 8, 16] and API_KEY not in repr(client)
+
+
+def test_an_http_error_status_is_an_answer(monkeypatch):
+    def refuse(address, timeout):
+        raise HTTPError(address, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert http_get("https://host.example/", 1) == (429, "slow down")

@@ -18,6 +18,7 @@ _RUN_OPTIONS = ("output_dir", "run_id", "clock", "seed", "strict")
 _OPTION_FORMS = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    float: {"type": float},
     str: {},
     Sequence[str]: {"nargs": "+"},
     dt.date: {"type": dt.date.fromisoformat},

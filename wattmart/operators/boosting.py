@@ -78,7 +78,7 @@ class Booster:
     depth: int
     max_trees: int
     learning_rate: float = 0.05
-    min_gain: float = 0.003
+    min_gain: float = 0.005
     min_leaf_rows: int = 20
     bins: int = 64
 

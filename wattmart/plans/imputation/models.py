@@ -103,31 +103,47 @@ def train_and_publish(space: Workspace, features: DataFrame, candidates: Sequenc
 
 
 def boost_categorical_out_of_fold(
-    spark: SparkSession, source_dir: str, run: Run | None = None, max_trees: int = CATEGORICAL.max_trees
+    spark: SparkSession,
+    source_dir: str,
+    run: Run | None = None,
+    max_trees: int = CATEGORICAL.max_trees,
+    min_gain: float = Booster.min_gain,
 ) -> DataFrame:
     """Cross-validate boosted trees that take categories without indicator columns."""
-    return _landed_out_of_fold(Workspace(spark, source_dir, run), replace(CATEGORICAL, max_trees=max_trees))
+    booster = replace(CATEGORICAL, max_trees=max_trees, min_gain=min_gain)
+    return _landed_out_of_fold(Workspace(spark, source_dir, run), booster)
 
 
 def boost_one_hot_out_of_fold(
-    spark: SparkSession, source_dir: str, run: Run | None = None, max_trees: int = ONE_HOT.max_trees
+    spark: SparkSession,
+    source_dir: str,
+    run: Run | None = None,
+    max_trees: int = ONE_HOT.max_trees,
+    min_gain: float = Booster.min_gain,
 ) -> DataFrame:
     """Cross-validate boosted trees on median-filled numbers and category indicators."""
-    return _landed_out_of_fold(Workspace(spark, source_dir, run), replace(ONE_HOT, max_trees=max_trees))
+    booster = replace(ONE_HOT, max_trees=max_trees, min_gain=min_gain)
+    return _landed_out_of_fold(Workspace(spark, source_dir, run), booster)
 
 
 def select_imputation_model(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Compare both candidates on the same folds and mark the one with the lowest error in MW."""
     space = Workspace(spark, source_dir, run)
     trials, best = compare_candidates(checkpointed(landed_features(space)), CANDIDATES, space.run.seed)
-    columns = "algorithm string, n bigint, rmse double, mae double, r2 double, n_trees int, is_best boolean"
-    return local_frame(spark, ((*trial, trial is best) for trial in trials), columns).drop("n_trees")
+    rows = ((trial.algorithm, trial.n, trial.rmse, trial.mae, trial.r2, trial is best) for trial in trials)
+    return local_frame(spark, rows, "algorithm string, n bigint, rmse double, mae double, r2 double, is_best boolean")
 
 
-def impute_facility_mw(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
-    """Estimate missing facility MW with the better model, and publish the estimates as the current run."""
+def impute_facility_mw(
+    spark: SparkSession, source_dir: str, run: Run | None = None, min_gain: float = Booster.min_gain
+) -> DataFrame:
+    """Estimate missing facility MW with the better model, and publish the estimates as the current run.
+
+    A lower ``min_gain`` grows more trees, for somewhat better estimates in proportionally more time.
+    """
     space = Workspace(spark, source_dir, run)
-    return train_and_publish(space, landed_features(space)).selectExpr(
+    candidates = [replace(candidate, min_gain=min_gain) for candidate in CANDIDATES]
+    return train_and_publish(space, landed_features(space), candidates).selectExpr(
         "facility_id",
         "mw_high",
         "NOT is_train AS was_imputed",

@@ -139,11 +139,18 @@ def load_landed(space: Workspace, source: RawSource, append: bool = False) -> Da
 
 
 def load_facility_file(
-    spark: SparkSession, source_dir: str, run: Run | None = None, file_name: str = "facilities.csv"
+    spark: SparkSession,
+    source_dir: str,
+    run: Run | None = None,
+    file_name: str = "facilities.csv",
+    splittable: bool = False,
 ) -> DataFrame:
-    """Load the raw facilities straight from a headed CSV file; without a ``line_no`` column, file order decides."""
+    """Load the raw facilities straight from a headed CSV file; without a ``line_no`` column, file order decides.
+
+    A file is read by one task unless it is ``splittable``, which means that no cell holds a line break.
+    """
     path = f"{source_dir}/{file_name}"
-    lines = read_csv(spark, path)
+    lines = read_csv(spark, path, multi_line=not splittable)
     line_no = "try_cast(line_no AS BIGINT)" if "line_no" in lines.columns else "monotonically_increasing_id() + 1"
     return load_raw(Workspace(spark, source_dir, run), FACILITIES, lines.withColumn("line_no", F.expr(line_no)), path)
 
