@@ -138,6 +138,12 @@ def test_a_stop_while_registering_leaves_the_previous_run_current(spark, odd_dir
         listed = estimates.register_imputation_run(spark, odd_dir, run)
         assert tuples_of(listed.where("is_current"), "run_id", "n_results") == [(run.run_id, expected)]
 
+    listed = estimates.register_imputation_run(spark, odd_dir, replace(run, run_id="second"))
+    assert tuples_of(listed.where("algorithm = 'band_median'"), "is_current", "n_results") == [
+        (False, expected),
+        (True, expected),
+    ]
+
 
 def test_a_stop_while_purging_leaves_no_result_of_a_deleted_run(spark, odd_dir, run, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

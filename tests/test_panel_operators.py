@@ -59,7 +59,7 @@ def test_collinear_regressors_and_an_empty_sample_fail(spark):
 
 def test_a_perfect_fit_has_zero_residuals_and_no_inference(spark):
     fit = fit_panel(panel_of(spark, planted_rows(noise=0)), "y", ["x1", "x2"])
-    assert fit.ssr == 0 and fit.statistics()["log_likelihood"] is None
+    assert fit.ssr == 0 and fit.statistics().log_likelihood is None
     assert all(coefficient.std_err is None for coefficient in fit.coefficients().values())
     assert all(test.f_stat is None for test in fit.joint_tests())
     bins = diagnostics.histogram(fit.residuals(), "resid", 4).orderBy("bin_no").collect()
@@ -70,7 +70,7 @@ def test_a_single_row_leaves_only_an_intercept(spark):
     rows = planted_rows()[:1]
     fit = fit_panel(panel_of(spark, rows), "y", ["x1", "x2"])
     assert [tuple(c[:3]) for c in fit.coefficients().values()] == [("Intercept", rows[0]["y"], None)]
-    assert fit.covariance() is None and set(fit.statistics().values()) == {None}
+    assert fit.covariance() is None and set(fit.statistics()[-5:]) == {None}
     assert all(test.p_value is None for test in fit.joint_tests())
     points = diagnostics.normal_quantile_points(fit.residuals(), "resid", ["area_id"])
     assert [tuple(row) for row in points.collect()] == [(1, 0.0, 0.0, None)]

@@ -46,7 +46,7 @@ def literal(value: object) -> str:
 
 
 def evaluated_once(expression: str) -> str:
-    """Wrap a costly expression in a one-row generator, so that filters on it do not get copies of it."""
+    """Wrap a costly expression in a one-row generator, so that it is not copied into later filters and lambdas."""
     return f"explode_outer(array({expression}))"
 
 

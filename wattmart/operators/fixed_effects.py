@@ -64,6 +64,10 @@ class TwoWayEffects:
     def n_entities(self) -> int:
         return int(self.entity_sizes.sum())
 
+    @property
+    def n_periods(self) -> int:
+        return len(self.periods)
+
     def sums_of_squares(self, variable: str) -> tuple[float, float]:
         """Give a variable's total and remaining sum of squares; the second is exactly 0 if it is absorbed."""
         index = self.variables.index(variable)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.sql import quote
 from wattmart.operators.numbering import number_rows
-from wattmart.runtime import concurrently
+from wattmart.runtime import broadcast_if_small, concurrently
 
 
 def upsert(
@@ -60,7 +60,7 @@ def cascade_delete(
     parents: DataFrame, children: DataFrame, keys: Sequence[str], condition: str
 ) -> tuple[DataFrame, DataFrame]:
     """Delete the parents that meet ``condition`` along with their children; orphans stay."""
-    doomed = parents.where(condition).select(*keys)
+    doomed = broadcast_if_small(parents.where(condition).select(*keys))
     return parents.where(f"({condition}) IS NOT TRUE"), children.join(doomed, list(keys), "left_anti")
 
 
@@ -78,9 +78,5 @@ def assign_surrogate_keys(members: DataFrame, stored: DataFrame, natural_key: st
 
 
 def resolve_keys(rows: DataFrame, dimension: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
-    """Swap a natural key for the dimension's surrogate key; rows without a member drop.
-
-    There is no broadcast hint: Spark broadcasts a dimension that it measures as small, and otherwise
-    shuffles and splits hot keys adaptively.
-    """
+    """Swap a natural key for the dimension's surrogate key; rows without a member drop."""
     return rows.join(dimension.select(natural_key, surrogate_key), natural_key).drop(natural_key)

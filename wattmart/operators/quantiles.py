@@ -76,19 +76,10 @@ def summarize[Label](
     histograms = _log_histograms(values)
     positions = {index: [p * (int(bins.n.sum()) - 1) for p in probabilities] for index, bins in histograms.items()}
     ranks = {index: [*map(math.floor, own), *map(math.ceil, own)] for index, own in positions.items()}
-
-    coarse = (
-        _Bin(*entry) for bins in histograms.values() for entry in bins[list(_Bin._fields)].itertuples(index=False)
-    )
-    holders = [candidate for candidate in coarse if any(map(candidate.holds, ranks[candidate.series]))]
-    while wide := [holder for holder in holders if holder.low < holder.high]:
-        holders = [holder for holder in holders if holder not in wide] + _narrowed(values, wide, ranks, subdivisions)
-
-    def value_at(index: int, rank: int) -> float:
-        return next(holder.low for holder in holders if holder.series == index and holder.holds(rank))
+    value_at = _order_statistics(values, histograms, ranks, subdivisions)
 
     def quantile(index: int, position: float) -> float:
-        below, above = value_at(index, math.floor(position)), value_at(index, math.ceil(position))
+        below, above = value_at[index, math.floor(position)], value_at[index, math.ceil(position)]
         return below + (above - below) * (position % 1)
 
     def summary(index: int) -> Summary:
@@ -161,6 +152,18 @@ def _log_histograms(values: DataFrame) -> dict[int, pd.DataFrame]:
     return {int(index): own.assign(before=own.n.cumsum() - own.n) for index, own in bins.groupby("series")}
 
 
+def _order_statistics(
+    values: DataFrame, histograms: Mapping[int, pd.DataFrame], ranks: dict[int, list[int]], subdivisions: int
+) -> dict[tuple[int, int], float]:
+    """Find each series' values at the wanted ranks, counted from 0, by narrowing the bins that hold them."""
+    fields = list(_Bin._fields)
+    coarse = (_Bin(*entry) for bins in histograms.values() for entry in bins[fields].itertuples(index=False))
+    holders = [candidate for candidate in coarse if any(map(candidate.holds, ranks[candidate.series]))]
+    while wide := [holder for holder in holders if holder.low < holder.high]:
+        holders = [holder for holder in holders if holder not in wide] + _narrowed(values, wide, ranks, subdivisions)
+    return {(one.series, rank): one.low for one in holders for rank in ranks[one.series] if one.holds(rank)}
+
+
 def _narrowed(values: DataFrame, wide: Sequence[_Bin], ranks: dict[int, list[int]], subdivisions: int) -> list[_Bin]:
     """Cut bins into equal parts, or into single values if they have no more, and give the parts that hold a rank."""
     # At most two bins for each wanted quantile.

@@ -51,6 +51,30 @@ class Coefficient(NamedTuple):
         return self.p_value / 2 if self.coef >= 0 else 1 - self.p_value / 2
 
 
+class FitStatistics(NamedTuple):
+    """The panel's shape, R² net of the effects and the Gaussian log-likelihood.
+
+    The other three R² apply the same slopes to the raw data, to deviations from entity means and to entity means,
+    and may be negative. A measure that would divide by zero is None.
+    """
+
+    nobs: int
+    entities: int
+    periods: int
+    df_resid: int
+    entity_rows_min: int
+    entity_rows_mean: float
+    entity_rows_max: int
+    period_rows_min: int
+    period_rows_mean: float
+    period_rows_max: int
+    r2: float | None
+    r2_overall: float | None
+    r2_within: float | None
+    r2_between: float | None
+    log_likelihood: float | None
+
+
 class JointTest(NamedTuple):
     """An F test of several restrictions at once."""
 
@@ -77,7 +101,7 @@ class PanelFit:
     @property
     def df(self) -> int:
         """Give the residual degrees of freedom."""
-        return self.effects.n_rows - len(self.regressors) - self.effects.n_entities - len(self.effects.periods) + 1
+        return self.effects.n_rows - len(self.regressors) - self.effects.n_entities - self.effects.n_periods + 1
 
     @cached_property
     def ssr(self) -> float:
@@ -111,20 +135,31 @@ class PanelFit:
             .selectExpr(*keys, "actual", "fitted", "actual - fitted - resid AS effects", "resid")
         )
 
-    def statistics(self) -> dict[str, float | None]:
-        """Give R² net of the effects, overall, within and between entities, and the Gaussian log-likelihood."""
+    def statistics(self) -> FitStatistics:
+        """Describe the panel and the fit, from sums that fitting has already gathered."""
         effects, n = self.effects, self.effects.n_rows
+        entity_rows = np.flatnonzero(effects.entity_sizes)
 
         def explained(products: np.ndarray, squares: float) -> float | None:
             return 1 - self._unexplained(products) / float(squares) if squares > _NOISE * effects.total[0, 0] else None
 
-        return {
-            "r2": explained(effects.remaining, effects.remaining[0, 0]),
-            "r2_overall": explained(effects.total, effects.total[0, 0]),
-            "r2_within": explained(effects.within, effects.within[0, 0]),
-            "r2_between": explained(effects.between, effects.entity_spread[0]),
-            "log_likelihood": -n / 2 * (math.log(2 * math.pi * self.ssr / n) + 1) if self.ssr else None,
-        }
+        return FitStatistics(
+            nobs=n,
+            entities=effects.n_entities,
+            periods=effects.n_periods,
+            df_resid=self.df,
+            entity_rows_min=int(entity_rows.min()),
+            entity_rows_mean=n / effects.n_entities,
+            entity_rows_max=int(entity_rows.max()),
+            period_rows_min=int(effects.period_sizes.min()),
+            period_rows_mean=n / effects.n_periods,
+            period_rows_max=int(effects.period_sizes.max()),
+            r2=explained(effects.remaining, effects.remaining[0, 0]),
+            r2_overall=explained(effects.total, effects.total[0, 0]),
+            r2_within=explained(effects.within, effects.within[0, 0]),
+            r2_between=explained(effects.between, effects.entity_spread[0]),
+            log_likelihood=-n / 2 * (math.log(2 * math.pi * self.ssr / n) + 1) if self.ssr else None,
+        )
 
     def joint_tests(self) -> list[JointTest]:
         """Test all slopes, classically and with two-way clustered errors, and test the effects against pooling."""
@@ -148,7 +183,7 @@ class PanelFit:
 
         return [
             test("classical", k, lambda: gain_over(effects.remaining[0, 0])),
-            test("poolability", effects.n_entities + len(effects.periods) - 2, lambda: gain_over(pooled_ssr())),
+            test("poolability", effects.n_entities + effects.n_periods - 2, lambda: gain_over(pooled_ssr())),
             test("robust", k, wald),
         ]
 

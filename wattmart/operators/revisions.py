@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.sql import listed, literal, named, quote
 
-MAX_ROWS_PER_KEY = 50_000
+# By default a key is hot if it has this share of all rows, counted within these limits.
+_HOT_SHARE = 0.005
+_HOT_ROWS = (1_000, 1_000_000)
+
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
@@ -18,14 +21,14 @@ def version_history(
     version: str,
     fingerprint: str,
     value: str,
-    max_rows_per_key: int = MAX_ROWS_PER_KEY,
+    max_rows_per_key: int | None = None,
 ) -> DataFrame:
     """Summarise each key's versions, in order; rows with the same version are copies and count once.
 
     The result has ``n_versions``, ``n_changes`` (versions whose fingerprint differs from the one before),
     ``last_version``, and the ``first_value`` and ``last_value`` of the column ``value``.
 
-    Most keys are read by one window each. A key with more than about ``max_rows_per_key`` rows is cut into
+    Most keys are read by one window each. A hot key, with more than ``max_rows_per_key`` rows, is cut into
     ranges of versions, which are summarised apart and then joined up. Which way a key goes is decided on a
     sample and does not affect the result.
     """
@@ -47,7 +50,10 @@ def version_history(
     return others.unionByName(hot).drop("first_fingerprint", "last_fingerprint")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], max_rows_per_key: int) -> list[int]:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], max_rows_per_key: int | None) -> list[int]:
+    """Give the hashes of the largest hot keys."""
+    fewest, most = _HOT_ROWS
+    max_rows_per_key = max_rows_per_key or min(max(_HOT_SHARE * rows.count(), fewest), most)
     share = min(_SAMPLED_ROWS_PER_HOT_KEY / max_rows_per_key, 1.0)
     sampled = rows.sample(share, seed=0).groupBy(F.expr(f"xxhash64({listed(keys)})")).count()
     hottest = sampled.where(f"count > {share * max_rows_per_key}").orderBy(F.desc("count")).take(_MAX_HOT_KEYS)

@@ -5,27 +5,26 @@ import math
 from pyspark.sql import DataFrame
 
 from wattmart.functions.sql import quote
+from wattmart.operators.numbering import number_rows
 
 _LOWEST_DRAW, _HIGHEST_DRAW = -(2**63), 2**63 - 1
 
 
 def capped_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """Draw ``size`` distinct integer keys uniformly, or all if there are no more; copies of a row count once.
+    """Draw ``size`` rows uniformly, or all if there are no more; rows with the same key are copies and count once.
 
-    A key's draw is its seeded hash, which for 64-bit integers has no ties, and the lowest draws win. The
-    sample therefore depends on neither row order nor file layout. An estimate of the population limits the
-    search for the last winning draw, so about ``size`` rows are shuffled however large the input is.
+    A key's draw is its seeded hash and the lowest draws win, so the sample depends on neither row order nor file
+    layout. Draws that an estimate of the population puts out of reach are dropped at the scan, so little more than
+    ``size`` rows are shuffled however large the input is. Should too few be left, the reach is doubled.
     """
-    drawn = rows.selectExpr("*", f"xxhash64({seed}L, bigint({quote(key)})) AS _draw")
+    drawn = rows.selectExpr("*", f"xxhash64({seed}L, {quote(key)}) AS _draw")
     population = rows.selectExpr(f"approx_count_distinct({quote(key)})").first()[0]
     share = (1.25 * size + 10 * math.sqrt(size) + 1) / max(population, 1)
     while True:
-        ceiling = min(_LOWEST_DRAW + int(share * 2**64), _HIGHEST_DRAW)
-        lowest = drawn.select("_draw").where(f"_draw <= {ceiling}L").distinct().orderBy("_draw").limit(size)
-        found, last_draw = lowest.selectExpr("count(*)", "max(_draw)").first()
-        if found == size or ceiling == _HIGHEST_DRAW:
-            winning = f"_draw <= {last_draw}L" if found else "false"
-            return drawn.where(winning).drop("_draw").distinct()
+        reach = min(_LOWEST_DRAW + int(share * 2**64), _HIGHEST_DRAW)
+        candidates, found = number_rows(drawn.where(f"_draw <= {reach}L").distinct(), ["_draw", key], "_number")
+        if found >= size or reach == _HIGHEST_DRAW:
+            return candidates.where(f"_number <= {size}").drop("_draw", "_number")
         share *= 2
 
 

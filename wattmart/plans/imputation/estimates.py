@@ -13,7 +13,7 @@ from wattmart.plans.imputation.features import landed_features
 from wattmart.plans.imputation.registry import current_run, publish_run
 from wattmart.plans.layout import IMPUTATION_RESULTS, IMPUTATION_RUNS
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.runtime import checkpointed, concurrently
+from wattmart.runtime import broadcast_if_small, checkpointed, concurrently
 
 # No estimate may exceed this multiple of this quantile of the reported MW.
 CAP_HEADROOM = 1.5
@@ -75,11 +75,11 @@ def with_median_fallback(banded: DataFrame) -> DataFrame:
     (overall,), by_band = concurrently(
         banded.sparkSession,
         lambda: summary_of(banded, "mw_high", [0.5]).quantiles,
-        lambda: group_medians(banded, "sizerank_final", "mw_high", "facility_id"),
+        lambda: checkpointed(group_medians(banded, "sizerank_final", "mw_high", "facility_id")),
     )
     if overall is None:
         raise ModelError("some facilities have no estimate, and none reports MW to take a median from")
-    return banded.join(by_band, "sizerank_final", "left").selectExpr(
+    return banded.join(broadcast_if_small(by_band), "sizerank_final", "left").selectExpr(
         "* EXCEPT (mw_pred, mw_final, median)",
         f"if(mw_final IS NULL, coalesce(median, {literal(overall)}), mw_pred) AS mw_pred",
         f"coalesce(mw_final, median, {literal(overall)}) AS mw_final",

@@ -12,7 +12,7 @@ from wattmart.plans.imputation.registry import valid_estimates
 from wattmart.plans.layout import IMPUTATION_RUNS
 from wattmart.plans.staging.operating import operating_facilities
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.runtime import checkpointed, local_frame
+from wattmart.runtime import broadcast_if_small, checkpointed, local_frame
 
 
 def score_stored_runs(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def exposure_by_imputation_run(spark: SparkSession, source_dir: str, run: Run |
     # Each area's totals are repeated once per run number, so neither side has to be small.
     return (
         reported.selectExpr("*", f"explode(sequence(1L, {max(n_runs, 1)}L)) AS run_no")
-        .join(runs, "run_no")
+        .join(broadcast_if_small(runs), "run_no")
         .join(imputed, ["run_id", "area_id"], "left")
         .fillna(0, ["imputed_count", "imputed_mw"])
         .selectExpr(

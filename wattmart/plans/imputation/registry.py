@@ -15,7 +15,7 @@ from wattmart.operators.merge import cascade_delete, upsert
 from wattmart.plans.layout import IMPUTATION_RESULTS, IMPUTATION_RUNS
 from wattmart.plans.staging.operating import operating_facilities
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.runtime import local_frame
+from wattmart.runtime import broadcast_if_small, local_frame
 
 # Where results of different ages keep their estimate, in order of preference.
 ESTIMATE_PLACES = ("mw_imputed", "mw_pred", "json_mw_final", "json_mw_pred")
@@ -74,32 +74,8 @@ def publish_run(
 
     The results are published before the registry, so a stop in between leaves the previous run current.
     """
-    run_id, clock = space.run.run_id, literal(space.run.clock)
-    results, runs = space.table(IMPUTATION_RESULTS), space.table(IMPUTATION_RUNS)
-
-    incoming = estimates.withColumn("run_id", F.lit(run_id)).selectExpr(
-        "run_id",
-        "facility_id",
-        "mw_final AS mw_imputed",
-        "mw_pred",
-        f"{json_object(DIAGNOSTICS)} AS diagnostics",
-        f"{clock} AS inserted_at",
-    )
-    stored = evolved_results(results.read(), space.run.clock).select(*IMPUTATION_RESULTS.columns)
-    # Only this run's rows can match, so those of other runs bypass the join.
-    is_own = F.col("run_id") == run_id
-    results.replace(stored.where(~is_own).union(upsert(stored.where(is_own), incoming, IMPUTATION_RESULTS.key)))
-
-    earlier = runs.read().where(~is_own).selectExpr(
-        "run_id",
-        f"coalesce(run_ts, {clock}) AS run_ts",
-        "coalesce(algorithm, 'unknown') AS algorithm",
-        "coalesce(params, '{}') AS params",
-        "coalesce(metrics, '{}') AS metrics",
-        "false AS is_current",
-    )
-    entry = (run_id, space.run.clock, algorithm, _compact_json(params), _compact_json(metrics), True)
-    runs.replace(earlier.union(local_frame(space.spark, [entry], IMPUTATION_RUNS.columns)))
+    _store_results(space, estimates)
+    _make_current(space, algorithm, params, metrics)
 
 
 def backfill_imputation_results(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -125,11 +101,46 @@ def purge_imputation_runs(spark: SparkSession, source_dir: str, run: Run | None
     kept_runs, kept_results = cascade_delete(runs.read(), results.read(), IMPUTATION_RUNS.key, "is_current IS NOT TRUE")
     # Results go first: once their run has left the registry, they would pass for orphans and stay.
     left = results.replace(kept_results)
-    registered = runs.replace(kept_runs).select("run_id", "is_current")
+    registered = broadcast_if_small(runs.replace(kept_runs).select("run_id", "is_current"))
     return left.join(registered, "run_id", "left").selectExpr(
         "* EXCEPT (inserted_at, is_current)", "is_current IS NULL AS is_orphan"
     )
 
 
+def _store_results(space: Workspace, estimates: DataFrame) -> None:
+    table, is_own = space.table(IMPUTATION_RESULTS), F.col("run_id") == space.run.run_id
+    incoming = estimates.withColumn("run_id", F.lit(space.run.run_id)).selectExpr(
+        "run_id",
+        "facility_id",
+        "mw_final AS mw_imputed",
+        "mw_pred",
+        f"{json_object(DIAGNOSTICS)} AS diagnostics",
+        f"{literal(space.run.clock)} AS inserted_at",
+    )
+    if table.exists() and table.read().where(is_own).isEmpty():
+        table.append(incoming)
+        return
+    # The first write brings older results up to date. Only this run's rows can match, so the others bypass the join.
+    stored = evolved_results(table.read(), space.run.clock).select(*IMPUTATION_RESULTS.columns)
+    table.replace(stored.where(~is_own).union(upsert(stored.where(is_own), incoming, IMPUTATION_RESULTS.key)))
+
+
+def _make_current(
+    space: Workspace, algorithm: str, params: Mapping[str, object], metrics: Mapping[str, object]
+) -> None:
+    table, run = space.table(IMPUTATION_RUNS), space.run
+    retired = table.read().selectExpr(
+        "run_id",
+        f"coalesce(run_ts, {literal(run.clock)}) AS run_ts",
+        "coalesce(algorithm, 'unknown') AS algorithm",
+        "coalesce(params, '{}') AS params",
+        "coalesce(metrics, '{}') AS metrics",
+        "false AS is_current",
+    )
+    entry = (run.run_id, run.clock, algorithm, _compact_json(params), _compact_json(metrics), True)
+    current = local_frame(space.spark, [entry], IMPUTATION_RUNS.columns)
+    table.replace(retired.where(F.col("run_id") != run.run_id).union(current))
+
+
 def _compact_json(content: Mapping[str, object]) -> str:
     return json.dumps(content, separators=(",", ":"))

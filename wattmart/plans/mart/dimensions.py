@@ -1,6 +1,11 @@
-"""The four dimensions. Loads only add or relabel members, so a key that was once given never changes."""
+"""The four dimensions. Loads only add or relabel members, so a key that was once given never changes.
+
+Each load returns its dimension ready to join. Months and fuels, which the calendar and a constant bound, are marked
+for broadcast, and sectors are once they have been counted. Areas grow with the data and are left to Spark.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattmart.functions.sql import literal, named
 from wattmart.operators.conform import select_existing
@@ -13,7 +18,7 @@ from wattmart.plans.staging.controls import utility_fuel_rows
 from wattmart.plans.staging.facilities import merged_facilities
 from wattmart.plans.staging.feeds import OPERATIONS, RETAIL
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.runtime import checkpointed, local_frame
+from wattmart.runtime import broadcast_if_small, checkpointed, local_frame
 
 # The names of the standard retail sectors, for when the feed gives none.
 SECTOR_NAMES = {"RES": "Residential", "COM": "Commercial", "IND": "Industrial", "TRA": "Transportation", "OTH": "Other"}
@@ -50,7 +55,8 @@ def load_months(space: Workspace, cells: DataFrame) -> DataFrame:
     table = space.table(DIM_MONTH)
     stored = table.read()
     spine = month_spine(cells.select("month_date").union(stored.select("month_date")), "month_date")
-    return table.replace(upsert(stored, spine.selectExpr("*", "year * 100L + month AS month_sk"), DIM_MONTH.key))
+    months = upsert(stored, spine.selectExpr("*", "year * 100L + month AS month_sk"), DIM_MONTH.key)
+    return F.broadcast(table.replace(months))
 
 
 def load_sectors(space: Workspace, staged: DataFrame, feed: DataFrame, relabel: bool = True) -> DataFrame:
@@ -70,7 +76,7 @@ def load_sectors(space: Workspace, staged: DataFrame, feed: DataFrame, relabel:
     may_change = "true" if relabel else "old.sector_name IS NULL"
     members = upsert(stored_sectors(space), incoming, DIM_SECTOR.key, keep_known("sector_name"), may_change)
     table = space.table(DIM_SECTOR)
-    return table.replace(assign_surrogate_keys(members, table.read(), "sector_code", "sector_sk"))
+    return broadcast_if_small(table.replace(assign_surrogate_keys(members, table.read(), "sector_code", "sector_sk")))
 
 
 def load_fuels(space: Workspace) -> DataFrame:
@@ -78,7 +84,7 @@ def load_fuels(space: Workspace) -> DataFrame:
     members = [(key, code, name, code.lower()) for key, (code, name) in enumerate(FUEL_NAMES.items(), start=1)]
     table = space.table(DIM_FUEL)
     fuels = upsert(table.read(), local_frame(space.spark, members, DIM_FUEL.columns), DIM_FUEL.key)
-    return table.replace(fuels.coalesce(1))
+    return F.broadcast(table.replace(fuels))
 
 
 def cells_of(*tables: DataFrame) -> DataFrame:

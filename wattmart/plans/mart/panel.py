@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.functions.months import period_text
 from wattmart.functions.sql import listed, literal
-from wattmart.plans.layout import ANALYSIS_PANEL, CELL, DIM_FUEL, LAYERS, STAGE_EXPOSURE, STAGE_RETAIL
+from wattmart.plans.layout import ANALYSIS_PANEL, CELL, LAYERS, STAGE_EXPOSURE, STAGE_RETAIL
 from wattmart.plans.mart import facts
 from wattmart.plans.mart.dimensions import cells_of, load_areas, load_fuels, load_months, load_sectors
 from wattmart.plans.staging.controls import apply_generation_delivery, replace_controls
@@ -90,13 +90,14 @@ def apply_delivery(space: Workspace, retail_feed: DataFrame, ops_feed: DataFrame
         )
         return table.newest(records), sectors
 
-    controls, (retail_changes, sectors) = space.together(
-        lambda: apply_generation_delivery(space, ops_feed, name), retail_and_sectors
+    controls, (retail_changes, sectors), fuels = space.together(
+        lambda: apply_generation_delivery(space, ops_feed, name),
+        retail_and_sectors,
+        lambda: load_fuels(space),
     )
 
     def load_star() -> None:
-        dimensions = _areas_and_months(space, retail_changes, controls)
-        dimensions |= {"sector_sk": sectors, "fuel_sk": space.read(DIM_FUEL)}
+        dimensions = _areas_and_months(space, retail_changes, controls) | {"sector_sk": sectors, "fuel_sk": fuels}
         space.together(
             lambda: facts.load_retail(space, retail_changes, dimensions, is_partial=True),
             lambda: facts.load_generation(space, controls, dimensions, rebuild=True),

@@ -37,9 +37,8 @@ def facility_constraints(sites: DataFrame) -> DataFrame:
     """Check the key, the mandatory columns and the MW source of staged facilities."""
     mandatory = ("facility_id", "area_id", "state_code", "mw_final", "mw_source", "updated_at")
     filled = [no_rows_where("not_null", f"{column} IS NULL", column) for column in mandatory]
-    return measure(sites, "sites", [*filled, KNOWN_MW_SOURCE]).union(
-        surplus_rows(sites, "sites", "primary_key", layout.STAGE_FACILITIES.key)
-    )
+    repeats = surplus_rows(sites, "sites", "primary_key", layout.STAGE_FACILITIES.key)
+    return measure(sites, "sites", [*filled, KNOWN_MW_SOURCE]).union(repeats)
 
 
 def check_stage_constraints(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from wattmart.plans.study import inference
 from wattmart.plans.study.residuals import save_diagnostics
 from wattmart.plans.study.sample import save_description
 from wattmart.plans.workspace import Run, Workspace
+from wattmart.runtime import record_frame
 
 STAGES = ("ingest", "impute", "mart", "models")
 
@@ -54,7 +55,7 @@ def run_model_stages(space: Workspace) -> DataFrame:
         lambda: inference.save_hypothesis_test(space, fit),
         lambda: inference.save_sensitivity(space, fit),
         lambda: space.report("fit_statistics", inference.fit_statistics(space.spark, fit)),
-        lambda: space.report("joint_tests", inference.joint_tests(space.spark, fit)),
+        lambda: space.report("joint_tests", record_frame(space.spark, fit.joint_tests())),
         lambda: save_description(space, space.read(layout.ANALYSIS_PANEL)),
         lambda: save_diagnostics(space, fit.residuals()),
     )[0]

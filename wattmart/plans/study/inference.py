@@ -2,16 +2,15 @@
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.errors import ModelError
-from wattmart.functions.sql import declared
 from wattmart.operators.covariance import Sandwich
 from wattmart.operators.fixed_effects import Panel, estimate_effects
 from wattmart.operators.quantiles import summary_of
-from wattmart.operators.regression import Coefficient, Estimator, PanelFit, fit_panel
+from wattmart.operators.regression import Estimator, PanelFit, fit_panel
 from wattmart.plans.layout import CELL
 from wattmart.plans.study.sample import (
     CLIPPED_EXPOSURE,
@@ -22,7 +21,7 @@ from wattmart.plans.study.sample import (
     save_sample,
 )
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.runtime import local_frame
+from wattmart.runtime import local_frame, record_frame
 
 ALPHA = 0.05
 HYPOTHESIS = "More data-center load goes with higher prices (beta > 0), against the null of beta <= 0"
@@ -35,12 +34,39 @@ SANDWICHES: dict[str, Estimator] = {
 KERNEL = partial(Sandwich.kernel, bandwidth=6)
 
 _COVARIANCE_COLUMNS = "param_a string, param_b string, covariance double"
-_TEST_COLUMNS = declared("""
-    param string, alpha double, beta double, std_error double, t_stat double,
-    p_two_sided double, p_one_sided double, reject_h0 boolean, nobs bigint, areas bigint, months bigint,
-    exposure_p25 double, exposure_p75 double, exposure_delta double,
-    delta_price double, delta_price_low double, delta_price_high double
-""")
+
+
+class HypothesisTest(NamedTuple):
+    """The test of the exposure coefficient, and the price step that goes with exposure's interquartile range."""
+
+    param: str
+    alpha: float
+    beta: float
+    std_error: float | None
+    t_stat: float | None
+    p_two_sided: float | None
+    p_one_sided: float | None
+    reject_h0: bool
+    nobs: int
+    areas: int
+    months: int
+    exposure_p25: float
+    exposure_p75: float
+    exposure_delta: float
+    delta_price: float
+    delta_price_low: float | None
+    delta_price_high: float | None
+
+
+class Sensitivity(NamedTuple):
+    """The exposure coefficient under one covariance, or the ``error`` that kept it from being tested."""
+
+    spec: str
+    beta: float | None
+    std_err: float | None
+    p_value_two_sided: float | None
+    nobs: int
+    error: str | None
 
 
 def fit_prices(sample: DataFrame) -> PanelFit:
@@ -55,8 +81,7 @@ def fit_frozen_panel(space: Workspace) -> PanelFit:
 
 def coefficient_table(spark: SparkSession, fit: PanelFit) -> DataFrame:
     """Give each parameter's estimate, with inference from errors clustered by area and by month."""
-    columns = {"param": "string", **dict.fromkeys(Coefficient._fields[1:], "double")}
-    return local_frame(spark, fit.coefficients().values(), columns)
+    return record_frame(spark, list(fit.coefficients().values()))
 
 
 def fit_with_evidence(space: Workspace, panel: DataFrame) -> tuple[PanelFit, DataFrame]:
@@ -86,55 +111,52 @@ def save_hypothesis_test(space: Workspace, fit: PanelFit) -> DataFrame:
         fit.coefficients, lambda: summary_of(fit.effects.panel.rows, CLIPPED_EXPOSURE, [0.25, 0.75]).quantiles
     )
     beta = coefficients[CLIPPED_EXPOSURE]
-    rejects = beta.coef > 0 and beta.p_value is not None and beta.p_above_zero < ALPHA
-    slopes = (beta.coef, beta.ci_95_low, beta.ci_95_high)
-    price_steps = (None if slope is None else slope * (p75 - p25) for slope in slopes)
-    row = (
-        *(beta.param, ALPHA, beta.coef, beta.std_err, beta.t_stat, beta.p_value, beta.p_above_zero, rejects),
-        *_shape(fit),
-        *(p25, p75, p75 - p25, *price_steps),
+    step, is_tested = p75 - p25, beta.std_err is not None
+    test = HypothesisTest(
+        param=beta.param,
+        alpha=ALPHA,
+        beta=beta.coef,
+        std_error=beta.std_err,
+        t_stat=beta.t_stat,
+        p_two_sided=beta.p_value,
+        p_one_sided=beta.p_above_zero,
+        reject_h0=is_tested and beta.coef > 0 and beta.p_above_zero < ALPHA,
+        nobs=fit.effects.n_rows,
+        areas=fit.effects.n_entities,
+        months=fit.effects.n_periods,
+        exposure_p25=p25,
+        exposure_p75=p75,
+        exposure_delta=step,
+        delta_price=beta.coef * step,
+        delta_price_low=beta.ci_95_low * step if is_tested else None,
+        delta_price_high=beta.ci_95_high * step if is_tested else None,
     )
-    space.note("hypothesis_test", {"hypothesis": HYPOTHESIS, **dict(zip(_TEST_COLUMNS, row))})
-    return local_frame(space.spark, [row], _TEST_COLUMNS)
+    space.note("hypothesis_test", {"hypothesis": HYPOTHESIS, **test._asdict()})
+    return record_frame(space.spark, [test])
 
 
 def save_sensitivity(space: Workspace, fit: PanelFit) -> DataFrame:
     """Test the exposure coefficient under each covariance; one that fails gives a row with its reason."""
 
-    def under(spec: str, estimator: Estimator) -> tuple:
+    def under(spec: str, estimator: Estimator) -> Sensitivity:
         if CLIPPED_EXPOSURE in fit.dropped:
-            return spec, None, None, None, fit.effects.n_rows, "the effects absorb the exposure"
-        beta = fit.coefficients(estimator)[CLIPPED_EXPOSURE]
-        reason = "the variance is not positive" if fit.df > 0 else "no degrees of freedom are left"
-        return spec, beta.coef, beta.std_err, beta.p_value, fit.effects.n_rows, reason if beta.std_err is None else None
+            return Sensitivity(spec, None, None, None, fit.effects.n_rows, "the effects absorb the exposure")
+        beta, error = fit.coefficients(estimator)[CLIPPED_EXPOSURE], None
+        if beta.std_err is None:
+            error = "the variance is not positive" if fit.df > 0 else "no degrees of freedom are left"
+        return Sensitivity(spec, beta.coef, beta.std_err, beta.p_value, fit.effects.n_rows, error)
 
-    rows = [under(*entry) for entry in {**SANDWICHES, "kernel_bartlett_bw6": KERNEL}.items()]
-    columns = "spec string, beta double, std_err double, p_value_two_sided double, nobs bigint, error string"
-    return space.report("covariance_sensitivity", local_frame(space.spark, rows, columns))
+    rows = [under(spec, estimator) for spec, estimator in {**SANDWICHES, "kernel_bartlett_bw6": KERNEL}.items()]
+    return space.report("covariance_sensitivity", record_frame(space.spark, rows))
 
 
 def fit_statistics(spark: SparkSession, fit: PanelFit) -> DataFrame:
     """Give one row with the panel's shape and the measures of fit."""
-    rows, areas, months = _shape(fit)
-    area_rows, month_rows = np.flatnonzero(fit.effects.entity_sizes), fit.effects.period_sizes
-    statistics = fit.statistics()
-    row = (
-        *(rows, areas, months, fit.df),
-        *(area_rows.min(), rows / areas, area_rows.max(), month_rows.min(), rows / months, month_rows.max()),
-        *statistics.values(),
-    )
-    shape_columns = declared("""
-        nobs bigint, areas bigint, months bigint, df_resid bigint,
-        area_rows_min bigint, area_rows_mean double, area_rows_max bigint,
-        month_rows_min bigint, month_rows_mean double, month_rows_max bigint
-    """)
-    return local_frame(spark, [row], shape_columns | dict.fromkeys(statistics, "double"))
-
-
-def joint_tests(spark: SparkSession, fit: PanelFit) -> DataFrame:
-    """Give the three F tests of a fit."""
-    columns = "test_name string, f_stat double, df_num bigint, df_den bigint, p_value double"
-    return local_frame(spark, fit.joint_tests(), columns)
+    statistics = record_frame(spark, [fit.statistics()])
+    renames = {"entities": "areas", "periods": "months"}
+    for figure in ("min", "mean", "max"):
+        renames |= {f"entity_rows_{figure}": f"area_rows_{figure}", f"period_rows_{figure}": f"month_rows_{figure}"}
+    return statistics.withColumnsRenamed(renames)
 
 
 def fit_price_regression(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -179,7 +201,7 @@ def regression_fit_statistics(spark: SparkSession, source_dir: str, run: Run | N
 
 def regression_joint_tests(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Test whether the slopes matter jointly, and whether the area and month effects are needed."""
-    return joint_tests(spark, fit_frozen_panel(Workspace(spark, source_dir, run)))
+    return record_frame(spark, fit_frozen_panel(Workspace(spark, source_dir, run)).joint_tests())
 
 
 def absorb_two_way_effects(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -207,10 +229,6 @@ def find_absorbed_regressors(spark: SparkSession, source_dir: str, run: Run | No
     return local_frame(spark, ((name, total, left, not left) for name, (total, left) in squares.items()), columns)
 
 
-def _shape(fit: PanelFit) -> tuple[int, int, int]:
-    return fit.effects.n_rows, fit.effects.n_entities, len(fit.effects.periods)
-
-
 def _covariance_entries(fit: PanelFit, estimator: Estimator) -> Iterator[tuple[str, str, float | None]]:
     matrix = fit.covariance(estimator)
     for i, first in enumerate(fit.params):

@@ -85,7 +85,7 @@ def residuals_by_fitted(spark: SparkSession, source_dir: str, run: Run | None =
 
 
 def residual_normal_quantiles(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
-    """Set every sorted residual against its normal quantile, with a fitted line, to judge normality."""
+    """Set every sorted residual against its normal quantile, with a fitted line, to assess normality."""
     return diagnostics.normal_quantile_points(_residuals(spark, source_dir, run), "resid", CELL)
 
 

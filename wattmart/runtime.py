@@ -3,11 +3,12 @@
 import tempfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, NamedTuple, get_type_hints
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattmart.errors import WattmartError
 from wattmart.functions.sql import Columns, ddl, declared
@@ -28,6 +29,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_BROADCAST_ROWS = 200_000
+
+_SQL_TYPES = {str | None: "string", bool | None: "boolean", int | None: "bigint", float | None: "double"}
 _ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),
@@ -67,6 +71,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Count a stored, narrow lookup table and mark it for broadcast if it is small.
+
+    This is for joins on a handful of codes, which a shuffle would crowd into as few tasks. A larger table is left
+    to a shuffle, where adaptive execution splits the hot keys.
+    """
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
     """Run independent actions at once and return their results in order.
 
@@ -89,6 +102,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns
     return spark.createDataFrame(table, ddl(columns))
 
 
+def record_frame(spark: SparkSession, records: Sequence[NamedTuple]) -> DataFrame:
+    """Turn named tuples of one class into a DataFrame, typed by that class's annotations."""
+    hints = get_type_hints(type(records[0]))
+    return local_frame(spark, records, {name: _SQL_TYPES[hint | None] for name, hint in hints.items()})
+
+
 def collected(summary: DataFrame) -> DataFrame:
     """Compute a summary of a few rows now, so that using it again costs nothing."""
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.functions.names import tidy_header
-from wattmart.functions.sql import Columns, ddl, literal, quote
+from wattmart.functions.sql import Columns, ddl, evaluated_once, literal, quote
 from wattmart.functions.text import empty_to_null
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -36,9 +36,10 @@ def open_files(uploads: DataFrame, required: Sequence[str]) -> DataFrame:
     text = f"if(startswith(content, {literal(BYTE_ORDER_MARK)}), substring(content, 2), coalesce(content, ''))"
     others = [quote(name) for name in uploads.columns if name != "content"]
     cells = _cells(f"regexp_extract(content, {literal(_LINE)}, 1)")
+    header = evaluated_once(f"transform({cells}, name -> {tidy_header.sql('name')})")
     return (
         uploads.selectExpr(*others, f"{text} AS content")
-        .selectExpr("*", f"transform({cells}, name -> {tidy_header.sql('name')}) AS header")
+        .selectExpr("*", f"{header} AS header")
         .selectExpr("*", f"array_except({literal(list(required))}, header) AS missing_columns")
     )
 
@@ -48,20 +49,19 @@ def file_records(opened: DataFrame, file_key: str, columns: Columns) -> DataFram
 
     Each file is read by its own header. Empty and absent cells are null and surplus cells are ignored.
     """
-    places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
+    places = f"transform({literal(list(columns))}, name -> int(array_position(header, name)) - 1)"
     lines = f"regexp_extract_all(content, {literal(_LINE)}, 1)"
-    records = (
+    wanted = f"transform(places, place -> {empty_to_null('get(cells, place)')})"
+    values = (f"CAST(wanted[{index}] AS {kind}) AS {quote(name)}" for index, (name, kind) in enumerate(columns.items()))
+    return (
         opened.where("size(missing_columns) = 0")
-        .selectExpr(file_key, "content", f"array({places}) AS places")
+        .selectExpr(file_key, "content", f"{places} AS places")
         .selectExpr(file_key, "places", f"posexplode({lines}) AS (record_pos, line)")
         .where("record_pos > 0")
-        .selectExpr(file_key, "record_pos", "places", f"{_cells('line')} AS cells")
-    )
-    values = (
-        f"CAST({empty_to_null(f'get(cells, places[{index}])')} AS {kind}) AS {quote(name)}"
-        for index, (name, kind) in enumerate(columns.items())
+        .selectExpr(file_key, "record_pos", "places", f"{evaluated_once(_cells('line'))} AS cells")
+        .selectExpr(file_key, "record_pos", f"{wanted} AS wanted")
+        .selectExpr(file_key, "bigint(record_pos) AS record_pos", *values)
     )
-    return records.selectExpr(file_key, "bigint(record_pos) AS record_pos", *values)
 
 
 def record_count(content: str) -> str:

@@ -21,7 +21,7 @@ PAGE = [*PULL, "page_offset"]
 # Records stay JSON text in the envelope, so that one odd record cannot void its page.
 ENVELOPE = "response struct<total: string, data: array<string>>"
 
-_PAGES_PER_STRETCH = 10_000
+_PAGES_PER_STRETCH = 64
 
 IS_ANSWERED = f"(http_status <=> 200 AND {is_json_object('body')})"
 IS_USABLE = f"(attempt <= {MAX_ATTEMPTS} AND {IS_ANSWERED})"

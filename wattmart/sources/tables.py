@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmart.functions.sql import Columns, ddl, quote
+from wattmart.functions.sql import Columns, ddl, listed, quote
 from wattmart.operators.conform import add_missing_columns, require_columns
 from wattmart.operators.dedupe import best_per_key
 from wattmart.operators.reshape import union_all
@@ -98,8 +98,10 @@ class Table:
     def _stored(self, folders: list[str]) -> DataFrame:
         if folders:
             return self.spark.read.schema(ddl(self.spec.columns)).parquet(*folders)
-        start = self._seed() if self._seed else self.spark.range(0).drop("id").limit(0)
-        return self._in_table_order(add_missing_columns(start, self.spec.columns))
+        if self._seed:
+            return self._in_table_order(add_missing_columns(self._seed(), self.spec.columns))
+        nulls = ", ".join(f"CAST(NULL AS {kind})" for kind in self.spec.columns.values())
+        return self.spark.sql(f"SELECT * FROM VALUES ({nulls}) AS empty ({listed(self.spec.columns)}) LIMIT 0")
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(

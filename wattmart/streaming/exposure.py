@@ -39,8 +39,8 @@ def apply_lines(space: Workspace, lines: DataFrame) -> None:
 
     areas = known.join(incoming, "facility_id", "left_semi").select("area_id").dropna().distinct()
     residents = known.join(areas, "area_id", "left_semi").select("facility_id")
-    present = sites.newest(known.join(residents, "facility_id", "left_semi")).join(areas, "area_id", "left_semi")
-    totals = area_exposure(present, "mw_high").select(*REPORTED_EXPOSURE.columns)
+    present = sites.newest(known.join(residents, "facility_id", "left_semi"))
+    totals = area_exposure(present, "mw_high").join(areas, "area_id", "left_semi").select(*REPORTED_EXPOSURE.columns)
 
     exposure.replace(exposure.read().join(areas, "area_id", "left_anti").union(totals))
     sites.amend(incoming)
