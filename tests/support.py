@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from wattmart import crosscheck
 from wattmart.jobs import JOBS
-from wattmart.runtime import arrow_schema
+from wattmart.schema import arrow_schema
 from wattmart.sources.inputs import INPUTS
 
 

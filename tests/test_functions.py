@@ -6,16 +6,16 @@ import math
 from statistics import NormalDist
 
 import pytest
+from pyspark.sql import functions as F
 
-from wattmart.functions import distributions, json_text, months, names, numbers, text
-from wattmart.functions.sql import literal
+from wattmart.functions import columns, distributions, json_text, months, names, numbers, text
 from wattmart.operators.regression import Coefficient
 from wattmart.runtime import local_frame
 
 
 def evaluated(spark, expression, inputs, kind="string"):
     rows = local_frame(spark, ([value] for value in inputs), {"x": kind})
-    return dict(rows.selectExpr("x", f"{expression} AS result").collect())
+    return dict(rows.select("x", expression).collect())
 
 
 @pytest.mark.parametrize(
@@ -54,9 +54,8 @@ def test_only_access_keys_are_redacted(spark):
 
 
 def test_row_hash_ignores_padding_and_reads_null_as_empty(spark):
-    assert evaluated(spark, text.row_hash(["x", "NULL", "1"]), [" a\t"]) == {
-        " a\t": hashlib.sha256(b"a||1").hexdigest()
-    }
+    expected = dict.fromkeys(["a", " a\t", "\N{NO-BREAK SPACE}a"], hashlib.sha256(b"a||1").hexdigest())
+    assert evaluated(spark, text.row_hash(["x", F.lit(None), F.lit(1)]), expected) == expected
 
 
 @pytest.mark.parametrize(
@@ -69,24 +68,20 @@ def test_row_hash_ignores_padding_and_reads_null_as_empty(spark):
         ),
     ],
 )
-def test_name_rules_agree_in_python_and_sql(spark, rule, expected):
-    assert {name: rule(name) for name in expected} == evaluated(spark, rule.sql("x"), expected) == expected
-
-
-def test_literals_come_back_unchanged(spark):
-    values = [
-        None,
-        True,
-        -(2**63),
-        0.1 + 0.2,
-        -math.inf,
-        5e-324,
-        "it's \\ 5%",
-        dt.date(2024, 2, 29),
-        dt.datetime(2025, 1, 1),
-        [1, 2],
-    ]
-    assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
+def test_name_rules_agree_on_strings_and_columns(spark, rule, expected):
+    assert {name: rule(name) for name in expected} == evaluated(spark, rule.of_column("x"), expected) == expected
+
+
+def test_constants_come_back_unchanged(spark):
+    doubles, moment = [None, 0.1 + 0.2, -math.inf, 5e-324], dt.datetime(2025, 3, 30, 2, 30, 0, 1)
+    constants = spark.range(1).select(*map(columns.double_literal, doubles), columns.clock_literal(moment))
+    assert list(constants.first()) == [*doubles, moment]
+    assert {kind for _, kind in constants.dtypes} == {"double", "timestamp_ntz"}
+
+
+def test_a_lookup_gives_null_for_an_unknown_key(spark):
+    expected = {"it's \\ 5%": 1, "other": None, None: None}
+    assert evaluated(spark, columns.lookup({"it's \\ 5%": 1}, "x"), expected) == expected
 
 
 def test_student_t_inference_on_a_known_estimate():

@@ -6,6 +6,7 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import tuples_of
 from wattmart.errors import MissingColumnsError, QualityError
@@ -31,7 +32,8 @@ def test_quantiles_are_exact_whatever_the_distribution(spark, subdivisions):
     }
     probabilities = [0, 0.01, 0.25, 0.5, 0.5001, 0.995, 1]
     rows = spark.range(60_001, numPartitions=7)
-    found = summarize(rows, {**series, "empty": "NULL"}, probabilities, subdivisions)
+    columns = {name: F.expr(expression) for name, expression in series.items()}
+    found = summarize(rows, {**columns, "empty": F.lit(None)}, probabilities, subdivisions)
     values = rows.selectExpr(*(f"double({expression})" for expression in series.values())).toArrow()
     for name, column in zip(series, values.columns):
         assert found[name].quantiles == pytest.approx(
@@ -129,7 +131,7 @@ def test_merge_rules(spark):
 
     assert values(merge.upsert(merge.upsert(stored, incoming, ["key"]), incoming, ["key"])) == [1, None, 30, 4]
     assert values(merge.upsert(stored, incoming, ["key"], merge.keep_known("value"))) == [1, 2, 30, 4]
-    assert values(merge.upsert(stored, incoming, ["key"], only_if="old.value < 3")) == [1, None, 3, 4]
+    assert values(merge.upsert(stored, incoming, ["key"], only_if=merge.old("value") < 3)) == [1, None, 3, 4]
     assert values(merge.insert_if_absent(stored, incoming, ["key"])) == [1, 2, 3, 4]
 
 

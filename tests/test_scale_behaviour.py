@@ -76,7 +76,7 @@ def test_superseded_records_and_other_sectors_are_dropped_before_the_shuffle(spa
 def test_retried_tasks_neither_double_rows_nor_counts(spark, odd_dir, run):
     space = Workspace(spark, odd_dir, run)
     feed = space.input("retail_feed")
-    staged = RETAIL.merge(space, failing_once(feed)).read()
+    staged = RETAIL.merge(space, failing_once(feed))
     assert_same_rows(rows_of(staged), expected_rows("stream_retail_upsert", odd_dir))
     assert saved_json(run, "retail_feed_staging")["records"] == feed.count()
     assert space.table(RETAIL.table).replace(failing_once(staged)).count() == staged.count()

@@ -7,11 +7,12 @@ import pytest
 from tests.odd_tables import ODD_TEXTS
 from tests.support import tuples_of
 from wattmart.errors import MissingColumnsError, QualityError
+from wattmart.operators.dedupe import greatest_wins
 from wattmart.runtime import local_frame
 from wattmart.sources import snapshots, tables
 from wattmart.sources.stored_queries import run_scalar_query
 
-SPEC = tables.TableSpec("stage/things", {"key": "string", "version": "int"}, ("key",), "version DESC")
+SPEC = tables.TableSpec("stage/things", {"key": "string", "version": "int"}, ("key",), greatest_wins("version"))
 
 
 def things(spark, *rows):
@@ -26,7 +27,7 @@ def test_a_failed_or_refused_write_leaves_the_table_as_it_was(spark, tmp_path):
         raise QualityError("refused")
 
     with pytest.raises(QualityError):
-        table.replace(things(spark, ("b", 2)), audit=refuse)
+        table.replace(things(spark, ("b", 2)), before_publishing=refuse)
     with pytest.raises(Exception, match="lost midway"):
         table.append(spark.range(8).selectExpr("if(id = 7, raise_error('lost midway'), 'c') AS key", "3 AS version"))
     with pytest.raises(MissingColumnsError):

@@ -1,5 +1,7 @@
 """Spark jobs that relate data-center load to residential electricity prices.
 
-``functions`` builds scalar SQL expressions, ``operators`` transforms DataFrames whatever their columns
-are called, ``sources`` reads and writes, and ``plans`` and ``streaming`` compose these into jobs.
+``functions`` builds column expressions, ``operators`` transforms DataFrames whatever their columns are
+called, ``sources`` reads and writes, and ``plans`` and ``streaming`` compose these into jobs.
 """
+
+__version__ = "0.2.0"

@@ -1,7 +1,5 @@
-"""Scalar building blocks.
+"""Scalar rules as column expressions.
 
-Most functions here take Spark SQL expressions as text, usually a column name, and return an expression
-for ``selectExpr``, ``where`` or ``expr``. They nest freely, run inside generated code, and let a wide
-projection reach the JVM in one call. Values that come from data or from a caller do not belong in such
-text: bind them with ``lit``.
+Like those of ``pyspark.sql.functions``, these functions take columns or their names and return a column. They are
+made of built-in functions only, so they run inside Spark's generated code.
 """

@@ -1,14 +1,17 @@
 """The tail areas and quantiles that regression inference needs.
 
 The t and F functions finish a handful of statistics per model, so they are plain Python. The normal
-quantile is needed once per residual, so it is a SQL expression.
+quantile is needed once per residual, so it is a column expression.
 """
 
 import math
 from collections.abc import Sequence
 from functools import cache, reduce
 
-from wattmart.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wattmart.functions.columns import ColumnOrName, as_column
 
 # More denominator degrees of freedom than this per numerator one move a tail by less than 1e-8, but would
 # cost the continued fraction its precision.
@@ -42,7 +45,11 @@ _TAIL_NUMERATOR = (
     2.938163982698783e00,
 )
 _TAIL_DENOMINATOR = (
-    7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00, 1.0,
+    7.784695709041462e-03,
+    3.224671290700398e-01,
+    2.445134137142996e00,
+    3.754408661907416e00,
+    1.0,
 )
 _TAIL_PROBABILITY = 0.02425
 
@@ -78,20 +85,20 @@ def t_critical(alpha: float, df: float) -> float:
     return (low + high) / 2
 
 
-def normal_quantile(probability: str) -> str:
-    """Build the standard normal quantile of a probability, with a relative error below 1.2e-9."""
-    centred = f"({probability} - 0.5D)"
-    tail = f"least({probability}, 1D - {probability})"
-    in_centre = _rational(_CENTRAL_NUMERATOR, _CENTRAL_DENOMINATOR, f"({centred} * {centred})")
-    in_tail = _rational(_TAIL_NUMERATOR, _TAIL_DENOMINATOR, f"sqrt(-2D * ln({tail}))")
-    return f"if({tail} < {literal(_TAIL_PROBABILITY)}, -sign({centred}) * {in_tail}, {centred} * {in_centre})"
+def normal_quantile(probability: ColumnOrName) -> Column:
+    """Give the standard normal quantile of a probability, with a relative error below 1.2e-9."""
+    probability = as_column(probability)
+    centred, tail = probability - 0.5, F.least(probability, 1 - probability)
+    in_centre = centred * _rational(_CENTRAL_NUMERATOR, _CENTRAL_DENOMINATOR, centred * centred)
+    in_tail = -F.signum(centred) * _rational(_TAIL_NUMERATOR, _TAIL_DENOMINATOR, F.sqrt(-2 * F.ln(tail)))
+    return F.when(tail < _TAIL_PROBABILITY, in_tail).otherwise(in_centre)
 
 
-def _rational(numerator: Sequence[float], denominator: Sequence[float], x: str) -> str:
-    def polynomial(coefficients: Sequence[float]) -> str:
-        return reduce(lambda higher, lower: f"({higher} * {x} + {lower})", map(literal, coefficients))
+def _rational(numerator: Sequence[float], denominator: Sequence[float], x: Column) -> Column:
+    def polynomial(coefficients: Sequence[float]) -> Column:
+        return reduce(lambda higher, lower: x * higher + lower, coefficients)
 
-    return f"({polynomial(numerator)} / {polynomial(denominator)})"
+    return polynomial(numerator) / polynomial(denominator)
 
 
 def _log_beta(a: float, b: float) -> float:

@@ -2,28 +2,31 @@
 
 from collections.abc import Iterable
 
-from wattmart.functions.sql import listed, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STANDARD_ONLY = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from wattmart.functions.columns import ColumnOrName, is_true
 
+_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def is_json_object(text: str) -> str:
+
+def is_json_object(text: ColumnOrName) -> Column:
     """Test that the whole text is one well-formed JSON object; never null.
 
     Spark's JSON functions stop at the first closing brace and ignore what follows. Putting the text into
     an array ahead of a marker makes them read it to its end.
     """
-    wrapped = f"""concat('[', {text}, ',{{"end": 1}}]')"""
-    elements = f"from_json({wrapped}, 'array<struct<end: string>>', {_STANDARD_ONLY})"
-    opens_object = f"{text} RLIKE {literal(r'^[ \t\r\n]*+[{]')}"
-    return f"coalesce({opens_object} AND slice({elements}.end, 2, 2) = array('1'), false)"
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"end": 1}]'))
+    markers = F.from_json(wrapped, "array<struct<end: string>>", _STANDARD_ONLY)["end"]
+    opens_object = F.rlike(text, F.lit(r"^[ \t\r\n]*+[{]"))
+    return is_true(opens_object & (F.slice(markers, 2, 2) == F.lit(["1"])))
 
 
-def json_field(text: str, field: str) -> str:
+def json_field(text: ColumnOrName, field: str) -> Column:
     """Give a top-level field as text without quotes; broken JSON has no fields."""
-    return f"if({is_json_object(text)}, get_json_object({text}, {literal(f'$.{field}')}), NULL)"
+    return F.when(is_json_object(text), F.get_json_object(text, f"$.{field}"))
 
 
-def json_object(columns: Iterable[str]) -> str:
+def json_object(columns: Iterable[str]) -> Column:
     """Write columns as one JSON object that keeps its null fields."""
-    return f"to_json(struct({listed(columns)}), map('ignoreNullFields', 'false'))"
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

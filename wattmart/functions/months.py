@@ -1,31 +1,37 @@
 """Calendar months as ``YYYY-MM`` text, as first-of-month dates and as consecutive integers."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wattmart.functions.columns import ColumnOrName, as_column
+from wattmart.functions.numbers import quotient
 from wattmart.functions.text import matches
 
 PERIOD_SHAPE = "[0-9]{4}-[0-9]{2}"
 PERIOD = "(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])"
 
 
-def period_start(period: str) -> str:
+def period_start(period: ColumnOrName) -> Column:
     """Give the first day of a ``YYYY-MM`` period, or null if the text names no real month."""
-    return f"if({matches(period, PERIOD)}, try_cast({period} AS DATE), NULL)"
+    return F.when(matches(period, PERIOD), as_column(period).try_cast("date"))
 
 
-def period_text(date: str) -> str:
+def period_text(date: ColumnOrName) -> Column:
     """Spell a date's month as ``YYYY-MM``, whatever the session's time zone."""
-    return f"substring(string({date}), 1, 7)"
+    return F.substring(as_column(date).cast("string"), 1, 7)
 
 
-def month_index(date: str) -> str:
+def month_index(date: ColumnOrName) -> Column:
     """Number a date's month so that consecutive months differ by one."""
-    return f"(year({date}) * 12 + month({date}) - 1)"
+    return F.year(date) * 12 + F.month(date) - 1
 
 
-def month_start(index: str) -> str:
+def month_start(index: ColumnOrName) -> Column:
     """Give the first day of the month that ``month_index`` numbered."""
-    return f"make_date(int({index} DIV 12), int({index} % 12) + 1, 1)"
+    year, month = quotient(index, 12), as_column(index) % 12 + 1
+    return F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
 
 
-def calendar_fields(date: str) -> list[str]:
+def calendar_fields(date: ColumnOrName) -> dict[str, Column]:
     """Give the ``year``, ``month`` and ``ym`` columns that describe a month."""
-    return [f"year({date}) AS year", f"month({date}) AS month", f"{period_text(date)} AS ym"]
+    return {"year": F.year(date), "month": F.month(date), "ym": period_text(date)}

@@ -1,12 +1,16 @@
 """Turning CSV headers and service field names into column names.
 
-Names turn up both in schemas and inside data, so each rule can be applied in Python and in SQL.
+Names turn up both in schemas and inside data, so each rule can be applied to a string and to a column.
 """
 
 import re
 from dataclasses import dataclass
 
-from wattmart.functions.text import WHITE_SPACE, replaced, stripped
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wattmart.functions.columns import ColumnOrName
+from wattmart.functions.text import WHITE_SPACE, stripped
 
 
 @dataclass(frozen=True)
@@ -21,12 +25,12 @@ class NameRule:
             name = re.sub(pattern, replacement, name)
         return name.lower()
 
-    def sql(self, name: str) -> str:
-        """Apply the rule to a SQL expression; ``(?U)`` gives Java's classes their Unicode meaning."""
-        name = stripped(name)
+    def of_column(self, names: ColumnOrName) -> Column:
+        """Apply the rule to a column; ``(?U)`` gives Java's character classes their Unicode meaning."""
+        names = stripped(names)
         for pattern, replacement in self.steps:
-            name = replaced(name, f"(?U){pattern}", replacement)
-        return f"lower({name})"
+            names = F.regexp_replace(names, f"(?U){pattern}", replacement)
+        return F.lower(names)
 
 
 # 'Facility Size (sq. ft.)' becomes 'facility_size_sq_ft'.

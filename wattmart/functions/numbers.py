@@ -9,56 +9,71 @@ feature    100000   null       null       1200
 =========  =======  =========  =========  =======
 """
 
-from wattmart.functions.sql import literal
-from wattmart.functions.text import WHITE_SPACE, matches, replaced, stripped
+from collections.abc import Callable
 
-# Spark's own cast would also take '5d', 'inf' and hexadecimal floats.
-_DECIMAL = "[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wattmart.functions.columns import ColumnOrName, as_column, double_literal
+from wattmart.functions.text import WHITE_SPACE, matches, stripped
+
+type NumberRule = Callable[[ColumnOrName], Column]
 
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
+# Spark's own cast would also take '5d', 'inf' and hexadecimal floats.
+_DECIMAL = "[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
+_DIGITS_AROUND_A_POINT = "[0-9]++[.]?+[0-9]*+"
+
 
-def finite(number: str) -> str:
+def finite(number: ColumnOrName) -> Column:
     """Turn NaN and both infinities into null; zero times an infinity is NaN."""
-    return f"nanvl(({number}) + 0D * ({number}), NULL)"
+    number = as_column(number)
+    return F.nanvl(number + 0.0 * number, F.lit(None))
 
 
-def plain_number(text: str) -> str:
+def plain_number(text: ColumnOrName) -> Column:
     """Read text that is nothing but an ASCII decimal, with an optional sign and exponent."""
     return _number(text, cleaned=text)
 
 
-def lenient_number(text: str) -> str:
+def lenient_number(text: ColumnOrName) -> Column:
     """Read what is left after deleting everything but digits, points and signs; used for feeds."""
-    return _number(text, cleaned=replaced(text, "[^0-9.+-]"))
+    return _number(text, cleaned=F.regexp_replace(text, "[^0-9.+-]", ""))
 
 
-def strict_number(text: str) -> str:
+def strict_number(text: ColumnOrName) -> Column:
     """Read a decimal after deleting commas and white space; used for the facility file."""
-    return _number(text, cleaned=replaced(text, f"[,{WHITE_SPACE}]"))
+    return _number(text, cleaned=F.regexp_replace(text, f"[,{WHITE_SPACE}]", ""))
 
 
-def feature_number(text: str) -> str:
+def feature_number(text: ColumnOrName) -> Column:
     """Read a decimal after stripping its ends and deleting commas; used for model features."""
-    return _number(text, cleaned=f"replace({stripped(text)}, ',')")
+    return _number(text, cleaned=F.replace(stripped(text), F.lit(",")))
 
 
-def whole_number(number: str, kind: str = "bigint") -> str:
+def whole_number(number: ColumnOrName, kind: str = "bigint") -> Column:
     """Take the nearest integer, a half going to the even one; null if it does not fit ``kind``."""
     # The cast alone would let 2 ** 63 through, because that equals the largest bigint as a double.
-    limit = literal(2.0 ** (INTEGER_BITS[kind] - 1))
-    return f"try_cast(nullif(rint({number}), {limit}) AS {kind})"
+    limit = F.lit(2.0 ** (INTEGER_BITS[kind] - 1))
+    return F.nullif(F.rint(number), limit).try_cast(kind)
+
+
+def quotient(dividend: ColumnOrName, divisor: int) -> Column:
+    """Divide integers exactly, dropping the remainder."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def clipped(number: str, low: float | None, high: float | None) -> str:
+def clipped(number: ColumnOrName, low: float | None, high: float | None) -> Column:
     """Keep a number within the bounds that are given; null stays null."""
-    return f"if({number} IS NULL, NULL, least(greatest({number}, {literal(low)}), {literal(high)}))"
+    return F.when(F.isnotnull(number), F.least(F.greatest(number, double_literal(low)), double_literal(high)))
 
 
-def _number(text: str, cleaned: str) -> str:
-    """Parse ``cleaned``, or ``text`` itself in the usual case that it is only digits around a point.
+def _number(text: ColumnOrName, cleaned: ColumnOrName) -> Column:
+    """Parse ``cleaned``, or ``text`` itself in the usual case that it needs no cleaning.
 
     What is no decimal is turned into NaN beforehand, because a failing cast throws an exception for every row.
     """
-    decimal_or_nan = replaced(cleaned, rf"(?s)^(?!{_DECIMAL}\z).*", "NaN")
-    return finite(f"double(if({matches(text, '[0-9]++[.]?+[0-9]*+')}, {text}, {decimal_or_nan}))")
+    decimal_or_nan = F.regexp_replace(cleaned, rf"(?s)^(?!{_DECIMAL}\z).*", "NaN")
+    decimal = F.when(matches(text, _DIGITS_AROUND_A_POINT), as_column(text)).otherwise(decimal_or_nan)
+    return finite(decimal.cast("double"))

@@ -2,7 +2,10 @@
 
 from collections.abc import Iterable
 
-from wattmart.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wattmart.functions.columns import ColumnOrName, any_of, as_column
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -15,54 +18,53 @@ WHITE_SPACE = (
 ACCESS_KEY_VALUE = r"(?<=[?&]api_key=)[^&]+"
 REDACTED = "REDACTED"
 
+_VISIBLE_ASCII = "[!-~]*+"
+
 
-def stripped(text: str) -> str:
+def stripped(text: ColumnOrName) -> Column:
     """Remove white space of every kind from both ends."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def empty_to_null(text: str) -> str:
+def empty_to_null(text: ColumnOrName) -> Column:
     """Read empty text as missing."""
-    return f"nullif({text}, '')"
+    return F.nullif(text, F.lit(""))
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """Remove plain spaces, but not tabs or line breaks, from both ends; null if nothing is left."""
-    return empty_to_null(f"trim({text})")
-
-
-def replaced(text: str, pattern: str, replacement: str = "") -> str:
-    """Replace every match of a regular expression."""
-    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+    return empty_to_null(F.trim(text))
 
 
-def matches(text: str, pattern: str) -> str:
+def matches(text: ColumnOrName, pattern: str) -> Column:
     """Test the whole text against a pattern; unlike with ``$``, a final line break does not pass."""
-    anchored = rf"^(?:{pattern})\z"
-    return f"({text} RLIKE {literal(anchored)})"
+    return F.rlike(text, F.lit(rf"^(?:{pattern})\z"))
 
 
-def is_state_code(text: str) -> str:
+def is_state_code(text: ColumnOrName) -> Column:
     """Test for exactly two ASCII letters; only the shape is checked."""
     return matches(text, "[A-Za-z]{2}")
 
 
-def state_number(code: str) -> str:
+def state_number(code: ColumnOrName) -> Column:
     """Number a two-letter code, in any case, by reading it in base 36; null for any other text."""
-    return f"if({is_state_code(code)}, bigint(conv({code}, 36, 10)), NULL)"
+    return F.when(is_state_code(code), F.conv(code, 36, 10).cast("bigint"))
 
 
-def contains_any(text: str, keywords: Iterable[str]) -> str:
+def contains_any(text: ColumnOrName, keywords: Iterable[str]) -> Column:
     """Test whether any keyword occurs in the text, also inside a word."""
-    return "(" + " OR ".join(f"contains({text}, {literal(keyword)})" for keyword in keywords) + ")"
+    return any_of(F.contains(text, F.lit(keyword)) for keyword in keywords)
 
 
-def row_hash(texts: Iterable[str]) -> str:
+def row_hash(texts: Iterable[ColumnOrName]) -> Column:
     """Fingerprint a record: SHA-256 of its stripped texts joined by ``|``, null counting as empty."""
-    parts = ", ".join(f"coalesce({stripped(f'string({text})')}, '')" for text in texts)
-    return f"sha2(concat_ws('|', {parts}), 256)"
+    parts = [F.coalesce(as_column(text).cast("string"), F.lit("")) for text in texts]
+    as_written = F.concat_ws("|", *parts)
+    # Stripping costs several times as much as hashing, so records without any white space skip it.
+    joined = F.when(matches(as_written, _VISIBLE_ASCII), as_written).otherwise(F.concat_ws("|", *map(stripped, parts)))
+    return F.sha2(joined, 256)
 
 
-def redacted(address: str) -> str:
+def redacted(address: ColumnOrName) -> Column:
     """Hide every access key in a request address."""
-    return replaced(address, ACCESS_KEY_VALUE, REDACTED)
+    return F.regexp_replace(address, ACCESS_KEY_VALUE, REDACTED)

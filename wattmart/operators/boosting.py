@@ -8,6 +8,7 @@ from typing import Protocol
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattmart.operators.encoding import Encoder
 from wattmart.operators.reshape import union_all
@@ -62,7 +63,7 @@ class _Untrained:
     n_trees = 0
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", "0D AS score")
+        return rows.withColumn("score", F.lit(0.0))
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,8 @@ class Booster:
 
     def fit(self, training: DataFrame, design: Design, seed: int, n_trees: int | None = None) -> Scorer:
         """Learn the encoding and the trees from ``training`` alone; given ``n_trees``, no row is held back."""
-        marked = training.selectExpr("*", f"{fold_of(design.key, _VALIDATION_PARTS, seed + 1)} = 0 AS _validates")
-        total, held_back = marked.selectExpr("count(*)", "count_if(_validates)").first()
+        marked = training.withColumn("_validates", fold_of(design.key, _VALIDATION_PARTS, seed + 1) == 0)
+        total, held_back = marked.agg(F.count("*"), F.count_if("_validates")).first()
         if not total:
             return _Untrained()
         regressor = GBTRegressor(
@@ -114,8 +115,8 @@ def cross_validate(rows: DataFrame, folds: int, fit: Callable[[DataFrame], Score
     """Score each row, by its ``fold`` column, with a model fitted on the other folds; also gives the models."""
 
     def leave_out(fold: int) -> tuple[DataFrame, Scorer]:
-        model = fit(rows.where(f"fold != {fold}"))
-        return model.score(rows.where(f"fold = {fold}")), model
+        model = fit(rows.where(rows.fold != fold))
+        return model.score(rows.where(rows.fold == fold)), model
 
     scored, models = zip(*concurrently(rows.sparkSession, *(partial(leave_out, fold) for fold in range(folds))))
     return union_all(scored), list(models)

@@ -7,19 +7,20 @@ Measuring never raises. It gives one row per check with ``target``, ``check_name
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wattmart.errors import QualityError
-from wattmart.functions.sql import literal, named, quote
-from wattmart.operators.reshape import union_all
+from wattmart.functions.columns import is_true, named, sum_of, sum_or_zero
+from wattmart.operators.reshape import aggregate_into_rows, union_all
 
 
 @dataclass(frozen=True)
 class Check:
-    """A SQL aggregate and the inclusive bounds within which it passes."""
+    """An aggregate and the inclusive bounds within which it passes."""
 
     name: str
-    figure: str
+    figure: Column
     low: float | None = None
     high: float | None = None
     column: str | None = None
@@ -27,54 +28,54 @@ class Check:
 
 def row_count(low: int, high: int | None = None) -> Check:
     """Expect a number of rows."""
-    return Check("rows", "count(*)", low, high)
+    return Check("rows", F.count("*"), low, high)
 
 
-def no_rows_where(name: str, condition: str, column: str | None = None) -> Check:
+def no_rows_where(name: str, condition: Column, column: str | None = None) -> Check:
     """Expect that no row meets a condition; a row for which it is null passes."""
-    return Check(name, f"count_if({condition})", high=0, column=column)
+    return Check(name, F.count_if(condition), high=0, column=column)
 
 
 def null_fraction(column: str, high: float) -> Check:
     """Limit the share of nulls, from 0 to 1; an empty table has none."""
-    return Check("null_fraction", _null_share(column, 1), high=high, column=column)
+    return Check("null_fraction", null_share(column), high=high, column=column)
 
 
 def null_percent(name: str, column: str, high: float) -> Check:
     """Limit the percentage of nulls; an empty table has none."""
-    return Check(name, _null_share(column, 100), high=high, column=column)
+    return Check(name, null_share(column, whole=100), high=high, column=column)
 
 
 def no_cells_outside(name: str, columns: Sequence[str], low: float, high: float | None = None) -> Check:
     """Expect every non-null cell of the columns to lie within inclusive bounds; None leaves the top open."""
-    bounds = f"{literal(low)} AND {literal(high)}"
-    figure = " + ".join(f"count_if({quote(column)} NOT BETWEEN {bounds})" for column in columns)
-    return Check(name, figure, high=0, column=",".join(columns))
+    outside = sum_of(F.count_if(~F.col(column).between(low, high)) for column in columns)
+    return Check(name, outside, high=0, column=",".join(columns))
+
+
+def null_share(column: str, whole: float = 1) -> Column:
+    """Aggregate a column into the part of ``whole`` that its nulls make up."""
+    return F.zeroifnull(F.try_divide(F.count_if(F.isnull(column)) * float(whole), F.count("*")))
 
 
 def measure(rows: DataFrame, target: str, checks: Iterable[Check]) -> DataFrame:
     """Evaluate checks on a table in one aggregate."""
-    results = ", ".join(
-        f"struct({literal(check.name)} AS check_name, string({literal(check.column)}) AS column_name, "
-        f"double({check.figure}) AS observed, double({literal(check.low)}) AS low, "
-        f"double({literal(check.high)}) AS high)"
-        for check in checks
-    )
-    return (
-        rows.selectExpr(f"array({results}) AS results")
-        .selectExpr(f"{literal(target)} AS target", "inline(results)")
-        .selectExpr("*", "(low IS NULL OR observed >= low) AND (high IS NULL OR observed <= high) AS passed")
+    results = aggregate_into_rows(
+        rows,
+        "target string, check_name string, column_name string, observed double, low double, high double",
+        [(target, check.name, check.column, check.figure, check.low, check.high) for check in checks],
     )
+    is_outside = (results.observed < results.low) | (results.observed > results.high)
+    return results.withColumn("passed", ~is_true(is_outside))
 
 
 def repeated_keys(rows: DataFrame, target: str, name: str, keys: Sequence[str]) -> DataFrame:
     """Count the keys that occur more than once; nulls are equal."""
-    return measure(rows.groupBy(*keys).count(), target, [no_rows_where(name, "count > 1", keys[0])])
+    return measure(rows.groupBy(*keys).count(), target, [no_rows_where(name, F.col("count") > 1, keys[0])])
 
 
 def surplus_rows(rows: DataFrame, target: str, name: str, keys: Sequence[str]) -> DataFrame:
     """Count the rows beyond the first of each key; nulls are equal."""
-    surplus = Check(name, "coalesce(sum(count - 1), 0)", high=0, column=keys[0])
+    surplus = Check(name, sum_or_zero(F.col("count") - 1), high=0, column=keys[0])
     return measure(rows.groupBy(*keys).count(), target, [surplus])
 
 
@@ -83,32 +84,32 @@ def dangling_keys(rows: DataFrame, target: str, name: str, parents: Mapping[str,
 
     All columns are checked in one scan and without a join, by counting uses and definitions per value.
     """
-    uses = ", ".join(f"{index}, {quote(column)}" for index, column in enumerate(parents))
-    used = rows.selectExpr(f"stack({len(parents)}, {uses}) AS (parent, value)", "1L AS uses")
+    used = rows.select(F.posexplode(F.array(*parents)).alias("parent", "value"), F.lit(False).alias("is_defined"))
     defined = (
-        parent.selectExpr(f"{index} AS parent", f"{quote(column)} AS value", "0L AS uses")
+        parent.select(*named(parent=F.lit(index), value=column, is_defined=F.lit(True)))
         for index, (column, parent) in enumerate(parents.items())
     )
-    values = union_all([used, *defined]).where("value IS NOT NULL").groupBy("parent", "value")
-    dangling = values.agg(*named(cells="if(min(uses) = 0, 0, sum(uses))"))
-    return measure(dangling, target, [Check(name, "coalesce(sum(cells), 0)", high=0, column=",".join(parents))])
+    dangling = (
+        union_all([used, *defined])
+        .dropna(subset="value")
+        .groupBy("parent", "value")
+        .agg(*named(cells=F.count("*"), is_defined=F.bool_or("is_defined")))
+        .where("NOT is_defined")
+    )
+    return measure(dangling, target, [Check(name, sum_or_zero("cells"), high=0, column=",".join(parents))])
 
 
 def within_variation(rows: DataFrame, target: str, entity: str, column: str) -> DataFrame:
     """Count the entities within which a column varies; it takes at least one to pass."""
-    spread = rows.groupBy(entity).agg(*named(varies=f"min({quote(column)}) < max({quote(column)})"))
-    return measure(spread, target, [Check("entities_with_variation", "count_if(varies)", low=1, column=column)])
+    spread = rows.groupBy(entity).agg((F.min(column) < F.max(column)).alias("varies"))
+    return measure(spread, target, [Check("entities_with_variation", F.count_if("varies"), low=1, column=column)])
 
 
 def enforce(results: DataFrame) -> None:
     """Fail with the name and figure of every check that did not pass."""
-    failures = [
-        f"{row.target}.{row.check_name}{f' ({row.column_name})' if row.column_name else ''} = {row.observed:g}"
-        for row in results.where("NOT passed").collect()
-    ]
+    failures = []
+    for row in results.where("NOT passed").collect():
+        column = f" ({row.column_name})" if row.column_name else ""
+        failures.append(f"{row.target}.{row.check_name}{column} = {row.observed:g}")
     if failures:
         raise QualityError("failed checks: " + "; ".join(sorted(failures)))
-
-
-def _null_share(column: str, whole: int) -> str:
-    return f"coalesce(try_divide({whole}D * count_if({quote(column)} IS NULL), count(*)), 0)"

@@ -1,15 +1,16 @@
 """Fitting a source's columns to a table's schema."""
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.errors import MissingColumnsError
+from wattmart.functions.columns import ColumnOrName, as_column, first_match, null_of
 from wattmart.functions.names import normalize_field
-from wattmart.functions.numbers import INTEGER_BITS, strict_number, whole_number
-from wattmart.functions.sql import Columns, literal, quote
+from wattmart.functions.numbers import INTEGER_BITS, NumberRule, strict_number, whole_number
 from wattmart.functions.text import empty_to_null
+from wattmart.schema import Columns, columns_of, quoted
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], name: str) -> DataFrame:
@@ -24,7 +25,7 @@ def require_columns(rows: DataFrame, required: Iterable[str], name: str) -> Data
 def select_existing(rows: DataFrame, wanted: Iterable[str]) -> DataFrame:
     """Keep the wanted columns that exist, in the wanted order."""
     present = set(rows.columns)
-    return rows.selectExpr(*(quote(column) for column in wanted if column in present))
+    return rows.select(*(quoted(column) for column in wanted if column in present))
 
 
 def rename_to_targets(rows: DataFrame, targets: Collection[str], aliases: Mapping[str, str]) -> DataFrame:
@@ -46,46 +47,39 @@ def rename_to_targets(rows: DataFrame, targets: Collection[str], aliases: Mappin
     return rows.toDF(*names)
 
 
-def target_of(normalized: str, targets: Collection[str], aliases: Mapping[str, str]) -> Column:
+def target_of(normalized: ColumnOrName, targets: Collection[str], aliases: Mapping[str, str]) -> Column:
     """Apply the matching of ``rename_to_targets`` to a column that holds normalized names."""
-    known = literal(list(targets))
-    spellings = [normalized, f"replace({normalized}, '_')"]
-    choices = [f"WHEN array_contains({known}, {spelling}) THEN {spelling}" for spelling in spellings]
-    choices += [f"WHEN {normalized} = {literal(name)} THEN {literal(alias)}" for name, alias in aliases.items()]
-    return F.expr(f"CASE {' '.join(choices)} END")
+    name = as_column(normalized)
+    spelled = [(spelling.isin(*targets), spelling) for spelling in (name, F.replace(name, F.lit("_")))]
+    return first_match([*spelled, *((name == alias, target) for alias, target in aliases.items())])
 
 
 def without_empty_text(rows: DataFrame) -> DataFrame:
     """Read empty text as null in every column."""
-    return rows.selectExpr(
-        *(f"{empty_to_null(quote(n))} AS {quote(n)}" if kind == "string" else quote(n) for n, kind in rows.dtypes)
-    )
+    return rows.withColumns({name: empty_to_null(quoted(name)) for name in columns_of(rows, "string")})
 
 
-def conform(rows: DataFrame, columns: Columns, parse_number: Callable[[str], str] = strict_number) -> DataFrame:
+def conform(rows: DataFrame, columns: Columns, parse_number: NumberRule = strict_number) -> DataFrame:
     """Select exactly ``columns``: absent ones are null, and text is parsed where a number is wanted."""
     kinds = dict(rows.dtypes)
 
-    def converted(name: str, kind: str) -> str:
-        if name not in kinds:
-            return "NULL"
-        value = quote(name)
+    def converted(name: str, kind: str) -> Column:
+        value = F.col(quoted(name))
         if kinds[name] == "string" and (kind in INTEGER_BITS or kind.startswith(("double", "float", "decimal"))):
             value = parse_number(value)
         if kind in INTEGER_BITS and kinds[name] not in INTEGER_BITS:
             return whole_number(value, kind)
-        return value
+        return value.try_cast(kind)
 
-    return rows.selectExpr(
-        *(f"try_cast({converted(name, kind)} AS {kind}) AS {quote(name)}" for name, kind in columns.items())
-    )
+    conversions = {name: converted(name, kind) for name, kind in columns.items() if kinds.get(name, kind) != kind}
+    return add_missing_columns(rows.withColumns(conversions), columns).select(*map(quoted, columns))
 
 
 def add_missing_columns(rows: DataFrame, columns: Columns) -> DataFrame:
     """Bring an older table up to ``columns`` by adding the ones it lacks as nulls."""
     present = set(rows.columns)
-    added = (f"CAST(NULL AS {kind}) AS {quote(name)}" for name, kind in columns.items() if name not in present)
-    return rows.selectExpr("*", *added)
+    added = {name: null_of(kind) for name, kind in columns.items() if name not in present}
+    return rows.withColumns(added) if added else rows
 
 
 def schema_drift(rows: DataFrame, columns: Columns) -> dict[str, list[str]]:

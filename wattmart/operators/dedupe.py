@@ -1,20 +1,34 @@
 """Choosing one row per key.
 
-Both operators here keep only each key's best row of every input split before they shuffle, so a key that
-holds a large part of the rows sends one row per split to its reducer.
+Everything here keeps only each key's best row of every input split before it shuffles, so a key that holds a
+large part of the rows sends one row per split to its reducer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import functions as F
 
-from wattmart.functions.sql import listed, named
+from wattmart.functions.columns import ColumnOrName, named, sum_or_zero
 
+# Given rows and their key columns, leaves one row per key.
+type Reconcile = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-def best_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Keep each key's first row under a SQL ordering such as ``record_no DESC``; null keys are equal."""
-    place = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order}) AS _place"
-    return rows.selectExpr("*", place).where("_place = 1").drop("_place")
+
+def best_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """Keep each key's first row in the given order; null keys are equal."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def greatest_wins(version: str) -> Reconcile:
+    """Make the rule that the row with the greatest ``version`` stays; a null version loses to any other."""
+    return lambda rows, keys: best_per_key(rows, keys, F.desc_nulls_last(version))
+
+
+def lowest_wins(version: str) -> Reconcile:
+    """Make the rule that the row with the lowest ``version`` stays; a null version loses to any other."""
+    return lambda rows, keys: best_per_key(rows, keys, F.asc_nulls_last(version))
 
 
 class RecordTally:
@@ -24,33 +38,31 @@ class RecordTally:
     Stored rows can be mixed in with both null; they compete for their key but are not counted.
     """
 
-    def __init__(self, keys: Sequence[str], version: str) -> None:
-        self._keys = list(keys)
+    def __init__(self, version: str) -> None:
         self._version = version
         self._observation = Observation()
 
-    def winners(self, records: DataFrame) -> DataFrame:
+    def winners(self, records: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep the valid row with the greatest version per key; a null version loses to any other."""
-        bookkeeping = {*self._keys, self._version, "is_valid", "spelling"}
-        fields = [self._version, *(name for name in records.columns if name not in bookkeeping)]
+        bookkeeping = {*keys, self._version, "is_valid", "spelling"}
+        values = [name for name in records.columns if name not in bookkeeping]
         per_key = (
             records.fillna({"is_valid": True})
-            .groupBy(*self._keys, "is_valid")
+            .groupBy(*keys, "is_valid")
             .agg(
-                *named(
-                    newest=f"max(struct({listed(fields)}))",
-                    received="count(spelling)",
-                    respelled="min(spelling) != max(spelling)",
-                )
+                F.max(F.struct(self._version, *values)).alias("newest"),
+                F.count("spelling").alias("received"),
+                (F.min("spelling") != F.max("spelling")).alias("is_respelled"),
             )
         )
+        is_valid, received = per_key.is_valid, per_key.received
         counts = named(
-            records="coalesce(sum(received), 0)",
-            invalid_records="coalesce(sum(if(is_valid, 0, received)), 0)",
-            superseded_records="coalesce(sum(if(is_valid, greatest(received - 1, 0), 0)), 0)",
-            colliding_keys="count(if(is_valid AND respelled, 1, NULL))",
+            records=sum_or_zero(received),
+            invalid_records=sum_or_zero(F.when(~is_valid, received)),
+            superseded_records=sum_or_zero(F.when(is_valid & (received > 0), received - 1)),
+            colliding_keys=F.count(F.when(is_valid & per_key.is_respelled, True)),
         )
-        return per_key.observe(self._observation, *counts).where("is_valid").select(*self._keys, "newest.*")
+        return per_key.observe(self._observation, *counts).where("is_valid").select(*keys, "newest.*")
 
     def counts(self) -> dict[str, int]:
         """Give the counts, once an action has run on the winners.

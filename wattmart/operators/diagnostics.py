@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from wattmart.functions.columns import double_literal, named
 from wattmart.functions.distributions import normal_quantile
 from wattmart.functions.numbers import clipped
-from wattmart.functions.sql import literal, named, quote
 from wattmart.operators.numbering import number_rows
 from wattmart.operators.reshape import union_all
 
@@ -16,43 +17,40 @@ NEGLIGIBLE_STD = 1e-6
 _NORMAL_95 = 1.959964
 
 
-def histogram(rows: DataFrame, column: str, bins: int, **figures: str) -> DataFrame:
+def histogram(rows: DataFrame, column: str, bins: int, **figures: Column) -> DataFrame:
     """Count a column in equal-width bins over its range; empty bins stay and the last includes its upper edge.
 
-    ``figures`` are further SQL aggregates to take of each bin's rows.
+    ``figures`` are further aggregates to take of each bin's rows.
     """
-    value = quote(column)
-    low, high = rows.selectExpr(f"coalesce(min({value}), 0D)", f"coalesce(max({value}), 0D)").first()
+    low, high = (float(end or 0) for end in rows.agg(F.min(column), F.max(column)).first())
     if low == high:
         low, high = low - 0.5, high + 0.5
 
-    def edge(number: str) -> str:
-        return f"if({number} = {bins}, {literal(high)}, {literal(low)} + {number} * {literal((high - low) / bins)})"
+    def edge(number: Column) -> Column:
+        return F.when(number == bins, high).otherwise(low + number * ((high - low) / bins))
 
-    bin_no = f"int(least(width_bucket({value}, {literal(low)}, {literal(high)}, {bins}), {bins})) AS bin_no"
-    empty_bins = rows.sparkSession.range(1, bins + 1, numPartitions=1).selectExpr("int(id) AS bin_no")
-    return (
-        union_all([rows.where(f"{value} IS NOT NULL").selectExpr("*", bin_no), empty_bins])
-        .groupBy("bin_no")
-        .agg(*named(n_rows=f"count({value})", **figures))
-        .selectExpr("bin_no", f"{edge('(bin_no - 1)')} AS bin_low", f"{edge('bin_no')} AS bin_high", "n_rows", *figures)
+    bin_no = F.least(F.width_bucket(column, F.lit(low), F.lit(high), bins), F.lit(bins))
+    empty_bins = rows.sparkSession.range(1, bins + 1, numPartitions=1).toDF("bin_no")
+    counted = (
+        union_all([rows.where(F.isnotnull(column)).withColumn("bin_no", bin_no), empty_bins])
+        .groupBy(F.col("bin_no").cast("int").alias("bin_no"))
+        .agg(*named(n_rows=F.count(column), **figures))
     )
+    edges = named(bin_low=edge(counted.bin_no - 1), bin_high=edge(counted.bin_no))
+    return counted.select("bin_no", *edges, "n_rows", *figures)
 
 
 def normal_quantile_points(rows: DataFrame, column: str, unique_key: Sequence[str]) -> DataFrame:
     """Pair each sorted value with the normal quantile of its Filliben (1975) position, and fit a line to them."""
     ranked, n = number_rows(rows.select(column, *unique_key), [column, *unique_key], "rank_no")
-    top = 0.5 ** (1 / max(n, 1))
-    position = f"""
-        CASE rank_no WHEN {n} THEN {literal(top)} WHEN 1 THEN {literal(1 - top)}
-        ELSE (rank_no - 0.3175D) / {literal(n + 0.365)} END"""
-    value = quote(column)
-    points = ranked.selectExpr("rank_no", value, f"{position} AS position").selectExpr(
-        "rank_no", value, f"{normal_quantile('position')} AS normal_quantile"
+    rank, top = ranked.rank_no, 0.5 ** (1 / max(n, 1))
+    position = F.when(rank == n, top).when(rank == 1, 1 - top).otherwise((rank - 0.3175) / (n + 0.365))
+    points = ranked.withColumn("_position", position).select(
+        "rank_no", column, normal_quantile("_position").alias("normal_quantile")
     )
-    line = points.selectExpr(f"regr_intercept({value}, normal_quantile)", f"regr_slope({value}, normal_quantile)")
-    intercept, slope = line.first()
-    return points.selectExpr("*", f"{literal(intercept)} + {literal(slope)} * normal_quantile AS line_value")
+    line = points.agg(F.regr_intercept(column, "normal_quantile"), F.regr_slope(column, "normal_quantile"))
+    intercept, slope = map(double_literal, line.first())
+    return points.withColumn("line_value", intercept + slope * points.normal_quantile)
 
 
 def autocorrelation(by_period: DataFrame, time: str, columns: Sequence[str], max_lag: int) -> DataFrame:
@@ -61,51 +59,41 @@ def autocorrelation(by_period: DataFrame, time: str, columns: Sequence[str], max
     ``by_period`` has one row per period, so a series is no longer than the calendar. Gaps are ignored, and
     fewer than three periods give no rows.
     """
-    series = (
-        by_period.unpivot([time], list(columns), "series", "value")
-        .groupBy("series")
-        .agg(
-            *named(
-                values=f"sort_array(collect_list(struct({quote(time)}, value))).value",
-                n="int(count(*))",
-                mean="avg(value)",
-                variance="var_pop(value)",
-            )
-        )
-        .where("n >= 3")
+    whole_series = Window.partitionBy("series")
+    in_order = whole_series.orderBy(time)
+    centred = by_period.unpivot([time], list(columns), "series", "value").withColumns(
+        {
+            "n": F.count("*").over(whole_series),
+            "variance": F.var_pop("value").over(whole_series),
+            "deviation": F.col("value") - F.avg("value").over(whole_series),
+        }
     )
-    products = "aggregate(sequence(k, n - 1), 0D, (total, t) -> total + (values[t] - mean) * (values[t - k] - mean))"
-    acf = f"if(sqrt(variance) > {literal(NEGLIGIBLE_STD)}, {products} / (n * variance), NULL)"
-    earlier = "aggregate(slice(acfs, 1, place), 0D, (total, r) -> total + r * r)"
-    return (
-        series.selectExpr("series", "n", f"transform(sequence(1, least({max_lag}, n - 1)), k -> {acf}) AS acfs")
-        .selectExpr("*", "posexplode(acfs) AS (place, acf)")
-        .selectExpr(
-            "series",
-            "place + 1 AS lag_no",
-            "acf",
-            f"if(acf IS NULL, NULL, {literal(_NORMAL_95)} * sqrt((1 + 2 * {earlier}) / n)) AS band",
-        )
+    earlier = F.array(*(F.lag("deviation", lag).over(in_order) for lag in range(1, max_lag + 1)))
+    n, variance = F.col("n"), F.col("variance")
+    acf = F.try_divide(F.sum(F.col("deviation") * F.col("lagged")), n * variance)
+    by_lag = (
+        centred.withColumn("earlier", earlier)
+        .select("*", F.posexplode("earlier").alias("place", "lagged"))
+        .withColumn("lag_no", F.col("place") + 1)
+        .where("n >= 3 AND lag_no < n")
+        .groupBy("series", "lag_no", "n", "variance")
+        .agg(F.when(F.sqrt(variance) > NEGLIGIBLE_STD, acf).alias("acf"))
     )
+    smaller_lags = whole_series.orderBy("lag_no").rowsBetween(Window.unboundedPreceding, -1)
+    squares = F.zeroifnull(F.sum(F.col("acf") ** 2).over(smaller_lags))
+    band = F.when(F.isnotnull("acf"), _NORMAL_95 * F.sqrt((1 + 2 * squares) / n))
+    return by_lag.select("series", "lag_no", "acf", band.alias("band"))
 
 
-def entity_lag_correlation(rows: DataFrame, entity: str, time: str, column: str) -> DataFrame:
+def entity_lag_correlation(rows: DataFrame, entity: str, time: str, column: str, **figures: Column) -> DataFrame:
     """Correlate, per entity, each value with that of the entity's previous row, even across a gap.
 
-    ``lag1_corr`` is null with fewer than three pairs or if either side is constant.
+    ``lag1_corr`` is null with fewer than three pairs or if either side is constant. ``figures`` are further
+    aggregates to take of each entity's rows.
     """
-    before = f"lag({quote(column)}) OVER (PARTITION BY {quote(entity)} ORDER BY {quote(time)})"
-    pairs = rows.selectExpr(quote(entity), f"{quote(column)} AS value", f"{before} AS earlier").selectExpr(
-        "*", "if(earlier IS NULL, NULL, value) AS later"
-    )
-    moments = pairs.groupBy(entity).agg(
-        *named(
-            n_pairs="count(later)",
-            covariance="covar_pop(earlier, later)",
-            std_earlier="stddev_pop(earlier)",
-            std_later="stddev_pop(later)",
-        )
-    )
-    is_defined = f"n_pairs >= 3 AND least(std_earlier, std_later) > {literal(NEGLIGIBLE_STD)}"
-    correlation = clipped("try_divide(covariance, std_earlier * std_later)", -1.0, 1.0)
-    return moments.selectExpr(quote(entity), "n_pairs", f"if({is_defined}, {correlation}, NULL) AS lag1_corr")
+    pairs = rows.withColumn("_earlier", F.lag(column).over(Window.partitionBy(entity).orderBy(time)))
+    pairs = pairs.withColumn("_later", F.when(F.isnotnull("_earlier"), F.col(column)))
+    n_pairs, std_earlier, std_later = F.count("_later"), F.stddev_pop("_earlier"), F.stddev_pop("_later")
+    is_defined = (n_pairs >= 3) & (F.least(std_earlier, std_later) > NEGLIGIBLE_STD)
+    correlation = clipped(F.try_divide(F.covar_pop("_earlier", "_later"), std_earlier * std_later), -1, 1)
+    return pairs.groupBy(entity).agg(*named(n_pairs=n_pairs, lag1_corr=F.when(is_defined, correlation), **figures))

@@ -1,6 +1,6 @@
 """Turning numeric and categorical columns into a ``features`` vector, learning only from training rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Protocol
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, TargetEncoder, VectorAssembler
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.errors import ModelError
-from wattmart.functions.sql import literal, quote
 from wattmart.operators.quantiles import summarize
+from wattmart.runtime import concurrently, local_frame
 
 # A model holds every category of a column, so a column with more than this is refused before they are gathered.
 MAX_CATEGORIES = 100_000
@@ -37,34 +37,41 @@ class IndicatorEncoder:
     """
 
     def __init__(self, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str) -> None:
-        summaries = summarize(training, {name: quote(name) for name in numeric}, [0.5])
+        summaries, self._indexer = concurrently(
+            training.sparkSession,
+            lambda: summarize(training, {name: name for name in numeric}, [0.5]),
+            lambda: _index_categories(training, categorical),
+        )
         self._medians = {name: summary.quantiles[0] for name, summary in summaries.items() if summary.n}
-        self._indexer = _index_categories(training, categorical)
         seen = {name: values for name, values in zip(categorical, self._indexer.labelsArray) if values}
         self._categorical = list(seen)
         self.feature_names = [*self._medians, *(f"{name}={value}" for name in seen for value in seen[name])]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` column, whose slots are ``feature_names``."""
-        filled = (f"coalesce({quote(n)}, {literal(m)}) AS {quote(f'_filled_{n}')}" for n, m in self._medians.items())
-        encoded = self._indexer.transform(rows.selectExpr("*", *filled))
+        filled = {f"_filled_{name}": F.coalesce(name, F.lit(median)) for name, median in self._medians.items()}
+        encoded = self._indexer.transform(rows.withColumns(filled))
         indicators = _prefixed("_indicators_", self._categorical)
         if indicators:
             # The last index is that of unseen categories, so dropping it leaves them all zero.
             one_hot = OneHotEncoder(inputCols=_prefixed("_index_", self._categorical), outputCols=indicators)
             encoded = one_hot.fit(encoded).transform(encoded)
-        return _assembled(encoded, _prefixed("_filled_", self._medians) + indicators, rows.columns)
+        return _assembled(encoded, [*filled, *indicators], rows.columns)
 
     def entries(self, encoded: DataFrame, key: str) -> DataFrame:
         """List each vector as ``feature`` and ``feature_value`` rows, leaving out indicators that are 0."""
-        numbers = literal(list(range(len(self._medians))))
-        slots = "coalesce(vector.indices, transform(vector.values, (value, slot) -> slot))"
+        vector = F.unwrap_udt("features")
+        # A dense vector has no indices, and a sparse one leaves out the numbers that are 0.
+        slots = F.coalesce(vector["indices"], F.transform(vector["values"], lambda _, slot: slot))
+        filled = F.map_filter(F.map_from_arrays(slots, vector["values"]), lambda _, value: value != 0)
+        numeric_slots = F.lit(list(range(len(self._medians)))).cast("array<int>")
+        # At most MAX_CATEGORIES names for each column.
+        names = local_frame(encoded.sparkSession, enumerate(self.feature_names), "slot int, feature string")
         return (
-            encoded.select(key, F.unwrap_udt("features").alias("vector"))
-            .selectExpr(quote(key), f"map_filter(map_from_arrays({slots}, vector.values), (k, v) -> v != 0) AS filled")
-            .selectExpr("*", f"explode(array_union(CAST({numbers} AS array<int>), map_keys(filled))) AS slot")
-            .withColumn("names", F.lit(self.feature_names).cast("array<string>"))
-            .selectExpr(quote(key), "names[slot] AS feature", "coalesce(filled[slot], 0) AS feature_value")
+            encoded.select(key, filled.alias("filled"))
+            .withColumn("slot", F.explode(F.array_union(numeric_slots, F.map_keys("filled"))))
+            .join(F.broadcast(names), "slot")
+            .select(key, "feature", F.zeroifnull(F.try_element_at("filled", "slot")).alias("feature_value"))
         )
 
 
@@ -89,18 +96,17 @@ class MeanLabelEncoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` column."""
-        inputs = [*self._numeric, *self._means]
-        filled = (f"coalesce({quote(n)}, {literal(_MISSING)}) AS {quote(f'_filled_{n}')}" for n in inputs)
-        encoded = self._targets.transform(self._indexer.transform(rows)).selectExpr("*", *filled)
-        return _assembled(encoded, _prefixed("_filled_", inputs), rows.columns)
+        filled = {f"_filled_{name}": F.coalesce(name, F.lit(_MISSING)) for name in (*self._numeric, *self._means)}
+        encoded = self._targets.transform(self._indexer.transform(rows)).withColumns(filled)
+        return _assembled(encoded, list(filled), rows.columns)
 
 
-def _prefixed(prefix: str, names: Sequence[str]) -> list[str]:
+def _prefixed(prefix: str, names: Iterable[str]) -> list[str]:
     return [prefix + name for name in names]
 
 
 def _index_categories(training: DataFrame, categorical: Sequence[str]) -> StringIndexerModel:
-    sizes = training.selectExpr(*(f"approx_count_distinct({quote(name)})" for name in categorical)).first()
+    sizes = training.agg(*map(F.approx_count_distinct, categorical)).first()
     if free_text := [name for name, size in zip(categorical, sizes) if size > MAX_CATEGORIES]:
         raise ModelError(f"more than {MAX_CATEGORIES:,} different values are not categories: {', '.join(free_text)}")
     return StringIndexer(

@@ -51,14 +51,20 @@ class Block:
         return np.bincount(cells, minlength=len(self.sizes) * self.n_periods).reshape(-1, self.n_periods).astype(float)
 
 
+def arranged_by_entity(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each entity, which is the first column, next to one another in one partition."""
+    return rows.repartition(rows[0]).sortWithinPartitions(rows[0])
+
+
 def sum_over_entities(
     rows: DataFrame, periods: Sequence, summarize: Callable[[Block], dict[str, np.ndarray]]
 ) -> dict[str, np.ndarray]:
     """Add up the arrays that ``summarize`` makes of each block.
 
-    The columns of ``rows`` are the entity, the period, which must be one of ``periods``, and then doubles.
+    ``rows`` must have been ``arranged_by_entity``. Their columns are the entity, the period, which is one of
+    ``periods``, and then doubles.
     """
-    entity, _, *variables = rows.columns
+    variables = rows.columns[2:]
     known_periods = pa.array(periods)
 
     def block(batch: pa.Table, starts: np.ndarray) -> Block:
@@ -73,9 +79,9 @@ def sum_over_entities(
         slots = np.flatnonzero(total)
         yield pa.record_batch({"slot": slots, "amount": total[slots]})
 
-    parts = rows.repartition(entity).sortWithinPartitions(entity).mapInArrow(task, "slot bigint, amount double")
-    sums = parts.groupBy("slot").sum("amount").toArrow()
+    sums = rows.mapInArrow(task, "slot bigint, amount double").groupBy("slot").sum("amount").toArrow()
 
+    # Summarising a single row of zeros tells how the flat sums divide into arrays.
     one_row = Block(np.zeros(1, int), np.zeros(1, int), np.zeros((1, len(variables))), len(periods))
     shapes = {name: np.shape(part) for name, part in summarize(one_row).items()}
     ends = np.cumsum([int(np.prod(shape)) for shape in shapes.values()])

@@ -5,17 +5,17 @@ Wansbeek and Kapteyn (1989), variables are demeaned by entity, which leaves a li
 effects with one equation per period. Two passes over the panel set it up, however many entities there are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmart.errors import ModelError
-from wattmart.functions.sql import literal, named, quote
-from wattmart.operators.entity_blocks import Block, sum_over_entities
-from wattmart.runtime import local_frame
+from wattmart.functions.columns import named, sum_of
+from wattmart.operators.entity_blocks import Block, arranged_by_entity, sum_over_entities
+from wattmart.runtime import checkpointed, local_frame
 
 # A variable is absorbed when the effects leave at most this part of its sum of squares.
 ABSORBED_SHARE = 1e-10
@@ -84,17 +84,13 @@ class TwoWayEffects:
         return is_singular(self.remaining[np.ix_(places, places)])
 
     def centred(self) -> DataFrame:
-        """Give the entity, the period and each variable less its overall mean."""
+        """Give the entity, the period and each variable less its overall mean, arranged by entity."""
         return _centred(self.panel, self.variables, self.means)
 
-    def combination(self, weights: np.ndarray) -> str:
-        """Spell a weighted sum of the centred variables."""
-        terms = [
-            f"{literal(float(weight))} * ({quote(name)} - {literal(float(mean))})"
-            for name, mean, weight in zip(self.variables, self.means, weights)
-            if weight
-        ]
-        return f"({' + '.join(terms) or '0D'})"
+    def combination(self, weights: np.ndarray) -> Column:
+        """Give a weighted sum of the centred variables."""
+        terms = zip(self.variables, self.means.tolist(), weights.tolist())
+        return sum_of((F.col(name) - mean) * weight for name, mean, weight in terms if weight)
 
     def net_of_effects(self, combinations: Mapping[str, np.ndarray]) -> DataFrame:
         """Add to the panel, under new names, what the effects leave of weighted sums of the variables."""
@@ -105,21 +101,17 @@ class TwoWayEffects:
             ([period, *shift] for period, shift in zip(self.periods, shifts)),
             {time: dict(rows.dtypes)[time], **dict.fromkeys(combinations, "double")},
         )
-        kept = [quote(name) for name in rows.columns]
-        shifted = (f"{self.combination(w)} - {quote(name)} AS {quote(name)}" for name, w in combinations.items())
-        demeaned = (
-            f"{name} - avg({name}) OVER (PARTITION BY {quote(entity)}) AS {name}" for name in map(quote, combinations)
-        )
+        shifted = {name: self.combination(weights) - F.col(name) for name, weights in combinations.items()}
+        demeaned = {name: F.col(name) - F.avg(name).over(Window.partitionBy(entity)) for name in combinations}
         # One row per period, so its size follows the calendar.
-        return rows.join(F.broadcast(by_period), time).selectExpr(*kept, *shifted).selectExpr(*kept, *demeaned)
+        return rows.join(F.broadcast(by_period), time).withColumns(shifted).withColumns(demeaned)
 
     def absorbed(self) -> DataFrame:
         """Give every variable with both effects removed and its overall mean added back."""
-        net = self.net_of_effects({f"_net_{i}": unit for i, unit in enumerate(np.eye(len(self.variables)))})
-        restored = (
-            f"_net_{i} + {literal(float(self.means[i]))} AS {quote(name)}" for i, name in enumerate(self.variables)
-        )
-        return net.selectExpr(quote(self.panel.entity), quote(self.panel.time), *restored)
+        units = np.eye(len(self.variables))
+        net = self.net_of_effects({f"_net_{name}": unit for name, unit in zip(self.variables, units)})
+        restored = {name: F.col(f"_net_{name}") + mean for name, mean in zip(self.variables, self.means.tolist())}
+        return net.select(self.panel.entity, self.panel.time, *named(**restored))
 
 
 def estimate_effects(
@@ -127,11 +119,11 @@ def estimate_effects(
 ) -> TwoWayEffects | None:
     """Fit entity and period effects to finite, non-null variables; gives None if the panel is empty."""
 
-    def each(function: str) -> str:
-        return f"array({', '.join(f'{function}(double({quote(name)}))' for name in variables)})"
+    def each(aggregate: Callable[[Column], Column]) -> Column:
+        return F.array(*map(aggregate, numbers))
 
-    figures = named(size="count(*)", sums=each("sum"), lows=each("min"), highs=each("max"))
-    by_period = sorted(panel.rows.groupBy(panel.time).agg(*figures).collect())
+    numbers = [panel.rows[name].cast("double") for name in variables]
+    by_period = sorted(panel.rows.groupBy(panel.time).agg(F.count("*"), *map(each, (F.sum, F.min, F.max))).collect())
     if not by_period:
         return None
     periods = [row[0] for row in by_period]
@@ -186,8 +178,8 @@ def is_singular(matrix: np.ndarray) -> bool:
 
 
 def _centred(panel: Panel, variables: Sequence[str], means: np.ndarray) -> DataFrame:
-    values = (f"{quote(name)} - {literal(float(mean))} AS {quote(name)}" for name, mean in zip(variables, means))
-    return panel.rows.selectExpr(quote(panel.entity), quote(panel.time), *values)
+    values = {name: panel.rows[name] - mean for name, mean in zip(variables, means.tolist())}
+    return arranged_by_entity(panel.rows.withColumns(values).select(panel.entity, panel.time, *variables))
 
 
 def _solve_directly(overlap: np.ndarray, sizes: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -205,8 +197,8 @@ def _solve_directly(overlap: np.ndarray, sizes: np.ndarray, targets: np.ndarray)
 def _solve_iteratively(
     centred: DataFrame, periods: list, sizes: np.ndarray, targets: np.ndarray, squares: np.ndarray
 ) -> np.ndarray:
-    """Solve the same system by preconditioned conjugate gradients, with one pass over the panel per step."""
-    cells = centred.select(*centred.columns[:3])
+    """Solve the same system by preconditioned conjugate gradients; the panel is shuffled once and read per step."""
+    cells = checkpointed(centred.select(*centred.columns[:3]))
 
     def times_system(direction: np.ndarray) -> np.ndarray:
         def product(block: Block) -> dict[str, np.ndarray]:

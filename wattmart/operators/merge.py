@@ -5,50 +5,57 @@ Keys are expected to be filled and unique on each side, so none of these joins c
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.functions.sql import quote
+from wattmart.functions.columns import all_of, is_true
 from wattmart.operators.numbering import number_rows
 from wattmart.runtime import broadcast_if_small, concurrently
+from wattmart.schema import quoted
+
+
+def old(name: str) -> Column:
+    """Refer to a stored column in the rules of ``upsert``."""
+    return F.col(f"old.{quoted(name)}")
+
+
+def new(name: str) -> Column:
+    """Refer to an incoming column in the rules of ``upsert``."""
+    return F.col(f"new.{quoted(name)}")
 
 
 def upsert(
     stored: DataFrame,
     incoming: DataFrame,
     keys: Sequence[str],
-    assign: Mapping[str, str] | None = None,
-    only_if: str = "true",
+    assign: Mapping[str, Column] | None = None,
+    only_if: Column | bool = True,
 ) -> DataFrame:
     """Insert unseen keys and overwrite matched rows, even with nulls; other stored rows stay.
 
     ``assign`` gives other rules for single columns of a matched row, and ``only_if`` limits which matched
-    rows change. Both are SQL over ``old.<column>`` and ``new.<column>``. Columns that ``incoming`` lacks
-    keep their stored values.
+    rows change. Both are written with ``old`` and ``new``. Columns that ``incoming`` lacks keep their stored values.
     """
-    arriving = set(incoming.columns)
+    rules, arriving = assign or {}, set(incoming.columns)
+    is_stored = old("_is_there").isNotNull()
+    is_written = ~is_stored | (new("_is_there") & only_if)
 
-    def merged(name: str) -> str:
-        old, new = f"old.{quote(name)}", f"new.{quote(name)}"
+    def merged(name: str) -> Column:
         if name not in arriving:
-            return old
-        if assign and name in assign:
-            new = f"if(old._there, {assign[name]}, {new})"
-        return f"if(_is_written, {new}, {old}) AS {quote(name)}"
-
-    old = stored.selectExpr("*", "true AS _there").alias("old")
-    new = incoming.selectExpr("*", "true AS _there").alias("new")
-    same_key = " AND ".join(f"old.{quote(key)} = new.{quote(key)}" for key in keys)
-    return (
-        old.join(new, F.expr(same_key), "full")
-        .selectExpr("*", f"old._there IS NULL OR (new._there AND ({only_if})) AS _is_written")
-        .selectExpr(*map(merged, stored.columns))
-    )
+            return old(name)
+        value = F.when(is_stored, rules[name]).otherwise(new(name)) if name in rules else new(name)
+        return F.when(is_written, value).otherwise(old(name))
+
+    def marked(rows: DataFrame, side: str) -> DataFrame:
+        return rows.withColumn("_is_there", F.lit(True)).alias(side)
+
+    pairs = marked(stored, "old").join(marked(incoming, "new"), all_of(old(key) == new(key) for key in keys), "full")
+    return pairs.select(*map(merged, stored.columns)).toDF(*stored.columns)
 
 
-def keep_known(*columns: str) -> dict[str, str]:
+def keep_known(*columns: str) -> dict[str, Column]:
     """Build ``upsert`` rules under which an incoming null does not erase a stored value."""
-    return {name: f"coalesce(new.{quote(name)}, old.{quote(name)})" for name in columns}
+    return {name: F.coalesce(new(name), old(name)) for name in columns}
 
 
 def insert_if_absent(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,24 +64,23 @@ def insert_if_absent(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]
 
 
 def cascade_delete(
-    parents: DataFrame, children: DataFrame, keys: Sequence[str], condition: str
+    parents: DataFrame, children: DataFrame, keys: Sequence[str], condition: Column
 ) -> tuple[DataFrame, DataFrame]:
     """Delete the parents that meet ``condition`` along with their children; orphans stay."""
     doomed = broadcast_if_small(parents.where(condition).select(*keys))
-    return parents.where(f"({condition}) IS NOT TRUE"), children.join(doomed, list(keys), "left_anti")
+    return parents.where(~is_true(condition)), children.join(doomed, list(keys), "left_anti")
 
 
 def assign_surrogate_keys(members: DataFrame, stored: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
     """Number the members whose surrogate key is null in natural-key order, after the greatest ``stored`` key."""
-    key = quote(surrogate_key)
     # Nulls sort first, so the members without a key take the numbers from 1.
     (numbered, _), (last_key,) = concurrently(
         members.sparkSession,
         lambda: number_rows(members, [surrogate_key, natural_key], "_number"),
-        lambda: stored.selectExpr(f"coalesce(max({key}), 0)").first(),
+        stored.agg(F.max(surrogate_key)).first,
     )
-    others = (quote(name) for name in members.columns if name != surrogate_key)
-    return numbered.selectExpr(f"coalesce({key}, _number + {last_key}L) AS {key}", *others)
+    key = F.coalesce(surrogate_key, F.col("_number") + (last_key or 0))
+    return numbered.withColumn(surrogate_key, key).drop("_number")
 
 
 def resolve_keys(rows: DataFrame, dimension: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmart.functions.sql import listed, literal, named, quote
+from wattmart.functions.columns import ColumnOrName
 from wattmart.runtime import checkpointed
 
 
@@ -19,29 +20,25 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
     placed = checkpointed(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place")
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    ranges = sorted(placed.groupBy("_range").agg(*named(start="min(_place)", size="count(*)")).collect())
-    shifts, total = [0] * (ranges[-1][0] + 1 if ranges else 1), 0
-    for index, start, size in ranges:
-        shifts[index] = total + 1 - start
+    ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
+    shifts, total = np.zeros(ranges[-1][0] + 1 if ranges else 1, np.int64), 0
+    for index, first_place, size in ranges:
+        shifts[index] = total + 1 - first_place
         total += size
-    number = f"_place + {literal(shifts)}[_range] AS {quote(name)}"
-    return placed.selectExpr(*map(quote, rows.columns), number), total
+    number = F.col("_place") + F.get(F.lit(shifts), "_range")
+    return placed.withColumn(name, number).drop("_range", "_place"), total
 
 
 def top_k(rows: DataFrame, measure: str, tie_breaker: str, k: int) -> DataFrame:
     """Keep the ``k`` rows with the largest measure, nulls last, and give them a ``rank_no`` from 1."""
+    # Each split sends only its own best rows, and they end up sorted in one partition, whose row ids count from 0.
     best = rows.orderBy(F.desc_nulls_last(measure), tie_breaker).limit(k)
-    entry = (
-        f"struct({quote(measure)} IS NULL, NOT isnan({quote(measure)}), -{quote(measure)}, "
-        f"{quote(tie_breaker)}, struct({listed(rows.columns)}) AS row)"
-    )
-    ranked = best.agg(*named(entries=f"sort_array(collect_list({entry}))"))
-    return ranked.selectExpr("posexplode(entries.row)").selectExpr("pos + 1 AS rank_no", "col.*")
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("rank_no"), "*")
 
 
-def top_k_per_group(rows: DataFrame, groups: Sequence[str], order: str, k: int) -> DataFrame:
-    """Keep each group's first ``k`` rows under a SQL ordering; splits are cut to ``k`` before the shuffle."""
-    rank = f"row_number() OVER (PARTITION BY {listed(groups)} ORDER BY {order}) AS rank_no"
-    return rows.selectExpr("*", rank).where(f"rank_no <= {k}")
+def top_k_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
+    """Keep each group's first ``k`` rows, with their ``rank_no``; splits are cut to ``k`` before the shuffle."""
+    ranked = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    return ranked.where(ranked.rank_no <= k)

@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmart.functions.columns import any_of, lookup, named, sum_of, sum_or_zero
 from wattmart.functions.numbers import INTEGER_BITS, finite
-from wattmart.functions.sql import columns_of, literal, named, quote
 from wattmart.operators.numbering import top_k_per_group
 from wattmart.operators.quantiles import Summary, summarize
 from wattmart.operators.reshape import union_all
 from wattmart.runtime import local_frame
+from wattmart.schema import columns_of, quoted
 
 # 2 ** 14 registers give distinct counts a relative standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -20,95 +21,91 @@ _QUARTILES = (0.25, 0.5, 0.75)
 
 def dataset_overview(rows: DataFrame) -> DataFrame:
     """Count rows, columns, rows that repeat another one, and null cells."""
-    names = [quote(name) for name in rows.columns]
-    nulls = " + ".join(f"int({name} IS NULL)" for name in names)
+    names = [quoted(name) for name in rows.columns]
+    copies, nulls = F.col("_copies"), sum_of(F.isnull(name).cast("int") for name in names)
     totals = (
         rows.groupBy(*names)
-        .agg(*named(_copies="count(*)"))
-        .selectExpr(
-            "coalesce(sum(_copies), 0) AS n_rows",
-            f"{len(names)}L AS n_cols",
-            "coalesce(sum(_copies - 1), 0) AS duplicate_rows",
-            f"coalesce(sum(_copies * ({nulls})), 0) AS missing_cells",
+        .agg(F.count("*").alias("_copies"))
+        .agg(
+            sum_or_zero(copies).alias("n_rows"),
+            F.lit(len(names)).cast("bigint").alias("n_cols"),
+            sum_or_zero(copies - 1).alias("duplicate_rows"),
+            sum_or_zero(copies * nulls).alias("missing_cells"),
         )
     )
-    return totals.selectExpr("*", "coalesce(try_divide(missing_cells, n_rows * n_cols), 0) AS missing_fraction")
+    return totals.withColumn("missing_fraction", _fraction(totals.missing_cells, totals.n_rows * totals.n_cols))
 
 
 def null_rates(rows: DataFrame) -> DataFrame:
     """Rank the columns by missing cells, ties going by name; NaN and infinities are missing too."""
-    return (
-        _missing_by_column(rows)
-        .selectExpr("n_rows", "posexplode(columns)")
-        .selectExpr(
-            "col.name AS column_name",
-            "n_rows - col.filled AS n_missing",
-            "coalesce(try_divide(n_rows - col.filled, n_rows), 0) AS missing_fraction",
-            "pos + 1 AS rank_no",
-        )
+    ranked = _filled_by_column(rows).select("n_rows", F.posexplode("columns").alias("place", "column"))
+    missing = ranked.n_rows - F.col("column.filled")
+    return ranked.select(
+        F.col("column.name").alias("column_name"),
+        missing.alias("n_missing"),
+        _fraction(missing, ranked.n_rows).alias("missing_fraction"),
+        (ranked.place + 1).alias("rank_no"),
     )
 
 
 def key_overview(rows: DataFrame, keys: Sequence[str], emptiest: int = 15) -> DataFrame:
     """Count repeated and partly null keys, and name the ``emptiest`` columns."""
-    has_null = " OR ".join(f"{quote(key)} IS NULL" for key in keys)
-    repeats = rows.groupBy(*keys).count().selectExpr("count AS copies", f"{has_null} AS has_null")
-    names = _missing_by_column(rows).selectExpr(f"array_join(slice(columns.name, 1, {emptiest}), ',') AS names")
-    return union_all([repeats, names]).selectExpr(
-        "coalesce(sum(copies), 0) AS n_rows",
-        "count_if(copies > 1) AS duplicate_groups",
-        "coalesce(sum(copies - 1), 0) AS surplus_rows",
-        "coalesce(sum(copies) FILTER (WHERE has_null), 0) AS null_key_rows",
-        "max(names) AS most_missing",
+    repeats = rows.groupBy(*keys).count().select(*named(copies="count", has_null=any_of(map(F.isnull, keys))))
+    names = _filled_by_column(rows).select(F.array_join(F.slice("columns.name", 1, emptiest), ",").alias("names"))
+    copies = F.col("copies")
+    return union_all([repeats, names]).agg(
+        sum_or_zero(copies).alias("n_rows"),
+        F.count_if(copies > 1).alias("duplicate_groups"),
+        sum_or_zero(copies - 1).alias("surplus_rows"),
+        sum_or_zero(F.when(F.col("has_null"), copies)).alias("null_key_rows"),
+        F.max("names").alias("most_missing"),
     )
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count ``n_rows`` per ``column_name`` and ``value`` in one scan; values are text and null is one."""
+    kinds = dict(rows.dtypes)
+    texts = (quoted(name) if kinds[name] == "string" else F.col(quoted(name)).cast("string") for name in columns)
     return (
-        _cells(rows, columns)
-        .groupBy("position", "value")
-        .count()
-        .selectExpr(f"{literal(list(columns))}[position] AS column_name", "value", "count AS n_rows")
+        rows.select(F.posexplode(F.array(*texts)).alias("place", "value"))
+        .groupBy("place", "value")
+        .agg(F.count("*").alias("n_rows"))
+        .select(_name_at_place(columns), "value", "n_rows")
     )
 
 
 def frequent_values(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """Keep each column's most frequent values up to its limit; ties go to the smaller value, null last."""
-    counts = value_counts(rows, list(limits))
-    ranked = top_k_per_group(counts, ["column_name"], "n_rows DESC, value NULLS LAST", max(limits.values()))
-    return ranked.where(f"rank_no <= {literal(dict(limits))}[column_name]")
+    order = [F.desc("n_rows"), F.asc_nulls_last("value")]
+    ranked = top_k_per_group(value_counts(rows, list(limits)), ["column_name"], order, max(limits.values()))
+    return ranked.where(ranked.rank_no <= lookup(limits, "column_name"))
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each column its nulls, its exact number of distinct values and its most frequent value."""
-    profile = (
-        union_all([value_counts(rows, columns), _no_cells(rows, columns)])
+    # A count of zero for each column, so that an empty table is profiled too.
+    zeros = local_frame(rows.sparkSession, ((name, 0) for name in columns), "column_name string, n_rows bigint")
+    n_rows, is_missing = F.col("n_rows"), F.isnull("value")
+    missing = F.sum(F.when(is_missing, n_rows))
+    top = F.min(F.when(~is_missing, F.struct((-n_rows).alias("rarity"), "value")))
+    return (
+        union_all([value_counts(rows, columns), zeros])
         .groupBy("column_name")
         .agg(
-            *named(
-                n_rows="sum(n_rows)",
-                n_missing="sum(n_rows) FILTER (WHERE value IS NULL)",
-                n_unique="count(value)",
-                top="min(struct(-n_rows AS rarity, value)) FILTER (WHERE value IS NOT NULL)",
-            )
+            missing.alias("n_missing"),
+            _fraction(missing, F.sum(n_rows)).alias("missing_fraction"),
+            F.count("value").alias("n_unique"),
+            top["value"].alias("top_value"),
+            F.zeroifnull(-top["rarity"]).alias("top_count"),
         )
     )
-    return profile.selectExpr(
-        "column_name",
-        "n_missing",
-        "coalesce(try_divide(n_missing, n_rows), 0) AS missing_fraction",
-        "n_unique",
-        "top.value AS top_value",
-        "coalesce(-top.rarity, 0) AS top_count",
-    )
 
 
 def table_profile(rows: DataFrame) -> DataFrame:
     """Profile every column of a typed table: text by its most frequent value, numbers by their distribution."""
-    numbers = {name: finite(quote(name)) for name in columns_of(rows, "double", "float", *INTEGER_BITS)}
+    numbers = {name: finite(quoted(name)) for name in columns_of(rows, "double", "float", *INTEGER_BITS)}
     # Adding zero makes -0.0 and 0.0 one value.
-    comparable = rows.withColumns({name: F.expr(f"{number} + 0") for name, number in numbers.items()})
+    comparable = rows.withColumns({name: number + 0 for name, number in numbers.items()})
     summaries = summarize(rows, numbers, _QUARTILES)
     distributions = local_frame(
         rows.sparkSession,
@@ -117,44 +114,40 @@ def table_profile(rows: DataFrame) -> DataFrame:
            min_value double, p25 double, median double, p75 double, max_value double""",
     )
     profile = column_profile(comparable, rows.columns).join(distributions, "column_name")
-    return profile.withColumn("top_value", F.expr("if(data_type = 'string', top_value, NULL)"))
+    return profile.withColumn("top_value", F.when(profile.data_type == "string", profile.top_value))
 
 
 def approximate_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count each column's nulls exactly and estimate its distinct values; only sketches are shuffled."""
+    names = [quoted(name) for name in columns]
     # The sketch would skip empty text, so it is given hashes instead.
-    hashes = rows.selectExpr(*(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quote, columns)))
-    figures = ", ".join(
-        f"struct({literal(name)} AS column_name, count(*) AS n_rows, count(*) - count({quote(name)}) AS n_missing, "
-        f"hll_sketch_estimate(hll_sketch_agg({quote(name)}, {_SKETCH_BITS})) AS approx_unique)"
-        for name in columns
+    hashes = rows.select(*(F.when(F.isnotnull(name), F.xxhash64(name)) for name in names)).toDF(*columns)
+    totals = hashes.agg(
+        F.count("*").alias("n_rows"),
+        F.array(*map(F.count, names)).alias("filled"),
+        F.array(*(F.hll_sketch_estimate(F.hll_sketch_agg(name, _SKETCH_BITS)) for name in names)).alias("estimates"),
+    )
+    missing = totals.n_rows - F.get("filled", "place")
+    return totals.select("*", F.posexplode("estimates").alias("place", "approx_unique")).select(
+        _name_at_place(columns), "n_rows", missing.alias("n_missing"), "approx_unique"
     )
-    return hashes.selectExpr(f"array({figures}) AS columns").selectExpr("inline(columns)")
 
 
-def invalid_codes(rows: DataFrame, column: str, is_valid: str) -> DataFrame:
-    """Count ``n_rows`` per non-null ``code`` for which the SQL test ``is_valid`` is false."""
-    codes = rows.where(f"NOT {is_valid}").selectExpr(f"{quote(column)} AS code")
-    return codes.groupBy("code").agg(*named(n_rows="count(*)"))
+def invalid_codes(rows: DataFrame, column: str, is_valid: Column) -> DataFrame:
+    """Count ``n_rows`` per non-null ``code`` for which ``is_valid`` is false."""
+    return rows.where(~is_valid).groupBy(F.col(column).alias("code")).agg(F.count("*").alias("n_rows"))
 
 
-def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    texts = ", ".join(f"string({quote(name)})" for name in columns)
-    return rows.selectExpr(f"posexplode(array({texts})) AS (position, value)")
+def _fraction(part: Column, whole: Column) -> Column:
+    return F.zeroifnull(F.try_divide(part, whole))
 
 
-def _no_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give each column a count of zero, so that an empty table is profiled too."""
-    return rows.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"explode({literal(list(columns))}) AS column_name", "0L AS n_rows"
-    )
+def _name_at_place(columns: Sequence[str]) -> Column:
+    return F.get(F.lit(list(columns)), "place").alias("column_name")
 
 
-def _missing_by_column(rows: DataFrame) -> DataFrame:
-    """Give one row with ``n_rows`` and ``columns``, an array of names and filled counts, emptiest first."""
-    counts = ", ".join(
-        f"struct(count({finite(quote(name)) if kind in ('double', 'float') else quote(name)}) AS filled, "
-        f"{literal(name)} AS name)"
-        for name, kind in rows.dtypes
-    )
-    return rows.selectExpr("count(*) AS n_rows", f"sort_array(array({counts})) AS columns")
+def _filled_by_column(rows: DataFrame) -> DataFrame:
+    """Give one row with ``n_rows`` and ``columns``, an array of ``filled`` counts and names, emptiest first."""
+    values = (finite(quoted(name)) if kind in ("double", "float") else quoted(name) for name, kind in rows.dtypes)
+    counts = rows.agg(*named(n_rows=F.count("*"), filled=F.array(*map(F.count, values)), name=F.lit(rows.columns)))
+    return counts.select("n_rows", F.sort_array(F.arrays_zip("filled", "name")).alias("columns"))

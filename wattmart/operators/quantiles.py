@@ -13,11 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmart.functions.numbers import clipped
-from wattmart.functions.sql import literal, named, quote
+from wattmart.functions.columns import ColumnOrName, double_literal, named
+from wattmart.functions.numbers import clipped, quotient
 from wattmart.operators.numbering import number_rows
 from wattmart.runtime import local_frame
 
@@ -65,9 +65,12 @@ class _Bin(NamedTuple):
 
 
 def summarize[Label](
-    rows: DataFrame, series: Mapping[Label, str], probabilities: Sequence[float], subdivisions: int = SUBDIVISIONS
+    rows: DataFrame,
+    series: Mapping[Label, ColumnOrName],
+    probabilities: Sequence[float],
+    subdivisions: int = SUBDIVISIONS,
 ) -> dict[Label, Summary]:
-    """Summarise the values of each labelled SQL expression, which must be finite or null.
+    """Summarise the values of each labelled column, which must be finite or null.
 
     Quantiles are exact and linearly interpolated. All series share the passes over ``rows``: usually two, three
     for billions of different values, and with the default ``subdivisions`` never more than four.
@@ -90,33 +93,27 @@ def summarize[Label](
     return {label: summary(index) for index, label in enumerate(series)}
 
 
-def sketch[Label](rows: DataFrame, series: Mapping[Label, str], probabilities: Sequence[float]) -> dict[Label, Summary]:
+def sketch[Label](
+    rows: DataFrame, series: Mapping[Label, ColumnOrName], probabilities: Sequence[float]
+) -> dict[Label, Summary]:
     """Summarise like ``summarize`` in a single pass, with quantiles that are off by at most 0.05% in rank."""
-    figures = named(
-        n="count(*)",
-        mean="avg(value)",
-        std="stddev_samp(value)",
-        minimum="min(value)",
-        maximum="max(value)",
-        quantiles=f"percentile_approx(value, {literal([float(p) for p in probabilities])}, {SKETCH_ACCURACY})",
-    )
-    found = {row.series: Summary(*row[1:]) for row in _values(rows, series).groupBy("series").agg(*figures).collect()}
+    moments = (aggregate("value") for aggregate in (F.count, F.avg, F.stddev_samp, F.min, F.max))
+    quantiles = F.percentile_approx("value", [float(p) for p in probabilities], SKETCH_ACCURACY)
+    by_series = _values(rows, series).groupBy("series").agg(*moments, quantiles)
+    found = {index: Summary(*figures) for index, *figures in by_series.collect()}
     return {label: found.get(index, Summary.empty(probabilities)) for index, label in enumerate(series)}
 
 
 def summary_of(rows: DataFrame, column: str, probabilities: Sequence[float], exact: bool = True) -> Summary:
     """Summarise one column."""
-    return (summarize if exact else sketch)(rows, {column: quote(column)}, probabilities)[column]
+    return (summarize if exact else sketch)(rows, {column: column}, probabilities)[column]
 
 
 def winsorize(rows: DataFrame, column: str, output: str, tail: float = 0.01, exact: bool = True) -> DataFrame:
     """Add ``low_bound`` and ``high_bound``, a column's two tail quantiles, and the column clipped to them."""
     low, high = summary_of(rows, column, [tail, 1 - tail], exact).quantiles
-    return rows.selectExpr(
-        "*",
-        f"double({literal(low)}) AS low_bound",
-        f"double({literal(high)}) AS high_bound",
-        f"{clipped(quote(column), low, high)} AS {quote(output)}",
+    return rows.withColumns(
+        {"low_bound": double_literal(low), "high_bound": double_literal(high), output: clipped(column, low, high)}
     )
 
 
@@ -125,33 +122,34 @@ def group_medians(rows: DataFrame, group: str, value: str, unique_key: str) -> D
 
     After a global sort every group holds one stretch of row numbers, whose middle rows are its median.
     """
-    filled = rows.where(f"{quote(value)} IS NOT NULL").select(group, value, unique_key)
+    filled = rows.where(F.isnotnull(value)).select(group, value, unique_key)
     numbered, _ = number_rows(filled, filled.columns, "_number")
-    middles = (
-        numbered.groupBy(group)
-        .agg(*named(ends="min(_number) + max(_number)"))
-        .selectExpr("explode(array(ends DIV 2, (ends + 1) DIV 2)) AS _number")
-    )
-    return numbered.join(middles, "_number", "left_semi").groupBy(group).agg(*named(median=f"avg({quote(value)})"))
+    stretches = numbered.groupBy(group).agg((F.min("_number") + F.max("_number")).alias("ends"))
+    middles = stretches.select(F.explode(F.array(quotient("ends", 2), quotient(stretches.ends + 1, 2)))).toDF("_number")
+    return numbered.join(middles, "_number", "left_semi").groupBy(group).agg(F.avg(value).alias("median"))
 
 
-def _values(rows: DataFrame, series: Mapping[object, str]) -> DataFrame:
-    entries = ", ".join(f"double({expression})" for expression in series.values())
+def _values(rows: DataFrame, series: Mapping[object, ColumnOrName]) -> DataFrame:
+    entries = F.array(*series.values()).cast("array<double>")
     return (
-        rows.selectExpr(f"CAST(array({entries}) AS array<double>) AS entries")
-        .selectExpr("posexplode_outer(entries) AS (series, value)")
+        rows.select(entries.alias("entries"))
+        .select(F.posexplode_outer("entries").alias("series", "value"))
         .where("value IS NOT NULL")
     )
 
 
 def _log_histograms(values: DataFrame) -> dict[int, pd.DataFrame]:
     """Describe each series in ascending bins of about 1% width; their number follows its range, not its size."""
-    scale = named(side="sign(value)", magnitude=f"floor(log2(abs(value)) * {BINS_PER_OCTAVE})")
-    figures = named(low="min(value)", high="max(value)", n="count(*)", centre="avg(value)", spread="var_pop(value)")
+    scale = named(side=F.signum("value"), magnitude=F.floor(F.log2(F.abs("value")) * BINS_PER_OCTAVE))
+    figures = named(**_extent(), centre=F.avg("value"), spread=F.var_pop("value"))
     bins = values.groupBy("series", *scale).agg(*figures).toArrow().to_pandas().sort_values("low")
     return {int(index): own.assign(before=own.n.cumsum() - own.n) for index, own in bins.groupby("series")}
 
 
+def _extent() -> dict[str, Column]:
+    return {"low": F.min("value"), "high": F.max("value"), "n": F.count("*")}
+
+
 def _order_statistics(
     values: DataFrame, histograms: Mapping[int, pd.DataFrame], ranks: dict[int, list[int]], subdivisions: int
 ) -> dict[tuple[int, int], float]:
@@ -167,17 +165,18 @@ def _order_statistics(
 def _narrowed(values: DataFrame, wide: Sequence[_Bin], ranks: dict[int, list[int]], subdivisions: int) -> list[_Bin]:
     """Cut bins into equal parts, or into single values if they have no more, and give the parts that hold a rank."""
     # At most two bins for each wanted quantile.
-    bins = F.broadcast(
-        local_frame(values.sparkSession, wide, "series int, start double, stop double, size bigint, base bigint")
-    )
-    part = f"if(size > {subdivisions}, floor((value - start) / (stop - start) * {subdivisions}), value)"
+    bins = local_frame(values.sparkSession, wide, "series int, start double, stop double, size bigint, base bigint")
+    value, n, before = F.col("value"), F.col("n"), F.col("before")
+    equal_part = F.floor((value - bins.start) / (bins.stop - bins.start) * subdivisions)
+    running_count = F.sum(n).over(Window.partitionBy("series", "base").orderBy("part"))
+    wanted = F.get(F.lit([ranks.get(index, [0]) for index in range(max(ranks) + 1)]), "series")
     holders = (
-        values.join(bins, "series")
-        .where("value BETWEEN start AND stop")
-        .groupBy("series", "base", *named(part=part))
-        .agg(*named(low="min(value)", high="max(value)", n="count(*)"))
-        .selectExpr("*", "base + sum(n) OVER (PARTITION BY series, base ORDER BY part) - n AS before")
-        .where(f"exists({literal(ranks)}[series], wanted -> wanted - before BETWEEN 0 AND n - 1)")
+        values.join(F.broadcast(bins), "series")
+        .where(value.between(bins.start, bins.stop))
+        .groupBy("series", "base", F.when(bins.size > subdivisions, equal_part).otherwise(value).alias("part"))
+        .agg(*named(**_extent()))
+        .withColumn("before", F.col("base") + running_count - n)
+        .where(F.exists(wanted, lambda rank: (rank >= before) & (rank < before + n)))
     )
     return [_Bin(*row) for row in holders.select(*_Bin._fields).collect()]
 

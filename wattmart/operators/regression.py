@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from wattmart.errors import ModelError
+from wattmart.functions.columns import named
 from wattmart.functions.distributions import f_upper_tail, t_critical, t_two_sided
-from wattmart.functions.sql import literal, quote
 from wattmart.operators.covariance import Sandwich, build_sandwich
 from wattmart.operators.fixed_effects import Panel, TwoWayEffects, estimate_effects, is_singular
 
@@ -20,7 +20,7 @@ INTERCEPT = "Intercept"
 # A sum of squares this small against the one it was subtracted from is floating-point noise.
 _NOISE = 1e-13
 
-Estimator = Callable[[Sandwich], np.ndarray]
+type Estimator = Callable[[Sandwich], np.ndarray]
 
 
 class Coefficient(NamedTuple):
@@ -126,14 +126,11 @@ class PanelFit:
     def residuals(self) -> DataFrame:
         """Split each row's ``actual`` outcome into ``fitted`` (without effects), ``effects`` and ``resid``."""
         effects = self.effects
-        slopes_only = np.append(0.0, -self._weights[1:])
-        fitted = f"{literal(float(effects.means[0]))} + {effects.combination(slopes_only)}"
-        keys = quote(effects.panel.entity), quote(effects.panel.time)
-        return (
-            effects.net_of_effects({"_resid": self._residual_weights})
-            .selectExpr(*keys, f"{quote(effects.variables[0])} AS actual", f"{fitted} AS fitted", "_resid AS resid")
-            .selectExpr(*keys, "actual", "fitted", "actual - fitted - resid AS effects", "resid")
-        )
+        net = effects.net_of_effects({"_resid": self._residual_weights})
+        actual, resid = net[effects.variables[0]], net["_resid"]
+        fitted = effects.combination(np.append(0.0, -self._weights[1:])) + float(effects.means[0])
+        parts = named(actual=actual, fitted=fitted, effects=actual - fitted - resid, resid=resid)
+        return net.select(effects.panel.entity, effects.panel.time, *parts)
 
     def statistics(self) -> FitStatistics:
         """Describe the panel and the fit, from sums that fitting has already gathered."""

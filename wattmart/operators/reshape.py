@@ -1,12 +1,13 @@
-"""Stacking frames and laying out gap-free month calendars."""
+"""Stacking frames, turning aggregates into rows and laying out gap-free month calendars."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from wattmart.functions.columns import named
 from wattmart.functions.months import calendar_fields, month_index, month_start
-from wattmart.functions.sql import named, quote
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -14,10 +15,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def aggregate_into_rows(rows: DataFrame, schema: str, entries: Iterable[Sequence[object]]) -> DataFrame:
+    """Give one row of ``schema`` per entry, whose cells are constants or aggregates; all share one scan of ``rows``."""
+    records = (F.struct(*map(F.lit, entry)).cast(f"struct<{schema}>") for entry in entries)
+    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
+
+
 def month_range(rows: DataFrame, date: str) -> range:
     """Give the month indexes from the earliest to the latest date; empty if there is none."""
-    index = month_index(quote(date))
-    first, last = rows.selectExpr(f"min({index})", f"max({index})").first()
+    first, last = rows.agg(month_index(F.min(date)), month_index(F.max(date))).first()
     return range(0) if first is None else range(first, last + 1)
 
 
@@ -25,22 +31,22 @@ def month_spine(rows: DataFrame, date: str) -> DataFrame:
     """List every month between the earliest and the latest date, with ``year``, ``month`` and ``ym``."""
     months = month_range(rows, date)
     spine = rows.sparkSession.range(months.start, months.stop, numPartitions=1)
-    return spine.selectExpr(f"{month_start('id')} AS {quote(date)}").selectExpr("*", *calendar_fields(quote(date)))
+    return spine.select(month_start("id").alias(date)).withColumns(calendar_fields(date))
 
 
-def entity_month_grid(rows: DataFrame, entity: str, date: str, flags: Mapping[str, str]) -> DataFrame:
+def entity_month_grid(rows: DataFrame, entity: str, date: str, flags: Mapping[str, Column]) -> DataFrame:
     """Give every entity each month of the table's span; a flag says that some row there meets its condition.
 
     Each entity generates its own calendar, so no join is needed, and the sets that it carries hold one
     integer per month however many rows it has.
     """
     months = month_range(rows, date)
-    flagged = {name: f"collect_set(if({test}, {month_index(quote(date))}, NULL))" for name, test in flags.items()}
-    cells = (
+    flagged_months = {name: F.collect_set(F.when(test, month_index(date))) for name, test in flags.items()}
+    marks = {name: F.array_contains(name, F.col("_month")) for name in flags}
+    return (
         rows.groupBy(entity)
-        .agg(*named(**flagged))
-        .selectExpr("*", f"explode(sequence({months.start}, {months.stop - 1})) AS _month")
-        .selectExpr("*", f"{month_start('_month')} AS {quote(date)}")
+        .agg(*named(**flagged_months))
+        .withColumn("_month", F.explode(F.sequence(F.lit(months.start), F.lit(months.stop - 1))))
+        .withColumn(date, month_start("_month"))
+        .select(entity, date, *named(**calendar_fields(date), **marks))
     )
-    marks = (f"array_contains({quote(name)}, _month) AS {quote(name)}" for name in flags)
-    return cells.selectExpr(quote(entity), quote(date), *calendar_fields(quote(date)), *marks)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmart.functions.sql import listed, literal, named, quote
+from wattmart.functions.columns import named
 
 # By default a key is hot if it has this share of all rows, counted within these limits.
 _HOT_SHARE = 0.005
@@ -32,22 +32,13 @@ def version_history(
     ranges of versions, which are summarised apart and then joined up. Which way a key goes is decided on a
     sample and does not affect the result.
     """
-    spans = rows.selectExpr(
-        *map(quote, keys),
-        f"{quote(version)} AS last_version",
-        f"{quote(fingerprint)} AS last_fingerprint",
-        f"{quote(value)} AS last_value",
-    )
-    hot_keys = _hot_keys(rows, keys, max_rows_per_key)
-    if not hot_keys:
-        return _merge_spans(_single_versions(spans, keys), keys).drop("first_fingerprint", "last_fingerprint")
-
-    is_hot = f"xxhash64({listed(keys)}) IN ({', '.join(map(literal, hot_keys))})"
-    ranges = spans.where(is_hot).distinct().repartitionByRange(*keys, "last_version")
-    ranges = ranges.selectExpr("*", "spark_partition_id() AS _range")
-    hot = _merge_spans(_merge_spans(_single_versions(ranges, [*keys, "_range"]), [*keys, "_range"]), keys)
-    others = _merge_spans(_single_versions(spans.where(f"NOT {is_hot}"), keys), keys)
-    return others.unionByName(hot).drop("first_fingerprint", "last_fingerprint")
+    versions = rows.select(*keys, *named(last_version=version, last_fingerprint=fingerprint, last_value=value))
+    if hot_keys := _hot_keys(rows, keys, max_rows_per_key):
+        is_hot = F.xxhash64(*keys).isin(hot_keys)
+        history = _whole_spans(versions.where(~is_hot), keys).unionByName(_ranged_spans(versions.where(is_hot), keys))
+    else:
+        history = _whole_spans(versions, keys)
+    return history.drop("first_fingerprint", "last_fingerprint")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], max_rows_per_key: int | None) -> list[int]:
@@ -55,38 +46,43 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], max_rows_per_key: int | None
     fewest, most = _HOT_ROWS
     max_rows_per_key = max_rows_per_key or min(max(_HOT_SHARE * rows.count(), fewest), most)
     share = min(_SAMPLED_ROWS_PER_HOT_KEY / max_rows_per_key, 1.0)
-    sampled = rows.sample(share, seed=0).groupBy(F.expr(f"xxhash64({listed(keys)})")).count()
-    hottest = sampled.where(f"count > {share * max_rows_per_key}").orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    sampled = rows.sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hottest = sampled.where(F.col("count") > share * max_rows_per_key).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     return [key_hash for key_hash, _ in hottest]
 
 
-def _single_versions(versions: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Turn each row into a span of one version; its columns are doubled only after the shuffle."""
-    return versions.repartition(*groups).selectExpr(
-        "*", "last_fingerprint AS first_fingerprint", "last_value AS first_value", "1L AS n_versions", "0L AS n_changes"
+def _whole_spans(versions: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Give one span per group. Each row starts as a span of one version, but is widened only after the shuffle."""
+    alone = named(
+        first_fingerprint="last_fingerprint", first_value="last_value", n_versions=F.lit(1), n_changes=F.lit(0)
     )
+    return _merge_spans(versions.repartition(*groups).select("*", *alone), groups)
+
+
+def _ranged_spans(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give one span per key, by way of one span per range of its versions."""
+    ranges = versions.distinct().repartitionByRange(*keys, "last_version").withColumn("_range", F.spark_partition_id())
+    return _merge_spans(_whole_spans(ranges, [*keys, "_range"]), keys)
 
 
 def _merge_spans(spans: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Merge each group's consecutive spans of versions into one, counting the changes where they meet."""
-    in_order = f"OVER (PARTITION BY {listed(groups)} ORDER BY last_version)"
+    in_order = Window.partitionBy(*groups).orderBy("last_version")
+    marks = {
+        "is_copy": F.equal_null(F.lag("last_version").over(in_order), "last_version"),
+        "is_change": F.lag("last_fingerprint").over(in_order) != F.col("first_fingerprint"),
+    }
     return (
-        spans.selectExpr(
-            "*",
-            f"lag(last_version) {in_order} <=> last_version AS is_copy",
-            f"lag(last_fingerprint) {in_order} != first_fingerprint AS is_change",
-        )
+        spans.withColumns(marks)
         .where("NOT is_copy")
         .groupBy(*groups)
         .agg(
-            *named(
-                n_versions="sum(n_versions)",
-                n_changes="sum(n_changes) + count_if(is_change)",
-                first_fingerprint="min_by(first_fingerprint, last_version)",
-                first_value="min_by(first_value, last_version)",
-                last_fingerprint="max_by(last_fingerprint, last_version)",
-                last_value="max_by(last_value, last_version)",
-                last_version="max(last_version)",
-            )
+            F.sum("n_versions").alias("n_versions"),
+            (F.sum("n_changes") + F.count_if("is_change")).alias("n_changes"),
+            F.min_by("first_fingerprint", "last_version").alias("first_fingerprint"),
+            F.min_by("first_value", "last_version").alias("first_value"),
+            F.max_by("last_fingerprint", "last_version").alias("last_fingerprint"),
+            F.max_by("last_value", "last_version").alias("last_value"),
+            F.max("last_version").alias("last_version"),
         )
     )

@@ -1,10 +1,10 @@
-"""Reproducible samples of an exact size."""
+"""Reproducible samples and folds, which depend on neither row order nor file layout."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wattmart.functions.sql import quote
 from wattmart.operators.numbering import number_rows
 
 _LOWEST_DRAW, _HIGHEST_DRAW = -(2**63), 2**63 - 1
@@ -13,21 +13,25 @@ _LOWEST_DRAW, _HIGHEST_DRAW = -(2**63), 2**63 - 1
 def capped_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows uniformly, or all if there are no more; rows with the same key are copies and count once.
 
-    A key's draw is its seeded hash and the lowest draws win, so the sample depends on neither row order nor file
-    layout. Draws that an estimate of the population puts out of reach are dropped at the scan, so little more than
-    ``size`` rows are shuffled however large the input is. Should too few be left, the reach is doubled.
+    A key's draw is its seeded hash and the lowest draws win. Draws that an estimate of the population puts out of
+    reach are dropped at the scan, so little more than ``size`` rows are shuffled however large the input is. Should
+    too few be left, the reach is doubled.
     """
-    drawn = rows.selectExpr("*", f"xxhash64({seed}L, {quote(key)}) AS _draw")
-    population = rows.selectExpr(f"approx_count_distinct({quote(key)})").first()[0]
+    drawn = rows.withColumn("_draw", _draw(key, seed))
+    (population,) = rows.agg(F.approx_count_distinct(key)).first()
     share = (1.25 * size + 10 * math.sqrt(size) + 1) / max(population, 1)
     while True:
         reach = min(_LOWEST_DRAW + int(share * 2**64), _HIGHEST_DRAW)
-        candidates, found = number_rows(drawn.where(f"_draw <= {reach}L").distinct(), ["_draw", key], "_number")
+        candidates, found = number_rows(drawn.where(F.col("_draw") <= reach).distinct(), ["_draw", key], "_number")
         if found >= size or reach == _HIGHEST_DRAW:
-            return candidates.where(f"_number <= {size}").drop("_draw", "_number")
+            return candidates.where(F.col("_number") <= size).drop("_draw", "_number")
         share *= 2
 
 
-def fold_of(key: str, folds: int, seed: int) -> str:
-    """Build a fold number from 0 that depends only on the key and the seed."""
-    return f"int(pmod(xxhash64({seed}L, {quote(key)}), {folds}))"
+def fold_of(key: str, folds: int, seed: int) -> Column:
+    """Give a fold number from 0 that depends only on the key and the seed."""
+    return F.pmod(_draw(key, seed), folds).cast("int")
+
+
+def _draw(key: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed).cast("bigint"), key)

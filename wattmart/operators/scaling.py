@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wattmart.functions.sql import literal, quote
+from wattmart.functions.columns import double_literal
 
 
 def with_z_scores(rows: DataFrame, scores: Mapping[str, str]) -> DataFrame:
@@ -13,11 +14,14 @@ def with_z_scores(rows: DataFrame, scores: Mapping[str, str]) -> DataFrame:
     The moments are aggregated first and written into the plan, because a window over all rows would use a
     single task. That reads ``rows`` twice. A column without two different values has null scores.
     """
-    moments = rows.selectExpr(
-        *(f"array(avg({c}), if(min({c}) < max({c}), stddev_pop({c}), NULL))" for c in map(quote, scores.values()))
-    ).first()
-    standardised = (
-        f"try_divide({quote(column)} - {literal(mean)}, double({literal(std)})) AS {quote(name)}"
-        for (name, column), (mean, std) in zip(scores.items(), moments)
+    moments = rows.agg(*map(_mean_and_std, scores.values())).first()
+    return rows.withColumns(
+        {
+            name: F.try_divide(F.col(column) - double_literal(mean), double_literal(std))
+            for (name, column), (mean, std) in zip(scores.items(), moments)
+        }
     )
-    return rows.selectExpr("*", *standardised)
+
+
+def _mean_and_std(column: str) -> Column:
+    return F.array(F.avg(column), F.when(F.min(column) < F.max(column), F.stddev_pop(column)))

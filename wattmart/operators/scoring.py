@@ -1,8 +1,7 @@
 """Scoring predictions against known values."""
 
 from pyspark.sql import DataFrame
-
-from wattmart.functions.sql import named, quote
+from pyspark.sql import functions as F
 
 
 def regression_metrics(rows: DataFrame, model: str, actual: str, predicted: str) -> DataFrame:
@@ -10,14 +9,11 @@ def regression_metrics(rows: DataFrame, model: str, actual: str, predicted: str)
 
     ``r2`` may be negative, and is null if the actual values are all equal.
     """
-    errors = rows.selectExpr(
-        quote(model), f"{quote(actual)} AS actual", f"{quote(predicted)} - {quote(actual)} AS error"
-    )
-    return errors.groupBy(model).agg(
-        *named(
-            n="count(*)",
-            rmse="sqrt(avg(error * error))",
-            mae="avg(abs(error))",
-            r2="if(min(actual) < max(actual), 1 - try_divide(avg(error * error), var_pop(actual)), NULL)",
-        )
+    error = F.col(predicted) - F.col(actual)
+    mean_square = F.avg(error * error)
+    return rows.groupBy(model).agg(
+        F.count("*").alias("n"),
+        F.sqrt(mean_square).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.when(F.min(actual) < F.max(actual), 1 - F.try_divide(mean_square, F.var_pop(actual))).alias("r2"),
     )

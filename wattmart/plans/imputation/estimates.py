@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.errors import ModelError
+from wattmart.functions.columns import double_literal, first_match
 from wattmart.functions.numbers import clipped, finite
-from wattmart.functions.sql import literal, named
 from wattmart.operators.quantiles import group_medians, summary_of
 from wattmart.plans.imputation.features import landed_features
 from wattmart.plans.imputation.registry import current_run, publish_run
@@ -43,25 +43,23 @@ def mw_cap(features: DataFrame) -> float | None:
 
 def capped_and_filled(predicted: DataFrame, cap: float | None) -> DataFrame:
     """Clip ``raw_pred`` into ``mw_pred``, and take it as ``mw_final`` only where no valid MW is reported."""
-    capped = predicted.selectExpr(
-        "*", f"double({literal(cap)}) AS mw_cap", f"{clipped('raw_pred', 0.0, cap)} AS mw_pred"
-    )
-    return capped.selectExpr("*", "if(is_train, mw_high, mw_pred) AS mw_final")
+    capped = predicted.withColumns({"mw_cap": double_literal(cap), "mw_pred": clipped("raw_pred", 0, cap)})
+    return capped.withColumn("mw_final", F.when(capped.is_train, capped.mw_high).otherwise(capped.mw_pred))
 
 
 def with_size_bands(rows: DataFrame) -> DataFrame:
     """Band ``mw_final``, and use that band where the source's label, or apart from it its rank, is unknown."""
-    rank = "1 + " + " + ".join(f"int(coalesce(mw_final, 0) > {most})" for _, most in SIZE_BANDS[:-1])
-    labels = literal([label for label, _ in SIZE_BANDS])
-    inferred = rows.selectExpr(
-        "*",
-        f"element_at({labels}, {rank}) AS sizerank_inferred",
-        f"{rank} AS sizerank_numeric_inferred",
-    )
-    return inferred.selectExpr(
-        "*",
-        "if(sizerank NOT ILIKE '%unknown%', sizerank, sizerank_inferred) AS sizerank_final",
-        "if(sizerank_numeric != 1, sizerank_numeric, sizerank_numeric_inferred) AS sizerank_numeric_final",
+    labels, limits = zip(*SIZE_BANDS)
+    mw = F.zeroifnull("mw_final")
+    rank = first_match((mw <= most, rank) for rank, most in enumerate(limits[:-1], start=1)).otherwise(len(limits))
+    label = F.element_at(F.lit(list(labels)), rank)
+    return rows.withColumns(
+        {
+            "sizerank_inferred": label,
+            "sizerank_numeric_inferred": rank,
+            "sizerank_final": F.when(~rows.sizerank.ilike("%unknown%"), rows.sizerank).otherwise(label),
+            "sizerank_numeric_final": F.when(rows.sizerank_numeric != 1, rows.sizerank_numeric).otherwise(rank),
+        }
     )
 
 
@@ -71,7 +69,7 @@ def with_median_fallback(banded: DataFrame) -> DataFrame:
     Adds ``filled_by``. ``banded`` is read several times, so it should be stored.
     """
     if banded.where("mw_final IS NULL").isEmpty():
-        return banded.selectExpr("*", "'model' AS filled_by")
+        return banded.withColumn("filled_by", F.lit("model"))
     (overall,), by_band = concurrently(
         banded.sparkSession,
         lambda: summary_of(banded, "mw_high", [0.5]).quantiles,
@@ -79,14 +77,13 @@ def with_median_fallback(banded: DataFrame) -> DataFrame:
     )
     if overall is None:
         raise ModelError("some facilities have no estimate, and none reports MW to take a median from")
-    return banded.join(broadcast_if_small(by_band), "sizerank_final", "left").selectExpr(
-        "* EXCEPT (mw_pred, mw_final, median)",
-        f"if(mw_final IS NULL, coalesce(median, {literal(overall)}), mw_pred) AS mw_pred",
-        f"coalesce(mw_final, median, {literal(overall)}) AS mw_final",
-        """CASE WHEN mw_final IS NOT NULL THEN 'model'
-                WHEN median IS NOT NULL THEN 'band_median'
-                ELSE 'overall_median' END AS filled_by""",
-    )
+    is_scored, fallback = F.isnotnull("mw_final"), F.coalesce("median", F.lit(overall))
+    filled = {
+        "mw_pred": F.when(is_scored, F.col("mw_pred")).otherwise(fallback),
+        "mw_final": F.coalesce("mw_final", fallback),
+        "filled_by": F.when(is_scored, "model").when(F.isnotnull("median"), "band_median").otherwise("overall_median"),
+    }
+    return banded.join(broadcast_if_small(by_band), "sizerank_final", "left").withColumns(filled).drop("median")
 
 
 def current_run_mw(space: Workspace) -> DataFrame:
@@ -95,7 +92,7 @@ def current_run_mw(space: Workspace) -> DataFrame:
         lambda: checkpointed(landed_features(space).select(*SIZE_COLUMNS)), lambda: current_run(space)
     )
     predictions = space.read(IMPUTATION_RESULTS).where(F.col("run_id") == run_id)
-    predictions = predictions.selectExpr("facility_id", f"{finite('mw_pred')} AS raw_pred")
+    predictions = predictions.select("facility_id", finite("mw_pred").alias("raw_pred"))
     return capped_and_filled(features.join(predictions, "facility_id", "left"), mw_cap(features))
 
 
@@ -124,7 +121,7 @@ def register_imputation_run(spark: SparkSession, source_dir: str, run: Run | Non
     if current_run(space).run_id != run.run_id:
         estimates = _completed_estimates(space).where("mw_final >= 0")
         publish_run(space, estimates, "band_median", {"random_seed": run.seed}, {})
-    sizes = space.read(IMPUTATION_RESULTS).groupBy("run_id").agg(*named(n_results="count(*)"))
+    sizes = space.read(IMPUTATION_RESULTS).groupBy("run_id").agg(F.count("*").alias("n_results"))
     return space.read(IMPUTATION_RUNS).join(sizes, "run_id", "left").fillna({"n_results": 0})
 
 

@@ -1,15 +1,17 @@
 """Preparing facilities for the MW models: clean attributes, a label, features and folds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattmart.functions.columns import is_true, named
 from wattmart.functions.numbers import feature_number
 from wattmart.functions.text import empty_to_null, is_state_code, stripped
 from wattmart.operators.boosting import Design
-from wattmart.operators.conform import add_missing_columns, select_existing
+from wattmart.operators.conform import add_missing_columns
 from wattmart.operators.encoding import IndicatorEncoder
 from wattmart.operators.sampling import fold_of
 from wattmart.plans.ingest.raw import FACILITIES
-from wattmart.plans.staging.operating import IS_OPERATING
+from wattmart.plans.staging.operating import is_operating
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import checkpointed
 
@@ -26,41 +28,36 @@ DESIGN = Design(
     categorical=("state", *SITE_CATEGORIES),
 )
 
-_STANDARD_FORMS = {
-    "facility_id": "facility_id",
-    "state": f"upper({stripped('state')})",
-    **{name: stripped(name) for name in ("status", "status_detail", *SITE_CATEGORIES)},
-    **{name: name for name in ("lat", "long", "facility_size_sqft")},
-    **{name: feature_number(name) for name in NUMBERS_AS_TEXT},
-    **{name: name for name in ("mw_high", "sizerank", "sizerank_numeric")},
-}
+_TEXTS = ("state", "status", "status_detail", *SITE_CATEGORIES)
+_SIZES = ("facility_size_sqft", *NUMBERS_AS_TEXT, "mw_high", "sizerank", "sizerank_numeric")
+_STANDARD_COLUMNS = {name: FACILITIES.columns[name] for name in ("facility_id", *_TEXTS, "lat", "long", *_SIZES)}
 
 
 def standardized(raw: DataFrame) -> DataFrame:
     """Clean the attributes of raw facilities that have an id and a state; columns the table lacks stay null."""
-    wanted = {name: FACILITIES.columns[name] for name in _STANDARD_FORMS}
     return (
-        add_missing_columns(select_existing(raw, wanted), wanted)
-        .where(f"facility_id IS NOT NULL AND {is_state_code(stripped('state'))}")
-        .selectExpr(*(f"{form} AS {name}" for name, form in _STANDARD_FORMS.items()))
+        add_missing_columns(raw, _STANDARD_COLUMNS)
+        .select(*_STANDARD_COLUMNS)
+        .withColumns({name: stripped(name) for name in _TEXTS})
+        .where(F.isnotnull("facility_id") & is_state_code("state"))
+        .withColumns({"state": F.upper("state"), **{name: feature_number(name) for name in NUMBERS_AS_TEXT}})
     )
 
 
 def facility_features(raw: DataFrame) -> DataFrame:
     """Give the operating facilities; those with positive MW train, on the label ln(1 + MW)."""
-    return (
-        standardized(raw)
-        .where(IS_OPERATING)
-        .selectExpr(
-            "facility_id",
-            "coalesce(mw_high > 0, false) AS is_train",
-            "mw_high",
-            "if(mw_high > 0, log1p(mw_high), NULL) AS label",
-            *DESIGN.numeric,
-            *(f"coalesce({empty_to_null(name)}, 'UNKNOWN') AS {name}" for name in DESIGN.categorical),
-            "sizerank",
-            "sizerank_numeric",
-        )
+    operating = standardized(raw).where(is_operating())
+    trains = is_true(operating.mw_high > 0)
+    categories = {name: F.coalesce(empty_to_null(name), F.lit("UNKNOWN")) for name in DESIGN.categorical}
+    return operating.select(
+        "facility_id",
+        trains.alias("is_train"),
+        "mw_high",
+        F.when(trains, F.log1p("mw_high")).alias("label"),
+        *DESIGN.numeric,
+        *named(**categories),
+        "sizerank",
+        "sizerank_numeric",
     )
 
 
@@ -71,7 +68,7 @@ def landed_features(space: Workspace) -> DataFrame:
 
 def training_rows(features: DataFrame, seed: int) -> DataFrame:
     """Give the training rows their ``fold``, which depends on nothing but the facility's id and the seed."""
-    return features.where("is_train").selectExpr("*", f"{fold_of(DESIGN.key, FOLDS, seed)} AS fold")
+    return features.where("is_train").withColumn("fold", fold_of(DESIGN.key, FOLDS, seed))
 
 
 def standardize_facilities(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:

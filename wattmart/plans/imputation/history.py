@@ -1,8 +1,9 @@
 """Looking back on stored imputation runs: how good they were, and how much rests on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattmart.functions.sql import named
+from wattmart.functions.columns import named, sum_or_zero
 from wattmart.operators.numbering import number_rows
 from wattmart.operators.quantiles import summarize
 from wattmart.operators.scoring import regression_metrics
@@ -23,11 +24,10 @@ def score_stored_runs(spark: SparkSession, source_dir: str, run: Run | None = No
     metrics = regression_metrics(pairs, "run_id", actual="mw_high", predicted="mw_imputed")
     scores = checkpointed(space.read(IMPUTATION_RUNS).select("run_id", "run_ts").join(metrics, "run_id", "left"))
     # Errors are compared on twelve digits, so that the order in which they were summed cannot break a tie.
-    ranking = "struct(double(format_string('%.11e', rmse)), run_ts, run_id)"
-    best = scores.where("rmse IS NOT NULL").selectExpr(f"min({ranking}).run_id")
-    return scores.withColumn("best", best.scalar()).selectExpr(
-        "run_id", "coalesce(n, 0) AS n", "rmse", "mae", "r2", "run_id <=> best AS is_best"
-    )
+    standing = F.struct(F.format_string("%.11e", "rmse").cast("double"), "run_ts", "run_id")
+    best = scores.where("rmse IS NOT NULL").agg(F.min_by("run_id", standing)).scalar()
+    marked = scores.fillna({"n": 0}).withColumn("is_best", F.equal_null("run_id", best))
+    return marked.select("run_id", "n", "rmse", "mae", "r2", "is_best")
 
 
 def exposure_by_imputation_run(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -39,31 +39,32 @@ def exposure_by_imputation_run(spark: SparkSession, source_dir: str, run: Run |
         lambda: number_rows(space.read(IMPUTATION_RUNS).select("run_id"), ["run_id"], "run_no"),
     )
     reported = sites.groupBy("area_id").agg(
-        *named(facilities="count(*)", reported_count="count(mw_high)", reported_mw="coalesce(sum(mw_high), 0)")
+        *named(facilities=F.count("*"), reported_count=F.count("mw_high"), reported_mw=sum_or_zero("mw_high"))
     )
     imputed = (
         sites.where("mw_high IS NULL")
         .join(valid_estimates(space), "facility_id")
         .groupBy("run_id", "area_id")
-        .agg(*named(imputed_count="count(*)", imputed_mw="sum(mw_imputed)"))
+        .agg(*named(imputed_count=F.count("*"), imputed_mw=F.sum("mw_imputed")))
     )
     # Each area's totals are repeated once per run number, so neither side has to be small.
-    return (
-        reported.selectExpr("*", f"explode(sequence(1L, {max(n_runs, 1)}L)) AS run_no")
+    cells = (
+        reported.withColumn("run_no", F.explode(F.sequence(F.lit(1), F.lit(max(n_runs, 1)))))
         .join(broadcast_if_small(runs), "run_no")
         .join(imputed, ["run_id", "area_id"], "left")
         .fillna(0, ["imputed_count", "imputed_mw"])
-        .selectExpr(
-            "run_id",
-            "area_id",
-            "reported_count",
-            "reported_mw",
-            "imputed_count",
-            "imputed_mw",
-            "facilities - reported_count - imputed_count AS unresolved_count",
-            "reported_mw + imputed_mw AS total_mw",
-            "try_divide(imputed_mw, reported_mw + imputed_mw) AS imputed_share",
-        )
+    )
+    total_mw = cells.reported_mw + cells.imputed_mw
+    return cells.select(
+        "run_id",
+        "area_id",
+        "reported_count",
+        "reported_mw",
+        "imputed_count",
+        "imputed_mw",
+        (cells.facilities - cells.reported_count - cells.imputed_count).alias("unresolved_count"),
+        total_mw.alias("total_mw"),
+        F.try_divide(cells.imputed_mw, total_mw).alias("imputed_share"),
     )
 
 

@@ -50,7 +50,7 @@ def out_of_fold_mw(features: DataFrame, booster: Booster, seed: int) -> tuple[Da
     """Predict each training facility's MW without its fold; also gives the folds' median number of trees."""
     fit = partial(booster.fit, design=DESIGN, seed=seed)
     scored, models = cross_validate(training_rows(features, seed), FOLDS, fit)
-    predictions = scored.selectExpr("facility_id", "fold", "mw_high", "expm1(score) AS mw_pred")
+    predictions = scored.select("facility_id", "fold", "mw_high", F.expm1("score").alias("mw_pred"))
     return predictions, statistics.median_high(model.n_trees for model in models)
 
 
@@ -82,7 +82,7 @@ def train_and_publish(space: Workspace, features: DataFrame, candidates: Sequenc
     )
     winner = candidates[trials.index(best)]
     predicted = winner.fit(features.where("is_train"), DESIGN, seed, best.n_trees).score(features)
-    predicted = predicted.selectExpr(*estimates.SIZE_COLUMNS, "expm1(score) AS raw_pred")
+    predicted = predicted.select(*estimates.SIZE_COLUMNS, F.expm1("score").alias("raw_pred"))
     banded = checkpointed(estimates.with_size_bands(estimates.capped_and_filled(predicted, cap)))
     completed = estimates.with_median_fallback(banded)
 
@@ -143,10 +143,10 @@ def impute_facility_mw(
     """
     space = Workspace(spark, source_dir, run)
     candidates = [replace(candidate, min_gain=min_gain) for candidate in CANDIDATES]
-    return train_and_publish(space, landed_features(space), candidates).selectExpr(
+    return train_and_publish(space, landed_features(space), candidates).select(
         "facility_id",
         "mw_high",
-        "NOT is_train AS was_imputed",
+        (~F.col("is_train")).alias("was_imputed"),
         "mw_cap",
         "mw_pred",
         "mw_final",

@@ -1,15 +1,14 @@
 """The registry of imputation runs, of which one is current, and the estimates stored under each."""
 
-import datetime as dt
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.functions.columns import evaluated_once, first_match, is_true
 from wattmart.functions.json_text import is_json_object, json_field, json_object
 from wattmart.functions.numbers import finite, plain_number
-from wattmart.functions.sql import evaluated_once, literal
 from wattmart.operators.conform import add_missing_columns
 from wattmart.operators.merge import cascade_delete, upsert
 from wattmart.plans.layout import IMPUTATION_RESULTS, IMPUTATION_RUNS
@@ -23,40 +22,41 @@ ESTIMATE_PLACES = ("mw_imputed", "mw_pred", "json_mw_final", "json_mw_pred")
 DIAGNOSTICS = ("run_id", "mw_pred", "mw_final", "sizerank_final", "sizerank_numeric_final")
 
 
-def evolved_results(results: DataFrame, clock: dt.datetime) -> DataFrame:
+def evolved_results(results: DataFrame, clock: Column) -> DataFrame:
     """Bring results up to the current schema, adding ``filled_from`` and ``is_valid``."""
-    needs_json = f"_mw_imputed IS NULL AND _mw_pred IS NULL AND {is_json_object('diagnostics')}"
-    estimate = f"coalesce({', '.join(f'_{place}' for place in ESTIMATE_PLACES)})"
-    places = " ".join(f"WHEN _{place} IS NOT NULL THEN '{place}'" for place in ESTIMATE_PLACES)
-    return (
+    needs_json = F.isnull("_mw_imputed") & F.isnull("_mw_pred") & is_json_object("diagnostics")
+    json_fields = F.json_tuple(F.when(needs_json, F.col("diagnostics")), "mw_final", "mw_pred")
+    estimate = F.coalesce(*(f"_{place}" for place in ESTIMATE_PLACES))
+    found = (
         add_missing_columns(results, IMPUTATION_RESULTS.columns)
-        .selectExpr("*", f"{finite('mw_imputed')} AS _mw_imputed", f"{finite('mw_pred')} AS _mw_pred")
-        .selectExpr("*", f"json_tuple(if({needs_json}, diagnostics, NULL), 'mw_final', 'mw_pred') AS (_final, _pred)")
-        .selectExpr("*", f"{plain_number('_final')} AS _json_mw_final", f"{plain_number('_pred')} AS _json_mw_pred")
-        .selectExpr("*", f"{evaluated_once(estimate)} AS _estimate")
-        .selectExpr(
-            "run_id",
-            "facility_id",
-            "_estimate AS mw_imputed",
-            f"CASE {places} END AS filled_from",
-            "mw_pred",
-            "coalesce(diagnostics, '{}') AS diagnostics",
-            "coalesce(_estimate >= 0, false) AS is_valid",
-            f"coalesce(inserted_at, {literal(clock)}) AS inserted_at",
-        )
+        .withColumns({"_mw_imputed": finite("mw_imputed"), "_mw_pred": finite("mw_pred")})
+        .select("*", json_fields.alias("_final_text", "_pred_text"))
+        .withColumns({"_json_mw_final": plain_number("_final_text"), "_json_mw_pred": plain_number("_pred_text")})
+        .withColumn("estimate", evaluated_once(estimate))
+    )
+    return found.select(
+        "run_id",
+        "facility_id",
+        found.estimate.alias("mw_imputed"),
+        first_match((F.isnotnull(f"_{place}"), place) for place in ESTIMATE_PLACES).alias("filled_from"),
+        "mw_pred",
+        F.coalesce("diagnostics", F.lit("{}")).alias("diagnostics"),
+        is_true(found.estimate >= 0).alias("is_valid"),
+        F.coalesce("inserted_at", clock).alias("inserted_at"),
     )
 
 
 def valid_estimates(space: Workspace) -> DataFrame:
     """Give the usable ``mw_imputed`` of every run and facility."""
-    results = evolved_results(space.read(IMPUTATION_RESULTS), space.run.clock)
+    results = evolved_results(space.read(IMPUTATION_RESULTS), space.clock)
     return results.where("is_valid").select("run_id", "facility_id", "mw_imputed")
 
 
 def current_run(space: Workspace) -> Row:
     """Give the current ``run_id`` and its ``imputation_model`` label; both are None if no run is current."""
-    label = f"concat(coalesce(algorithm, 'unknown'), '(', coalesce({json_field('params', 'k')}, '?'), ')')"
-    runs = space.read(IMPUTATION_RUNS).where("is_current").selectExpr("run_id", f"{label} AS imputation_model")
+    algorithm, k = F.coalesce("algorithm", F.lit("unknown")), F.coalesce(json_field("params", "k"), F.lit("?"))
+    label = F.format_string("%s(%s)", algorithm, k)
+    runs = space.read(IMPUTATION_RUNS).where("is_current").select("run_id", label.alias("imputation_model"))
     return runs.orderBy(F.desc("run_id")).first() or Row(run_id=None, imputation_model=None)
 
 
@@ -82,7 +82,7 @@ def backfill_imputation_results(spark: SparkSession, source_dir: str, run: Run |
     """Bring old results up to the current schema, recovering estimates from older columns and from JSON."""
     space = Workspace(spark, source_dir, run)
     table = space.table(IMPUTATION_RESULTS)
-    evolved = evolved_results(table.read(), space.run.clock)
+    evolved = evolved_results(table.read(), space.clock)
     space.listing("invalid_results", table.replace(evolved).where("mw_imputed IS NULL OR mw_imputed < 0"))
     return evolved.drop("inserted_at")
 
@@ -98,30 +98,24 @@ def purge_imputation_runs(spark: SparkSession, source_dir: str, run: Run | None
     """Delete superseded runs together with their results, and return the results that are left."""
     space = Workspace(spark, source_dir, run)
     runs, results = space.table(IMPUTATION_RUNS), space.table(IMPUTATION_RESULTS)
-    kept_runs, kept_results = cascade_delete(runs.read(), results.read(), IMPUTATION_RUNS.key, "is_current IS NOT TRUE")
+    kept_runs, kept_results = cascade_delete(runs.read(), results.read(), IMPUTATION_RUNS.key, ~is_true("is_current"))
     # Results go first: once their run has left the registry, they would pass for orphans and stay.
     left = results.replace(kept_results)
     registered = broadcast_if_small(runs.replace(kept_runs).select("run_id", "is_current"))
-    return left.join(registered, "run_id", "left").selectExpr(
-        "* EXCEPT (inserted_at, is_current)", "is_current IS NULL AS is_orphan"
-    )
+    marked = left.join(registered, "run_id", "left").withColumn("is_orphan", F.isnull("is_current"))
+    return marked.drop("inserted_at", "is_current")
 
 
 def _store_results(space: Workspace, estimates: DataFrame) -> None:
     table, is_own = space.table(IMPUTATION_RESULTS), F.col("run_id") == space.run.run_id
-    incoming = estimates.withColumn("run_id", F.lit(space.run.run_id)).selectExpr(
-        "run_id",
-        "facility_id",
-        "mw_final AS mw_imputed",
-        "mw_pred",
-        f"{json_object(DIAGNOSTICS)} AS diagnostics",
-        f"{literal(space.run.clock)} AS inserted_at",
+    incoming = estimates.withColumn("run_id", F.lit(space.run.run_id)).withColumns(
+        {"mw_imputed": F.col("mw_final"), "diagnostics": json_object(DIAGNOSTICS), "inserted_at": space.clock}
     )
     if table.exists() and table.read().where(is_own).isEmpty():
         table.append(incoming)
         return
     # The first write brings older results up to date. Only this run's rows can match, so the others bypass the join.
-    stored = evolved_results(table.read(), space.run.clock).select(*IMPUTATION_RESULTS.columns)
+    stored = evolved_results(table.read(), space.clock).select(*IMPUTATION_RESULTS.columns)
     table.replace(stored.where(~is_own).union(upsert(stored.where(is_own), incoming, IMPUTATION_RESULTS.key)))
 
 
@@ -129,13 +123,10 @@ def _make_current(
     space: Workspace, algorithm: str, params: Mapping[str, object], metrics: Mapping[str, object]
 ) -> None:
     table, run = space.table(IMPUTATION_RUNS), space.run
-    retired = table.read().selectExpr(
-        "run_id",
-        f"coalesce(run_ts, {literal(run.clock)}) AS run_ts",
-        "coalesce(algorithm, 'unknown') AS algorithm",
-        "coalesce(params, '{}') AS params",
-        "coalesce(metrics, '{}') AS metrics",
-        "false AS is_current",
+    retired = (
+        table.read()
+        .fillna({"algorithm": "unknown", "params": "{}", "metrics": "{}"})
+        .withColumns({"run_ts": F.coalesce("run_ts", space.clock), "is_current": F.lit(False)})
     )
     entry = (run.run_id, run.clock, algorithm, _compact_json(params), _compact_json(metrics), True)
     current = local_frame(space.spark, [entry], IMPUTATION_RUNS.columns)

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.functions.columns import evaluated_once, null_of
 from wattmart.functions.names import normalize_field
-from wattmart.functions.sql import evaluated_once, literal, named
 from wattmart.functions.text import redacted
 from wattmart.operators.conform import target_of
 from wattmart.plans.ingest.raw import FEEDS, RawSource, load_raw
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import checkpointed
 from wattmart.sources.inputs import input_path
-from wattmart.sources.pages import IS_ANSWERED, PAGE, Walk, open_responses, page_records
+from wattmart.sources.pages import PAGE, Walk, is_answered, open_responses, page_records
 from wattmart.sources.tables import TableSpec
 
 LOGGED_PAGE_SIZE = 25
@@ -32,15 +32,13 @@ def extract_records(space: Workspace, responses: DataFrame, feed: str, page_size
     A pull is refused if it lacks a page or a required field. Pages that the snapshot already has are
     skipped and new ones are added all or nothing, so running again neither loses nor doubles a page.
     """
-    responses = responses.where(f"feed = {literal(feed)}")
+    responses = responses.where(F.col("feed") == feed)
     walk = Walk(responses, page_size, FEEDS[feed].required)
-    pulls = checkpointed(
-        walk.pulls().selectExpr(
-            "* EXCEPT (missing_fields)",
-            "array_join(missing_fields, ',') AS missing_fields",
-            "outcome != 'failed' AND size(missing_fields) = 0 AS is_accepted",
-        )
-    )
+    verdict = {
+        "missing_fields": F.array_join("missing_fields", ","),
+        "is_accepted": (F.col("outcome") != "failed") & (F.size("missing_fields") == 0),
+    }
+    pulls = checkpointed(walk.pulls().withColumns(verdict))
     snapshot = space.table(TableSpec(table_name, _RECORDS))
     new_pages = walk.pages(pulls.where("is_accepted")).join(snapshot.read().where("record_pos = 0"), PAGE, "left_anti")
     wanted = new_pages.select("response_id")
@@ -70,14 +68,18 @@ def records_as_feed(records: DataFrame, source: RawSource, page_size: int) -> Da
     A field that already bears a column's name is preferred to a respelling. Records are numbered in the
     order in which they were received.
     """
-    spellings = records.selectExpr("explode(map_keys(fields)) AS field").distinct()
-    spellings = spellings.selectExpr("field", f"{evaluated_once(normalize_field.sql('field'))} AS normalized")
-    known = spellings.select(_target(source).alias("target"), "field").where("target IS NOT NULL")
-    values = {name: [F.lit(None).cast("string")] for name in source.required}
+    known = (
+        records.select(F.explode(F.map_keys("fields")).alias("field"))
+        .distinct()
+        .withColumn("normalized", evaluated_once(normalize_field.of_column("field")))
+        .select(_target(source).alias("target"), "field")
+        .where("target IS NOT NULL")
+    )
+    values = {name: [null_of("string")] for name in source.required}
     for target, field in sorted(known.collect(), key=lambda match: (match.field != match.target, match.field)):
         values.setdefault(target, []).append(records["fields"][field])
     columns = (F.coalesce(*choices).alias(name) for name, choices in values.items())
-    return records.select(F.expr(f"response_id * {page_size} + record_pos AS record_no"), *columns)
+    return records.select((records.response_id * page_size + records.record_pos).alias("record_no"), *columns)
 
 
 def load_extracted_retail(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -100,12 +102,12 @@ def map_feed_fields(spark: SparkSession, source_dir: str, run: Run | None = None
     """Show which raw column each field name of the service feeds; a field without one would be dropped."""
     responses = Workspace(spark, source_dir, run).input("feed_pages")
     fields = (
-        open_responses(responses.where(F.col("feed").isin(*FEEDS)).where(IS_ANSWERED))
-        .selectExpr("feed", "explode(records) AS record")
-        .selectExpr("feed", "explode(array_distinct(json_object_keys(record))) AS source_field")
+        open_responses(responses.where(F.col("feed").isin(*FEEDS) & is_answered()))
+        .withColumn("record", F.explode("records"))
+        .withColumn("source_field", F.explode(F.array_distinct(F.json_object_keys("record"))))
         .groupBy("feed", "source_field")
-        .agg(*named(n_records="count(*)"))
-        .selectExpr("*", f"{normalize_field.sql('source_field')} AS normalized")
+        .agg(F.count("*").alias("n_records"))
+        .withColumn("normalized", normalize_field.of_column("source_field"))
     )
     targets = (F.when(F.col("feed") == feed, _target(source)) for feed, source in FEEDS.items())
     return fields.withColumn("target_column", F.coalesce(*targets))
@@ -114,8 +116,12 @@ def map_feed_fields(spark: SparkSession, source_dir: str, run: Run | None = None
 def redact_request_urls(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Turn each request's address into lineage that holds no access key."""
     responses = Workspace(spark, source_dir, run).input("feed_pages")
-    return responses.selectExpr("*", f"{redacted('request_url')} AS source_ref").selectExpr(
-        "response_id", "feed AS source_name", "source_ref", "source_ref != request_url AS was_redacted"
+    source_ref = redacted("request_url")
+    return responses.select(
+        "response_id",
+        responses.feed.alias("source_name"),
+        source_ref.alias("source_ref"),
+        (source_ref != responses.request_url).alias("was_redacted"),
     )
 
 
@@ -129,13 +135,10 @@ def _load_logged(space: Workspace, feed: str) -> DataFrame:
 
 
 def _with_fields(records: DataFrame, *fields: str) -> DataFrame:
-    values = (f"fields['{field}'] AS {field.replace('-', '_')}" for field in fields)
-    return records.selectExpr("pull_id", "page_offset", "record_pos", *values)
-
-
-def _field_targets(source: RawSource) -> list[str]:
-    return [name for name in source.columns if name != "record_no"]
+    values = (records["fields"][field].alias(field.replace("-", "_")) for field in fields)
+    return records.select("pull_id", "page_offset", "record_pos", *values)
 
 
 def _target(source: RawSource) -> Column:
-    return target_of("normalized", _field_targets(source), source.aliases)
+    """Give the raw column that the field name in ``normalized`` feeds."""
+    return target_of("normalized", [name for name in source.columns if name != "record_no"], source.aliases)

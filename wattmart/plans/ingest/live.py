@@ -7,15 +7,15 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from wattmart.errors import FetchError
-from wattmart.functions.sql import ddl
 from wattmart.functions.text import REDACTED
 from wattmart.operators.reshape import union_all
 from wattmart.plans.ingest.extracts import extract_records, records_as_feed
 from wattmart.plans.ingest.raw import FEEDS, load_raw
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.runtime import arrow_schema
+from wattmart.schema import arrow_schema, ddl
 from wattmart.sources.inputs import INPUTS
 from wattmart.sources.pages import MAX_ATTEMPTS, open_responses
 from wattmart.sources.service import Client, FeedRequest
@@ -61,7 +61,7 @@ class Pull:
 
     def responses(self) -> DataFrame:
         """Give the responses that have been logged so far."""
-        return self.log.read().where(f"pull_id = {self.pull_id}").select(*_RESPONSE)
+        return self.log.read().where(F.col("pull_id") == self.pull_id).select(*_RESPONSE)
 
     def complete(self, pages_per_wave: int = PAGES_PER_WAVE) -> None:
         """Fetch the first page for its total, then all other pages that the log lacks."""
@@ -85,12 +85,13 @@ class Pull:
 
     def _progress(self, offsets: range) -> Row:
         """Summarise the log for one wave of offsets, without reading any body."""
-        in_wave = f"is_usable AND pull_id = {self.pull_id} AND page_offset BETWEEN {offsets[0]} AND {offsets[-1]}"
-        return self.log.read().selectExpr(
-            f"collect_set(page_offset) FILTER (WHERE {in_wave}) AS landed",
-            f"min(page_offset) FILTER (WHERE {in_wave} AND n_records = 0) AS first_empty",
-            f"min_by(declared_total, response_id) FILTER (WHERE {in_wave}) AS total",
-            "coalesce(max(response_id), 0) AS last_id",
+        log = self.log.read()
+        in_wave = log.is_usable & (log.pull_id == self.pull_id) & log.page_offset.between(offsets[0], offsets[-1])
+        return log.agg(
+            F.collect_set(F.when(in_wave, log.page_offset)).alias("landed"),
+            F.min(F.when(in_wave & (log.n_records == 0), log.page_offset)).alias("first_empty"),
+            F.min_by("declared_total", F.when(in_wave, log.response_id)).alias("total"),
+            F.zeroifnull(F.max("response_id")).alias("last_id"),
         ).first()
 
     def _fetch(self, offsets: list[int], last_id: int) -> DataFrame:
@@ -118,7 +119,7 @@ def fetch_feed(space: Workspace, request: FeedRequest, client: Client, load: boo
     pull = Pull(space.table(TableSpec(f"raw/live_{feed}_responses", _RESPONSE_LOG)), pull_id, request, client)
     pull.complete()
     snapshot = extract_records(space, pull.responses(), feed, request.page_size, f"raw/live_{feed}_extract")
-    records = snapshot.where(f"pull_id = {pull_id}")
+    records = snapshot.where(F.col("pull_id") == pull_id)
     if load:
         load_raw(space, FEEDS[feed], records_as_feed(records, FEEDS[feed], request.page_size), address)
     return records
@@ -147,11 +148,12 @@ def fetch_live_feed(
     urls = {"retail": retail_url, "operations": operations_url}
     requests = [feed_request(feed, url, states, start, end, statewide) for feed, url in urls.items()]
     records = union_all(space.together(*(partial(fetch_feed, space, request, client, load) for request in requests)))
-    return records.selectExpr(
+    fields = records["fields"]
+    return records.select(
         "feed",
         "page_offset",
         "record_pos",
-        "fields['period'] AS period",
-        "coalesce(fields['stateid'], fields['location']) AS state",
-        "to_json(fields) AS record",
+        fields["period"].alias("period"),
+        F.coalesce(fields["stateid"], fields["location"]).alias("state"),
+        F.to_json(fields).alias("record"),
     )

@@ -1,13 +1,12 @@
 """Loading the three sources into typed raw tables, with one row per key, lineage and a row hash."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions.numbers import lenient_number, strict_number
-from wattmart.functions.sql import Columns, literal
+from wattmart.functions.numbers import NumberRule, lenient_number, strict_number
 from wattmart.functions.text import redacted, row_hash, state_number
 from wattmart.operators.conform import (
     conform,
@@ -17,9 +16,9 @@ from wattmart.operators.conform import (
     select_existing,
     without_empty_text,
 )
-from wattmart.operators.dedupe import best_per_key
 from wattmart.plans import layout
 from wattmart.plans.workspace import Run, Workspace
+from wattmart.schema import Columns
 from wattmart.sources.csv_files import read_csv
 from wattmart.sources.inputs import input_path
 from wattmart.sources.tables import TableSpec
@@ -39,7 +38,7 @@ class RawSource:
     state: str
     required: tuple[str, ...]
     hashed: tuple[str, ...]
-    parse_number: Callable[[str], str]
+    parse_number: NumberRule
 
     @property
     def columns(self) -> Columns:
@@ -52,8 +51,8 @@ class RawSource:
         In a source that knows no service areas, each state is one area.
         """
         renamed = require_columns(rename_to_targets(rows, self.columns, self.aliases), self.required, self.name)
-        area = "try_cast(area_id AS BIGINT)" if "area_id" in renamed.columns else state_number(f"trim({self.state})")
-        return renamed.withColumn("area_id", F.expr(area))
+        area = F.col("area_id").try_cast("bigint") if "area_id" in renamed.columns else state_number(F.trim(self.state))
+        return renamed.withColumn("area_id", area)
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Give all rows, superseded ones too, the raw table's columns and types; typed rows pass unchanged."""
@@ -61,13 +60,13 @@ class RawSource:
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Keep the newest row of each key, reading empty text as null but parsing nothing."""
-        return best_per_key(without_empty_text(rows), self.table.key, self.table.newest_first)
+        return self.table.one_per_key(without_empty_text(rows))
 
     def raw_rows(self, rows: DataFrame) -> DataFrame:
         """Give the raw table's rows; the hash is of the source's text, before any number is parsed."""
         newest = self.newest(select_existing(self.renamed(rows), self.columns))
-        fingerprint = row_hash(name if name in newest.columns else "NULL" for name in self.hashed)
-        stamped = newest.selectExpr("*", f"{literal(self.name)} AS source_name", f"{fingerprint} AS source_row_hash")
+        fingerprint = row_hash(name if name in newest.columns else F.lit(None) for name in self.hashed)
+        stamped = newest.withColumns({"source_name": F.lit(self.name), "source_row_hash": fingerprint})
         columns = {**self.columns, "source_name": "string", "source_row_hash": "string"}
         return conform(stamped, columns, self.parse_number)
 
@@ -123,12 +122,9 @@ def load_raw(space: Workspace, source: RawSource, rows: DataFrame, source_ref: s
     drift = schema_drift(source.renamed(rows), source.columns)
     has_rows = not rows.isEmpty()
     if has_rows:
-        stamped = (
-            source.raw_rows(rows)
-            .withColumns({"source_ref": F.lit(source_ref), "ingested_at": F.expr(literal(space.run.clock))})
-            .withColumn("source_ref", F.expr(redacted("source_ref")))
-        )
-        (table.append if append else table.replace)(stamped)
+        lineage = {"source_ref": redacted(F.lit(source_ref)), "ingested_at": space.clock}
+        write = table.append if append else table.replace
+        write(source.raw_rows(rows).withColumns(lineage))
     space.note(f"{source.name}_load", {"table": source.table.name, "loaded": has_rows, "appended": append, **drift})
     return table.read().drop("source_ref", "ingested_at")
 
@@ -151,8 +147,8 @@ def load_facility_file(
     """
     path = f"{source_dir}/{file_name}"
     lines = read_csv(spark, path, multi_line=not splittable)
-    line_no = "try_cast(line_no AS BIGINT)" if "line_no" in lines.columns else "monotonically_increasing_id() + 1"
-    return load_raw(Workspace(spark, source_dir, run), FACILITIES, lines.withColumn("line_no", F.expr(line_no)), path)
+    line_no = F.col("line_no").try_cast("bigint") if "line_no" in lines.columns else F.monotonically_increasing_id() + 1
+    return load_raw(Workspace(spark, source_dir, run), FACILITIES, lines.withColumn("line_no", line_no), path)
 
 
 def load_raw_facilities(

@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.functions.columns import named
 from wattmart.functions.months import PERIOD
 from wattmart.functions.numbers import finite
 from wattmart.functions.text import matches
 from wattmart.operators.reshape import union_all
-from wattmart.plans.layout import RAW_OPERATIONS, RAW_RETAIL, STAGE_RETAIL
+from wattmart.plans.layout import RAW_OPERATIONS, RAW_RETAIL, RETAIL_MEASURES, STAGE_RETAIL
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.sources.snapshots import find_snapshot, format_of, read_snapshot, write_snapshot
 from wattmart.sources.stored_queries import run_query
@@ -19,12 +20,10 @@ from wattmart.sources.stored_queries import run_query
 # The folders of the restore drill, with the snapshot formats that each one is given.
 DRILL_FOLDERS = {"all": ("parquet", "csv", "json"), "text": ("csv", "json"), "json": ("json",), "none": ()}
 
-SECTOR_TOTALS = f"""
+SECTOR_TOTALS = """
     SELECT state_code, month_date, count(*) AS areas,
-           sum({finite("customers")}) AS customers,
-           sum({finite("revenue_musd")}) AS revenue_musd,
-           sum({finite("sales_mkwh")}) AS sales_mkwh
-    FROM {{retail}}
+           sum(customers) AS customers, sum(revenue_musd) AS revenue_musd, sum(sales_mkwh) AS sales_mkwh
+    FROM {retail}
     WHERE sector_code = :sector AND month_date BETWEEN :first_month AND :last_month
     GROUP BY state_code, month_date
 """
@@ -61,7 +60,7 @@ def restore_retail_snapshot(spark: SparkSession, source_dir: str, run: Run | Non
     for folder in DRILL_FOLDERS:
         if path := find_snapshot(spark, f"{root}/{folder}", "retail"):
             rows = read_snapshot(spark, path, dict(extract.dtypes))
-            restored.append(rows.selectExpr(f"'{folder}' AS folder", f"'{format_of(path)}' AS file_format", "*"))
+            restored.append(rows.select(*named(folder=F.lit(folder), file_format=F.lit(format_of(path))), "*"))
     return union_all(restored)
 
 
@@ -73,7 +72,8 @@ def query_stored_retail(
     first_month: dt.date = dt.date(2023, 1, 1),
     last_month: dt.date = dt.date(2025, 10, 1),
 ) -> DataFrame:
-    """Total one sector of the stored retail table by state and month."""
-    tables = {"retail": Workspace(spark, source_dir, run).read(STAGE_RETAIL)}
+    """Total one sector of the stored retail table by state and month, leaving out NaN and infinities."""
+    stored = Workspace(spark, source_dir, run).read(STAGE_RETAIL)
+    tables = {"retail": stored.withColumns({name: finite(name) for name in RETAIL_MEASURES})}
     parameters = {"sector": sector, "first_month": first_month, "last_month": last_month}
     return run_query(spark, SECTOR_TOTALS, tables, parameters)

@@ -1,8 +1,8 @@
 """Reading uploaded facility files, each by its own header."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattmart.functions.sql import literal
 from wattmart.plans.ingest.raw import FACILITIES
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.sources.csv_files import file_records, open_files, record_count
@@ -13,8 +13,8 @@ def read_facility_uploads(spark: SparkSession, source_dir: str, run: Run | None
     """Snapshot the records of all uploads that have the required columns, and list the files that do not."""
     space = Workspace(spark, source_dir, run)
     opened = open_files(space.input("facility_uploads"), FACILITIES.required)
-    refused = opened.where("size(missing_columns) > 0").selectExpr(
-        "upload_id", "file_name", "array_join(missing_columns, ',') AS missing_columns"
+    refused = opened.where(F.size("missing_columns") > 0).select(
+        "upload_id", "file_name", F.array_join("missing_columns", ",").alias("missing_columns")
     )
     records, _ = space.together(
         lambda: space.snapshot("facility_uploads", file_records(opened, "upload_id", FACILITY_FILE)),
@@ -28,13 +28,13 @@ def read_facility_uploads(spark: SparkSession, source_dir: str, run: Run | None
 def audit_facility_uploads(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Tell for each upload whether it would be accepted, how many records it has and how its header drifts."""
     opened = open_files(Workspace(spark, source_dir, run).input("facility_uploads"), FACILITIES.required)
-    expected = literal(list(FACILITY_FILE))
-    return opened.selectExpr(
+    expected = F.lit(list(FACILITY_FILE))
+    return opened.select(
         "upload_id",
         "file_name",
-        "size(missing_columns) = 0 AS is_accepted",
-        f"{record_count('content')} AS n_records",
-        "array_join(missing_columns, ',') AS missing_required",
-        f"size(array_except({expected}, header)) AS n_absent_columns",
-        f"array_join(array_remove(array_except(header, {expected}), ''), ',') AS unknown_columns",
+        (F.size("missing_columns") == 0).alias("is_accepted"),
+        record_count("content").alias("n_records"),
+        F.array_join("missing_columns", ",").alias("missing_required"),
+        F.size(F.array_except(expected, "header")).alias("n_absent_columns"),
+        F.array_join(F.array_remove(F.array_except("header", expected), ""), ",").alias("unknown_columns"),
     )

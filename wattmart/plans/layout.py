@@ -1,6 +1,7 @@
 """The warehouse: typed ``raw`` tables, cleaned ``stage`` tables and the ``mart`` star schema."""
 
-from wattmart.functions.sql import Columns, declared
+from wattmart.operators.dedupe import greatest_wins
+from wattmart.schema import Columns, declared
 from wattmart.sources.inputs import INPUTS
 from wattmart.sources.tables import TableSpec
 
@@ -22,8 +23,6 @@ FACILITY_ALIASES = {"facility_size_sq_ft": "facility_size_sqft"}
 RETAIL_ALIASES = {"areaid": "area_id", "customers_units": "customerunits"}
 OPERATIONS_ALIASES = {"areaid": "area_id"}
 
-_GREATEST_RECORD = "record_no DESC NULLS LAST"
-
 
 def _doubles(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "double")
@@ -43,13 +42,13 @@ RAW_FACILITIES = TableSpec(
         declared("lat double, long double, mw_high double, facility_size_sqft double, sizerank_numeric int"),
     ),
     key=("facility_id",),
-    newest_first="line_no DESC",
+    reconcile=greatest_wins("line_no"),
 )
 RAW_RETAIL = TableSpec(
     "raw/retail",
     _raw_columns("retail_feed", RETAIL_ALIASES, _doubles("customers", "price", "revenue", "sales")),
     key=("area_id", "period", "stateid", "sectorid"),
-    newest_first=_GREATEST_RECORD,
+    reconcile=greatest_wins("record_no"),
 )
 RAW_OPERATIONS = TableSpec(
     "raw/operations",
@@ -62,14 +61,14 @@ RAW_OPERATIONS = TableSpec(
         """),
     ),
     key=("area_id", "period", "location", "sectorid", "fueltypeid"),
-    newest_first=_GREATEST_RECORD,
+    reconcile=greatest_wins("record_no"),
 )
 
 STAGE_RETAIL = TableSpec(
     "stage/retail",
     {**INPUTS["stored_retail"], "record_no": "bigint"},
     key=(*CELL, "sector_code"),
-    newest_first=_GREATEST_RECORD,
+    reconcile=greatest_wins("record_no"),
 )
 STAGE_OPERATIONS = TableSpec(
     "stage/operations",
@@ -79,7 +78,8 @@ STAGE_OPERATIONS = TableSpec(
         consumption_for_eg_btu double, total_consumption_btu double, record_no bigint
     """),
     key=(*CELL, "ops_sector_id", "fuel_code"),
-    newest_first=_GREATEST_RECORD,
+    reconcile=greatest_wins("record_no"),
+    cluster_by="month_date",
 )
 # The costs are kept so that the cost index can be rescored without going back to the fuel rows.
 STAGE_CONTROLS = TableSpec(
@@ -95,7 +95,9 @@ STAGE_EXPOSURE = TableSpec(
     key=("area_id",),
 )
 IMPUTATION_RUNS = TableSpec("stage/imputation_runs", INPUTS["impute_runs"], key=("run_id",))
-IMPUTATION_RESULTS = TableSpec("stage/imputation_results", INPUTS["impute_results"], key=("run_id", "facility_id"))
+IMPUTATION_RESULTS = TableSpec(
+    "stage/imputation_results", INPUTS["impute_results"], key=("run_id", "facility_id"), cluster_by="run_id"
+)
 
 DIM_AREA = TableSpec("mart/dim_area", INPUTS["stored_areas"], key=("area_id",))
 DIM_MONTH = TableSpec(
@@ -113,7 +115,7 @@ FACT_RETAIL = TableSpec(
     "mart/fact_retail",
     declared("area_sk bigint, month_sk bigint, sector_sk bigint, record_no bigint") | _doubles(*RETAIL_MEASURES),
     key=("area_sk", "month_sk", "sector_sk"),
-    newest_first=_GREATEST_RECORD,
+    reconcile=greatest_wins("record_no"),
 )
 FACT_FUEL = TableSpec(
     "mart/fact_fuel",

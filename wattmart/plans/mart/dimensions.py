@@ -7,10 +7,10 @@ for broadcast, and sectors are once they have been counted. Areas grow with the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions.sql import literal, named
+from wattmart.functions.columns import lookup, named
 from wattmart.operators.conform import select_existing
 from wattmart.operators.dedupe import best_per_key
-from wattmart.operators.merge import assign_surrogate_keys, insert_if_absent, keep_known, upsert
+from wattmart.operators.merge import assign_surrogate_keys, insert_if_absent, keep_known, old, upsert
 from wattmart.operators.reshape import month_spine, union_all
 from wattmart.plans.ingest import raw
 from wattmart.plans.layout import CELL, DIM_AREA, DIM_FUEL, DIM_MONTH, DIM_SECTOR
@@ -35,7 +35,7 @@ FUEL_NAMES = {
 
 def stored_areas(space: Workspace) -> DataFrame:
     """Give the area dimension as it stands; an area that an earlier load listed twice keeps its lowest key."""
-    return space.read(DIM_AREA).groupBy("area_id").agg(*named(area_sk="min(area_sk)"))
+    return space.read(DIM_AREA).groupBy("area_id").agg(F.min("area_sk").alias("area_sk"))
 
 
 def stored_sectors(space: Workspace) -> DataFrame:
@@ -55,7 +55,7 @@ def load_months(space: Workspace, cells: DataFrame) -> DataFrame:
     table = space.table(DIM_MONTH)
     stored = table.read()
     spine = month_spine(cells.select("month_date").union(stored.select("month_date")), "month_date")
-    months = upsert(stored, spine.selectExpr("*", "year * 100L + month AS month_sk"), DIM_MONTH.key)
+    months = upsert(stored, spine.withColumn("month_sk", spine.year * 100 + spine.month), DIM_MONTH.key)
     return F.broadcast(table.replace(months))
 
 
@@ -64,16 +64,17 @@ def load_sectors(space: Workspace, staged: DataFrame, feed: DataFrame, relabel:
 
     Without ``relabel`` a known name is not replaced either, as befits a feed that is only a part.
     """
-    feed_names = raw.RETAIL.newest(feed).selectExpr("upper(trim(sectorid)) AS sector_code", "sectorname")
+    newest = raw.RETAIL.newest(feed.select("record_no", *raw.RETAIL.table.key, "sectorname"))
+    feed_names = newest.select(F.upper(F.trim("sectorid")).alias("sector_code"), "sectorname")
+    name = F.coalesce(F.max("sectorname"), lookup(SECTOR_NAMES, "sector_code"))
     incoming = (
-        union_all([staged.selectExpr("sector_code", "true AS is_staged"), feed_names])
+        union_all([staged.select("sector_code", F.lit(True).alias("is_staged")), feed_names])
         .distinct()
         .groupBy("sector_code")
-        .agg(*named(name="max(sectorname)", is_staged="bool_or(is_staged)"))
+        .agg(*named(sector_name=name, is_staged=F.bool_or("is_staged")))
         .where("is_staged")
-        .selectExpr("sector_code", f"coalesce(name, {literal(SECTOR_NAMES)}[sector_code]) AS sector_name")
     )
-    may_change = "true" if relabel else "old.sector_name IS NULL"
+    may_change = relabel or old("sector_name").isNull()
     members = upsert(stored_sectors(space), incoming, DIM_SECTOR.key, keep_known("sector_name"), may_change)
     table = space.table(DIM_SECTOR)
     return broadcast_if_small(table.replace(assign_surrogate_keys(members, table.read(), "sector_code", "sector_sk")))
@@ -99,15 +100,15 @@ def landed_spans(space: Workspace) -> DataFrame:
         utility_fuel_rows(OPERATIONS.preview(space)),
         merged_facilities(space, space.input("facility_rows")),
     )
-    spans = cells.groupBy("area_id").agg(*named(ends="array(min(month_date), max(month_date))"))
-    return checkpointed(spans.selectExpr("area_id", "explode(ends) AS month_date"))
+    spans = cells.groupBy("area_id").agg(F.array(F.min("month_date"), F.max("month_date")).alias("ends"))
+    return checkpointed(spans.select("area_id", F.explode("ends").alias("month_date")))
 
 
 def load_mart_dimensions(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Load all four dimensions, and list their members with the key that each had before and has now."""
     space = Workspace(spark, source_dir, run)
-    areas_before = stored_areas(space).selectExpr("area_id", "area_sk AS stored_sk")
-    sectors_before = stored_sectors(space).selectExpr("sector_code", "sector_sk AS stored_sk")
+    areas_before = stored_areas(space).select("area_id", F.col("area_sk").alias("stored_sk"))
+    sectors_before = stored_sectors(space).select("sector_code", F.col("sector_sk").alias("stored_sk"))
 
     def areas_and_months() -> list[DataFrame]:
         spans = landed_spans(space)
@@ -116,34 +117,27 @@ def load_mart_dimensions(spark: SparkSession, source_dir: str, run: Run | None =
     (areas, months), sectors, fuels = space.together(
         areas_and_months, lambda: _load_landed_sectors(space), lambda: load_fuels(space)
     )
-
-    def members(rows: DataFrame, name: str, code: str, label: str = "NULL", stored_sk: str = "NULL") -> DataFrame:
-        return rows.selectExpr(
-            f"'{name}' AS dimension",
-            f"string({code}) AS code",
-            f"string({label}) AS label",
-            f"bigint({stored_sk}) AS stored_sk",
-            f"{name}_sk AS member_sk",
-        )
-
-    areas = areas.join(areas_before, "area_id", "left")
-    sectors = sectors.join(sectors_before, "sector_code", "left")
-    return union_all(
-        [
-            members(areas, "area", "area_id", stored_sk="stored_sk"),
-            members(months, "month", "ym"),
-            members(sectors, "sector", "sector_code", label="sector_name", stored_sk="stored_sk"),
-            members(fuels, "fuel", "fuel_code", label="fuel_name"),
-        ]
-    )
+    members = [
+        _members(areas.join(areas_before, "area_id", "left"), "area", code="area_id"),
+        _members(months, "month", code="ym"),
+        _members(sectors.join(sectors_before, "sector_code", "left"), "sector", code="sector_code"),
+        _members(fuels, "fuel", code="fuel_code"),
+    ]
+    return union_all(members).select("dimension", "code", "label", "stored_sk", "member_sk")
 
 
 def upsert_sector_labels(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Label the retail sectors and upsert them into their dimension, without erasing names or changing keys."""
     space = Workspace(spark, source_dir, run)
-    before = space.read(DIM_SECTOR).selectExpr("sector_sk", "true AS was_stored")
+    before = space.read(DIM_SECTOR).select("sector_sk", F.lit(True).alias("was_stored"))
     sectors = _load_landed_sectors(space).join(before, "sector_sk", "left")
-    return sectors.selectExpr("sector_code", "sector_name", "was_stored IS NULL AS is_new", "sector_sk")
+    return sectors.select("sector_code", "sector_name", F.isnull("was_stored").alias("is_new"), "sector_sk")
+
+
+def _members(rows: DataFrame, dimension: str, code: str) -> DataFrame:
+    """Give a dimension's columns the names under which all four are listed together."""
+    renamed = rows.withColumnsRenamed({f"{dimension}_sk": "member_sk", f"{dimension}_name": "label"})
+    return renamed.withColumns({"dimension": F.lit(dimension), "code": F.col(code).cast("string")})
 
 
 def _load_landed_sectors(space: Workspace) -> DataFrame:

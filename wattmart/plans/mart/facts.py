@@ -1,24 +1,24 @@
 """The three fact tables. No write is published before all its keys have been found in the dimensions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattmart.functions.sql import literal
 from wattmart.operators.checks import dangling_keys, enforce
 from wattmart.operators.merge import resolve_keys, upsert
-from wattmart.plans.layout import CELL, DIM_AREA, EXPOSURE_MEASURES, FACT_EXPOSURE, FACT_FUEL, FACT_RETAIL
+from wattmart.plans.layout import DIM_AREA, EXPOSURE_MEASURES, FACT_EXPOSURE, FACT_FUEL, FACT_RETAIL
 from wattmart.plans.mart.dimensions import FUEL_NAMES, load_areas, load_fuels, load_months, load_sectors
 from wattmart.plans.staging.controls import upsert_landed_controls
 from wattmart.plans.staging.facilities import merged_facilities, replace_exposure
 from wattmart.plans.staging.feeds import RETAIL, stage_landed
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.sources.tables import Audit, TableSpec
+from wattmart.sources.tables import Hook, TableSpec
 
 NATURAL_KEYS = {"area_sk": "area_id", "month_sk": "month_date", "sector_sk": "sector_code", "fuel_sk": "fuel_code"}
 
-Dimensions = Mapping[str, DataFrame]
-"""Dimension tables by the name of their surrogate key."""
+# Dimension tables by the name of their surrogate key.
+type Dimensions = Mapping[str, DataFrame]
 
 
 def load_retail(space: Workspace, staged: DataFrame, dimensions: Dimensions, is_partial: bool = False) -> None:
@@ -26,25 +26,27 @@ def load_retail(space: Workspace, staged: DataFrame, dimensions: Dimensions, is_
     table = space.revised_table(FACT_RETAIL)
     merge = table.amend if is_partial else table.upsert
     write = merge if table.exists() else table.replace
-    write(_with_surrogate_keys(staged, FACT_RETAIL, dimensions), _all_keys_known(FACT_RETAIL, dimensions))
+    write(_with_surrogate_keys(staged, FACT_RETAIL.key, dimensions), _all_keys_known(FACT_RETAIL, dimensions))
 
 
 def load_exposure(space: Workspace, exposure: DataFrame, dimensions: Dimensions) -> None:
     """Upsert the exposure of each area into its fact table."""
     table = space.table(FACT_EXPOSURE)
-    incoming = _with_surrogate_keys(exposure, FACT_EXPOSURE, dimensions)
-    stamped = incoming.selectExpr("*", f"{literal(space.run.clock)} AS updated_at")
-    table.replace(upsert(table.read(), stamped, FACT_EXPOSURE.key), _all_keys_known(FACT_EXPOSURE, dimensions))
+    incoming = _with_surrogate_keys(exposure, FACT_EXPOSURE.key, dimensions).withColumn("updated_at", space.clock)
+    table.replace(upsert(table.read(), incoming, FACT_EXPOSURE.key), _all_keys_known(FACT_EXPOSURE, dimensions))
 
 
 def load_generation(space: Workspace, controls: DataFrame, dimensions: Dimensions, rebuild: bool = False) -> None:
     """Upsert the controls into the fuel fact as one row per fuel; ``rebuild`` also drops cells that are gone."""
     table = space.table(FACT_FUEL)
-    fuels = ", ".join(f"'{code}', generation_mwh_{code.lower()}" for code in FUEL_NAMES)
-    by_fuel = controls.selectExpr("*", f"stack({len(FUEL_NAMES)}, {fuels}) AS (fuel_code, generation_mwh)").selectExpr(
-        *CELL, "fuel_code", "generation_mwh", "if(fuel_code = 'TOTAL', fuel_cost_proxy, NULL) AS fuel_cost_proxy"
+    cells = controls.withColumnsRenamed({f"generation_mwh_{code.lower()}": code for code in FUEL_NAMES})
+    # Areas and months are looked up while there is still one row per cell instead of one per fuel.
+    by_fuel = (
+        _with_surrogate_keys(cells, ["area_sk", "month_sk"], dimensions)
+        .unpivot(["area_sk", "month_sk", "fuel_cost_proxy"], list(FUEL_NAMES), "fuel_code", "generation_mwh")
+        .withColumn("fuel_cost_proxy", F.when(F.col("fuel_code") == "TOTAL", F.col("fuel_cost_proxy")))
     )
-    incoming = _with_surrogate_keys(by_fuel, FACT_FUEL, dimensions)
+    incoming = _with_surrogate_keys(by_fuel, ["fuel_sk"], dimensions)
     merged = incoming if rebuild else upsert(table.read(), incoming, FACT_FUEL.key)
     table.replace(merged, _all_keys_known(FACT_FUEL, dimensions))
 
@@ -67,12 +69,12 @@ def load_retail_fact(spark: SparkSession, source_dir: str, run: Run | None = Non
 def load_exposure_fact(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Rebuild the exposure per area, add unseen areas to their dimension and load the exposure fact."""
     space = Workspace(spark, source_dir, run)
-    before = space.read(DIM_AREA).selectExpr("area_sk", "true AS was_stored")
+    before = space.read(DIM_AREA).select("area_sk", F.lit(True).alias("was_stored"))
     exposure = replace_exposure(space, merged_facilities(space, space.input("facility_rows")))
     dimensions = {"area_sk": load_areas(space, exposure)}
     load_exposure(space, exposure, dimensions)
     facts = _with_natural_keys(space, FACT_EXPOSURE, dimensions).join(before, "area_sk", "left")
-    return facts.selectExpr("area_id", "area_sk", "was_stored IS NULL AS is_new_area", *EXPOSURE_MEASURES)
+    return facts.select("area_id", "area_sk", F.isnull("was_stored").alias("is_new_area"), *EXPOSURE_MEASURES)
 
 
 def load_fuel_fact(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -87,8 +89,8 @@ def load_fuel_fact(spark: SparkSession, source_dir: str, run: Run | None = None)
     return _with_natural_keys(space, FACT_FUEL, dimensions)
 
 
-def _with_surrogate_keys(rows: DataFrame, fact: TableSpec, dimensions: Dimensions) -> DataFrame:
-    for key in fact.key:
+def _with_surrogate_keys(rows: DataFrame, keys: Sequence[str], dimensions: Dimensions) -> DataFrame:
+    for key in keys:
         rows = resolve_keys(rows, dimensions[key], NATURAL_KEYS[key], key)
     return rows
 
@@ -100,6 +102,6 @@ def _with_natural_keys(space: Workspace, fact: TableSpec, dimensions: Dimensions
     return rows.select(*(NATURAL_KEYS[key] for key in fact.key), *fact.columns)
 
 
-def _all_keys_known(fact: TableSpec, dimensions: Dimensions) -> Audit:
+def _all_keys_known(fact: TableSpec, dimensions: Dimensions) -> Hook:
     parents = {key: dimensions[key] for key in fact.key}
     return lambda written: enforce(dangling_keys(written, fact.name, "dimension_member_exists", parents))

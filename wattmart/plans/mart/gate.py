@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattmart.functions.months import month_index
 from wattmart.operators.checks import Check, measure, no_cells_outside, null_percent, repeated_keys, row_count
@@ -15,86 +16,75 @@ from wattmart.plans.staging.feeds import RETAIL
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import collected
 
-# Each checked table with what is expected of it, besides a unique key.
-DIMENSION_CHECKS = {
-    "area": (layout.DIM_AREA, []),
-    "month": (layout.DIM_MONTH, [row_count(12, 120)]),
-    "sector": (layout.DIM_SECTOR, [row_count(3, 10)]),
-    "fuel": (layout.DIM_FUEL, [row_count(4, 20)]),
-}
-FACT_CHECKS = {
-    "retail": (
-        layout.FACT_RETAIL,
-        [
+# The tables whose keys must be unique, by the name under which their checks are reported.
+DIMENSIONS = {"area": layout.DIM_AREA, "month": layout.DIM_MONTH, "sector": layout.DIM_SECTOR, "fuel": layout.DIM_FUEL}
+FACTS = {"retail": layout.FACT_RETAIL, "exposure": layout.FACT_EXPOSURE}
+KEYED_TABLES = {**DIMENSIONS, **FACTS, "panel": layout.ANALYSIS_PANEL}
+
+
+def expectations() -> dict[str, list[Check]]:
+    """Give what is expected of each table, besides a unique key."""
+    return {
+        "month": [row_count(12, 120)],
+        "sector": [row_count(3, 10)],
+        "fuel": [row_count(4, 20)],
+        "retail": [
             row_count(500),
             no_cells_outside("negatives", layout.RETAIL_MEASURES, 0),
             null_percent("price_null_pct", "price_cents_kwh", 20),
             null_percent("sales_null_pct", "sales_mkwh", 20),
         ],
-    ),
-    "exposure": (
-        layout.FACT_EXPOSURE,
-        [row_count(1), no_cells_outside("negatives", ["dc_count", "total_mw", "total_sqft"], 0)],
-    ),
-}
-PANEL_CHECKS = {
-    "panel": (
-        layout.ANALYSIS_PANEL,
-        [
+        "exposure": [row_count(1), no_cells_outside("negatives", ["dc_count", "total_mw", "total_sqft"], 0)],
+        "controls": [row_count(500), no_cells_outside("shares_out_of_range", layout.SHARES, 0, 1)],
+        "panel": [
             row_count(200),
-            Check("states", "count(DISTINCT state_code)", 40, 60, "state_code"),
+            Check("states", F.count_distinct("state_code"), 40, 60, "state_code"),
             null_percent("price_null_pct", "res_price_cents_kwh", 5),
         ],
-    ),
-}
-CONTROL_CHECKS = [row_count(500), no_cells_outside("shares_out_of_range", layout.SHARES, 0, 1)]
+    }
 
 
 def coverage(panel: DataFrame, members: DataFrame) -> DataFrame:
     """Compare the panel's distinct cells with the grid of all areas in ``members`` by all months that they span."""
-    first, last = "trunc(min(month_date), 'month')", "trunc(max(month_date), 'month')"
-    filled = panel.selectExpr(
-        "count(*) AS actual_rows",
-        "count(DISTINCT area_id) AS areas_present",
-        "count(DISTINCT month_date) AS months_present",
+    first, last = F.trunc(F.min("month_date"), "month"), F.trunc(F.max("month_date"), "month")
+    months_spanned = F.zeroifnull(month_index(last) - month_index(first) + 1)
+    filled = panel.agg(
+        F.count("*").alias("actual_rows"),
+        F.count_distinct("area_id").alias("areas_present"),
+        F.count_distinct("month_date").alias("months_present"),
     )
-    grid = members.selectExpr(
-        f"count(DISTINCT area_id) * coalesce({month_index(last)} - {month_index(first)} + 1, 0) AS expected_cells",
-        f"{first} AS min_month",
-        f"{last} AS max_month",
+    grid = members.agg(
+        (F.count_distinct("area_id") * months_spanned).alias("expected_cells"),
+        first.alias("min_month"),
+        last.alias("max_month"),
     )
     both = union_all([filled, grid])
-    return both.selectExpr(*(f"max({name}) AS {name}" for name in both.columns)).selectExpr(
-        *filled.columns,
-        "expected_cells",
-        "try_divide(100D * actual_rows, expected_cells) AS coverage_pct",
-        "min_month",
-        "max_month",
-    )
+    figures = both.agg(*map(F.max, both.columns)).toDF(*both.columns)
+    percent = F.try_divide(100.0 * figures.actual_rows, figures.expected_cells)
+    return figures.select(*filled.columns, "expected_cells", percent.alias("coverage_pct"), "min_month", "max_month")
 
 
 def check_mart(space: Workspace) -> DataFrame:
     """Check the warehouse's mart, and save the results with dimension, fact, share and coverage summaries."""
-    keyed = {**DIMENSION_CHECKS, **FACT_CHECKS, **PANEL_CHECKS}
+    expected = expectations()
     controls = space.read(layout.STAGE_CONTROLS)
     members = cells_of(space.read(layout.DIM_AREA), space.read(layout.DIM_MONTH))
 
     def check_table(target: str) -> DataFrame:
-        spec, checks = keyed[target]
-        rows = space.read(spec)
-        repeats = repeated_keys(rows, target, "duplicate_keys", spec.key)
-        return collected(measure(rows, target, checks).union(repeats) if checks else repeats)
+        rows = space.read(KEYED_TABLES[target])
+        repeats = repeated_keys(rows, target, "duplicate_keys", KEYED_TABLES[target].key)
+        return collected(measure(rows, target, expected[target]).union(repeats) if target in expected else repeats)
 
     *results, _, _ = space.together(
-        *(partial(check_table, target) for target in keyed),
-        lambda: collected(measure(controls, "controls", CONTROL_CHECKS)),
+        *(partial(check_table, target) for target in KEYED_TABLES),
+        lambda: collected(measure(controls, "controls", expected["controls"])),
         lambda: space.report("share_summary", share_summary(controls)),
         lambda: _save_coverage(space, coverage(space.read(layout.ANALYSIS_PANEL), members)),
     )
-    by_target = dict(zip(keyed, results))
+    by_target = dict(zip(KEYED_TABLES, results))
     space.together(
-        lambda: space.report("dimension_summary", union_all(by_target[target] for target in DIMENSION_CHECKS)),
-        lambda: space.report("fact_summary", union_all(by_target[target] for target in FACT_CHECKS)),
+        lambda: space.report("dimension_summary", union_all(by_target[target] for target in DIMENSIONS)),
+        lambda: space.report("fact_summary", union_all(by_target[target] for target in FACTS)),
     )
     return space.gate("mart_checks", union_all(results))
 

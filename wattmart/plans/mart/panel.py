@@ -3,10 +3,11 @@
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattmart.functions.columns import clock_literal, named
 from wattmart.functions.months import period_text
-from wattmart.functions.sql import listed, literal
 from wattmart.plans.layout import ANALYSIS_PANEL, CELL, LAYERS, STAGE_EXPOSURE, STAGE_RETAIL
 from wattmart.plans.mart import facts
 from wattmart.plans.mart.dimensions import cells_of, load_areas, load_fuels, load_months, load_sectors
@@ -18,26 +19,28 @@ from wattmart.sources import files
 
 IS_PANEL_ROW = "sector_code = 'RES' AND day(month_date) = 1"
 
-# Data-center MW per million kWh of residential sales; an area without facilities has none.
-EXPOSURE_RATIO = "try_divide(coalesce(total_mw, 0), res_sales_mkwh)"
-
 _RESIDENTIAL = {"res_price_cents_kwh": "price_cents_kwh", "res_sales_mkwh": "sales_mkwh", "res_customers": "customers"}
 
 
+def exposure_ratio() -> Column:
+    """Give data-center MW per million kWh of residential sales; an area without facilities has none."""
+    return F.try_divide(F.zeroifnull("total_mw"), "res_sales_mkwh")
+
+
 def analysis_panel(retail: DataFrame, exposure: DataFrame, controls: DataFrame) -> DataFrame:
     """Give one row per area and month that has a residential row, with exposure and controls where known.
 
     The stage tables hold the same figures as the facts under natural keys, so building on them saves joining
     every dimension. An area has one row per month at most, so neither join can be skewed.
     """
-    residential = retail.where(IS_PANEL_ROW).selectExpr(
-        *CELL,
-        "state_code",
-        f"{period_text('month_date')} AS ym",
-        *(f"{old} AS {new}" for new, old in _RESIDENTIAL.items()),
+    return (
+        retail.where(IS_PANEL_ROW)
+        .select(*CELL, "state_code", *named(ym=period_text("month_date"), **_RESIDENTIAL))
+        .join(controls, list(CELL), "left")
+        .join(exposure, "area_id", "left")
+        .withColumn("dc_mw_per_res_mkwh", exposure_ratio())
+        .select(*ANALYSIS_PANEL.columns)
     )
-    joined = residential.join(controls, list(CELL), "left").join(exposure, "area_id", "left")
-    return joined.selectExpr("*", f"{EXPOSURE_RATIO} AS dc_mw_per_res_mkwh").selectExpr(*ANALYSIS_PANEL.columns)
 
 
 def refresh_mart(space: Workspace, facility_lines: DataFrame, retail_feed: DataFrame, ops_feed: DataFrame) -> DataFrame:
@@ -49,11 +52,11 @@ def refresh_mart(space: Workspace, facility_lines: DataFrame, retail_feed: DataF
         files.make_folder(space.spark, f"{space.warehouse_dir}/{layer}")
 
     def retail_and_sectors() -> tuple[DataFrame, DataFrame]:
-        staged = RETAIL.merge(space, retail_feed).read()
+        staged = RETAIL.merge(space, retail_feed)
         return staged, load_sectors(space, staged, retail_feed)
 
     controls, (retail, sectors), exposure, fuels = space.together(
-        lambda: replace_controls(space, OPERATIONS.merge(space, ops_feed).read()),
+        lambda: replace_controls(space, OPERATIONS.merge(space, ops_feed)),
         retail_and_sectors,
         lambda: replace_exposure(space, stage_facilities(space, facility_lines)),
         lambda: load_fuels(space),
@@ -81,18 +84,10 @@ def apply_delivery(space: Workspace, retail_feed: DataFrame, ops_feed: DataFrame
     The three largest tables, both stage feeds and the retail fact, are amended with just the keys that the
     delivery touches. Tables at area-and-month grain are rewritten, because the cost index moves in every row.
     """
-
-    def retail_and_sectors() -> tuple[DataFrame, DataFrame]:
-        records = RETAIL.valid_records(retail_feed)
-        table, sectors = space.together(
-            lambda: RETAIL.merge(space, retail_feed, name),
-            lambda: load_sectors(space, records, retail_feed, relabel=False),
-        )
-        return table.newest(records), sectors
-
-    controls, (retail_changes, sectors), fuels = space.together(
+    controls, retail_changes, sectors, fuels = space.together(
         lambda: apply_generation_delivery(space, ops_feed, name),
-        retail_and_sectors,
+        lambda: RETAIL.merge(space, retail_feed, name),
+        lambda: load_sectors(space, RETAIL.valid_records(retail_feed), retail_feed, relabel=False),
         lambda: load_fuels(space),
     )
 
@@ -121,14 +116,15 @@ def incremental_panel_refresh(
     """
     space = Workspace(spark, source_dir, run)
     feeds = [space.input("retail_feed"), space.input("ops_feed")]
+    is_late = F.col("fetched_at") >= clock_literal(since)
     if not space.table(ANALYSIS_PANEL).exists():
-        earlier = (feed.where(f"fetched_at < {literal(since)}") for feed in feeds)
-        refresh_mart(space, space.input("facility_rows"), *earlier)
-    figures = f"array({listed(_RESIDENTIAL)})"
-    before = space.read(ANALYSIS_PANEL).selectExpr(*CELL, f"{figures} AS before")
-    after = apply_delivery(space, *(feed.where(f"fetched_at >= {literal(since)}") for feed in feeds))
-    change_kind = f"CASE WHEN before IS NULL THEN 'new' WHEN before = {figures} THEN 'same' ELSE 'revised' END"
-    return after.join(before, list(CELL), "left").selectExpr(*ANALYSIS_PANEL.columns, f"{change_kind} AS change_kind")
+        refresh_mart(space, space.input("facility_rows"), *(feed.where(~is_late) for feed in feeds))
+    # Within arrays, null equals null and NaN equals NaN.
+    figures = F.array(*_RESIDENTIAL)
+    before = space.read(ANALYSIS_PANEL).select(*CELL, figures.alias("before"))
+    after = apply_delivery(space, *(feed.where(is_late) for feed in feeds))
+    change_kind = F.when(F.isnull("before"), "new").when(F.col("before") == figures, "same").otherwise("revised")
+    return after.join(before, list(CELL), "left").select(*ANALYSIS_PANEL.columns, change_kind.alias("change_kind"))
 
 
 def _areas_and_months(space: Workspace, *tables: DataFrame) -> dict[str, DataFrame]:
@@ -138,6 +134,11 @@ def _areas_and_months(space: Workspace, *tables: DataFrame) -> dict[str, DataFra
 
 
 def _replace_panel(space: Workspace, panel: DataFrame, load_star: Callable[[], None]) -> DataFrame:
-    """Freeze the run's snapshot of the panel while the star schema loads, and publish it once that has succeeded."""
-    _, snapshot = space.together(load_star, lambda: space.snapshot("analysis_panel", panel.orderBy(*CELL)))
-    return space.table(ANALYSIS_PANEL).replace(snapshot)
+    """Write the panel and the run's snapshot of it while the star schema loads, and publish once all has succeeded."""
+    table = space.table(ANALYSIS_PANEL)
+
+    def freeze(written: DataFrame) -> None:
+        space.snapshot("analysis_panel", written.orderBy(*CELL))
+
+    draft, _ = space.together(lambda: table.draft(panel, freeze), load_star)
+    return table.publish(draft)

@@ -4,8 +4,8 @@ from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattmart.functions.sql import columns_of, literal
 from wattmart.functions.text import is_state_code
 from wattmart.operators import profiling
 from wattmart.operators.reshape import union_all
@@ -13,6 +13,7 @@ from wattmart.operators.sampling import capped_sample
 from wattmart.plans.ingest.raw import FACILITIES, FEEDS, OPERATIONS, SOURCES
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import checkpointed
+from wattmart.schema import columns_of
 
 NATURAL_KEYS = {source.name: source.table.key for source in SOURCES}
 
@@ -33,7 +34,8 @@ def save_profile(space: Workspace, dataset: str) -> DataFrame:
     rows = space.landed(dataset)
     profile = _labelled(profiling.column_profile(rows, columns_of(rows, "string")), dataset)
     order = [("missing_fraction", "descending"), ("n_unique", "descending"), ("column_name", "ascending")]
-    return space.report(f"{dataset}_profile", profile.selectExpr("*", "'string' AS data_type"), order).drop("data_type")
+    typed = profile.withColumn("data_type", F.lit("string"))
+    return space.report(f"{dataset}_profile", typed, order).drop("data_type")
 
 
 def save_overview(space: Workspace, dataset: str) -> DataFrame:
@@ -70,7 +72,7 @@ def frequent_codes(spark: SparkSession, source_dir: str, run: Run | None = None)
     """List the most frequent status, sector and fuel codes, to spot drift in the sources."""
     space = Workspace(spark, source_dir, run)
     codes = _per_dataset(WATCHED_CODES, lambda name: profiling.frequent_values(space.input(name), WATCHED_CODES[name]))
-    return codes.selectExpr("dataset", "column_name", "rank_no", "value AS code", "n_rows")
+    return codes.select("dataset", "column_name", "rank_no", codes.value.alias("code"), "n_rows")
 
 
 def invalid_state_codes(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -102,7 +104,7 @@ def capped_feed_sample(spark: SparkSession, source_dir: str, run: Run | None = N
 
 
 def _labelled(result: DataFrame, dataset: str) -> DataFrame:
-    return result.selectExpr(f"{literal(dataset)} AS dataset", "*")
+    return result.select(F.lit(dataset).alias("dataset"), "*")
 
 
 def _per_dataset(datasets: Iterable[str], describe: Callable[[str], DataFrame]) -> DataFrame:

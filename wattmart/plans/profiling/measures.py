@@ -4,7 +4,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattmart.functions.columns import is_true, named
 from wattmart.functions.numbers import feature_number, lenient_number, strict_number, whole_number
 from wattmart.functions.text import row_hash
 from wattmart.operators.conform import without_empty_text
@@ -61,18 +63,16 @@ def approx_measure_quantiles(spark: SparkSession, source_dir: str, run: Run | No
 def audit_number_parsing(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Show how each distinct number text in the facility file reads under every parsing rule."""
     texts = value_counts(Workspace(spark, source_dir, run).input("facility_rows"), FACILITY_NUMBERS)
+    readings = named(
+        lenient_value=lenient_number("value"),
+        strict_value=strict_number("value"),
+        feature_value=feature_number("value"),
+    )
     return (
         texts.where("value IS NOT NULL")
-        .selectExpr(
-            "column_name",
-            "value AS raw_text",
-            "n_rows AS n_cells",
-            f"{lenient_number('value')} AS lenient_value",
-            f"{strict_number('value')} AS strict_value",
-            f"{feature_number('value')} AS feature_value",
-        )
-        .selectExpr("*", f"{whole_number('strict_value')} AS integer_value")
-        .selectExpr("*", "coalesce(abs(strict_value - integer_value) > 1e-9, false) AS was_rounded")
+        .select("column_name", *named(raw_text="value", n_cells="n_rows"), *readings)
+        .withColumn("integer_value", whole_number("strict_value"))
+        .withColumn("was_rounded", is_true(F.abs(F.col("strict_value") - F.col("integer_value")) > 1e-9))
     )
 
 
@@ -80,18 +80,15 @@ def audit_feed_revisions(spark: SparkSession, source_dir: str, run: Run | None =
     """Tell real revisions of generation figures from records that were merely sent again, by their row hashes."""
     key = OPERATIONS.table.key
     records = without_empty_text(Workspace(spark, source_dir, run).input("ops_feed"))
-    hashed = records.selectExpr(*key, "record_no", "generation", f"unhex({row_hash(OPERATIONS.hashed)}) AS row_hash")
-    return (
-        version_history(hashed, key, "record_no", "row_hash", "generation")
-        .where("n_versions > 1")
-        .selectExpr(
-            "last_version AS last_record_no",
-            *key,
-            "n_versions",
-            "n_changes",
-            f"{lenient_number('first_value')} AS first_generation",
-            f"{lenient_number('last_value')} AS last_generation",
-        )
+    hashed = records.withColumn("row_hash", F.unhex(row_hash(OPERATIONS.hashed)))
+    revised = version_history(hashed, key, "record_no", "row_hash", "generation").where("n_versions > 1")
+    return revised.select(
+        revised.last_version.alias("last_record_no"),
+        *key,
+        "n_versions",
+        "n_changes",
+        lenient_number("first_value").alias("first_generation"),
+        lenient_number("last_value").alias("last_generation"),
     )
 
 

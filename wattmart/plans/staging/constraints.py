@@ -1,7 +1,9 @@
 """The constraints of the stage tables, as counts of the rows that would break them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattmart.functions.columns import sum_or_zero
 from wattmart.functions.months import PERIOD, PERIOD_SHAPE
 from wattmart.functions.text import is_state_code, matches, trimmed
 from wattmart.operators.checks import Check, dangling_keys, measure, no_rows_where, surplus_rows
@@ -11,61 +13,83 @@ from wattmart.plans import layout
 from wattmart.plans.ingest.raw import OPERATIONS, RETAIL, RawSource
 from wattmart.plans.workspace import Run, Workspace
 
-KNOWN_MW_SOURCE = no_rows_where("mw_source_known", "mw_source NOT IN ('reported', 'imputed')")
-
-# Both feeds are checked on one row per staged key, with the `count` of raw rows that fall on it.
-_FEED_CHECKS = [
-    Check("month_valid", f"coalesce(sum(if({matches('period', PERIOD)}, 0, count)), 0)", high=0),
-    Check("primary_key", "coalesce(sum(count - 1), 0)", high=0),
-]
+MW_SOURCES = ("reported", "imputed")
+MANDATORY_SITE_COLUMNS = ("facility_id", "area_id", "state_code", "mw_final", "mw_source", "updated_at")
 
 
 def retail_constraints(feed: DataFrame) -> DataFrame:
     """Find well-shaped retail records that name no real month, or that share a key once it is cleaned."""
-    keys = _well_shaped_keys(feed, RETAIL, "sectorid").selectExpr("area_id", "period", "upper(sectorid) AS code")
-    return measure(keys.groupBy(*keys.columns).count(), "retail", _FEED_CHECKS)
+    per_key = _well_shaped_keys(feed, RETAIL, "sectorid").groupBy("area_id", "period", F.upper("sectorid")).count()
+    return measure(per_key, "retail", _key_checks())
 
 
 def operations_constraints(feed: DataFrame) -> DataFrame:
     """Find the same faults among generation records, and also those without a sector."""
-    keys = _well_shaped_keys(feed, OPERATIONS, "fueltypeid").drop("location")
-    has_sector = Check("sector_not_null", "coalesce(sum(if(sectorid IS NULL, count, 0)), 0)", high=0)
-    return measure(keys.groupBy(*keys.columns).count(), "operations", [*_FEED_CHECKS, has_sector])
+    keys = _well_shaped_keys(feed, OPERATIONS, "fueltypeid")
+    per_key = keys.groupBy("area_id", "period", "sectorid", "fueltypeid").count()
+    return measure(per_key, "operations", [*_key_checks(), _no_keys_where("sector_not_null", F.isnull("sectorid"))])
 
 
 def facility_constraints(sites: DataFrame) -> DataFrame:
     """Check the key, the mandatory columns and the MW source of staged facilities."""
-    mandatory = ("facility_id", "area_id", "state_code", "mw_final", "mw_source", "updated_at")
-    filled = [no_rows_where("not_null", f"{column} IS NULL", column) for column in mandatory]
+    filled = [no_rows_where("not_null", F.isnull(column), column) for column in MANDATORY_SITE_COLUMNS]
     repeats = surplus_rows(sites, "sites", "primary_key", layout.STAGE_FACILITIES.key)
-    return measure(sites, "sites", [*filled, KNOWN_MW_SOURCE]).union(repeats)
+    return measure(sites, "sites", [*filled, _known_mw_source()]).union(repeats)
+
+
+def imputation_constraints(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Check that results hold a usable estimate and belong to a run, and that at most one run is current."""
+    estimates = [
+        no_rows_where("mw_not_null", F.isnull("mw_imputed")),
+        no_rows_where("mw_not_negative", F.col("mw_imputed") < 0),
+    ]
+    one_current = Check("one_current", F.greatest(F.count_if("is_current") - 1, F.lit(0)), high=0)
+    return (
+        measure(results, "results", estimates)
+        .union(dangling_keys(results, "results", "run_exists", {"run_id": runs}))
+        .union(measure(runs, "runs", [one_current]))
+    )
 
 
 def check_stage_constraints(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Count key, not-null, check and foreign-key violations before they can break a write."""
     space = Workspace(spark, source_dir, run)
-    runs, results = space.read(layout.IMPUTATION_RUNS), space.read(layout.IMPUTATION_RESULTS)
-    estimates = [no_rows_where("mw_not_null", "mw_imputed IS NULL"), no_rows_where("mw_not_negative", "mw_imputed < 0")]
     checks = [
         retail_constraints(space.input("retail_feed")),
         operations_constraints(space.input("ops_feed")),
-        measure(results, "results", estimates),
-        dangling_keys(results, "results", "run_exists", {"run_id": runs}),
-        measure(runs, "runs", [Check("one_current", "greatest(count_if(is_current) - 1, 0)", high=0)]),
-        measure(space.read(layout.STAGE_FACILITIES), "sites", [KNOWN_MW_SOURCE]),
+        imputation_constraints(space.read(layout.IMPUTATION_RUNS), space.read(layout.IMPUTATION_RESULTS)),
+        measure(space.read(layout.STAGE_FACILITIES), "sites", [_known_mw_source()]),
     ]
-    return space.gate("stage_constraints", union_all(checks)).selectExpr(
-        "target", "check_name AS constraint_name", "bigint(observed) AS violations", "passed"
+    results = space.gate("stage_constraints", union_all(checks))
+    return results.select(
+        "target",
+        results.check_name.alias("constraint_name"),
+        results.observed.cast("bigint").alias("violations"),
+        "passed",
     )
 
 
+def _known_mw_source() -> Check:
+    return no_rows_where("mw_source_known", ~F.col("mw_source").isin(*MW_SOURCES))
+
+
+def _key_checks() -> list[Check]:
+    """Give the checks of both feeds, on one row per staged key with the ``count`` of raw rows that fall on it."""
+    return [
+        _no_keys_where("month_valid", ~matches("period", PERIOD)),
+        Check("primary_key", sum_or_zero(F.col("count") - 1), high=0),
+    ]
+
+
+def _no_keys_where(name: str, condition: Column) -> Check:
+    return Check(name, sum_or_zero(F.when(condition, F.col("count"))), high=0)
+
+
 def _well_shaped_keys(feed: DataFrame, source: RawSource, code: str) -> DataFrame:
     """Give the trimmed key of each raw row that has a two-letter state, a code and a period of the right shape."""
     area, *texts = source.table.key
-    well_shaped = (
-        feed.where(is_state_code(f"trim({source.state})"))
-        .where(matches("trim(period)", PERIOD_SHAPE))
-        .where(f"trim({code}) != ''")
+    well_shaped = feed.where(
+        is_state_code(F.trim(source.state)) & matches(F.trim("period"), PERIOD_SHAPE) & (F.trim(code) != "")
     )
     raw_keys = without_empty_text(well_shaped.select(area, *texts)).distinct()
-    return raw_keys.selectExpr(area, *(f"{trimmed(name)} AS {name}" for name in texts))
+    return raw_keys.withColumns({name: trimmed(name) for name in texts})

@@ -1,17 +1,20 @@
 """Supply controls: what utilities generate in each area and month, from which fuels and at what cost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattmart.functions.sql import evaluated_once, named
+from wattmart.functions.columns import evaluated_once, first_match, named, sum_of
 from wattmart.functions.text import contains_any
+from wattmart.operators.checks import null_share
 from wattmart.operators.dedupe import best_per_key
+from wattmart.operators.reshape import aggregate_into_rows
 from wattmart.operators.scaling import with_z_scores
 from wattmart.plans.layout import CELL, FUELS, SHARES, STAGE_CONTROLS
 from wattmart.plans.staging.feeds import OPERATIONS
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import checkpointed
 
-IS_UTILITY = "ops_sector_id = '1'"
+UTILITY_SECTOR = "1"
 
 # The words in a fuel's name that put it into a group; the first group that matches wins.
 FUEL_KEYWORDS = {
@@ -26,18 +29,19 @@ COSTS = tuple(f"cost_{fuel}" for fuel in PRICED_FUELS)
 
 def with_fuel_group(rows: DataFrame) -> DataFrame:
     """Add ``fuel_group``: ``total`` for the all-fuels row, a group of ``FUEL_KEYWORDS``, or ``other``."""
-    rules = " ".join(f"WHEN {contains_any('_name', words)} THEN '{group}'" for group, words in FUEL_KEYWORDS.items())
-    is_total = "lower(fuel_code) = 'all' OR startswith(_name, 'all fuels')"
-    group = evaluated_once(f"CASE WHEN {is_total} THEN 'total' {rules} ELSE 'other' END")
-    return rows.selectExpr("*", "lower(fuel_name) AS _name").selectExpr("*", f"{group} AS fuel_group").drop("_name")
+    is_total = (F.lower("fuel_code") == "all") | F.col("_name").startswith("all fuels")
+    by_keyword = ((contains_any("_name", words), group) for group, words in FUEL_KEYWORDS.items())
+    group = evaluated_once(first_match([(is_total, "total"), *by_keyword]).otherwise("other"))
+    return rows.withColumn("_name", F.lower("fuel_name")).withColumn("fuel_group", group).drop("_name")
 
 
 def utility_fuel_rows(staged: DataFrame) -> DataFrame:
     """Give the utilities' rows of known fuel groups in MWh; negative and missing generation counts as 0."""
+    mwh = 1000 * F.greatest("generation_thousand_mwh", F.lit(0))
     return (
-        with_fuel_group(staged.where(IS_UTILITY))
+        with_fuel_group(staged.where(F.col("ops_sector_id") == UTILITY_SECTOR))
         .where("fuel_group != 'other'")
-        .selectExpr(*CELL, "fuel_group", "1000 * greatest(generation_thousand_mwh, 0) AS generation_mwh", "cost")
+        .select(*CELL, "fuel_group", mwh.alias("generation_mwh"), "cost")
     )
 
 
@@ -47,26 +51,27 @@ def fuel_mix(staged: DataFrame) -> DataFrame:
     Subtotals overlap their members, so a group is represented by its largest row and nothing is summed. The
     total is the declared one unless the groups add up to more.
     """
-    largest = {
-        f"generation_mwh_{group}": f"max(generation_mwh) FILTER (WHERE fuel_group = '{group}')"
-        for group in ("total", *FUELS)
-    }
-    costs = {
-        f"cost_{fuel}": f"(max(struct(generation_mwh, cost)) FILTER (WHERE fuel_group = '{fuel}')).cost"
-        for fuel in PRICED_FUELS
-    }
-    parts = {fuel: f"coalesce(generation_mwh_{fuel}, 0)" for fuel in FUELS}
-    total = f"greatest(generation_mwh_total, {' + '.join(parts.values())}) AS generation_mwh_total"
+
+    def largest(group: str, value: Column) -> Column:
+        return F.max(F.when(rows.fuel_group == group, value))
+
+    rows = utility_fuel_rows(staged)
+    generation = {f"generation_mwh_{group}": largest(group, rows.generation_mwh) for group in ("total", *FUELS)}
+    costs = {f"cost_{fuel}": largest(fuel, F.struct("generation_mwh", "cost"))["cost"] for fuel in PRICED_FUELS}
+    parts = {fuel: F.zeroifnull(f"generation_mwh_{fuel}") for fuel in FUELS}
     # No part is negative and the total is at least their sum, so the shares lie between 0 and 1.
-    shares = (f"try_divide({part}, generation_mwh_total) AS share_{fuel}" for fuel, part in parts.items())
-    by_cell = utility_fuel_rows(staged).groupBy(*CELL).agg(*named(**largest, **costs))
-    return by_cell.selectExpr("* EXCEPT (generation_mwh_total)", total).selectExpr("*", *shares)
+    return (
+        rows.groupBy(*CELL)
+        .agg(*named(**generation, **costs))
+        .withColumn("generation_mwh_total", F.greatest("generation_mwh_total", sum_of(parts.values())))
+        .withColumns({f"share_{fuel}": F.try_divide(part, "generation_mwh_total") for fuel, part in parts.items()})
+    )
 
 
 def with_cost_scores(mix: DataFrame) -> DataFrame:
     """Add the costs' z-scores over all cells, and ``fuel_cost_proxy``, their sum weighted by share."""
-    proxy = " + ".join(f"coalesce(share_{fuel} * z_cost_{fuel}, 0)" for fuel in PRICED_FUELS)
-    return with_z_scores(mix, {f"z_{cost}": cost for cost in COSTS}).selectExpr("*", f"{proxy} AS fuel_cost_proxy")
+    proxy = sum_of(F.zeroifnull(F.col(f"share_{fuel}") * F.col(f"z_cost_{fuel}")) for fuel in PRICED_FUELS)
+    return with_z_scores(mix, {f"z_{cost}": cost for cost in COSTS}).withColumn("fuel_cost_proxy", proxy)
 
 
 def replace_controls(space: Workspace, staged: DataFrame, kept: DataFrame | None = None) -> DataFrame:
@@ -81,9 +86,8 @@ def replace_controls(space: Workspace, staged: DataFrame, kept: DataFrame | None
 
 def upsert_landed_controls(space: Workspace) -> DataFrame:
     """Upsert the controls of the cells that the landed feed covers, without staging its other sectors."""
-    return replace_controls(
-        space, OPERATIONS.preview(space), _controls_outside(space, _cells_in(space.input("ops_feed")))
-    )
+    kept = _controls_outside(space, _cells_in(space.input("ops_feed")))
+    return replace_controls(space, OPERATIONS.preview(space), kept)
 
 
 def apply_generation_delivery(space: Workspace, feed: DataFrame, delivery: str) -> DataFrame:
@@ -91,35 +95,35 @@ def apply_generation_delivery(space: Workspace, feed: DataFrame, delivery: str)
 
     A cell that is left without a known fuel group disappears.
     """
+    staged = space.revised_table(OPERATIONS.table)
     if not space.table(STAGE_CONTROLS).exists():
-        return replace_controls(space, OPERATIONS.merge(space, feed, delivery).read())
-    table, cells = space.together(
-        lambda: OPERATIONS.merge(space, feed, delivery), lambda: checkpointed(_cells_in(feed))
-    )
-    return replace_controls(space, table.read(matching=cells), _controls_outside(space, cells))
+        OPERATIONS.merge(space, feed, delivery)
+        return replace_controls(space, staged.read())
+    _, cells = space.together(lambda: OPERATIONS.merge(space, feed, delivery), lambda: checkpointed(_cells_in(feed)))
+    return replace_controls(space, staged.read(matching=cells), _controls_outside(space, cells))
 
 
 def share_summary(controls: DataFrame) -> DataFrame:
     """Give each fuel share its percentage of nulls, its count outside 0 to 1 and its mean."""
-    figures = ", ".join(
-        f"struct('{share}' AS share, coalesce(100 * avg(int({share} IS NULL)), 0) AS null_pct, "
-        f"count_if({share} NOT BETWEEN 0 AND 1) AS out_of_range, avg({share}) AS mean_share)"
+    entries = [
+        (share, null_share(share, whole=100), F.count_if(~controls[share].between(0, 1)), F.avg(share))
         for share in SHARES
-    )
-    return controls.selectExpr(f"array({figures}) AS shares").selectExpr("inline(shares)")
+    ]
+    schema = "share string, null_pct double, out_of_range bigint, mean_share double"
+    return aggregate_into_rows(controls, schema, entries)
 
 
 def classify_fuels(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Assign each fuel code and name of the staged generation rows to a fuel group."""
     fuels = OPERATIONS.preview(Workspace(spark, source_dir, run)).fillna({"fuel_name": ""})
-    counted = fuels.groupBy("fuel_code", "fuel_name").agg(*named(n_rows="count(*)"))
+    counted = fuels.groupBy("fuel_code", "fuel_name").agg(F.count("*").alias("n_rows"))
     return with_fuel_group(counted).select("fuel_code", "fuel_name", "fuel_group", "n_rows")
 
 
 def best_fuel_rows(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Pick the row that represents each area, month and fuel group: most generation, then highest cost."""
     rows = utility_fuel_rows(OPERATIONS.preview(Workspace(spark, source_dir, run)))
-    return best_per_key(rows, [*CELL, "fuel_group"], "generation_mwh DESC, cost DESC NULLS LAST")
+    return best_per_key(rows, [*CELL, "fuel_group"], F.desc("generation_mwh"), F.desc_nulls_last("cost"))
 
 
 def fuel_cost_zscores(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -140,7 +144,8 @@ def summarize_fuel_shares(spark: SparkSession, source_dir: str, run: Run | None
 
 
 def _cells_in(feed: DataFrame) -> DataFrame:
-    return OPERATIONS.valid_records(feed).where(IS_UTILITY).select(*CELL).distinct()
+    utilities = feed.where(F.trim("sectorid") == UTILITY_SECTOR)
+    return OPERATIONS.validated(utilities).where("is_valid").select(*CELL).distinct()
 
 
 def _controls_outside(space: Workspace, cells: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """The table of operating facilities, where reported MW always beats an estimate, and its totals per area."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattmart.functions.sql import literal, named
-from wattmart.operators.merge import upsert
+from wattmart.functions.columns import sum_or_zero
+from wattmart.operators.merge import keep_known, new, old, upsert
 from wattmart.operators.numbering import top_k
 from wattmart.plans.imputation.registry import current_estimates
 from wattmart.plans.layout import IMPUTATION_RESULTS, STAGE_EXPOSURE, STAGE_FACILITIES
@@ -20,28 +21,24 @@ def merged_facilities(space: Workspace, lines: DataFrame) -> DataFrame:
     A facility that reports any MW overwrites its stored row but keeps an earlier estimate on record. One that
     reports none takes the current run's estimate, unless a reported figure is stored. Nothing is deleted.
     """
+    is_imputed = F.isnull("mw_reported")
+    provenance = {
+        "mw_imputed": F.when(is_imputed, F.col("mw_imputed")),
+        "mw_source": F.when(is_imputed, "imputed").otherwise("reported"),
+        "imputation_model": F.when(is_imputed, F.col("imputation_model")),
+        "imputation_notes": F.when(is_imputed, IMPUTATION_NOTE),
+        "updated_at": space.clock,
+    }
     incoming = (
         operating_facilities(lines)
+        .withColumnRenamed("mw_high", "mw_reported")
         .join(current_estimates(space), "facility_id", "left")
-        .where("mw_high IS NOT NULL OR mw_imputed IS NOT NULL")
-        .selectExpr(
-            "* EXCEPT (mw_high, run_id, mw_imputed, imputation_model)",
-            "mw_high AS mw_reported",
-            "if(mw_high IS NULL, mw_imputed, NULL) AS mw_imputed",
-            "coalesce(mw_high, mw_imputed) AS mw_final",
-            "if(mw_high IS NULL, 'imputed', 'reported') AS mw_source",
-            "if(mw_high IS NULL, imputation_model, NULL) AS imputation_model",
-            f"if(mw_high IS NULL, {literal(IMPUTATION_NOTE)}, NULL) AS imputation_notes",
-            f"{literal(space.run.clock)} AS updated_at",
-        )
-    )
-    return upsert(
-        space.read(STAGE_FACILITIES),
-        incoming,
-        STAGE_FACILITIES.key,
-        assign={"mw_imputed": "coalesce(new.mw_imputed, old.mw_imputed)"},
-        only_if="new.mw_source = 'reported' OR old.mw_source != 'reported'",
+        .withColumn("mw_final", F.coalesce("mw_reported", "mw_imputed"))
+        .where("mw_final IS NOT NULL")
+        .withColumns(provenance)
     )
+    may_overwrite = (new("mw_source") == "reported") | (old("mw_source") != "reported")
+    return upsert(space.read(STAGE_FACILITIES), incoming, STAGE_FACILITIES.key, keep_known("mw_imputed"), may_overwrite)
 
 
 def stage_facilities(space: Workspace, lines: DataFrame) -> DataFrame:
@@ -54,14 +51,17 @@ def stage_facilities(space: Workspace, lines: DataFrame) -> DataFrame:
 def area_exposure(sites: DataFrame, mw: str = "mw_final") -> DataFrame:
     """Total facilities per area; those of unknown floor area still count in the MW per 100,000 square feet."""
     totals = sites.groupBy("area_id").agg(
-        *named(dc_count="count(*)", total_mw=f"sum({mw})", total_sqft="sum(facility_size_sqft)", avg_mw=f"avg({mw})")
+        F.count("*").alias("dc_count"),
+        F.sum(mw).alias("total_mw"),
+        F.sum("facility_size_sqft").alias("total_sqft"),
+        F.avg(mw).alias("avg_mw"),
     )
-    return totals.selectExpr("*", "try_divide(100000 * total_mw, total_sqft) AS mw_per_100k_sqft")
+    return totals.withColumn("mw_per_100k_sqft", F.try_divide(100_000 * totals.total_mw, totals.total_sqft))
 
 
 def replace_exposure(space: Workspace, sites: DataFrame) -> DataFrame:
     """Rebuild the exposure table from staged facilities."""
-    stamped = area_exposure(sites).selectExpr("*", f"{literal(space.run.clock)} AS updated_at")
+    stamped = area_exposure(sites).withColumn("updated_at", space.clock)
     return space.table(STAGE_EXPOSURE).replace(stamped).drop("updated_at")
 
 
@@ -81,8 +81,10 @@ def top_states_by_mw(spark: SparkSession, source_dir: str, run: Run | None = Non
     """List the states with the most operating data-center MW, as a sanity check on staging."""
     space = Workspace(spark, source_dir, run)
     facilities = merged_facilities(space, space.input("facility_rows"))
-    sites = facilities.selectExpr("state_code", "nanvl(mw_final, NULL) AS mw")
-    totals = sites.groupBy("state_code").agg(
-        *named(facilities="count(*)", mw_final_nulls="count_if(mw IS NULL)", total_mw="coalesce(sum(mw), 0)")
+    mw = F.nanvl("mw_final", F.lit(None))
+    totals = facilities.groupBy("state_code").agg(
+        F.count("*").alias("facilities"),
+        F.count_if(mw.isNull()).alias("mw_final_nulls"),
+        sum_or_zero(mw).alias("total_mw"),
     )
     return top_k(totals, "total_mw", "state_code", states)

@@ -4,12 +4,13 @@ Everything here takes either landed records, whose measures are text, or rows of
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattmart.functions.columns import all_of, is_true, named
 from wattmart.functions.months import period_start
-from wattmart.functions.sql import listed
 from wattmart.functions.text import is_state_code, trimmed
 from wattmart.operators.dedupe import RecordTally
 from wattmart.operators.reshape import union_all
@@ -17,38 +18,52 @@ from wattmart.plans import layout
 from wattmart.plans.ingest import raw
 from wattmart.plans.staging.constraints import operations_constraints, retail_constraints
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.sources.tables import RevisedTable, TableSpec
+from wattmart.sources.tables import TableSpec
 
 
 @dataclass(frozen=True)
 class StagedFeed:
     """How one feed becomes its stage table.
 
-    ``texts`` and ``measures`` give staged columns their SQL and their source column. A record is valid if it
-    names a real month and meets ``has_codes``.
+    ``codes``, ``measures`` and ``labels`` give staged columns their source column. A record is valid if it names a
+    real month and a two-letter state, and none of its codes is blank.
     """
 
     source: raw.RawSource
     table: TableSpec
-    texts: Mapping[str, str]
-    measures: Mapping[str, str]
-    has_codes: str
     constraints: Callable[[DataFrame], DataFrame]
+    codes: Mapping[str, str]
+    measures: Mapping[str, str]
+    labels: Mapping[str, str] = field(default_factory=dict)
+    uppercases_codes: bool = False
+
+    @property
+    def input_columns(self) -> list[str]:
+        """Name the columns of the feed that staging reads."""
+        return ["record_no", *self.source.table.key, *self.labels.values(), *self.measures.values()]
 
     def records(self, feed: DataFrame) -> DataFrame:
         """Clean every record, marking it with ``is_valid`` and with the ``spelling`` of its key."""
         kinds = dict(feed.dtypes)
-        numbers = {
-            name: self.source.parse_number(column) if kinds[column] == "string" else column
-            for name, column in self.measures.items()
-        }
-        return feed.selectExpr("*", f"{period_start('trim(period)')} AS month_date").selectExpr(
-            "record_no",
-            *layout.CELL,
-            *(f"{expression} AS {name}" for name, expression in {**self.texts, **numbers}.items()),
-            f"coalesce(month_date IS NOT NULL AND {self.has_codes}, false) AS is_valid",
-            f"xxhash64({listed(self.source.table.key)}) AS spelling",
-        )
+        cleaned = {"state_code": F.upper(F.trim(self.source.state))}
+        for name, column in self.codes.items():
+            cleaned[name] = F.upper(F.trim(column)) if self.uppercases_codes else F.trim(column)
+        for name, column in self.labels.items():
+            cleaned[name] = trimmed(column)
+        for name, column in self.measures.items():
+            cleaned[name] = self.source.parse_number(column) if kinds[column] == "string" else column
+        spelling = F.xxhash64(*self.source.table.key)
+        return self.validated(feed).select("record_no", *layout.CELL, "is_valid", *named(**cleaned, spelling=spelling))
+
+    def validated(self, feed: DataFrame) -> DataFrame:
+        """Add each record's ``month_date`` and ``is_valid``."""
+        tests = [
+            F.isnotnull("month_date"),
+            is_state_code(F.trim(self.source.state)),
+            *(F.trim(column) != "" for column in self.codes.values()),
+        ]
+        dated = feed.withColumn("month_date", period_start(F.trim("period")))
+        return dated.withColumn("is_valid", is_true(all_of(tests)))
 
     def valid_records(self, feed: DataFrame) -> DataFrame:
         """Clean the valid records, superseded ones included."""
@@ -61,55 +76,49 @@ class StagedFeed:
 
     def preview(self, space: Workspace) -> DataFrame:
         """Give what the table would hold after merging the landed feed, without writing anything."""
-        return space.revised_table(self.table).newest(self.candidates(space))
+        return self.table.one_per_key(self.candidates(space))
 
-    def merge(self, space: Workspace, feed: DataFrame, delivery: str | None = None) -> RevisedTable:
+    def merge(self, space: Workspace, feed: DataFrame, delivery: str | None = None) -> DataFrame:
         """Merge records into the table; invalid records and colliding keys are counted before it is published.
 
         A strict run first checks the table's constraints and refuses records that break them. Records that
         make up a named ``delivery`` are taken to be few beside the table, and amend it instead of rewriting it.
+        Returns what was written: the whole table, or at least the rows that a delivery brought.
         """
         label = f"{self.source.name}_{delivery or 'staging'}"
         if space.run.strict:
             space.gate(f"{label}_constraints", self.constraints(feed))
-        table, tally = space.revised_table(self.table), RecordTally(self.table.key, "record_no")
+        table, tally = space.revised_table(self.table), RecordTally("record_no")
         write = table.amend if delivery else table.upsert
-        write(self.records(feed), audit=lambda _: space.note(label, tally.counts()), choose=tally.winners)
-        return table
+        return write(self.records(feed), lambda _: space.note(label, tally.counts()), reconcile=tally.winners)
 
 
 RETAIL = StagedFeed(
     source=raw.RETAIL,
     table=layout.STAGE_RETAIL,
-    texts={"sector_code": "upper(trim(sectorid))", "state_code": "upper(trim(stateid))"},
-    measures={"customers": "customers", "price_cents_kwh": "price", "revenue_musd": "revenue", "sales_mkwh": "sales"},
-    has_codes=f"{is_state_code('trim(stateid)')} AND trim(sectorid) != ''",
     constraints=retail_constraints,
+    codes={"sector_code": "sectorid"},
+    measures={"customers": "customers", "price_cents_kwh": "price", "revenue_musd": "revenue", "sales_mkwh": "sales"},
+    uppercases_codes=True,
 )
 OPERATIONS = StagedFeed(
     source=raw.OPERATIONS,
     table=layout.STAGE_OPERATIONS,
-    texts={
-        "ops_sector_id": "trim(sectorid)",
-        "fuel_code": "trim(fueltypeid)",
-        "state_code": "upper(trim(location))",
-        "fuel_name": trimmed("fueltypedescription"),
-        "cost_units": trimmed("cost_units"),
-    },
+    constraints=operations_constraints,
+    codes={"ops_sector_id": "sectorid", "fuel_code": "fueltypeid"},
     measures={
         "generation_thousand_mwh": "generation",
         "cost": "cost",
         "consumption_for_eg_btu": "consumption_for_eg_btu",
         "total_consumption_btu": "total_consumption_btu",
     },
-    has_codes=f"{is_state_code('trim(location)')} AND trim(sectorid) != '' AND trim(fueltypeid) != ''",
-    constraints=operations_constraints,
+    labels={"fuel_name": "fueltypedescription", "cost_units": "cost_units"},
 )
 
 
 def stage_landed(space: Workspace, feed: StagedFeed) -> DataFrame:
     """Merge a feed's whole input table into its stage table, and return the table's rows."""
-    return feed.merge(space, space.input(feed.source.name)).read()
+    return feed.merge(space, space.input(feed.source.name))
 
 
 def stage_retail(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:

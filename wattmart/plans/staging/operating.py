@@ -1,12 +1,13 @@
 """Which facilities are operating. Everything here takes lines of the facility file or rows of its raw table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattmart.functions.text import is_state_code, trimmed
-from wattmart.operators.dedupe import best_per_key
 from wattmart.plans.ingest.raw import FACILITIES
 from wattmart.plans.layout import STAGE_FACILITIES
 from wattmart.plans.workspace import Run, Workspace
+from wattmart.schema import columns_of
 
 SITE_COLUMNS = (
     "facility_id",
@@ -24,25 +25,33 @@ SITE_COLUMNS = (
     "sizerank_numeric",
     "mw_high",
 )
-IS_OPERATING = "lower(status) = 'operating'"
-IS_STAGEABLE = f"({IS_OPERATING} AND {is_state_code('state')} AND area_id IS NOT NULL)"
+
+
+def is_operating() -> Column:
+    """Test a cleaned ``status``, in any case."""
+    return F.lower("status") == "operating"
+
+
+def is_stageable() -> Column:
+    """Test for an operating facility with a usable state and area."""
+    return is_operating() & is_state_code("state") & F.isnotnull("area_id")
 
 
 def trimmed_lines(lines: DataFrame) -> DataFrame:
     """Give the lines that have a facility id, with numbers parsed and text trimmed."""
-    cleaned = (f"{trimmed(name)} AS {name}" if FACILITIES.columns[name] == "string" else name for name in SITE_COLUMNS)
-    return FACILITIES.typed(lines.where("trim(facility_id) != ''")).selectExpr("line_no", *cleaned)
+    typed = FACILITIES.typed(lines.where(F.trim("facility_id") != "")).select("line_no", *SITE_COLUMNS)
+    return typed.withColumns({name: trimmed(name) for name in columns_of(typed, "string")})
 
 
 def last_lines(lines: DataFrame) -> DataFrame:
     """Give each facility's last line, which replaces all earlier ones whatever it says."""
-    return best_per_key(trimmed_lines(lines), ["facility_id"], "line_no DESC")
+    return FACILITIES.table.one_per_key(trimmed_lines(lines))
 
 
 def operating_facilities(lines: DataFrame) -> DataFrame:
     """Give the facilities whose last line says that they operate and has a usable state and area."""
-    columns = ("upper(state) AS state_code" if name == "state" else name for name in SITE_COLUMNS)
-    return last_lines(lines).where(IS_STAGEABLE).selectExpr(*columns)
+    operating = last_lines(lines).where(is_stageable()).select(*SITE_COLUMNS)
+    return operating.withColumn("state", F.upper("state")).withColumnRenamed("state", "state_code")
 
 
 def select_operating_facilities(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -53,7 +62,7 @@ def select_operating_facilities(spark: SparkSession, source_dir: str, run: Run |
 def find_stale_facilities(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """List the stored facilities that upserts keep in the exposure although a clean rebuild would drop them."""
     space = Workspace(spark, source_dir, run)
-    standing = f"CASE WHEN {IS_STAGEABLE} THEN 'current' WHEN {IS_OPERATING} THEN 'invalid' ELSE 'not_operating' END"
-    listed = last_lines(space.input("facility_rows")).selectExpr("facility_id", f"{standing} AS reason")
+    standing = F.when(is_stageable(), "current").when(is_operating(), "invalid").otherwise("not_operating")
+    listed = last_lines(space.input("facility_rows")).select("facility_id", standing.alias("reason"))
     stored = space.read(STAGE_FACILITIES).select("facility_id", "area_id", "state_code", "mw_final", "mw_source")
     return stored.join(listed, "facility_id", "left").fillna({"reason": "missing"}).where("reason != 'current'")

@@ -7,6 +7,7 @@ id, a job skips those stages and repeats the one that was cut short, which is sa
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattmart.errors import WattmartError
 from wattmart.operators.conform import require_columns
@@ -85,9 +86,9 @@ def run_full_study(spark: SparkSession, source_dir: str, run: Run | None = None,
         lambda: current_estimates(space).count(),
         space.read(layout.ANALYSIS_PANEL).count,
     )
-    return test.selectExpr(
-        f"{imputed}L AS imputed_facilities",
-        f"{panel_rows}L AS panel_rows",
+    return test.select(
+        F.lit(imputed).cast("bigint").alias("imputed_facilities"),
+        F.lit(panel_rows).cast("bigint").alias("panel_rows"),
         "nobs",
         "areas",
         "months",
@@ -103,4 +104,4 @@ def refresh_and_refit(spark: SparkSession, source_dir: str, run: Run | None = No
     space = Workspace(spark, source_dir, run)
     space.once("refresh", lambda: refresh_from_inputs(space))
     fit, coefficients = gate_and_fit(space)
-    return coefficients.selectExpr("*", f"{fit.effects.n_rows}L AS nobs")
+    return coefficients.withColumn("nobs", F.lit(fit.effects.n_rows).cast("bigint"))

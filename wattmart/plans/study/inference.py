@@ -5,6 +5,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattmart.errors import ModelError
 from wattmart.operators.covariance import Sandwich
@@ -214,9 +215,9 @@ def absorb_two_way_effects(spark: SparkSession, source_dir: str, run: Run | None
 def find_absorbed_regressors(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Find the candidate regressors that the effects explain fully, and check that the rest are not collinear."""
     space = Workspace(spark, source_dir, run)
-    further = {"total_mw": "coalesce(total_mw, 0)", "dc_count": "coalesce(dc_count, 0)", "year": "year(month_date)"}
+    further = {"total_mw": F.zeroifnull("total_mw"), "dc_count": F.zeroifnull("dc_count"), "year": F.year("month_date")}
     candidates = [*REGRESSORS, *further]
-    sample = regression_sample(space.input("study_panel"), *(f"{value} AS {name}" for name, value in further.items()))
+    sample = regression_sample(space.input("study_panel"), **further)
     effects = estimate_effects(Panel(sample, *CELL), candidates)
     squares = {name: effects.sums_of_squares(name) if effects else (0.0, 0.0) for name in candidates}
 

@@ -1,14 +1,15 @@
 """Diagnosing the residuals of the price regression."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattmart.functions.sql import declared, named
+from wattmart.functions.columns import double_literal, named
 from wattmart.operators import diagnostics
 from wattmart.operators.quantiles import summary_of
 from wattmart.plans.layout import CELL
 from wattmart.plans.study.inference import fit_frozen_panel
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.runtime import checkpointed, local_frame
+from wattmart.runtime import checkpointed
 
 HISTOGRAM_BINS = 40
 MAX_MONTHLY_LAG = 24
@@ -16,8 +17,8 @@ MAX_MONTHLY_LAG = 24
 
 def monthly_means(residuals: DataFrame) -> DataFrame:
     """Average the residuals, fitted values and prices of each month."""
-    figures = named(n_rows="count(*)", mean_resid="avg(resid)", mean_fitted="avg(fitted)", mean_actual="avg(actual)")
-    return residuals.groupBy("month_date").agg(*figures)
+    means = {f"mean_{name}": F.avg(name) for name in ("resid", "fitted", "actual")}
+    return residuals.groupBy("month_date").agg(*named(n_rows=F.count("*"), **means))
 
 
 def monthly_acf(means: DataFrame) -> DataFrame:
@@ -27,24 +28,25 @@ def monthly_acf(means: DataFrame) -> DataFrame:
 
 def spread_by_fitted(residuals: DataFrame) -> DataFrame:
     """Describe the residuals within equal-width bins of the fitted value."""
-    figures = {"resid_mean": "avg(resid)", "resid_std": "stddev_samp(resid)"}
+    figures = {"resid_mean": F.avg("resid"), "resid_std": F.stddev_samp("resid")}
     return diagnostics.histogram(residuals, "fitted", HISTOGRAM_BINS, **figures)
 
 
 def save_summary(space: Workspace, residuals: DataFrame) -> DataFrame:
     """Summarise the spread of the residuals and the persistence that each area shows."""
-
-    def persistence() -> tuple:
-        by_area = checkpointed(diagnostics.entity_lag_correlation(residuals, *CELL, "resid"))
-        summary = summary_of(by_area, "lag1_corr", [0.5])
-        return summary.mean, summary.quantiles[0], summary.n
-
-    spread, lags = space.together(residuals.selectExpr("avg(resid)", "stddev_samp(resid)").first, persistence)
-    columns = declared(
-        "resid_mean double, resid_std double, lag1_corr_mean double, lag1_corr_median double, n_areas_with_corr bigint"
+    sums = {"n_rows": F.count("*"), "total": F.sum("resid"), "squares": F.sum(F.col("resid") ** 2)}
+    by_area = checkpointed(diagnostics.entity_lag_correlation(residuals, *CELL, "resid", **sums))
+    lags = summary_of(by_area, "lag1_corr", [0.5])
+    # Residuals average 0, so subtracting their mean from the squares costs no precision.
+    n, total, squares = map(F.sum, sums)
+    summary = by_area.agg(
+        (total / n).alias("resid_mean"),
+        F.sqrt(F.try_divide(F.abs(squares - total * total / n), n - 1)).alias("resid_std"),
+        double_literal(lags.mean).alias("lag1_corr_mean"),
+        double_literal(lags.quantiles[0]).alias("lag1_corr_median"),
+        F.count("lag1_corr").alias("n_areas_with_corr"),
     )
-    space.note("residual_summary", dict(zip(columns, (*spread, *lags))))
-    return local_frame(space.spark, [(*spread, *lags)], columns)
+    return space.note_row("residual_summary", summary)
 
 
 def save_diagnostics(space: Workspace, residuals: DataFrame) -> None:

@@ -1,9 +1,10 @@
 """From an analysis panel to the regression sample, with the checks and descriptions along the way."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattmart.functions.columns import is_true, named
 from wattmart.functions.numbers import finite
-from wattmart.functions.sql import quote
 from wattmart.functions.text import matches
 from wattmart.operators import checks
 from wattmart.operators.conform import add_missing_columns, require_columns
@@ -11,9 +12,10 @@ from wattmart.operators.profiling import null_rates
 from wattmart.operators.quantiles import summarize, winsorize
 from wattmart.operators.reshape import entity_month_grid
 from wattmart.plans.layout import CELL, SHARES
-from wattmart.plans.mart.panel import EXPOSURE_RATIO
+from wattmart.plans.mart.panel import exposure_ratio
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import local_frame
+from wattmart.schema import columns_of
 
 PRICE = "res_price_cents_kwh"
 EXPOSURE = "dc_mw_per_res_mkwh"
@@ -23,9 +25,8 @@ CLIPPED_EXPOSURE = f"{EXPOSURE}_w"
 CONTROLS = ("ln_generation_mwh_total", "share_coal", "share_gas", "share_nuclear", "fuel_cost_proxy")
 REGRESSORS = (CLIPPED_EXPOSURE, *CONTROLS)
 
-REQUIRED_COLUMNS = (
-    *CELL, "state_code", PRICE, "res_sales_mkwh", "total_mw", "generation_mwh_total", *SHARES, "fuel_cost_proxy"
-)
+SUPPLY_COLUMNS = ("generation_mwh_total", *SHARES, "fuel_cost_proxy")
+REQUIRED_COLUMNS = (*CELL, "state_code", PRICE, "res_sales_mkwh", "total_mw", *SUPPLY_COLUMNS)
 
 # The largest share of nulls that each model input may have.
 NULL_LIMITS = {
@@ -34,34 +35,27 @@ NULL_LIMITS = {
     **dict.fromkeys((EXPOSURE, "fuel_cost_proxy", "share_coal", "share_gas", "share_nuclear"), 0.25),
 }
 
-_HAS_DC = "coalesce(dc_count > 0, false)"
-GROUPS = {"Overall": "true", "Has DC in area": _HAS_DC, "No DC in area": f"NOT {_HAS_DC}"}
-
 
 def with_exposure(panel: DataFrame) -> DataFrame:
     """Read NaN and infinities as missing, and derive the exposure from what is left."""
-    cleaned = (
-        f"{finite(quote(name))} AS {quote(name)}" if kind == "double" else quote(name)
-        for name, kind in panel.dtypes
-        if name != EXPOSURE
-    )
-    return panel.selectExpr(*cleaned).selectExpr("*", f"{finite(EXPOSURE_RATIO)} AS {EXPOSURE}")
+    measures = [name for name in columns_of(panel, "double") if name != EXPOSURE]
+    return panel.withColumns({name: finite(name) for name in measures}).withColumn(EXPOSURE, finite(exposure_ratio()))
 
 
 def with_model_variables(panel: DataFrame) -> DataFrame:
     """Add the exposure and the logarithm of generation, which is null where it is undefined."""
-    return with_exposure(panel).selectExpr("*", "log1p(generation_mwh_total) AS ln_generation_mwh_total")
+    return with_exposure(panel).withColumn("ln_generation_mwh_total", F.log1p("generation_mwh_total"))
 
 
 def priced_rows(panel: DataFrame) -> DataFrame:
     """Give the rows that have a price, with their model variables."""
-    return with_model_variables(panel).where(f"{PRICE} IS NOT NULL")
+    return with_model_variables(panel).where(F.isnotnull(PRICE))
 
 
-def regression_sample(panel: DataFrame, *also: str) -> DataFrame:
-    """Winsorize exposure over all priced rows, and only then keep the complete cases."""
+def regression_sample(panel: DataFrame, **further: Column) -> DataFrame:
+    """Winsorize exposure over all priced rows, and only then keep the complete cases, with any further columns."""
     clipped = winsorize(priced_rows(panel), EXPOSURE, CLIPPED_EXPOSURE)
-    return clipped.dropna(subset=list(REGRESSORS)).selectExpr(*CELL, PRICE, EXPOSURE, *REGRESSORS, *also)
+    return clipped.dropna(subset=list(REGRESSORS)).select(*CELL, PRICE, EXPOSURE, *REGRESSORS, *named(**further))
 
 
 def save_sample(space: Workspace, sample: DataFrame) -> DataFrame:
@@ -75,16 +69,16 @@ def check_model_inputs(space: Workspace, panel: DataFrame) -> DataFrame:
     expectations = [
         *(checks.null_fraction(column, limit) for column, limit in NULL_LIMITS.items()),
         *(checks.no_cells_outside("out_of_range", [share], 0, 1) for share in SHARES),
-        checks.no_rows_where("not_positive", f"{PRICE} <= 0", PRICE),
-        checks.no_rows_where("bad_code", f"{matches('state_code', '[A-Z]{2}')} IS NOT TRUE", "state_code"),
+        checks.no_rows_where("not_positive", F.col(PRICE) <= 0, PRICE),
+        checks.no_rows_where("bad_code", ~is_true(matches("state_code", "[A-Z]{2}")), "state_code"),
     ]
     repeats = checks.surplus_rows(rows, "panel", "duplicate_keys", CELL)
     results = checks.measure(rows, "panel", expectations).union(repeats)
-    shape = rows.selectExpr(
-        "count(*) AS rows",
-        f"{len(rows.columns)} AS columns",
-        "count(DISTINCT area_id) AS areas",
-        "count(DISTINCT month_date) AS months",
+    shape = rows.agg(
+        F.count("*").alias("rows"),
+        F.lit(len(rows.columns)).alias("columns"),
+        F.count_distinct("area_id").alias("areas"),
+        F.count_distinct("month_date").alias("months"),
     )
 
     def save_summary() -> None:
@@ -99,14 +93,16 @@ def check_model_inputs(space: Workspace, panel: DataFrame) -> DataFrame:
 def save_description(space: Workspace, panel: DataFrame) -> DataFrame:
     """Summarise the unclipped model variables, overall and for areas with and without data centers."""
     rows = with_model_variables(add_missing_columns(panel, {"dc_count": "bigint"}))
+    has_dc = is_true(rows.dc_count > 0)
+    groups = {"Overall": F.lit(True), "Has DC in area": has_dc, "No DC in area": ~has_dc}
     series = {
-        (variable, group): f"if({is_member}, {variable}, NULL)"
+        (variable, group): F.when(is_member, rows[variable])
         for variable in (PRICE, EXPOSURE, *CONTROLS)
-        for group, is_member in GROUPS.items()
+        for group, is_member in groups.items()
     }
     summaries, sizes = space.together(
         lambda: summarize(rows, series, [0.25, 0.5, 0.75]),
-        rows.selectExpr(*(f"count_if({is_member}) AS {quote(group)}" for group, is_member in GROUPS.items())).first,
+        rows.agg(*(F.count_if(is_member).alias(group) for group, is_member in groups.items())).first,
     )
     table = (
         (variable, group, s.n, 100 * (sizes[group] - s.n) / sizes[group] if sizes[group] else None, *s.distribution)
@@ -121,7 +117,7 @@ def model_input_gate(spark: SparkSession, source_dir: str, run: Run | None = Non
     """Check the frozen panel's columns, keys, value domains and null rates before fitting."""
     space = Workspace(spark, source_dir, run)
     results = check_model_inputs(space, space.landed("study_panel"))
-    return results.selectExpr("check_name", "column_name", "observed", "high AS threshold", "passed")
+    return results.select("check_name", "column_name", "observed", results.high.alias("threshold"), "passed")
 
 
 def describe_model_variables(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -159,5 +155,5 @@ def panel_null_rates(spark: SparkSession, source_dir: str, run: Run | None = Non
 
 def dense_area_month_grid(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Lay out every area against a gap-free month calendar, and mark the cells that the frozen panel fills."""
-    flags = {"has_row": "true", "has_price": f"{finite(PRICE)} IS NOT NULL"}
+    flags = {"has_row": F.lit(True), "has_price": finite(PRICE).isNotNull()}
     return entity_month_grid(Workspace(spark, source_dir, run).input("study_panel"), *CELL, flags)

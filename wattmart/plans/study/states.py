@@ -1,8 +1,9 @@
 """The study at the grain of states, where prices are regulated, as a check on the result for service areas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattmart.functions.sql import named
+from wattmart.functions.columns import named
 from wattmart.plans.layout import SHARES
 from wattmart.plans.study.inference import coefficient_table, fit_prices
 from wattmart.plans.study.sample import PRICE, regression_sample, with_exposure
@@ -18,13 +19,13 @@ WEIGHTED = {PRICE: "res_sales_mkwh", **dict.fromkeys((*SHARES, "fuel_cost_proxy"
 def rolled_up_to_states(panel: DataFrame) -> DataFrame:
     """Combine the areas that a state has in each month; only positive weights count in an average."""
 
-    def weighted_mean(measure: str, weight: str) -> str:
-        counted = f"FILTER (WHERE {weight} > 0 AND {measure} IS NOT NULL)"
-        return f"try_divide(sum({measure} * {weight}) {counted}, sum({weight}) {counted})"
+    def weighted_mean(measure: str, weight: str) -> Column:
+        counted = F.when((F.col(weight) > 0) & F.isnotnull(measure), F.col(weight))
+        return F.try_divide(F.sum(F.col(measure) * counted), F.sum(counted))
 
     figures = named(
-        areas="count(*)",
-        **{measure: f"sum({measure})" for measure in SUMMED},
+        areas=F.count("*"),
+        **{measure: F.sum(measure) for measure in SUMMED},
         **{measure: weighted_mean(measure, weight) for measure, weight in WEIGHTED.items()},
     )
     return with_exposure(with_exposure(panel).groupBy("state_code", "month_date").agg(*figures))

@@ -18,9 +18,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
+import pyarrow as pa
 from pyarrow import csv
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from wattmart.functions.columns import clock_literal
 from wattmart.operators.checks import enforce
 from wattmart.plans.layout import SEEDS
 from wattmart.runtime import concurrently, shared_folder
@@ -52,7 +54,10 @@ class Run:
 
 
 class Workspace:
-    """A run's view of the inputs, the warehouse and its own folder."""
+    """A run's view of the inputs, the warehouse and its own folder.
+
+    ``reports`` keeps, by name, the small tables that ``report`` has saved.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, run: Run | None = None) -> None:
         self.spark = spark
@@ -61,6 +66,12 @@ class Workspace:
         self.output_dir = self.run.output_dir or f"{shared_folder(spark)}/wattmart/{uuid.uuid4().hex}"
         self.warehouse_dir = f"{self.output_dir}/warehouse"
         self.run_dir = f"{self.output_dir}/runs/{self.run.run_id}"
+        self.reports: dict[str, pa.Table] = {}
+
+    @property
+    def clock(self) -> Column:
+        """Give the run's time, for audit columns."""
+        return clock_literal(self.run.clock)
 
     def input(self, name: str) -> DataFrame:
         """Read an input table with its declared schema."""
@@ -75,12 +86,12 @@ class Workspace:
         return Table(self.spark, self.warehouse_dir, spec, self._seed(spec))
 
     def revised_table(self, spec: TableSpec) -> RevisedTable:
-        """Open a warehouse table in which the newest revision of a row wins."""
+        """Open a warehouse table whose rows can be revised without rewriting it."""
         return RevisedTable(self.spark, self.warehouse_dir, spec, self._seed(spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Read a warehouse table's present rows."""
-        return (self.revised_table(spec) if spec.newest_first else self.table(spec)).read()
+        return (self.revised_table(spec) if spec.reconcile else self.table(spec)).read()
 
     def together(self, *tasks: Callable[[], object]) -> list:
         """Run independent steps at once."""
@@ -95,10 +106,14 @@ class Workspace:
         step()
         files.write_new(self.spark, marker)
 
+    def save_text(self, name: str, suffix: str, text: str) -> None:
+        """Save a short text as one file."""
+        files.write_new(self.spark, self.new_path(name, suffix), text.encode())
+
     def note(self, name: str, content: Mapping[str, object]) -> None:
         """Save a few facts as a JSON file."""
         log.info("%s: %s", name, content)
-        files.write_new(self.spark, self.new_path(name, ".json"), json.dumps(content, indent=2, default=str).encode())
+        self.save_text(name, ".json", json.dumps(content, indent=2, default=str))
 
     def note_row(self, name: str, summary: DataFrame, **more: object) -> DataFrame:
         """Save a one-row summary, and any further facts, as a JSON file; returns the computed row."""
@@ -112,8 +127,9 @@ class Workspace:
         Its rows are collected and returned, so their number must follow the schema or the calendar and not the data.
         """
         table, content = summary.toArrow(), io.BytesIO()
-        csv.write_csv(table.sort_by(order) if order else table, content)
-        files.write_new(self.spark, self.new_path(name, ".csv"), content.getvalue())
+        self.reports[name] = table.sort_by(order) if order else table
+        csv.write_csv(self.reports[name], content)
+        self.save_text(name, ".csv", content.getvalue().decode())
         return self.spark.createDataFrame(table, summary.schema)
 
     def gate(self, name: str, checks: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.errors import WattmartError
-from wattmart.functions.sql import Columns, ddl, declared
+from wattmart.schema import Columns, arrow_schema, ddl, declared
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -32,15 +32,6 @@ SESSION_DEFAULTS = {
 MAX_BROADCAST_ROWS = 200_000
 
 _SQL_TYPES = {str | None: "string", bool | None: "boolean", int | None: "bigint", float | None: "double"}
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "boolean": pa.bool_(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "double": pa.float64(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -90,11 +81,6 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
     return [future.result() for future in futures]
 
 
-def arrow_schema(columns: Columns) -> pa.Schema:
-    """Give the Arrow schema of scalar columns."""
-    return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns | str) -> DataFrame:
     """Turn a few Python rows into a DataFrame whose exact size the optimizer knows."""
     columns = declared(columns) if isinstance(columns, str) else columns

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattmart.functions.columns import ColumnOrName, evaluated_once
 from wattmart.functions.names import tidy_header
-from wattmart.functions.sql import Columns, ddl, evaluated_once, literal, quote
 from wattmart.functions.text import empty_to_null
+from wattmart.schema import Columns, ddl
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -25,7 +27,8 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     # Read as a record, because as a header Spark would rename the names that occur twice.
     header = [tidy_header(cell or "") for cell in spark.read.csv(path, **options).first()]
     cells = spark.read.csv(path, ddl({f"_{place}": "string" for place in range(len(header))}), header=True, **options)
-    return cells.selectExpr(*(f"_{header.index(name)} AS {quote(name)}" for name in dict.fromkeys(header) if name))
+    names = [name for name in dict.fromkeys(header) if name]
+    return cells.select(*(f"_{header.index(name)}" for name in names)).toDF(*names)
 
 
 def open_files(uploads: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -33,14 +36,13 @@ def open_files(uploads: DataFrame, required: Sequence[str]) -> DataFrame:
 
     ``uploads`` holds one whole file per row in ``content``. Only the first line is looked at here.
     """
-    text = f"if(startswith(content, {literal(BYTE_ORDER_MARK)}), substring(content, 2), coalesce(content, ''))"
-    others = [quote(name) for name in uploads.columns if name != "content"]
-    cells = _cells(f"regexp_extract(content, {literal(_LINE)}, 1)")
-    header = evaluated_once(f"transform({cells}, name -> {tidy_header.sql('name')})")
+    content = F.coalesce("content", F.lit(""))
+    unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    header = F.transform(_cells(F.regexp_extract("content", _LINE, 1)), tidy_header.of_column)
     return (
-        uploads.selectExpr(*others, f"{text} AS content")
-        .selectExpr("*", f"{header} AS header")
-        .selectExpr("*", f"array_except({literal(list(required))}, header) AS missing_columns")
+        uploads.withColumn("content", unmarked)
+        .withColumn("header", evaluated_once(header))
+        .withColumn("missing_columns", F.array_except(F.lit(list(required)), "header"))
     )
 
 
@@ -49,28 +51,32 @@ def file_records(opened: DataFrame, file_key: str, columns: Columns) -> DataFram
 
     Each file is read by its own header. Empty and absent cells are null and surplus cells are ignored.
     """
-    places = f"transform({literal(list(columns))}, name -> int(array_position(header, name)) - 1)"
-    lines = f"regexp_extract_all(content, {literal(_LINE)}, 1)"
-    wanted = f"transform(places, place -> {empty_to_null('get(cells, place)')})"
-    values = (f"CAST(wanted[{index}] AS {kind}) AS {quote(name)}" for index, (name, kind) in enumerate(columns.items()))
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
+    lines = F.regexp_extract_all("content", F.lit(_LINE), 1)
+    wanted = F.transform("places", lambda place: empty_to_null(F.get("cells", place)))
+    record = F.struct(*(F.get("wanted", index) for index in range(len(columns)))).cast(f"struct<{ddl(columns)}>")
     return (
-        opened.where("size(missing_columns) = 0")
-        .selectExpr(file_key, "content", f"{places} AS places")
-        .selectExpr(file_key, "places", f"posexplode({lines}) AS (record_pos, line)")
+        opened.where(F.size("missing_columns") == 0)
+        .withColumn("places", places)
+        .select(file_key, "places", F.posexplode(lines).alias("record_pos", "line"))
         .where("record_pos > 0")
-        .selectExpr(file_key, "record_pos", "places", f"{evaluated_once(_cells('line'))} AS cells")
-        .selectExpr(file_key, "record_pos", f"{wanted} AS wanted")
-        .selectExpr(file_key, "bigint(record_pos) AS record_pos", *values)
+        .withColumn("cells", evaluated_once(_cells("line")))
+        .withColumn("wanted", wanted)
+        .withColumn("record", record)
+        .select(file_key, F.col("record_pos").cast("bigint"), "record.*")
     )
 
 
-def record_count(content: str) -> str:
-    """Build the number of records that follow a file's header."""
-    return f"bigint(greatest(regexp_count({content}, {literal(_LINE)}) - 1, 0))"
+def record_count(content: ColumnOrName) -> Column:
+    """Give the number of records that follow a file's header."""
+    return F.greatest(F.regexp_count(content, F.lit(_LINE)) - 1, F.lit(0)).cast("bigint")
 
 
-def _cells(line: str) -> str:
-    written = f"regexp_extract_all(concat({line}, ','), {literal(f'({_CELL}),')}, 1)"
-    is_quoted = """startswith(cell, '"') AND endswith(cell, '"')"""
-    unquoted = """replace(substring(cell, 2, length(cell) - 2), '""', '"')"""
-    return f"transform({written}, cell -> if({is_quoted}, {unquoted}, cell))"
+def _cells(line: ColumnOrName) -> Column:
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    return F.transform(written, _unquoted)
+
+
+def _unquoted(cell: Column) -> Column:
+    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"') & cell.endswith('"'), inside).otherwise(cell)

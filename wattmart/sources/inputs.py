@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmart.functions.sql import Columns, ddl, declared
+from wattmart.schema import Columns, ddl, declared
 
 # The columns of the facility file, in file order.
 FACILITY_FILE = dict.fromkeys(

@@ -7,10 +7,12 @@ pull stops is found by aggregation, not by walking it, so a pull of any length i
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from wattmart.functions.columns import is_true, named
 from wattmart.functions.json_text import is_json_object
-from wattmart.functions.sql import literal, named
+from wattmart.functions.numbers import quotient
 from wattmart.functions.text import matches
 from wattmart.runtime import checkpointed
 
@@ -23,35 +25,41 @@ ENVELOPE = "response struct<total: string, data: array<string>>"
 
 _PAGES_PER_STRETCH = 64
 
-IS_ANSWERED = f"(http_status <=> 200 AND {is_json_object('body')})"
-IS_USABLE = f"(attempt <= {MAX_ATTEMPTS} AND {IS_ANSWERED})"
+
+def is_answered() -> Column:
+    """Test for a successful response whose body is a JSON object."""
+    return is_true(F.col("http_status") == 200) & is_json_object("body")
 
 
 def open_responses(responses: DataFrame) -> DataFrame:
     """Add ``is_usable``, the page's ``records`` as JSON texts, ``n_records`` and its ``declared_total``."""
-    opened = responses.selectExpr("*", f"from_json(body, {literal(ENVELOPE)}).response AS _page")
-    return opened.selectExpr(
-        "* EXCEPT (_page)",
-        f"{IS_USABLE} AS is_usable",
-        "_page.data AS records",
-        "bigint(coalesce(array_size(_page.data), 0)) AS n_records",
-        f"if({matches('_page.total', '[0-9]+')}, try_cast(_page.total AS BIGINT), NULL) AS declared_total",
-    )
+    total, records = F.col("_page.total"), F.col("_page.data")
+    contents = {
+        "is_usable": (F.col("attempt") <= MAX_ATTEMPTS) & is_answered(),
+        "records": records,
+        "n_records": F.zeroifnull(F.array_size(records)).cast("bigint"),
+        "declared_total": F.when(matches(total, "[0-9]+"), total.try_cast("bigint")),
+    }
+    return responses.withColumn("_page", F.from_json("body", ENVELOPE)["response"]).withColumns(contents).drop("_page")
 
 
 def page_records(responses: DataFrame) -> DataFrame:
     """Give one row per record, with its ``record_pos`` in the page, from 0, and all its ``fields`` as text."""
-    records = open_responses(responses).selectExpr(*PAGE, "response_id", "posexplode(records) AS (record_pos, record)")
-    return records.selectExpr("* EXCEPT (record)", "from_json(record, 'map<string, string>') AS fields")
+    return (
+        open_responses(responses)
+        .select(*PAGE, "response_id", F.posexplode("records").alias("record_pos", "record"))
+        .withColumn("fields", F.from_json("record", "map<string, string>"))
+        .drop("record")
+    )
 
 
 class Walk:
     """Works out which pages each pull reads; only a few numbers per page are shuffled, never a body."""
 
     def __init__(self, responses: DataFrame, page_size: int, required: Sequence[str] = ()) -> None:
-        self._required = f"CAST({literal(list(required))} AS array<string>)"
+        self._required = required
         self._page_size = page_size
-        self._slots = checkpointed(_page_slots(responses, page_size, self._required if required else None))
+        self._slots = checkpointed(_page_slots(responses, page_size, required))
 
     def pulls(self) -> DataFrame:
         """Give each pull's ``responses``, ``declared_total``, ``pages_read``, ``records_read`` and ``outcome``.
@@ -60,19 +68,22 @@ class Walk:
         ``over``, by its records against its total. ``missing_fields`` are the required ones that no record has.
         """
         stops = _stops(self._slots, self._page_size)
-        figures = named(records_read="sum(page.n_records)", found="flatten(collect_set(page.found))")
+        # The set holds subsets of the required fields, so the length of a pull does not make it large.
+        figures = named(records_read=F.sum("page.n_records"), found=F.flatten(F.collect_set("page.found")))
         contents = self.pages(stops).groupBy(*PULL).agg(*figures)
+        read, declared = F.col("records_read"), F.col("declared_total")
+        outcome = (
+            F.when(F.col("has_failed"), "failed")
+            .when(read < declared, "short")
+            .when(read > declared, "over")
+            .otherwise("complete")
+        )
+        missing = F.array_except(_texts(self._required), F.coalesce("found", _texts([])))
         return (
             stops.join(contents, PULL, "left")
             .fillna({"records_read": 0})
-            .selectExpr(
-                "* EXCEPT (has_failed, found)",
-                """CASE WHEN has_failed THEN 'failed'
-                        WHEN records_read < declared_total THEN 'short'
-                        WHEN records_read > declared_total THEN 'over'
-                        ELSE 'complete' END AS outcome""",
-                f"array_except({self._required}, coalesce(found, array())) AS missing_fields",
-            )
+            .withColumns({"outcome": outcome, "missing_fields": missing})
+            .drop("has_failed", "found")
         )
 
     def pages(self, pulls: DataFrame) -> DataFrame:
@@ -80,49 +91,58 @@ class Walk:
 
         The join is by stretches of pages, so that one very long pull is still spread over many tasks.
         """
-        last_stretch = f"greatest(pages_read - 1, 0) DIV {_PAGES_PER_STRETCH}"
-        stretches = pulls.selectExpr(*PULL, "pages_read", f"explode(sequence(0L, {last_stretch})) AS stretch")
+        last_stretch = quotient(F.greatest(F.col("pages_read") - 1, F.lit(0)), _PAGES_PER_STRETCH)
+        stretches = pulls.select(*PULL, "pages_read", F.explode(F.sequence(F.lit(0), last_stretch)).alias("stretch"))
         return (
-            self._slots.selectExpr("*", "page.response_id", f"page_no DIV {_PAGES_PER_STRETCH} AS stretch")
+            self._slots.select("*", "page.response_id", quotient("page_no", _PAGES_PER_STRETCH).alias("stretch"))
             .join(stretches, [*PULL, "stretch"])
             .where("page_no < pages_read")
         )
 
 
-def _page_slots(responses: DataFrame, page_size: int, wanted: str | None) -> DataFrame:
+def _texts(values: Sequence[str]) -> Column:
+    return F.lit(list(values)).cast("array<string>")
+
+
+def _fields_found(required: Sequence[str]) -> Column:
+    """Give the required fields that some record of a page has."""
+    if not required:
+        return _texts([])
+    names = F.flatten(F.transform("records", lambda record: F.coalesce(F.json_object_keys(record), _texts([]))))
+    return F.array_intersect(_texts(required), names)
+
+
+def _page_slots(responses: DataFrame, page_size: int, required: Sequence[str]) -> DataFrame:
     """Give one row per offset that was requested or that follows a page; ``page`` is its first usable answer."""
-    names = "flatten(transform(records, record -> coalesce(json_object_keys(record), array())))"
-    found = f"array_intersect({wanted}, {names})" if wanted else "CAST(NULL AS array<string>)"
-    pages = open_responses(responses).selectExpr(
-        *PAGE, f"if(is_usable, struct(response_id, n_records, declared_total, {found} AS found), NULL) AS page"
-    )
-    slots = pages.selectExpr(
-        *PULL, "page", f"posexplode(array(page_offset, try_add(page_offset, {page_size}))) AS (ahead, page_offset)"
-    )
-    is_step = f"page_offset >= 0 AND page_offset % {page_size} = 0"
+    page = F.struct("response_id", "n_records", "declared_total", _fields_found(required).alias("found"))
+    offset, was_requested = F.col("page_offset"), F.col("ahead") == 0
+    own_and_next = F.array(offset, F.try_add(offset, F.lit(page_size)))
     return (
-        slots.groupBy(*PAGE)
-        .agg(*named(responses="count_if(ahead = 0)", page="min(page) FILTER (WHERE ahead = 0)"))
-        .selectExpr("*", f"if({is_step}, page_offset DIV {page_size}, NULL) AS page_no")
+        open_responses(responses)
+        .withColumn("page", F.when(F.col("is_usable"), page))
+        .select(*PULL, "page", F.posexplode(own_and_next).alias("ahead", "page_offset"))
+        .groupBy(*PAGE)
+        .agg(*named(responses=F.count_if(was_requested), page=F.min(F.when(was_requested, F.col("page")))))
+        .withColumn("page_no", F.when((offset >= 0) & (offset % page_size == 0), quotient(offset, page_size)))
     )
 
 
 def _stops(slots: DataFrame, page_size: int) -> DataFrame:
     """Set the pages that each pull must read against those that it has without a gap."""
+    page_no, has_page = F.col("page_no"), F.isnotnull("page")
     landmarks = slots.groupBy(*PULL).agg(
-        *named(
-            responses="sum(responses)",
-            declared_total="max(coalesce(page.declared_total, 0)) FILTER (WHERE page_no = 0 AND page IS NOT NULL)",
-            first_empty="min(page_no) FILTER (WHERE page.n_records = 0)",
-            first_gap="min(page_no) FILTER (WHERE page IS NULL)",
-        )
+        F.sum("responses").alias("responses"),
+        F.max(F.when((page_no == 0) & has_page, F.zeroifnull("page.declared_total"))).alias("declared_total"),
+        F.min(F.when(F.col("page.n_records") == 0, page_no)).alias("first_empty"),
+        F.min(F.when(~has_page, page_no)).alias("first_gap"),
     )
-    needed = f"least(first_empty, (greatest(declared_total, 1) - 1) DIV {page_size}) + 1"
-    available = "if(declared_total IS NULL, 0, first_gap)"
-    return landmarks.selectExpr(
+    last_declared = quotient(F.greatest("declared_total", F.lit(1)) - 1, page_size)
+    needed = F.least("first_empty", last_declared) + 1
+    available = F.when(F.isnull("declared_total"), 0).otherwise(F.col("first_gap"))
+    return landmarks.select(
         *PULL,
         "responses",
         "declared_total",
-        f"least({needed}, {available}) AS pages_read",
-        f"{available} < {needed} AS has_failed",
+        F.least(needed, available).alias("pages_read"),
+        (available < needed).alias("has_failed"),
     )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmart.functions.sql import Columns, ddl
 from wattmart.operators.conform import without_empty_text
+from wattmart.schema import Columns, ddl
 from wattmart.sources import files
 
 # In order of preference.

@@ -14,29 +14,51 @@ that was read before a write stays valid. A table has one writer at a time.
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattmart.functions.sql import Columns, ddl, listed, quote
 from wattmart.operators.conform import add_missing_columns, require_columns
-from wattmart.operators.dedupe import best_per_key
+from wattmart.operators.dedupe import Reconcile
 from wattmart.operators.reshape import union_all
+from wattmart.schema import Columns, ddl, quoted
 from wattmart.sources import files
 
-Audit = Callable[[DataFrame], object]
-"""Inspects written rows before they are published, and refuses them by raising."""
+# Is given the written rows before they are published, and keeps them out of the table by raising.
+type Hook = Callable[[DataFrame], object]
 
 MAX_AMENDMENTS = 16
 
+# A longer list of values is not worth handing to the Parquet reader as a filter.
+_MAX_PUSHED_VALUES = 24
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's place in the warehouse, its columns, its key and, if rows are revised, which one wins."""
+    """A table's place in the warehouse, its columns and its key.
+
+    If rows are revised, ``reconcile`` makes one row of each key's revisions; their order and repetition must not
+    matter to it. Files are sorted by ``cluster_by``, so that Parquet's page statistics let a filter on that column
+    skip the other rows.
+    """
 
     name: str
     columns: Columns
     key: tuple[str, ...] = ()
-    newest_first: str | None = None
+    reconcile: Reconcile | None = None
+    cluster_by: str | None = None
+
+    def one_per_key(self, rows: DataFrame) -> DataFrame:
+        """Reconcile the revisions among ``rows``."""
+        return self.reconcile(rows, self.key)
+
+
+class Draft(NamedTuple):
+    """Rows that have been written but are not yet part of their table."""
+
+    write_id: str
+    rows: DataFrame
 
 
 class Table:
@@ -58,31 +80,41 @@ class Table:
         """Give the table's present rows."""
         return self._stored(self._live_folders())
 
-    def replace(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, before_publishing: Hook | None = None) -> DataFrame:
         """Make ``rows`` the table's whole contents, and return them as written."""
-        return self._publish("replace", rows, audit)
+        return self.publish(self.draft(rows, before_publishing))
 
-    def append(self, rows: DataFrame, audit: Audit | None = None) -> None:
-        """Add ``rows`` without rewriting what is there."""
+    def append(self, rows: DataFrame, before_publishing: Hook | None = None) -> DataFrame:
+        """Add ``rows`` without rewriting what is there, and return them as written."""
         if self._seed and not self.exists():
-            self.replace(self._stored([]))
-        self._publish("append", rows, audit)
+            self.replace(self.read())
+        return self.publish(self.draft(rows, before_publishing), "append")
+
+    def draft(self, rows: DataFrame, before_publishing: Hook | None = None) -> Draft:
+        """Write rows where no reader of the table looks."""
+        write_id = uuid.uuid4().hex
+        rows = self._in_table_order(require_columns(rows, self.spec.columns, self.spec.name))
+        if self.spec.cluster_by:
+            rows = rows.sortWithinPartitions(self.spec.cluster_by)
+        rows.write.parquet(self._folder(write_id))
+        written = self._stored([self._folder(write_id)])
+        if before_publishing:
+            before_publishing(written)
+        return Draft(write_id, written)
+
+    def publish(self, draft: Draft, mode: Literal["replace", "append"] = "replace") -> DataFrame:
+        """Make a draft the table's contents, or add it to them, and return its rows."""
+        number = max((int(marker[0]) for marker in self._markers()), default=0) + 1
+        files.write_new(self.spark, f"{self.path}/published/{number:08d}.{mode}.{draft.write_id}")
+        return draft.rows
 
     def unused_folders(self) -> list[str]:
         """List the folders of replaced and of failed writes, for a retention job to remove while no job runs."""
-        written = (f"{self.path}/data/{name}" for name in files.list_names(self.spark, f"{self.path}/data"))
+        written = map(self._folder, files.list_names(self.spark, f"{self.path}/data"))
         return sorted(set(written) - set(self._live_folders()))
 
-    def _publish(self, mode: str, rows: DataFrame, audit: Audit | None) -> DataFrame:
-        write_id = uuid.uuid4().hex
-        folder = f"{self.path}/data/{write_id}"
-        self._in_table_order(require_columns(rows, self.spec.columns, self.spec.name)).write.parquet(folder)
-        written = self._stored([folder])
-        if audit:
-            audit(written)
-        number = max((int(marker[0]) for marker in self._markers()), default=0) + 1
-        files.write_new(self.spark, f"{self.path}/published/{number:08d}.{mode}.{write_id}")
-        return written
+    def _folder(self, write_id: str) -> str:
+        return f"{self.path}/data/{write_id}"
 
     def _markers(self) -> list[list[str]]:
         return [name.split(".") for name in files.list_names(self.spark, f"{self.path}/published")]
@@ -92,57 +124,68 @@ class Table:
         for _, mode, write_id in self._markers():
             if mode == "replace":
                 folders.clear()
-            folders.append(f"{self.path}/data/{write_id}")
+            folders.append(self._folder(write_id))
         return folders
 
     def _stored(self, folders: list[str]) -> DataFrame:
+        schema = ddl(self.spec.columns)
         if folders:
-            return self.spark.read.schema(ddl(self.spec.columns)).parquet(*folders)
+            return self.spark.read.schema(schema).parquet(*folders)
         if self._seed:
             return self._in_table_order(add_missing_columns(self._seed(), self.spec.columns))
-        nulls = ", ".join(f"CAST(NULL AS {kind})" for kind in self.spec.columns.values())
-        return self.spark.sql(f"SELECT * FROM VALUES ({nulls}) AS empty ({listed(self.spec.columns)}) LIMIT 0")
+        # The limit lets Catalyst see that there are no rows, and remove the joins and unions that would use them.
+        return self.spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"CAST({quote(name)} AS {kind}) AS {quote(name)}" for name, kind in self.spec.columns.items())
-        )
+        kinds = dict(rows.dtypes)
+        casts = {name: rows[quoted(name)].cast(kind) for name, kind in self.spec.columns.items() if kinds[name] != kind}
+        return rows.select(*(casts.get(name, quoted(name)) for name in self.spec.columns))
 
 
 class RevisedTable(Table):
-    """A keyed table in which a row's newest revision wins, whenever and however often it arrives.
+    """A keyed table whose rows can be revised at any time and any number of times.
 
     A large load rewrites the table with ``upsert``. A small one is appended with ``amend``, at a cost that
-    follows the delivery rather than the table; reads then choose among the revisions until the next rewrite.
+    follows the delivery rather than the table; reads then reconcile the revisions until the next rewrite.
     """
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Give one row per key; ``matching`` narrows the read to its values of some key columns."""
+        """Give one row per key; ``matching``, a stored frame, narrows the read to its values of some key columns."""
         folders = self._live_folders()
         rows = self._stored(folders)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*self.spec.columns)
-        return self.newest(rows) if len(folders) > 1 else rows
+            rows = self._within_clusters_of(matching, rows).join(matching, matching.columns, "left_semi")
+            rows = rows.select(*self.spec.columns)
+        return self.spec.one_per_key(rows) if len(folders) > 1 else rows
 
     def revisions(self) -> DataFrame:
         """Give all stored rows, including those that an amendment has superseded."""
         return super().read()
 
-    def newest(self, rows: DataFrame) -> DataFrame:
-        """Keep the winning revision of each key."""
-        return best_per_key(rows, self.spec.key, self.spec.newest_first)
-
     def upsert(
-        self, rows: DataFrame, audit: Audit | None = None, choose: Callable[[DataFrame], DataFrame] | None = None
+        self, rows: DataFrame, before_publishing: Hook | None = None, reconcile: Reconcile | None = None
     ) -> DataFrame:
-        """Rewrite the table with ``rows`` merged in; ``choose`` can stand in for ``newest``."""
-        return self.replace((choose or self.newest)(union_all([rows, self.revisions()])), audit)
+        """Rewrite the table with ``rows`` merged in; ``reconcile`` can stand in for the table's own rule."""
+        reconcile = reconcile or self.spec.reconcile
+        return self.replace(reconcile(union_all([rows, self.revisions()]), self.spec.key), before_publishing)
 
     def amend(
-        self, rows: DataFrame, audit: Audit | None = None, choose: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Have the effect of ``upsert`` by appending, and rewrite only once many amendments have piled up."""
-        if 0 < len(self._live_folders()) <= MAX_AMENDMENTS:
-            self.append((choose or self.newest)(rows), audit)
-        else:
-            self.upsert(rows, audit, choose)
+        self, rows: DataFrame, before_publishing: Hook | None = None, reconcile: Reconcile | None = None
+    ) -> DataFrame:
+        """Have the effect of ``upsert`` by appending, and rewrite only once many amendments have piled up.
+
+        Returns what was written, which has a row for every key of ``rows``.
+        """
+        if not 0 < len(self._live_folders()) <= MAX_AMENDMENTS:
+            return self.upsert(rows, before_publishing, reconcile)
+        return self.append((reconcile or self.spec.reconcile)(rows, self.spec.key), before_publishing)
+
+    def _within_clusters_of(self, matching: DataFrame, rows: DataFrame) -> DataFrame:
+        """Add a filter that reaches the scan, if ``matching`` lies in few of the table's clusters."""
+        column = self.spec.cluster_by
+        if column not in matching.columns:
+            return rows
+        clusters = matching.select(F.col(column).cast("string")).distinct().take(_MAX_PUSHED_VALUES + 1)
+        if len(clusters) > _MAX_PUSHED_VALUES:
+            return rows
+        return rows.where(F.col(column).isin([F.lit(text).cast(self.spec.columns[column]) for (text,) in clusters]))

@@ -12,6 +12,9 @@ from wattmart.sources.inputs import INPUTS, input_path
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 5_000
 
+# A file with fewer rows than this is not worth a task of its own.
+_MIN_ROWS_PER_FILE = 10_000
+
 # By default Spark would skip a file that arrives with a modification time more than a week old.
 _ANY_AGE = "36500d"
 
@@ -34,12 +37,12 @@ class Stream:
         if stamp := files.file_stamp(spark, folder):
             folder, reader = f"{self._folder}/inbox", reader.option("recursiveFileLookup", True)
             backlog = _cut_into_files(backlog, f"{folder}/{stamp}")
-        files_per_batch = min(max(len(backlog.inputFiles()) // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
+        files_per_batch = min(math.ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES) or 1, MAX_FILES_PER_BATCH)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
-    def catch_up(self, rows: DataFrame, apply: Callable[[DataFrame, int], object], output_mode: str = "append") -> None:
+    def catch_up(self, rows: DataFrame, apply: Callable[[DataFrame, int], object]) -> None:
         """Hand ``apply`` every batch, with its id, that the checkpoint has not yet recorded as done."""
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(availableNow=True)
+        writer = rows.writeStream.foreachBatch(apply).trigger(availableNow=True)
         writer.option("checkpointLocation", f"{self._folder}/checkpoint").start().awaitTermination()
 
 
@@ -47,6 +50,8 @@ def _cut_into_files(rows: DataFrame, folder: str) -> DataFrame:
     """Copy rows into several files, unless an earlier start has already done so."""
     spark = rows.sparkSession
     if not files.exists(spark, f"{folder}/_SUCCESS"):
-        rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+        rows_per_batch = rows.count() / BACKLOG_BATCHES
+        files_per_batch = min(rows_per_batch // _MIN_ROWS_PER_FILE or 1, spark.sparkContext.defaultParallelism)
+        rows_per_file = math.ceil(rows_per_batch / files_per_batch)
         rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

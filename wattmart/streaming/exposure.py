@@ -1,13 +1,14 @@
 """Keeping reported data-center MW per area up to date as facility lines are added and corrected."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattmart.functions.sql import declared
+from wattmart.operators.dedupe import greatest_wins
 from wattmart.plans.ingest.raw import FACILITIES
 from wattmart.plans.staging.facilities import area_exposure
-from wattmart.plans.staging.operating import IS_STAGEABLE, trimmed_lines
+from wattmart.plans.staging.operating import is_stageable, trimmed_lines
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.runtime import checkpointed
+from wattmart.schema import declared
 from wattmart.sources.tables import TableSpec
 from wattmart.streaming.batches import Stream
 
@@ -16,7 +17,7 @@ CONTRIBUTIONS = TableSpec(
     "stage/facility_contributions",
     declared("facility_id string, line_no bigint, area_id bigint, mw_high double, facility_size_sqft double"),
     key=("facility_id",),
-    newest_first="line_no DESC",
+    reconcile=greatest_wins("line_no"),
 )
 REPORTED_EXPOSURE = TableSpec(
     "stage/reported_exposure",
@@ -29,21 +30,22 @@ def apply_lines(space: Workspace, lines: DataFrame) -> None:
     """Merge a batch of facility lines, and total afresh only the areas that it enters or leaves.
 
     Totalling afresh, rather than adding and subtracting, leaves no floating-point trace of withdrawn figures.
-    The exposure is written first: if the job stops in between, the replay still sees which areas were left.
+    The exposure is published first: if the job stops in between, the replay still sees which areas were left.
     """
     sites, exposure = space.revised_table(CONTRIBUTIONS), space.table(REPORTED_EXPOSURE)
-    area = f"if({IS_STAGEABLE} AND mw_high IS NOT NULL, area_id, NULL) AS area_id"
-    contributions = trimmed_lines(lines).selectExpr("facility_id", "line_no", area, "mw_high", "facility_size_sqft")
-    incoming = checkpointed(sites.newest(contributions))
-    known = sites.revisions().union(incoming)
-
-    areas = known.join(incoming, "facility_id", "left_semi").select("area_id").dropna().distinct()
-    residents = known.join(areas, "area_id", "left_semi").select("facility_id")
-    present = sites.newest(known.join(residents, "facility_id", "left_semi"))
-    totals = area_exposure(present, "mw_high").join(areas, "area_id", "left_semi").select(*REPORTED_EXPOSURE.columns)
-
-    exposure.replace(exposure.read().join(areas, "area_id", "left_anti").union(totals))
-    sites.amend(incoming)
+
+    def total_afresh(incoming: DataFrame) -> None:
+        known = sites.revisions().union(incoming)
+        areas = known.join(incoming, "facility_id", "left_semi").select("area_id").dropna().distinct()
+        residents = known.join(areas, "area_id", "left_semi").select("facility_id")
+        present = CONTRIBUTIONS.one_per_key(known.join(residents, "facility_id", "left_semi"))
+        totals = area_exposure(present, "mw_high").join(areas, "area_id", "left_semi")
+        untouched = exposure.read().join(areas, "area_id", "left_anti")
+        exposure.replace(untouched.union(totals.select(*REPORTED_EXPOSURE.columns)))
+
+    area = F.when(is_stageable() & F.isnotnull("mw_high"), F.col("area_id"))
+    contributions = trimmed_lines(lines).withColumn("area_id", area).select(*CONTRIBUTIONS.columns)
+    sites.amend(contributions, before_publishing=total_afresh)
 
 
 def stream_area_exposure(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ def stream_retail_upsert(spark: SparkSession, source_dir: str, run: Run | None =
     """Merge new, revised, late and replayed retail records, saving each batch's count of invalid ones."""
     space = Workspace(spark, source_dir, run)
     stream = Stream(space, "retail_upsert")
-    records = stream.read("retail_feed", ["record_no", *RETAIL.source.table.key, *RETAIL.measures.values()])
+    records = stream.read("retail_feed", RETAIL.input_columns)
     stream.catch_up(records, lambda batch, number: RETAIL.merge(space, batch, f"batch_{number}"))
     return space.read(STAGE_RETAIL)
 
@@ -25,7 +25,6 @@ def stream_supply_controls(spark: SparkSession, source_dir: str, run: Run | None
     """Merge generation records and their revisions, rederiving the controls of the cells that they touch."""
     space = Workspace(spark, source_dir, run)
     stream = Stream(space, "supply_controls")
-    values = ["fueltypedescription", "cost_units", *OPERATIONS.measures.values()]
-    records = stream.read("ops_feed", ["record_no", *OPERATIONS.source.table.key, *values])
+    records = stream.read("ops_feed", OPERATIONS.input_columns)
     stream.catch_up(records, lambda batch, number: apply_generation_delivery(space, batch, f"batch_{number}"))
     return space.read(STAGE_CONTROLS).drop(*COSTS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.functions.text import redacted
+from wattmart.operators.dedupe import lowest_wins
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.sources.inputs import INPUTS
 from wattmart.sources.pages import PAGE, open_responses
@@ -13,10 +14,10 @@ LANDED_PAGES = TableSpec(
     "raw/landed_pages",
     {**INPUTS["feed_pages"], "n_records": "bigint", "declared_total": "bigint"},
     key=tuple(PAGE),
-    newest_first="response_id",
+    reconcile=lowest_wins("response_id"),
 )
 REJECTED_RESPONSES = TableSpec(
-    "raw/rejected_responses", INPUTS["feed_pages"], key=("response_id",), newest_first="response_id"
+    "raw/rejected_responses", INPUTS["feed_pages"], key=("response_id",), reconcile=lowest_wins("response_id")
 )
 
 
@@ -26,7 +27,7 @@ def stream_page_landing(spark: SparkSession, source_dir: str, run: Run | None =
     landed, rejected = space.revised_table(LANDED_PAGES), space.revised_table(REJECTED_RESPONSES)
 
     def land(batch: DataFrame, _: int) -> None:
-        opened = open_responses(batch.selectExpr("* EXCEPT (request_url)", f"{redacted('request_url')} AS request_url"))
+        opened = open_responses(batch.withColumn("request_url", redacted("request_url")))
         space.together(
             lambda: landed.amend(opened.where("is_usable").select(*LANDED_PAGES.columns)),
             lambda: rejected.amend(opened.where("NOT is_usable").select(*REJECTED_RESPONSES.columns)),

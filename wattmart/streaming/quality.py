@@ -1,78 +1,78 @@
-"""Watching the quality of the generation feed as it is fetched."""
+"""Watching the quality of the generation feed as it is fetched.
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+A copy of a record may arrive at any distance from it, so every record number has to be remembered. Each is one
+bit of a 64-bit word. Setting a bit twice changes nothing, so copies fall away in the partial aggregate, before
+any shuffle, and consecutive record numbers take a 64th of the rows that a list of them would.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattmart.functions.months import period_start
 from wattmart.functions.numbers import lenient_number
-from wattmart.functions.sql import declared, named
+from wattmart.operators.merge import upsert
 from wattmart.plans.staging.feeds import OPERATIONS
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.sources.tables import TableSpec
 from wattmart.streaming.batches import Stream
 
+COUNTS = dict.fromkeys(("n_records", "invalid_records", "null_generation", "negative_generation"), "bigint")
+
+
+def united_bits(words: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each key the bits that are set in any of its rows."""
+    return words.groupBy(*keys).agg(*(F.bit_or(name).alias(name) for name in COUNTS))
+
+
+# Under the name of each count, the records that it covers.
+COUNTED_RECORDS = TableSpec(
+    "stage/counted_feed_records",
+    {"fetch_date": "date", "word_no": "bigint", **COUNTS},
+    key=("fetch_date", "word_no"),
+    reconcile=united_bits,
+    cluster_by="fetch_date",
+)
 DAILY_QUALITY = TableSpec(
     "stage/daily_feed_quality",
-    declared("""
-        fetch_date date, n_records bigint, invalid_records bigint,
-        null_generation bigint, negative_generation bigint, null_generation_pct double
-    """),
+    {"fetch_date": "date", **COUNTS, "null_generation_pct": "double"},
     key=("fetch_date",),
 )
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+
+def record_bits(records: DataFrame) -> DataFrame:
+    """Give each record's word, with its bit set for the counts that cover it."""
+    marked = OPERATIONS.validated(records).withColumn("generation", lenient_number("generation"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("record_no", 64).cast("int"))
+    return marked.select(
+        F.to_date("fetched_at").alias("fetch_date"),
+        F.shiftright("record_no", 6).alias("word_no"),
+        bit.alias("n_records"),
+        F.when(~marked.is_valid, bit).otherwise(0).alias("invalid_records"),
+        F.when(marked.generation.isNull(), bit).otherwise(0).alias("null_generation"),
+        F.when(marked.generation < 0, bit).otherwise(0).alias("negative_generation"),
+    )
 
 
-def daily_quality(records: DataFrame) -> DataFrame:
+def daily_quality(words: DataFrame) -> DataFrame:
     """Count each day's distinct records, the invalid ones, and those without or with negative generation."""
-    is_valid = f"{period_start('trim(period)')} IS NOT NULL AND {OPERATIONS.has_codes}"
-    marked = records.selectExpr(
-        "record_no",
-        "date(fetched_at) AS fetch_date",
-        f"({is_valid}) IS NOT TRUE AS is_invalid",
-        f"{lenient_number('generation')} AS generation",
-    )
-    counts = named(
-        n_records="count(*)",
-        invalid_records="count_if(is_invalid)",
-        null_generation="count_if(generation IS NULL)",
-        negative_generation="count_if(generation < 0)",
-    )
-    days = marked.dropDuplicates(["record_no"]).groupBy("fetch_date").agg(*counts)
-    return days.selectExpr("*", "100D * null_generation / n_records AS null_generation_pct")
+    days = words.groupBy("fetch_date").agg(*(F.sum(F.bit_count(name)).alias(name) for name in COUNTS))
+    return days.withColumn("null_generation_pct", 100.0 * days.null_generation / days.n_records)
+
+
+def apply_records(space: Workspace, records: DataFrame) -> None:
+    """Remember a batch of records, and count afresh only the days on which they were fetched."""
+    counted, daily = space.revised_table(COUNTED_RECORDS), space.table(DAILY_QUALITY)
+    days = counted.amend(record_bits(records)).select("fetch_date").distinct()
+    # One row per day, so its size follows the calendar.
+    recounted = daily_quality(counted.read(matching=F.broadcast(days)))
+    daily.replace(upsert(daily.read(), recounted, DAILY_QUALITY.key))
 
 
 def stream_feed_quality(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Keep a table of the generation feed's key validity and missing figures per day of fetching."""
     space = Workspace(spark, source_dir, run)
-    table, stream = space.table(DAILY_QUALITY), Stream(space, "feed_quality")
-    columns = ["record_no", "fetched_at", "period", "location", "sectorid", "fueltypeid", "generation"]
-    days = daily_quality(stream.read("ops_feed", columns))
-    with _state_on_disk(spark):
-        stream.catch_up(days, lambda batch, _: table.replace(batch), output_mode="complete")
-    return table.read()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep streaming state in RocksDB unless the session says otherwise.
-
-    A copy may arrive at any distance from its record, so every record number is remembered. That state is
-    spread evenly but outgrows the executors' heaps.
-    """
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    stream = Stream(space, "feed_quality")
+    records = stream.read("ops_feed", ["record_no", "fetched_at", *OPERATIONS.source.table.key, "generation"])
+    stream.catch_up(records, lambda batch, _: apply_records(space, batch))
+    return space.read(DAILY_QUALITY)
