@@ -1,10 +1,11 @@
 """Writing small input tables, and comparing results."""
 
 import csv
+import io
 import json
 import math
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -44,6 +45,25 @@ def rows_of(frame):
     return [row.asDict() for row in frame.collect()]
 
 
+@contextmanager
+def session_settings(spark, settings):
+    """Change settings of the session for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(frame, mode="simple"):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 @contextmanager
 def jobs_run_ahead(request, spark, folder):
     """Start the jobs that a module's selected tests ``name``, a few at a time, and give their future rows.

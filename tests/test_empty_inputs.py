@@ -20,6 +20,7 @@ FIXED_ROWS = {
     "panel_coverage": 1,
     "panel_null_rates": 14,
     "profile_raw_facilities": 41,
+    "profile_raw_feeds": 34,
     "profile_raw_sources": 72,
     "register_imputation_run": 1,
     "source_key_overview": 3,

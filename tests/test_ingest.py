@@ -175,6 +175,12 @@ def test_live_fetch_retries_resumes_and_never_stores_the_key(spark, tmp_path, ru
     assert "api_key=REDACTED" in stored and "secret" not in stored
 
 
+def test_fetching_without_a_key_says_where_to_put_it(spark, run, monkeypatch):
+    monkeypatch.delenv(live.API_KEY_VARIABLE, raising=False)
+    with pytest.raises(FetchError, match=live.API_KEY_VARIABLE):
+        live.fetch_live_feed(spark, "unused", run, retail_url="unused", operations_url="unused")
+
+
 def test_requests_name_their_facets_and_waits_double_from_one_second():
     request = live.feed_request("retail", "https://host.example/retail", ["QA", "QB"], "2023-01", "2025-10")
     query = parse_qs(urlsplit(request.address(5_000, API_KEY)).query)

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples_of
+from tests.support import session_settings, tuples_of
 from wattmart.errors import MissingColumnsError, QualityError
 from wattmart.operators import checks, conform, merge
 from wattmart.operators.numbering import number_rows, top_k
+from wattmart.operators.profiling import dataset_overview, null_rates
 from wattmart.operators.quantiles import SUBDIVISIONS, group_medians, summarize, winsorize
 from wattmart.operators.revisions import version_history
 from wattmart.operators.sampling import capped_sample
@@ -19,6 +20,7 @@ from wattmart.operators.scaling import with_z_scores
 from wattmart.runtime import local_frame
 
 PAIRS = {"key": "string", "value": "double"}
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.mark.parametrize("subdivisions", [SUBDIVISIONS, 16])
@@ -63,11 +65,8 @@ def test_group_medians_with_a_hot_group_and_many_small_ones(spark):
 
 
 def test_row_numbers_run_on_across_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings(spark, MANY_PARTITIONS):
         numbered, total = number_rows(spark.range(999).selectExpr("id % 3 AS value", "id"), ["value", "id"], "number")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert numbered.rdd.getNumPartitions() > 3
     assert [row[2] for row in tuples_of(numbered)] == list(range(1, total + 1)) and total == 999
 
@@ -97,12 +96,9 @@ def test_version_history_is_the_same_when_hot_keys_are_split(spark, max_rows_per
 
     columns = {"key": "string", "number": "int", "hash": "string", "value": "double"}
     rows = local_frame(spark, versions + versions[:1] * 300 + versions[::7], columns)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings(spark, MANY_PARTITIONS):
         history = version_history(rows, ["key"], "number", "hash", "value", max_rows_per_key)
         found = tuples_of(history, "key", "n_versions", "n_changes", "first_value", "last_value", "last_version")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert {row[0]: row[1:] for row in found} == expected
 
 
@@ -122,6 +118,13 @@ def test_z_scores_are_null_without_variation(spark):
     assert tuples_of(scores, "key", "z", "flat") == [("a", -1, None), ("b", 1, None), ("c", None, None)]
 
 
+def test_rows_that_differ_only_in_where_a_value_stands_are_not_duplicates(spark):
+    cells = [("x", None), (None, "x"), ("x", ""), ("", "x"), ("ab", "c"), ("a", "bc"), (None, None), (None, None)]
+    rows = local_frame(spark, cells, {"left side": "string", "e.g": "string"})
+    assert tuples_of(dataset_overview(rows)) == [(8, 2, 1, 6, 6 / 16)]
+    assert tuples_of(null_rates(rows)) == [("e.g", 3, 3 / 8, 1), ("left side", 3, 3 / 8, 2)]
+
+
 def test_merge_rules(spark):
     stored = local_frame(spark, [("kept", 1), ("nulled", 2), ("raised", 3)], PAIRS)
     incoming = local_frame(spark, [("nulled", None), ("raised", 30), ("unseen", 4)], PAIRS)

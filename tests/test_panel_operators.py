@@ -5,6 +5,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tests.dense_model import DenseModel
+from tests.support import session_settings
 from wattmart.errors import ModelError
 from wattmart.operators import diagnostics
 from wattmart.operators.fixed_effects import Panel, estimate_effects
@@ -31,12 +32,9 @@ def panel_of(spark, rows):
 def test_entities_that_straddle_arrow_batches_count_once(spark):
     rows = planted_rows()
     model = DenseModel(rows, "y", ["x1", "x2"])
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         fit = fit_panel(panel_of(spark, rows), "y", ["x1", "static", "x2"])
         covariance = fit.covariance()
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert (fit.dropped, fit.df) == (["static"], model.df)
     assert_allclose(fit.slopes, model.slopes)
     assert_allclose(covariance, model.covariances()["cluster_area_month"], rtol=1e-5)

@@ -1,7 +1,5 @@
 """What keeps the jobs working on a large cluster: plan shapes, shared storage and surviving failed tasks."""
 
-import contextlib
-import io
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,13 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
-from tests.support import assert_same_rows, expected_rows, rows_of, saved_json, tuples_of
+from tests.support import assert_same_rows, expected_rows, plan_of, rows_of, saved_json, session_settings, tuples_of
 from wattmart.errors import WattmartError
 from wattmart.jobs import JOBS
 from wattmart.operators.numbering import number_rows
 from wattmart.plans.staging.feeds import RETAIL
 from wattmart.plans.workspace import Workspace
-from wattmart.runtime import checkpointed, shared_folder
+from wattmart.runtime import broadcast_if_small, checkpointed, shared_folder
 
 # Jobs that return their main work as an unexecuted plan.
 LAZY_JOBS = [
@@ -32,12 +30,6 @@ LAZY_JOBS = [
 ]
 
 
-def plan_of(frame, mode="simple"):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
-
-
 def failing_once(rows):
     """Pass rows on, but let each task's first attempt die after it has done so."""
 
@@ -73,6 +65,15 @@ def test_superseded_records_and_other_sectors_are_dropped_before_the_shuffle(spa
     assert re.search(r"Filter .*trim\(sectorid#\d+, None\) = 1", before_shuffle)
 
 
+def test_a_lookup_is_broadcast_only_up_to_its_limit(spark):
+    def is_broadcast(max_rows):
+        return "Broadcast" in plan_of(spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id"))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert is_broadcast(max_rows=10)
+        assert not is_broadcast(max_rows=9)
+
+
 def test_retried_tasks_neither_double_rows_nor_counts(spark, odd_dir, run):
     space = Workspace(spark, odd_dir, run)
     feed = space.input("retail_feed")

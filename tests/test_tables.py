@@ -1,11 +1,12 @@
 """Warehouse tables and snapshots: all-or-nothing writes, amendments and lossless formats."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.odd_tables import ODD_TEXTS
-from tests.support import tuples_of
+from tests.support import plan_of, tuples_of
 from wattmart.errors import MissingColumnsError, QualityError
 from wattmart.operators.dedupe import greatest_wins
 from wattmart.runtime import local_frame
@@ -57,6 +58,35 @@ def test_amendments_resolve_to_the_newest_revision_and_are_compacted(spark, tmp_
     assert tuples_of(table.revisions()) == [("a", 5), ("b", 2), ("c", 1)]
 
 
+def test_small_amendments_are_merged_without_rewriting_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_AMENDMENTS", 2)
+    table = tables.RevisedTable(spark, str(tmp_path), SPEC)
+    base = table.upsert(things(spark, *((key, 1) for key in "abcdefghij")))
+    for revision in [("a", 3), ("a", 2), ("b", 2), ("c", 0)]:
+        table.amend(things(spark, revision))
+    assert set(base.inputFiles()) < set(table.revisions().inputFiles())
+    assert tuples_of(table.revisions().where("version != 1")) == [("a", 3), ("b", 2), ("c", 0)]
+    assert tuples_of(table.read()) == [("a", 3), ("b", 2), *((key, 1) for key in "cdefghij")]
+
+
+def test_a_draft_is_invisible_until_it_is_published(spark, tmp_path):
+    table = tables.Table(spark, str(tmp_path), SPEC)
+    draft = table.draft(things(spark, ("a", 1)))
+    assert not table.exists() and table.read().isEmpty()
+    table.publish(draft)
+    assert tuples_of(table.read()) == [("a", 1)]
+
+
+@pytest.mark.parametrize(("n_wanted", "reaches_scan"), [(0, False), (3, True), (150, False)])
+def test_a_narrowed_read_hands_few_clusters_to_the_scan(spark, tmp_path, n_wanted, reaches_scan):
+    table = tables.RevisedTable(spark, str(tmp_path), replace(SPEC, cluster_by="key"))
+    rows = [(f"{number:03d}", 1) for number in range(200)]
+    table.upsert(things(spark, *rows))
+    found = table.read(matching=things(spark, *rows[:n_wanted]).select("key"))
+    assert ("In(key" in plan_of(found, "formatted")) == reaches_scan
+    assert tuples_of(found) == rows[:n_wanted]
+
+
 @pytest.mark.parametrize("file_format", snapshots.FORMATS)
 def test_snapshots_lose_no_text(spark, tmp_path, file_format):
     texts = [*ODD_TEXTS, "#hash", '""', '\\"', "NaN", "\0", " \r", "\N{ZERO WIDTH NO-BREAK SPACE}x", "long," * 9_000]

@@ -11,6 +11,7 @@ from tests.dense_model import DenseModel
 from tests.support import assert_same_rows, expected_rows, rows_of, saved_csv, saved_json, tuples_of, write_tables
 from wattmart.errors import MissingColumnsError, QualityError
 from wattmart.plans import layout
+from wattmart.plans.ingest.scans import query_stored_retail
 from wattmart.plans.mart.gate import mart_quality_gate
 from wattmart.plans.mart.panel import incremental_panel_refresh, refresh_analysis_panel
 from wattmart.plans.staging.facilities import stage_operating_facilities
@@ -19,15 +20,9 @@ from wattmart.plans.study import end_to_end
 from wattmart.plans.study.sample import PRICE, REGRESSORS, check_model_inputs, model_input_gate
 from wattmart.plans.workspace import Workspace
 
-MART_TABLES = (
-    layout.STAGE_RETAIL, layout.STAGE_OPERATIONS, layout.STAGE_CONTROLS, layout.STAGE_FACILITIES, layout.STAGE_EXPOSURE,
-    layout.DIM_AREA, layout.DIM_MONTH, layout.DIM_SECTOR, layout.DIM_FUEL,
-    layout.FACT_RETAIL, layout.FACT_FUEL, layout.FACT_EXPOSURE, layout.ANALYSIS_PANEL,
-)
-
 
 def contents(space):
-    return {spec.name: rows_of(space.read(spec)) for spec in MART_TABLES}
+    return {spec.name: rows_of(space.read(spec)) for spec in (*layout.STAGE_TABLES, *layout.MART_TABLES)}
 
 
 def test_staging_counts_what_it_sets_aside(spark, tmp_path, run):
@@ -80,6 +75,10 @@ def test_a_delivery_ends_where_a_full_refresh_does_and_repeating_it_changes_noth
         mart_quality_gate(spark, odd_dir, replace(run, strict=True))
     assert saved_csv(run, "month_bounds") == [{"min_month": "2023-09-01", "max_month": "2024-09-01"}]
 
+    query = """SELECT count(*) FROM {mart_fact_retail} JOIN {mart_dim_sector} USING (sector_sk)
+               WHERE sector_code = :sector"""
+    assert tuples_of(query_stored_retail(spark, odd_dir, run, query=query)) == [(len(snapshot),)]
+
 
 def test_a_stopped_study_restarts_after_its_finished_stages(spark, tiny_dir, run, tmp_path, monkeypatch):
     def stop(*_):
@@ -102,8 +101,10 @@ def test_a_stopped_study_restarts_after_its_finished_stages(spark, tiny_dir, run
     model = DenseModel(expected_rows("prepare_regression_sample", as_frozen), PRICE, REGRESSORS)
     assert (result.nobs, result.beta) == (model.n, pytest.approx(model.slopes[0]))
     assert len(saved_csv(run, "covariance_sensitivity")) == 4 and len(saved_csv(run, "model_variables")) == 21
+    assert saved_json(run, "manifest")["source_dir"] == tiny_dir
+    report = Path(space.run_dir, "report.md").read_text()
+    assert f"{result.beta:+.4g} cents per kWh" in report and "| panel | states |" in report
 
     later = replace(run, run_id="models", clock=run.clock + dt.timedelta(days=1))
-    assert tuple(
-        end_to_end.run_full_study(spark, "no sources", later, start_at="models").first()
-    ) == pytest.approx(tuple(result))
+    repeated = end_to_end.run_full_study(spark, "no sources", later, start_at="models").first()
+    assert tuple(repeated) == pytest.approx(tuple(result))

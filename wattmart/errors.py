@@ -18,4 +18,4 @@ class ModelError(WattmartError):
 
 
 class FetchError(WattmartError):
-    """The feed service left pages unanswered after every attempt."""
+    """The feed service cannot be called, or left pages unanswered after every attempt."""

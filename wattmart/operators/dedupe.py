@@ -31,6 +31,11 @@ def lowest_wins(version: str) -> Reconcile:
     return lambda rows, keys: best_per_key(rows, keys, F.asc_nulls_last(version))
 
 
+def copies_count_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reconcile rows among which those with the same key are alike in every column."""
+    return rows.distinct()
+
+
 class RecordTally:
     """Picks each key's newest valid record and, in the same pass, counts the records that it sets aside.
 

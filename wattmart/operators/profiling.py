@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.functions.columns import any_of, lookup, named, sum_of, sum_or_zero
+from wattmart.functions.columns import any_of, lookup, named, sum_or_zero
 from wattmart.functions.numbers import INTEGER_BITS, finite
 from wattmart.operators.numbering import top_k_per_group
 from wattmart.operators.quantiles import Summary, summarize
@@ -20,11 +20,18 @@ _QUARTILES = (0.25, 0.5, 0.75)
 
 
 def dataset_overview(rows: DataFrame) -> DataFrame:
-    """Count rows, columns, rows that repeat another one, and null cells."""
+    """Count rows, columns, rows that repeat another one, and null cells.
+
+    Rows are compared by a 128-bit fingerprint, so that a few bytes of each are shuffled however wide it is. Among a
+    trillion rows, the chance that any two different ones share it is about 1e-15.
+    """
     names = [quoted(name) for name in rows.columns]
-    copies, nulls = F.col("_copies"), sum_of(F.isnull(name).cast("int") for name in names)
+    # Spark's hashes pass over nulls, so the places of the nulls are hashed along with the values.
+    halves = (F.xxhash64(F.lit(salt), "_gaps", *names) for salt in (1, 2))
+    copies, nulls = F.col("_copies"), F.col("_nulls")
     totals = (
-        rows.groupBy(*names)
+        rows.withColumn("_gaps", F.array(*map(F.isnull, names)))
+        .groupBy(*halves, F.size(F.array_remove("_gaps", False)).alias("_nulls"))
         .agg(F.count("*").alias("_copies"))
         .agg(
             sum_or_zero(copies).alias("n_rows"),

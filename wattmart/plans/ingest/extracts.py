@@ -3,19 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions.columns import evaluated_once, null_of
+from wattmart.functions.columns import ColumnOrName
 from wattmart.functions.names import normalize_field
 from wattmart.functions.text import redacted
 from wattmart.operators.conform import target_of
 from wattmart.plans.ingest.raw import FEEDS, RawSource, load_raw
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.runtime import checkpointed
+from wattmart.runtime import broadcast_if_small, checkpointed
 from wattmart.sources.inputs import input_path
 from wattmart.sources.pages import PAGE, Walk, is_answered, open_responses, page_records
 from wattmart.sources.tables import TableSpec
 
 LOGGED_PAGE_SIZE = 25
 
+# A layout lists all field names of a record, so far fewer of them fit into a broadcast than of plain codes.
+_MAX_BROADCAST_LAYOUTS = 10_000
+
 _RECORDS = {
     "feed": "string",
     "pull_id": "bigint",
@@ -65,21 +68,23 @@ def extract_operations_pages(spark: SparkSession, source_dir: str, run: Run | No
 def records_as_feed(records: DataFrame, source: RawSource, page_size: int) -> DataFrame:
     """Spread extracted records over a feed's columns, whichever way the service spelled each field.
 
-    A field that already bears a column's name is preferred to a respelling. Records are numbered in the
-    order in which they were received.
+    A field that already bears a column's name is preferred to a respelling, and an earlier respelling to a later.
+    Names are matched once per layout of fields instead of once per record. Records are numbered in the order in
+    which they were received.
     """
-    known = (
-        records.select(F.explode(F.map_keys("fields")).alias("field"))
-        .distinct()
-        .withColumn("normalized", evaluated_once(normalize_field.of_column("field")))
-        .select(_target(source).alias("target"), "field")
-        .where("target IS NOT NULL")
+    targets = F.transform(F.transform("layout", normalize_field.of_column), lambda name: _target(source, name))
+    records = records.withColumn("layout", F.map_keys("fields"))
+    layouts = checkpointed(records.select("layout").distinct().withColumn("targets", targets))
+    (fed,) = layouts.select(F.explode("targets").alias("target")).agg(F.collect_set("target")).first()
+
+    def value_of(name: str) -> Column:
+        respelled = F.get(F.map_values("fields"), F.array_position("targets", name).cast("int") - 1)
+        return F.coalesce(records["fields"][name], respelled).alias(name)
+
+    return records.join(broadcast_if_small(layouts, _MAX_BROADCAST_LAYOUTS), "layout", "left").select(
+        (records.response_id * page_size + records.record_pos).alias("record_no"),
+        *(value_of(name) for name in source.columns if name in fed or name in source.required),
     )
-    values = {name: [null_of("string")] for name in source.required}
-    for target, field in sorted(known.collect(), key=lambda match: (match.field != match.target, match.field)):
-        values.setdefault(target, []).append(records["fields"][field])
-    columns = (F.coalesce(*choices).alias(name) for name, choices in values.items())
-    return records.select((records.response_id * page_size + records.record_pos).alias("record_no"), *columns)
 
 
 def load_extracted_retail(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -109,7 +114,7 @@ def map_feed_fields(spark: SparkSession, source_dir: str, run: Run | None = None
         .agg(F.count("*").alias("n_records"))
         .withColumn("normalized", normalize_field.of_column("source_field"))
     )
-    targets = (F.when(F.col("feed") == feed, _target(source)) for feed, source in FEEDS.items())
+    targets = (F.when(F.col("feed") == feed, _target(source, "normalized")) for feed, source in FEEDS.items())
     return fields.withColumn("target_column", F.coalesce(*targets))
 
 
@@ -139,6 +144,6 @@ def _with_fields(records: DataFrame, *fields: str) -> DataFrame:
     return records.select("pull_id", "page_offset", "record_pos", *values)
 
 
-def _target(source: RawSource) -> Column:
-    """Give the raw column that the field name in ``normalized`` feeds."""
-    return target_of("normalized", [name for name in source.columns if name != "record_no"], source.aliases)
+def _target(source: RawSource, normalized: ColumnOrName) -> Column:
+    """Give the raw column that a normalized field name feeds."""
+    return target_of(normalized, [name for name in source.columns if name != "record_no"], source.aliases)

@@ -144,6 +144,8 @@ def fetch_live_feed(
     Set ``statewide`` if the service reports no service areas, and ``load`` to replace the raw tables with what
     was fetched. Without a ``client``, the access key is read from the variable ``WATTMART_API_KEY``.
     """
+    if client is None and API_KEY_VARIABLE not in os.environ:
+        raise FetchError(f"set {API_KEY_VARIABLE} to the service's access key")
     space, client = Workspace(spark, source_dir, run), client or Client(os.environ[API_KEY_VARIABLE])
     urls = {"retail": retail_url, "operations": operations_url}
     requests = [feed_request(feed, url, states, start, end, statewide) for feed, url in urls.items()]

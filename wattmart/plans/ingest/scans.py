@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.columns import named
 from wattmart.functions.months import PERIOD
-from wattmart.functions.numbers import finite
 from wattmart.functions.text import matches
 from wattmart.operators.reshape import union_all
-from wattmart.plans.layout import RAW_OPERATIONS, RAW_RETAIL, RETAIL_MEASURES, STAGE_RETAIL
+from wattmart.plans.layout import RAW_OPERATIONS, RAW_RETAIL
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.sources.snapshots import find_snapshot, format_of, read_snapshot, write_snapshot
 from wattmart.sources.stored_queries import run_query
@@ -20,10 +19,13 @@ from wattmart.sources.stored_queries import run_query
 # The folders of the restore drill, with the snapshot formats that each one is given.
 DRILL_FOLDERS = {"all": ("parquet", "csv", "json"), "text": ("csv", "json"), "json": ("json",), "none": ()}
 
+# In Spark NaN is greater than infinity, so one comparison leaves out both.
 SECTOR_TOTALS = """
     SELECT state_code, month_date, count(*) AS areas,
-           sum(customers) AS customers, sum(revenue_musd) AS revenue_musd, sum(sales_mkwh) AS sales_mkwh
-    FROM {retail}
+           sum(customers) FILTER (WHERE abs(customers) < double('inf')) AS customers,
+           sum(revenue_musd) FILTER (WHERE abs(revenue_musd) < double('inf')) AS revenue_musd,
+           sum(sales_mkwh) FILTER (WHERE abs(sales_mkwh) < double('inf')) AS sales_mkwh
+    FROM {stage_retail}
     WHERE sector_code = :sector AND month_date BETWEEN :first_month AND :last_month
     GROUP BY state_code, month_date
 """
@@ -71,9 +73,11 @@ def query_stored_retail(
     sector: str = "RES",
     first_month: dt.date = dt.date(2023, 1, 1),
     last_month: dt.date = dt.date(2025, 10, 1),
+    query: str = SECTOR_TOTALS,
 ) -> DataFrame:
-    """Total one sector of the stored retail table by state and month, leaving out NaN and infinities."""
-    stored = Workspace(spark, source_dir, run).read(STAGE_RETAIL)
-    tables = {"retail": stored.withColumns({name: finite(name) for name in RETAIL_MEASURES})}
+    """Total one sector of the stored retail table by state and month.
+
+    Another ``query`` can name any warehouse table, as in ``{mart_analysis_panel}``, and use the same parameters.
+    """
     parameters = {"sector": sector, "first_month": first_month, "last_month": last_month}
-    return run_query(spark, SECTOR_TOTALS, tables, parameters)
+    return run_query(spark, query, Workspace(spark, source_dir, run).tables_named_in(query), parameters)

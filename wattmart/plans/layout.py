@@ -136,6 +136,16 @@ ANALYSIS_PANEL = TableSpec(
     key=CELL,
 )
 
+RAW_TABLES = (RAW_FACILITIES, RAW_RETAIL, RAW_OPERATIONS)
+STAGE_TABLES = (STAGE_RETAIL, STAGE_OPERATIONS, STAGE_CONTROLS, STAGE_FACILITIES, STAGE_EXPOSURE)
+MART_TABLES = (DIM_AREA, DIM_MONTH, DIM_SECTOR, DIM_FUEL, FACT_RETAIL, FACT_FUEL, FACT_EXPOSURE, ANALYSIS_PANEL)
+
+# The tables by the names that queries use for them, such as `mart_dim_area`.
+TABLES = {
+    spec.name.replace("/", "_"): spec
+    for spec in (*RAW_TABLES, *STAGE_TABLES, IMPUTATION_RUNS, IMPUTATION_RESULTS, *MART_TABLES)
+}
+
 # The inputs that hold what an earlier load left in a table. They are only ever read.
 SEEDS = {
     STAGE_RETAIL.name: "stored_retail",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions.columns import lookup, named
+from wattmart.functions.text import empty_to_null
 from wattmart.operators.conform import select_existing
 from wattmart.operators.dedupe import best_per_key
 from wattmart.operators.merge import assign_surrogate_keys, insert_if_absent, keep_known, old, upsert
@@ -59,20 +60,41 @@ def load_months(space: Workspace, cells: DataFrame) -> DataFrame:
     return F.broadcast(table.replace(months))
 
 
+def sector_names(feed: DataFrame) -> DataFrame:
+    """Give each ``sector_code`` the greatest ``sector_name`` among its records that have not been superseded.
+
+    Nothing supersedes a code's newest record, so if that bears the greatest name which the code ever had, a small
+    aggregate settles it. Only the records of the other codes have to be deduplicated.
+    """
+    records = feed.select(
+        "record_no",
+        *raw.RETAIL.table.key,
+        *named(sector_code=F.upper(F.trim("sectorid")), sector_name=empty_to_null("sectorname")),
+    )
+    greatest = F.max("sector_name")
+    codes = checkpointed(
+        records.groupBy("sector_code", "sector_name")
+        .agg(F.max("record_no").alias("record_no"))
+        .groupBy("sector_code")
+        .agg(*named(sector_name=greatest, is_settled=F.equal_null(greatest, F.max_by("sector_name", "record_no"))))
+    )
+    settled, doubtful = codes.where("is_settled").drop("is_settled"), codes.where("NOT is_settled")
+    if doubtful.isEmpty():
+        return settled
+    current = raw.RETAIL.newest(records.join(broadcast_if_small(doubtful), "sector_code", "left_semi"))
+    return settled.union(current.groupBy("sector_code").agg(greatest))
+
+
 def load_sectors(space: Workspace, staged: DataFrame, feed: DataFrame, relabel: bool = True) -> DataFrame:
     """Upsert the sectors of staged retail rows, named by the feed's newest records; no known name is erased.
 
     Without ``relabel`` a known name is not replaced either, as befits a feed that is only a part.
     """
-    newest = raw.RETAIL.newest(feed.select("record_no", *raw.RETAIL.table.key, "sectorname"))
-    feed_names = newest.select(F.upper(F.trim("sectorid")).alias("sector_code"), "sectorname")
-    name = F.coalesce(F.max("sectorname"), lookup(SECTOR_NAMES, "sector_code"))
     incoming = (
-        union_all([staged.select("sector_code", F.lit(True).alias("is_staged")), feed_names])
+        staged.select("sector_code")
         .distinct()
-        .groupBy("sector_code")
-        .agg(*named(sector_name=name, is_staged=F.bool_or("is_staged")))
-        .where("is_staged")
+        .join(sector_names(feed), "sector_code", "left")
+        .withColumn("sector_name", F.coalesce("sector_name", lookup(SECTOR_NAMES, "sector_code")))
     )
     may_change = relabel or old("sector_name").isNull()
     members = upsert(stored_sectors(space), incoming, DIM_SECTOR.key, keep_known("sector_name"), may_change)

@@ -10,7 +10,7 @@ from wattmart.functions.text import is_state_code
 from wattmart.operators import profiling
 from wattmart.operators.reshape import union_all
 from wattmart.operators.sampling import capped_sample
-from wattmart.plans.ingest.raw import FACILITIES, FEEDS, OPERATIONS, SOURCES
+from wattmart.plans.ingest.raw import FACILITIES, FEEDS, OPERATIONS, SOURCES, RawSource
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import checkpointed
 from wattmart.schema import columns_of
@@ -44,6 +44,12 @@ def save_overview(space: Workspace, dataset: str) -> DataFrame:
     return space.note_row(f"{dataset}_overview", _labelled(overview, dataset))
 
 
+def typed_profile(space: Workspace, source: RawSource) -> DataFrame:
+    """Profile a source as its raw table holds it: one row per key, with numbers parsed and described."""
+    raw = source.raw_rows(space.input(source.name))
+    return profiling.table_profile(checkpointed(raw.select(*source.columns).drop(*LANDING_COLUMNS)))
+
+
 def profile_raw_sources(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Profile every text column of the sources, and keep the profiles as evidence of what was ingested."""
     space = Workspace(spark, source_dir, run)
@@ -51,9 +57,15 @@ def profile_raw_sources(spark: SparkSession, source_dir: str, run: Run | None =
 
 
 def profile_raw_facilities(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
-    """Profile the facilities as the raw table holds them: one row each, with numbers parsed and described."""
-    raw = FACILITIES.raw_rows(Workspace(spark, source_dir, run).input("facility_rows"))
-    return profiling.table_profile(checkpointed(raw.select(*FACILITIES.columns).drop(*LANDING_COLUMNS)))
+    """Profile every column of the typed raw facilities, with the distribution of the numeric ones."""
+    return typed_profile(Workspace(spark, source_dir, run), FACILITIES)
+
+
+def profile_raw_feeds(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
+    """Profile every column of both typed raw feeds, with the distribution of their measures."""
+    space = Workspace(spark, source_dir, run)
+    profiles = space.together(*(partial(typed_profile, space, source) for source in FEEDS.values()))
+    return union_all(_labelled(profile, source.name) for profile, source in zip(profiles, FEEDS.values()))
 
 
 def source_overview(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:

@@ -1,24 +1,2 @@
--- Each column of the raw facilities: text by its most frequent value, numbers by their distribution.
-WITH tagged AS (
-    SELECT {
-        'data_type': typeof(COLUMNS(* EXCLUDE (line_no, source_name, source_row_hash))),
-        'written': CAST(COLUMNS(* EXCLUDE (line_no, source_name, source_row_hash)) AS VARCHAR)
-    }
-    FROM load_raw_facilities
-), cells AS (
-    SELECT column_name,
-           CASE cell.data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(cell.data_type) END
-               AS kind,
-           CASE WHEN kind = 'string' THEN cell.written END AS word,
-           CASE WHEN kind != 'string' THEN TRY_CAST(cell.written AS DOUBLE) END AS amount,
-           count(cell.written) OVER (PARTITION BY column_name, word, amount) AS frequency
-    FROM tagged UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
-)
-SELECT column_name, kind AS data_type,
-       count(*) FILTER (frequency = 0) AS n_missing, n_missing / count(*) AS missing_fraction,
-       count(DISTINCT word) + count(DISTINCT amount) AS n_unique,
-       first(word ORDER BY frequency DESC, word) AS top_value, max(frequency) AS top_count,
-       avg(amount) AS mean, stddev_samp(amount) AS std, min(amount) AS min_value, quantile_cont(amount, 0.25) AS p25,
-       median(amount) AS median, quantile_cont(amount, 0.75) AS p75, max(amount) AS max_value
-FROM cells
-GROUP BY column_name, kind
+-- The profile of the raw facilities.
+SELECT * EXCLUDE (dataset) FROM raw_column_profiles WHERE dataset = 'facility_rows'

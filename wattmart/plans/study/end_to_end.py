@@ -5,6 +5,7 @@ id, a job skips those stages and repeats the one that was cut short, which is sa
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from wattmart.plans.mart.gate import check_mart
 from wattmart.plans.mart.panel import refresh_from_inputs, refresh_mart
 from wattmart.plans.profiling.columns import save_overview, save_profile
 from wattmart.plans.study import inference
+from wattmart.plans.study.report import study_report
 from wattmart.plans.study.residuals import save_diagnostics
 from wattmart.plans.study.sample import save_description
 from wattmart.plans.workspace import Run, Workspace
@@ -29,6 +31,20 @@ from wattmart.runtime import record_frame
 STAGES = ("ingest", "impute", "mart", "models")
 
 
+class Conclusion(NamedTuple):
+    """How much data a study rests on, and what it found."""
+
+    imputed_facilities: int
+    panel_rows: int
+    nobs: int
+    areas: int
+    months: int
+    beta: float
+    std_error: float | None
+    p_one_sided: float | None
+    reject_h0: bool
+
+
 def ingest_source(space: Workspace, source: RawSource) -> None:
     """Validate a source's columns, then profile it, freeze it and load its raw table."""
     rows = require_columns(space.landed(source.name), source.required, source.name)
@@ -49,17 +65,19 @@ def gate_and_fit(space: Workspace) -> tuple[PanelFit, DataFrame]:
     return space.together(fit, lambda: check_mart(space))[0]
 
 
-def run_model_stages(space: Workspace) -> DataFrame:
-    """Gate, describe, fit, test and diagnose the warehouse's panel; gives the hypothesis test."""
+def run_model_stages(space: Workspace) -> inference.HypothesisTest:
+    """Gate, describe, fit, test and diagnose the warehouse's panel, and write up the result."""
     fit, _ = gate_and_fit(space)
-    return space.together(
+    test, *_ = space.together(
         lambda: inference.save_hypothesis_test(space, fit),
         lambda: inference.save_sensitivity(space, fit),
         lambda: space.report("fit_statistics", inference.fit_statistics(space.spark, fit)),
         lambda: space.report("joint_tests", record_frame(space.spark, fit.joint_tests())),
         lambda: save_description(space, space.read(layout.ANALYSIS_PANEL)),
         lambda: save_diagnostics(space, fit.residuals()),
-    )[0]
+    )
+    space.save_text("report", ".md", study_report(space.run, test, space.reports))
+    return test
 
 
 def run_full_study(spark: SparkSession, source_dir: str, run: Run | None = None, start_at: str = "ingest") -> DataFrame:
@@ -71,6 +89,7 @@ def run_full_study(spark: SparkSession, source_dir: str, run: Run | None = None,
     if start_at not in STAGES:
         raise WattmartError(f"start_at must be one of: {', '.join(STAGES)}")
     space, stages = Workspace(spark, source_dir, run), STAGES[STAGES.index(start_at) :]
+    space.save_manifest()
 
     def prepare(source: RawSource) -> None:
         if "ingest" in stages:
@@ -86,22 +105,14 @@ def run_full_study(spark: SparkSession, source_dir: str, run: Run | None = None,
         lambda: current_estimates(space).count(),
         space.read(layout.ANALYSIS_PANEL).count,
     )
-    return test.select(
-        F.lit(imputed).cast("bigint").alias("imputed_facilities"),
-        F.lit(panel_rows).cast("bigint").alias("panel_rows"),
-        "nobs",
-        "areas",
-        "months",
-        "beta",
-        "std_error",
-        "p_one_sided",
-        "reject_h0",
-    )
+    found = {name: value for name, value in test._asdict().items() if name in Conclusion._fields}
+    return record_frame(spark, [Conclusion(imputed_facilities=imputed, panel_rows=panel_rows, **found)])
 
 
 def refresh_and_refit(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Refresh the mart and refit the price model, reusing the current imputation run instead of training."""
     space = Workspace(spark, source_dir, run)
+    space.save_manifest()
     space.once("refresh", lambda: refresh_from_inputs(space))
     fit, coefficients = gate_and_fit(space)
     return coefficients.withColumn("nobs", F.lit(fit.effects.n_rows).cast("bigint"))

@@ -104,7 +104,7 @@ def fit_with_evidence(space: Workspace, panel: DataFrame) -> tuple[PanelFit, Dat
     return fit, space.report("coefficients", coefficients)
 
 
-def save_hypothesis_test(space: Workspace, fit: PanelFit) -> DataFrame:
+def save_hypothesis_test(space: Workspace, fit: PanelFit) -> HypothesisTest:
     """Test the exposure coefficient one-sidedly, and scale it to the step from low to high exposure."""
     if CLIPPED_EXPOSURE in fit.dropped:
         raise ModelError("the area and month effects absorb the exposure, so there is nothing to test")
@@ -133,7 +133,7 @@ def save_hypothesis_test(space: Workspace, fit: PanelFit) -> DataFrame:
         delta_price_high=beta.ci_95_high * step if is_tested else None,
     )
     space.note("hypothesis_test", {"hypothesis": HYPOTHESIS, **test._asdict()})
-    return record_frame(space.spark, [test])
+    return test
 
 
 def save_sensitivity(space: Workspace, fit: PanelFit) -> DataFrame:
@@ -173,7 +173,7 @@ def fit_price_regression(spark: SparkSession, source_dir: str, run: Run | None =
 def exposure_hypothesis_test(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Test whether more data-center load goes with higher prices, and by how much from low to high exposure."""
     space = Workspace(spark, source_dir, run)
-    return save_hypothesis_test(space, fit_frozen_panel(space))
+    return record_frame(spark, [save_hypothesis_test(space, fit_frozen_panel(space))])
 
 
 def covariance_sensitivity(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:

@@ -15,16 +15,17 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 import pyarrow as pa
 from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from wattmart import __version__
 from wattmart.functions.columns import clock_literal
 from wattmart.operators.checks import enforce
-from wattmart.plans.layout import SEEDS
+from wattmart.plans.layout import SEEDS, TABLES
 from wattmart.runtime import concurrently, shared_folder
 from wattmart.sources import files
 from wattmart.sources.inputs import input_path, read_as_landed, read_input
@@ -93,6 +94,10 @@ class Workspace:
         """Read a warehouse table's present rows."""
         return (self.revised_table(spec) if spec.reconcile else self.table(spec)).read()
 
+    def tables_named_in(self, query: str) -> dict[str, DataFrame]:
+        """Read the warehouse tables that a query names in braces."""
+        return {name: self.read(spec) for name, spec in TABLES.items() if f"{{{name}}}" in query}
+
     def together(self, *tasks: Callable[[], object]) -> list:
         """Run independent steps at once."""
         return concurrently(self.spark, *tasks)
@@ -115,6 +120,12 @@ class Workspace:
         log.info("%s: %s", name, content)
         self.save_text(name, ".json", json.dumps(content, indent=2, default=str))
 
+    def save_manifest(self) -> None:
+        """Record the settings and versions that it would take to repeat the run."""
+        folders = {"source_dir": self.source_dir, "output_dir": self.output_dir}
+        versions = {"wattmart_version": __version__, "spark_version": self.spark.version}
+        self.note("manifest", asdict(self.run) | folders | versions)
+
     def note_row(self, name: str, summary: DataFrame, **more: object) -> DataFrame:
         """Save a one-row summary, and any further facts, as a JSON file; returns the computed row."""
         table = summary.toArrow()

@@ -62,13 +62,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a stored, narrow lookup table and mark it for broadcast if it is small.
 
     This is for joins on a handful of codes, which a shuffle would crowd into as few tasks. A larger table is left
     to a shuffle, where adaptive execution splits the hot keys.
     """
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list:

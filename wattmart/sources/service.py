@@ -21,8 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LONGEST_WAIT_SECONDS = 30
 
+# Gets an address within a timeout, and gives the HTTP status and the body.
 Transport = Callable[[str, float], tuple[int, str]]
-"""Gets an address within a timeout, and gives the HTTP status and the body."""
 
 
 def http_get(address: str, timeout_seconds: float) -> tuple[int, str]:

@@ -7,8 +7,9 @@ write goes to a new folder, which joins the table only when an empty marker file
     stage/retail/published/00000001.replace.<id>
     stage/retail/published/00000002.append.<id>
 
-Readers see the newest replacement and the appends after it. Nothing is overwritten or deleted, so a frame
-that was read before a write stays valid. A table has one writer at a time.
+Readers see the newest replacement and the appends after it; a ``merge`` stands for all the appends before it.
+Nothing is overwritten or deleted, so a frame that was read before a write stays valid. A table has one writer at
+a time.
 """
 
 import uuid
@@ -28,10 +29,12 @@ from wattmart.sources import files
 # Is given the written rows before they are published, and keeps them out of the table by raising.
 type Hook = Callable[[DataFrame], object]
 
+# More amendments than this are merged into one. Once they hold this share of the table's rows, it is rewritten.
 MAX_AMENDMENTS = 16
+MAX_AMENDED_SHARE = 0.25
 
 # A longer list of values is not worth handing to the Parquet reader as a filter.
-_MAX_PUSHED_VALUES = 24
+_MAX_PUSHED_VALUES = 100
 
 
 @dataclass(frozen=True)
@@ -102,8 +105,8 @@ class Table:
             before_publishing(written)
         return Draft(write_id, written)
 
-    def publish(self, draft: Draft, mode: Literal["replace", "append"] = "replace") -> DataFrame:
-        """Make a draft the table's contents, or add it to them, and return its rows."""
+    def publish(self, draft: Draft, mode: Literal["replace", "append", "merge"] = "replace") -> DataFrame:
+        """Make a draft part of the table, and return its rows."""
         number = max((int(marker[0]) for marker in self._markers()), default=0) + 1
         files.write_new(self.spark, f"{self.path}/published/{number:08d}.{mode}.{draft.write_id}")
         return draft.rows
@@ -124,6 +127,8 @@ class Table:
         for _, mode, write_id in self._markers():
             if mode == "replace":
                 folders.clear()
+            elif mode == "merge":
+                del folders[1:]
             folders.append(self._folder(write_id))
         return folders
 
@@ -172,13 +177,20 @@ class RevisedTable(Table):
     def amend(
         self, rows: DataFrame, before_publishing: Hook | None = None, reconcile: Reconcile | None = None
     ) -> DataFrame:
-        """Have the effect of ``upsert`` by appending, and rewrite only once many amendments have piled up.
+        """Have the effect of ``upsert`` by appending, and rewrite the table only once much of it has been amended.
 
         Returns what was written, which has a row for every key of ``rows``.
         """
-        if not 0 < len(self._live_folders()) <= MAX_AMENDMENTS:
+        reconcile, folders = reconcile or self.spec.reconcile, self._live_folders()
+        if not folders:
             return self.upsert(rows, before_publishing, reconcile)
-        return self.append((reconcile or self.spec.reconcile)(rows, self.spec.key), before_publishing)
+        if len(folders) <= MAX_AMENDMENTS:
+            return self.append(reconcile(rows, self.spec.key), before_publishing)
+        base, amendments = self._stored(folders[:1]), self._stored(folders[1:])
+        if amendments.count() > MAX_AMENDED_SHARE * base.count():
+            return self.upsert(rows, before_publishing, reconcile)
+        merged = reconcile(union_all([rows, amendments]), self.spec.key)
+        return self.publish(self.draft(merged, before_publishing), "merge")
 
     def _within_clusters_of(self, matching: DataFrame, rows: DataFrame) -> DataFrame:
         """Add a filter that reaches the scan, if ``matching`` lies in few of the table's clusters."""

@@ -1,71 +1,64 @@
 """Watching the quality of the generation feed as it is fetched.
 
-A copy of a record may arrive at any distance from it, so every record number has to be remembered. Each is one
-bit of a 64-bit word. Setting a bit twice changes nothing, so copies fall away in the partial aggregate, before
-any shuffle, and consecutive record numbers take a 64th of the rows that a list of them would.
+A copy of a record may arrive at any distance from it, so every record number has to be remembered. Spark's streaming
+deduplication would send all copies of a record to one task. Here each batch drops its copies before the shuffle and
+is added to a narrow table, of which only the batch's own days are read back, since copies share their day.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions.numbers import lenient_number
+from wattmart.operators.dedupe import copies_count_once
 from wattmart.operators.merge import upsert
 from wattmart.plans.staging.feeds import OPERATIONS
 from wattmart.plans.workspace import Run, Workspace
+from wattmart.runtime import collected
+from wattmart.schema import declared
 from wattmart.sources.tables import TableSpec
 from wattmart.streaming.batches import Stream
 
-COUNTS = dict.fromkeys(("n_records", "invalid_records", "null_generation", "negative_generation"), "bigint")
-
-
-def united_bits(words: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each key the bits that are set in any of its rows."""
-    return words.groupBy(*keys).agg(*(F.bit_or(name).alias(name) for name in COUNTS))
-
-
-# Under the name of each count, the records that it covers.
-COUNTED_RECORDS = TableSpec(
-    "stage/counted_feed_records",
-    {"fetch_date": "date", "word_no": "bigint", **COUNTS},
-    key=("fetch_date", "word_no"),
-    reconcile=united_bits,
+SEEN_RECORDS = TableSpec(
+    "stage/seen_feed_records",
+    declared("fetch_date date, record_no bigint, is_valid boolean, generation_sign int"),
+    key=("fetch_date", "record_no"),
+    reconcile=copies_count_once,
     cluster_by="fetch_date",
 )
 DAILY_QUALITY = TableSpec(
     "stage/daily_feed_quality",
-    {"fetch_date": "date", **COUNTS, "null_generation_pct": "double"},
+    declared("""
+        fetch_date date, n_records bigint, invalid_records bigint,
+        null_generation bigint, negative_generation bigint, null_generation_pct double
+    """),
     key=("fetch_date",),
 )
 
 
-def record_bits(records: DataFrame) -> DataFrame:
-    """Give each record's word, with its bit set for the counts that cover it."""
-    marked = OPERATIONS.validated(records).withColumn("generation", lenient_number("generation"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("record_no", 64).cast("int"))
-    return marked.select(
-        F.to_date("fetched_at").alias("fetch_date"),
-        F.shiftright("record_no", 6).alias("word_no"),
-        bit.alias("n_records"),
-        F.when(~marked.is_valid, bit).otherwise(0).alias("invalid_records"),
-        F.when(marked.generation.isNull(), bit).otherwise(0).alias("null_generation"),
-        F.when(marked.generation < 0, bit).otherwise(0).alias("negative_generation"),
-    )
+def record_marks(records: DataFrame) -> DataFrame:
+    """Reduce each record to what is counted; ``generation_sign`` is null if it has no generation figure."""
+    sign = F.signum(lenient_number("generation")).cast("int")
+    marks = {"fetch_date": F.to_date("fetched_at"), "generation_sign": sign}
+    return OPERATIONS.validated(records).withColumns(marks).select(*SEEN_RECORDS.columns)
 
 
-def daily_quality(words: DataFrame) -> DataFrame:
-    """Count each day's distinct records, the invalid ones, and those without or with negative generation."""
-    days = words.groupBy("fetch_date").agg(*(F.sum(F.bit_count(name)).alias(name) for name in COUNTS))
+def daily_quality(marks: DataFrame) -> DataFrame:
+    """Count each day's records, the invalid ones, and those without or with negative generation."""
+    days = marks.groupBy("fetch_date").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(~marks.is_valid).alias("invalid_records"),
+        F.count_if(marks.generation_sign.isNull()).alias("null_generation"),
+        F.count_if(marks.generation_sign < 0).alias("negative_generation"),
+    )
     return days.withColumn("null_generation_pct", 100.0 * days.null_generation / days.n_records)
 
 
 def apply_records(space: Workspace, records: DataFrame) -> None:
     """Remember a batch of records, and count afresh only the days on which they were fetched."""
-    counted, daily = space.revised_table(COUNTED_RECORDS), space.table(DAILY_QUALITY)
-    days = counted.amend(record_bits(records)).select("fetch_date").distinct()
+    seen, daily = space.revised_table(SEEN_RECORDS), space.table(DAILY_QUALITY)
+    days = seen.amend(record_marks(records)).select("fetch_date").distinct()
     # One row per day, so its size follows the calendar.
-    recounted = daily_quality(counted.read(matching=F.broadcast(days)))
+    recounted = daily_quality(seen.read(matching=F.broadcast(collected(days))))
     daily.replace(upsert(daily.read(), recounted, DAILY_QUALITY.key))
 
 
