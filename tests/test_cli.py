@@ -19,7 +19,6 @@ def test_options_reach_the_job_and_the_result_is_written(spark, tiny_dir, tmp_pa
 
 
 def test_a_refusal_gives_exit_status_one(spark, odd_dir, tmp_path):
-    assert main(
-        ["model_input_gate", "--source-dir", odd_dir, "--output-dir", str(tmp_path), "--run-id", "r", "--strict"]
-    ) == 1
+    options = ["--source-dir", odd_dir, "--output-dir", str(tmp_path), "--run-id", "r", "--strict"]
+    assert main(["model_input_gate", *options]) == 1
     assert (tmp_path / "runs" / "r" / "model_input_checks.csv").exists()

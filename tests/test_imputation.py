@@ -12,9 +12,11 @@ import pytest
 from tests.support import expected_rows, tuples_of, write_tables
 from wattmart.errors import ModelError
 from wattmart.operators.boosting import cross_validate
+from wattmart.operators.encoding import MeanLabelEncoder
 from wattmart.plans.imputation import estimates, features, models, registry
 from wattmart.plans.layout import IMPUTATION_RESULTS, IMPUTATION_RUNS
 from wattmart.plans.workspace import Workspace
+from wattmart.runtime import local_frame
 from wattmart.sources.tables import Table
 
 
@@ -82,6 +84,15 @@ def test_no_model_sees_the_fold_that_it_scores(spark):
     assert tuples_of(scored) == [(n, n % 3, 7 - 2 ** (n % 3)) for n in range(9)]
 
 
+def test_a_rare_category_does_not_give_its_own_label_away(spark):
+    columns = "kind string, label double"
+    rows = [("common", 1.0)] * 30 + [("rare low", 0.0), ("rare high", 9.0)]
+    encoder = MeanLabelEncoder(local_frame(spark, rows, columns), [], ["kind"], "label")
+    encoded = encoder.encode(local_frame(spark, [*rows, ("unseen", None)], columns))
+    means = {row.kind: row.features[0] for row in encoded.collect()}
+    assert means["rare low"] == means["rare high"] == means["unseen"] > means["common"]
+
+
 @pytest.mark.parametrize("job", [models.boost_categorical_out_of_fold, models.boost_one_hot_out_of_fold])
 def test_held_out_predictions_find_the_planted_signal(spark, planted_dir, job):
     predictions = job(spark, planted_dir)

@@ -17,6 +17,7 @@ from wattmart.errors import FetchError, MissingColumnsError
 from wattmart.plans.ingest import extracts, live, raw, uploads
 from wattmart.plans.layout import RAW_RETAIL
 from wattmart.plans.workspace import Workspace
+from wattmart.sources import csv_files
 from wattmart.sources.service import Client, http_get
 
 # Made up for the tests.
@@ -34,7 +35,9 @@ def parsed_uploads(folder):
         yield upload["upload_id"], tidied, records
 
 
-def test_uploads_read_as_with_a_csv_library(spark, any_dir, run):
+@pytest.mark.parametrize("large_file_bytes", [csv_files.LARGE_FILE_BYTES, 300])
+def test_uploads_read_as_with_a_csv_library(spark, any_dir, run, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
     found = uploads.read_facility_uploads(spark, any_dir, run)
     expected, refused, sizes = [], {}, {}
     for upload_id, header, records in parsed_uploads(any_dir):

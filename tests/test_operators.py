@@ -46,9 +46,8 @@ def test_quantiles_are_exact_whatever_the_distribution(spark, subdivisions):
 
 def test_winsorize_interpolates_its_bounds_and_keeps_nulls(spark):
     rows = local_frame(spark, zip("abcdef", [1, 2, 3, 4, 100, None]), PAIRS)
-    assert tuples_of(winsorize(rows, "value", "clipped", 0.25), "key", "clipped") == list(
-        zip("abcdef", [2, 2, 3, 4, 4, None])
-    )
+    clipped = winsorize(rows, "value", "clipped", 0.25)
+    assert tuples_of(clipped, "key", "clipped") == list(zip("abcdef", [2, 2, 3, 4, 4, None]))
 
 
 def test_group_medians_with_a_hot_group_and_many_small_ones(spark):
@@ -147,9 +146,8 @@ def test_renaming_never_displaces_a_column_and_conforming_reports_drift(spark):
     target = {"rank_no": "int", "sectorname": "string", "units": "string", "absent": "double"}
     renamed = conform.rename_to_targets(rows, target, {"a_units": "units"})
     assert tuples_of(conform.conform(conform.without_empty_text(renamed), target)) == [(6, "y", None, None)]
-    assert conform.schema_drift(renamed, target) == {
-        "dropped_columns": ["sectorName_0", "e.g"], "null_filled_columns": ["absent"]
-    }
+    drift = conform.schema_drift(renamed, target)
+    assert drift == {"dropped_columns": ["sectorName_0", "e.g"], "null_filled_columns": ["absent"]}
     with pytest.raises(MissingColumnsError, match="absent"):
         conform.require_columns(renamed, target, "rows")
 
@@ -169,9 +167,7 @@ def test_checks_pass_on_their_bounds_and_enforcing_names_the_failures(spark):
         .union(checks.dangling_keys(rows, "t", "dangling", {"key": rows.where("key = 'b'")}))
         .union(checks.within_variation(rows, "t", "key", "value"))
     )
-    assert {
-        name: (observed, passed) for name, observed, passed in tuples_of(results, "check_name", "observed", "passed")
-    } == {
+    assert {row.check_name: (row.observed, row.passed) for row in results.collect()} == {
         "rows": (4, True),
         "nulls": (25, True),
         "negative": (1, False),

@@ -48,6 +48,15 @@ def test_strict_mode_refuses_writes_that_break_constraints(spark, odd_dir, run,
     assert not Workspace(spark, odd_dir, run).table(table).exists()
 
 
+@pytest.mark.parametrize("job", [stage_retail, refresh_analysis_panel])
+def test_a_feed_that_has_lost_a_column_does_not_blank_the_stored_figures(spark, tmp_path, run, job):
+    feed = Path(write_tables(tmp_path), "retail_feed.parquet")
+    pq.write_table(pq.read_table(feed).drop_columns("price"), feed)
+    with pytest.raises(MissingColumnsError, match="retail_feed lacks the required columns: price"):
+        job(spark, str(tmp_path), run)
+    assert not Workspace(spark, str(tmp_path), run).table(layout.STAGE_RETAIL).exists()
+
+
 def test_the_model_gate_names_failed_checks_and_absent_columns(spark, odd_dir, run):
     with pytest.raises(QualityError, match="bad_code"):
         model_input_gate(spark, odd_dir, replace(run, strict=True))

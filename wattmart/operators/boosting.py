@@ -1,12 +1,21 @@
-"""Gradient-boosted regression trees on MLlib, with early stopping and out-of-fold scoring."""
+"""Gradient-boosted regression trees on MLlib, with early stopping and out-of-fold scoring.
+
+Boosting starts from the mean label, and every tree adds ``learning_rate`` times its fit to the residuals. On a
+cluster each level of a tree is one pass over the rows, and a small learning rate needs many trees. But a small
+rate also means that the residuals hardly move from one tree to the next. So trees are grown in batches on the
+same residuals, each on its own sample of rows and features as in Friedman's stochastic boosting (2002), and
+MLlib's forest learner grows a whole batch in the passes of a single tree.
+
+``GBTRegressor`` would need those passes for every tree, and gives its first tree full weight whatever the rate.
+"""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +24,19 @@ from wattmart.operators.reshape import union_all
 from wattmart.operators.sampling import fold_of
 from wattmart.runtime import checkpointed, concurrently
 
+type TreeBatch = RandomForestRegressionModel
+
+# The learning rates of a batch's trees add up to this; more than 1 would overshoot the residuals.
+_BATCH_STEP = 0.8
+
 # One in this many training rows is held back to decide when to stop adding trees.
 _VALIDATION_PARTS = 5
 
+# Labels without noise would gain for ever, so boosting also ends once this share of the first error is left.
+_SOLVED_SHARE = 1e-6
+
 # Every task sends a histogram for each node of each tree, which fewer rows than this would not be worth.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 10_000
 
 
 class Scorer(Protocol):
@@ -43,18 +60,23 @@ class Design:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Trees together with the encoder that they were fitted on."""
+    """Trees together with the encoder and the mean label that they were fitted on."""
 
     encoder: Encoder
-    trees: GBTRegressionModel
+    mean_label: float
+    learning_rate: float
+    batches: Sequence[TreeBatch]
 
     @property
     def n_trees(self) -> int:
-        return self.trees.getNumTrees
+        return sum(batch.getNumTrees for batch in self.batches)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``score`` column."""
-        return self.trees.transform(self.encoder.encode(rows)).drop("features")
+        scored = self.encoder.encode(rows).withColumn("score", F.lit(self.mean_label))
+        for batch in self.batches:
+            scored = _add_trees(scored, batch, self.learning_rate)
+        return scored.drop("features")
 
 
 class _Untrained:
@@ -70,8 +92,8 @@ class _Untrained:
 class Booster:
     """Settings for squared-loss boosting.
 
-    Trees are added until one lowers the error on held-back training rows by less than ``min_gain`` of it, or
-    until there are ``max_trees``.
+    Batches are added until one lowers the squared error on held-back training rows by less than ``min_gain`` of it,
+    or until there are ``max_trees``. The model ends with the batch at which that error was lowest.
     """
 
     name: str
@@ -79,36 +101,69 @@ class Booster:
     depth: int
     max_trees: int
     learning_rate: float = 0.05
-    min_gain: float = 0.005
-    min_leaf_rows: int = 20
+    min_gain: float = 0.02
+    feature_share: float = 0.5
+    min_leaf_rows: int = 10
     bins: int = 64
 
+    @property
+    def batch_size(self) -> int:
+        """Give the number of trees that are grown on the same residuals."""
+        return max(round(_BATCH_STEP / self.learning_rate), 1)
+
     def fit(self, training: DataFrame, design: Design, seed: int, n_trees: int | None = None) -> Scorer:
         """Learn the encoding and the trees from ``training`` alone; given ``n_trees``, no row is held back."""
         marked = training.withColumn("_validates", fold_of(design.key, _VALIDATION_PARTS, seed + 1) == 0)
-        total, held_back = marked.agg(F.count("*"), F.count_if("_validates")).first()
+        total, held_back, mean_label = marked.agg(F.count("*"), F.count_if("_validates"), F.avg(design.label)).first()
         if not total:
             return _Untrained()
-        regressor = GBTRegressor(
-            labelCol=design.label,
-            predictionCol="score",
-            lossType="squared",
-            maxDepth=self.depth,
-            stepSize=self.learning_rate,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.bins,
-            seed=seed,
+        if n_trees is None and held_back in (0, total):
+            # Rows too few to fill both sides of the split get a single batch, as nothing could stop the boosting.
+            n_trees = min(self.batch_size, self.max_trees)
+
+        encoder = self.encoder(training, design.numeric, design.categorical, design.label)
+        examples = (
+            encoder.encode(marked)
+            .select("features", "_validates", F.col(design.label).alias("label"), F.lit(mean_label).alias("score"))
+            .coalesce(math.ceil(total / _MIN_ROWS_PER_TASK))
         )
-        if n_trees is None and 0 < held_back < total:
-            regressor.setParams(
-                maxIter=self.max_trees, validationIndicatorCol="_validates", validationTol=self.min_gain
-            )
+        if n_trees is None:
+            batches = self._until_no_gain(checkpointed(examples), seed)
         else:
-            # Rows too few to fill both sides of the split get a single tree, as nothing could stop the boosting.
-            regressor.setParams(maxIter=n_trees or 1)
-        encoder = self.encoder(training, design.numeric, design.categorical, design.label)
-        examples = checkpointed(encoder.encode(marked).select(design.label, "features", "_validates"))
-        return BoostedModel(encoder, regressor.fit(examples.coalesce(math.ceil(total / _MIN_ROWS_PER_TASK))))
+            all_rows = checkpointed(examples.withColumn("_validates", F.lit(False)))
+            batches = [batch for batch, _ in self._grow(all_rows, n_trees, seed)]
+        return BoostedModel(encoder, mean_label, self.learning_rate, batches)
+
+    def _until_no_gain(self, examples: DataFrame, seed: int) -> list[TreeBatch]:
+        batches, lowest = [], _validation_error(examples)
+        solved = _SOLVED_SHARE * lowest
+        for batch, scored in self._grow(examples, self.max_trees, seed):
+            error = _validation_error(scored)
+            if error < lowest:
+                batches.append(batch)
+            if not solved < error < (1 - self.min_gain) * lowest:
+                break
+            lowest = error
+        return batches
+
+    def _grow(self, examples: DataFrame, n_trees: int, seed: int) -> Iterator[tuple[TreeBatch, DataFrame]]:
+        """Give batch after batch, each with the examples as they are scored once it is added."""
+        for grown in range(0, n_trees, self.batch_size):
+            learner = RandomForestRegressor(
+                labelCol="residual",
+                predictionCol="_mean_tree",
+                numTrees=min(self.batch_size, n_trees - grown),
+                maxDepth=self.depth,
+                featureSubsetStrategy=str(float(self.feature_share)),
+                minInstancesPerNode=self.min_leaf_rows,
+                maxBins=self.bins,
+                seed=seed + grown,
+            )
+            # Without their metadata, indicators are split like numbers, which also works on a single row.
+            rows = examples.where("NOT _validates").withMetadata("features", {})
+            batch = learner.fit(rows.withColumn("residual", rows.label - rows.score))
+            examples = checkpointed(_add_trees(examples, batch, self.learning_rate))
+            yield batch, examples
 
 
 def cross_validate(rows: DataFrame, folds: int, fit: Callable[[DataFrame], Scorer]) -> tuple[DataFrame, list[Scorer]]:
@@ -116,7 +171,17 @@ def cross_validate(rows: DataFrame, folds: int, fit: Callable[[DataFrame], Score
 
     def leave_out(fold: int) -> tuple[DataFrame, Scorer]:
         model = fit(rows.where(rows.fold != fold))
-        return model.score(rows.where(rows.fold == fold)), model
+        # Stored fold by fold, so that later tasks need not carry the trees of all folds.
+        return checkpointed(model.score(rows.where(rows.fold == fold))), model
 
     scored, models = zip(*concurrently(rows.sparkSession, *(partial(leave_out, fold) for fold in range(folds))))
     return union_all(scored), list(models)
+
+
+def _add_trees(scored: DataFrame, batch: TreeBatch, learning_rate: float) -> DataFrame:
+    step = learning_rate * batch.getNumTrees * F.col("_mean_tree")
+    return batch.transform(scored).withColumn("score", F.col("score") + step).drop("_mean_tree")
+
+
+def _validation_error(scored: DataFrame) -> float:
+    return scored.where("_validates").agg(F.avg((scored.label - scored.score) ** 2)).first()[0]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.errors import ModelError
+from wattmart.operators.profiling import value_counts
 from wattmart.operators.quantiles import summarize
 from wattmart.runtime import concurrently, local_frame
 
@@ -20,6 +21,9 @@ _MISSING = -1e30
 # How many rows at the overall mean are added to a category before its mean label is taken.
 _PRIOR_ROWS = 20.0
 
+# The mean label of a category with fewer rows than this would tell the trees those rows' own labels.
+_MIN_CATEGORY_ROWS = 10
+
 
 class Encoder(Protocol):
     """Learns from training rows when it is made, and can then encode any rows."""
@@ -78,13 +82,13 @@ class IndicatorEncoder:
 class MeanLabelEncoder:
     """Numbers as they are, then each category as its smoothed mean training label, without any indicators.
 
-    A missing number sorts below all others, and an unseen category gets the overall mean.
+    A missing number sorts below all others. The rare and the unseen categories of a column count as one.
     """
 
     def __init__(self, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str) -> None:
         self._numeric = list(numeric)
         self._means = _prefixed("_mean_", categorical)
-        self._indexer = _index_categories(training, categorical)
+        self._indexer = _index_categories(_common_categories(training, categorical), categorical)
         self._targets = TargetEncoder(
             inputCols=_prefixed("_index_", categorical),
             outputCols=self._means,
@@ -105,6 +109,12 @@ def _prefixed(prefix: str, names: Iterable[str]) -> list[str]:
     return [prefix + name for name in names]
 
 
+def _common_categories(training: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """Give one row per category that is not rare, with the category in its own column."""
+    common = value_counts(training, categorical).where(F.col("n_rows") >= _MIN_CATEGORY_ROWS)
+    return common.select(*(F.when(common.column_name == name, common.value).alias(name) for name in categorical))
+
+
 def _index_categories(training: DataFrame, categorical: Sequence[str]) -> StringIndexerModel:
     sizes = training.agg(*map(F.approx_count_distinct, categorical)).first()
     if free_text := [name for name, size in zip(categorical, sizes) if size > MAX_CATEGORIES]:

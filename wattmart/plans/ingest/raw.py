@@ -45,6 +45,11 @@ class RawSource:
         """Give the raw table's columns without its lineage."""
         return {name: kind for name, kind in self.table.columns.items() if name not in layout.LINEAGE}
 
+    def read(self, space: Workspace) -> DataFrame:
+        """Read the landed source, and fail if it lacks a required column, which would otherwise pass for nulls."""
+        require_columns(space.landed(self.name), self.required, self.name)
+        return space.input(self.name)
+
     def renamed(self, rows: DataFrame) -> DataFrame:
         """Give the source's columns their raw names, and fail if a required one is absent.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattmart.operators.checks import dangling_keys, enforce
 from wattmart.operators.merge import resolve_keys, upsert
+from wattmart.plans.ingest.raw import FACILITIES
 from wattmart.plans.layout import DIM_AREA, EXPOSURE_MEASURES, FACT_EXPOSURE, FACT_FUEL, FACT_RETAIL
 from wattmart.plans.mart.dimensions import FUEL_NAMES, load_areas, load_fuels, load_months, load_sectors
 from wattmart.plans.staging.controls import upsert_landed_controls
@@ -70,7 +71,7 @@ def load_exposure_fact(spark: SparkSession, source_dir: str, run: Run | None = N
     """Rebuild the exposure per area, add unseen areas to their dimension and load the exposure fact."""
     space = Workspace(spark, source_dir, run)
     before = space.read(DIM_AREA).select("area_sk", F.lit(True).alias("was_stored"))
-    exposure = replace_exposure(space, merged_facilities(space, space.input("facility_rows")))
+    exposure = replace_exposure(space, merged_facilities(space, FACILITIES.read(space)))
     dimensions = {"area_sk": load_areas(space, exposure)}
     load_exposure(space, exposure, dimensions)
     facts = _with_natural_keys(space, FACT_EXPOSURE, dimensions).join(before, "area_sk", "left")

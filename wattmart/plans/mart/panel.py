@@ -2,12 +2,14 @@
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions.columns import clock_literal, named
 from wattmart.functions.months import period_text
+from wattmart.plans.ingest.raw import SOURCES
 from wattmart.plans.layout import ANALYSIS_PANEL, CELL, LAYERS, STAGE_EXPOSURE, STAGE_RETAIL
 from wattmart.plans.mart import facts
 from wattmart.plans.mart.dimensions import cells_of, load_areas, load_fuels, load_months, load_sectors
@@ -75,7 +77,7 @@ def refresh_mart(space: Workspace, facility_lines: DataFrame, retail_feed: DataF
 
 def refresh_from_inputs(space: Workspace) -> DataFrame:
     """Refresh the mart from the three landed sources."""
-    return refresh_mart(space, space.input("facility_rows"), space.input("retail_feed"), space.input("ops_feed"))
+    return refresh_mart(space, *_landed_sources(space))
 
 
 def apply_delivery(space: Workspace, retail_feed: DataFrame, ops_feed: DataFrame, name: str = "delivery") -> DataFrame:
@@ -115,10 +117,10 @@ def incremental_panel_refresh(
     If the warehouse has no mart yet, one is first built from the records fetched before.
     """
     space = Workspace(spark, source_dir, run)
-    feeds = [space.input("retail_feed"), space.input("ops_feed")]
+    facility_lines, *feeds = _landed_sources(space)
     is_late = F.col("fetched_at") >= clock_literal(since)
     if not space.table(ANALYSIS_PANEL).exists():
-        refresh_mart(space, space.input("facility_rows"), *(feed.where(~is_late) for feed in feeds))
+        refresh_mart(space, facility_lines, *(feed.where(~is_late) for feed in feeds))
     # Within arrays, null equals null and NaN equals NaN.
     figures = F.array(*_RESIDENTIAL)
     before = space.read(ANALYSIS_PANEL).select(*CELL, figures.alias("before"))
@@ -127,6 +129,10 @@ def incremental_panel_refresh(
     return after.join(before, list(CELL), "left").select(*ANALYSIS_PANEL.columns, change_kind.alias("change_kind"))
 
 
+def _landed_sources(space: Workspace) -> list[DataFrame]:
+    return space.together(*(partial(source.read, space) for source in SOURCES))
+
+
 def _areas_and_months(space: Workspace, *tables: DataFrame) -> dict[str, DataFrame]:
     cells = cells_of(*tables)
     areas, months = space.together(lambda: load_areas(space, cells), lambda: load_months(space, cells))

@@ -86,7 +86,7 @@ def replace_controls(space: Workspace, staged: DataFrame, kept: DataFrame | None
 
 def upsert_landed_controls(space: Workspace) -> DataFrame:
     """Upsert the controls of the cells that the landed feed covers, without staging its other sectors."""
-    kept = _controls_outside(space, _cells_in(space.input("ops_feed")))
+    kept = _controls_outside(space, _cells_in(OPERATIONS.source.read(space)))
     return replace_controls(space, OPERATIONS.preview(space), kept)
 
 

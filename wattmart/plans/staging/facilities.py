@@ -7,6 +7,7 @@ from wattmart.functions.columns import sum_or_zero
 from wattmart.operators.merge import keep_known, new, old, upsert
 from wattmart.operators.numbering import top_k
 from wattmart.plans.imputation.registry import current_estimates
+from wattmart.plans.ingest.raw import FACILITIES
 from wattmart.plans.layout import IMPUTATION_RESULTS, STAGE_EXPOSURE, STAGE_FACILITIES
 from wattmart.plans.staging.constraints import facility_constraints
 from wattmart.plans.staging.operating import operating_facilities
@@ -68,13 +69,13 @@ def replace_exposure(space: Workspace, sites: DataFrame) -> DataFrame:
 def stage_operating_facilities(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Merge the operating facilities into the stored table, so that reported MW always beats an estimate."""
     space = Workspace(spark, source_dir, run)
-    return stage_facilities(space, space.input("facility_rows")).drop("imputation_notes", "updated_at")
+    return stage_facilities(space, FACILITIES.read(space)).drop("imputation_notes", "updated_at")
 
 
 def rebuild_area_exposure(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Rebuild the table of data-center count, MW and floor area per service area."""
     space = Workspace(spark, source_dir, run)
-    return replace_exposure(space, merged_facilities(space, space.input("facility_rows")))
+    return replace_exposure(space, merged_facilities(space, FACILITIES.read(space)))
 
 
 def top_states_by_mw(spark: SparkSession, source_dir: str, run: Run | None = None, states: int = 10) -> DataFrame:

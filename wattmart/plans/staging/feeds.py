@@ -118,7 +118,7 @@ OPERATIONS = StagedFeed(
 
 def stage_landed(space: Workspace, feed: StagedFeed) -> DataFrame:
     """Merge a feed's whole input table into its stage table, and return the table's rows."""
-    return feed.merge(space, space.input(feed.source.name))
+    return feed.merge(space, feed.source.read(space))
 
 
 def stage_retail(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:

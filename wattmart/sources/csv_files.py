@@ -12,6 +12,9 @@ from wattmart.schema import Columns, ddl
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# The records of a file with more bytes than this are spread over all tasks before they are cut into cells.
+LARGE_FILE_BYTES = 1_000_000
+
 # All quantifiers are possessive, so that long cells need neither backtracking nor stack. A quote that is
 # never closed, or that does not open its cell, is read as an ordinary character.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -52,14 +55,13 @@ def file_records(opened: DataFrame, file_key: str, columns: Columns) -> DataFram
     Each file is read by its own header. Empty and absent cells are null and surplus cells are ignored.
     """
     places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
-    lines = F.regexp_extract_all("content", F.lit(_LINE), 1)
     wanted = F.transform("places", lambda place: empty_to_null(F.get("cells", place)))
     record = F.struct(*(F.get("wanted", index) for index in range(len(columns)))).cast(f"struct<{ddl(columns)}>")
+    accepted = opened.where(F.size("missing_columns") == 0).withColumn("places", places)
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    small, large = (_record_lines(accepted.where(size), file_key, "places") for size in (~is_large, is_large))
     return (
-        opened.where(F.size("missing_columns") == 0)
-        .withColumn("places", places)
-        .select(file_key, "places", F.posexplode(lines).alias("record_pos", "line"))
-        .where("record_pos > 0")
+        small.union(large.repartition(file_key, "record_pos"))
         .withColumn("cells", evaluated_once(_cells("line")))
         .withColumn("wanted", wanted)
         .withColumn("record", record)
@@ -72,6 +74,11 @@ def record_count(content: ColumnOrName) -> Column:
     return F.greatest(F.regexp_count(content, F.lit(_LINE)) - 1, F.lit(0)).cast("bigint")
 
 
+def _record_lines(opened: DataFrame, *kept: str) -> DataFrame:
+    lines = F.regexp_extract_all("content", F.lit(_LINE), 1)
+    return opened.select(*kept, F.posexplode(lines).alias("record_pos", "line")).where("record_pos > 0")
+
+
 def _cells(line: ColumnOrName) -> Column:
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
     return F.transform(written, _unquoted)

@@ -139,7 +139,7 @@ class Table:
         if self._seed:
             return self._in_table_order(add_missing_columns(self._seed(), self.spec.columns))
         # The limit lets Catalyst see that there are no rows, and remove the joins and unions that would use them.
-        return self.spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
+        return self.spark.createDataFrame([], schema).limit(0)
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
         kinds = dict(rows.dtypes)

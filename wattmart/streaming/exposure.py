@@ -8,6 +8,7 @@ from wattmart.plans.ingest.raw import FACILITIES
 from wattmart.plans.staging.facilities import area_exposure
 from wattmart.plans.staging.operating import is_stageable, trimmed_lines
 from wattmart.plans.workspace import Run, Workspace
+from wattmart.runtime import checkpointed
 from wattmart.schema import declared
 from wattmart.sources.tables import TableSpec
 from wattmart.streaming.batches import Stream
@@ -36,7 +37,9 @@ def apply_lines(space: Workspace, lines: DataFrame) -> None:
 
     def total_afresh(incoming: DataFrame) -> None:
         known = sites.revisions().union(incoming)
-        areas = known.join(incoming, "facility_id", "left_semi").select("area_id").dropna().distinct()
+        touched = known.join(incoming, "facility_id", "left_semi").select("area_id").dropna().distinct()
+        # Were the areas still an aggregate, adaptive execution could not split a hot one in the joins below.
+        areas = checkpointed(touched)
         residents = known.join(areas, "area_id", "left_semi").select("facility_id")
         present = CONTRIBUTIONS.one_per_key(known.join(residents, "facility_id", "left_semi"))
         totals = area_exposure(present, "mw_high").join(areas, "area_id", "left_semi")
