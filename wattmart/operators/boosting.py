@@ -32,9 +32,6 @@ _BATCH_STEP = 0.8
 # One in this many training rows is held back to decide when to stop adding trees.
 _VALIDATION_PARTS = 5
 
-# Labels without noise would gain for ever, so boosting also ends once this share of the first error is left.
-_SOLVED_SHARE = 1e-6
-
 # Every task sends a histogram for each node of each tree, which fewer rows than this would not be worth.
 _MIN_ROWS_PER_TASK = 10_000
 
@@ -92,8 +89,8 @@ class _Untrained:
 class Booster:
     """Settings for squared-loss boosting.
 
-    Batches are added until one lowers the squared error on held-back training rows by less than ``min_gain`` of it,
-    or until there are ``max_trees``. The model ends with the batch at which that error was lowest.
+    Batches are added until one explains no more than ``min_gain`` of the label's variance among held-back training
+    rows, or until there are ``max_trees``. The model ends with the batch at which the error on those rows was lowest.
     """
 
     name: str
@@ -101,7 +98,7 @@ class Booster:
     depth: int
     max_trees: int
     learning_rate: float = 0.05
-    min_gain: float = 0.02
+    min_gain: float = 0.01
     feature_share: float = 0.5
     min_leaf_rows: int = 10
     bins: int = 64
@@ -136,12 +133,13 @@ class Booster:
 
     def _until_no_gain(self, examples: DataFrame, seed: int) -> list[TreeBatch]:
         batches, lowest = [], _validation_error(examples)
-        solved = _SOLVED_SHARE * lowest
+        # Against the error that is left, learning near-duplicate rows by heart would pass for progress for ever.
+        least_gain = self.min_gain * lowest
         for batch, scored in self._grow(examples, self.max_trees, seed):
             error = _validation_error(scored)
             if error < lowest:
                 batches.append(batch)
-            if not solved < error < (1 - self.min_gain) * lowest:
+            if lowest - error <= least_gain:
                 break
             lowest = error
         return batches

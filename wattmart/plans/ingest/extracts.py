@@ -72,19 +72,17 @@ def records_as_feed(records: DataFrame, source: RawSource, page_size: int) -> Da
     Names are matched once per layout of fields instead of once per record. Records are numbered in the order in
     which they were received.
     """
-    targets = F.transform(F.transform("layout", normalize_field.of_column), lambda name: _target(source, name))
     records = records.withColumn("layout", F.map_keys("fields"))
-    layouts = checkpointed(records.select("layout").distinct().withColumn("targets", targets))
+    layouts = checkpointed(_with_places(records.select("layout").distinct(), source))
     (fed,) = layouts.select(F.explode("targets").alias("target")).agg(F.collect_set("target")).first()
-
-    def value_of(name: str) -> Column:
-        respelled = F.get(F.map_values("fields"), F.array_position("targets", name).cast("int") - 1)
-        return F.coalesce(records["fields"][name], respelled).alias(name)
-
-    return records.join(broadcast_if_small(layouts, _MAX_BROADCAST_LAYOUTS), "layout", "left").select(
-        (records.response_id * page_size + records.record_pos).alias("record_no"),
-        *(value_of(name) for name in source.columns if name in fed or name in source.required),
+    values = (
+        F.get(F.map_values("fields"), F.get("places", index)).alias(name)
+        for index, name in enumerate(source.columns)
+        if name in fed or name in source.required
     )
+    record_no = records.response_id * page_size + records.record_pos
+    placed = records.join(broadcast_if_small(layouts, _MAX_BROADCAST_LAYOUTS), "layout", "left")
+    return placed.select(record_no.alias("record_no"), *values)
 
 
 def load_extracted_retail(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -144,6 +142,18 @@ def _with_fields(records: DataFrame, *fields: str) -> DataFrame:
     return records.select("pull_id", "page_offset", "record_pos", *values)
 
 
+def _with_places(layouts: DataFrame, source: RawSource) -> DataFrame:
+    """Add the ``targets`` of each layout's fields, and the ``places`` in it of the source's columns, -1 if absent."""
+
+    def place_of(name: Column) -> Column:
+        exact = F.array_position("layout", name)
+        return F.when(exact > 0, exact).otherwise(F.array_position("targets", name)).cast("int") - 1
+
+    targets = F.transform(F.transform("layout", normalize_field.of_column), lambda name: _target(source, name))
+    places = F.transform(F.lit(list(source.columns)), place_of)
+    return layouts.withColumn("targets", targets).withColumn("places", places)
+
+
 def _target(source: RawSource, normalized: ColumnOrName) -> Column:
     """Give the raw column that a normalized field name feeds."""
     return target_of(normalized, [name for name in source.columns if name != "record_no"], source.aliases)
