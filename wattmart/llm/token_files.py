@@ -29,8 +29,8 @@ from wattmart.runtime import checkpointed
 _MAGIC = b"S8B1"
 # Magic, bytes of an escaped id, range, ids before the file in its range, and the number of documents, block offsets,
 # words and escaped ids.
-_HEADER = struct.Struct("<4sI6q")
-_FOOTER = struct.Struct("<Ic")
+_HEADER = "<4sI6q"
+_FOOTER = "<Ic"
 
 
 class Shard(NamedTuple):
@@ -45,19 +45,19 @@ class Shard(NamedTuple):
     def to_bytes(self) -> bytes:
         """Give the file's content."""
         sizes = len(self.doc_ids), len(self.packed.word_offsets), len(self.packed.words), len(self.packed.escaped)
-        header = _HEADER.pack(_MAGIC, self.packed.escaped.itemsize, self.id_range, self.offset, *sizes)
+        header = struct.pack(_HEADER, _MAGIC, self.packed.escaped.itemsize, self.id_range, self.offset, *sizes)
         body = b"".join([header, self.doc_ids, self.lengths, *self.packed])
-        return body + _FOOTER.pack(zlib.crc32(body), b"\n")
+        return body + struct.pack(_FOOTER, zlib.crc32(body), b"\n")
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "Shard":
         """Read a file's content, without decoding its ids; a damaged file is refused."""
-        body = memoryview(content)[: -_FOOTER.size]
-        if not content.startswith(_MAGIC) or not content.endswith(_FOOTER.pack(zlib.crc32(body), b"\n")):
+        body = memoryview(content)[: -struct.calcsize(_FOOTER)]
+        if not content.startswith(_MAGIC) or not content.endswith(struct.pack(_FOOTER, zlib.crc32(body), b"\n")):
             raise ValueError("this is not an intact token file")
-        _, escape_bytes, id_range, offset, documents, blocks, words, escapes = _HEADER.unpack_from(body)
+        _, escape_bytes, id_range, offset, documents, blocks, words, escapes = struct.unpack_from(_HEADER, body)
         kinds = ["<i8", "<i8", "<i8", "<i8", "<u8", f"<u{escape_bytes}"]
-        arrays, place = [], _HEADER.size
+        arrays, place = [], struct.calcsize(_HEADER)
         for kind, count in zip(kinds, [documents, documents, blocks, blocks, words, escapes], strict=True):
             arrays.append(np.frombuffer(body, kind, count, place))
             place += arrays[-1].nbytes
@@ -70,7 +70,9 @@ class Shard(NamedTuple):
         return ids[start % BLOCK_IDS :][:length]
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = 4 << 20) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = 4 << 20
+) -> None:
     """Encode all whole texts, each followed by ``end_id``, and write them in order of ``doc_id`` to a new folder.
 
     A file holds the documents of about ``shard_bytes`` of text. The files go through Spark's own commit, so a lost or
