@@ -78,7 +78,8 @@ def _densest_selectors(codes: np.ndarray) -> np.ndarray:
     """Give each position the selector that packs most codes from it without leaving its block."""
     blocks = -(-len(codes) // BLOCK_IDS)
     bits = np.full(blocks * BLOCK_IDS, 255, np.uint8)
-    bits[: len(codes)] = np.frexp(codes)[1]
+    # The exponent of a code as a float is its number of bits; rounding can only make that one too many.
+    bits[: len(codes)] = np.maximum(codes.astype(np.float32).view(np.int32) >> 23, 126) - 126
     # A margin of impossibly wide codes after each block keeps words from reaching into the next.
     widest = np.pad(bits.reshape(blocks, BLOCK_IDS), ((0, 0), (0, COUNTS[0])), constant_values=255)
     best = np.full((blocks, BLOCK_IDS), 15, np.uint8)

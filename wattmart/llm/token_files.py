@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.functions.columns import sum_or_zero
 from wattmart.llm.arrays import offsets_of
 from wattmart.llm.distributed import running_total
 from wattmart.llm.documents import ids_and_texts
@@ -26,6 +27,9 @@ from wattmart.llm.texts import binary_array, text_slices
 from wattmart.llm.tokenizing import TextEncoder
 from wattmart.runtime import checkpointed
 
+# A task remembers the ids of the words that it has met, which pays the more text it gets.
+_RANGE_BYTES = 128 << 20
+
 _MAGIC = b"S8B1"
 # Magic, bytes of an escaped id, range, ids before the file in its range, and the number of documents, block offsets,
 # words and escaped ids.
@@ -93,7 +97,10 @@ def write_token_files(
             # The text writer passes bytes through as they are, and adds the closing line feed.
             yield pa.record_batch({"content": [shard.to_bytes()[:-1]]})
 
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    docs = ids_and_texts(docs)
+    corpus_bytes = docs.agg(sum_or_zero(F.octet_length("text"))).first()[0]
+    ranges = max(corpus_bytes // _RANGE_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
+    ordered = docs.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id", "text")
     files = ordered.mapInArrow(shards, "content binary").select(F.col("content").cast("string"))
     files.write.options(maxRecordsPerFile=1, compression="none", lineSep="\n").text(f"{folder}/shards")
     _index_of(docs.sparkSession, folder).write.parquet(f"{folder}/index")

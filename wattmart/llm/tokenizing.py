@@ -1,19 +1,21 @@
 """Encoding texts with a ``tokenizers`` vocabulary, each distinct word only once where that gives the same ids."""
 
 import os
-import re
-from array import array
+import string
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
-from wattmart.llm.texts import bytes_of, split_words
+from wattmart.llm.arrays import offsets_of
+from wattmart.llm.texts import binary_array, bytes_of, split_words
 
-_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 150
-_LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)")
-_PROBE = " It's  the\tRivers, the RIVERS.\r\nDon't stop!? Straße; été: 12.5% (of 3,000) naïve é 水 x "
+_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PROBE = f" It's  the\tRivers, the RIVERS.\r\nDon't {_LETTERS.upper()}!? {_LETTERS}'); 12.5% (of 3,000) é 水 x "
+_REMEMBERED_BYTES = 32 << 20
+_WORDS_PER_CALL = 200
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -24,55 +26,74 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A tokenizer that ignores case and white space, and splits words from punctuation, encodes a word alike wherever it
-    stands. If a probe text shows that, the ids of words are remembered; any other tokenizer gets whole texts.
+    A tokenizer that marks the ends of words, ignores case and white space, and splits letters from punctuation encodes
+    a word alike wherever it stands. If a probe text shows that, the ids of words are remembered; any other tokenizer
+    gets whole texts.
     """
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._ids = _WordIds(tokenizer)
-        additions = tokenizer.get_added_tokens_decoder().values()
-        bracketed = all(re.fullmatch(r"[<\[]\S*", token.content) for token in additions)
-        by_word = b"".join(self._ids[word] for word in split_words(pa.array([_PROBE])).values.to_pylist())
-        self.by_word = bracketed and by_word == self._ids.of_text(_PROBE)
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        additions = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = bool(suffix and tokenizer.pre_tokenizer) and all(map(_is_bracketed, additions))
+        if self.by_word:
+            # Plain lower-case words need no normalising and splitting, which take half of the tokenizer's time.
+            self._model_only = Tokenizer(tokenizer.model)
+            self._model_only.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            self._spelling = {ord(one): tokenizer.pre_tokenizer.pre_tokenize_str(one)[0][0] for one in _LETTERS}
+            self._final_ids = np.array([n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)])
+            probe = pa.array([_PROBE])
+            self.by_word = self.encode(probe)[0].tobytes() == self._of_texts(probe)[0].as_py()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of texts, end to end, and the bounds of each text among them."""
         if not self.by_word:
-            data, offsets = bytes_of(pa.array(map(self._ids.of_text, texts.to_pylist()), pa.binary()))
+            data, offsets = bytes_of(self._of_texts(texts))
             return data.view(np.uint32), offsets // 4
         words = split_words(texts)
         distinct = words.values.dictionary_encode()
-        encoded = pa.array(list(map(self._ids.__getitem__, distinct.dictionary.to_numpy(False))), pa.binary())
-        data, offsets = bytes_of(encoded.take(distinct.indices))
+        data, offsets = bytes_of(self._of_words(distinct.dictionary.cast(pa.string())).take(distinct.indices))
         return data.view(np.uint32), offsets[words.offsets] // 4
 
-
-class _WordIds(dict):
-    """The ids of words as bytes, computed on first use; it starts afresh when it has grown too large."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._encode, self._split, self._bytes = tokenizer.encode, tokenizer.model.tokenize, 0
-
-    def of_text(self, text: str) -> bytes:
-        """Put a text through the whole tokenizer."""
-        return array("I", self._encode(text, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            # Lower-case letters pass normalisation and splitting unchanged, and those take most of the time.
-            lowered = word.lower()
-            ids = array("I", [token.id for token in self._split(word)]).tobytes() if word == lowered else self[lowered]
-        elif parts := _LETTERS_AND_MARKS.fullmatch(word):
-            ids = self[parts[1]] + self[parts[2]]
-        else:
-            ids = self.of_text(word)
-        self._bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
-        if self._bytes > _REMEMBERED_BYTES:
-            self.clear()
-            self._bytes = 0
-        self[word] = ids
-        return ids
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """Encode words; of one that is letters and then punctuation, the two parts are looked up on their own."""
+        letters = _LETTERS + _LETTERS.upper()
+        tails = pc.utf8_ltrim(words, letters)
+        splits = pc.equal(pc.ascii_ltrim(tails, string.punctuation), "")
+        stems = pc.if_else(splits, pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), words)
+        ids = self._remembered(pa.concat_arrays([stems, pc.if_else(splits, tails, "")]))
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _remembered(self, pieces: pa.Array) -> pa.Array:
+        """Give the ids of pieces, encoding the new ones; once memory is full, the earliest and so commonest stay."""
+        distinct = pieces.dictionary_encode()
+        found = pc.index_in(self._known, distinct.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(distinct.dictionary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(distinct.dictionary.take(new), f"^[{_LETTERS}]+$").to_numpy(False)
+        plain, other = (distinct.dictionary.take(part) for part in (new[is_plain], new[~is_plain]))
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._of_plain_words(plain), self._of_texts(other)])
+        if self._known.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, plain, other]), ids
+        return ids.take(places[distinct.indices.to_numpy()])
+
+    def _of_plain_words(self, words: pa.Array) -> pa.Array:
+        lines = (" ".join(some).translate(self._spelling) for some in batched(words.to_numpy(False), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(self._model_only.encode(line).ids for line in lines), np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self._final_ids)) + 1
+        return binary_array(ids.view(np.uint8), 4 * np.append(0, ends))
+
+    def _of_texts(self, texts: pa.Array) -> pa.Array:
+        lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        ids = np.fromiter(chain.from_iterable(lists), np.uint32)
+        return binary_array(ids.view(np.uint8), 4 * offsets_of(np.fromiter(map(len, lists), np.int64)))
+
+
+def _is_bracketed(token: str) -> bool:
+    """Tell whether an added token is like ``<|end|>``, which no cut between words or before punctuation can split."""
+    return token[0] in "<[" and len(token.split()) == 1 and any(map(str.isalpha, token))
