@@ -7,7 +7,6 @@ import pytest
 import xxhash
 
 from tests.llm.corpora import frame, odd_rows, prose, texts_by_id, words_of
-from wattmart.llm.distributed import join_lookup
 from wattmart.llm.mixing import cyclic_weights, mix_sources, named_weights
 from wattmart.llm.queries import production_mix
 
@@ -58,10 +57,3 @@ def test_odd_documents_and_a_budget_beyond_the_supply(spark):
 
 def test_no_documents(spark):
     assert mix_sources(frame(spark, []), cyclic_weights([1]), 1.5, 2).usage().collect() == []
-
-
-def test_rows_of_a_hot_key_are_joined_where_they_lie(spark):
-    rows = spark.range(100).selectExpr("id", "greatest(id, 60) AS key")
-    joined = join_lookup(rows, spark.range(90).selectExpr("id AS key", "-id AS value"), "key", hot_rows=10)
-    expected = [(number, -max(number, 60) if number < 90 else None) for number in range(100)]
-    assert sorted((row.id, row.value) for row in joined.collect()) == expected

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.llm.distributed import join_lookup
+from wattmart.operators.joins import join_sparing_hot_keys
 from wattmart.runtime import checkpointed
 
 LINK_SCHEMA = "node long, parent long"
@@ -51,8 +51,8 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
         if _all_stars(links):
             return links.distinct()
         above = links.groupBy("node").agg(F.min("parent").alias("above")).withColumnRenamed("node", "parent")
-        skipped = join_lookup(links, above, "parent").select("node", F.coalesce("above", "parent").alias("parent"))
-        links = checkpointed(skipped)
+        skipped = join_sparing_hot_keys(links, above, "parent")
+        links = checkpointed(skipped.select("node", F.coalesce("above", "parent").alias("parent")))
 
 
 def _united(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Sums, running totals and joins that stay spread over the cluster whatever the keys are."""
+"""Sums, running totals and checkpoints that stay spread over the cluster."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -10,10 +10,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wattmart.runtime import checkpointed
 
-# A key is hot above this many rows. Any key beyond the most frequent ones holds under a thousandth of all rows.
-HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
-
 _MERGING_TASKS = 8
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -63,20 +59,6 @@ def running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str)
     return local.withColumn(name, F.col(name) + F.get(F.lit(shifts), "_range")).drop("_range")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Left-join a table with one row per key; ``key`` is never null, and both sides should be cheap to compute.
-
-    The rows of hot keys are not shuffled: their entries, ``MAX_HOT_KEYS`` at most, are broadcast instead.
-    """
-    frequent = rows.groupBy(key).count().where(F.col("count") > hot_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    hot_keys = [row[key] for row in frequent.collect()]
-    if not hot_keys:
-        return rows.join(lookup, key, "left")
-    hot = F.col(key).isin(hot_keys)
-    in_place = rows.where(hot).join(F.broadcast(lookup.where(hot)), key, "left")
-    return rows.where(~hot).join(lookup, key, "left").unionByName(in_place)
-
-
 def checkpointed_freeing_shuffles(rows: DataFrame) -> DataFrame:
     """Checkpoint a small result of large shuffles, and let Spark drop their files now instead of at some later time."""
     settings = rows.sparkSession.conf

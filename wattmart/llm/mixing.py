@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.functions.columns import first_match, sum_or_zero
-from wattmart.llm.distributed import join_lookup, running_total
+from wattmart.llm.distributed import running_total
 from wattmart.llm.documents import one_per_id
+from wattmart.operators.joins import join_sparing_hot_keys
 from wattmart.operators.numbering import number_rows
 from wattmart.runtime import checkpointed
 
@@ -86,7 +87,7 @@ def mix_sources(docs: DataFrame, weighting: Weighting, budget_share: float, max_
     budget = budget_share * sources.agg(sum_or_zero("source_size")).first()[0]
     targets = _with_targets(sources, budget, max_epochs)
 
-    documents = checkpointed(join_lookup(sized, targets.drop("weight"), "queue"))
+    documents = checkpointed(join_sparing_hot_keys(sized, targets.drop("weight"), "queue"))
     served = running_total(_queued(documents, max_epochs, seed), ["finish_time", "doc_id", "epoch"], "size", "end")
     schedule = served.where(F.col("end") <= budget).withColumn("start", F.col("end") - F.col("size")).drop("end")
     return Mix(documents.select("doc_id", "source", "size", "source_size", "target"), schedule)

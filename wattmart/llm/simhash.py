@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from wattmart.llm.arrays import majority_bits, offsets_of, ragged_range
 from wattmart.llm.components import connected_components
-from wattmart.llm.distributed import join_lookup
 from wattmart.llm.documents import ids_and_texts, one_per_id, without_ids
 from wattmart.llm.pigeonhole import hamming_links
 from wattmart.llm.texts import bytes_of, per_text, split_words
+from wattmart.operators.joins import join_sparing_hot_keys
 from wattmart.runtime import checkpointed
 
 
@@ -64,4 +64,4 @@ def _groups_of_distinct(docs: DataFrame, shingle_words: int, max_distance: int)
     codes = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     roots = codes.join(connected_components(hamming_links(codes, max_distance)), "node", "left")
     components = roots.select("fingerprint", F.coalesce("parent", "node").alias("component_id"))
-    return join_lookup(marked, components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return join_sparing_hot_keys(marked, components, "fingerprint").select("doc_id", "fingerprint", "component_id")
