@@ -3,6 +3,7 @@
 For every item length, each window of that many words gets a SimHash fingerprint. A multi-index over four 16-bit blocks
 finds all items whose fingerprint is within the radius: such a pair differs by at most a quarter of it in some block.
 Those candidates are verified on their words, by the weighted share of the item's shingles that the window has.
+That share is 0 in every window of a document without any shingle of the benchmark, so those need no fingerprints.
 """
 
 import math
@@ -11,6 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,8 +55,8 @@ def find_benchmark_items(
     Null or empty texts match nothing, on either side, and rows without an id are left out. Rows that share an id are
     each searched, and each gives its own matches. An empty table gives no rows.
     """
-    if not 0 <= radius < 64 or shingle_words < 1:
-        raise ValueError("the radius must be from 0 to 63, and a shingle needs at least one word")
+    if not 0 <= radius < 64 or shingle_words < 1 or min_similarity <= 0:
+        raise ValueError("the radius must be from 0 to 63, and the shingle length and the similarity above 0")
     docs = ids_and_texts(docs)
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
     shards = max(math.ceil(items.agg(sum_or_zero(F.octet_length("text"))).first()[0] / shard_bytes), 1)
@@ -65,7 +67,7 @@ def find_benchmark_items(
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = _ItemIndex(shipped.value, radius, shingle_words)
-            for part in text_slices(batches, _SLICE_BYTES):
+            for part in text_slices(map(index.with_any_shingle, text_slices(batches)), _SLICE_BYTES):
                 if found := index.best_windows(part, min_similarity):
                     yield pa.record_batch(list(zip(*found, strict=True)), _MATCH_COLUMNS)
 
@@ -128,6 +130,13 @@ def window_fingerprints(hashes: np.ndarray, sizes: Iterable[int]) -> Iterator[np
         yield enough
 
 
+def _shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    combined = hashes
+    for shift in range(1, width):
+        combined = combined[:-1] * np.uint64(1_000_003) + hashes[shift:]
+    return combined
+
+
 def _window_counts(hashes: np.ndarray, size: int) -> list[np.ndarray]:
     if size == 1:
         return [hashes]
@@ -157,8 +166,12 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, radius: int, shingle_words: int):
         self._radius, self._shingle_words = radius, shingle_words
         self._ids, self._words = items["item_id"].to_pylist(), plain_words(items["text"].combine_chunks())
-        self._fingerprints = majority_bits(word_hashes(self._words.values), self._words.offsets)
-        lengths = np.diff(self._words.offsets)
+        hashes, lengths = word_hashes(self._words.values), np.diff(self._words.offsets)
+        self._fingerprints = majority_bits(hashes, self._words.offsets)
+        widths, self._shingles = np.minimum(lengths, shingle_words), {}
+        for width in np.unique(widths[widths > 0]).tolist():
+            starts = ragged_range(self._words.offsets[:-1], (lengths - width + 1) * (widths == width))
+            self._shingles[width] = pd.Index(_shingle_hashes(hashes, width)[starts]).unique()
         # Listing every block value near an item's lets a window get by with one lookup per block.
         masks = np.concatenate([bit_masks(_BLOCK_BITS, weight) for weight in range(radius // _BLOCKS + 1)])
         self._tables = {}
@@ -169,6 +182,15 @@ class _ItemIndex:
             order = np.argsort(keys)
             self._tables[size] = keys[order], members[order // (_BLOCKS * len(masks))]
 
+    def with_any_shingle(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        """Leave out documents that are certain to share no shingle with any item."""
+        words = plain_words(docs["text"])
+        hashes, shares = word_hashes(words.values), np.zeros(len(docs), bool)
+        for width, known in self._shingles.items():
+            places = np.flatnonzero(known.get_indexer(_shingle_hashes(hashes, width)) >= 0)
+            shares[np.searchsorted(words.offsets, places, "right") - 1] = True
+        return docs.filter(shares)
+
     def best_windows(self, docs: pa.RecordBatch, min_similarity: float) -> list[tuple]:
         """Verify all candidate windows of some documents, and keep the best for each document and item."""
         words, best = plain_words(docs["text"]), {}
