@@ -6,35 +6,39 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples_of
-from wattmart.operators.boosting import Booster, Design
-from wattmart.operators.encoding import IndicatorEncoder
+from wattmart.operators.boosting import Booster
+from wattmart.operators.encoding import Design
 
 DESIGN = Design(key="id", label="target", numeric=["x"], categorical=["kind"])
-BOOSTER = Booster("stumps", IndicatorEncoder, depth=1, max_trees=2_000, feature_share=1)
+BOOSTER = Booster("stumps", depth=1, indicators=True)
 
 
 def labelled(spark, target, count=200):
-    rows = spark.range(count, numPartitions=1).withColumns({"x": F.col("id") % 2 * 1.0, "kind": F.lit("any")})
-    return rows.withColumn("target", target)
+    rows = spark.range(count, numPartitions=1).selectExpr("id", "double(id % 2) AS x", "string(id % 4 < 2) AS kind")
+    return rows.withColumn("target", F.expr(target))
 
 
-@pytest.mark.parametrize(("n_trees", "share_learned"), [(0, 0), (1, 0.05), (16, 0.8), (20, 0.8 + 0.2 * 0.2)])
-def test_every_tree_adds_the_learning_rate_times_the_residuals_of_its_batch(spark, n_trees, share_learned):
-    rows = labelled(spark, 3 + 4 * F.col("x"))
-    model = BOOSTER.fit(rows, DESIGN, seed=1, n_trees=n_trees)
-    scores = dict(tuples_of(model.score(rows), "x", "score"))
-    assert model.n_trees == n_trees
-    assert scores == pytest.approx({0: 5 - 2 * share_learned, 1: 5 + 2 * share_learned})
+@pytest.mark.parametrize("later_rounds", [0, 1, 16])
+def test_each_round_learns_a_twentieth_of_what_the_one_before_left(spark, later_rounds):
+    # The first stump takes the large step in x, which leaves the small one between the kinds to the later ones.
+    rows = labelled(spark, "100 * x + if(kind = 'true', 1, -1)")
+    model = replace(BOOSTER, rounds=1 + later_rounds).fit(rows, DESIGN, seed=1)
+    learned = 1 - 0.95**later_rounds
+    scores = [score for _, score in tuples_of(model.score(rows.where("id < 4")), "id", "score")]
+    assert model.n_trees == 1 + later_rounds
+    assert scores == pytest.approx([learned, 100 + learned, -learned, 100 - learned])
 
 
-def test_boosting_ends_at_the_tree_limit_or_when_nothing_is_left_to_learn(spark):
-    rows = labelled(spark, F.col("x"))
-    assert replace(BOOSTER, max_trees=20).fit(rows, DESIGN, seed=1).n_trees == 20
-    assert 20 < BOOSTER.fit(rows, DESIGN, seed=1).n_trees < 200
-    assert BOOSTER.fit(labelled(spark, F.lit(2.0)), DESIGN, seed=1).n_trees == 0
+def test_the_best_round_is_chosen_on_a_split_and_refitted_to_all_rows(spark):
+    choosing = replace(BOOSTER, validation_parts=5, rounds=4)
+    assert choosing.fit(labelled(spark, "100 * x + if(kind = 'true', 1, -1)"), DESIGN, seed=1).n_trees == 4
 
+    rows = labelled(spark, "double(id)").withColumns({"x": F.lit(0.0), "kind": F.lit("any")})
+    assert choosing.fit(rows, DESIGN, seed=1).score(rows).first().score == pytest.approx(99.5)
+    assert choosing.fit(labelled(spark, "x"), DESIGN, seed=1).n_trees == 1
 
-@pytest.mark.parametrize("count", [1, 2])
-def test_one_or_two_rows_are_enough_to_fit(spark, count):
-    rows = labelled(spark, F.lit(2.0), count)
-    assert tuples_of(BOOSTER.fit(rows, DESIGN, seed=1).score(rows), "score") == [(2,)] * count
+
+@pytest.mark.parametrize(("count", "indicators"), [(1, True), (2, False)])
+def test_one_or_two_rows_are_enough_to_fit(spark, count, indicators):
+    rows, booster = labelled(spark, "2d", count), replace(BOOSTER, indicators=indicators, validation_parts=5, rounds=2)
+    assert tuples_of(booster.fit(rows, DESIGN, seed=1).score(rows), "score") == [(2,)] * count

@@ -9,14 +9,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tests.support import expected_rows, tuples_of, write_tables
+from tests.support import expected_rows, plan_of, tuples_of, write_tables
 from wattmart.errors import ModelError
 from wattmart.operators.boosting import cross_validate
-from wattmart.operators.encoding import MeanLabelEncoder
+from wattmart.operators.encoding import Design, IndicatorEncoder, MeanLabelEncoder
 from wattmart.plans.imputation import estimates, features, models, registry
 from wattmart.plans.layout import IMPUTATION_RESULTS, IMPUTATION_RUNS
 from wattmart.plans.workspace import Workspace
-from wattmart.runtime import local_frame
+from wattmart.runtime import MAX_BROADCAST_ROWS, local_frame
 from wattmart.sources.tables import Table
 
 
@@ -55,10 +55,10 @@ def stop_before_writing(monkeypatch, spec):
     """Make the job stop when it is about to replace one table."""
     replace_table = Table.replace
 
-    def stopping(table, *arguments):
+    def stopping(table, *arguments, **options):
         if table.spec is spec:
             raise InterruptedError
-        return replace_table(table, *arguments)
+        return replace_table(table, *arguments, **options)
 
     monkeypatch.setattr(Table, "replace", stopping)
 
@@ -85,12 +85,23 @@ def test_no_model_sees_the_fold_that_it_scores(spark):
 
 
 def test_a_rare_category_does_not_give_its_own_label_away(spark):
-    columns = "kind string, label double"
-    rows = [("common", 1.0)] * 30 + [("rare low", 0.0), ("rare high", 9.0)]
-    encoder = MeanLabelEncoder(local_frame(spark, rows, columns), [], ["kind"], "label")
-    encoded = encoder.encode(local_frame(spark, [*rows, ("unseen", None)], columns))
-    means = {row.kind: row.features[0] for row in encoded.collect()}
-    assert means["rare low"] == means["rare high"] == means["unseen"] > means["common"]
+    kinds = [("common", 1.0)] * 30 + [("rare low", 0.0), ("rare high", 9.0), ("unseen", None)]
+    rows = local_frame(spark, [(n, *kind) for n, kind in enumerate(kinds)], "id int, kind string, label double")
+    encoder = MeanLabelEncoder(rows.dropna(), Design("id", "label", [], ["kind"]))
+    trained = {row.kind: row.features[0] for row in encoder.encode(rows, is_training=True).collect()}
+    scored = {row.kind: row.features[0] for row in encoder.encode(rows).collect()}
+    assert trained["rare low"] == trained["rare high"] == trained["unseen"] > trained["common"]
+    assert scored["rare low"] < scored["unseen"] < scored["rare high"]
+
+
+def test_any_number_of_categories_is_encoded_without_collecting_them(spark):
+    size = MAX_BROADCAST_ROWS + 10_000
+    rows = spark.range(size + 1, numPartitions=4).selectExpr("id", "0d AS x", "format_string('%06d', id) AS kind")
+    encoder = IndicatorEncoder(rows.where(rows.id < size), Design("id", "x", ["x"], ["kind"]))
+    encoded = encoder.encode(rows.where(rows.id >= size - 1))
+    assert "LocalTableScan" not in plan_of(encoded)
+    vectors = [(row.features.size, row.features.indices.tolist()) for row in encoded.orderBy("id").collect()]
+    assert vectors == [(size + 1, [0, size]), (size + 1, [0])]
 
 
 @pytest.mark.parametrize("job", [models.boost_categorical_out_of_fold, models.boost_one_hot_out_of_fold])
@@ -104,7 +115,7 @@ def test_held_out_predictions_find_the_planted_signal(spark, planted_dir, job):
 
 def test_a_candidate_that_fails_is_passed_over(spark, planted_dir):
     rows = features.landed_features(Workspace(spark, planted_dir))
-    broken, working = replace(models.CATEGORICAL, min_leaf_rows=0), replace(models.ONE_HOT, max_trees=2)
+    broken, working = replace(models.CATEGORICAL, min_leaf_rows=0), replace(models.ONE_HOT, rounds=2)
     (failed, fitted), best = models.compare_candidates(rows, [broken, working], seed=42)
     assert (failed.rmse, failed.n, best) == (None, fitted.n, fitted)
 
@@ -117,7 +128,8 @@ def test_a_candidate_that_fails_is_passed_over(spark, planted_dir):
 
 def test_five_training_rows_are_enough_and_four_are_not(spark, tmp_path):
     lines = list(planted_lines(5, reporting=1))
-    trials = models.select_imputation_model(spark, write_tables(tmp_path / "five", facility_rows=lines)).collect()
+    five = write_tables(tmp_path / "five", facility_rows=lines)
+    trials = models.select_imputation_model(spark, five).collect()
     assert [trial.is_best for trial in sorted(trials, key=lambda trial: trial.rmse)] == [True, False]
     with pytest.raises(ModelError, match="at least 5"):
         models.select_imputation_model(spark, write_tables(tmp_path / "four", facility_rows=lines[:4]))

@@ -1,37 +1,21 @@
-"""Gradient-boosted regression trees on MLlib, with early stopping and out-of-fold scoring.
-
-Boosting starts from the mean label, and every tree adds ``learning_rate`` times its fit to the residuals. On a
-cluster each level of a tree is one pass over the rows, and a small learning rate needs many trees. But a small
-rate also means that the residuals hardly move from one tree to the next. So trees are grown in batches on the
-same residuals, each on its own sample of rows and features as in Friedman's stochastic boosting (2002), and
-MLlib's forest learner grows a whole batch in the passes of a single tree.
-
-``GBTRegressor`` would need those passes for every tree, and gives its first tree full weight whatever the rate.
-"""
+"""Gradient-boosted regression trees on MLlib, with a choice of the best round and out-of-fold scoring."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+import numpy as np
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.operators.encoding import Encoder
+from wattmart.operators.encoding import Design, Encoder, IndicatorEncoder, MeanLabelEncoder
 from wattmart.operators.reshape import union_all
 from wattmart.operators.sampling import fold_of
 from wattmart.runtime import checkpointed, concurrently
 
-type TreeBatch = RandomForestRegressionModel
-
-# The learning rates of a batch's trees add up to this; more than 1 would overshoot the residuals.
-_BATCH_STEP = 0.8
-
-# One in this many training rows is held back to decide when to stop adding trees.
-_VALIDATION_PARTS = 5
-
 # Every task sends a histogram for each node of each tree, which fewer rows than this would not be worth.
 _MIN_ROWS_PER_TASK = 10_000
 
@@ -45,39 +29,24 @@ class Scorer(Protocol):
         """Add the ``score`` column, which is on the label's scale."""
 
 
-@dataclass(frozen=True)
-class Design:
-    """Which columns identify, label and describe a row."""
-
-    key: str
-    label: str
-    numeric: Sequence[str]
-    categorical: Sequence[str]
-
-
 @dataclass(frozen=True)
 class BoostedModel:
-    """Trees together with the encoder and the mean label that they were fitted on."""
+    """Trees together with the encoder that they were fitted on."""
 
     encoder: Encoder
-    mean_label: float
-    learning_rate: float
-    batches: Sequence[TreeBatch]
+    trees: GBTRegressionModel
 
     @property
     def n_trees(self) -> int:
-        return sum(batch.getNumTrees for batch in self.batches)
+        return self.trees.getNumTrees
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``score`` column."""
-        scored = self.encoder.encode(rows).withColumn("score", F.lit(self.mean_label))
-        for batch in self.batches:
-            scored = _add_trees(scored, batch, self.learning_rate)
-        return scored.drop("features")
+        return self.trees.transform(self.encoder.encode(rows)).drop("features")
 
 
-class _Untrained:
-    """Stands in when a handful of rows all fall into the fold that is being scored."""
+class _NoTrees:
+    """The empty sum of trees, which is all that can be learned when a handful of rows all fall into the scored fold."""
 
     n_trees = 0
 
@@ -89,79 +58,59 @@ class _Untrained:
 class Booster:
     """Settings for squared-loss boosting.
 
-    Batches are added until one explains no more than ``min_gain`` of the label's variance among held-back training
-    rows, or until there are ``max_trees``. The model ends with the batch at which the error on those rows was lowest.
+    The first tree is the starting estimate. Each later one is fitted to the residuals that the trees before it leave,
+    and adds ``learning_rate`` times that fit. Every level of every tree is a pass over the rows, so time grows in
+    step with ``rounds``. Categories enter as ``indicators``, or else as their mean label.
+
+    With ``validation_parts``, one in so many training rows is held back to find the round with the least error, and
+    the model is then fitted again, to all training rows, for that many rounds.
     """
 
     name: str
-    encoder: type[Encoder]
     depth: int
-    max_trees: int
+    indicators: bool
+    validation_parts: int | None = None
+    rounds: int = 20
     learning_rate: float = 0.05
-    min_gain: float = 0.01
-    feature_share: float = 0.5
     min_leaf_rows: int = 10
     bins: int = 64
 
-    @property
-    def batch_size(self) -> int:
-        """Give the number of trees that are grown on the same residuals."""
-        return max(round(_BATCH_STEP / self.learning_rate), 1)
-
     def fit(self, training: DataFrame, design: Design, seed: int, n_trees: int | None = None) -> Scorer:
-        """Learn the encoding and the trees from ``training`` alone; given ``n_trees``, no row is held back."""
-        marked = training.withColumn("_validates", fold_of(design.key, _VALIDATION_PARTS, seed + 1) == 0)
-        total, held_back, mean_label = marked.agg(F.count("*"), F.count_if("_validates"), F.avg(design.label)).first()
-        if not total:
-            return _Untrained()
-        if n_trees is None and held_back in (0, total):
-            # Rows too few to fill both sides of the split get a single batch, as nothing could stop the boosting.
-            n_trees = min(self.batch_size, self.max_trees)
-
-        encoder = self.encoder(training, design.numeric, design.categorical, design.label)
-        examples = (
-            encoder.encode(marked)
-            .select("features", "_validates", F.col(design.label).alias("label"), F.lit(mean_label).alias("score"))
-            .coalesce(math.ceil(total / _MIN_ROWS_PER_TASK))
-        )
-        if n_trees is None:
-            batches = self._until_no_gain(checkpointed(examples), seed)
+        """Learn the encoding and the trees from ``training`` alone; ``n_trees`` overrides the choice of rounds."""
+        if not (size := training.count()):
+            return _NoTrees()
+        return self._boost(training, size, design, seed, n_trees or self._best_round(training, size, design, seed))
+
+    def _best_round(self, training: DataFrame, size: int, design: Design, seed: int) -> int:
+        """Choose the number of trees; all rounds are taken unless there are rows both to fit and to validate."""
+        if not self.validation_parts:
+            return self.rounds
+        validates = fold_of(design.key, self.validation_parts, seed + 1) == 0
+        if not 0 < (held_back := training.where(validates).count()) < size:
+            return self.rounds
+        trial = self._boost(training.where(~validates), size - held_back, design, seed, self.rounds)
+        errors = trial.trees.evaluateEachIteration(trial.encoder.encode(training.where(validates)), "squared")
+        return int(np.argmin(errors)) + 1
+
+    def _boost(self, training: DataFrame, size: int, design: Design, seed: int, rounds: int) -> BoostedModel:
+        if self.indicators:
+            # No tree could split on the indicator of a category with fewer rows than a leaf needs.
+            encoder = IndicatorEncoder(training, design, self.min_leaf_rows)
         else:
-            all_rows = checkpointed(examples.withColumn("_validates", F.lit(False)))
-            batches = [batch for batch, _ in self._grow(all_rows, n_trees, seed)]
-        return BoostedModel(encoder, mean_label, self.learning_rate, batches)
-
-    def _until_no_gain(self, examples: DataFrame, seed: int) -> list[TreeBatch]:
-        batches, lowest = [], _validation_error(examples)
-        # Against the error that is left, learning near-duplicate rows by heart would pass for progress for ever.
-        least_gain = self.min_gain * lowest
-        for batch, scored in self._grow(examples, self.max_trees, seed):
-            error = _validation_error(scored)
-            if error < lowest:
-                batches.append(batch)
-            if lowest - error <= least_gain:
-                break
-            lowest = error
-        return batches
-
-    def _grow(self, examples: DataFrame, n_trees: int, seed: int) -> Iterator[tuple[TreeBatch, DataFrame]]:
-        """Give batch after batch, each with the examples as they are scored once it is added."""
-        for grown in range(0, n_trees, self.batch_size):
-            learner = RandomForestRegressor(
-                labelCol="residual",
-                predictionCol="_mean_tree",
-                numTrees=min(self.batch_size, n_trees - grown),
-                maxDepth=self.depth,
-                featureSubsetStrategy=str(float(self.feature_share)),
-                minInstancesPerNode=self.min_leaf_rows,
-                maxBins=self.bins,
-                seed=seed + grown,
-            )
-            # Without their metadata, indicators are split like numbers, which also works on a single row.
-            rows = examples.where("NOT _validates").withMetadata("features", {})
-            batch = learner.fit(rows.withColumn("residual", rows.label - rows.score))
-            examples = checkpointed(_add_trees(examples, batch, self.learning_rate))
-            yield batch, examples
+            encoder = MeanLabelEncoder(training, design)
+        examples = encoder.encode(training, is_training=True).select("features", design.label)
+        learner = GBTRegressor(
+            labelCol=design.label,
+            predictionCol="score",
+            maxIter=rounds,
+            maxDepth=self.depth,
+            # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+            stepSize=self.learning_rate / 2,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.bins,
+            seed=seed,
+        )
+        return BoostedModel(encoder, learner.fit(checkpointed(examples.coalesce(math.ceil(size / _MIN_ROWS_PER_TASK)))))
 
 
 def cross_validate(rows: DataFrame, folds: int, fit: Callable[[DataFrame], Scorer]) -> tuple[DataFrame, list[Scorer]]:
@@ -174,12 +123,3 @@ def cross_validate(rows: DataFrame, folds: int, fit: Callable[[DataFrame], Score
 
     scored, models = zip(*concurrently(rows.sparkSession, *(partial(leave_out, fold) for fold in range(folds))))
     return union_all(scored), list(models)
-
-
-def _add_trees(scored: DataFrame, batch: TreeBatch, learning_rate: float) -> DataFrame:
-    step = learning_rate * batch.getNumTrees * F.col("_mean_tree")
-    return batch.transform(scored).withColumn("score", F.col("score") + step).drop("_mean_tree")
-
-
-def _validation_error(scored: DataFrame) -> float:
-    return scored.where("_validates").agg(F.avg((scored.label - scored.score) ** 2)).first()[0]

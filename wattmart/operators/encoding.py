@@ -1,131 +1,149 @@
-"""Turning numeric and categorical columns into a ``features`` vector, learning only from training rows."""
+"""Turning numeric and categorical columns into a ``features`` vector, learning only from training rows.
 
-from collections.abc import Iterable, Sequence
+What is learned about categories stays in a DataFrame and is joined, so a column may have any number of them.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, TargetEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wattmart.errors import ModelError
-from wattmart.operators.profiling import value_counts
+from wattmart.functions.columns import named, sum_or_zero
+from wattmart.operators.joins import join_lookup
+from wattmart.operators.numbering import number_rows
 from wattmart.operators.quantiles import summarize
-from wattmart.runtime import concurrently, local_frame
-
-# A model holds every category of a column, so a column with more than this is refused before they are gathered.
-MAX_CATEGORIES = 100_000
+from wattmart.operators.sampling import fold_of
+from wattmart.runtime import checkpointed, concurrently, local_frame
 
 # Below any real measurement, so that one split can set the rows without a value apart.
 _MISSING = -1e30
 
-# How many rows at the overall mean are added to a category before its mean label is taken.
-_PRIOR_ROWS = 20.0
 
-# The mean label of a category with fewer rows than this would tell the trees those rows' own labels.
-_MIN_CATEGORY_ROWS = 10
+@dataclass(frozen=True)
+class Design:
+    """Which columns identify, label and describe a row."""
 
+    key: str
+    label: str
+    numeric: Sequence[str]
+    categorical: Sequence[str]
 
-class Encoder(Protocol):
-    """Learns from training rows when it is made, and can then encode any rows."""
 
-    def __init__(self, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str) -> None: ...
+class Encoder(Protocol):
+    """What was learned from training rows."""
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` column."""
+    def encode(self, rows: DataFrame, is_training: bool = False) -> DataFrame:
+        """Add the ``features`` column; ``is_training`` says that these are the rows that were learned from."""
 
 
 class IndicatorEncoder:
     """Numbers with gaps filled by their exact training median, then one indicator per training category.
 
-    A number without any training value is left out, and an unseen category sets no indicator.
+    A number without any training value is left out. A category sets no indicator if it is null or has fewer than
+    ``min_rows`` training rows.
     """
 
-    def __init__(self, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str) -> None:
-        summaries, self._indexer = concurrently(
+    def __init__(self, training: DataFrame, design: Design, min_rows: int = 1) -> None:
+        seen = training.select(_each_category(design)).groupBy("feature").count()
+        wanted = seen.where(F.isnotnull("feature") & (F.col("count") >= min_rows)).select("feature")
+        summaries, (numbered, self._n_categories) = concurrently(
             training.sparkSession,
-            lambda: summarize(training, {name: name for name in numeric}, [0.5]),
-            lambda: _index_categories(training, categorical),
+            lambda: summarize(training, {name: name for name in design.numeric}, [0.5]),
+            lambda: number_rows(wanted, ["feature"], "number"),
         )
+        self._design = design
         self._medians = {name: summary.quantiles[0] for name, summary in summaries.items() if summary.n}
-        seen = {name: values for name, values in zip(categorical, self._indexer.labelsArray) if values}
-        self._categorical = list(seen)
-        self.feature_names = [*self._medians, *(f"{name}={value}" for name in seen for value in seen[name])]
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` column, whose slots are ``feature_names``."""
-        filled = {f"_filled_{name}": F.coalesce(name, F.lit(median)) for name, median in self._medians.items()}
-        encoded = self._indexer.transform(rows.withColumns(filled))
-        indicators = _prefixed("_indicators_", self._categorical)
-        if indicators:
-            # The last index is that of unseen categories, so dropping it leaves them all zero.
-            one_hot = OneHotEncoder(inputCols=_prefixed("_index_", self._categorical), outputCols=indicators)
-            encoded = one_hot.fit(encoded).transform(encoded)
-        return _assembled(encoded, [*filled, *indicators], rows.columns)
-
-    def entries(self, encoded: DataFrame, key: str) -> DataFrame:
-        """List each vector as ``feature`` and ``feature_value`` rows, leaving out indicators that are 0."""
-        vector = F.unwrap_udt("features")
-        # A dense vector has no indices, and a sparse one leaves out the numbers that are 0.
-        slots = F.coalesce(vector["indices"], F.transform(vector["values"], lambda _, slot: slot))
-        filled = F.map_filter(F.map_from_arrays(slots, vector["values"]), lambda _, value: value != 0)
-        numeric_slots = F.lit(list(range(len(self._medians)))).cast("array<int>")
-        # At most MAX_CATEGORIES names for each column.
-        names = local_frame(encoded.sparkSession, enumerate(self.feature_names), "slot int, feature string")
-        return (
-            encoded.select(key, filled.alias("filled"))
-            .withColumn("slot", F.explode(F.array_union(numeric_slots, F.map_keys("filled"))))
-            .join(F.broadcast(names), "slot")
-            .select(key, "feature", F.zeroifnull(F.try_element_at("filled", "slot")).alias("feature_value"))
+        self._slots = numbered.select((numbered.number + len(self._medians) - 1).cast("int").alias("slot"), "feature")
+
+    def feature_names(self) -> DataFrame:
+        """Give the ``feature`` of each ``slot`` of the vectors."""
+        numeric = local_frame(self._slots.sparkSession, enumerate(self._medians), "slot int, feature string")
+        return numeric.union(self._slots)
+
+    def encode(self, rows: DataFrame, is_training: bool = False) -> DataFrame:
+        """Add ``features`` as sparse vectors."""
+        indicators = F.array_sort(F.array_compact("_found"))
+        parts = named(
+            type=F.lit(0),
+            size=F.lit(max(len(self._medians) + self._n_categories, 1)),
+            indices=F.concat(F.lit(list(range(len(self._medians)))).cast("array<int>"), indicators),
+            values=F.concat(F.array(*self._filled().values()), F.array_repeat(F.lit(1.0), F.size(indicators))),
         )
+        # JSON is the one way that SQL has from the parts of a sparse vector to the vector type.
+        holder = F.to_json(F.struct(F.struct(*parts).alias("vector")))
+        vector = F.from_json(holder, StructType().add("vector", VectorUDT()))["vector"]
+        return self._with_slots(rows).select(*rows.columns, vector.alias("features"))
+
+    def entries(self, rows: DataFrame) -> DataFrame:
+        """List each row's vector as ``feature`` and ``feature_value`` rows, leaving out indicators that are 0."""
+        numbers = [(F.lit(name), value) for name, value in self._filled().items()]
+        indicators = [
+            (_category(name), F.when(F.get("_found", place).isNotNull(), 1.0))
+            for place, name in enumerate(self._design.categorical)
+        ]
+        pairs = (F.struct(*named(feature=feature, feature_value=value)) for feature, value in numbers + indicators)
+        listed = self._with_slots(rows).select(self._design.key, F.inline(F.array(*pairs)))
+        return listed.where("feature_value IS NOT NULL")
+
+    def _filled(self) -> dict[str, Column]:
+        return {name: F.coalesce(name, F.lit(median)) for name, median in self._medians.items()}
+
+    def _with_slots(self, rows: DataFrame) -> DataFrame:
+        return _looked_up(rows, self._design, self._slots, "slot", self._n_categories)
 
 
 class MeanLabelEncoder:
     """Numbers as they are, then each category as its smoothed mean training label, without any indicators.
 
-    A missing number sorts below all others. The rare and the unseen categories of a column count as one.
+    Training rows fall into ``folds`` parts and get the means of the other parts, so no category, however rare, tells
+    a row its own label. ``prior_rows`` rows at the overall mean are added to every category. A missing number sorts
+    below all others, and an unseen category gets the overall mean.
     """
 
-    def __init__(self, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str) -> None:
-        self._numeric = list(numeric)
-        self._means = _prefixed("_mean_", categorical)
-        self._indexer = _index_categories(_common_categories(training, categorical), categorical)
-        self._targets = TargetEncoder(
-            inputCols=_prefixed("_index_", categorical),
-            outputCols=self._means,
-            labelCol=label,
-            targetType="continuous",
-            smoothing=_PRIOR_ROWS,
-            handleInvalid="keep",
-        ).fit(self._indexer.transform(training))
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` column."""
-        filled = {f"_filled_{name}": F.coalesce(name, F.lit(_MISSING)) for name in (*self._numeric, *self._means)}
-        encoded = self._targets.transform(self._indexer.transform(rows)).withColumns(filled)
-        return _assembled(encoded, list(filled), rows.columns)
-
-
-def _prefixed(prefix: str, names: Iterable[str]) -> list[str]:
-    return [prefix + name for name in names]
-
-
-def _common_categories(training: DataFrame, categorical: Sequence[str]) -> DataFrame:
-    """Give one row per category that is not rare, with the category in its own column."""
-    common = value_counts(training, categorical).where(F.col("n_rows") >= _MIN_CATEGORY_ROWS)
-    return common.select(*(F.when(common.column_name == name, common.value).alias(name) for name in categorical))
-
-
-def _index_categories(training: DataFrame, categorical: Sequence[str]) -> StringIndexerModel:
-    sizes = training.agg(*map(F.approx_count_distinct, categorical)).first()
-    if free_text := [name for name, size in zip(categorical, sizes) if size > MAX_CATEGORIES]:
-        raise ModelError(f"more than {MAX_CATEGORIES:,} different values are not categories: {', '.join(free_text)}")
-    return StringIndexer(
-        inputCols=list(categorical),
-        outputCols=_prefixed("_index_", categorical),
-        stringOrderType="alphabetAsc",
-        handleInvalid="keep",
-    ).fit(training)
-
-
-def _assembled(rows: DataFrame, inputs: list[str], kept: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows).select(*kept, "features")
+    def __init__(self, training: DataFrame, design: Design, folds: int = 5, prior_rows: float = 20.0) -> None:
+        self._design, self._part = design, fold_of(design.key, folds, seed=-1)
+        self._overall = training.agg(F.zeroifnull(F.avg(design.label))).first()[0]
+
+        def mean_without(part: int) -> Column:
+            label = F.when(F.col("part") != part, F.col("label"))
+            return (sum_or_zero(label) + prior_rows * self._overall) / (F.count(label) + prior_rows)
+
+        # No row is in the part after the last, so that entry is the mean of all training rows.
+        means = F.array(*map(mean_without, range(folds + 1))).alias("means")
+        labelled = training.select(_each_category(design), *named(part=self._part, label=design.label))
+        self._means = checkpointed(labelled.groupBy("feature").agg(means))
+        self._n_categories, self._all_parts = self._means.count(), F.lit(folds)
+
+    def encode(self, rows: DataFrame, is_training: bool = False) -> DataFrame:
+        """Add ``features`` as dense vectors."""
+        part = self._part if is_training else self._all_parts
+        numbers = [F.coalesce(name, F.lit(_MISSING)) for name in self._design.numeric]
+        means = F.transform("_found", lambda found: F.coalesce(F.get(found, part), F.lit(self._overall)))
+        vector = array_to_vector(F.concat(F.array(*numbers).cast("array<double>"), means))
+        found = _looked_up(rows, self._design, self._means, "means", self._n_categories)
+        return found.select(*rows.columns, vector.alias("features"))
+
+
+def _category(name: str) -> Column:
+    return F.concat(F.lit(f"{name}="), name)
+
+
+def _each_category(design: Design) -> Column:
+    return F.explode(F.array(*map(_category, design.categorical)).cast("array<string>")).alias("feature")
+
+
+def _looked_up(rows: DataFrame, design: Design, learned: DataFrame, column: str, size: int) -> DataFrame:
+    """Add ``_found``: what ``learned`` holds in ``column`` for each of a row's categories, in the design's order.
+
+    Categories are matched by their digests, so the size of a broadcast follows from their number alone.
+    """
+    found = [f"_found_{place}" for place in range(len(design.categorical))]
+    for name, alias in zip(design.categorical, found, strict=True):
+        lookup = learned.select(F.unhex(F.sha2("feature", 256)).alias("_digest"), F.col(column).alias(alias))
+        rows = join_lookup(rows.withColumn("_digest", F.unhex(F.sha2(_category(name), 256))), lookup, "_digest", size)
+    return rows.withColumn("_found", F.array(*found).cast(f"array<{dict(learned.dtypes)[column]}>"))

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from wattmart.functions.columns import is_true, named
 from wattmart.functions.numbers import feature_number
 from wattmart.functions.text import empty_to_null, is_state_code, stripped
-from wattmart.operators.boosting import Design
 from wattmart.operators.conform import add_missing_columns
-from wattmart.operators.encoding import IndicatorEncoder
+from wattmart.operators.encoding import Design, IndicatorEncoder
 from wattmart.operators.sampling import fold_of
 from wattmart.plans.ingest.raw import FACILITIES
 from wattmart.plans.staging.operating import is_operating
@@ -91,7 +90,9 @@ def encode_facility_features(spark: SparkSession, source_dir: str, run: Run | No
     """Save one vector of median-filled numbers and category indicators per facility, and list its entries."""
     space = Workspace(spark, source_dir, run)
     features = checkpointed(landed_features(space))
-    encoder = IndicatorEncoder(features.where("is_train"), DESIGN.numeric, DESIGN.categorical, DESIGN.label)
-    space.note("feature_names", {"slots": encoder.feature_names})
-    vectors = space.snapshot("feature_vectors", encoder.encode(features).select(DESIGN.key, "features"))
-    return encoder.entries(vectors, DESIGN.key)
+    encoder = IndicatorEncoder(features.where("is_train"), DESIGN)
+    space.together(
+        lambda: space.snapshot("feature_names", encoder.feature_names()),
+        lambda: space.snapshot("feature_vectors", encoder.encode(features).select(DESIGN.key, "features")),
+    )
+    return encoder.entries(features)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wattmart.errors import ModelError
 from wattmart.operators.boosting import Booster, cross_validate
-from wattmart.operators.encoding import IndicatorEncoder, MeanLabelEncoder
 from wattmart.operators.scoring import regression_metrics
 from wattmart.plans.imputation import estimates
 from wattmart.plans.imputation.features import DESIGN, FOLDS, landed_features, training_rows
@@ -24,9 +23,8 @@ from wattmart.runtime import checkpointed, concurrently, local_frame
 
 log = logging.getLogger(__name__)
 
-# The two candidates, with the depth of their trees and the most trees that they may take.
-CATEGORICAL = Booster("boost_categorical", MeanLabelEncoder, depth=8, max_trees=2_000)
-ONE_HOT = Booster("boost_one_hot", IndicatorEncoder, depth=6, max_trees=800)
+CATEGORICAL = Booster("boost_categorical", depth=8, indicators=False, validation_parts=5)
+ONE_HOT = Booster("boost_one_hot", depth=6, indicators=True)
 
 # A tie goes to the earlier candidate.
 CANDIDATES = (CATEGORICAL, ONE_HOT)
@@ -46,6 +44,11 @@ class Trial(NamedTuple):
     n_trees: int | None = None
 
 
+def candidates_with(rounds: int) -> list[Booster]:
+    """Give both candidates another number of rounds."""
+    return [replace(candidate, rounds=rounds) for candidate in CANDIDATES]
+
+
 def out_of_fold_mw(features: DataFrame, booster: Booster, seed: int) -> tuple[DataFrame, int]:
     """Predict each training facility's MW without its fold; also gives the folds' median number of trees."""
     fit = partial(booster.fit, design=DESIGN, seed=seed)
@@ -103,47 +106,38 @@ def train_and_publish(space: Workspace, features: DataFrame, candidates: Sequenc
 
 
 def boost_categorical_out_of_fold(
-    spark: SparkSession,
-    source_dir: str,
-    run: Run | None = None,
-    max_trees: int = CATEGORICAL.max_trees,
-    min_gain: float = Booster.min_gain,
+    spark: SparkSession, source_dir: str, run: Run | None = None, rounds: int = Booster.rounds
 ) -> DataFrame:
-    """Cross-validate boosted trees that take categories without indicator columns."""
-    booster = replace(CATEGORICAL, max_trees=max_trees, min_gain=min_gain)
-    return _landed_out_of_fold(Workspace(spark, source_dir, run), booster)
+    """Cross-validate boosted trees that take categories without indicator columns, for at most ``rounds`` rounds."""
+    return _landed_out_of_fold(Workspace(spark, source_dir, run), replace(CATEGORICAL, rounds=rounds))
 
 
 def boost_one_hot_out_of_fold(
-    spark: SparkSession,
-    source_dir: str,
-    run: Run | None = None,
-    max_trees: int = ONE_HOT.max_trees,
-    min_gain: float = Booster.min_gain,
+    spark: SparkSession, source_dir: str, run: Run | None = None, rounds: int = Booster.rounds
 ) -> DataFrame:
-    """Cross-validate boosted trees on median-filled numbers and category indicators."""
-    booster = replace(ONE_HOT, max_trees=max_trees, min_gain=min_gain)
-    return _landed_out_of_fold(Workspace(spark, source_dir, run), booster)
+    """Cross-validate ``rounds`` rounds of boosted trees on median-filled numbers and category indicators."""
+    return _landed_out_of_fold(Workspace(spark, source_dir, run), replace(ONE_HOT, rounds=rounds))
 
 
-def select_imputation_model(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
+def select_imputation_model(
+    spark: SparkSession, source_dir: str, run: Run | None = None, rounds: int = Booster.rounds
+) -> DataFrame:
     """Compare both candidates on the same folds and mark the one with the lowest error in MW."""
     space = Workspace(spark, source_dir, run)
-    trials, best = compare_candidates(checkpointed(landed_features(space)), CANDIDATES, space.run.seed)
+    trials, best = compare_candidates(checkpointed(landed_features(space)), candidates_with(rounds), space.run.seed)
     rows = ((trial.algorithm, trial.n, trial.rmse, trial.mae, trial.r2, trial is best) for trial in trials)
     return local_frame(spark, rows, "algorithm string, n bigint, rmse double, mae double, r2 double, is_best boolean")
 
 
 def impute_facility_mw(
-    spark: SparkSession, source_dir: str, run: Run | None = None, min_gain: float = Booster.min_gain
+    spark: SparkSession, source_dir: str, run: Run | None = None, rounds: int = Booster.rounds
 ) -> DataFrame:
     """Estimate missing facility MW with the better model, and publish the estimates as the current run.
 
-    A lower ``min_gain`` grows more trees, for somewhat better estimates in proportionally more time.
+    More ``rounds`` give somewhat better estimates in proportionally more time.
     """
     space = Workspace(spark, source_dir, run)
-    candidates = [replace(candidate, min_gain=min_gain) for candidate in CANDIDATES]
-    return train_and_publish(space, landed_features(space), candidates).select(
+    return train_and_publish(space, landed_features(space), candidates_with(rounds)).select(
         "facility_id",
         "mw_high",
         (~F.col("is_train")).alias("was_imputed"),
