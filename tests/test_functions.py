@@ -36,6 +36,7 @@ def evaluated(spark, expression, inputs, kind="string"):
             json_text.is_json_object,
             {" {} ": True, '{"end": 2}': True, "{} x": False, "{},{}": False, "[]": False, None: False},
         ),
+        (json_text.is_json_object, {'{"a":1},{"end":1}] junk': False, '{"a":1},{"end":"1"}]': False}),
     ],
 )
 def test_rule(spark, rule, expected):
@@ -94,7 +95,7 @@ def test_student_t_inference_on_a_known_estimate():
 @pytest.mark.parametrize("value", [0.0, 1e-9, 0.3, 1.0, 1.96, 4.0, 30.0])
 def test_tails_match_closed_forms_from_one_to_a_trillion_degrees_of_freedom(value):
     assert distributions.t_two_sided(value, 1) == pytest.approx(1 - 2 * math.atan(value) / math.pi, abs=1e-12)
-    assert distributions.t_two_sided(value, 1e12) == pytest.approx(math.erfc(value / math.sqrt(2)), abs=2e-8)
+    assert distributions.t_two_sided(value, 1e12) == pytest.approx(math.erfc(value / math.sqrt(2)), abs=1e-12)
     for df in (3, 5e4, 1e12):
         expected = math.exp(-df / 2 * math.log1p(2 * value / df))
         assert distributions.f_upper_tail(value, 2, df) == pytest.approx(expected, abs=2e-8)
@@ -104,6 +105,12 @@ def test_f_with_equal_degrees_of_freedom_has_median_one():
     assert distributions.f_upper_tail(1, 1e6, 1e6) == pytest.approx(0.5, abs=1e-8)
 
 
+def test_a_tail_that_does_not_converge_is_an_error(monkeypatch):
+    monkeypatch.setattr(distributions, "_MAX_TERMS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        distributions.f_upper_tail(1, 1e6, 1e6)
+
+
 def test_normal_quantile(spark):
     expected = {p: NormalDist().inv_cdf(p) for p in (1e-12, 0.001, 0.02425, 0.3, 0.5, 0.97, 0.98, 1 - 1e-9)}
     assert evaluated(spark, distributions.normal_quantile("x"), expected, "double") == pytest.approx(expected, abs=1e-8)

@@ -5,7 +5,7 @@ quantile is needed once per residual, so it is a column expression.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, reduce
 
 from pyspark.sql import Column
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.columns import ColumnOrName, as_column
 
-# More denominator degrees of freedom than this per numerator one move a tail by less than 1e-8, but would
-# cost the continued fraction its precision.
-_MAX_DF_RATIO = 1e8
+# With more denominator degrees of freedom than this per numerator one, the chi-squared limit is closer to the true
+# tail than rounding lets the beta function come.
+_LIMIT_DF_RATIO = 1e8
 _MAX_TERMS = 1_000_000
 _ALMOST_ZERO = 1e-300
 
@@ -60,7 +60,8 @@ def f_upper_tail(statistic: float, df_num: float, df_den: float) -> float:
         return 1.0
     if math.isinf(statistic):
         return 0.0
-    df_den = min(df_den, _MAX_DF_RATIO * df_num)
+    if df_den > _LIMIT_DF_RATIO * df_num:
+        return _upper_gamma(df_num / 2, df_num * statistic / 2)
     odds = df_num * statistic / df_den
     a, b = df_den / 2, df_num / 2
     if odds > (b + 1) / (a + 1):
@@ -113,15 +114,36 @@ def _log_beta(a: float, b: float) -> float:
 def _incomplete_beta(a: float, b: float, odds: float) -> float:
     """Evaluate I_x(a, b) at x = 1 / (1 + odds) by the continued fraction DLMF 8.17.22."""
     x = 1 / (1 + odds)
+
+    def numerators(m: int) -> tuple[float, float]:
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        return odd, (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
+
+    front = math.exp(-a * math.log1p(odds) - b * math.log1p(1 / odds) - _log_beta(a, b))
+    return front / (a * _continued_fraction(numerators))
+
+
+def _upper_gamma(a: float, x: float) -> float:
+    """Evaluate Q(a, x) by whichever of the continued fractions DLMF 8.9.1 and 8.9.2 converges quickly."""
+
+    def lower_numerators(m: int) -> tuple[float, float]:
+        return -(a + m) * x / ((a + 2 * m) * (a + 2 * m + 1)), (m + 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
+
+    front = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x > a + 1:
+        return front / (x * _continued_fraction(lambda m: ((m + 1 - a) / x, (m + 1) / x)))
+    return 1 - front / (a * _continued_fraction(lower_numerators))
+
+
+def _continued_fraction(numerators: Callable[[int], tuple[float, float]]) -> float:
+    """Evaluate 1 + d1 / (1 + d2 / (1 + ...)) by Lentz's method, taking the numerators in pairs."""
     fraction, above, below = 1.0, 1.0, 0.0
     for m in range(_MAX_TERMS):
-        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
-        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
         previous = fraction
-        for numerator in (odd, even):
+        for numerator in numerators(m):
             below = 1 / (1 + numerator * below or _ALMOST_ZERO)
             above = 1 + numerator / above or _ALMOST_ZERO
             fraction *= above * below
         if math.isclose(fraction, previous, rel_tol=1e-15):
-            break
-    return math.exp(-a * math.log1p(odds) - b * math.log1p(1 / odds) - _log_beta(a, b)) / (a * fraction)
+            return fraction
+    raise ArithmeticError("a tail area did not converge")

@@ -1,5 +1,6 @@
 """Reading and writing JSON that is stored as text."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -9,6 +10,9 @@ from wattmart.functions.columns import ColumnOrName, is_true
 
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Drawn at random, so that no text can bring the marker along.
+_END_MARKER = uuid.uuid4().hex
+
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Test that the whole text is one well-formed JSON object; never null.
@@ -16,10 +20,10 @@ def is_json_object(text: ColumnOrName) -> Column:
     Spark's JSON functions stop at the first closing brace and ignore what follows. Putting the text into
     an array ahead of a marker makes them read it to its end.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end": 1}]'))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"end": "{_END_MARKER}"}}]'))
     markers = F.from_json(wrapped, "array<struct<end: string>>", _STANDARD_ONLY)["end"]
     opens_object = F.rlike(text, F.lit(r"^[ \t\r\n]*+[{]"))
-    return is_true(opens_object & (F.slice(markers, 2, 2) == F.lit(["1"])))
+    return is_true(opens_object & (F.slice(markers, 2, 2) == F.lit([_END_MARKER])))
 
 
 def json_field(text: ColumnOrName, field: str) -> Column:

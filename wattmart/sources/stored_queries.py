@@ -1,5 +1,6 @@
 """Parameterised SQL over stored tables."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,15 @@ def run_query(
 ) -> DataFrame:
     """Run Spark SQL in which ``{name}`` stands for a table and ``:name`` for a parameter.
 
-    Parameters are bound as values after parsing, so they can never change the query.
+    Parameters are bound as values after parsing, so they can never change the query. Any other braces, as in a
+    regular expression, mean what they mean in SQL.
     """
-    return spark.sql(query, args=dict(parameters or {}), **tables)
+
+    def protected(braced: re.Match) -> str:
+        return braced[0] if braced[1] in tables else braced[0].replace("{", "{{").replace("}", "}}")
+
+    template = re.sub(r"\{(\w+)\}|[{}]", protected, query) if tables else query
+    return spark.sql(template, args=dict(parameters or {}), **tables)
 
 
 def run_scalar_query(
