@@ -9,11 +9,14 @@ from wattmart.jobs import JOBS
 FIXED_ROWS = {
     "approx_column_cardinality": 72,
     "approx_measure_quantiles": 40,
+    "check_feed_scope": 3_468,
     "check_stage_constraints": 10,
     "describe_feed_measures": 8,
     "describe_imputed_mw": 3,
     "describe_model_variables": 21,
     "find_absorbed_regressors": 9,
+    "imputation_sensitivity": 1,
+    "ingest_checked_sources": 3,
     "load_mart_dimensions": 5,
     "mart_quality_gate": 21,
     "model_input_gate": 14,

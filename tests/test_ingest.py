@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, expected_rows, rows_of, saved_csv, saved_json, tuples_of, write_tables
-from wattmart.errors import FetchError, MissingColumnsError
+from wattmart.errors import FetchError, MissingColumnsError, QualityError
 from wattmart.plans.ingest import extracts, live, raw, uploads
 from wattmart.plans.layout import RAW_RETAIL
 from wattmart.plans.workspace import Workspace
@@ -73,13 +73,15 @@ def test_raw_loads_replace_or_append_and_ignore_empty_input(spark, tiny_dir, run
     assert (report["dropped_columns"], report["null_filled_columns"]) == (["fetched_at"], ["price_units"])
 
     assert raw.load_raw(space, raw.RETAIL, feed.limit(0), "empty").count() == size
-    assert raw.load_raw(space, raw.RETAIL, feed, "again", append=True).count() == 2 * size
+    assert raw.load_raw(space, raw.RETAIL, feed, "again", append=True).count() == size
+    elsewhere = feed.withColumn("area_id", -feed.area_id)
+    assert raw.load_raw(space, raw.RETAIL, elsewhere, "other areas", append=True).count() == 2 * size
     assert raw.load_raw(space, raw.RETAIL, feed, "afresh").count() == size
     with pytest.raises(MissingColumnsError, match="price, sales"):
         raw.load_raw(space, raw.RETAIL, feed.drop("price", "sales"), "broken")
 
 
-def test_a_csv_file_without_areas_loads_with_one_area_per_state(spark, tmp_path):
+def test_a_csv_file_without_areas_loads_statewide_but_not_beside_areas(spark, tiny_dir, tmp_path, run):
     lines = [
         "Facility ID,Name,State,Status,County,Lat,Long,Facility Size (sq. ft.),name,NAME!",
         'F1,old,QA,Proposed,,1,2,"1,000",second,third',
@@ -87,11 +89,29 @@ def test_a_csv_file_without_areas_loads_with_one_area_per_state(spark, tmp_path)
         'F1,new,QB,Operating,,1,2,"2,500",second,third',
     ]
     (tmp_path / "facilities.csv").write_text("\n".join(lines))
-    loaded = raw.load_facility_file(spark, str(tmp_path))
+    with pytest.raises(MissingColumnsError, match="area_id"):
+        raw.load_facility_file(spark, str(tmp_path), run)
+    loaded = raw.load_facility_file(spark, str(tmp_path), run, statewide=True)
     assert tuples_of(loaded, "facility_id", "name", "area_id", "facility_size_sqft") == [
         ("F1", "new", int("QB", 36), 2_500),
         ("F2", 'two\nlines, "quoted"', int("QA", 36), None),
     ]
+    with pytest.raises(QualityError, match="areas of this warehouse are states"):
+        raw.load_raw_retail(spark, tiny_dir, run)
+
+
+@pytest.mark.parametrize("splittable", [False, True])
+def test_each_file_of_a_folder_has_its_own_header_and_the_later_one_wins(spark, tmp_path, splittable):
+    (folder := tmp_path / "facilities.csv").mkdir()
+    (folder / "3.csv").write_text("")
+    assert raw.load_facility_file(spark, str(tmp_path), splittable=splittable).isEmpty()
+
+    rest = "county,lat,long"
+    (folder / "1.csv").write_text(f"facility_id,state,status,area_id,name,{rest}\nF1,QA,Proposed,1\nF2,QB,Closed,2")
+    (folder / "2 b.csv").write_text(f"status,state,facility_id,name,area_id,{rest}\nOperating,QC,F1,{'x' * 999},3")
+    loaded = raw.load_facility_file(spark, str(tmp_path), splittable=splittable)
+    expected = [("F1", "QC", "Operating", 3, 3), ("F2", "QB", "Closed", 2, 2)]
+    assert tuples_of(loaded, "facility_id", "state", "status", "area_id", "line_no") == expected
 
 
 def test_extraction_resumes_without_losing_or_doubling_pages(spark, sample_dir, run):
@@ -139,6 +159,7 @@ def test_extracted_generation_records_load_once_per_key(spark, sample_dir):
 
 def flaky_service(folder, total):
     """Serve numbered records, echoing the address. Each page times out once, and some fail while told to."""
+    required = raw.RETAIL.required + raw.OPERATIONS.required
 
     def get(address, _):
         parts = urlsplit(address)
@@ -150,9 +171,7 @@ def flaky_service(folder, total):
             raise TimeoutError
         if Path(folder, f"outage-{offset}").exists():
             return 503, "<html>busy</html>"
-        fields = dict.fromkeys(
-            "period stateid location sectorid fueltypeid customers price revenue sales generation cost".split(), "1"
-        )
+        fields = dict.fromkeys(["areaid", *required], "1")
         data = [{**fields, "n": n} for n in range(offset, min(offset + length, total))]
         return 200, json.dumps({"response": {"total": str(total), "data": data}, "request": address})
 
@@ -189,6 +208,9 @@ def test_requests_name_their_facets_and_waits_double_from_one_second():
     query = parse_qs(urlsplit(request.address(5_000, API_KEY)).query)
     assert (query["facets[stateid][]"], query["length"], query["api_key"]) == (["QA", "QB"], ["5000"], [API_KEY])
 
+    with pytest.raises(FetchError, match="name the states"):
+        live.feed_request("retail", "https://host.example/retail", [], "2023-01", "2025-10")
+
     waits = []
     client = Client(API_KEY, lambda address, timeout: (200, '{"cut off'), sleep=waits.append)
     assert [attempt["attempt"] for attempt in client.attempts(replace(request, page_size=10), 0)] == [1, 2, 3, 4, 5, 6]

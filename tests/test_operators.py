@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import session_settings, tuples_of
+from tests.support import plan_of, session_settings, tuples_of
 from wattmart.errors import MissingColumnsError, QualityError
 from wattmart.operators import checks, conform, merge
+from wattmart.operators.joins import join_sparing_hot_keys
 from wattmart.operators.numbering import number_rows, top_k
 from wattmart.operators.profiling import dataset_overview, null_rates
 from wattmart.operators.quantiles import SUBDIVISIONS, group_medians, summarize, winsorize
@@ -180,3 +181,17 @@ def test_checks_pass_on_their_bounds_and_enforcing_names_the_failures(spark):
     checks.enforce(results.where("passed"))
     with pytest.raises(QualityError, match=r"t\.dangling \(key\) = 3"):
         checks.enforce(results)
+
+
+def test_rows_of_hot_and_null_keys_are_joined_where_they_lie(spark):
+    rows = spark.range(100).selectExpr("id", "if(id < 20, null, greatest(id, 60)) AS key")
+    joined = join_sparing_hot_keys(rows, spark.range(90).selectExpr("id AS key", "-id AS value"), "key", hot_rows=10)
+    assert tuples_of(joined, "id", "value") == [(n, -max(n, 60) if 20 <= n < 90 else None) for n in range(100)]
+    assert "Union" in plan_of(joined)
+
+
+def test_a_dimension_member_without_a_key_fails_the_lookup(spark):
+    members = local_frame(spark, [(0, 7), (1, None)], "id bigint, sk bigint")
+    assert tuples_of(merge.resolve_keys(spark.range(0, 3, 2), members, "id", "sk")) == [(7,)]
+    with pytest.raises(Exception, match="has no sk"):
+        merge.resolve_keys(spark.range(2), members, "id", "sk").collect()

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, expected_rows, rows_of, tuples_of, write_rows
+from tests.support import assert_same_rows, expected_rows, rows_of, tuples_of, write_rows, write_tables
 from wattmart.jobs import JOBS
+from wattmart.plans.workspace import Workspace
 from wattmart.sources import files
+from wattmart.streaming.exposure import CONTRIBUTIONS, REPORTED_EXPOSURE, SUBTOTALS, apply_lines
 
 STREAMS = {
     "stream_page_landing": ("feed_pages", "response_id"),
@@ -35,16 +37,15 @@ def test_a_stream_survives_late_rows_replays_and_a_crash(spark, odd_dir, tmp_pat
     deliver(newest_first[:half])
     JOBS[name](spark, str(tmp_path), run)
 
-    write_new = files.write_new
+    publish = files.write_atomically
 
-    def crash_after_publishing(session, path, *content):
-        write_new(session, path, *content)
-        if "/published/" in path:
-            raise RuntimeError("lost before the batch was recorded as done")
+    def crash_after_publishing(*arguments):
+        publish(*arguments)
+        raise RuntimeError("lost before the batch was recorded as done")
 
     deliver(newest_first[half - 20 :])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(files, "write_new", crash_after_publishing)
+        patch.setattr(files, "write_atomically", crash_after_publishing)
         JOBS[name](spark, str(tmp_path), run)
     assert_same_rows(rows_of(JOBS[name](spark, str(tmp_path), run)), expected_rows(name, odd_dir))
 
@@ -83,3 +84,24 @@ def test_a_facility_that_moves_or_closes_leaves_no_trace(spark, tmp_path, run):
     deliver([line(5, "huge", 3, "7"), line(6, "alone", 2, "5", "Closed")])
     exposure = JOBS["stream_area_exposure"](spark, str(tmp_path), run)
     assert tuples_of(exposure, "area_id", "total_mw") == [(1, 0.1), (3, 7), (4, 2)]
+
+
+def test_a_one_line_batch_neither_reads_nor_writes_other_partitions(spark, tmp_path, run):
+    site = {"state": "QA", "status": "Operating", "mw_high": "1"}
+    lines = [site | {"line_no": number, "facility_id": str(number % 40), "area_id": number} for number in range(41)]
+    space = Workspace(spark, write_tables(tmp_path, facility_rows=lines), run)
+    apply_lines(space, space.input("facility_rows").where("line_no < 40"))
+
+    moved, others = space.input("facility_rows").where("facility_id = '0'"), {}
+    for spec in (CONTRIBUTIONS, SUBTOTALS, REPORTED_EXPOSURE):
+        touched = space.table(spec).read(spec.parts_of(moved)).inputFiles()
+        paths = [Path(file.removeprefix("file:")) for file in space.read(spec).inputFiles() if file not in touched]
+        others |= {path: path.read_bytes() for path in paths}
+    # The other partitions are made unreadable on purpose while the batch is applied.
+    for path in others:
+        path.write_bytes(b"unreadable")
+    apply_lines(space, moved.where("line_no = 40"))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) > 30
+    assert tuples_of(space.read(REPORTED_EXPOSURE), "area_id", "total_mw") == [(area, 1) for area in range(1, 41)]

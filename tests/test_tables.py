@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import ODD_TEXTS
 from tests.support import plan_of, tuples_of
@@ -14,6 +15,7 @@ from wattmart.sources import snapshots, tables
 from wattmart.sources.stored_queries import run_scalar_query
 
 SPEC = tables.TableSpec("stage/things", {"key": "string", "version": "int"}, ("key",), greatest_wins("version"))
+BY_LENGTH = replace(SPEC, partitioning=lambda: F.length("key"))
 
 
 def things(spark, *rows):
@@ -30,14 +32,25 @@ def test_a_failed_or_refused_write_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(QualityError):
         table.replace(things(spark, ("b", 2)), before_publishing=refuse)
     with pytest.raises(Exception, match="lost midway"):
-        table.append(spark.range(8).selectExpr("if(id = 7, raise_error('lost midway'), 'c') AS key", "3 AS version"))
+        table.replace(spark.range(8).selectExpr("if(id = 7, raise_error('lost midway'), 'c') AS key", "3 AS version"))
     with pytest.raises(MissingColumnsError):
         table.replace(things(spark).drop("version"))
     assert tuples_of(table.read()) == [("a", 1)]
 
 
+def test_a_write_that_doubles_a_key_is_refused(spark, tmp_path):
+    table = tables.Table(spark, str(tmp_path), SPEC)
+    table.replace(things(spark, ("a", 1)))
+    with pytest.raises(QualityError, match="double a key"):
+        table.replace(things(spark, ("b", 1), ("b", 2)))
+    with pytest.raises(ValueError, match="double a key"):
+        table.append(things(spark, ("a", 2)))
+    assert tuples_of(table.read()) == [("a", 1)]
+
+
 def test_appending_keeps_the_seed_and_replacing_keeps_earlier_reads_valid(spark, tmp_path):
-    table = tables.Table(spark, str(tmp_path), SPEC, seed=lambda: things(spark, ("seed", 0)).drop("version"))
+    log = replace(SPEC, key=())
+    table = tables.Table(spark, str(tmp_path), log, seed=lambda: things(spark, ("seed", 0)).drop("version"))
     table.append(things(spark, ("a", 1)))
     before = table.read()
     table.replace(things(spark, ("b", 2)))
@@ -46,27 +59,24 @@ def test_appending_keeps_the_seed_and_replacing_keeps_earlier_reads_valid(spark,
     assert tuples_of(spark.read.parquet(*table.unused_folders())) == tuples_of(before)
 
 
-def test_amendments_resolve_to_the_newest_revision_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_AMENDMENTS", 2)
-    table = tables.RevisedTable(spark, str(tmp_path), SPEC)
-    for delivery in [[("a", 5), ("b", 1)], [("a", 4), ("b", 2)], [("b", 2)]]:
-        table.amend(things(spark, *delivery))
-    assert table.revisions().count() == 5
-    assert tuples_of(table.read()) == [("a", 5), ("b", 2)]
-    assert tuples_of(table.read(matching=things(spark, ("b", 0)).select("key"))) == [("b", 2)]
-    table.amend(things(spark, ("c", 1)))
-    assert tuples_of(table.revisions()) == [("a", 5), ("b", 2), ("c", 1)]
+def test_upserts_keep_the_newest_revision_and_rewrite_only_their_partitions(spark, tmp_path):
+    table = tables.Table(spark, str(tmp_path), BY_LENGTH, seed=lambda: things(spark, ("seed", 0), (None, 0)))
+    table.upsert(things(spark, ("a", 5), ("b", 1), ("cc", 1)))
+    untouched = set(table.read([0, 2, 4]).inputFiles())
+    for delivery in [[("a", 4), ("b", 2)], [("b", 2)], []]:
+        table.upsert(things(spark, *delivery))
+    assert tuples_of(table.read()) == [(None, 0), ("a", 5), ("b", 2), ("cc", 1), ("seed", 0)]
+    assert len(untouched) == 3 and untouched < set(table.read().inputFiles())
+    assert "Exchange" not in plan_of(table.read())
+    assert not any(folder in file for folder in table.unused_folders() for file in table.read().inputFiles())
 
 
-def test_small_amendments_are_merged_without_rewriting_the_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_AMENDMENTS", 2)
-    table = tables.RevisedTable(spark, str(tmp_path), SPEC)
-    base = table.upsert(things(spark, *((key, 1) for key in "abcdefghij")))
-    for revision in [("a", 3), ("a", 2), ("b", 2), ("c", 0)]:
-        table.amend(things(spark, revision))
-    assert set(base.inputFiles()) < set(table.revisions().inputFiles())
-    assert tuples_of(table.revisions().where("version != 1")) == [("a", 3), ("b", 2), ("c", 0)]
-    assert tuples_of(table.read()) == [("a", 3), ("b", 2), *((key, 1) for key in "cdefghij")]
+def test_replacing_partitions_can_empty_them_but_not_reach_others(spark, tmp_path):
+    table = tables.Table(spark, str(tmp_path), BY_LENGTH, seed=lambda: things(spark, ("a", 1), ("bb", 1), ("ccc", 1)))
+    table.replace(things(spark, ("d", 2)), parts=[1, 2])
+    with pytest.raises(QualityError, match="outside"):
+        table.replace(things(spark, ("ccc", 2)), parts=[1])
+    assert tuples_of(table.read()) == [("ccc", 1), ("d", 2)]
 
 
 def test_a_draft_is_invisible_until_it_is_published(spark, tmp_path):
@@ -77,16 +87,6 @@ def test_a_draft_is_invisible_until_it_is_published(spark, tmp_path):
     assert tuples_of(table.read()) == [("a", 1)]
 
 
-@pytest.mark.parametrize(("n_wanted", "reaches_scan"), [(0, False), (3, True), (150, False)])
-def test_a_narrowed_read_hands_few_clusters_to_the_scan(spark, tmp_path, n_wanted, reaches_scan):
-    table = tables.RevisedTable(spark, str(tmp_path), replace(SPEC, cluster_by="key"))
-    rows = [(f"{number:03d}", 1) for number in range(200)]
-    table.upsert(things(spark, *rows))
-    found = table.read(matching=things(spark, *rows[:n_wanted]).select("key"))
-    assert ("In(key" in plan_of(found, "formatted")) == reaches_scan
-    assert tuples_of(found) == rows[:n_wanted]
-
-
 @pytest.mark.parametrize("file_format", snapshots.FORMATS)
 def test_snapshots_lose_no_text(spark, tmp_path, file_format):
     texts = [*ODD_TEXTS, "#hash", '""', '\\"', "NaN", "\0", " \r", "\N{ZERO WIDTH NO-BREAK SPACE}x", "long," * 9_000]
@@ -108,3 +108,9 @@ def test_a_parameter_is_only_ever_a_value(spark):
     query = "SELECT version FROM {things} WHERE key = :key"
     for key, version in [*tuples_of(stored["things"]), ("absent", None)]:
         assert run_scalar_query(spark, query, stored, {"key": key}) == version
+
+
+def test_braces_that_name_no_table_belong_to_the_query(spark):
+    query = "SELECT concat(key, '{other}}{') FROM {things} WHERE key RLIKE '^[A-Z]{2}$'"
+    assert run_scalar_query(spark, query, {"things": things(spark, ("QAX", 1), ("QA", 1))}) == "QA{other}}{"
+    assert run_scalar_query(spark, "SELECT '{2}'", {}) == "{2}"

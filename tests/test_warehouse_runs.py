@@ -110,6 +110,9 @@ def test_a_stopped_study_restarts_after_its_finished_stages(spark, tiny_dir, run
     model = DenseModel(expected_rows("prepare_regression_sample", as_frozen), PRICE, REGRESSORS)
     assert (result.nobs, result.beta) == (model.n, pytest.approx(model.slopes[0]))
     assert len(saved_csv(run, "covariance_sensitivity")) == 4 and len(saved_csv(run, "model_variables")) == 21
+    assert len(saved_csv(run, "frequent_codes")) == len(expected_rows("frequent_codes", tiny_dir))
+    assert len(saved_csv(run, "feed_measures")) == 8 and saved_csv(run, "exposure_variation")[0]["passed"] == "true"
+    assert saved_json(run, "sample_size")["rows_kept"] == result.nobs
     assert saved_json(run, "manifest")["source_dir"] == tiny_dir
     report = Path(space.run_dir, "report.md").read_text()
     assert f"{result.beta:+.4g} cents per kWh" in report and "| panel | states |" in report

@@ -31,6 +31,13 @@ class Panel:
     rows: DataFrame
     entity: str
     time: str
+    is_arranged: bool = False
+
+    def stored(self) -> "Panel":
+        """Store the rows with those of each entity together, so that no later pass has to shuffle them."""
+        others = [name for name in self.rows.columns if name not in (self.entity, self.time)]
+        arranged = arranged_by_entity(self.rows.select(self.entity, self.time, *others))
+        return Panel(checkpointed(arranged), self.entity, self.time, is_arranged=True)
 
 
 @dataclass(frozen=True)
@@ -179,7 +186,8 @@ def is_singular(matrix: np.ndarray) -> bool:
 
 def _centred(panel: Panel, variables: Sequence[str], means: np.ndarray) -> DataFrame:
     values = {name: panel.rows[name] - mean for name, mean in zip(variables, means.tolist())}
-    return arranged_by_entity(panel.rows.withColumns(values).select(panel.entity, panel.time, *variables))
+    centred = panel.rows.withColumns(values).select(panel.entity, panel.time, *variables)
+    return centred if panel.is_arranged else arranged_by_entity(centred)
 
 
 def _solve_directly(overlap: np.ndarray, sizes: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -190,7 +198,8 @@ def _solve_directly(overlap: np.ndarray, sizes: np.ndarray, targets: np.ndarray)
         leaders, previous = np.where(linked, leaders[leaders], len(sizes)).min(axis=1), leaders
     free = leaders != np.arange(len(sizes))
     effects = np.zeros_like(targets)
-    effects[free] = np.linalg.solve((np.diag(sizes) - overlap)[np.ix_(free, free)], targets[free])
+    # Not ``solve``: OpenBLAS's threaded LU can hang in a process that has forked, as this one has to start the JVM.
+    effects[free] = np.linalg.lstsq((np.diag(sizes) - overlap)[np.ix_(free, free)], targets[free])[0]
     return effects
 
 

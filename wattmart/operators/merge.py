@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.functions.columns import all_of, is_true
+from wattmart.operators.joins import join_lookup
 from wattmart.operators.numbering import number_rows
-from wattmart.runtime import broadcast_if_small, concurrently
+from wattmart.runtime import concurrently
 from wattmart.schema import quoted
 
 
@@ -67,8 +68,9 @@ def cascade_delete(
     parents: DataFrame, children: DataFrame, keys: Sequence[str], condition: Column
 ) -> tuple[DataFrame, DataFrame]:
     """Delete the parents that meet ``condition`` along with their children; orphans stay."""
-    doomed = broadcast_if_small(parents.where(condition).select(*keys))
-    return parents.where(~is_true(condition)), children.join(doomed, list(keys), "left_anti")
+    doomed = parents.where(condition).select(F.struct(*keys).alias("_parent"), F.lit(True).alias("_is_doomed"))
+    marked = join_lookup(children.withColumn("_parent", F.struct(*keys)), doomed, "_parent", doomed.count())
+    return parents.where(~is_true(condition)), marked.where(F.isnull("_is_doomed")).select(*children.columns)
 
 
 def assign_surrogate_keys(members: DataFrame, stored: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
@@ -84,5 +86,10 @@ def assign_surrogate_keys(members: DataFrame, stored: DataFrame, natural_key: st
 
 
 def resolve_keys(rows: DataFrame, dimension: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
-    """Swap a natural key for the dimension's surrogate key; rows without a member drop."""
-    return rows.join(dimension.select(natural_key, surrogate_key), natural_key).drop(natural_key)
+    """Swap a natural key for the dimension's surrogate key, so that each row that is left refers to a member.
+
+    Rows without a member drop, and a member without a key fails the job that computes them.
+    """
+    key = F.coalesce(surrogate_key, F.raise_error(f"a dimension member has no {surrogate_key}"))
+    joined = rows.join(dimension.select(natural_key, surrogate_key), natural_key)
+    return joined.withColumn(surrogate_key, key).drop(natural_key)

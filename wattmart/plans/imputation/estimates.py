@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from wattmart.errors import ModelError
 from wattmart.functions.columns import double_literal, first_match
 from wattmart.functions.numbers import clipped, finite
+from wattmart.operators.joins import join_lookup
 from wattmart.operators.quantiles import group_medians, summary_of
 from wattmart.plans.imputation.features import landed_features
 from wattmart.plans.imputation.registry import current_run, publish_run
 from wattmart.plans.layout import IMPUTATION_RESULTS, IMPUTATION_RUNS
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.runtime import broadcast_if_small, checkpointed, concurrently
+from wattmart.runtime import checkpointed, concurrently
 
 # No estimate may exceed this multiple of this quantile of the reported MW.
 CAP_HEADROOM = 1.5
@@ -83,7 +84,7 @@ def with_median_fallback(banded: DataFrame) -> DataFrame:
         "mw_final": F.coalesce("mw_final", fallback),
         "filled_by": F.when(is_scored, "model").when(F.isnotnull("median"), "band_median").otherwise("overall_median"),
     }
-    return banded.join(broadcast_if_small(by_band), "sizerank_final", "left").withColumns(filled).drop("median")
+    return join_lookup(banded, by_band, "sizerank_final", by_band.count()).withColumns(filled).drop("median")
 
 
 def current_run_mw(space: Workspace) -> DataFrame:
@@ -118,9 +119,7 @@ def register_imputation_run(spark: SparkSession, source_dir: str, run: Run | Non
     """Store the median-completed estimates as the only current run, and list the registry with its sizes."""
     run = run or BASELINE_RUN
     space = Workspace(spark, source_dir, run)
-    if current_run(space).run_id != run.run_id:
-        estimates = _completed_estimates(space).where("mw_final >= 0")
-        publish_run(space, estimates, "band_median", {"random_seed": run.seed}, {})
+    publish_run(space, _completed_estimates(space).where("mw_final >= 0"), "band_median", {"random_seed": run.seed}, {})
     sizes = space.read(IMPUTATION_RESULTS).groupBy("run_id").agg(F.count("*").alias("n_results"))
     return space.read(IMPUTATION_RUNS).join(sizes, "run_id", "left").fillna({"n_results": 0})
 

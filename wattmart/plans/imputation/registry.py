@@ -111,12 +111,12 @@ def _store_results(space: Workspace, estimates: DataFrame) -> None:
     incoming = estimates.withColumn("run_id", F.lit(space.run.run_id)).withColumns(
         {"mw_imputed": F.col("mw_final"), "diagnostics": json_object(DIAGNOSTICS), "inserted_at": space.clock}
     )
-    if table.exists() and table.read().where(is_own).isEmpty():
-        table.append(incoming)
-        return
-    # The first write brings older results up to date. Only this run's rows can match, so the others bypass the join.
-    stored = evolved_results(table.read(), space.clock).select(*IMPUTATION_RESULTS.columns)
-    table.replace(stored.where(~is_own).union(upsert(stored.where(is_own), incoming, IMPUTATION_RESULTS.key)))
+    # The first write brings all older results up to date; later ones rewrite only the partition of this run.
+    own_id = local_frame(space.spark, [(space.run.run_id,)], "run_id string")
+    parts = IMPUTATION_RESULTS.parts_of(own_id) if table.exists() else None
+    stored = evolved_results(table.read(parts), space.clock).select(*IMPUTATION_RESULTS.columns)
+    merged = stored.where(~is_own).union(upsert(stored.where(is_own), incoming, IMPUTATION_RESULTS.key))
+    table.replace(merged, parts=parts)
 
 
 def _make_current(

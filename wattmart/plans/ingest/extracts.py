@@ -7,9 +7,14 @@ from wattmart.functions.columns import ColumnOrName
 from wattmart.functions.names import normalize_field
 from wattmart.functions.text import redacted
 from wattmart.operators.conform import target_of
+from wattmart.operators.joins import join_lookup
+from wattmart.operators.numbering import number_rows
+from wattmart.operators.reshape import union_all
 from wattmart.plans.ingest.raw import FEEDS, RawSource, load_raw
+from wattmart.plans.layout import STAGE_OPERATIONS, STAGE_RETAIL
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.runtime import broadcast_if_small, checkpointed
+from wattmart.runtime import checkpointed
+from wattmart.sources import files
 from wattmart.sources.inputs import input_path
 from wattmart.sources.pages import PAGE, Walk, is_answered, open_responses, page_records
 from wattmart.sources.tables import TableSpec
@@ -28,6 +33,10 @@ _RECORDS = {
     "fields": "map<string, string>",
 }
 
+# The ``size`` records of a response have the numbers that end with ``record_no``.
+_GRANTS = {"origin": "string", "response_id": "bigint", "size": "int", "record_no": "bigint"}
+_STAGE_TABLES = {"retail": STAGE_RETAIL, "operations": STAGE_OPERATIONS}
+
 
 def extract_records(space: Workspace, responses: DataFrame, feed: str, page_size: int, table_name: str) -> DataFrame:
     """Add the records of a feed's acceptable pulls to a snapshot table, and return the whole snapshot.
@@ -65,12 +74,35 @@ def extract_operations_pages(spark: SparkSession, source_dir: str, run: Run | No
     return _with_fields(records, *keys, "generation", "cost", "consumption-for-eg-btu", "total-consumption-btu")
 
 
-def records_as_feed(records: DataFrame, source: RawSource, page_size: int) -> DataFrame:
-    """Spread extracted records over a feed's columns, whichever way the service spelled each field.
+def with_record_numbers(space: Workspace, records: DataFrame, feed: str, origin: str) -> DataFrame:
+    """Give extracted records a ``record_no`` in order of response and position, above every number known so far.
+
+    So a fetched record is newer than all that have landed or been stored before it. Each response of the log
+    ``origin`` is granted its stretch of numbers once, and keeps it when it is loaded again.
+    """
+    source, table = FEEDS[feed], space.table(TableSpec(f"raw/{feed}_record_numbers", _GRANTS))
+    sizes = records.groupBy("response_id").agg((F.max("record_pos") + 1).alias("size"))
+    new = sizes.join(table.read().where(F.col("origin") == origin), "response_id", "left_anti")
+    numbered, count = number_rows(new, ["response_id"], "place")
+    if count:
+        known = [table.read(), space.read(source.table), space.read(_STAGE_TABLES[feed])]
+        if files.exists(space.spark, input_path(space.source_dir, source.name)):
+            known.append(space.input(source.name))
+        (highest,), (stretch,) = space.together(
+            union_all(rows.select("record_no") for rows in known).agg(F.zeroifnull(F.max("record_no"))).first,
+            numbered.agg(F.max("size")).first,
+        )
+        table.append(numbered.withColumns({"origin": F.lit(origin), "record_no": numbered.place * stretch + highest}))
+    granted = records.join(table.read().where(F.col("origin") == origin), "response_id")
+    record_no = granted.record_no - granted["size"] + 1 + granted.record_pos
+    return granted.select(*records.columns, record_no.alias("record_no"))
+
+
+def records_as_feed(records: DataFrame, source: RawSource) -> DataFrame:
+    """Spread numbered records over a feed's columns, whichever way the service spelled each field.
 
     A field that already bears a column's name is preferred to a respelling, and an earlier respelling to a later.
-    Names are matched once per layout of fields instead of once per record. Records are numbered in the order in
-    which they were received.
+    Names are matched once per layout of fields instead of once per record.
     """
     records = records.withColumn("layout", F.map_keys("fields"))
     layouts = checkpointed(_with_places(records.select("layout").distinct(), source))
@@ -80,9 +112,12 @@ def records_as_feed(records: DataFrame, source: RawSource, page_size: int) -> Da
         for index, name in enumerate(source.columns)
         if name in fed or name in source.required
     )
-    record_no = records.response_id * page_size + records.record_pos
-    placed = records.join(broadcast_if_small(layouts, _MAX_BROADCAST_LAYOUTS), "layout", "left")
-    return placed.select(record_no.alias("record_no"), *values)
+    return join_lookup(records, layouts, "layout", layouts.count(), _MAX_BROADCAST_LAYOUTS).select("record_no", *values)
+
+
+def pulled_feed(space: Workspace, feed: str) -> DataFrame:
+    """Extract the logged responses of a feed, and give their records with the columns and numbers of landed ones."""
+    return records_as_feed(with_record_numbers(space, _extract_logged(space, feed), feed, "logged"), FEEDS[feed])
 
 
 def load_extracted_retail(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -133,8 +168,7 @@ def _extract_logged(space: Workspace, feed: str) -> DataFrame:
 
 
 def _load_logged(space: Workspace, feed: str) -> DataFrame:
-    rows = records_as_feed(_extract_logged(space, feed), FEEDS[feed], LOGGED_PAGE_SIZE)
-    return load_raw(space, FEEDS[feed], rows, input_path(space.source_dir, "feed_pages"))
+    return load_raw(space, FEEDS[feed], pulled_feed(space, feed), input_path(space.source_dir, "feed_pages"))
 
 
 def _with_fields(records: DataFrame, *fields: str) -> DataFrame:

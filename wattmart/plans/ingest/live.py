@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattmart.errors import FetchError
 from wattmart.functions.text import REDACTED
 from wattmart.operators.reshape import union_all
-from wattmart.plans.ingest.extracts import extract_records, records_as_feed
+from wattmart.plans.ingest.extracts import extract_records, records_as_feed, with_record_numbers
 from wattmart.plans.ingest.raw import FEEDS, load_raw
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.schema import arrow_schema, ddl
@@ -23,6 +23,10 @@ from wattmart.sources.tables import Table, TableSpec
 
 API_KEY_VARIABLE = "WATTMART_API_KEY"
 
+# What the study asks of both feeds, unless told otherwise. Listing the states keeps national totals out.
+STATES = tuple(first + second for first in "QXZ" for second in "ABCDEFGHIJKLMNOPQ")
+FIRST_MONTH, LAST_MONTH = "2023-01", "2025-10"
+
 # Responses are saved after this many pages, which is the most that a stop can cost.
 PAGES_PER_WAVE = 1_000
 
@@ -46,7 +50,9 @@ _RESPONSE_LOG = {**_RESPONSE, "is_usable": "boolean", "n_records": "bigint", "de
 def feed_request(
     feed: str, url: str, states: Sequence[str], start: str, end: str, statewide: bool = False
 ) -> FeedRequest:
-    """Ask for every measure of a feed in the given states, or in all if none is given."""
+    """Ask for every measure of a feed in the given states."""
+    if not states:
+        raise FetchError("name the states to fetch; without any, the service would also send regional totals")
     source = FEEDS[feed]
     _, *key = source.table.key
     sort_by = key if statewide else [*key, "areaid"]
@@ -109,7 +115,7 @@ class Pull:
         return places.mapInArrow(request_pages, ddl(_RESPONSE))
 
 
-def fetch_feed(space: Workspace, request: FeedRequest, client: Client, load: bool = False) -> DataFrame:
+def fetch_feed(space: Workspace, request: FeedRequest, client: Client, load: bool, statewide: bool) -> DataFrame:
     """Fetch a feed into its snapshot of records and, with ``load``, on into its raw table; gives the records.
 
     The pull's id follows from the run's id and the request, so repeating a run fetches only what is missing.
@@ -120,8 +126,9 @@ def fetch_feed(space: Workspace, request: FeedRequest, client: Client, load: boo
     pull.complete()
     snapshot = extract_records(space, pull.responses(), feed, request.page_size, f"raw/live_{feed}_extract")
     records = snapshot.where(F.col("pull_id") == pull_id)
-    if load:
-        load_raw(space, FEEDS[feed], records_as_feed(records, FEEDS[feed], request.page_size), address)
+    if load and not records.isEmpty():
+        rows = records_as_feed(with_record_numbers(space, records, feed, "live"), FEEDS[feed])
+        load_raw(space, FEEDS[feed], FEEDS[feed].with_areas(rows, statewide), address, statewide=statewide)
     return records
 
 
@@ -132,9 +139,9 @@ def fetch_live_feed(
     *,
     retail_url: str,
     operations_url: str,
-    states: Sequence[str] = (),
-    start: str = "2023-01",
-    end: str = "2025-10",
+    states: Sequence[str] = STATES,
+    start: str = FIRST_MONTH,
+    end: str = LAST_MONTH,
     statewide: bool = False,
     load: bool = False,
     client: Client | None = None,
@@ -149,7 +156,8 @@ def fetch_live_feed(
     space, client = Workspace(spark, source_dir, run), client or Client(os.environ[API_KEY_VARIABLE])
     urls = {"retail": retail_url, "operations": operations_url}
     requests = [feed_request(feed, url, states, start, end, statewide) for feed, url in urls.items()]
-    records = union_all(space.together(*(partial(fetch_feed, space, request, client, load) for request in requests)))
+    fetches = (partial(fetch_feed, space, request, client, load, statewide) for request in requests)
+    records = union_all(space.together(*fetches))
     fields = records["fields"]
     return records.select(
         "feed",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wattmart.functions.numbers import NumberRule, lenient_number, strict_number
 from wattmart.functions.text import redacted, row_hash, state_number
 from wattmart.operators.conform import (
+    add_missing_columns,
     conform,
     rename_to_targets,
     require_columns,
@@ -48,16 +49,20 @@ class RawSource:
     def read(self, space: Workspace) -> DataFrame:
         """Read the landed source, and fail if it lacks a required column, which would otherwise pass for nulls."""
         require_columns(space.landed(self.name), self.required, self.name)
+        space.claim_grain(statewide=False)
         return space.input(self.name)
 
     def renamed(self, rows: DataFrame) -> DataFrame:
-        """Give the source's columns their raw names, and fail if a required one is absent.
-
-        In a source that knows no service areas, each state is one area.
-        """
+        """Give the source's columns their raw names, and fail if a required one is absent."""
         renamed = require_columns(rename_to_targets(rows, self.columns, self.aliases), self.required, self.name)
-        area = F.col("area_id").try_cast("bigint") if "area_id" in renamed.columns else state_number(F.trim(self.state))
-        return renamed.withColumn("area_id", area)
+        has_areas = "area_id" in renamed.columns
+        return renamed.withColumn("area_id", F.col("area_id").try_cast("bigint")) if has_areas else renamed
+
+    def with_areas(self, rows: DataFrame, statewide: bool) -> DataFrame:
+        """Demand the rows' service areas or, if they are to be taken ``statewide``, make each state one area."""
+        if statewide:
+            return self.renamed(rows).withColumn("area_id", state_number(F.trim(self.state)))
+        return require_columns(self.renamed(rows), ["area_id"], f"{self.name}, unless it is loaded statewide,")
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Give all rows, superseded ones too, the raw table's columns and types; typed rows pass unchanged."""
@@ -67,12 +72,13 @@ class RawSource:
         """Keep the newest row of each key, reading empty text as null but parsing nothing."""
         return self.table.one_per_key(without_empty_text(rows))
 
-    def raw_rows(self, rows: DataFrame) -> DataFrame:
-        """Give the raw table's rows; the hash is of the source's text, before any number is parsed."""
-        newest = self.newest(select_existing(self.renamed(rows), self.columns))
+    def raw_rows(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """Give the raw table's rows, with any ``carried`` texts; the hash is of the text before numbers are parsed."""
+        keyed = add_missing_columns(self.renamed(rows), {"area_id": "bigint"})
+        newest = self.newest(select_existing(keyed, [*self.columns, *carried]))
         fingerprint = row_hash(name if name in newest.columns else F.lit(None) for name in self.hashed)
         stamped = newest.withColumns({"source_name": F.lit(self.name), "source_row_hash": fingerprint})
-        columns = {**self.columns, "source_name": "string", "source_row_hash": "string"}
+        columns = self.columns | dict.fromkeys(["source_name", "source_row_hash", *carried], "string")
         return conform(stamped, columns, self.parse_number)
 
 
@@ -121,15 +127,22 @@ SOURCES = (FACILITIES, RETAIL, OPERATIONS)
 FEEDS = {"retail": RETAIL, "operations": OPERATIONS}
 
 
-def load_raw(space: Workspace, source: RawSource, rows: DataFrame, source_ref: str, append: bool = False) -> DataFrame:
-    """Replace or extend a raw table with ``rows`` and return it; without rows the table stays as it is."""
+def load_raw(
+    space: Workspace, source: RawSource, rows: DataFrame, source_ref: str, append: bool = False, statewide: bool = False
+) -> DataFrame:
+    """Replace a raw table with ``rows``, or merge them in by key, and return it; without rows it stays as it is.
+
+    Rows that bring no ``source_ref`` of their own get the given one. ``statewide`` says that their areas are whole
+    states, which a warehouse of service areas refuses.
+    """
     table = space.table(source.table)
     drift = schema_drift(source.renamed(rows), source.columns)
     has_rows = not rows.isEmpty()
     if has_rows:
-        lineage = {"source_ref": redacted(F.lit(source_ref)), "ingested_at": space.clock}
-        write = table.append if append else table.replace
-        write(source.raw_rows(rows).withColumns(lineage))
+        space.claim_grain(statewide)
+        lineage = {"source_ref": F.coalesce(redacted("source_ref"), redacted(F.lit(source_ref)))}
+        write = table.upsert if append else table.replace
+        write(source.raw_rows(rows, "source_ref").withColumns(lineage | {"ingested_at": space.clock}))
     space.note(f"{source.name}_load", {"table": source.table.name, "loaded": has_rows, "appended": append, **drift})
     return table.read().drop("source_ref", "ingested_at")
 
@@ -145,15 +158,18 @@ def load_facility_file(
     run: Run | None = None,
     file_name: str = "facilities.csv",
     splittable: bool = False,
+    statewide: bool = False,
 ) -> DataFrame:
-    """Load the raw facilities straight from a headed CSV file; without a ``line_no`` column, file order decides.
+    """Load the raw facilities straight from a headed CSV file, or from a folder of them.
 
-    A file is read by one task unless it is ``splittable``, which means that no cell holds a line break.
+    Without a ``line_no`` column, later lines and later file names win. A file is read by one task unless it is
+    ``splittable``, which means that no cell holds a line break. Files without ``area_id`` have to be loaded
+    ``statewide``, with one area per state.
     """
     path = f"{source_dir}/{file_name}"
-    lines = read_csv(spark, path, multi_line=not splittable)
-    line_no = F.col("line_no").try_cast("bigint") if "line_no" in lines.columns else F.monotonically_increasing_id() + 1
-    return load_raw(Workspace(spark, source_dir, run), FACILITIES, lines.withColumn("line_no", line_no), path)
+    required = FACILITIES.required if statewide else (*FACILITIES.required, "area_id")
+    lines = FACILITIES.with_areas(read_csv(spark, path, required, "line_no", multi_line=not splittable), statewide)
+    return load_raw(Workspace(spark, source_dir, run), FACILITIES, lines, path, statewide=statewide)
 
 
 def load_raw_facilities(

@@ -9,17 +9,21 @@ from wattmart.sources.csv_files import file_records, open_files, record_count
 from wattmart.sources.inputs import FACILITY_FILE
 
 
-def read_facility_uploads(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
+def uploaded_records(space: Workspace) -> DataFrame:
     """Snapshot the records of all uploads that have the required columns, and list the files that do not."""
-    space = Workspace(spark, source_dir, run)
-    opened = open_files(space.input("facility_uploads"), FACILITIES.required)
+    opened, width = open_files(space.input("facility_uploads"), FACILITIES.required)
+    records = file_records(opened, width, ["upload_id", "file_name", "received_at"], FACILITY_FILE)
     refused = opened.where(F.size("missing_columns") > 0).select(
         "upload_id", "file_name", F.array_join("missing_columns", ",").alias("missing_columns")
     )
-    records, _ = space.together(
-        lambda: space.snapshot("facility_uploads", file_records(opened, "upload_id", FACILITY_FILE)),
-        lambda: space.listing("refused_uploads", refused),
-    )
+    return space.together(
+        lambda: space.snapshot("facility_uploads", records), lambda: space.listing("refused_uploads", refused)
+    )[0]
+
+
+def read_facility_uploads(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
+    """Read the uploaded facility files into a snapshot, refusing those that lack a required column."""
+    records = uploaded_records(Workspace(spark, source_dir, run))
     return records.select(
         "upload_id", "record_pos", *FACILITIES.required, "mw_high", "facility_size_sq_ft", "other_info"
     )
@@ -27,7 +31,7 @@ def read_facility_uploads(spark: SparkSession, source_dir: str, run: Run | None
 
 def audit_facility_uploads(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Tell for each upload whether it would be accepted, how many records it has and how its header drifts."""
-    opened = open_files(Workspace(spark, source_dir, run).input("facility_uploads"), FACILITIES.required)
+    opened, _ = open_files(Workspace(spark, source_dir, run).input("facility_uploads"), FACILITIES.required)
     expected = F.lit(list(FACILITY_FILE))
     return opened.select(
         "upload_id",

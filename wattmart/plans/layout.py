@@ -1,9 +1,11 @@
 """The warehouse: typed ``raw`` tables, cleaned ``stage`` tables and the ``mart`` star schema."""
 
+from pyspark.sql import functions as F
+
 from wattmart.operators.dedupe import greatest_wins
 from wattmart.schema import Columns, declared
 from wattmart.sources.inputs import INPUTS
-from wattmart.sources.tables import TableSpec
+from wattmart.sources.tables import TableSpec, by_hash, by_month
 
 LAYERS = ("raw", "stage", "mart")
 
@@ -69,6 +71,7 @@ STAGE_RETAIL = TableSpec(
     {**INPUTS["stored_retail"], "record_no": "bigint"},
     key=(*CELL, "sector_code"),
     reconcile=greatest_wins("record_no"),
+    partitioning=by_month("month_date"),
 )
 STAGE_OPERATIONS = TableSpec(
     "stage/operations",
@@ -79,13 +82,18 @@ STAGE_OPERATIONS = TableSpec(
     """),
     key=(*CELL, "ops_sector_id", "fuel_code"),
     reconcile=greatest_wins("record_no"),
-    cluster_by="month_date",
+    partitioning=by_month("month_date"),
+)
+# What the controls take from a cell's own fuel rows. Their cost index also depends on all other cells.
+STAGE_FUEL_MIX = TableSpec(
+    "stage/fuel_mix",
+    declared("area_id bigint, month_date date") | _doubles(*GENERATION, *SHARES, "cost_gas", "cost_coal"),
+    key=CELL,
+    partitioning=by_month("month_date"),
 )
-# The costs are kept so that the cost index can be rescored without going back to the fuel rows.
 STAGE_CONTROLS = TableSpec(
     "stage/supply_controls",
-    declared("area_id bigint, month_date date")
-    | _doubles(*GENERATION, *SHARES, "fuel_cost_proxy", "cost_gas", "cost_coal"),
+    declared("area_id bigint, month_date date") | _doubles(*GENERATION, *SHARES, "fuel_cost_proxy"),
     key=CELL,
 )
 STAGE_FACILITIES = TableSpec("stage/operating_facilities", INPUTS["stored_sites"], key=("facility_id",))
@@ -96,7 +104,7 @@ STAGE_EXPOSURE = TableSpec(
 )
 IMPUTATION_RUNS = TableSpec("stage/imputation_runs", INPUTS["impute_runs"], key=("run_id",))
 IMPUTATION_RESULTS = TableSpec(
-    "stage/imputation_results", INPUTS["impute_results"], key=("run_id", "facility_id"), cluster_by="run_id"
+    "stage/imputation_results", INPUTS["impute_results"], key=("run_id", "facility_id"), partitioning=by_hash("run_id")
 )
 
 DIM_AREA = TableSpec("mart/dim_area", INPUTS["stored_areas"], key=("area_id",))
@@ -116,6 +124,7 @@ FACT_RETAIL = TableSpec(
     declared("area_sk bigint, month_sk bigint, sector_sk bigint, record_no bigint") | _doubles(*RETAIL_MEASURES),
     key=("area_sk", "month_sk", "sector_sk"),
     reconcile=greatest_wins("record_no"),
+    partitioning=lambda: F.col("month_sk"),
 )
 FACT_FUEL = TableSpec(
     "mart/fact_fuel",
@@ -137,7 +146,7 @@ ANALYSIS_PANEL = TableSpec(
 )
 
 RAW_TABLES = (RAW_FACILITIES, RAW_RETAIL, RAW_OPERATIONS)
-STAGE_TABLES = (STAGE_RETAIL, STAGE_OPERATIONS, STAGE_CONTROLS, STAGE_FACILITIES, STAGE_EXPOSURE)
+STAGE_TABLES = (STAGE_RETAIL, STAGE_OPERATIONS, STAGE_FUEL_MIX, STAGE_CONTROLS, STAGE_FACILITIES, STAGE_EXPOSURE)
 MART_TABLES = (DIM_AREA, DIM_MONTH, DIM_SECTOR, DIM_FUEL, FACT_RETAIL, FACT_FUEL, FACT_EXPOSURE, ANALYSIS_PANEL)
 
 # The tables by the names that queries use for them, such as `mart_dim_area`.

@@ -115,15 +115,19 @@ def cells_of(*tables: DataFrame) -> DataFrame:
     return union_all(select_existing(table, CELL) for table in tables)
 
 
+def area_spans(*tables: DataFrame) -> DataFrame:
+    """Give each area's first and last month in some tables, which is all that the two dimensions need of them."""
+    spans = cells_of(*tables).groupBy("area_id").agg(F.array(F.min("month_date"), F.max("month_date")).alias("ends"))
+    return checkpointed(spans.select("area_id", F.explode("ends").alias("month_date")))
+
+
 def landed_spans(space: Workspace) -> DataFrame:
-    """Give each area's first and last month in what the stage tables would hold, without writing them."""
-    cells = cells_of(
+    """Give the ``area_spans`` of what the stage tables would hold, without writing them."""
+    return area_spans(
         RETAIL.candidates(space),
         utility_fuel_rows(OPERATIONS.preview(space)),
         merged_facilities(space, space.input("facility_rows")),
     )
-    spans = cells.groupBy("area_id").agg(F.array(F.min("month_date"), F.max("month_date")).alias("ends"))
-    return checkpointed(spans.select("area_id", F.explode("ends").alias("month_date")))
 
 
 def load_mart_dimensions(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:

@@ -1,20 +1,19 @@
-"""The three fact tables. No write is published before all its keys have been found in the dimensions."""
+"""The three fact tables. Every key of a row is checked against its dimension as the row is written."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.operators.checks import dangling_keys, enforce
 from wattmart.operators.merge import resolve_keys, upsert
-from wattmart.plans.ingest.raw import FACILITIES
+from wattmart.plans.ingest.raw import FACILITIES, OPERATIONS
 from wattmart.plans.layout import DIM_AREA, EXPOSURE_MEASURES, FACT_EXPOSURE, FACT_FUEL, FACT_RETAIL
 from wattmart.plans.mart.dimensions import FUEL_NAMES, load_areas, load_fuels, load_months, load_sectors
-from wattmart.plans.staging.controls import upsert_landed_controls
+from wattmart.plans.staging.controls import apply_generation_delivery
 from wattmart.plans.staging.facilities import merged_facilities, replace_exposure
 from wattmart.plans.staging.feeds import RETAIL, stage_landed
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.sources.tables import Hook, TableSpec
+from wattmart.sources.tables import TableSpec
 
 NATURAL_KEYS = {"area_sk": "area_id", "month_sk": "month_date", "sector_sk": "sector_code", "fuel_sk": "fuel_code"}
 
@@ -22,24 +21,20 @@ NATURAL_KEYS = {"area_sk": "area_id", "month_sk": "month_date", "sector_sk": "se
 type Dimensions = Mapping[str, DataFrame]
 
 
-def load_retail(space: Workspace, staged: DataFrame, dimensions: Dimensions, is_partial: bool = False) -> None:
-    """Upsert staged retail rows into their fact table; a partial load amends it instead of rewriting it."""
-    table = space.revised_table(FACT_RETAIL)
-    merge = table.amend if is_partial else table.upsert
-    write = merge if table.exists() else table.replace
-    write(_with_surrogate_keys(staged, FACT_RETAIL.key, dimensions), _all_keys_known(FACT_RETAIL, dimensions))
+def load_retail(space: Workspace, staged: DataFrame, dimensions: Dimensions) -> None:
+    """Upsert staged retail rows into their fact table, rewriting only their months."""
+    space.table(FACT_RETAIL).upsert(_with_surrogate_keys(staged, FACT_RETAIL.key, dimensions))
 
 
 def load_exposure(space: Workspace, exposure: DataFrame, dimensions: Dimensions) -> None:
     """Upsert the exposure of each area into its fact table."""
     table = space.table(FACT_EXPOSURE)
     incoming = _with_surrogate_keys(exposure, FACT_EXPOSURE.key, dimensions).withColumn("updated_at", space.clock)
-    table.replace(upsert(table.read(), incoming, FACT_EXPOSURE.key), _all_keys_known(FACT_EXPOSURE, dimensions))
+    table.replace(upsert(table.read(), incoming, FACT_EXPOSURE.key) if table.exists() else incoming)
 
 
-def load_generation(space: Workspace, controls: DataFrame, dimensions: Dimensions, rebuild: bool = False) -> None:
-    """Upsert the controls into the fuel fact as one row per fuel; ``rebuild`` also drops cells that are gone."""
-    table = space.table(FACT_FUEL)
+def load_generation(space: Workspace, controls: DataFrame, dimensions: Dimensions) -> None:
+    """Load the fuel fact from all controls, as one row per fuel; their cost index moves in every cell."""
     cells = controls.withColumnsRenamed({f"generation_mwh_{code.lower()}": code for code in FUEL_NAMES})
     # Areas and months are looked up while there is still one row per cell instead of one per fuel.
     by_fuel = (
@@ -47,9 +42,7 @@ def load_generation(space: Workspace, controls: DataFrame, dimensions: Dimension
         .unpivot(["area_sk", "month_sk", "fuel_cost_proxy"], list(FUEL_NAMES), "fuel_code", "generation_mwh")
         .withColumn("fuel_cost_proxy", F.when(F.col("fuel_code") == "TOTAL", F.col("fuel_cost_proxy")))
     )
-    incoming = _with_surrogate_keys(by_fuel, ["fuel_sk"], dimensions)
-    merged = incoming if rebuild else upsert(table.read(), incoming, FACT_FUEL.key)
-    table.replace(merged, _all_keys_known(FACT_FUEL, dimensions))
+    space.table(FACT_FUEL).replace(_with_surrogate_keys(by_fuel, ["fuel_sk"], dimensions))
 
 
 def load_retail_fact(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -81,7 +74,7 @@ def load_exposure_fact(spark: SparkSession, source_dir: str, run: Run | None = N
 def load_fuel_fact(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Refresh the supply controls, add the dimension members that they need and load the generation fact."""
     space = Workspace(spark, source_dir, run)
-    controls = upsert_landed_controls(space)
+    controls = apply_generation_delivery(space, OPERATIONS.read(space))
     tables = space.together(
         lambda: load_areas(space, controls), lambda: load_months(space, controls), lambda: load_fuels(space)
     )
@@ -101,8 +94,3 @@ def _with_natural_keys(space: Workspace, fact: TableSpec, dimensions: Dimensions
     for key in fact.key:
         rows = rows.join(dimensions[key].select(key, NATURAL_KEYS[key]), key)
     return rows.select(*(NATURAL_KEYS[key] for key in fact.key), *fact.columns)
-
-
-def _all_keys_known(fact: TableSpec, dimensions: Dimensions) -> Hook:
-    parents = {key: dimensions[key] for key in fact.key}
-    return lambda written: enforce(dangling_keys(written, fact.name, "dimension_member_exists", parents))

@@ -12,8 +12,8 @@ from wattmart.functions.months import period_text
 from wattmart.plans.ingest.raw import SOURCES
 from wattmart.plans.layout import ANALYSIS_PANEL, CELL, LAYERS, STAGE_EXPOSURE, STAGE_RETAIL
 from wattmart.plans.mart import facts
-from wattmart.plans.mart.dimensions import cells_of, load_areas, load_fuels, load_months, load_sectors
-from wattmart.plans.staging.controls import apply_generation_delivery, replace_controls
+from wattmart.plans.mart.dimensions import area_spans, load_areas, load_fuels, load_months, load_sectors
+from wattmart.plans.staging.controls import apply_generation_delivery, rebuild_controls
 from wattmart.plans.staging.facilities import replace_exposure, stage_facilities
 from wattmart.plans.staging.feeds import OPERATIONS, RETAIL
 from wattmart.plans.workspace import Run, Workspace
@@ -53,12 +53,17 @@ def refresh_mart(space: Workspace, facility_lines: DataFrame, retail_feed: DataF
     for layer in LAYERS:
         files.make_folder(space.spark, f"{space.warehouse_dir}/{layer}")
 
+    def generation() -> DataFrame:
+        OPERATIONS.merge(space, ops_feed)
+        return rebuild_controls(space)
+
     def retail_and_sectors() -> tuple[DataFrame, DataFrame]:
-        staged = RETAIL.merge(space, retail_feed)
+        RETAIL.merge(space, retail_feed)
+        staged = space.read(STAGE_RETAIL)
         return staged, load_sectors(space, staged, retail_feed)
 
     controls, (retail, sectors), exposure, fuels = space.together(
-        lambda: replace_controls(space, OPERATIONS.merge(space, ops_feed)),
+        generation,
         retail_and_sectors,
         lambda: replace_exposure(space, stage_facilities(space, facility_lines)),
         lambda: load_fuels(space),
@@ -83,8 +88,8 @@ def refresh_from_inputs(space: Workspace) -> DataFrame:
 def apply_delivery(space: Workspace, retail_feed: DataFrame, ops_feed: DataFrame, name: str = "delivery") -> DataFrame:
     """Apply new and revised feed records to an existing mart, and return its new panel.
 
-    The three largest tables, both stage feeds and the retail fact, are amended with just the keys that the
-    delivery touches. Tables at area-and-month grain are rewritten, because the cost index moves in every row.
+    Of both stage feeds, the fuel mix and the retail fact, only the months that the delivery touches are rewritten.
+    The tables that hold the cost index are rewritten whole, because it moves in every row.
     """
     controls, retail_changes, sectors, fuels = space.together(
         lambda: apply_generation_delivery(space, ops_feed, name),
@@ -96,8 +101,8 @@ def apply_delivery(space: Workspace, retail_feed: DataFrame, ops_feed: DataFrame
     def load_star() -> None:
         dimensions = _areas_and_months(space, retail_changes, controls) | {"sector_sk": sectors, "fuel_sk": fuels}
         space.together(
-            lambda: facts.load_retail(space, retail_changes, dimensions, is_partial=True),
-            lambda: facts.load_generation(space, controls, dimensions, rebuild=True),
+            lambda: facts.load_retail(space, retail_changes, dimensions),
+            lambda: facts.load_generation(space, controls, dimensions),
         )
 
     panel = analysis_panel(space.read(STAGE_RETAIL), space.read(STAGE_EXPOSURE), controls)
@@ -134,8 +139,8 @@ def _landed_sources(space: Workspace) -> list[DataFrame]:
 
 
 def _areas_and_months(space: Workspace, *tables: DataFrame) -> dict[str, DataFrame]:
-    cells = cells_of(*tables)
-    areas, months = space.together(lambda: load_areas(space, cells), lambda: load_months(space, cells))
+    spans = area_spans(*tables)
+    areas, months = space.together(lambda: load_areas(space, spans), lambda: load_months(space, spans))
     return {"area_sk": areas, "month_sk": months}
 
 

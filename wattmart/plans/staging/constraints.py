@@ -17,6 +17,11 @@ MW_SOURCES = ("reported", "imputed")
 MANDATORY_SITE_COLUMNS = ("facility_id", "area_id", "state_code", "mw_final", "mw_source", "updated_at")
 
 
+def is_well_shaped(source: RawSource, code: str) -> Column:
+    """Test for a record with a two-letter state, a code, and a period that is written like a month."""
+    return is_state_code(F.trim(source.state)) & matches(F.trim("period"), PERIOD_SHAPE) & (F.trim(code) != "")
+
+
 def retail_constraints(feed: DataFrame) -> DataFrame:
     """Find well-shaped retail records that name no real month, or that share a key once it is cleaned."""
     per_key = _well_shaped_keys(feed, RETAIL, "sectorid").groupBy("area_id", "period", F.upper("sectorid")).count()
@@ -86,10 +91,7 @@ def _no_keys_where(name: str, condition: Column) -> Check:
 
 
 def _well_shaped_keys(feed: DataFrame, source: RawSource, code: str) -> DataFrame:
-    """Give the trimmed key of each raw row that has a two-letter state, a code and a period of the right shape."""
+    """Give the trimmed key of each well-shaped raw row."""
     area, *texts = source.table.key
-    well_shaped = feed.where(
-        is_state_code(F.trim(source.state)) & matches(F.trim("period"), PERIOD_SHAPE) & (F.trim(code) != "")
-    )
-    raw_keys = without_empty_text(well_shaped.select(area, *texts)).distinct()
+    raw_keys = without_empty_text(feed.where(is_well_shaped(source, code)).select(area, *texts)).distinct()
     return raw_keys.withColumns({name: trimmed(name) for name in texts})

@@ -9,7 +9,7 @@ from wattmart.operators.checks import null_share
 from wattmart.operators.dedupe import best_per_key
 from wattmart.operators.reshape import aggregate_into_rows
 from wattmart.operators.scaling import with_z_scores
-from wattmart.plans.layout import CELL, FUELS, SHARES, STAGE_CONTROLS
+from wattmart.plans.layout import CELL, FUELS, SHARES, STAGE_CONTROLS, STAGE_FUEL_MIX
 from wattmart.plans.staging.feeds import OPERATIONS
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import checkpointed
@@ -74,33 +74,35 @@ def with_cost_scores(mix: DataFrame) -> DataFrame:
     return with_z_scores(mix, {f"z_{cost}": cost for cost in COSTS}).withColumn("fuel_cost_proxy", proxy)
 
 
-def replace_controls(space: Workspace, staged: DataFrame, kept: DataFrame | None = None) -> DataFrame:
-    """Write the controls of staged fuel rows, along with any ``kept`` controls, and return the table.
-
-    Kept cells hold their figures, but costs are scored against all cells, so every ``fuel_cost_proxy`` moves.
-    """
-    mix = checkpointed(fuel_mix(staged))
-    cells = mix if kept is None else mix.union(kept.select(*mix.columns))
-    return space.table(STAGE_CONTROLS).replace(with_cost_scores(cells))
+def score_controls(space: Workspace, mix: DataFrame) -> DataFrame:
+    """Write the controls of the whole fuel mix; costs are scored against all cells, so every row can move."""
+    return space.table(STAGE_CONTROLS).replace(with_cost_scores(mix))
 
 
-def upsert_landed_controls(space: Workspace) -> DataFrame:
-    """Upsert the controls of the cells that the landed feed covers, without staging its other sectors."""
-    kept = _controls_outside(space, _cells_in(OPERATIONS.source.read(space)))
-    return replace_controls(space, OPERATIONS.preview(space), kept)
+def rebuild_controls(space: Workspace) -> DataFrame:
+    """Derive the fuel mix and the controls from all staged fuel rows, and return the controls."""
+    mix = checkpointed(fuel_mix(space.read(OPERATIONS.table)))
+    return space.together(lambda: score_controls(space, mix), lambda: space.table(STAGE_FUEL_MIX).replace(mix))[0]
 
 
-def apply_generation_delivery(space: Workspace, feed: DataFrame, delivery: str) -> DataFrame:
-    """Merge a delivery of generation records and rederive only the cells it touches; returns the controls.
+def revise_fuel_mix(space: Workspace, feed: DataFrame, delivery: str) -> None:
+    """Stage generation records, and derive the mix of the months that they touch from all staged rows of those.
 
-    A cell that is left without a known fuel group disappears.
+    So a revision of one fuel keeps the cell's others, and a cell that is left without a known group disappears.
     """
-    staged = space.revised_table(OPERATIONS.table)
-    if not space.table(STAGE_CONTROLS).exists():
+    mix = space.table(STAGE_FUEL_MIX)
+    months = OPERATIONS.months_of(feed) if mix.exists() else None
+    OPERATIONS.merge(space, feed, delivery, months)
+    mix.replace(fuel_mix(space.table(OPERATIONS.table).read(months)), parts=months)
+
+
+def apply_generation_delivery(space: Workspace, feed: DataFrame, delivery: str = "staging") -> DataFrame:
+    """Carry generation records through their stage table and the fuel mix into the controls, which are returned."""
+    if not space.table(STAGE_FUEL_MIX).exists():
         OPERATIONS.merge(space, feed, delivery)
-        return replace_controls(space, staged.read())
-    _, cells = space.together(lambda: OPERATIONS.merge(space, feed, delivery), lambda: checkpointed(_cells_in(feed)))
-    return replace_controls(space, staged.read(matching=cells), _controls_outside(space, cells))
+        return rebuild_controls(space)
+    revise_fuel_mix(space, feed, delivery)
+    return score_controls(space, space.read(STAGE_FUEL_MIX))
 
 
 def share_summary(controls: DataFrame) -> DataFrame:
@@ -135,18 +137,9 @@ def fuel_cost_zscores(spark: SparkSession, source_dir: str, run: Run | None = No
 def build_supply_controls(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Derive generation by fuel group, fuel shares and a fuel cost index per area and month."""
     space = Workspace(spark, source_dir, run)
-    return upsert_landed_controls(space).drop(*COSTS)
+    return apply_generation_delivery(space, OPERATIONS.source.read(space))
 
 
 def summarize_fuel_shares(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Show how often each fuel share is undefined or out of range, and what it averages."""
     return share_summary(fuel_mix(OPERATIONS.preview(Workspace(spark, source_dir, run))))
-
-
-def _cells_in(feed: DataFrame) -> DataFrame:
-    utilities = feed.where(F.trim("sectorid") == UTILITY_SECTOR)
-    return OPERATIONS.validated(utilities).where("is_valid").select(*CELL).distinct()
-
-
-def _controls_outside(space: Workspace, cells: DataFrame) -> DataFrame:
-    return space.read(STAGE_CONTROLS).join(cells, list(CELL), "left_anti")

@@ -3,7 +3,7 @@
 Everything here takes either landed records, whose measures are text, or rows of the typed raw tables.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,25 +72,31 @@ class StagedFeed:
     def candidates(self, space: Workspace) -> DataFrame:
         """Give the stored rows and the landed feed's valid records; their keys are those of ``preview``."""
         landed = self.valid_records(space.input(self.source.name))
-        return union_all([landed, space.revised_table(self.table).revisions()])
+        return union_all([landed, space.read(self.table)])
 
     def preview(self, space: Workspace) -> DataFrame:
         """Give what the table would hold after merging the landed feed, without writing anything."""
         return self.table.one_per_key(self.candidates(space))
 
-    def merge(self, space: Workspace, feed: DataFrame, delivery: str | None = None) -> DataFrame:
+    def months_of(self, feed: DataFrame) -> list[int]:
+        """List the partitions of the table that the valid records fall into."""
+        return self.table.parts_of(self.validated(feed).where("is_valid"))
+
+    def merge(
+        self, space: Workspace, feed: DataFrame, delivery: str = "staging", months: Collection[int] | None = None
+    ) -> DataFrame:
         """Merge records into the table; invalid records and colliding keys are counted before it is published.
 
-        A strict run first checks the table's constraints and refuses records that break them. Records that
-        make up a named ``delivery`` are taken to be few beside the table, and amend it instead of rewriting it.
-        Returns what was written: the whole table, or at least the rows that a delivery brought.
+        A strict run first checks the table's constraints and refuses records that break them. Only the months
+        that the records fall into are rewritten, and their rows are returned.
         """
-        label = f"{self.source.name}_{delivery or 'staging'}"
+        label = f"{self.source.name}_{delivery}"
         if space.run.strict:
             space.gate(f"{label}_constraints", self.constraints(feed))
-        table, tally = space.revised_table(self.table), RecordTally("record_no")
-        write = table.amend if delivery else table.upsert
-        return write(self.records(feed), lambda _: space.note(label, tally.counts()), reconcile=tally.winners)
+        table, tally = space.table(self.table), RecordTally("record_no")
+        if months is None and table.exists():
+            months = self.months_of(feed)
+        return table.upsert(self.records(feed), lambda _: space.note(label, tally.counts()), tally.winners, months)
 
 
 RETAIL = StagedFeed(
@@ -118,7 +124,8 @@ OPERATIONS = StagedFeed(
 
 def stage_landed(space: Workspace, feed: StagedFeed) -> DataFrame:
     """Merge a feed's whole input table into its stage table, and return the table's rows."""
-    return feed.merge(space, feed.source.read(space))
+    feed.merge(space, feed.source.read(space))
+    return space.read(feed.table)
 
 
 def stage_retail(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:

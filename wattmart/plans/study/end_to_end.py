@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.errors import WattmartError
-from wattmart.operators.conform import require_columns
+from wattmart.operators.boosting import Booster
 from wattmart.operators.regression import PanelFit
 from wattmart.plans import layout
 from wattmart.plans.imputation.features import facility_features
-from wattmart.plans.imputation.models import train_and_publish
+from wattmart.plans.imputation.models import candidates_with, train_and_publish
 from wattmart.plans.imputation.registry import current_estimates
-from wattmart.plans.ingest.raw import FACILITIES, SOURCES, RawSource, load_landed
+from wattmart.plans.ingest.checked import ingest_sources
+from wattmart.plans.ingest.raw import SOURCES
 from wattmart.plans.mart.gate import check_mart
 from wattmart.plans.mart.panel import refresh_from_inputs, refresh_mart
-from wattmart.plans.profiling.columns import save_overview, save_profile
 from wattmart.plans.study import inference
 from wattmart.plans.study.report import study_report
 from wattmart.plans.study.residuals import save_diagnostics
@@ -45,17 +45,6 @@ class Conclusion(NamedTuple):
     reject_h0: bool
 
 
-def ingest_source(space: Workspace, source: RawSource) -> None:
-    """Validate a source's columns, then profile it, freeze it and load its raw table."""
-    rows = require_columns(space.landed(source.name), source.required, source.name)
-    space.together(
-        lambda: load_landed(space, source),
-        lambda: space.snapshot(source.name, rows),
-        lambda: save_profile(space, source.name),
-        lambda: save_overview(space, source.name),
-    )
-
-
 def gate_and_fit(space: Workspace) -> tuple[PanelFit, DataFrame]:
     """Check the warehouse's mart and fit its panel; unless the run is strict, the fit does not wait."""
     fit = partial(inference.fit_with_evidence, space, space.read(layout.ANALYSIS_PANEL))
@@ -80,24 +69,23 @@ def run_model_stages(space: Workspace) -> inference.HypothesisTest:
     return test
 
 
-def run_full_study(spark: SparkSession, source_dir: str, run: Run | None = None, start_at: str = "ingest") -> DataFrame:
+def run_full_study(
+    spark: SparkSession, source_dir: str, run: Run | None = None, start_at: str = "ingest", rounds: int = Booster.rounds
+) -> DataFrame:
     """Run the whole study, from the sources through a newly trained imputation to the hypothesis test.
 
     ``start_at`` can name a later stage, which then works on what the warehouse already holds: ``impute`` or
-    ``mart`` on its raw tables, and ``models`` on its mart.
+    ``mart`` on its raw tables, and ``models`` on its mart. ``rounds`` are those of the boosted MW models.
     """
     if start_at not in STAGES:
         raise WattmartError(f"start_at must be one of: {', '.join(STAGES)}")
     space, stages = Workspace(spark, source_dir, run), STAGES[STAGES.index(start_at) :]
     space.save_manifest()
-
-    def prepare(source: RawSource) -> None:
-        if "ingest" in stages:
-            space.once(f"ingest_{source.name}", lambda: ingest_source(space, source))
-        if "impute" in stages and source is FACILITIES:
-            space.once("impute", lambda: train_and_publish(space, facility_features(space.read(source.table))))
-
-    space.together(*(partial(prepare, source) for source in SOURCES))
+    if "ingest" in stages:
+        space.once("ingest", lambda: ingest_sources(space))
+    if "impute" in stages:
+        features = facility_features(space.read(layout.RAW_FACILITIES))
+        space.once("impute", lambda: train_and_publish(space, features, candidates_with(rounds)))
     if "mart" in stages:
         space.once("mart", lambda: refresh_mart(space, *(space.read(source.table) for source in SOURCES)))
     test, imputed, panel_rows = space.together(

@@ -18,6 +18,7 @@ from wattmart.plans.study.sample import (
     PRICE,
     REGRESSORS,
     check_model_inputs,
+    check_sample,
     regression_sample,
     save_sample,
 )
@@ -86,25 +87,29 @@ def coefficient_table(spark: SparkSession, fit: PanelFit) -> DataFrame:
 
 
 def fit_with_evidence(space: Workspace, panel: DataFrame) -> tuple[PanelFit, DataFrame]:
-    """Check a panel, freeze its sample and fit it; gives the fit and its saved coefficient table.
+    """Check a panel and its sample, freeze the sample and fit it; gives the fit and its saved coefficient table.
 
     The checks run alongside the fit, and in strict mode stop the job before any coefficient is saved.
     """
 
-    def fit_and_infer(sample: DataFrame) -> tuple[PanelFit, DataFrame]:
-        fit = fit_prices(sample)
+    def fit_and_infer(sample: Panel) -> tuple[PanelFit, DataFrame]:
+        fit = fit_panel(sample, PRICE, REGRESSORS)
         return fit, coefficient_table(space.spark, fit)
 
     def freeze_and_fit() -> tuple[PanelFit, DataFrame]:
-        sample = regression_sample(panel)
-        return space.together(lambda: fit_and_infer(sample), lambda: save_sample(space, sample))[0]
+        sample = Panel(regression_sample(panel), *CELL).stored()
+        return space.together(
+            lambda: check_sample(space, panel, sample.rows),
+            lambda: save_sample(space, sample.rows),
+            lambda: fit_and_infer(sample),
+        )[-1]
 
     _, (fit, coefficients) = space.together(lambda: check_model_inputs(space, panel), freeze_and_fit)
     space.note("design", {"regressors": fit.regressors, "dropped_as_absorbed": fit.dropped, "df": fit.df})
     return fit, space.report("coefficients", coefficients)
 
 
-def save_hypothesis_test(space: Workspace, fit: PanelFit) -> HypothesisTest:
+def hypothesis_test(space: Workspace, fit: PanelFit) -> HypothesisTest:
     """Test the exposure coefficient one-sidedly, and scale it to the step from low to high exposure."""
     if CLIPPED_EXPOSURE in fit.dropped:
         raise ModelError("the area and month effects absorb the exposure, so there is nothing to test")
@@ -113,7 +118,7 @@ def save_hypothesis_test(space: Workspace, fit: PanelFit) -> HypothesisTest:
     )
     beta = coefficients[CLIPPED_EXPOSURE]
     step, is_tested = p75 - p25, beta.std_err is not None
-    test = HypothesisTest(
+    return HypothesisTest(
         param=beta.param,
         alpha=ALPHA,
         beta=beta.coef,
@@ -132,6 +137,11 @@ def save_hypothesis_test(space: Workspace, fit: PanelFit) -> HypothesisTest:
         delta_price_low=beta.ci_95_low * step if is_tested else None,
         delta_price_high=beta.ci_95_high * step if is_tested else None,
     )
+
+
+def save_hypothesis_test(space: Workspace, fit: PanelFit) -> HypothesisTest:
+    """Test the exposure coefficient, and save the result with the hypothesis."""
+    test = hypothesis_test(space, fit)
     space.note("hypothesis_test", {"hypothesis": HYPOTHESIS, **test._asdict()})
     return test
 

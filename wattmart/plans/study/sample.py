@@ -14,8 +14,8 @@ from wattmart.operators.reshape import entity_month_grid
 from wattmart.plans.layout import CELL, SHARES
 from wattmart.plans.mart.panel import exposure_ratio
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.runtime import local_frame
-from wattmart.schema import columns_of
+from wattmart.runtime import checkpointed, collected, local_frame
+from wattmart.schema import columns_of, quoted
 
 PRICE = "res_price_cents_kwh"
 EXPOSURE = "dc_mw_per_res_mkwh"
@@ -63,31 +63,38 @@ def save_sample(space: Workspace, sample: DataFrame) -> DataFrame:
     return space.snapshot("regression_sample", sample.orderBy(*CELL))
 
 
+def check_sample(space: Workspace, panel: DataFrame, sample: DataFrame) -> int:
+    """Report the sample's rows against the panel's priced ones, and check that exposure varies within some area.
+
+    Returns the number of areas within which it does.
+    """
+    variation = checks.within_variation(sample, "sample", "area_id", CLIPPED_EXPOSURE)
+    kept, priced, variation = space.together(sample.count, priced_rows(panel).count, lambda: collected(variation))
+    space.note("sample_size", {"rows_kept": kept, "rows_with_price": priced})
+    return int(space.gate("exposure_variation", variation).first().observed)
+
+
 def check_model_inputs(space: Workspace, panel: DataFrame) -> DataFrame:
-    """Check a panel's columns, key, value domains and null rates, and save what was found."""
+    """Check a panel's columns, key, value domains and null rates in one scan, and save what was found."""
     rows = with_exposure(require_columns(panel, REQUIRED_COLUMNS, "the panel"))
     expectations = [
         *(checks.null_fraction(column, limit) for column, limit in NULL_LIMITS.items()),
         *(checks.no_cells_outside("out_of_range", [share], 0, 1) for share in SHARES),
         checks.no_rows_where("not_positive", F.col(PRICE) <= 0, PRICE),
         checks.no_rows_where("bad_code", ~is_true(matches("state_code", "[A-Z]{2}")), "state_code"),
+        checks.Check("duplicate_keys", F.count("*") - F.count_distinct(F.struct(*CELL)), high=0, column=CELL[0]),
     ]
-    repeats = checks.surplus_rows(rows, "panel", "duplicate_keys", CELL)
-    results = checks.measure(rows, "panel", expectations).union(repeats)
-    shape = rows.agg(
-        F.count("*").alias("rows"),
-        F.lit(len(rows.columns)).alias("columns"),
-        F.count_distinct("area_id").alias("areas"),
-        F.count_distinct("month_date").alias("months"),
-    )
-
-    def save_summary() -> None:
-        size, rates = space.together(shape.first, lambda: space.report("model_input_null_rates", null_rates(rows)))
-        by_column = {row.column_name: row.missing_fraction for row in rates.collect()}
-        space.note("model_input_summary", {**size.asDict(), "null_thresholds": NULL_LIMITS, "null_rates": by_column})
-
-    checked, _ = space.together(lambda: space.gate("model_input_checks", results), save_summary)
-    return checked
+    sizes = {"rows": F.count("*"), "areas": F.count_distinct("area_id"), "months": F.count_distinct("month_date")}
+    # Figures without bounds share the scan, and go into the summary instead of the gate.
+    figures = [
+        *(checks.Check(name, size) for name, size in sizes.items()),
+        *(checks.Check("nulls", F.count_if(F.isnull(quoted(name))), column=name) for name in rows.columns),
+    ]
+    measured = collected(checks.measure(rows, "panel", expectations + figures))
+    observed = {(row.check_name, row.column_name): row.observed for row in measured.collect()}
+    shape = {name: int(observed[name, None]) for name in sizes} | {"columns": len(rows.columns)}
+    _save_input_summary(space, shape, {name: int(observed["nulls", name]) for name in rows.columns})
+    return space.gate("model_input_checks", measured.where(F.isnotnull("high")))
 
 
 def save_description(space: Workspace, panel: DataFrame) -> DataFrame:
@@ -130,16 +137,23 @@ def prepare_regression_sample(spark: SparkSession, source_dir: str, run: Run | N
     """Turn the frozen panel into the regression sample, and check that exposure varies within some area."""
     space = Workspace(spark, source_dir, run)
     panel = space.input("study_panel")
-    sample, priced = space.together(lambda: save_sample(space, regression_sample(panel)), priced_rows(panel).count)
-    space.together(
-        lambda: space.note("sample_size", {"rows_kept": sample.count(), "rows_with_price": priced}),
-        lambda: space.gate(
-            "exposure_variation", checks.within_variation(sample, "sample", "area_id", CLIPPED_EXPOSURE)
-        ),
-    )
+    sample = save_sample(space, regression_sample(panel))
+    check_sample(space, panel, sample)
     return sample
 
 
+def check_exposure_variation(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
+    """Check that clipped exposure varies within areas, and show which areas supply that variation."""
+    space = Workspace(spark, source_dir, run)
+    panel = space.input("study_panel")
+    sample = checkpointed(regression_sample(panel).select("area_id", CLIPPED_EXPOSURE))
+    varying = check_sample(space, panel, sample)
+    n_rows, varies = F.count("*"), F.min(CLIPPED_EXPOSURE) < F.max(CLIPPED_EXPOSURE)
+    within_sd = F.when(varies, F.stddev_samp(CLIPPED_EXPOSURE)).when(n_rows > 1, 0.0)
+    areas = sample.groupBy("area_id").agg(*named(n_rows=n_rows, within_sd=within_sd, varies=varies))
+    return areas.withColumns({"areas_varying": F.lit(varying).cast("bigint"), "passed": F.lit(varying > 0)})
+
+
 def approx_winsorize_exposure(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Clip extreme exposure on a very large panel, using bounds that a single pass estimates."""
     rows = priced_rows(Workspace(spark, source_dir, run).input("study_panel"))
@@ -157,3 +171,12 @@ def dense_area_month_grid(spark: SparkSession, source_dir: str, run: Run | None
     """Lay out every area against a gap-free month calendar, and mark the cells that the frozen panel fills."""
     flags = {"has_row": F.lit(True), "has_price": finite(PRICE).isNotNull()}
     return entity_month_grid(Workspace(spark, source_dir, run).input("study_panel"), *CELL, flags)
+
+
+def _save_input_summary(space: Workspace, shape: dict[str, int], nulls: dict[str, int]) -> None:
+    emptiest_first = sorted(nulls, key=lambda name: (-nulls[name], name))
+    rates = {name: nulls[name] / max(shape["rows"], 1) for name in emptiest_first}
+    ranked = ((name, nulls[name], rate, rank) for rank, (name, rate) in enumerate(rates.items(), start=1))
+    columns = "column_name string, n_missing bigint, missing_fraction double, rank_no int"
+    space.report("model_input_null_rates", local_frame(space.spark, ranked, columns))
+    space.note("model_input_summary", {**shape, "null_thresholds": NULL_LIMITS, "null_rates": rates})

@@ -23,6 +23,7 @@ from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wattmart import __version__
+from wattmart.errors import QualityError
 from wattmart.functions.columns import clock_literal
 from wattmart.operators.checks import enforce
 from wattmart.plans.layout import SEEDS, TABLES
@@ -30,7 +31,7 @@ from wattmart.runtime import concurrently, shared_folder
 from wattmart.sources import files
 from wattmart.sources.inputs import input_path, read_as_landed, read_input
 from wattmart.sources.snapshots import write_snapshot
-from wattmart.sources.tables import RevisedTable, Table, TableSpec
+from wattmart.sources.tables import Table, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -86,13 +87,16 @@ class Workspace:
         """Open a warehouse table; until it is written, it holds what an earlier load left among the inputs."""
         return Table(self.spark, self.warehouse_dir, spec, self._seed(spec))
 
-    def revised_table(self, spec: TableSpec) -> RevisedTable:
-        """Open a warehouse table whose rows can be revised without rewriting it."""
-        return RevisedTable(self.spark, self.warehouse_dir, spec, self._seed(spec))
-
     def read(self, spec: TableSpec) -> DataFrame:
         """Read a warehouse table's present rows."""
-        return (self.revised_table(spec) if spec.reconcile else self.table(spec)).read()
+        return self.table(spec).read()
+
+    def claim_grain(self, statewide: bool) -> None:
+        """Record whether the warehouse's areas are whole states or service areas, and refuse to mix the two."""
+        own, other = ("states", "service_areas") if statewide else ("service_areas", "states")
+        if files.exists(self.spark, f"{self.output_dir}/grain/{other}"):
+            raise QualityError(f"the areas of this warehouse are {other}, so a source by {own} cannot be loaded")
+        files.make_folder(self.spark, f"{self.output_dir}/grain/{own}")
 
     def tables_named_in(self, query: str) -> dict[str, DataFrame]:
         """Read the warehouse tables that a query names in braces."""

@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM only interprets longer methods, which is slower than not fusing a wide stage at all.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Listing the month folders of a table is quicker than starting a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,8 @@
 """Headed CSV, either as files on disk or as whole files held in a text column."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,10 @@ from pyspark.sql import functions as F
 from wattmart.functions.columns import ColumnOrName, evaluated_once
 from wattmart.functions.names import tidy_header
 from wattmart.functions.text import empty_to_null
+from wattmart.operators.conform import require_columns
+from wattmart.operators.numbering import number_rows
+from wattmart.operators.reshape import union_all
+from wattmart.runtime import local_frame
 from wattmart.schema import Columns, ddl
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -15,57 +21,74 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # The records of a file with more bytes than this are spread over all tasks before they are cut into cells.
 LARGE_FILE_BYTES = 1_000_000
 
-# All quantifiers are possessive, so that long cells need neither backtracking nor stack. A quote that is
-# never closed, or that does not open its cell, is read as an ordinary character.
+# Patterns that find where records end. All quantifiers are possessive, so that long cells need neither backtracking
+# nor stack. A quote that is never closed, or that does not open its cell, is read as an ordinary character.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE = rf"(?!\r?\n|\z)({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 
+_DOUBLED_QUOTES = {"escape": '"'}
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read CSV files as text under tidied headers; of equal headers the first counts.
 
+def read_csv(spark: SparkSession, path: str, required: Sequence[str], order: str, multi_line: bool = True) -> DataFrame:
+    """Read a CSV file, or a folder of them, as text; each file is read by its own tidied header.
+
+    Of equal headers the first counts, every file must have the ``required`` ones, and an empty file has no rows.
+    Unless all files have the column ``order``, it numbers the records by file name and then by place in the file.
     Turn ``multi_line`` off if no cell holds a line break, so that Spark can split large files.
     """
-    options = {"escape": '"', "multiLine": multi_line}
-    # Read as a record, because as a header Spark would rename the names that occur twice.
-    header = [tidy_header(cell or "") for cell in spark.read.csv(path, **options).first()]
-    cells = spark.read.csv(path, ddl({f"_{place}": "string" for place in range(len(header))}), header=True, **options)
-    names = [name for name in dict.fromkeys(header) if name]
-    return cells.select(*(f"_{header.index(name)}" for name in names)).toDF(*names)
-
-
-def open_files(uploads: DataFrame, required: Sequence[str]) -> DataFrame:
+    options = {**_DOUBLED_QUOTES, "multiLine": multi_line}
+    files_by_header = defaultdict(list)
+    for file in sorted(spark.read.text(path).inputFiles()):
+        # Read as a record, because as a header Spark would rename the names that occur twice.
+        if first := spark.read.csv(unquote(file), **options).first():
+            files_by_header[tuple(tidy_header(cell or "") for cell in first)].append(unquote(file))
+    if not files_by_header:
+        return local_frame(spark, [], dict.fromkeys(required, "string") | {order: "bigint"})
+
+    def records(header: tuple[str, ...], files: list[str]) -> DataFrame:
+        cells = spark.read.csv(files, _text_columns(len(header)), header=True, **options)
+        columns = [F.col(f"_{header.index(name)}").alias(name) for name in dict.fromkeys(header) if name]
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        return require_columns(cells.select(*columns, place.alias("_origin")), required, files[0])
+
+    rows = union_all(records(header, files) for header, files in files_by_header.items())
+    if all(order in header for header in files_by_header):
+        return rows.withColumn(order, F.col(order).try_cast("bigint")).drop("_origin")
+    return number_rows(rows, ["_origin"], order)[0].drop("_origin")
+
+
+def open_files(uploads: DataFrame, required: Sequence[str]) -> tuple[DataFrame, int]:
     """Add each file's tidied ``header`` and the required columns it lacks, as ``missing_columns``.
 
-    ``uploads`` holds one whole file per row in ``content``. Only the first line is looked at here.
+    ``uploads`` holds one whole file per row in ``content``. Only the first line is looked at here. Also returns
+    the number of cells of the widest header.
     """
     content = F.coalesce("content", F.lit(""))
     unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    header = F.transform(_cells(F.regexp_extract("content", _LINE, 1)), tidy_header.of_column)
-    return (
-        uploads.withColumn("content", unmarked)
-        .withColumn("header", evaluated_once(header))
-        .withColumn("missing_columns", F.array_except(F.lit(list(required)), "header"))
-    )
+    uploads, first_line = uploads.withColumn("content", unmarked), F.regexp_extract("content", _LINE, 1)
+    width = uploads.agg(F.max(F.regexp_count(F.concat(first_line, F.lit(",")), F.lit(f"{_CELL},")))).first()[0] or 1
+    header = F.transform("cells", lambda cell: tidy_header.of_column(F.coalesce(cell, F.lit(""))))
+    headed = _with_cells(uploads, first_line, width).withColumn("header", evaluated_once(header)).drop("cells")
+    return headed.withColumn("missing_columns", F.array_except(F.lit(list(required)), "header")), width
 
 
-def file_records(opened: DataFrame, file_key: str, columns: Columns) -> DataFrame:
-    """Give one row per record of every file that ``open_files`` found complete, numbered from 1.
+def file_records(opened: DataFrame, width: int, kept: Sequence[str], columns: Columns) -> DataFrame:
+    """Give one row per record of every file that ``open_files`` found complete, with ``record_pos`` from 1.
 
-    Each file is read by its own header. Empty and absent cells are null and surplus cells are ignored.
+    Each file is read by its own header, and hands on its ``kept`` columns. Empty and absent cells are null and
+    surplus cells are ignored.
     """
     places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
     wanted = F.transform("places", lambda place: empty_to_null(F.get("cells", place)))
     record = F.struct(*(F.get("wanted", index) for index in range(len(columns)))).cast(f"struct<{ddl(columns)}>")
     accepted = opened.where(F.size("missing_columns") == 0).withColumn("places", places)
     is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    small, large = (_record_lines(accepted.where(size), file_key, "places") for size in (~is_large, is_large))
+    small, large = (_record_lines(accepted.where(size), *kept, "places") for size in (~is_large, is_large))
     return (
-        small.union(large.repartition(file_key, "record_pos"))
-        .withColumn("cells", evaluated_once(_cells("line")))
+        _with_cells(small.union(large.repartition(*kept, "record_pos")), F.col("line"), width)
         .withColumn("wanted", wanted)
         .withColumn("record", record)
-        .select(file_key, F.col("record_pos").cast("bigint"), "record.*")
+        .select(*kept, F.col("record_pos").cast("bigint"), "record.*")
     )
 
 
@@ -79,11 +102,11 @@ def _record_lines(opened: DataFrame, *kept: str) -> DataFrame:
     return opened.select(*kept, F.posexplode(lines).alias("record_pos", "line")).where("record_pos > 0")
 
 
-def _cells(line: ColumnOrName) -> Column:
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.transform(written, _unquoted)
+def _text_columns(width: int) -> str:
+    return ddl({f"_{place}": "string" for place in range(width)})
 
 
-def _unquoted(cell: Column) -> Column:
-    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"'), inside).otherwise(cell)
+def _with_cells(rows: DataFrame, line: Column, width: int) -> DataFrame:
+    """Add the first ``width`` cells of a record as the array ``cells``."""
+    parsed = rows.withColumn("_parsed", evaluated_once(F.from_csv(line, _text_columns(width), _DOUBLED_QUOTES)))
+    return parsed.select(*rows.columns, evaluated_once(F.array("_parsed.*")).alias("cells"))

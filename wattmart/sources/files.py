@@ -1,5 +1,7 @@
 """Small-file operations on whichever file system Spark itself would use for a path."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +42,25 @@ def write_new(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def write_atomically(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that readers see either whole or not at all."""
+    pending = f"{path}.{uuid.uuid4().hex}.pending"
+    write_new(spark, pending, content)
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, pending)[1], location):
+        raise FileExistsError(f"another writer has made {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,71 +1,84 @@
 """Warehouse tables: Parquet folders whose writes are all or nothing.
 
-Plain Parquet cannot be overwritten while it is being read, and a failed overwrite loses the table. So each
-write goes to a new folder, which joins the table only when an empty marker file names it::
+Plain Parquet cannot be overwritten while it is being read, and a failed overwrite loses the table. So each write
+goes to a new folder, and counts once a new list of the table's folders has been published::
 
-    stage/retail/data/<id>/part-*.parquet
-    stage/retail/published/00000001.replace.<id>
-    stage/retail/published/00000002.append.<id>
+    stage/retail/data/<write id>/part=202401/*.parquet
+    stage/retail/published/00000002
 
-Readers see the newest replacement and the appends after it; a ``merge`` stands for all the appends before it.
-Nothing is overwritten or deleted, so a frame that was read before a write stays valid. A table has one writer at
-a time.
+Readers look at the newest list only. Nothing is overwritten or deleted, so a frame that was read before a write
+stays valid. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.errors import QualityError
 from wattmart.operators.conform import add_missing_columns, require_columns
 from wattmart.operators.dedupe import Reconcile
 from wattmart.operators.reshape import union_all
+from wattmart.runtime import concurrently
 from wattmart.schema import Columns, ddl, quoted
 from wattmart.sources import files
 
 # Is given the written rows before they are published, and keeps them out of the table by raising.
 type Hook = Callable[[DataFrame], object]
 
-# More amendments than this are merged into one. Once they hold this share of the table's rows, it is rewritten.
-MAX_AMENDMENTS = 16
-MAX_AMENDED_SHARE = 0.25
+# Gives a row's partition number from its key columns. The calendar or a constant must bound these numbers.
+type Partitioning = Callable[[], Column]
 
-# A longer list of values is not worth handing to the Parquet reader as a filter.
-_MAX_PUSHED_VALUES = 100
+
+def by_month(date: str) -> Partitioning:
+    """Partition by the month of a date, numbered YYYYMM."""
+    return lambda: F.year(date) * 100 + F.month(date)
+
+
+def by_hash(*columns: str, buckets: int = 16) -> Partitioning:
+    """Partition by a hash of some columns."""
+    return lambda: F.pmod(F.xxhash64(*columns), F.lit(buckets))
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's place in the warehouse, its columns and its key.
+    """A table's place in the warehouse, its columns, its key and its partitions.
 
     If rows are revised, ``reconcile`` makes one row of each key's revisions; their order and repetition must not
-    matter to it. Files are sorted by ``cluster_by``, so that Parquet's page statistics let a filter on that column
-    skip the other rows.
+    matter to it.
     """
 
     name: str
     columns: Columns
     key: tuple[str, ...] = ()
     reconcile: Reconcile | None = None
-    cluster_by: str | None = None
+    partitioning: Partitioning | None = None
 
     def one_per_key(self, rows: DataFrame) -> DataFrame:
         """Reconcile the revisions among ``rows``."""
         return self.reconcile(rows, self.key)
 
+    def part(self) -> Column:
+        """Give a row's partition number, which is 0 where it would be null."""
+        return F.zeroifnull(self.partitioning())
+
+    def parts_of(self, rows: DataFrame) -> list[int] | None:
+        """List the partitions that ``rows`` fall into; None, which stands for all, if the table has no partitions."""
+        return [part for (part,) in rows.select(self.part()).distinct().collect()] if self.partitioning else None
+
 
 class Draft(NamedTuple):
-    """Rows that have been written but are not yet part of their table."""
+    """Written ``rows`` that no reader sees yet, and the ``folders`` that the table will have with them."""
 
-    write_id: str
     rows: DataFrame
+    folders: list[str]
 
 
 class Table:
-    """A table that starts out as ``seed()``, or empty, until its first write."""
+    """A table that starts out as ``seed()``, or empty, until its first write. No write can double a key."""
 
     def __init__(
         self, spark: SparkSession, folder: str, spec: TableSpec, seed: Callable[[], DataFrame] | None = None
@@ -77,69 +90,117 @@ class Table:
 
     def exists(self) -> bool:
         """Tell whether anything has been published."""
-        return bool(self._markers())
+        return bool(self._versions())
 
-    def read(self) -> DataFrame:
-        """Give the table's present rows."""
-        return self._stored(self._live_folders())
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """Give the table's present rows, or those of some partitions, without opening the files of any other."""
+        if self._seed and not self.exists():
+            rows = self._in_table_order(add_missing_columns(self._seed(), self.spec.columns))
+            return rows if parts is None else rows.where(self.spec.part().isin(*parts))
+        return self._stored([folder for folder in self._folders() if parts is None or _part_in(folder) in parts])
 
-    def replace(self, rows: DataFrame, before_publishing: Hook | None = None) -> DataFrame:
-        """Make ``rows`` the table's whole contents, and return them as written."""
-        return self.publish(self.draft(rows, before_publishing))
+    def replace(
+        self, rows: DataFrame, before_publishing: Hook | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the contents of the whole table, or of the partitions ``parts``; returns them as written."""
+        return self.publish(self.draft(rows, before_publishing, parts))
 
-    def append(self, rows: DataFrame, before_publishing: Hook | None = None) -> DataFrame:
-        """Add ``rows`` without rewriting what is there, and return them as written."""
-        if self._seed and not self.exists():
-            self.replace(self.read())
-        return self.publish(self.draft(rows, before_publishing), "append")
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table without a key, such as a log, and return them as written."""
+        if self.spec.key:
+            raise ValueError(f"appending could double a key of {self.spec.name}; upsert instead")
+        written = self._write(rows)
+        return self.publish(Draft(written.rows, self._folders_outside(()) + written.folders))
 
-    def draft(self, rows: DataFrame, before_publishing: Hook | None = None) -> Draft:
-        """Write rows where no reader of the table looks."""
-        write_id = uuid.uuid4().hex
-        rows = self._in_table_order(require_columns(rows, self.spec.columns, self.spec.name))
-        if self.spec.cluster_by:
-            rows = rows.sortWithinPartitions(self.spec.cluster_by)
-        rows.write.parquet(self._folder(write_id))
-        written = self._stored([self._folder(write_id)])
-        if before_publishing:
-            before_publishing(written)
-        return Draft(write_id, written)
+    def upsert(
+        self,
+        rows: DataFrame,
+        before_publishing: Hook | None = None,
+        reconcile: Reconcile | None = None,
+        parts: Collection[int] | None = None,
+    ) -> DataFrame:
+        """Merge ``rows`` in, rewriting only the partitions that they fall into; returns those partitions' rows.
 
-    def publish(self, draft: Draft, mode: Literal["replace", "append", "merge"] = "replace") -> DataFrame:
-        """Make a draft part of the table, and return its rows."""
-        number = max((int(marker[0]) for marker in self._markers()), default=0) + 1
-        files.write_new(self.spark, f"{self.path}/published/{number:08d}.{mode}.{draft.write_id}")
+        ``reconcile`` can stand in for the table's own rule, and ``parts`` saves looking for the partitions.
+        """
+        if not self.exists():
+            parts = None
+        elif parts is None:
+            parts = self.spec.parts_of(rows)
+        # Reconciling leaves one row per key, so there is no need to look for doubled ones.
+        written = self._write((reconcile or self.spec.reconcile)(union_all([rows, self.read(parts)]), self.spec.key))
+        if before_publishing:
+            before_publishing(written.rows)
+        return self.publish(Draft(written.rows, self._folders_outside(parts) + written.folders))
+
+    def draft(
+        self, rows: DataFrame, before_publishing: Hook | None = None, parts: Collection[int] | None = None
+    ) -> Draft:
+        """Write and check what ``replace`` would publish."""
+        written = self._write(rows)
+        if parts is not None and not set(map(_part_in, written.folders)) <= set(parts):
+            raise QualityError(f"rows for {self.spec.name} lie outside the partitions that they replace")
+        concurrently(
+            self.spark,
+            lambda: self.spec.key and self._refuse_doubled_keys(written.rows),
+            lambda: before_publishing and before_publishing(written.rows),
+        )
+        return Draft(written.rows, self._folders_outside(parts) + written.folders)
+
+    def publish(self, draft: Draft) -> DataFrame:
+        """Make a draft the table's next version, and return its rows."""
+        version = max(map(int, self._versions()), default=0) + 1
+        files.write_atomically(self.spark, f"{self.path}/published/{version:08d}", "\n".join(draft.folders).encode())
         return draft.rows
 
     def unused_folders(self) -> list[str]:
         """List the folders of replaced and of failed writes, for a retention job to remove while no job runs."""
-        written = map(self._folder, files.list_names(self.spark, f"{self.path}/data"))
-        return sorted(set(written) - set(self._live_folders()))
-
-    def _folder(self, write_id: str) -> str:
-        return f"{self.path}/data/{write_id}"
+        data, used = f"{self.path}/data", set(self._folders())
+        written = files.list_names(self.spark, data)
+        if self.spec.partitioning:
+            written = [folder for write_id in written for folder in self._folders_of(write_id) or [write_id]]
+        return [f"{data}/{folder}" for folder in written if folder not in used]
 
-    def _markers(self) -> list[list[str]]:
-        return [name.split(".") for name in files.list_names(self.spark, f"{self.path}/published")]
-
-    def _live_folders(self) -> list[str]:
-        folders: list[str] = []
-        for _, mode, write_id in self._markers():
-            if mode == "replace":
-                folders.clear()
-            elif mode == "merge":
-                del folders[1:]
-            folders.append(self._folder(write_id))
-        return folders
+    def _write(self, rows: DataFrame) -> Draft:
+        write_id = uuid.uuid4().hex
+        rows = self._in_table_order(require_columns(rows, self.spec.columns, self.spec.name))
+        writer = rows.write
+        if self.spec.partitioning:
+            # Rebalancing gives a small partition one file, and a large one as many tasks as it needs.
+            writer = rows.withColumn("part", self.spec.part()).hint("rebalance", "part").write.partitionBy("part")
+        writer.parquet(f"{self.path}/data/{write_id}")
+        folders = self._folders_of(write_id) if self.spec.partitioning else [write_id]
+        return Draft(self._stored(folders), folders)
+
+    def _refuse_doubled_keys(self, written: DataFrame) -> None:
+        doubled = written.groupBy(*self.spec.key).count().where(F.col("count") > 1).drop("count")
+        if examples := doubled.orderBy(*self.spec.key).take(1):
+            raise QualityError(f"the write would double a key of {self.spec.name}: {examples[0].asDict()}")
+
+    def _versions(self) -> list[str]:
+        return [name for name in files.list_names(self.spark, f"{self.path}/published") if name.isdigit()]
+
+    def _folders(self) -> list[str]:
+        versions = self._versions()
+        return files.read_text(self.spark, f"{self.path}/published/{versions[-1]}").split() if versions else []
+
+    def _folders_of(self, write_id: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/data/{write_id}")
+        return [f"{write_id}/{name}" for name in names if name.startswith("part=")]
+
+    def _folders_outside(self, parts: Collection[int] | None) -> list[str]:
+        """List the folders that a write to ``parts`` leaves in place, storing the seed first if it is to stay."""
+        if parts is None:
+            return []
+        folders = self._write(self.read()).folders if self._seed and not self.exists() else self._folders()
+        return [folder for folder in folders if not parts or _part_in(folder) not in parts]
 
     def _stored(self, folders: list[str]) -> DataFrame:
         schema = ddl(self.spec.columns)
-        if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
-        if self._seed:
-            return self._in_table_order(add_missing_columns(self._seed(), self.spec.columns))
-        # The limit lets Catalyst see that there are no rows, and remove the joins and unions that would use them.
-        return self.spark.createDataFrame([], schema).limit(0)
+        if not folders:
+            # The limit lets Catalyst see that there are no rows, and remove the joins and unions that would use them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
         kinds = dict(rows.dtypes)
@@ -147,57 +208,5 @@ class Table:
         return rows.select(*(casts.get(name, quoted(name)) for name in self.spec.columns))
 
 
-class RevisedTable(Table):
-    """A keyed table whose rows can be revised at any time and any number of times.
-
-    A large load rewrites the table with ``upsert``. A small one is appended with ``amend``, at a cost that
-    follows the delivery rather than the table; reads then reconcile the revisions until the next rewrite.
-    """
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Give one row per key; ``matching``, a stored frame, narrows the read to its values of some key columns."""
-        folders = self._live_folders()
-        rows = self._stored(folders)
-        if matching is not None:
-            rows = self._within_clusters_of(matching, rows).join(matching, matching.columns, "left_semi")
-            rows = rows.select(*self.spec.columns)
-        return self.spec.one_per_key(rows) if len(folders) > 1 else rows
-
-    def revisions(self) -> DataFrame:
-        """Give all stored rows, including those that an amendment has superseded."""
-        return super().read()
-
-    def upsert(
-        self, rows: DataFrame, before_publishing: Hook | None = None, reconcile: Reconcile | None = None
-    ) -> DataFrame:
-        """Rewrite the table with ``rows`` merged in; ``reconcile`` can stand in for the table's own rule."""
-        reconcile = reconcile or self.spec.reconcile
-        return self.replace(reconcile(union_all([rows, self.revisions()]), self.spec.key), before_publishing)
-
-    def amend(
-        self, rows: DataFrame, before_publishing: Hook | None = None, reconcile: Reconcile | None = None
-    ) -> DataFrame:
-        """Have the effect of ``upsert`` by appending, and rewrite the table only once much of it has been amended.
-
-        Returns what was written, which has a row for every key of ``rows``.
-        """
-        reconcile, folders = reconcile or self.spec.reconcile, self._live_folders()
-        if not folders:
-            return self.upsert(rows, before_publishing, reconcile)
-        if len(folders) <= MAX_AMENDMENTS:
-            return self.append(reconcile(rows, self.spec.key), before_publishing)
-        base, amendments = self._stored(folders[:1]), self._stored(folders[1:])
-        if amendments.count() > MAX_AMENDED_SHARE * base.count():
-            return self.upsert(rows, before_publishing, reconcile)
-        merged = reconcile(union_all([rows, amendments]), self.spec.key)
-        return self.publish(self.draft(merged, before_publishing), "merge")
-
-    def _within_clusters_of(self, matching: DataFrame, rows: DataFrame) -> DataFrame:
-        """Add a filter that reaches the scan, if ``matching`` lies in few of the table's clusters."""
-        column = self.spec.cluster_by
-        if column not in matching.columns:
-            return rows
-        clusters = matching.select(F.col(column).cast("string")).distinct().take(_MAX_PUSHED_VALUES + 1)
-        if len(clusters) > _MAX_PUSHED_VALUES:
-            return rows
-        return rows.where(F.col(column).isin([F.lit(text).cast(self.spec.columns[column]) for (text,) in clusters]))
+def _part_in(folder: str) -> int:
+    return int(folder.rpartition("part=")[2])

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from wattmart.operators.dedupe import greatest_wins
 from wattmart.plans.ingest.raw import FACILITIES
-from wattmart.plans.staging.facilities import area_exposure
 from wattmart.plans.staging.operating import is_stageable, trimmed_lines
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import checkpointed
 from wattmart.schema import declared
-from wattmart.sources.tables import TableSpec
+from wattmart.sources.tables import TableSpec, by_hash
 from wattmart.streaming.batches import Stream
 
 # What each facility's last line adds to an area; a line that adds nothing has no area.
@@ -19,36 +18,49 @@ CONTRIBUTIONS = TableSpec(
     declared("facility_id string, line_no bigint, area_id bigint, mw_high double, facility_size_sqft double"),
     key=("facility_id",),
     reconcile=greatest_wins("line_no"),
+    partitioning=by_hash("facility_id"),
+)
+# What the facilities of one partition of the contributions add to an area. However many facilities an area has,
+# it has at most one such row per partition.
+SUBTOTALS = TableSpec(
+    "stage/exposure_subtotals",
+    declared("area_id bigint, site_part bigint, dc_count bigint, total_mw double, total_sqft double"),
+    key=("area_id", "site_part"),
+    partitioning=by_hash("area_id"),
 )
 REPORTED_EXPOSURE = TableSpec(
     "stage/reported_exposure",
     declared("area_id bigint, dc_count bigint, total_mw double, avg_mw double, total_sqft double"),
     key=("area_id",),
+    partitioning=SUBTOTALS.partitioning,
 )
 
 
 def apply_lines(space: Workspace, lines: DataFrame) -> None:
-    """Merge a batch of facility lines, and total afresh only the areas that it enters or leaves.
+    """Merge a batch of facility lines, reading only the partitions of its facilities and of their old and new areas.
 
     Totalling afresh, rather than adding and subtracting, leaves no floating-point trace of withdrawn figures.
-    The exposure is published first: if the job stops in between, the replay still sees which areas were left.
+    The contributions are published last: if the job stops before, the replay still sees which areas were left.
     """
-    sites, exposure = space.revised_table(CONTRIBUTIONS), space.table(REPORTED_EXPOSURE)
-
-    def total_afresh(incoming: DataFrame) -> None:
-        known = sites.revisions().union(incoming)
-        touched = known.join(incoming, "facility_id", "left_semi").select("area_id").dropna().distinct()
-        # Were the areas still an aggregate, adaptive execution could not split a hot one in the joins below.
-        areas = checkpointed(touched)
-        residents = known.join(areas, "area_id", "left_semi").select("facility_id")
-        present = CONTRIBUTIONS.one_per_key(known.join(residents, "facility_id", "left_semi"))
-        totals = area_exposure(present, "mw_high").join(areas, "area_id", "left_semi")
-        untouched = exposure.read().join(areas, "area_id", "left_anti")
-        exposure.replace(untouched.union(totals.select(*REPORTED_EXPOSURE.columns)))
-
+    sites, subtotals = space.table(CONTRIBUTIONS), space.table(SUBTOTALS)
     area = F.when(is_stageable() & F.isnotnull("mw_high"), F.col("area_id"))
-    contributions = trimmed_lines(lines).withColumn("area_id", area).select(*CONTRIBUTIONS.columns)
-    sites.amend(contributions, before_publishing=total_afresh)
+    incoming = trimmed_lines(lines).withColumn("area_id", area).select(*CONTRIBUTIONS.columns)
+    incoming = checkpointed(CONTRIBUTIONS.one_per_key(incoming))
+    site_parts = CONTRIBUTIONS.parts_of(incoming)
+    area_parts = SUBTOTALS.parts_of(incoming.union(sites.read(site_parts).join(incoming, "facility_id", "left_semi")))
+
+    def total_afresh(merged: DataFrame) -> None:
+        residents = merged.where(F.isnotnull("area_id") & SUBTOTALS.part().isin(area_parts))
+        fresh = residents.groupBy("area_id", CONTRIBUTIONS.part()).agg(
+            F.count("*"), F.sum("mw_high"), F.sum("facility_size_sqft")
+        )
+        kept = subtotals.read(area_parts).where(~F.col("site_part").isin(site_parts))
+        sums = [F.sum(name).alias(name) for name in ("dc_count", "total_mw", "total_sqft")]
+        totals = subtotals.replace(kept.union(fresh), parts=area_parts).groupBy("area_id").agg(*sums)
+        exposure = totals.withColumn("avg_mw", totals.total_mw / totals.dc_count)
+        space.table(REPORTED_EXPOSURE).replace(exposure, parts=area_parts)
+
+    sites.upsert(incoming, before_publishing=total_afresh, parts=site_parts)
 
 
 def stream_area_exposure(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:

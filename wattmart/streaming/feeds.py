@@ -1,12 +1,12 @@
 """Keeping the staged feeds and the supply controls up to date as records arrive.
 
-The stage tables are the state: a batch is appended to them, at a cost that follows the batch.
+The stage tables are the state: a batch reads and rewrites only the months that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmart.plans.layout import STAGE_CONTROLS, STAGE_RETAIL
-from wattmart.plans.staging.controls import COSTS, apply_generation_delivery
+from wattmart.plans.layout import STAGE_FUEL_MIX, STAGE_RETAIL
+from wattmart.plans.staging.controls import revise_fuel_mix, score_controls
 from wattmart.plans.staging.feeds import OPERATIONS, RETAIL
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.streaming.batches import Stream
@@ -22,9 +22,9 @@ def stream_retail_upsert(spark: SparkSession, source_dir: str, run: Run | None =
 
 
 def stream_supply_controls(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
-    """Merge generation records and their revisions, rederiving the controls of the cells that they touch."""
+    """Merge generation records and their revisions into the fuel mix, and score the controls once caught up."""
     space = Workspace(spark, source_dir, run)
     stream = Stream(space, "supply_controls")
     records = stream.read("ops_feed", OPERATIONS.input_columns)
-    stream.catch_up(records, lambda batch, number: apply_generation_delivery(space, batch, f"batch_{number}"))
-    return space.read(STAGE_CONTROLS).drop(*COSTS)
+    stream.catch_up(records, lambda batch, number: revise_fuel_mix(space, batch, f"batch_{number}"))
+    return score_controls(space, space.read(STAGE_FUEL_MIX))

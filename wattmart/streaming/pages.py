@@ -7,7 +7,7 @@ from wattmart.operators.dedupe import lowest_wins
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.sources.inputs import INPUTS
 from wattmart.sources.pages import PAGE, open_responses
-from wattmart.sources.tables import TableSpec
+from wattmart.sources.tables import TableSpec, by_hash
 from wattmart.streaming.batches import Stream
 
 LANDED_PAGES = TableSpec(
@@ -15,22 +15,27 @@ LANDED_PAGES = TableSpec(
     {**INPUTS["feed_pages"], "n_records": "bigint", "declared_total": "bigint"},
     key=tuple(PAGE),
     reconcile=lowest_wins("response_id"),
+    partitioning=by_hash(*PAGE),
 )
 REJECTED_RESPONSES = TableSpec(
-    "raw/rejected_responses", INPUTS["feed_pages"], key=("response_id",), reconcile=lowest_wins("response_id")
+    "raw/rejected_responses",
+    INPUTS["feed_pages"],
+    key=("response_id",),
+    reconcile=lowest_wins("response_id"),
+    partitioning=by_hash("response_id"),
 )
 
 
 def stream_page_landing(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Keep each page's first usable response and set failed attempts aside, both without their access key."""
     space = Workspace(spark, source_dir, run)
-    landed, rejected = space.revised_table(LANDED_PAGES), space.revised_table(REJECTED_RESPONSES)
+    landed, rejected = space.table(LANDED_PAGES), space.table(REJECTED_RESPONSES)
 
     def land(batch: DataFrame, _: int) -> None:
         opened = open_responses(batch.withColumn("request_url", redacted("request_url")))
         space.together(
-            lambda: landed.amend(opened.where("is_usable").select(*LANDED_PAGES.columns)),
-            lambda: rejected.amend(opened.where("NOT is_usable").select(*REJECTED_RESPONSES.columns)),
+            lambda: landed.upsert(opened.where("is_usable").select(*LANDED_PAGES.columns)),
+            lambda: rejected.upsert(opened.where("NOT is_usable").select(*REJECTED_RESPONSES.columns)),
         )
 
     stream = Stream(space, "page_landing")

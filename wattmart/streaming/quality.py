@@ -2,7 +2,7 @@
 
 A copy of a record may arrive at any distance from it, so every record number has to be remembered. Spark's streaming
 deduplication would send all copies of a record to one task. Here each batch drops its copies before the shuffle and
-is added to a narrow table, of which only the batch's own days are read back, since copies share their day.
+is merged into a narrow table, of which only the batch's own months are read, since copies share their day.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,8 @@ from wattmart.operators.dedupe import copies_count_once
 from wattmart.operators.merge import upsert
 from wattmart.plans.staging.feeds import OPERATIONS
 from wattmart.plans.workspace import Run, Workspace
-from wattmart.runtime import collected
 from wattmart.schema import declared
-from wattmart.sources.tables import TableSpec
+from wattmart.sources.tables import TableSpec, by_month
 from wattmart.streaming.batches import Stream
 
 SEEN_RECORDS = TableSpec(
@@ -23,7 +22,7 @@ SEEN_RECORDS = TableSpec(
     declared("fetch_date date, record_no bigint, is_valid boolean, generation_sign int"),
     key=("fetch_date", "record_no"),
     reconcile=copies_count_once,
-    cluster_by="fetch_date",
+    partitioning=by_month("fetch_date"),
 )
 DAILY_QUALITY = TableSpec(
     "stage/daily_feed_quality",
@@ -54,11 +53,9 @@ def daily_quality(marks: DataFrame) -> DataFrame:
 
 
 def apply_records(space: Workspace, records: DataFrame) -> None:
-    """Remember a batch of records, and count afresh only the days on which they were fetched."""
-    seen, daily = space.revised_table(SEEN_RECORDS), space.table(DAILY_QUALITY)
-    days = seen.amend(record_marks(records)).select("fetch_date").distinct()
-    # One row per day, so its size follows the calendar.
-    recounted = daily_quality(seen.read(matching=F.broadcast(collected(days))))
+    """Remember a batch of records, and count afresh only the months in which they were fetched."""
+    daily = space.table(DAILY_QUALITY)
+    recounted = daily_quality(space.table(SEEN_RECORDS).upsert(record_marks(records)))
     daily.replace(upsert(daily.read(), recounted, DAILY_QUALITY.key))
 
 
