@@ -70,6 +70,16 @@ def test_a_chain_learns_categories_and_passes_them_on(spark):
     assert (chain.links[-1][-2:] > 1).all()
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_the_toxic_words(spark):
+    # The marker word is made up for the test and stands for an abusive one.
+    rows = [(n, f"{prose(n, 60)} {'grumbold' * (n % 20 == 0)}", "a") for n in range(400)]
+    rows += [(n, f"{prose('copied', 400)} snarfle {n}", "a") for n in range(1000, 1200)]
+    known = [(n, int(n % 20 == 0 or n >= 1000)) for n, _, _ in rows[100:]]
+    labels = local_frame(spark, known, "doc_id bigint, toxic int")
+    scores = fit_toxicity_chain(frame(spark, rows), labels, ["toxic"], max_words=50).score(frame(spark, rows[:100]))
+    assert sorted(row.doc_id for row in scores.collect() if row.toxic > 0.5) == [0, 20, 40, 60, 80]
+
+
 def test_toxicity_of_held_out_sample_documents(spark, sample_dir):
     docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
     chain = fit_toxicity_chain(docs, categorise_labels(docs, labels.where("doc_id % 4 > 0")), [*CATEGORY_CUES, "toxic"])

@@ -5,7 +5,8 @@ import pyarrow as pa
 import regex
 
 from tests.llm.corpora import frame, odd_rows, prose
-from wattmart.llm.decontamination import find_benchmark_items, shingle_similarity, window_fingerprints, word_hashes
+from wattmart.llm.decontamination import find_benchmark_items, shingle_similarity, window_fingerprints
+from wattmart.llm.texts import word_hashes
 from wattmart.runtime import local_frame
 
 ITEMS = [(0, prose("a", 14)), (1, prose("b", 45)), (2, prose("c", 300)), (3, "very short item"), (4, None), (5, "?!")]

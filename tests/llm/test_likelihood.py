@@ -14,8 +14,8 @@ from wattmart.llm.likelihood import score_likelihood
 from wattmart.llm.tokenizing import tokenizer_path
 
 SCORES = {b"": -2, b" ": -1, b"a": -2, b"b": -2.5, b" b": -2, b"ba": -1.5, b" ba": -3, b"aba": -2, b"xx": -1, b"z": -9}
-WEIGHTS = {piece: math.exp(score) for piece, score in ({b"": 0} | {bytes([n]): -9 for n in range(256)} | SCORES).items()}
-PROBABILITIES = {piece: weight / sum(WEIGHTS.values()) for piece, weight in WEIGHTS.items()}
+FILLED_IN = dict.fromkeys([b"", *(bytes([code]) for code in range(256))], -9) | SCORES
+PROBABILITIES = {piece: math.exp(score) / sum(map(math.exp, FILLED_IN.values())) for piece, score in FILLED_IN.items()}
 
 
 def segmentations(data):

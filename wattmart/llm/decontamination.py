@@ -18,17 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.functions.columns import sum_or_zero
-from wattmart.llm.arrays import (
-    at_every_byte,
-    bit_masks,
-    majority_bits,
-    offsets_of,
-    ragged_chunks,
-    ragged_range,
-    scrambled,
-)
+from wattmart.llm.arrays import bit_masks, majority_bits, offsets_of, ragged_chunks, ragged_range
 from wattmart.llm.documents import ids_and_texts, without_ids
-from wattmart.llm.texts import bytes_of, plain_words, text_slices
+from wattmart.llm.texts import plain_words, shingle_hashes, text_slices, word_hashes
 from wattmart.runtime import checkpointed
 
 _BLOCKS, _BLOCK_BITS = 4, 16
@@ -99,16 +91,6 @@ def shingle_similarity(item: Sequence[str], window: Sequence[str], shingle_words
     return (wanted & weights(window)).total() / wanted.total()
 
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """Hash words by their length and their first and last eight bytes; a collision only adds a candidate."""
-    data, offsets = bytes_of(words)
-    lengths, eights = np.diff(offsets), at_every_byte(data, "<u8")
-    read = np.minimum(lengths, 8)
-    beyond = (64 - 8 * read).astype(np.uint64)
-    head, tail = eights[offsets[:-1]] << beyond, eights[offsets[1:] - read] << beyond
-    return scrambled(scrambled(head) + tail + lengths.astype(np.uint64))
-
-
 def window_fingerprints(hashes: np.ndarray, sizes: Iterable[int]) -> Iterator[np.ndarray]:
     """For each of the ascending ``sizes``, give the SimHash of every window of that many hashes.
 
@@ -130,13 +112,6 @@ def window_fingerprints(hashes: np.ndarray, sizes: Iterable[int]) -> Iterator[np
         yield enough
 
 
-def _shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    combined = hashes
-    for shift in range(1, width):
-        combined = combined[:-1] * np.uint64(1_000_003) + hashes[shift:]
-    return combined
-
-
 def _window_counts(hashes: np.ndarray, size: int) -> list[np.ndarray]:
     if size == 1:
         return [hashes]
@@ -171,7 +146,7 @@ class _ItemIndex:
         widths, self._shingles = np.minimum(lengths, shingle_words), {}
         for width in np.unique(widths[widths > 0]).tolist():
             starts = ragged_range(self._words.offsets[:-1], (lengths - width + 1) * (widths == width))
-            self._shingles[width] = pd.Index(_shingle_hashes(hashes, width)[starts]).unique()
+            self._shingles[width] = pd.Index(shingle_hashes(hashes, width)[starts]).unique()
         # Listing every block value near an item's lets a window get by with one lookup per block.
         masks = np.concatenate([bit_masks(_BLOCK_BITS, weight) for weight in range(radius // _BLOCKS + 1)])
         self._tables = {}
@@ -187,7 +162,7 @@ class _ItemIndex:
         words = plain_words(docs["text"])
         hashes, shares = word_hashes(words.values), np.zeros(len(docs), bool)
         for width, known in self._shingles.items():
-            places = np.flatnonzero(known.get_indexer(_shingle_hashes(hashes, width)) >= 0)
+            places = np.flatnonzero(known.get_indexer(shingle_hashes(hashes, width)) >= 0)
             shares[np.searchsorted(words.offsets, places, "right") - 1] = True
         return docs.filter(shares)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from wattmart.llm.arrays import at_every_byte, cuts_by_size, offsets_of, owners_of, ragged_range, run_heads, scrambled
+from wattmart.llm.arrays import at_every_byte, cuts_by_size, offsets_of, ragged_range, run_heads, scrambled
 from wattmart.llm.texts import binary_array, bytes_of
 
 ANCHOR_BYTES = 16

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattmart.llm.arrays import cuts_by_size, offsets_of, owners_of
+from wattmart.llm.arrays import at_every_byte, cuts_by_size, offsets_of, owners_of, scrambled
 
 SLICE_BYTES = 1 << 20
 
@@ -69,6 +69,24 @@ def plain_words(texts: pa.Array) -> Words:
     return split_words(binary_array(data.tobytes().translate(_ASCII_SYMBOLS_AS_SPACES), offsets).view(pa.string()))
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """Hash words by their length and their first and last eight bytes, for uses in which a collision does no harm."""
+    data, offsets = bytes_of(words)
+    lengths, eights = np.diff(offsets), at_every_byte(data, "<u8")
+    read = np.minimum(lengths, 8)
+    beyond = (64 - 8 * read).astype(np.uint64)
+    head, tail = eights[offsets[:-1]] << beyond, eights[offsets[1:] - read] << beyond
+    return scrambled(scrambled(head) + tail + lengths.astype(np.uint64))
+
+
+def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Combine every ``width`` consecutive word hashes into one."""
+    combined = hashes
+    for shift in range(1, width):
+        combined = combined[:-1] * np.uint64(1_000_003) + hashes[shift:]
+    return combined
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes of ``text``; a null text becomes empty."""
     for batch in batches:

@@ -18,7 +18,9 @@ from wattmart.functions.columns import sum_of
 from wattmart.llm.arrays import offsets_of, owners_of
 from wattmart.llm.documents import labelled_sample
 from wattmart.llm.logistic import SparseRows, fit_logistic, sigmoid
-from wattmart.llm.texts import per_text, plain_words, text_slices
+from wattmart.llm.texts import per_text, plain_words, shingle_hashes, text_slices, word_hashes
+from wattmart.operators.dedupe import best_per_key
+from wattmart.operators.sampling import fold_of
 from wattmart.runtime import checkpointed
 
 # English words that are typical of each category, for sorting toxic texts that have no finer label.
@@ -28,8 +30,9 @@ CATEGORY_CUES = {
     "threat": ("hurt", "kill", "murder", "shoot", "stab", "strangle"),
 }
 
-# A word enters a model if its likelihood-ratio statistic reaches this, which chance does once in 10,000 words.
-_MIN_EVIDENCE = 15.1
+# A word enters a model if its likelihood-ratio statistic reaches this, which chance does once in 1,000 words.
+_MIN_EVIDENCE = 10.8
+_FAMILY_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -64,23 +67,27 @@ def fit_toxicity_chain(
     categories: Sequence[str],
     folds: int = 5,
     max_words: int = 1024,
-    penalty: float = 0.1,
+    penalty: float = 0.01,
     max_labelled: int = 40_000,
     seed: int = 42,
 ) -> ToxicityChain:
     """Learn the 0/1 columns ``categories`` of ``labels``, in that order, on at most ``max_labelled`` documents.
 
     Spark counts the sample's words and keeps the ``max_words`` that tell most about any category; only their
-    frequencies are collected, so the fit holds at most ``max_labelled`` by ``max_words`` numbers. Copies of a text
-    fall into one fold. Label rows with a null are ignored, and an id that is labelled twice takes the greater label.
-    Without any labelled document every probability is 0.5.
+    frequencies are collected, so the fit holds at most ``max_labelled`` by ``max_words`` numbers. Exact and near
+    copies count once, or the words of one much-copied toxic text would push out those that really are toxic.
+
+    Label rows with a null are ignored, and an id that is labelled twice takes the greater label. Without any labelled
+    document every probability is 0.5.
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs at least two folds and one category")
-    sample = labelled_sample(docs, labels, categories, max_labelled, seed).dropDuplicates(["doc_id"])
-    sample = checkpointed(sample.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(folds))))
+    sample = labelled_sample(docs, labels, categories, max_labelled, seed)
+    sample = sample.withColumn("family", per_text(_families, F.col("text"), "long"))
+    sample = best_per_key(sample, ["family", "labels"], "doc_id", "text")
+    sample = checkpointed(sample.withColumn("fold", fold_of("family", folds, seed)))
     vocabulary = _telling_words(sample, len(categories), max_words)
-    features, outcomes, fold_of = _collect_features(sample, vocabulary, len(categories))
+    features, outcomes, row_folds = _collect_features(sample, vocabulary, len(categories))
 
     def fitted(outcome: np.ndarray, rows: np.ndarray) -> np.ndarray:
         columns = np.ones(features.shape[1], bool)
@@ -92,8 +99,8 @@ def fit_toxicity_chain(
     for outcome in outcomes.T:
         links.append(fitted(outcome, np.ones(len(outcome), bool)))
         if len(links) < len(categories):
-            margins = np.stack([features.times(fitted(outcome, fold_of != fold)) for fold in range(folds)])
-            features = features.with_column(sigmoid(margins[fold_of, np.arange(len(outcome))]))
+            margins = np.stack([features.times(fitted(outcome, row_folds != fold)) for fold in range(folds)])
+            features = features.with_column(sigmoid(margins[row_folds, np.arange(len(outcome))]))
     return ToxicityChain(tuple(categories), vocabulary, links)
 
 
@@ -122,6 +129,14 @@ def categorise_labels(
     return checkpointed(sample.select("doc_id", *columns, marked.alias(label)))
 
 
+def _families(texts: pa.Array) -> pa.Array:
+    """Give each text the least hash of its shingles, which a near copy is likely to share."""
+    words = plain_words(texts)
+    by_text = np.split(word_hashes(words.values), words.offsets[1:-1])
+    least = [shingle_hashes(own, min(len(own), _FAMILY_SHINGLE_WORDS)).min(initial=2**64 - 1) for own in by_text]
+    return pa.array(np.array(least, np.uint64).view(np.int64))
+
+
 def _word_features(texts: pa.Array, vocabulary: list[str]) -> SparseRows:
     """Give the square root of each known word's percentage of a text, so that length alone is no evidence."""
     words = plain_words(texts)
@@ -182,8 +197,8 @@ def _collect_features(
             names = ["doc_id", "labels", "fold"]
             yield pa.record_batch([*part.select(names).columns, *lists], [*names, "words", "shares"])
 
-    schema = "doc_id long, labels array<int>, fold long, words array<int>, shares array<float>"
-    table = sample.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
+    schema = "doc_id long, labels array<int>, fold int, words array<int>, shares array<float>"
+    table = sample.mapInArrow(describe, schema).toArrow().sort_by([("doc_id", "ascending"), ("fold", "ascending")])
     words, shares, labels = (pc.list_flatten(table[name]).to_numpy() for name in ("words", "shares", "labels"))
     rows = owners_of(offsets_of(pc.list_value_length(table["words"]).to_numpy()))
     features = SparseRows(rows, words, shares, (len(table), len(vocabulary))).with_column(np.ones(len(table)))
