@@ -10,7 +10,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattmart.llm.arrays import (
@@ -23,6 +23,7 @@ from wattmart.llm.arrays import (
     run_firsts,
     run_heads,
 )
+from wattmart.llm.distributed import shuffle_partitions
 from wattmart.llm.texts import binary_array, bytes_of
 from wattmart.operators.numbering import top_k_per_group
 from wattmart.runtime import checkpointed
@@ -56,7 +57,8 @@ def nearest_codes(
     meets the queries in blocks of about ``block_rows``, and the shards' answers are merged.
 
     Rows and queries with a null id or a null or empty code are left out, identical ones count once, and a code that
-    is shorter than others is filled with zeros. With fewer than ``k`` rows, all are returned; an empty table gives none.
+    is shorter than others is filled with zeros. With fewer than ``k`` rows, all are returned. An empty table on either
+    side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -65,10 +67,13 @@ def nearest_codes(
     queries = checkpointed(_usable(queries))
     shards = max(math.ceil(rows.count() / shard_rows), rows.sparkSession.sparkContext.defaultParallelism)
     blocks = max(math.ceil(queries.count() / block_rows), 1)
+    tasks = min(4 * shards * blocks, shuffle_partitions(rows.sparkSession))
 
-    def tiled(table: DataFrame, own: str, own_count: int, other: str, other_count: int):
+    def tiled(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
         dealt = table.withColumn(own, F.pmod(F.hash("id", "code"), F.lit(own_count)))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))).groupBy("shard", "block")
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+        # A tile is few bytes but much work, so the tasks are not left to be merged by their size.
+        return copied.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
     tiles = tiled(rows, "shard", shards, "block", blocks).cogroup(tiled(queries, "block", blocks, "shard", shards))
     found = tiles.applyInArrow(
