@@ -4,4 +4,4 @@
 called, ``sources`` reads and writes, and ``plans`` and ``streaming`` compose these into jobs.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
