@@ -30,6 +30,13 @@ def test_packing_round_trips_whole_and_by_block(runs, escape_width):
         assert np.array_equal(packed.decode(block, block + 1), ids[block * BLOCK_IDS :][:BLOCK_IDS])
 
 
+def test_millions_of_ids_round_trip():
+    ids = np.random.default_rng(0).zipf(1.3, 2_500_000).astype(np.uint32)
+    packed = encode(ids)
+    assert np.array_equal(packed.decode(), ids) and len(packed.escaped)
+    assert np.array_equal(packed.decode(1000, 2100), ids[1000 * BLOCK_IDS : 2100 * BLOCK_IDS])
+
+
 def test_an_outlier_is_escaped_instead_of_widening_its_word():
     packed = encode(np.array([0] * 30 + [50_000] + [0] * 29, np.uint32))
     assert packed.words.tolist() == [2 << 60 | (2**60 - 1) ^ 1 << 30] and packed.escaped.tolist() == [50_000]
@@ -50,7 +57,7 @@ def expected_documents(rows):
     tokenizer, start = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")), 0
     for doc_id, text in sorted((doc_id, text or "") for doc_id, text, _ in rows if doc_id is not None):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
-        yield doc_id, start, len(ids), ids.tobytes()
+        yield doc_id, start, len(ids), zlib.crc32(ids), ids.tobytes()
         start += len(ids)
 
 
@@ -63,7 +70,7 @@ def test_odd_documents_round_trip_through_many_files(spark, tmp_path):
     index = read_token_index(spark, str(tmp_path)).orderBy("start").collect()
     contents = [(tmp_path / "shards" / row.file).read_bytes() for row in index]
     shards = [Shard.from_bytes(content) for content in contents]
-    one_by_one = [shard.ids_of(place).tobytes() for shard in shards for place in range(len(shard.doc_ids))]
+    one_by_one = [shard.ids_of(place, place + 1).tobytes() for shard in shards for place in range(len(shard.doc_ids))]
     assert len(shards) > 10 and one_by_one == [document[-1] for document in expected]
     # A file that is damaged on purpose.
     with pytest.raises(ValueError, match="intact"):
@@ -72,5 +79,5 @@ def test_odd_documents_round_trip_through_many_files(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", [[], [(2, "b c", "a"), (1, None, "a")]])
 def test_the_report_of_few_or_no_documents(spark, rows):
-    expected = [(*document[:3], zlib.crc32(document[3])) for document in expected_documents(rows)]
+    expected = [document[:4] for document in expected_documents(rows)]
     assert sorted(map(tuple, export_and_verify_tokens(frame(spark, rows)).collect())) == expected

@@ -46,7 +46,7 @@ def export_and_verify_tokens(docs: DataFrame, folder: str | None = None) -> Data
     spark = docs.sparkSession
     folder = folder or f"{shared_folder(spark)}/tokens-{uuid.uuid4()}"
     write_token_files(docs, folder, tokenizer_path("word_bpe_49k.json"), end_id=2)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, folder, with_ids=False)
 
 
 def mix_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 # The widths beyond which ids may be escaped; the best is found by trial on so many ids.
 _ESCAPE_WIDTHS = (6, 8, 10, 12, 15, 20, 30)
 _TRIAL_IDS = 4 * BLOCK_IDS
+_IDS_AT_ONCE = 1024 * BLOCK_IDS
 
 
 class Packed(NamedTuple):
@@ -53,8 +54,15 @@ def encode(ids: np.ndarray, escape_width: int | None = None) -> Packed:
     By default the width is the one that packs the leading ids best.
     """
     if escape_width is None:
-        trials = {width: encode(ids[:_TRIAL_IDS], width) for width in _ESCAPE_WIDTHS}
+        trials = {width: _encode_blocks(ids[:_TRIAL_IDS], width) for width in _ESCAPE_WIDTHS}
         escape_width = min(trials, key=lambda width: trials[width].words.nbytes + trials[width].escaped.nbytes)
+    parts = [_encode_blocks(ids[low:][:_IDS_AT_ONCE], escape_width) for low in range(0, len(ids) or 1, _IDS_AT_ONCE)]
+    word_offsets, escape_offsets, words, escaped = zip(*parts, strict=True)
+    offsets = (offsets_of(np.concatenate(list(map(np.diff, own)))) for own in (word_offsets, escape_offsets))
+    return Packed(*offsets, np.concatenate(words), np.concatenate(escaped))
+
+
+def _encode_blocks(ids: np.ndarray, escape_width: int) -> Packed:
     escapes = np.flatnonzero(ids >= (1 << escape_width) - 1)
     codes = ids + np.uint32(1)
     codes[escapes] = 0

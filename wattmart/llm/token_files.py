@@ -9,6 +9,7 @@ CRC-32 of all that, and a line feed.
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,16 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions.columns import sum_or_zero
-from wattmart.llm.arrays import offsets_of
+from wattmart.llm.arrays import cuts_by_size, offsets_of
 from wattmart.llm.distributed import running_total
 from wattmart.llm.documents import ids_and_texts
 from wattmart.llm.simple8b import BLOCK_IDS, Packed, encode
 from wattmart.llm.texts import binary_array, text_slices
 from wattmart.llm.tokenizing import TextEncoder
 from wattmart.runtime import checkpointed
+from wattmart.schema import ddl
 
 # A task remembers the ids of the words that it has met, which pays the more text it gets.
-_RANGE_BYTES = 128 << 20
+_RANGE_BYTES = 64 << 20
+_ENCODED_BYTES, _DECODED_IDS = 2 << 20, 1 << 18
 
 _MAGIC = b"S8B1"
 # Magic, bytes of an escaped id, range, ids before the file in its range, and the number of documents, block offsets,
@@ -67,15 +70,15 @@ class Shard(NamedTuple):
             place += arrays[-1].nbytes
         return cls(id_range, offset, arrays[0], arrays[1], Packed(*arrays[2:]))
 
-    def ids_of(self, place: int) -> np.ndarray:
-        """Give the ids of the file's ``place``-th document, decoding only the blocks that hold them."""
-        start, length = int(self.lengths[:place].sum()), int(self.lengths[place])
+    def ids_of(self, first: int, end: int) -> np.ndarray:
+        """Give the ids of the file's documents from ``first`` up to ``end``, decoding only the blocks with them."""
+        start, length = int(self.lengths[:first].sum()), int(self.lengths[first:end].sum())
         ids = self.packed.decode(start // BLOCK_IDS, -(-(start + length) // BLOCK_IDS))
         return ids[start % BLOCK_IDS :][:length]
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = 4 << 20
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = 16 << 20
 ) -> None:
     """Encode all whole texts, each followed by ``end_id``, and write them in order of ``doc_id`` to a new folder.
 
@@ -89,10 +92,8 @@ def write_token_files(
         encoder, offset = None, 0
         for part in text_slices(batches, shard_bytes):
             encoder = encoder or TextEncoder(definition)
-            ids, bounds = encoder.encode(part["text"])
-            ids = np.insert(ids, bounds[1:], end_id)
-            id_range = TaskContext.get().partitionId()
-            shard = Shard(id_range, offset, part["doc_id"].to_numpy(), np.diff(bounds) + 1, encode(ids))
+            ids, lengths = _ids_with_ends(encoder, part, end_id)
+            shard = Shard(TaskContext.get().partitionId(), offset, part["doc_id"].to_numpy(), lengths, encode(ids))
             offset += len(ids)
             # The text writer passes bytes through as they are, and adds the closing line feed.
             yield pa.record_batch({"content": [shard.to_bytes()[:-1]]})
@@ -111,21 +112,38 @@ def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/index")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode every document: ``doc_id``, ``start`` (the ids of all before it), ``n_tokens`` and its ``ids``.
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """Decode every document: ``doc_id``, ``start`` (the ids of all before it), ``n_tokens``, ``ids_crc32`` and ``ids``.
 
-    The ids are the bytes of little-endian unsigned 32-bit integers. One start per range of ids is collected.
+    The ids are the bytes of little-endian unsigned 32-bit integers, and the checksum is theirs. Without ``with_ids``
+    they are decoded all the same, but stay in the task. One start per range of ids is collected.
     """
     range_starts = dict(read_token_index(spark, folder).groupBy("id_range").agg(F.min("start")).collect())
+    kinds = dict.fromkeys(["doc_id", "start", "n_tokens", "ids_crc32"], "long")
+    if with_ids:
+        kinds["ids"] = "binary"
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, shard in _parsed(batches):
             bounds = offsets_of(shard.lengths)
-            starts = range_starts[shard.id_range] + shard.offset + bounds[:-1]
-            ids = binary_array(shard.packed.decode().view(np.uint8), 4 * bounds)
-            yield pa.record_batch([shard.doc_ids, starts, shard.lengths, ids], ["doc_id", "start", "n_tokens", "ids"])
-
-    return _files(spark, folder).mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+            starts = range_starts[shard.id_range] + shard.offset + bounds
+            for first, end in cuts_by_size(bounds, _DECODED_IDS):
+                ids, own = shard.ids_of(first, end), offsets_of(shard.lengths[first:end])
+                columns = [numbers[first:end] for numbers in (shard.doc_ids, starts, shard.lengths)]
+                columns.append([zlib.crc32(ids[low:high]) for low, high in pairwise(own)])
+                columns.append(binary_array(ids.view(np.uint8), 4 * own))
+                yield pa.record_batch(columns[: len(kinds)], list(kinds))
+
+    return _files(spark, folder).mapInArrow(documents, ddl(kinds))
+
+
+def _ids_with_ends(encoder: TextEncoder, docs: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = [], []
+    for part in text_slices([docs], _ENCODED_BYTES):
+        own, bounds = encoder.encode(part["text"])
+        ids.append(np.insert(own, bounds[1:], end_id))
+        lengths.append(np.diff(bounds) + 1)
+    return np.concatenate(ids), np.concatenate(lengths)
 
 
 def _index_of(spark: SparkSession, folder: str) -> DataFrame:
