@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.llm.decontamination import drop_contaminated
+from wattmart.llm.distributed import use_small_batches
 from wattmart.llm.queries import NEAR_COPY_SETTINGS, export_and_verify_tokens, production_mix, production_quality_model
 from wattmart.llm.simhash import drop_near_copies
 from wattmart.runtime import shared_folder
@@ -19,16 +20,19 @@ from wattmart.sources.inputs import read_as_landed
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts."""
+    use_small_batches(spark)
     return production_quality_model(docs, sf_dir).keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
+    use_small_batches(spark)
     return drop_near_copies(docs, **NEAR_COPY_SETTINGS)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark item."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_as_landed(spark, sf_dir, "benchmark"))
 
 
@@ -39,6 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files, and report every row as it is read back from them."""
+    use_small_batches(spark)
     return export_and_verify_tokens(docs)
 
 

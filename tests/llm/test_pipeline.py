@@ -4,6 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.corpora import frame, odd_rows, prose
+from wattmart.llm.distributed import use_small_batches
 from wattmart.runtime import local_frame
 
 
@@ -39,3 +40,12 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_batches_are_made_small_unless_the_session_names_a_size(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    use_small_batches(session)
+    assert session.conf.get(setting) == "4m"
+    session.conf.set(setting, "9m")
+    use_small_batches(session)
+    assert session.conf.get(setting) == "9m"

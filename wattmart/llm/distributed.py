@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from wattmart.runtime import checkpointed
 
 _MERGING_TASKS = 8
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -19,6 +20,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to tasks a few megabytes at a time, unless it has been told a size.
+
+    A batch is copied several times outside the JVM's heap, where Spark's memory manager cannot spill it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def partition_sum(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """Add up one array per batch: within each partition, then in a few tasks, whose sums are collected."""
 

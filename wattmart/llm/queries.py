@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.columns import named
 from wattmart.llm.decontamination import find_benchmark_items
+from wattmart.llm.distributed import use_small_batches
 from wattmart.llm.documents import in_fold
 from wattmart.llm.hamming_search import nearest_codes, sign_code
 from wattmart.llm.lattice import Vocabulary
@@ -133,6 +134,7 @@ def score_toxicity(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return read_as_landed(spark, corpus_dir, "documents")
 
 

@@ -52,19 +52,6 @@ def cut_fragments(rows: pa.RecordBatch, window: int, anchor_bytes: int) -> Itera
             yield _fragments([_spread(anchors[firsts]), ids[owners], starts, np.zeros_like(starts)], texts)
 
 
-def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Join small batches into ones of about ``size`` bytes."""
-    held, held_bytes = [], 0
-    for batch in batches:
-        held.append(batch)
-        held_bytes += batch.nbytes
-        if held_bytes >= size:
-            whole, held, held_bytes = pa.concat_batches(held), [], 0
-            yield whole
-    if held:
-        yield pa.concat_batches(held)
-
-
 def settle_copies(fragments: pa.RecordBatch) -> pa.RecordBatch:
     """Combine identical fragments: only those of the first document keep their text, the rest are settled.
 

@@ -19,17 +19,9 @@ from wattmart.functions.columns import sum_or_zero
 from wattmart.llm.arrays import at_every_byte, cuts_by_size, offsets_of, owners_of, ragged_range, run_heads
 from wattmart.llm.distributed import checkpointed_freeing_shuffles, shuffle_partitions
 from wattmart.llm.documents import ids_and_texts, one_per_id
-from wattmart.llm.suffix_buckets import (
-    ANCHOR_BYTES,
-    PARCEL_SCHEMA,
-    cut_fragments,
-    gathered,
-    pack,
-    settle_copies,
-    unpack,
-)
+from wattmart.llm.suffix_buckets import ANCHOR_BYTES, PARCEL_SCHEMA, cut_fragments, pack, settle_copies, unpack
 from wattmart.llm.suffix_sort import SuffixSorter
-from wattmart.llm.texts import bytes_of
+from wattmart.llm.texts import bytes_of, gathered
 
 _SPANS = "array<struct<start: long, end: long>>"
 

@@ -96,6 +96,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             yield filled[first:end]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join small batches into ones of about ``size`` bytes."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            whole, held, held_bytes = pa.concat_batches(held), [], 0
+            yield whole
+    if held:
+        yield pa.concat_batches(held)
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], text: Column, kind: str) -> Column:
     """Compute a column of SQL type ``kind`` from slices of texts; ``function`` sees a null text as empty."""
 

@@ -24,7 +24,7 @@ from wattmart.llm.arrays import cuts_by_size, offsets_of
 from wattmart.llm.distributed import running_total
 from wattmart.llm.documents import ids_and_texts
 from wattmart.llm.simple8b import BLOCK_IDS, Packed, encode
-from wattmart.llm.texts import binary_array, text_slices
+from wattmart.llm.texts import binary_array, gathered, text_slices
 from wattmart.llm.tokenizing import TextEncoder
 from wattmart.runtime import checkpointed
 from wattmart.schema import ddl
@@ -90,13 +90,16 @@ def write_token_files(
 
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = None, 0
-        for part in text_slices(batches, shard_bytes):
+        for part in gathered(text_slices(batches, min(shard_bytes, _ENCODED_BYTES)), shard_bytes):
             encoder = encoder or TextEncoder(definition)
             ids, lengths = _ids_with_ends(encoder, part, end_id)
             shard = Shard(TaskContext.get().partitionId(), offset, part["doc_id"].to_numpy(), lengths, encode(ids))
             offset += len(ids)
             # The text writer passes bytes through as they are, and adds the closing line feed.
             yield pa.record_batch({"content": [shard.to_bytes()[:-1]]})
+        # The worker outlives the task, and would otherwise keep the encoder's memory for itself.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     docs = ids_and_texts(docs)
     corpus_bytes = docs.agg(sum_or_zero(F.octet_length("text"))).first()[0]
