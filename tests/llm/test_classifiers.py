@@ -56,6 +56,17 @@ def test_quality_of_odd_documents_without_two_classes(spark, labels, score):
     assert model.score(frame(spark, [])).collect() == []
 
 
+def test_a_fitted_quality_model_gives_odd_documents_a_probability(spark):
+    # Junk that is made up for the test.
+    rows = [(n, prose(n, 20 + n).replace(" ", " " if n % 3 else " | "), "a") for n in range(90)]
+    docs = frame(spark, rows + odd_rows())
+    labels = local_frame(spark, [(n, int(n % 3 > 0)) for n in range(0, 90, 2)], "doc_id bigint, quality int")
+    scores = dict(fit_quality_model(docs, labels, max_labelled=40).score(docs).collect())
+    assert [scores[n] >= 0.5 for n in range(90)] == [n % 3 > 0 for n in range(90)]
+    assert all(0 <= score <= 1 for score in scores.values())
+    assert scores[1001] == scores[1002] and scores[1007] == pytest.approx(scores[1008])
+
+
 def test_a_chain_learns_categories_and_passes_them_on(spark):
     # The marker words are made up for the test and stand for abusive ones.
     kinds = [(number, int(number % 5 == 0), int(number % 7 == 0)) for number in range(600)]

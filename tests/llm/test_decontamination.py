@@ -6,6 +6,7 @@ import regex
 
 from tests.llm.corpora import frame, odd_rows, prose
 from wattmart.llm.decontamination import find_benchmark_items, shingle_similarity, window_fingerprints
+from wattmart.llm.queries import flag_benchmark_leaks
 from wattmart.llm.texts import word_hashes
 from wattmart.runtime import local_frame
 
@@ -68,6 +69,14 @@ def test_planted_items_are_found_and_odd_documents_left_alone(spark):
     assert [match[:2] for match in expected] == [(1, 0), (2, 0), (2, 1), (3, 1), (4, 2), (5, 3), (8, 0)]
 
 
+def test_the_report_has_every_row_and_counts_items_without_an_id(spark, tmp_path):
+    frame(spark, odd_rows()).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, [(None, prose(72, 20)), (1, prose(72, 30))]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = [(key, True, 2, 1.0) if key in (1007, 1008) else (key, False, 0, 0.0) for key, _, _ in odd_rows()]
+    found = flag_benchmark_leaks(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_an_empty_table_on_either_side(spark):
     assert find_benchmark_items(frame(spark, []), benchmark(spark)).collect() == []
     assert find_benchmark_items(frame(spark, odd_rows()), benchmark(spark, [])).collect() == []

@@ -3,12 +3,14 @@
 import itertools
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
 from tests.llm.corpora import frame, odd_rows, prose, texts_by_id, words_of
 from wattmart.llm.components import connected_components
 from wattmart.llm.pigeonhole import allocate_thresholds, group_correlated_bits, hamming_links
+from wattmart.llm.queries import group_near_copies
 from wattmart.llm.simhash import near_copy_groups
 from wattmart.runtime import local_frame
 
@@ -44,6 +46,13 @@ def test_odd_documents_and_near_copies(spark):
     assert len({codes[n] for n in codes if components[n] == 0}) > 5
 
 
+def test_the_report_on_the_sample_corpus(spark, tiny_dir):
+    docs = pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()
+    codes = {row["doc_id"]: fingerprint(row["text"]) for row in docs}
+    expected = {(n, f"{codes[n]:016x}", least) for n, least in least_reachable(codes, close_pairs(codes, 4)).items()}
+    assert set(map(tuple, group_near_copies(spark, tiny_dir).collect())) == expected
+
+
 def test_no_documents(spark):
     assert near_copy_groups(frame(spark, [])).collect() == []
 

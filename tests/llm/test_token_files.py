@@ -8,9 +8,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import frame, odd_rows, prose
+from wattmart.llm import token_files
 from wattmart.llm.queries import export_and_verify_tokens
 from wattmart.llm.simple8b import BLOCK_IDS, encode
 from wattmart.llm.token_files import Shard, read_token_files, read_token_index, write_token_files
@@ -77,6 +79,21 @@ def test_odd_documents_round_trip_through_many_files(spark, tmp_path):
         Shard.from_bytes(contents[0][:100] + contents[0][101:])
 
 
+def test_a_task_that_dies_while_writing_leaves_no_file_behind(spark, tmp_path, monkeypatch):
+    encoded, calls = token_files._ids_with_ends, []
+
+    def dying_once(*arguments):
+        calls.append(None)
+        if len(calls) == 3 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor was lost")
+        return encoded(*arguments)
+
+    monkeypatch.setattr(token_files, "_ids_with_ends", dying_once)
+    rows = [(number, prose(number, 20), "a") for number in range(60)]
+    write_token_files(frame(spark, rows), str(tmp_path), tokenizer_path("word_bpe_49k.json"), 2, shard_bytes=1)
+    assert sorted(map(tuple, read_token_files(spark, str(tmp_path)).collect())) == list(expected_documents(rows))
+
+
 @pytest.mark.parametrize("rows", [[], [(2, "b c", "a"), (1, None, "a")]])
 def test_the_report_of_few_or_no_documents(spark, rows):
     expected = [document[:4] for document in expected_documents(rows)]

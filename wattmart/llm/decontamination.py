@@ -22,11 +22,11 @@ from wattmart.llm.arrays import bit_masks, majority_bits, offsets_of, ragged_chu
 from wattmart.llm.documents import ids_and_texts, without_ids
 from wattmart.llm.texts import plain_words, shingle_hashes, text_slices, word_hashes
 from wattmart.runtime import checkpointed
+from wattmart.schema import arrow_schema, ddl, declared
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 _SLICE_BYTES = 1 << 17
-_MATCH_COLUMNS = ("doc_id", "item_id", "first_word", "distance", "similarity")
-_MATCH_SCHEMA = "doc_id long, item_id long, first_word long, distance long, similarity double"
+_MATCH = declared("doc_id bigint, item_id bigint, first_word bigint, distance bigint, similarity double")
 
 
 def find_benchmark_items(
@@ -44,26 +44,26 @@ def find_benchmark_items(
     ignored. A document that is shorter than an item is compared whole. The documents are never shuffled; the
     benchmark is broadcast in shards of about ``shard_bytes``, each of which takes one pass over them.
 
-    Null or empty texts match nothing, on either side, and rows without an id are left out. Rows that share an id are
-    each searched, and each gives its own matches. An empty table gives no rows.
+    Null or empty texts match nothing, on either side. Documents without an id are left out, but an item without one is
+    searched for like any other. Rows that share an id each give their own matches. An empty table gives no rows.
     """
     if not 0 <= radius < 64 or shingle_words < 1 or min_similarity <= 0:
         raise ValueError("the radius must be from 0 to 63, and the shingle length and the similarity above 0")
     docs = ids_and_texts(docs)
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
     shards = max(math.ceil(items.agg(sum_or_zero(F.octet_length("text"))).first()[0] / shard_bytes), 1)
 
     def matches_of(shard: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct()
-        shipped = docs.sparkSession.sparkContext.broadcast(own.toArrow())
+        shipped, schema = docs.sparkSession.sparkContext.broadcast(own.toArrow()), arrow_schema(_MATCH)
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = _ItemIndex(shipped.value, radius, shingle_words)
             for part in text_slices(map(index.with_any_shingle, text_slices(batches)), _SLICE_BYTES):
                 if found := index.best_windows(part, min_similarity):
-                    yield pa.record_batch(list(zip(*found, strict=True)), _MATCH_COLUMNS)
+                    yield pa.record_batch(list(zip(*found, strict=True)), schema=schema)
 
-        matches = checkpointed(docs.mapInArrow(search, _MATCH_SCHEMA))
+        matches = checkpointed(docs.mapInArrow(search, ddl(_MATCH)))
         shipped.unpersist()
         return matches
 

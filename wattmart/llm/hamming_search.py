@@ -57,8 +57,8 @@ def nearest_codes(
     meets the queries in blocks of about ``block_rows``, and the shards' answers are merged.
 
     Rows and queries with a null id or a null or empty code are left out, identical ones count once, and a code that
-    is shorter than others is filled with zeros. With fewer than ``k`` rows, all are returned. An empty table on either
-    side gives no rows.
+    is shorter than others is filled with zeros. With fewer than ``k`` rows, all are returned. Queries that share an id
+    share one list, and an empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

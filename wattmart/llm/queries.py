@@ -59,8 +59,8 @@ def mix_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def flag_benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Tell for each document whether it holds benchmark items, how many, and the similarity of the closest."""
     docs = _documents(spark, corpus_dir)
-    matches = find_benchmark_items(docs, read_as_landed(spark, corpus_dir, "benchmark"))
-    leaks = matches.groupBy("doc_id").agg(*named(n_items=F.count_distinct("item_id"), similarity=F.max("similarity")))
+    matches = find_benchmark_items(docs, read_as_landed(spark, corpus_dir, "benchmark")).distinct()
+    leaks = matches.groupBy("doc_id").agg(*named(n_items=F.count("*"), similarity=F.max("similarity")))
     flagged = docs.select("doc_id").join(leaks, "doc_id", "left").fillna(0, ["n_items", "similarity"])
     return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity")
 
