@@ -34,6 +34,12 @@ def test_staging_counts_what_it_sets_aside(spark, tmp_path, run):
     assert saved_json(run, "retail_feed_staging") == counts
 
 
+def test_staging_counts_a_feed_without_any_valid_record(spark, tmp_path, run):
+    feed = [{"record_no": 1, "area_id": 1, "period": "2024-13"}]
+    assert stage_operations(spark, write_tables(tmp_path, ops_feed=feed), run).isEmpty()
+    assert saved_json(run, "ops_feed_staging")["invalid_records"] == 1
+
+
 @pytest.mark.parametrize(
     ("job", "table", "failure"),
     [

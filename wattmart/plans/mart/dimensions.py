@@ -20,6 +20,7 @@ from wattmart.plans.staging.facilities import merged_facilities
 from wattmart.plans.staging.feeds import OPERATIONS, RETAIL
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import broadcast_if_small, checkpointed, local_frame
+from wattmart.sources.tables import Draft
 
 # The names of the standard retail sectors, for when the feed gives none.
 SECTOR_NAMES = {"RES": "Residential", "COM": "Commercial", "IND": "Industrial", "TRA": "Transportation", "OTH": "Other"}
@@ -44,20 +45,28 @@ def stored_sectors(space: Workspace) -> DataFrame:
     return best_per_key(space.read(DIM_SECTOR), DIM_SECTOR.key, "sector_sk")
 
 
-def load_areas(space: Workspace, cells: DataFrame) -> DataFrame:
-    """Add the unseen ``area_id`` values of ``cells`` to the area dimension."""
+def draft_areas(space: Workspace, cells: DataFrame) -> Draft:
+    """Write, without publishing it, the area dimension with the unseen ``area_id`` values of ``cells``."""
     members = insert_if_absent(stored_areas(space), cells.select("area_id").distinct(), DIM_AREA.key)
     table = space.table(DIM_AREA)
-    return table.replace(assign_surrogate_keys(members, table.read(), "area_id", "area_sk"))
+    return table.draft(assign_surrogate_keys(members, table.read(), "area_id", "area_sk"))
 
 
-def load_months(space: Workspace, cells: DataFrame) -> DataFrame:
-    """Extend the gap-free month dimension over the ``month_date`` values of ``cells``; a key is YYYYMM."""
+def draft_months(space: Workspace, cells: DataFrame) -> Draft:
+    """Write, without publishing it, the gap-free month dimension extended over ``cells``; a key is YYYYMM."""
     table = space.table(DIM_MONTH)
-    stored = table.read()
-    spine = month_spine(cells.select("month_date").union(stored.select("month_date")), "month_date")
-    months = upsert(stored, spine.withColumn("month_sk", spine.year * 100 + spine.month), DIM_MONTH.key)
-    return F.broadcast(table.replace(months))
+    spine = month_spine(cells.select("month_date").union(table.read().select("month_date")), "month_date")
+    return table.draft(spine.withColumn("month_sk", spine.year * 100 + spine.month))
+
+
+def load_areas(space: Workspace, cells: DataFrame) -> DataFrame:
+    """Add the unseen ``area_id`` values of ``cells`` to the area dimension."""
+    return space.table(DIM_AREA).publish(draft_areas(space, cells))
+
+
+def load_months(space: Workspace, cells: DataFrame) -> DataFrame:
+    """Extend the month dimension over the ``month_date`` values of ``cells``."""
+    return F.broadcast(space.table(DIM_MONTH).publish(draft_months(space, cells)))
 
 
 def sector_names(feed: DataFrame) -> DataFrame:

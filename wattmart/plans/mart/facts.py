@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.operators.merge import resolve_keys, upsert
-from wattmart.plans.ingest.raw import FACILITIES, OPERATIONS
+from wattmart.plans.ingest.raw import FACILITIES
 from wattmart.plans.layout import DIM_AREA, EXPOSURE_MEASURES, FACT_EXPOSURE, FACT_FUEL, FACT_RETAIL
 from wattmart.plans.mart.dimensions import FUEL_NAMES, load_areas, load_fuels, load_months, load_sectors
 from wattmart.plans.staging.controls import apply_generation_delivery
 from wattmart.plans.staging.facilities import merged_facilities, replace_exposure
-from wattmart.plans.staging.feeds import RETAIL, stage_landed
+from wattmart.plans.staging.feeds import OPERATIONS, RETAIL, stage_landed
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.sources.tables import TableSpec
 
@@ -74,7 +74,7 @@ def load_exposure_fact(spark: SparkSession, source_dir: str, run: Run | None = N
 def load_fuel_fact(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Refresh the supply controls, add the dimension members that they need and load the generation fact."""
     space = Workspace(spark, source_dir, run)
-    controls = apply_generation_delivery(space, OPERATIONS.read(space))
+    controls = apply_generation_delivery(space, OPERATIONS.landed(space))
     tables = space.together(
         lambda: load_areas(space, controls), lambda: load_months(space, controls), lambda: load_fuels(space)
     )

@@ -10,7 +10,7 @@ from wattmart.operators.checks import Check, measure, no_cells_outside, null_per
 from wattmart.operators.reshape import union_all
 from wattmart.plans import layout
 from wattmart.plans.mart.dimensions import cells_of, landed_spans
-from wattmart.plans.mart.panel import IS_PANEL_ROW, refresh_from_inputs
+from wattmart.plans.mart.panel import IS_PANEL_ROW, ensure_mart
 from wattmart.plans.staging.controls import share_summary
 from wattmart.plans.staging.feeds import RETAIL
 from wattmart.plans.workspace import Run, Workspace
@@ -92,8 +92,7 @@ def check_mart(space: Workspace) -> DataFrame:
 def mart_quality_gate(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Check row counts, keys, signs, ranges and null rates across the mart, building it first if there is none."""
     space = Workspace(spark, source_dir, run)
-    if not space.table(layout.ANALYSIS_PANEL).exists():
-        refresh_from_inputs(space)
+    ensure_mart(space)
     return check_mart(space).select("target", "check_name", "observed", "passed")
 
 

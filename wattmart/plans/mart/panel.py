@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.columns import clock_literal, named
 from wattmart.functions.months import period_text
-from wattmart.plans.ingest.raw import SOURCES
-from wattmart.plans.layout import ANALYSIS_PANEL, CELL, LAYERS, STAGE_EXPOSURE, STAGE_RETAIL
+from wattmart.plans.ingest.raw import FACILITIES
+from wattmart.plans.layout import ANALYSIS_PANEL, CELL, DIM_AREA, DIM_MONTH, LAYERS, STAGE_EXPOSURE, STAGE_RETAIL
 from wattmart.plans.mart import facts
-from wattmart.plans.mart.dimensions import area_spans, load_areas, load_fuels, load_months, load_sectors
-from wattmart.plans.staging.controls import apply_generation_delivery, rebuild_controls
+from wattmart.plans.mart.dimensions import area_spans, draft_areas, draft_months, load_fuels, load_sectors
+from wattmart.plans.staging.controls import apply_generation_delivery, replace_controls, whole_fuel_mix
 from wattmart.plans.staging.facilities import replace_exposure, stage_facilities
 from wattmart.plans.staging.feeds import OPERATIONS, RETAIL
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.sources import files
+from wattmart.sources.tables import Draft
 
 IS_PANEL_ROW = "sector_code = 'RES' AND day(month_date) = 1"
 
@@ -53,31 +54,28 @@ def refresh_mart(space: Workspace, facility_lines: DataFrame, retail_feed: DataF
     for layer in LAYERS:
         files.make_folder(space.spark, f"{space.warehouse_dir}/{layer}")
 
-    def generation() -> DataFrame:
-        OPERATIONS.merge(space, ops_feed)
-        return rebuild_controls(space)
-
     def retail_and_sectors() -> tuple[DataFrame, DataFrame]:
         RETAIL.merge(space, retail_feed)
         staged = space.read(STAGE_RETAIL)
         return staged, load_sectors(space, staged, retail_feed)
 
-    controls, (retail, sectors), exposure, fuels = space.together(
-        generation,
+    mix, (retail, sectors), exposure, fuels = space.together(
+        lambda: whole_fuel_mix(space, ops_feed),
         retail_and_sectors,
         lambda: replace_exposure(space, stage_facilities(space, facility_lines)),
         lambda: load_fuels(space),
     )
-
-    def load_star() -> None:
-        dimensions = _areas_and_months(space, retail, controls, exposure) | {"sector_sk": sectors, "fuel_sk": fuels}
-        space.together(
-            lambda: facts.load_retail(space, retail, dimensions),
-            lambda: facts.load_generation(space, controls, dimensions),
-            lambda: facts.load_exposure(space, exposure, dimensions),
-        )
-
-    return _replace_panel(space, analysis_panel(retail, exposure, controls), load_star)
+    controls, drafts = space.together(
+        lambda: replace_controls(space, mix), lambda: _draft_areas_and_months(space, retail, mix, exposure)
+    )
+    dimensions = _publish_areas_and_months(space, *drafts) | {"sector_sk": sectors, "fuel_sk": fuels}
+    return _replace_panel(
+        space,
+        analysis_panel(retail, exposure, controls),
+        lambda: facts.load_retail(space, retail, dimensions),
+        lambda: facts.load_generation(space, controls, dimensions),
+        lambda: facts.load_exposure(space, exposure, dimensions),
+    )
 
 
 def refresh_from_inputs(space: Workspace) -> DataFrame:
@@ -85,6 +83,12 @@ def refresh_from_inputs(space: Workspace) -> DataFrame:
     return refresh_mart(space, *_landed_sources(space))
 
 
+def ensure_mart(space: Workspace) -> None:
+    """Build the mart from the landed sources unless the warehouse already has one."""
+    if not space.table(ANALYSIS_PANEL).exists():
+        refresh_from_inputs(space)
+
+
 def apply_delivery(space: Workspace, retail_feed: DataFrame, ops_feed: DataFrame, name: str = "delivery") -> DataFrame:
     """Apply new and revised feed records to an existing mart, and return its new panel.
 
@@ -97,16 +101,14 @@ def apply_delivery(space: Workspace, retail_feed: DataFrame, ops_feed: DataFrame
         lambda: load_sectors(space, RETAIL.valid_records(retail_feed), retail_feed, relabel=False),
         lambda: load_fuels(space),
     )
-
-    def load_star() -> None:
-        dimensions = _areas_and_months(space, retail_changes, controls) | {"sector_sk": sectors, "fuel_sk": fuels}
-        space.together(
-            lambda: facts.load_retail(space, retail_changes, dimensions),
-            lambda: facts.load_generation(space, controls, dimensions),
-        )
-
-    panel = analysis_panel(space.read(STAGE_RETAIL), space.read(STAGE_EXPOSURE), controls)
-    return _replace_panel(space, panel, load_star)
+    drafts = _draft_areas_and_months(space, retail_changes, controls)
+    dimensions = _publish_areas_and_months(space, *drafts) | {"sector_sk": sectors, "fuel_sk": fuels}
+    return _replace_panel(
+        space,
+        analysis_panel(space.read(STAGE_RETAIL), space.read(STAGE_EXPOSURE), controls),
+        lambda: facts.load_retail(space, retail_changes, dimensions),
+        lambda: facts.load_generation(space, controls, dimensions),
+    )
 
 
 def refresh_analysis_panel(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -135,21 +137,27 @@ def incremental_panel_refresh(
 
 
 def _landed_sources(space: Workspace) -> list[DataFrame]:
-    return space.together(*(partial(source.read, space) for source in SOURCES))
+    return space.together(*(partial(read, space) for read in (FACILITIES.read, RETAIL.landed, OPERATIONS.landed)))
 
 
-def _areas_and_months(space: Workspace, *tables: DataFrame) -> dict[str, DataFrame]:
+def _draft_areas_and_months(space: Workspace, *tables: DataFrame) -> list[Draft]:
     spans = area_spans(*tables)
-    areas, months = space.together(lambda: load_areas(space, spans), lambda: load_months(space, spans))
-    return {"area_sk": areas, "month_sk": months}
+    return space.together(lambda: draft_areas(space, spans), lambda: draft_months(space, spans))
+
+
+def _publish_areas_and_months(space: Workspace, areas: Draft, months: Draft) -> dict[str, DataFrame]:
+    return {
+        "area_sk": space.table(DIM_AREA).publish(areas),
+        "month_sk": F.broadcast(space.table(DIM_MONTH).publish(months)),
+    }
 
 
-def _replace_panel(space: Workspace, panel: DataFrame, load_star: Callable[[], None]) -> DataFrame:
-    """Write the panel and the run's snapshot of it while the star schema loads, and publish once all has succeeded."""
+def _replace_panel(space: Workspace, panel: DataFrame, *fact_loads: Callable[[], None]) -> DataFrame:
+    """Write the panel and the run's snapshot of it while the facts load, and publish once all has succeeded."""
     table = space.table(ANALYSIS_PANEL)
 
     def freeze(written: DataFrame) -> None:
         space.snapshot("analysis_panel", written.orderBy(*CELL))
 
-    draft, _ = space.together(lambda: table.draft(panel, freeze), load_star)
+    draft, *_ = space.together(lambda: table.draft(panel, freeze), *fact_loads)
     return table.publish(draft)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wattmart.operators.conform import add_missing_columns
 from wattmart.plans.ingest.extracts import pulled_feed
 from wattmart.plans.ingest.live import STATES
-from wattmart.plans.layout import ANALYSIS_PANEL, CELL, STAGE_RETAIL
-from wattmart.plans.mart.panel import IS_PANEL_ROW, apply_delivery, refresh_from_inputs
+from wattmart.plans.layout import CELL, STAGE_RETAIL
+from wattmart.plans.mart.panel import IS_PANEL_ROW, apply_delivery, ensure_mart
 from wattmart.plans.staging.feeds import OPERATIONS, RETAIL, StagedFeed
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import checkpointed
@@ -39,7 +39,7 @@ def apply_pulls_to_mart(
     retail, generation, _ = space.together(
         lambda: admitted_records(space, "retail", RETAIL, states),
         lambda: admitted_records(space, "operations", OPERATIONS, states),
-        lambda: space.table(ANALYSIS_PANEL).exists() or refresh_from_inputs(space),
+        lambda: ensure_mart(space),
     )
     panel = apply_delivery(space, retail, generation, "pulls")
     pulled = space.read(STAGE_RETAIL).where(IS_PANEL_ROW).join(retail, "record_no", "left_semi")

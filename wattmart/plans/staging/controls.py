@@ -79,9 +79,14 @@ def score_controls(space: Workspace, mix: DataFrame) -> DataFrame:
     return space.table(STAGE_CONTROLS).replace(with_cost_scores(mix))
 
 
-def rebuild_controls(space: Workspace) -> DataFrame:
-    """Derive the fuel mix and the controls from all staged fuel rows, and return the controls."""
-    mix = checkpointed(fuel_mix(space.read(OPERATIONS.table)))
+def whole_fuel_mix(space: Workspace, feed: DataFrame, delivery: str = "staging") -> DataFrame:
+    """Stage generation records, and derive the mix from all staged fuel rows."""
+    OPERATIONS.merge(space, feed, delivery)
+    return checkpointed(fuel_mix(space.read(OPERATIONS.table)))
+
+
+def replace_controls(space: Workspace, mix: DataFrame) -> DataFrame:
+    """Write the whole fuel mix and its controls, and return the controls."""
     return space.together(lambda: score_controls(space, mix), lambda: space.table(STAGE_FUEL_MIX).replace(mix))[0]
 
 
@@ -99,8 +104,7 @@ def revise_fuel_mix(space: Workspace, feed: DataFrame, delivery: str) -> None:
 def apply_generation_delivery(space: Workspace, feed: DataFrame, delivery: str = "staging") -> DataFrame:
     """Carry generation records through their stage table and the fuel mix into the controls, which are returned."""
     if not space.table(STAGE_FUEL_MIX).exists():
-        OPERATIONS.merge(space, feed, delivery)
-        return rebuild_controls(space)
+        return replace_controls(space, whole_fuel_mix(space, feed, delivery))
     revise_fuel_mix(space, feed, delivery)
     return score_controls(space, space.read(STAGE_FUEL_MIX))
 
@@ -137,7 +141,7 @@ def fuel_cost_zscores(spark: SparkSession, source_dir: str, run: Run | None = No
 def build_supply_controls(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
     """Derive generation by fuel group, fuel shares and a fuel cost index per area and month."""
     space = Workspace(spark, source_dir, run)
-    return apply_generation_delivery(space, OPERATIONS.source.read(space))
+    return apply_generation_delivery(space, OPERATIONS.landed(space))
 
 
 def summarize_fuel_shares(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:

@@ -18,8 +18,12 @@ from wattmart.plans import layout
 from wattmart.plans.ingest import raw
 from wattmart.plans.staging.constraints import operations_constraints, retail_constraints
 from wattmart.plans.workspace import Run, Workspace
+from wattmart.sources import files
+from wattmart.sources.inputs import input_path
 from wattmart.sources.tables import TableSpec
 
+_FEW_SPLITS_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class StagedFeed:
@@ -42,6 +46,13 @@ class StagedFeed:
         """Name the columns of the feed that staging reads."""
         return ["record_no", *self.source.table.key, *self.labels.values(), *self.measures.values()]
 
+    def landed(self, space: Workspace) -> DataFrame:
+        """Read the landed feed; one that is too small to give every core a split is dealt out before it is parsed."""
+        feed = self.source.read(space)
+        if files.total_bytes(space.spark, input_path(space.source_dir, self.source.name)) > _FEW_SPLITS_BYTES:
+            return feed
+        return feed.repartition(space.spark.sparkContext.defaultParallelism, "area_id")
+
     def records(self, feed: DataFrame) -> DataFrame:
         """Clean every record, marking it with ``is_valid`` and with the ``spelling`` of its key."""
         kinds = dict(feed.dtypes)
@@ -124,7 +135,7 @@ OPERATIONS = StagedFeed(
 
 def stage_landed(space: Workspace, feed: StagedFeed) -> DataFrame:
     """Merge a feed's whole input table into its stage table, and return the table's rows."""
-    feed.merge(space, feed.source.read(space))
+    feed.merge(space, feed.landed(space))
     return space.read(feed.table)
 
 

@@ -14,7 +14,7 @@ from wattmart.operators.regression import fit_panel
 from wattmart.operators.reshape import union_all
 from wattmart.plans.imputation.registry import valid_estimates
 from wattmart.plans.layout import ANALYSIS_PANEL, CELL, IMPUTATION_RUNS
-from wattmart.plans.mart.panel import refresh_from_inputs
+from wattmart.plans.mart.panel import ensure_mart
 from wattmart.plans.staging.operating import operating_facilities
 from wattmart.plans.study.inference import hypothesis_test
 from wattmart.plans.study.sample import PRICE, REGRESSORS, regression_sample
@@ -66,9 +66,7 @@ def imputation_sensitivity(spark: SparkSession, source_dir: str, run: Run | None
     The registry is only read. If the warehouse has no mart yet, one is first built from the inputs.
     """
     space = Workspace(spark, source_dir, run)
-    amounts, _ = space.together(
-        lambda: mw_by_origin(space), lambda: space.table(ANALYSIS_PANEL).exists() or refresh_from_inputs(space)
-    )
+    amounts, _ = space.together(lambda: mw_by_origin(space), lambda: ensure_mart(space))
     run_ids = [None, *sorted(run_id for (run_id,) in space.read(IMPUTATION_RUNS).select("run_id").collect())]
     tasks = (partial(run_scenario, space, space.read(ANALYSIS_PANEL), amounts, run_id) for run_id in run_ids)
     scenarios = [scenario for some in batched(tasks, _SCENARIOS_AT_ONCE) for scenario in space.together(*some)]

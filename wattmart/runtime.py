@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when a later aggregate would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small table with many partitions costs by its files, not its bytes, so their writing is worth sharing out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A mart refresh compiles several hundred classes, which the default cache of 100 would evict.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM only interprets longer methods, which is slower than not fusing a wide stage at all.

@@ -26,6 +26,12 @@ def file_stamp(spark: SparkSession, path: str) -> str | None:
     return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Give the size of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they are there."""
     system, location = _locate(spark, folder)

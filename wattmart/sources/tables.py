@@ -13,6 +13,7 @@ stays valid. A table has one writer at a time.
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,11 +141,8 @@ class Table:
         written = self._write(rows)
         if parts is not None and not set(map(_part_in, written.folders)) <= set(parts):
             raise QualityError(f"rows for {self.spec.name} lie outside the partitions that they replace")
-        concurrently(
-            self.spark,
-            lambda: self.spec.key and self._refuse_doubled_keys(written.rows),
-            lambda: before_publishing and before_publishing(written.rows),
-        )
+        hooks = [self._refuse_doubled_keys if self.spec.key else None, before_publishing]
+        concurrently(self.spark, *(partial(hook, written.rows) for hook in hooks if hook))
         return Draft(written.rows, self._folders_outside(parts) + written.folders)
 
     def publish(self, draft: Draft) -> DataFrame:
