@@ -69,8 +69,11 @@ def test_odd_documents_round_trip_through_many_files(spark, tmp_path):
     expected = list(expected_documents(rows))
     assert sorted(map(tuple, read_token_files(spark, str(tmp_path)).collect())) == expected
 
-    index = read_token_index(spark, str(tmp_path)).orderBy("start").collect()
-    contents = [(tmp_path / "shards" / row.file).read_bytes() for row in index]
+    for row in read_token_index(spark, str(tmp_path)).collect():
+        own = [document for document in expected if row.first_doc_id <= document[0] <= row.last_doc_id]
+        assert (row.start, row.n_tokens) == (own[0][1], sum(document[2] for document in own))
+
+    contents = [path.read_bytes() for path in sorted(tmp_path.glob("shards/part-*"))]
     shards = [Shard.from_bytes(content) for content in contents]
     one_by_one = [shard.ids_of(place, place + 1).tobytes() for shard in shards for place in range(len(shard.doc_ids))]
     assert len(shards) > 10 and one_by_one == [document[-1] for document in expected]

@@ -1,32 +1,31 @@
 """Writing a corpus as compact binary files of token ids, and reading them back.
 
-A folder holds the files in ``shards`` and, written last, a Parquet table ``index`` with one row per file. A file is,
-in little-endian order: the header, each document's id and number of tokens (int64), each block's offset into the
-words and into the escaped ids (int64, one more than blocks), the Simple-8b words (uint64), the escaped ids, the
-CRC-32 of all that, and a line feed.
+A folder holds the files in ``shards`` and, written last, a Parquet table ``index`` with one row per range of document
+ids; the names of a range's files start with its number. A file is, in little-endian order: the header, each document's
+id and number of tokens (int64), each block's offset into the words and into the escaped ids (int64, one more than
+blocks), the Simple-8b words (uint64), the escaped ids, the CRC-32 of all that, and a line feed.
 """
 
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions.columns import sum_or_zero
 from wattmart.llm.arrays import cuts_by_size, offsets_of
-from wattmart.llm.distributed import running_total
 from wattmart.llm.documents import ids_and_texts
 from wattmart.llm.simple8b import BLOCK_IDS, Packed, encode
 from wattmart.llm.texts import binary_array, gathered, text_slices
 from wattmart.llm.tokenizing import TextEncoder
-from wattmart.runtime import checkpointed
+from wattmart.runtime import local_frame
 from wattmart.schema import ddl
 
 # A task remembers the ids of the words that it has met, which pays the more text it gets.
@@ -38,6 +37,7 @@ _MAGIC = b"S8B1"
 # words and escaped ids.
 _HEADER = "<4sI6q"
 _FOOTER = "<Ic"
+_INDEX = "id_range bigint, first_doc_id bigint, last_doc_id bigint, n_tokens bigint, start bigint"
 
 
 class Shard(NamedTuple):
@@ -78,7 +78,7 @@ class Shard(NamedTuple):
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = 16 << 20
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = 8 << 20
 ) -> None:
     """Encode all whole texts, each followed by ``end_id``, and write them in order of ``doc_id`` to a new folder.
 
@@ -88,31 +88,40 @@ def write_token_files(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = None, 0
-        for part in gathered(text_slices(batches, min(shard_bytes, _ENCODED_BYTES)), shard_bytes):
-            encoder = encoder or TextEncoder(definition)
-            ids, lengths = _ids_with_ends(encoder, part, end_id)
-            shard = Shard(TaskContext.get().partitionId(), offset, part["doc_id"].to_numpy(), lengths, encode(ids))
-            offset += len(ids)
+    def encode_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give a row with the content of each file, and then one that sums the range up for the index."""
+        summary = None
+        for shard in _shards(batches, definition, end_id, shard_bytes):
+            first_id = summary[1] if summary else shard.doc_ids[0]
+            summary = [shard.id_range, first_id, shard.doc_ids[-1], shard.offset + shard.lengths.sum()]
             # The text writer passes bytes through as they are, and adds the closing line feed.
-            yield pa.record_batch({"content": [shard.to_bytes()[:-1]]})
+            yield _output_row(content=shard.to_bytes()[:-1])
+        yield _output_row(summary=summary)
         # The worker outlives the task, and would otherwise keep the encoder's memory for itself.
-        del encoder
         pa.default_memory_pool().release_unused()
 
-    docs = ids_and_texts(docs)
+    docs, spark, written = ids_and_texts(docs), docs.sparkSession, Observation()
     corpus_bytes = docs.agg(sum_or_zero(F.octet_length("text"))).first()[0]
-    ranges = max(corpus_bytes // _RANGE_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
-    ordered = docs.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id", "text")
-    files = ordered.mapInArrow(shards, "content binary").select(F.col("content").cast("string"))
-    files.write.options(maxRecordsPerFile=1, compression="none", lineSep="\n").text(f"{folder}/shards")
-    _index_of(docs.sparkSession, folder).write.parquet(f"{folder}/index")
+    ranges = max(corpus_bytes // _RANGE_BYTES, spark.sparkContext.defaultParallelism)
+    (
+        docs.repartitionByRange(ranges, "doc_id")
+        .sortWithinPartitions("doc_id", "text")
+        .mapInArrow(encode_range, "content binary, summary array<long>")
+        .observe(written, F.collect_list("summary").alias("summaries"))
+        .where(F.isnotnull("content"))
+        .select(F.col("content").cast("string"))
+        .write.options(maxRecordsPerFile=1, compression="none", lineSep="\n")
+        .text(f"{folder}/shards")
+    )
+    summaries = sorted(written.get["summaries"])
+    starts = accumulate((n_tokens for *_, n_tokens in summaries), initial=0)
+    index = local_frame(spark, ((*summary, start) for summary, start in zip(summaries, starts, strict=False)), _INDEX)
+    index.coalesce(1).write.parquet(f"{folder}/index")
 
 
 def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
-    """List each ``file`` with its ``id_range``, ``first_doc_id``, ``last_doc_id``, ``n_tokens`` and ``start``."""
-    return spark.read.parquet(f"{folder}/index")
+    """List each ``id_range`` with its ``first_doc_id``, ``last_doc_id``, ``n_tokens`` and ``start``."""
+    return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
@@ -121,13 +130,14 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     The ids are the bytes of little-endian unsigned 32-bit integers, and the checksum is theirs. Without ``with_ids``
     they are decoded all the same, but stay in the task. One start per range of ids is collected.
     """
-    range_starts = dict(read_token_index(spark, folder).groupBy("id_range").agg(F.min("start")).collect())
+    range_starts = dict(read_token_index(spark, folder).select("id_range", "start").collect())
     kinds = dict.fromkeys(["doc_id", "start", "n_tokens", "ids_crc32"], "long")
     if with_ids:
         kinds["ids"] = "binary"
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, shard in _parsed(batches):
+        for content in chain.from_iterable(batch["content"] for batch in batches):
+            shard = Shard.from_bytes(content.as_py())
             bounds = offsets_of(shard.lengths)
             starts = range_starts[shard.id_range] + shard.offset + bounds
             for first, end in cuts_by_size(bounds, _DECODED_IDS):
@@ -137,7 +147,17 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
                 columns.append(binary_array(ids.view(np.uint8), 4 * own))
                 yield pa.record_batch(columns[: len(kinds)], list(kinds))
 
-    return _files(spark, folder).mapInArrow(documents, ddl(kinds))
+    files = spark.read.format("binaryFile").load(f"{folder}/shards").where(F.col("length") > 0)
+    return files.select("content").mapInArrow(documents, ddl(kinds))
+
+
+def _shards(batches: Iterable[pa.RecordBatch], definition: str, end_id: int, shard_bytes: int) -> Iterator[Shard]:
+    encoder, offset = None, 0
+    for part in gathered(text_slices(batches, min(shard_bytes, _ENCODED_BYTES)), shard_bytes):
+        encoder = encoder or TextEncoder(definition)
+        ids, lengths = _ids_with_ends(encoder, part, end_id)
+        yield Shard(TaskContext.get().partitionId(), offset, part["doc_id"].to_numpy(), lengths, encode(ids))
+        offset += len(ids)
 
 
 def _ids_with_ends(encoder: TextEncoder, docs: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,27 +169,6 @@ def _ids_with_ends(encoder: TextEncoder, docs: pa.RecordBatch, end_id: int) -> t
     return np.concatenate(ids), np.concatenate(lengths)
 
 
-def _index_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Describe the files that were committed, which also checks that each is intact."""
-    numbers = ["id_range", "offset", "first_doc_id", "last_doc_id", "n_tokens"]
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, shard in _parsed(batches):
-            values = [name, shard.id_range, shard.offset, shard.doc_ids[0], shard.doc_ids[-1], shard.lengths.sum()]
-            yield pa.record_batch([[value] for value in values], ["file", *numbers])
-
-    schema = ", ".join(["file string", *[f"{name} long" for name in numbers]])
-    files = checkpointed(_files(spark, folder).mapInArrow(describe, schema))
-    summed = running_total(files, ["id_range", "offset"], "n_tokens", "end")
-    return summed.withColumn("start", F.col("end") - F.col("n_tokens")).drop("offset", "end")
-
-
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(f"{folder}/shards").where(F.col("length") > 0)
-    return files.select(F.substring_index("path", "/", -1).alias("name"), "content")
-
-
-def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Shard]]:
-    for batch in batches:
-        for name, content in zip(batch["name"], batch["content"], strict=True):
-            yield name.as_py(), Shard.from_bytes(content.as_py())
+def _output_row(content: bytes | None = None, summary: list[int] | None = None) -> pa.RecordBatch:
+    columns = pa.array([content], pa.binary()), pa.array([summary], pa.list_(pa.int64()))
+    return pa.record_batch(list(columns), ["content", "summary"])
