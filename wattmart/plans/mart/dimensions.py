@@ -94,10 +94,11 @@ def sector_names(feed: DataFrame) -> DataFrame:
     return settled.union(current.groupBy("sector_code").agg(greatest))
 
 
-def load_sectors(space: Workspace, staged: DataFrame, feed: DataFrame, relabel: bool = True) -> DataFrame:
-    """Upsert the sectors of staged retail rows, named by the feed's newest records; no known name is erased.
+def draft_sectors(space: Workspace, staged: DataFrame, feed: DataFrame, relabel: bool = True) -> Draft:
+    """Write, without publishing it, the sector dimension with the sectors of staged retail rows upserted.
 
-    Without ``relabel`` a known name is not replaced either, as befits a feed that is only a part.
+    They are named by the feed's newest records, and no known name is erased. Without ``relabel`` a known name is not
+    replaced either, as befits a feed that is only a part.
     """
     incoming = (
         staged.select("sector_code")
@@ -108,7 +109,12 @@ def load_sectors(space: Workspace, staged: DataFrame, feed: DataFrame, relabel:
     may_change = relabel or old("sector_name").isNull()
     members = upsert(stored_sectors(space), incoming, DIM_SECTOR.key, keep_known("sector_name"), may_change)
     table = space.table(DIM_SECTOR)
-    return broadcast_if_small(table.replace(assign_surrogate_keys(members, table.read(), "sector_code", "sector_sk")))
+    return table.draft(assign_surrogate_keys(members, table.read(), "sector_code", "sector_sk"))
+
+
+def load_sectors(space: Workspace, staged: DataFrame, feed: DataFrame) -> DataFrame:
+    """Upsert the sectors of staged retail rows into their dimension."""
+    return broadcast_if_small(space.table(DIM_SECTOR).publish(draft_sectors(space, staged, feed)))
 
 
 def load_fuels(space: Workspace) -> DataFrame:

@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.columns import clock_literal, named
 from wattmart.functions.months import period_text
+from wattmart.operators.reshape import union_all
 from wattmart.plans.ingest.raw import FACILITIES
-from wattmart.plans.layout import ANALYSIS_PANEL, CELL, DIM_AREA, DIM_MONTH, LAYERS, STAGE_EXPOSURE, STAGE_RETAIL
+from wattmart.plans.layout import (
+    ANALYSIS_PANEL,
+    CELL,
+    DIM_AREA,
+    DIM_MONTH,
+    DIM_SECTOR,
+    LAYERS,
+    STAGE_EXPOSURE,
+    STAGE_RETAIL,
+)
 from wattmart.plans.mart import facts
-from wattmart.plans.mart.dimensions import area_spans, draft_areas, draft_months, load_fuels, load_sectors
+from wattmart.plans.mart.dimensions import area_spans, draft_areas, draft_months, draft_sectors, load_fuels
 from wattmart.plans.staging.controls import apply_generation_delivery, replace_controls, whole_fuel_mix
 from wattmart.plans.staging.facilities import replace_exposure, stage_facilities
 from wattmart.plans.staging.feeds import OPERATIONS, RETAIL
 from wattmart.plans.workspace import Run, Workspace
+from wattmart.runtime import broadcast_if_small
 from wattmart.sources import files
 from wattmart.sources.tables import Draft
 
@@ -54,21 +65,19 @@ def refresh_mart(space: Workspace, facility_lines: DataFrame, retail_feed: DataF
     for layer in LAYERS:
         files.make_folder(space.spark, f"{space.warehouse_dir}/{layer}")
 
-    def retail_and_sectors() -> tuple[DataFrame, DataFrame]:
-        RETAIL.merge(space, retail_feed)
-        staged = space.read(STAGE_RETAIL)
-        return staged, load_sectors(space, staged, retail_feed)
-
-    mix, (retail, sectors), exposure, fuels = space.together(
+    offered = union_all([RETAIL.valid_records(retail_feed), space.read(STAGE_RETAIL)])
+    mix, _, sectors, exposure, fuels = space.together(
         lambda: whole_fuel_mix(space, ops_feed),
-        retail_and_sectors,
+        lambda: RETAIL.merge(space, retail_feed),
+        lambda: draft_sectors(space, offered, retail_feed),
         lambda: replace_exposure(space, stage_facilities(space, facility_lines)),
         lambda: load_fuels(space),
     )
+    retail = space.read(STAGE_RETAIL)
     controls, drafts = space.together(
         lambda: replace_controls(space, mix), lambda: _draft_areas_and_months(space, retail, mix, exposure)
     )
-    dimensions = _publish_areas_and_months(space, *drafts) | {"sector_sk": sectors, "fuel_sk": fuels}
+    dimensions = _publish_dimensions(space, *drafts, sectors) | {"fuel_sk": fuels}
     return _replace_panel(
         space,
         analysis_panel(retail, exposure, controls),
@@ -98,11 +107,11 @@ def apply_delivery(space: Workspace, retail_feed: DataFrame, ops_feed: DataFrame
     controls, retail_changes, sectors, fuels = space.together(
         lambda: apply_generation_delivery(space, ops_feed, name),
         lambda: RETAIL.merge(space, retail_feed, name),
-        lambda: load_sectors(space, RETAIL.valid_records(retail_feed), retail_feed, relabel=False),
+        lambda: draft_sectors(space, RETAIL.valid_records(retail_feed), retail_feed, relabel=False),
         lambda: load_fuels(space),
     )
     drafts = _draft_areas_and_months(space, retail_changes, controls)
-    dimensions = _publish_areas_and_months(space, *drafts) | {"sector_sk": sectors, "fuel_sk": fuels}
+    dimensions = _publish_dimensions(space, *drafts, sectors) | {"fuel_sk": fuels}
     return _replace_panel(
         space,
         analysis_panel(space.read(STAGE_RETAIL), space.read(STAGE_EXPOSURE), controls),
@@ -145,10 +154,11 @@ def _draft_areas_and_months(space: Workspace, *tables: DataFrame) -> list[Draft]
     return space.together(lambda: draft_areas(space, spans), lambda: draft_months(space, spans))
 
 
-def _publish_areas_and_months(space: Workspace, areas: Draft, months: Draft) -> dict[str, DataFrame]:
+def _publish_dimensions(space: Workspace, areas: Draft, months: Draft, sectors: Draft) -> dict[str, DataFrame]:
     return {
         "area_sk": space.table(DIM_AREA).publish(areas),
         "month_sk": F.broadcast(space.table(DIM_MONTH).publish(months)),
+        "sector_sk": broadcast_if_small(space.table(DIM_SECTOR).publish(sectors)),
     }
 
 
