@@ -14,9 +14,11 @@ from wattmart.errors import QualityError
 from wattmart.jobs import JOBS
 from wattmart.plans import layout
 from wattmart.plans.imputation.estimates import BASELINE_RUN
+from wattmart.plans.ingest.live import STATES
 from wattmart.plans.staging.feeds import RETAIL
 from wattmart.plans.study.sample import PRICE, REGRESSORS, check_sample
 from wattmart.plans.workspace import Workspace
+from wattmart.sources.inputs import INPUTS
 from wattmart.sources.service import Client
 
 JANUARY, FEBRUARY = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
@@ -165,3 +167,27 @@ def test_each_imputation_scenario_matches_a_dense_fit(spark, tiny_dir, tmp_path,
         sample = expected_rows("prepare_regression_sample", write_tables(tmp_path / str(number), study_panel=exposed))
         model, row = DenseModel(sample, PRICE, REGRESSORS), found[scenario]
         assert (row.scenario_mw, row.nobs, row.beta) == pytest.approx((sum(mw.values()), model.n, model.slopes[0]))
+
+
+def pulled_as_landed(folder, feed, table):
+    """Read a feed's extracted records back from their responses, as landed records that are newer than all others."""
+    pages = {(page["pull_id"], page["page_offset"]): page for page in expected_rows("stream_page_landing", folder)}
+    bodies = {row["response_id"]: row["body"] for row in pq.read_table(f"{folder}/feed_pages.parquet").to_pylist()}
+    columns = {name.replace("_", ""): name for name in INPUTS[table]}
+    for place in expected_rows(f"extract_{feed}_pages", folder):
+        response_id = pages[place["pull_id"], place["page_offset"]]["response_id"]
+        fields = json.loads(bodies[response_id], parse_int=str)["response"]["data"][place["record_pos"]]
+        record = {columns.get(re.sub("[^a-z]", "", name.lower())): value for name, value in fields.items()}
+        state = (record.get("stateid") or record.get("location") or "").strip(" ").upper()
+        if record.get("area_id") and state in STATES:
+            yield landed(10**12 + 1000 * response_id + place["record_pos"], int(record["area_id"]), record)
+
+
+def test_applying_the_sample_pulls_equals_a_refresh_from_the_extended_feeds(spark, sample_dir, tmp_path):
+    tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in INPUTS}
+    tables["retail_feed"] += pulled_as_landed(sample_dir, "retail", "retail_feed")
+    tables["ops_feed"] += pulled_as_landed(sample_dir, "operations", "ops_feed")
+    panel = JOBS["apply_pulls_to_mart"](spark, sample_dir)
+    assert panel.where("from_pull").count() > 0
+    expected = expected_rows("refresh_analysis_panel", write_tables(tmp_path, **tables))
+    assert_same_rows(rows_of(panel.drop("from_pull")), expected)
