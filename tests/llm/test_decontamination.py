@@ -1,11 +1,13 @@
 """Benchmark search against fingerprinting and verifying every window on its own."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import regex
 
 from tests.llm.corpora import frame, odd_rows, prose
-from wattmart.llm.decontamination import find_benchmark_items, shingle_similarity, window_fingerprints
+from wattmart.llm.decontamination import ItemShingles, find_benchmark_items, window_fingerprints
 from wattmart.llm.queries import flag_benchmark_leaks
 from wattmart.llm.texts import word_hashes
 from wattmart.runtime import local_frame
@@ -21,6 +23,15 @@ def majority(hashes):
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
+def shingle_similarity(item, window, shingle_words):
+    def weights(words):
+        width = min(shingle_words, len(item))
+        shingles = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
+        return Counter({shingle: count * sum(map(len, shingle)) for shingle, count in Counter(shingles).items()})
+
+    return (weights(item) & weights(window)).total() / weights(item).total()
+
+
 def brute_force(rows, radius):
     def described(text):
         words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
@@ -45,8 +56,9 @@ def test_bit_sliced_counters_give_every_windows_majority():
 
 
 def test_shingles_weigh_by_their_characters_and_repeats():
-    assert shingle_similarity(["a", "b", "long"], ["a", "b", "c"], 2) == 2 / 7
-    assert shingle_similarity(["a", "a", "a"], ["a", "a", "b"], 2) == 1 / 2
+    assert ItemShingles(["a", "b", "long"], 2).share_in(["a", "b", "c"]) == 2 / 7
+    assert ItemShingles(["a", "a", "a"], 2).share_in(["a", "a", "b"]) == 1 / 2
+    assert ItemShingles(["a", "a", "b"], 2).share_in(["a", "a", "a"]) == 1 / 2
 
 
 def test_planted_items_are_found_and_odd_documents_left_alone(spark):
@@ -69,6 +81,11 @@ def test_planted_items_are_found_and_odd_documents_left_alone(spark):
     assert [match[:2] for match in expected] == [(1, 0), (2, 0), (2, 1), (3, 1), (4, 2), (5, 3), (8, 0)]
 
 
+def test_the_earliest_of_very_many_equal_windows_is_reported(spark):
+    rows = [(1, f"{prose(1, 7)} {'very short item ' * 20_000}", "a"), (2, "very short", "a"), (3, "item", "a")]
+    assert list(map(tuple, find_benchmark_items(frame(spark, rows), benchmark(spark)).collect())) == [(1, 3, 7, 0, 1.0)]
+
+
 def test_the_report_has_every_row_and_counts_items_without_an_id(spark, tmp_path):
     frame(spark, odd_rows()).write.parquet(f"{tmp_path}/documents.parquet")
     benchmark(spark, [(None, prose(72, 20)), (1, prose(72, 30))]).write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -3,29 +3,34 @@
 For every item length, each window of that many words gets a SimHash fingerprint. A multi-index over four 16-bit blocks
 finds all items whose fingerprint is within the radius: such a pair differs by at most a quarter of it in some block.
 Those candidates are verified on their words, by the weighted share of the item's shingles that the window has.
-That share is 0 in every window of a document without any shingle of the benchmark, so those need no fingerprints.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.functions.columns import sum_or_zero
-from wattmart.llm.arrays import bit_masks, majority_bits, offsets_of, ragged_chunks, ragged_range
+from wattmart.llm.arrays import bit_masks, cuts_by_size, majority_bits, offsets_of, ragged_chunks, ragged_range
 from wattmart.llm.documents import ids_and_texts, without_ids
-from wattmart.llm.texts import plain_words, shingle_hashes, text_slices, word_hashes
+from wattmart.llm.texts import plain_words, text_slices, word_hashes
 from wattmart.runtime import checkpointed
 from wattmart.schema import arrow_schema, ddl, declared
 
 _BLOCKS, _BLOCK_BITS = 4, 16
-_SLICE_BYTES = 1 << 17
+# Of four bytes of flags, one for each block of a fingerprint, this keeps bit b of byte b.
+_OWN_BLOCK_FLAGS = np.uint32(0x08040201)
+# The counters of so many windows stay in a core's cache.
+_WINDOWS_AT_ONCE = 1 << 15
+_PREPARED_ITEMS = 1 << 10
 _MATCH = declared("doc_id bigint, item_id bigint, first_word bigint, distance bigint, similarity double")
 
 
@@ -59,7 +64,7 @@ def find_benchmark_items(
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = _ItemIndex(shipped.value, radius, shingle_words)
-            for part in text_slices(map(index.with_any_shingle, text_slices(batches)), _SLICE_BYTES):
+            for part in text_slices(batches):
                 if found := index.best_windows(part, min_similarity):
                     yield pa.record_batch(list(zip(*found, strict=True)), schema=schema)
 
@@ -75,20 +80,28 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return without_ids(docs, find_benchmark_items(docs, benchmark, **options))
 
 
-def shingle_similarity(item: Sequence[str], window: Sequence[str], shingle_words: int) -> float:
-    """Give the share of the item's shingles, repeats counted, that the window has.
+class ItemShingles:
+    """The shingles of one item, to hold windows against. An item with too few words is one shingle.
 
-    A shingle weighs as much as it has characters, so a run of short function words counts for little. An item with
-    too few words is one shingle.
+    A shingle weighs as much as it has characters, so a run of short function words counts for little.
     """
-    width = min(shingle_words, len(item))
 
-    def weights(words: Sequence[str]) -> Counter:
-        counts = Counter(zip(*(words[shift:] for shift in range(width)), strict=False))
-        return Counter({shingle: count * sum(map(len, shingle)) for shingle, count in counts.items()})
+    def __init__(self, words: Sequence[str], shingle_words: int):
+        self._width = min(shingle_words, len(words))
+        self._counts = Counter(self._shingles(words))
+        self._total = self._weight(self._counts)
 
-    wanted = weights(item)
-    return (wanted & weights(window)).total() / wanted.total()
+    def share_in(self, window: Sequence[str]) -> float:
+        """Give the weighted share of the item's shingles, repeats counted, that the window has."""
+        shared = [shingle for shingle in self._shingles(window) if shingle in self._counts]
+        return self._weight(Counter(shared) & self._counts) / self._total if shared else 0.0
+
+    def _shingles(self, words: Sequence[str]) -> Iterator[tuple[str, ...]]:
+        return zip(*(words[shift:] for shift in range(self._width)), strict=False)
+
+    @staticmethod
+    def _weight(counts: Counter) -> int:
+        return sum(count * len("".join(shingle)) for shingle, count in counts.items())
 
 
 def window_fingerprints(hashes: np.ndarray, sizes: Iterable[int]) -> Iterator[np.ndarray]:
@@ -103,107 +116,160 @@ def window_fingerprints(hashes: np.ndarray, sizes: Iterable[int]) -> Iterator[np
             yield hashes[:0]
             continue
         counts, reached = _joined(counts, reached, _window_counts(hashes, size - reached), size), size
-        majority, enough = size // 2 + 1, None
-        for place, digit in enumerate(counts):
-            if majority >> place & 1:
-                enough = digit if enough is None else digit & enough
-            elif enough is not None:
-                enough = digit | enough
-        yield enough
+        yield _at_least(counts, size // 2 + 1)
+
+
+def _at_least(counts: list[np.ndarray], least: int) -> np.ndarray:
+    """Set the bits whose counters have reached ``least``, comparing from its lowest set digit upwards."""
+    lowest = (least & -least).bit_length() - 1
+    enough = counts[lowest].copy()
+    for place in range(lowest + 1, len(counts)):
+        if least >> place & 1:
+            enough &= counts[place]
+        else:
+            enough |= counts[place]
+    return enough
 
 
 def _window_counts(hashes: np.ndarray, size: int) -> list[np.ndarray]:
     if size == 1:
         return [hashes]
     half = _window_counts(hashes, size // 2)
-    even = _joined(half, size // 2, half, size - size % 2)
+    even = _joined([digit.copy() for digit in half], size // 2, half, size - size % 2)
     return _joined(even, size - 1, [hashes], size) if size % 2 else even
 
 
 def _joined(left: list[np.ndarray], left_size: int, right: list[np.ndarray], size: int) -> list[np.ndarray]:
-    """Add the counters of each left window to those of the right window that follows it, with a ripple adder."""
+    """Add to the counters of each left window, in place, those of the right window that follows it."""
     right = [digit[left_size:] for digit in right]
-    left = [digit[: len(right[0])] for digit in left]
-    total, carry = [], []
-    for place in range(size.bit_length()):
-        digit, *others = left[place : place + 1] + right[place : place + 1] + carry
-        carry = []
-        for other in others:
-            carry = [carry[0] | digit & other if carry else digit & other]
-            digit = digit ^ other
-        total.append(digit)
+    total = [digit[: len(right[0])] for digit in left]
+    total += [np.zeros_like(right[0]) for _ in range(len(left), size.bit_length())]
+    carry = []
+    for place, digit in enumerate(total):
+        addends, carry = right[place : place + 1] + carry, []
+        for addend in addends:
+            if digit is not total[-1]:
+                carry = [carry[0] | digit & addend if carry else digit & addend]
+            digit ^= addend
     return total
 
 
+class _Windows(NamedTuple):
+    """Windows from word ``firsts`` to word ``ends``, of which the index for item length ``sizes`` lists some block.
+
+    ``listed`` has a byte for each block of ``fingerprints``, which is 0 unless that block is listed.
+    """
+
+    firsts: np.ndarray
+    ends: np.ndarray
+    sizes: np.ndarray
+    fingerprints: np.ndarray
+    listed: np.ndarray
+
+
 class _ItemIndex:
-    """The items of one shard, with a Hamming multi-index for each of their lengths."""
+    """The items of one shard, with a Hamming multi-index for each of their lengths.
+
+    The index lists every block value near an item's, so that a window gets by with one lookup per block. Bit b of a
+    value's flags tells whether block b lists it, which settles most windows without a search of the keys.
+    """
 
     def __init__(self, items: pa.Table, radius: int, shingle_words: int):
         self._radius, self._shingle_words = radius, shingle_words
         self._ids, self._words = items["item_id"].to_pylist(), plain_words(items["text"].combine_chunks())
-        hashes, lengths = word_hashes(self._words.values), np.diff(self._words.offsets)
-        self._fingerprints = majority_bits(hashes, self._words.offsets)
-        widths, self._shingles = np.minimum(lengths, shingle_words), {}
-        for width in np.unique(widths[widths > 0]).tolist():
-            starts = ragged_range(self._words.offsets[:-1], (lengths - width + 1) * (widths == width))
-            self._shingles[width] = pd.Index(shingle_hashes(hashes, width)[starts]).unique()
-        # Listing every block value near an item's lets a window get by with one lookup per block.
+        self._shingles_of = lru_cache(_PREPARED_ITEMS)(self._prepare_shingles)
+        self._fingerprints = majority_bits(word_hashes(self._words.values), self._words.offsets)
         masks = np.concatenate([bit_masks(_BLOCK_BITS, weight) for weight in range(radius // _BLOCKS + 1)])
-        self._tables = {}
+        lengths, self._flags = np.diff(self._words.offsets), {}
+        keys, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
         for size in np.unique(lengths[lengths > 0]).tolist():
             members = np.flatnonzero(lengths == size).astype(np.int32)
-            blocks = self._fingerprints[members].view(np.uint16).reshape(-1, _BLOCKS, 1)
-            keys = ((blocks ^ masks) * _BLOCKS + np.arange(_BLOCKS)[:, None]).astype(np.int32).ravel()
-            order = np.argsort(keys)
-            self._tables[size] = keys[order], members[order // (_BLOCKS * len(masks))]
-
-    def with_any_shingle(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        """Leave out documents that are certain to share no shingle with any item."""
-        words = plain_words(docs["text"])
-        hashes, shares = word_hashes(words.values), np.zeros(len(docs), bool)
-        for width, known in self._shingles.items():
-            places = np.flatnonzero(known.get_indexer(shingle_hashes(hashes, width)) >= 0)
-            shares[np.searchsorted(words.offsets, places, "right") - 1] = True
-        return docs.filter(shares)
+            near = self._fingerprints[members].view(np.uint16).reshape(-1, _BLOCKS, 1) ^ masks
+            flags = np.zeros(1 << _BLOCK_BITS, np.uint8)
+            for block in range(_BLOCKS):
+                flags[near[:, block]] |= 1 << block
+            self._flags[size] = pa.array(flags)
+            own = _key(size, np.arange(_BLOCKS)[:, None], near).ravel()
+            order = np.argsort(own)
+            keys.append(own[order])
+            owners.append(members[order // (_BLOCKS * len(masks))])
+        distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
+        self._keys, self._bounds, self._owners = pd.Index(distinct), offsets_of(counts), np.concatenate(owners)
 
     def best_windows(self, docs: pa.RecordBatch, min_similarity: float) -> list[tuple]:
         """Verify all candidate windows of some documents, and keep the best for each document and item."""
         words, best = plain_words(docs["text"]), {}
-        for row, item, first, end, distance in sorted(set(self._candidates(word_hashes(words.values), words.offsets))):
-            wanted = self._words.values[self._words.offsets[item] : self._words.offsets[item + 1]]
-            found = words.values[first:end]
-            similarity = shingle_similarity(wanted.to_pylist(), found.to_pylist(), self._shingle_words)
-            if similarity >= min_similarity and ((row, item) not in best or similarity > best[row, item][-1]):
-                place = first - int(words.offsets[row])
-                best[row, item] = docs["doc_id"][row].as_py(), self._ids[item], place, distance, similarity
-        return list(best.values())
-
-    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Yield (document, item, first word, end word, distance) for the windows within the radius of an item."""
+        for windows in _pooled(self._listed_windows(word_hashes(words.values), words.offsets)):
+            for row, item, first, end, distance in self._within_radius(windows, words.offsets):
+                similarity = self._shingles_of(item).share_in(_as_list(words.values[first:end]))
+                if similarity >= min_similarity:
+                    # Negating the place makes the earliest of equally similar windows the greatest.
+                    match = similarity, int(words.offsets[row]) - first, distance
+                    best[row, item] = max(best.get((row, item), match), match)
+        return [
+            (docs["doc_id"][row].as_py(), self._ids[item], -negated_place, distance, similarity)
+            for (row, item), (similarity, negated_place, distance) in best.items()
+        ]
+
+    def _prepare_shingles(self, item: int) -> ItemShingles:
+        first, end = self._words.offsets[item : item + 2]
+        return ItemShingles(_as_list(self._words.values[first:end]), self._shingle_words)
+
+    def _listed_windows(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[_Windows]:
+        """Fingerprint the windows of every item length, and the documents that are too short for one as a whole."""
+        for low, high in cuts_by_size(offsets, _WINDOWS_AT_ONCE):
+            by_size = window_fingerprints(hashes[offsets[low] : offsets[high]], self._flags)
+            for size, fingerprints in zip(self._flags, by_size, strict=True):
+                places, *found = self._look_up(fingerprints, size)
+                yield _Windows(places + offsets[low], places + (offsets[low] + size), *found)
         lengths = np.diff(offsets)
-        short = np.flatnonzero((lengths > 0) & (lengths < max(self._tables, default=0)))
+        short = np.flatnonzero((lengths > 0) & (lengths < max(self._flags, default=0)))
         wholes = majority_bits(hashes[ragged_range(offsets[short], lengths[short])], offsets_of(lengths[short]))
-        for size, windows in zip(self._tables, window_fingerprints(hashes, self._tables), strict=True):
-            for place, item, distance in self._within_radius(np.concatenate([windows, wholes]), size):
-                if place < len(windows):
-                    row = int(np.searchsorted(offsets, place, "right")) - 1
-                    if place + size <= offsets[row + 1]:
-                        yield row, item, place, place + size, distance
-                elif lengths[row := int(short[place - len(windows)])] < size:
-                    yield row, item, int(offsets[row]), int(offsets[row + 1]), distance
-
-    def _within_radius(self, fingerprints: np.ndarray, size: int) -> Iterator[list[int]]:
-        """Yield (place of the fingerprint, item, distance) for all items of ``size`` words within the radius."""
-        keys, members = self._tables[size]
-        listed = np.zeros(1 << _BLOCK_BITS, bool)
-        listed[keys // _BLOCKS] = True
-        blocks = fingerprints.view(np.uint16)
-        hits = np.flatnonzero(listed.take(blocks))
-        wanted = (blocks[hits].astype(np.int64) * _BLOCKS + hits % _BLOCKS).astype(np.int32)
-        firsts = np.searchsorted(keys, wanted)
-        for lookups, entries in ragged_chunks(firsts, np.searchsorted(keys, wanted, "right") - firsts):
-            places, items = hits[lookups] // _BLOCKS, members[entries]
-            distances = np.bitwise_count(fingerprints[places] ^ self._fingerprints[items])
+        for size in self._flags:
+            shorter = lengths[short] < size
+            places, *found = self._look_up(wholes[shorter], size)
+            rows = short[shorter][places]
+            yield _Windows(offsets[rows], offsets[rows + 1], *found)
+
+    def _look_up(self, fingerprints: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """Give the places of the fingerprints that have a listed block, then the last three fields of ``_Windows``."""
+        flags = pc.take(self._flags[size], pa.array(fingerprints.view(np.uint16)), boundscheck=False)
+        listed = flags.to_numpy().view(np.uint32) & _OWN_BLOCK_FLAGS
+        (places,) = (listed != 0).nonzero()
+        return places, np.full(len(places), size), fingerprints[places], listed[places]
+
+    def _within_radius(self, windows: _Windows, offsets: np.ndarray) -> Iterator[list[int]]:
+        """Yield (document, item, first word, end word, distance) for the windows within the radius of an item."""
+        hits = np.flatnonzero(windows.listed.view(np.uint8) != 0)
+        wanted = _key(windows.sizes[hits // _BLOCKS], hits % _BLOCKS, windows.fingerprints.view(np.uint16)[hits])
+        slots = self._keys.get_indexer(wanted)
+        for lookups, entries in ragged_chunks(self._bounds[slots], self._bounds[slots + 1] - self._bounds[slots]):
+            places, items = hits[lookups] // _BLOCKS, self._owners[entries]
+            distances = np.bitwise_count(windows.fingerprints[places] ^ self._fingerprints[items])
             close = distances <= self._radius
-            if close.any():
-                yield from np.stack([places[close], items[close], distances[close]], axis=1).tolist()
+            firsts, ends = windows.firsts[places[close]], windows.ends[places[close]]
+            rows = np.searchsorted(offsets, firsts, "right") - 1
+            found = np.column_stack([rows, items[close], firsts, ends, distances[close]])
+            yield from np.unique(found[ends <= offsets[rows + 1]], axis=0).tolist()
+
+
+def _key(size: int | np.ndarray, block: np.ndarray, value: np.ndarray) -> np.ndarray:
+    return (size * _BLOCKS + block) << _BLOCK_BITS | value
+
+
+def _pooled(parts: Iterable[_Windows]) -> Iterator[_Windows]:
+    """Join the few windows that each lookup leaves, so that they are searched for in bulk."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += len(part.firsts)
+        if count >= _WINDOWS_AT_ONCE:
+            yield _Windows(*map(np.concatenate, zip(*held, strict=True)))
+            held, count = [], 0
+    if held:
+        yield _Windows(*map(np.concatenate, zip(*held, strict=True)))
+
+
+def _as_list(words: pa.Array) -> list[str]:
+    """Convert by way of NumPy, which unlike ``to_pylist`` makes no Arrow scalar of each word."""
+    return words.to_numpy(zero_copy_only=False).tolist()
