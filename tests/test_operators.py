@@ -76,8 +76,8 @@ def test_top_k_breaks_ties_by_key_and_puts_nulls_last(spark):
     assert tuples_of(top_k(rows, "value", "key", 4), "rank_no", "key") == [(1, "b"), (2, "c"), (3, "a"), (4, "d")]
 
 
-@pytest.mark.parametrize("max_rows_per_key", [1_000_000, 50])
-def test_version_history_is_the_same_when_hot_keys_are_split(spark, max_rows_per_key):
+@pytest.mark.parametrize(("max_rows_per_key", "max_listed_keys"), [(1_000_000, 10), (50, 10), (50, 1)])
+def test_version_history_is_the_same_when_hot_keys_are_split(spark, max_rows_per_key, max_listed_keys):
     dice = random.Random(2)
     versions = [
         (
@@ -97,7 +97,7 @@ def test_version_history_is_the_same_when_hot_keys_are_split(spark, max_rows_per
     columns = {"key": "string", "number": "int", "hash": "string", "value": "double"}
     rows = local_frame(spark, versions + versions[:1] * 300 + versions[::7], columns)
     with session_settings(spark, MANY_PARTITIONS):
-        history = version_history(rows, ["key"], "number", "hash", "value", max_rows_per_key)
+        history = version_history(rows, ["key"], "number", "hash", "value", max_rows_per_key, max_listed_keys)
         found = tuples_of(history, "key", "n_versions", "n_changes", "first_value", "last_value", "last_version")
     assert {row[0]: row[1:] for row in found} == expected
 

@@ -11,7 +11,6 @@ from wattmart.functions.columns import named
 _HOT_SHARE = 0.005
 _HOT_ROWS = (1_000, 1_000_000)
 
-_MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
@@ -22,6 +21,7 @@ def version_history(
     fingerprint: str,
     value: str,
     max_rows_per_key: int | None = None,
+    max_listed_keys: int = 10_000,
 ) -> DataFrame:
     """Summarise each key's versions, in order; rows with the same version are copies and count once.
 
@@ -29,11 +29,14 @@ def version_history(
     ``last_version``, and the ``first_value`` and ``last_value`` of the column ``value``.
 
     Most keys are read by one window each. A hot key, with more than ``max_rows_per_key`` rows, is cut into
-    ranges of versions, which are summarised apart and then joined up. Which way a key goes is decided on a
-    sample and does not affect the result.
+    ranges of versions, which are summarised apart and then joined up. If more than ``max_listed_keys`` are hot,
+    all keys are cut. Which way a key goes is decided on a sample and does not affect the result.
     """
     versions = rows.select(*keys, *named(last_version=version, last_fingerprint=fingerprint, last_value=value))
-    if hot_keys := _hot_keys(rows, keys, max_rows_per_key):
+    hot_keys = [key_hash for (key_hash,) in _hot_keys(rows, keys, max_rows_per_key).take(max_listed_keys + 1)]
+    if len(hot_keys) > max_listed_keys:
+        history = _ranged_spans(versions, keys)
+    elif hot_keys:
         is_hot = F.xxhash64(*keys).isin(hot_keys)
         history = _whole_spans(versions.where(~is_hot), keys).unionByName(_ranged_spans(versions.where(is_hot), keys))
     else:
@@ -41,14 +44,13 @@ def version_history(
     return history.drop("first_fingerprint", "last_fingerprint")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], max_rows_per_key: int | None) -> list[int]:
-    """Give the hashes of the largest hot keys."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str], max_rows_per_key: int | None) -> DataFrame:
+    """Give the hashes of the hot keys."""
     fewest, most = _HOT_ROWS
     max_rows_per_key = max_rows_per_key or min(max(_HOT_SHARE * rows.count(), fewest), most)
     share = min(_SAMPLED_ROWS_PER_HOT_KEY / max_rows_per_key, 1.0)
     sampled = rows.sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hottest = sampled.where(F.col("count") > share * max_rows_per_key).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return [key_hash for key_hash, _ in hottest]
+    return sampled.where(F.col("count") > share * max_rows_per_key).drop("count")
 
 
 def _whole_spans(versions: DataFrame, groups: Sequence[str]) -> DataFrame:
