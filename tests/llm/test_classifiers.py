@@ -9,7 +9,7 @@ from wattmart.llm.logistic import SparseRows, fit_logistic, sigmoid
 from wattmart.llm.quality import FourierMap, fit_quality_model, isotonic_curve
 from wattmart.llm.queries import score_quality
 from wattmart.llm.text_statistics import STATISTICS, text_statistics
-from wattmart.llm.toxicity import CATEGORY_CUES, categorise_labels, fit_toxicity_chain
+from wattmart.llm.toxicity import fit_toxicity_chain
 from wattmart.runtime import local_frame
 
 
@@ -93,14 +93,14 @@ def test_a_much_copied_toxic_text_does_not_crowd_out_the_toxic_words(spark):
 
 def test_toxicity_of_held_out_sample_documents(spark, sample_dir):
     docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
-    chain = fit_toxicity_chain(docs, categorise_labels(docs, labels.where("doc_id % 4 > 0")), [*CATEGORY_CUES, "toxic"])
+    chain = fit_toxicity_chain(docs, labels.where("doc_id % 4 > 0"), ["toxic"])
     truth = dict(labels.where("doc_id % 4 = 0").select("doc_id", "toxic").collect())
     scores = dict(chain.score(docs).select("doc_id", "toxic").collect())
     assert np.mean([(scores[doc_id] > 0.5) == toxic for doc_id, toxic in truth.items()]) >= 0.92
 
 
 def test_toxicity_without_documents(spark):
-    nothing, labels = frame(spark, []), local_frame(spark, [(1, 1)], "doc_id bigint, toxic int")
-    chain = fit_toxicity_chain(nothing, categorise_labels(nothing, labels), ["insult", "toxic"])
+    nothing, labels = frame(spark, []), local_frame(spark, [(1, 0, 1)], "doc_id bigint, insult int, toxic int")
+    chain = fit_toxicity_chain(nothing, labels, ["insult", "toxic"])
     assert chain.score(nothing).collect() == []
     assert tuple(chain.score(frame(spark, [(1, None, None)])).first()) == (1, 0.5, 0.5)

@@ -1,7 +1,7 @@
 """The operators with their production settings, over the tables of a corpus folder.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
-text) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. Every query covers its whole table and
+The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text)
+and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. Every query covers its whole table and
 condenses the operator's output into a report that is cheap to store and to compare between runs.
 """
 
@@ -24,7 +24,6 @@ from wattmart.llm.simhash import near_copy_groups
 from wattmart.llm.suffix_dedup import remove_repeats
 from wattmart.llm.token_files import read_token_files, write_token_files
 from wattmart.llm.tokenizing import tokenizer_path
-from wattmart.llm.toxicity import CATEGORY_CUES, categorise_labels, fit_toxicity_chain
 from wattmart.runtime import shared_folder
 from wattmart.sources.inputs import read_as_landed
 
@@ -125,14 +124,6 @@ def group_near_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def score_toxicity(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Give each document's probability of being toxic, and that of each category which leads up to it."""
-    docs = _documents(spark, corpus_dir)
-    labels = categorise_labels(docs, read_as_landed(spark, corpus_dir, "labels"))
-    scored = fit_toxicity_chain(docs, labels, [*CATEGORY_CUES, "toxic"]).score(docs)
-    return scored.select("doc_id", *named(score="toxic", predicted=(F.col("toxic") > 0.5).cast("int")), *CATEGORY_CUES)
-
-
 def _documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     use_small_batches(spark)
     return read_as_landed(spark, corpus_dir, "documents")
