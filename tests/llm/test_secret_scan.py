@@ -56,11 +56,25 @@ def test_keys_are_found_however_they_are_spelled(kind):
     for separator in ("\n", "\r\n    ", "\\n", " "):
         body = separator.join(lines)
         assert structural(f"-----BEGIN KEY-----{separator}{body}{separator}-----END KEY-----") == [(kind, body)]
-    assert structural(f"é {''.join(lines)} next") == [(kind, "".join(lines))]
+    for lead in ("é ", "keys\\"):
+        assert structural(f"{lead}{''.join(lines)} next") == [(kind, "".join(lines))]
     whole_file = encoded("\n".join(["-----BEGIN KEY-----", *lines, "-----END KEY-----\n"]).encode())
     assert structural(f"tls.key: {whole_file}\nkind: other") == [(kind, whole_file)]
 
 
+def test_keys_are_found_in_a_very_long_list_of_public_ones():
+    public, private = encoded(der(0x30, ED25519, der(3, b"\0" + noise(33)))), encoded(KEYS["pkcs8_key"])
+    assert structural("\n".join(([public] * 25_000 + [private]) * 2)) == [("pkcs8_key", private)] * 2
+
+
+@pytest.mark.parametrize("shift", range(3))
+def test_a_key_after_a_certificate_in_an_encoded_file(shift):
+    blocks = {"CERTIFICATE": noise(90), "KEY": KEYS["rsa_key"]}
+    parts = (f"-----BEGIN {name}-----\n{encoded(data)}\n-----END {name}-----\n" for name, data in blocks.items())
+    bundle = encoded(("\n" * shift).join(parts).encode())
+    assert structural(f"tls.pem: {bundle}") == [("rsa_key", bundle)]
+
+
 def test_a_key_in_hexadecimal():
     digits = KEYS["ec_key"].hex().upper()
     assert structural(f"key={digits};") == [("ec_key", digits)]

@@ -31,6 +31,12 @@ def decode_base64(symbols: str) -> bytes:
     return base64.urlsafe_b64decode(usable + "=" * (-len(usable) % 4))
 
 
+def declared_length(head: bytes) -> int:
+    """Give the bytes, header included, that a DER element which starts with ``head`` claims to have."""
+    digits = head[1] & 0x7F
+    return 2 + digits + (int.from_bytes(head[2 : 2 + digits]) if head[1] & 0x80 else 0)
+
+
 def private_key_at(data: bytes) -> tuple[str, int] | None:
     """Give the kind and the length of the private key that ``data`` starts with, if it does."""
     try:
