@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import frame, odd_rows, prose, texts_by_id
 from wattmart.llm import suffix_dedup
 from wattmart.llm.queries import remove_repeated_passages
+from wattmart.llm.suffix_buckets import ANCHOR_BYTES, _spread, cut_fragments
 from wattmart.llm.suffix_dedup import remove_repeats
 from wattmart.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 
@@ -69,6 +71,16 @@ def test_a_passage_in_most_documents_with_overfull_buckets(spark, monkeypatch):
     assert by_id(remove_repeats(frame(spark, rows[::-1]), bucket_bytes=8_000)) == brute_force(texts_by_id(rows), 50)
 
 
+def test_copies_whose_id_hashes_to_a_crowded_slot(spark):
+    passage, slots = prose("shared", 55), suffix_dedup._CROWDED_SLOTS
+    original = pa.record_batch({"doc_id": [0], "start": [0], "text": [passage.encode()]})
+    (fragments,) = cut_fragments(original, 50, ANCHOR_BYTES)
+    colliding = np.flatnonzero(np.isin(_spread(np.arange(slots)) % slots, fragments["anchor"].to_numpy() % slots))
+    assert len(colliding) > 1
+    rows = [(n, passage, "a") for n in [*range(500), *colliding.tolist()]]
+    assert by_id(remove_repeats(frame(spark, rows), bucket_bytes=8_000)) == brute_force(texts_by_id(rows), 50)
+
+
 def test_no_documents(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
 

@@ -106,6 +106,8 @@ def _crowded_slots(texts: DataFrame, window: int, max_bytes: int) -> np.ndarray:
 def _uncrowded(fragments: pa.RecordBatch, crowded: np.ndarray, window: int) -> Iterator[pa.RecordBatch]:
     """Anchor the suffixes of crowded anchors by their whole window, which scatters all but the equal ones."""
     hot = np.isin(fragments["anchor"].to_numpy() % _CROWDED_SLOTS, crowded)
+    # A settled fragment is anchored by its document and has no text left to cut again.
+    hot &= fragments["settled"].to_numpy() == 0
     yield fragments.filter(~hot) if hot.any() else fragments
     yield from map(settle_copies, gathered(cut_fragments(fragments.filter(hot), window, window), _COMBINED_BYTES))
 
