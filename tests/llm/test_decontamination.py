@@ -7,7 +7,7 @@ import pyarrow as pa
 import regex
 
 from tests.llm.corpora import frame, odd_rows, prose
-from wattmart.llm.decontamination import ItemShingles, find_benchmark_items, window_fingerprints
+from wattmart.llm.decontamination import ItemShingles, drop_contaminated, find_benchmark_items, window_fingerprints
 from wattmart.llm.queries import flag_benchmark_leaks
 from wattmart.llm.texts import word_hashes
 from wattmart.runtime import local_frame
@@ -32,13 +32,13 @@ def shingle_similarity(item, window, shingle_words):
     return (weights(item) & weights(window)).total() / weights(item).total()
 
 
-def brute_force(rows, radius):
+def brute_force(rows, radius, items=ITEMS[:4]):
     def described(text):
         words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
         return words, word_hashes(pa.array(words, pa.string()))
 
     for doc_id, (words, hashes) in ((doc_id, described(text)) for doc_id, text, _ in rows):
-        for item_id, (item, item_hashes) in ((item_id, described(text)) for item_id, text in ITEMS[:4]):
+        for item_id, (item, item_hashes) in ((item_id, described(text)) for item_id, text in items):
             found, wanted = [], majority(item_hashes)
             for start in range(max(len(words) - len(item), 0) + 1):
                 distance = (majority(hashes[start : start + len(item)]) ^ wanted).bit_count()
@@ -81,6 +81,25 @@ def test_planted_items_are_found_and_odd_documents_left_alone(spark):
     assert [match[:2] for match in expected] == [(1, 0), (2, 0), (2, 1), (3, 1), (4, 2), (5, 3), (8, 0)]
 
 
+def test_by_default_every_similar_window_is_found_however_far_its_fingerprint(spark):
+    items = [(size, prose(f"item {size}", size)) for size in (1, 4, 5, *range(15, 60, 4))] + [(0, "la di " * 9)]
+    texts = []
+    # The shortened and edited passages are made up for the test.
+    for key, text in items:
+        words = text.split()
+        kept = words[: len(words) - max(len(words) // 10, 1)]
+        edits = [kept, words[2:], words[:2] + words[3:], [*words[:2], "new", *words[2:]], [*words[:-1], "new"]]
+        texts += [f"{prose(key, 3)} {' '.join(edit)} {prose(key + 100, 6)}" for edit in edits]
+        texts += [" ".join(part) for part in (kept + ["pad"] * 6, kept, words[:8], words[8:], words * 2)]
+    rows = [(n, text, "a") for n, text in enumerate(texts)]
+    expected = sorted(brute_force(rows, 64, items))
+    docs, wanted = frame(spark, rows), benchmark(spark, items)
+    assert sorted(map(tuple, find_benchmark_items(docs, wanted).collect())) == expected
+    assert max(match[3] for match in expected) > 15
+    clean = set(range(len(rows))) - {match[0] for match in expected}
+    assert {row.doc_id for row in drop_contaminated(docs, wanted).collect()} == clean
+
+
 def test_the_earliest_of_very_many_equal_windows_is_reported(spark):
     rows = [(1, f"{prose(1, 7)} {'very short item ' * 20_000}", "a"), (2, "very short", "a"), (3, "item", "a")]
     assert list(map(tuple, find_benchmark_items(frame(spark, rows), benchmark(spark)).collect())) == [(1, 3, 7, 0, 1.0)]

@@ -1,11 +1,15 @@
 """Finding benchmark items inside documents.
 
-For every item length, each window of that many words gets a SimHash fingerprint. A multi-index over four 16-bit blocks
-finds all items whose fingerprint is within the radius: such a pair differs by at most a quarter of it in some block.
-Those candidates are verified on their words, by the weighted share of the item's shingles that the window has.
+A window of as many words as an item matches it by the weighted share of the item's shingles that it has. An index of
+the items' shingles gives every window that can reach the wanted share, and these candidates are verified on their
+words.
+
+A search within a radius takes its candidates from the SimHash fingerprints of all windows instead. A multi-index over
+four 16-bit blocks finds all items within the radius: such a pair differs by at most a quarter of it in some block.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, reduce
@@ -19,9 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.functions.columns import sum_or_zero
-from wattmart.llm.arrays import bit_masks, cuts_by_size, majority_bits, offsets_of, ragged_chunks, ragged_range
+from wattmart.llm.arrays import (
+    PAIRS_AT_ONCE,
+    bit_masks,
+    cuts_by_size,
+    majority_bits,
+    offsets_of,
+    ragged_chunks,
+    ragged_range,
+    run_heads,
+)
 from wattmart.llm.documents import ids_and_texts, without_ids
-from wattmart.llm.texts import plain_words, text_slices, word_hashes
+from wattmart.llm.texts import plain_words, shingle_hashes, text_slices, word_hashes
 from wattmart.runtime import checkpointed
 from wattmart.schema import arrow_schema, ddl, declared
 
@@ -37,7 +50,7 @@ _MATCH = declared("doc_id bigint, item_id bigint, first_word bigint, distance bi
 def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
-    radius: int = 7,
+    radius: int | None = None,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
     shard_bytes: int = 8 << 20,
@@ -49,10 +62,13 @@ def find_benchmark_items(
     ignored. A document that is shorter than an item is compared whole. The documents are never shuffled; the
     benchmark is broadcast in shards of about ``shard_bytes``, each of which takes one pass over them.
 
+    No window that reaches ``min_similarity`` is missed, unless a ``radius`` asks for only those within so many bits of
+    the item. Similarity does not bound that distance, so a radius leaves out some shortened or edited passages.
+
     Null or empty texts match nothing, on either side. Documents without an id are left out, but an item without one is
     searched for like any other. Rows that share an id each give their own matches. An empty table gives no rows.
     """
-    if not 0 <= radius < 64 or shingle_words < 1 or min_similarity <= 0:
+    if (radius is not None and not 0 <= radius < 64) or shingle_words < 1 or min_similarity <= 0:
         raise ValueError("the radius must be from 0 to 63, and the shingle length and the similarity above 0")
     docs = ids_and_texts(docs)
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
@@ -63,9 +79,12 @@ def find_benchmark_items(
         shipped, schema = docs.sparkSession.sparkContext.broadcast(own.toArrow()), arrow_schema(_MATCH)
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = _ItemIndex(shipped.value, radius, shingle_words)
+            if radius is None:
+                index = _ShingleIndex(shipped.value, shingle_words, min_similarity)
+            else:
+                index = _RadiusIndex(shipped.value, shingle_words, min_similarity, radius)
             for part in text_slices(batches):
-                if found := index.best_windows(part, min_similarity):
+                if found := index.best_windows(part):
                     yield pa.record_batch(list(zip(*found, strict=True)), schema=schema)
 
         matches = checkpointed(docs.mapInArrow(search, ddl(_MATCH)))
@@ -154,6 +173,104 @@ def _joined(left: list[np.ndarray], left_size: int, right: list[np.ndarray], siz
     return total
 
 
+class _ItemIndex(ABC):
+    """The items of one shard, against which candidate windows are verified."""
+
+    def __init__(self, items: pa.Table, shingle_words: int, min_similarity: float):
+        self._shingle_words, self._min_similarity = shingle_words, min_similarity
+        self._ids, self._words = items["item_id"].to_pylist(), plain_words(items["text"].combine_chunks())
+        self._shingles_of = lru_cache(_PREPARED_ITEMS)(self._prepare_shingles)
+        self._fingerprints = majority_bits(word_hashes(self._words.values), self._words.offsets)
+
+    def best_windows(self, docs: pa.RecordBatch) -> list[tuple]:
+        """Verify all candidate windows of some documents, and keep the best for each document and item."""
+        words, best, found = plain_words(docs["text"]), {}, []
+        hashes = word_hashes(words.values)
+        for row, item, first, end in self._candidates(hashes, words.offsets):
+            similarity = self._shingles_of(item).share_in(_as_list(words.values[first:end]))
+            if similarity >= self._min_similarity:
+                # Negating the similarity makes the earliest of the most similar windows the least.
+                match = -similarity, first, end
+                best[row, item] = min(best.get((row, item), match), match)
+        for (row, item), (negated, first, end) in best.items():
+            (fingerprint,) = majority_bits(hashes[first:end], np.array([0, end - first]))
+            place, distance = first - int(words.offsets[row]), int(fingerprint ^ self._fingerprints[item]).bit_count()
+            found.append((docs["doc_id"][row].as_py(), self._ids[item], place, distance, -negated))
+        return found
+
+    @abstractmethod
+    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
+        """Yield (document, item, first word, end word) for the windows that are worth verifying."""
+
+    def _prepare_shingles(self, item: int) -> ItemShingles:
+        first, end = self._words.offsets[item : item + 2]
+        return ItemShingles(_as_list(self._words.values[first:end]), self._shingle_words)
+
+
+class _Postings(NamedTuple):
+    """For each shingle hash in ``keys``, between its ``bounds``: the ``items`` that have it, and its ``weights``."""
+
+    keys: pd.Index
+    bounds: np.ndarray
+    items: np.ndarray
+    weights: np.ndarray
+
+
+class _ShingleIndex(_ItemIndex):
+    """The items of one shard, by the hashes of their shingles.
+
+    A hit is a place where a document has the hash of an item's shingle. The hits in a window weigh at least as much as
+    the shingles that it shares, as collisions and repeats only add to them, so a window with too few cannot match.
+    """
+
+    def __init__(self, items: pa.Table, shingle_words: int, min_similarity: float):
+        super().__init__(items, shingle_words, min_similarity)
+        hashes, characters = word_hashes(self._words.values), offsets_of(pc.utf8_length(self._words.values).to_numpy())
+        self._lengths, self._totals, self._postings = np.diff(self._words.offsets), np.zeros(len(items), np.int64), {}
+        widths = np.minimum(self._lengths, shingle_words)
+        for width in np.unique(widths[widths > 0]).tolist():
+            members = np.flatnonzero(widths == width)
+            counts = self._lengths[members] - width + 1
+            starts, owners = ragged_range(self._words.offsets[members], counts), np.repeat(members, counts)
+            keys, weights = shingle_hashes(hashes, width)[starts], characters[starts + width] - characters[starts]
+            np.add.at(self._totals, owners, weights)
+            # Of an item's shingles with one hash, the heaviest stands for all.
+            order = np.lexsort((-weights, owners, keys))
+            order = order[run_heads(keys[order]) | run_heads(owners[order])]
+            distinct, sizes = np.unique(keys[order], return_counts=True)
+            self._postings[width] = _Postings(pd.Index(distinct), offsets_of(sizes), owners[order], weights[order])
+
+    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
+        """A sliding window gains only as a hit enters it, so the earliest best one ends in a hit or is the first."""
+        for width, postings in self._postings.items():
+            for items, places, weights in _hits(postings, shingle_hashes(hashes, width)):
+                rows = np.searchsorted(offsets, places, "right") - 1
+                firsts = np.maximum(places + width - self._lengths[items], offsets[rows])
+                ends = np.minimum(firsts + self._lengths[items], offsets[rows + 1])
+                running = offsets_of(weights)
+                inside = running[1:] - running[np.searchsorted(items << 32 | places, items << 32 | firsts)]
+                enough = (places + width <= ends) & (inside / self._totals[items] >= self._min_similarity)
+                yield from np.unique(np.column_stack([rows, items, firsts, ends])[enough], axis=0).tolist()
+
+
+def _hits(postings: _Postings, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield the items, places and weights of all hits, by item and place, in chunks of whole items."""
+    slots = postings.keys.get_indexer(shingles)
+    known = np.flatnonzero(slots >= 0)
+    known = known[np.argsort(slots[known])]
+    present, starts, counts = np.unique(slots[known], return_index=True, return_counts=True)
+    sizes = postings.bounds[present + 1] - postings.bounds[present]
+    entries = ragged_range(postings.bounds[present], sizes)
+    by_item = np.argsort(postings.items[entries])
+    entries, starts, counts = entries[by_item], np.repeat(starts, sizes)[by_item], np.repeat(counts, sizes)[by_item]
+    bounds = np.append(np.flatnonzero(run_heads(postings.items[entries])), len(entries))
+    for first, end in cuts_by_size(offsets_of(counts)[bounds], PAIRS_AT_ONCE):
+        own = slice(bounds[first], bounds[end])
+        hits, places = np.repeat(entries[own], counts[own]), known[ragged_range(starts[own], counts[own])]
+        order = np.lexsort((places, postings.items[hits]))
+        yield postings.items[hits[order]], places[order], postings.weights[hits[order]]
+
+
 class _Windows(NamedTuple):
     """Windows from word ``firsts`` to word ``ends``, of which the index for item length ``sizes`` lists some block.
 
@@ -167,18 +284,16 @@ class _Windows(NamedTuple):
     listed: np.ndarray
 
 
-class _ItemIndex:
+class _RadiusIndex(_ItemIndex):
     """The items of one shard, with a Hamming multi-index for each of their lengths.
 
     The index lists every block value near an item's, so that a window gets by with one lookup per block. Bit b of a
     value's flags tells whether block b lists it, which settles most windows without a search of the keys.
     """
 
-    def __init__(self, items: pa.Table, radius: int, shingle_words: int):
-        self._radius, self._shingle_words = radius, shingle_words
-        self._ids, self._words = items["item_id"].to_pylist(), plain_words(items["text"].combine_chunks())
-        self._shingles_of = lru_cache(_PREPARED_ITEMS)(self._prepare_shingles)
-        self._fingerprints = majority_bits(word_hashes(self._words.values), self._words.offsets)
+    def __init__(self, items: pa.Table, shingle_words: int, min_similarity: float, radius: int):
+        super().__init__(items, shingle_words, min_similarity)
+        self._radius = radius
         masks = np.concatenate([bit_masks(_BLOCK_BITS, weight) for weight in range(radius // _BLOCKS + 1)])
         lengths, self._flags = np.diff(self._words.offsets), {}
         keys, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
@@ -196,24 +311,9 @@ class _ItemIndex:
         distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
         self._keys, self._bounds, self._owners = pd.Index(distinct), offsets_of(counts), np.concatenate(owners)
 
-    def best_windows(self, docs: pa.RecordBatch, min_similarity: float) -> list[tuple]:
-        """Verify all candidate windows of some documents, and keep the best for each document and item."""
-        words, best = plain_words(docs["text"]), {}
-        for windows in _pooled(self._listed_windows(word_hashes(words.values), words.offsets)):
-            for row, item, first, end, distance in self._within_radius(windows, words.offsets):
-                similarity = self._shingles_of(item).share_in(_as_list(words.values[first:end]))
-                if similarity >= min_similarity:
-                    # Negating the place makes the earliest of equally similar windows the greatest.
-                    match = similarity, int(words.offsets[row]) - first, distance
-                    best[row, item] = max(best.get((row, item), match), match)
-        return [
-            (docs["doc_id"][row].as_py(), self._ids[item], -negated_place, distance, similarity)
-            for (row, item), (similarity, negated_place, distance) in best.items()
-        ]
-
-    def _prepare_shingles(self, item: int) -> ItemShingles:
-        first, end = self._words.offsets[item : item + 2]
-        return ItemShingles(_as_list(self._words.values[first:end]), self._shingle_words)
+    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
+        for windows in _pooled(self._listed_windows(hashes, offsets)):
+            yield from self._within_radius(windows, offsets)
 
     def _listed_windows(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[_Windows]:
         """Fingerprint the windows of every item length, and the documents that are too short for one as a whole."""
@@ -239,7 +339,7 @@ class _ItemIndex:
         return places, np.full(len(places), size), fingerprints[places], listed[places]
 
     def _within_radius(self, windows: _Windows, offsets: np.ndarray) -> Iterator[list[int]]:
-        """Yield (document, item, first word, end word, distance) for the windows within the radius of an item."""
+        """Yield (document, item, first word, end word) for the windows within the radius of an item."""
         hits = np.flatnonzero(windows.listed.view(np.uint8) != 0)
         wanted = _key(windows.sizes[hits // _BLOCKS], hits % _BLOCKS, windows.fingerprints.view(np.uint16)[hits])
         slots = self._keys.get_indexer(wanted)
@@ -249,7 +349,7 @@ class _ItemIndex:
             close = distances <= self._radius
             firsts, ends = windows.firsts[places[close]], windows.ends[places[close]]
             rows = np.searchsorted(offsets, firsts, "right") - 1
-            found = np.column_stack([rows, items[close], firsts, ends, distances[close]])
+            found = np.column_stack([rows, items[close], firsts, ends])
             yield from np.unique(found[ends <= offsets[rows + 1]], axis=0).tolist()
 
 
