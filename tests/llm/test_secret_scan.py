@@ -100,7 +100,12 @@ def test_signed_tokens():
 
 def test_patterns_drop_short_matches_without_searching_inside_them():
     assert find_secrets(f"token=token:abcdefg AKIA{'A' * 15} {'f' * 23} toKen=abcdefg") == []
-    assert find_secrets(f"🙂 API_Key' : 'AKIA{'A' * 16}") == [("assign", 14, 34), ("access", 14, 34)]
+    assert find_secrets(f"🙂 API_Key' : 'AKIA{'A' * 16}") == [("assign", 2, 34), ("access", 14, 34)]
+
+
+def test_an_assignment_is_reported_whole_but_only_its_value_must_be_long_enough():
+    text = "é password = abcde, my_token: 'abcdef' PASSWD=a.b/c+d"
+    assert [text[start:end] for _, start, end in find_secrets(text)] == ["token: 'abcdef", "PASSWD=a.b/c+d"]
 
 
 def test_the_report_on_odd_documents(spark, tmp_path):
@@ -108,7 +113,7 @@ def test_the_report_on_odd_documents(spark, tmp_path):
     rows = odd_rows() + [(1, f'{lead}SECRET = "{"ab" * 12}" {signed}', "a"), (2, signed, "a")]
     frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     start = len(lead) + 10
-    base = f"assign:{start}:{start + 24},hex:{start}:{start + 24}"
+    base = f"assign:{len(lead)}:{start + 24},hex:{start}:{start + 24}"
     spans = f"{base},signed_token:{start + 26}:{start + 26 + len(signed)}"
     nothing = hashlib.sha256().hexdigest()
     expected = [(row[0], 0, 0, 0, nothing, "") for row in odd_rows()] + [
