@@ -171,6 +171,10 @@ class Table:
         return Draft(self._stored(folders), folders)
 
     def _refuse_doubled_keys(self, written: DataFrame) -> None:
+        # Keys with different hashes differ, so the keys themselves are only held and compared if a hash repeats.
+        digest = F.xxhash64(*self.spec.key, *map(F.isnull, self.spec.key))
+        if written.groupBy(digest).count().where(F.col("count") > 1).count() == 0:
+            return
         doubled = written.groupBy(*self.spec.key).count().where(F.col("count") > 1).drop("count")
         if examples := doubled.orderBy(*self.spec.key).take(1):
             raise QualityError(f"the write would double a key of {self.spec.name}: {examples[0].asDict()}")
