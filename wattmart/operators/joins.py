@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.runtime import MAX_BROADCAST_ROWS, collected
+from wattmart.functions.columns import is_true
+from wattmart.runtime import MAX_BROADCAST_ROWS, checkpointed, collected
 
 # A key is hot above this many rows. Any key beyond the most frequent ones holds under a thousandth of all rows.
 HOT_KEY_ROWS = 100_000
@@ -25,6 +26,22 @@ def join_sparing_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, hot_rows
     return shuffled.unionByName(in_place.join(F.broadcast(hot_entries), key, "left"))
 
 
+def join_rare_matches(rows: DataFrame, lookup: DataFrame, key: str, words: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Left-join like ``join_sparing_hot_keys``, but shuffle only the rows that may have an entry.
+
+    The hash of each entry's key sets one bit in a broadcast bitmap of at most ``words`` 64-bit words. A row whose bit
+    is clear has no entry and stays in place; all others are joined by their key, so a shared bit only costs time.
+    """
+    digest = F.xxhash64(key)
+    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(words)), F.pmod(digest, F.lit(64)).cast("int")
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    bitmap = checkpointed(lookup.groupBy(word.alias("_word")).agg(marks.alias("_marks")))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    may_match = is_true(F.getbit("_marks", bit) == 1)
+    candidates, others = (marked.where(side).drop("_word", "_marks") for side in (may_match, ~may_match))
+    return join_sparing_hot_keys(candidates, lookup, key).unionByName(others, allowMissingColumns=True)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, size: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Left-join a stored table of ``size`` narrow rows: by broadcast up to ``limit``, and sparing hot keys beyond."""
     return rows.join(F.broadcast(lookup), key, "left") if size <= limit else join_sparing_hot_keys(rows, lookup, key)
