@@ -9,7 +9,10 @@ from tests.support import assert_same_rows, expected_rows, rows_of, session_sett
 from wattmart.errors import QualityError
 from wattmart.operators import partitioning
 from wattmart.operators.joins import join_rare_matches
+from wattmart.plans.ingest.checked import ingest_checked_sources
+from wattmart.plans.layout import RAW_OPERATIONS, RAW_RETAIL
 from wattmart.plans.staging.deliveries import commit_checked_deliveries
+from wattmart.plans.workspace import Workspace
 from wattmart.sources.tables import Table, TableSpec
 
 TASK_ROWS = 200
@@ -55,6 +58,10 @@ def shuffled_bytes(spark, action):
     return so_far() - before
 
 
+def rows_in_largest_file(rows):
+    return max(size for _, size in rows.select(F.input_file_name().alias("file")).groupBy("file").count().collect())
+
+
 def test_keys_are_only_shuffled_if_one_may_be_doubled(spark, tmp_path):
     table = Table(spark, str(tmp_path), TableSpec("long_keys", {"name": "string"}, key=("name",)))
     rows = spark.range(5_000).select(F.sha2(F.col("id").cast("string"), 512).alias("name"))
@@ -82,3 +89,10 @@ def test_deliveries_are_judged_alike_in_small_tasks(spark, feeds_dir, run):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         verdicts = rows_of(commit_checked_deliveries(spark, feeds_dir, run))
     assert_same_rows(verdicts, expected_rows("commit_checked_deliveries", feeds_dir))
+
+
+def test_ingestion_loads_both_feeds_in_small_tasks(spark, feeds_dir, run):
+    summary = rows_of(ingest_checked_sources(spark, feeds_dir, run))
+    assert_same_rows(summary, expected_rows("ingest_checked_sources", feeds_dir))
+    for table in (RAW_RETAIL, RAW_OPERATIONS):
+        assert rows_in_largest_file(Workspace(spark, feeds_dir, run).read(table)) <= TASK_ROWS

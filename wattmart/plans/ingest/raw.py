@@ -17,6 +17,7 @@ from wattmart.operators.conform import (
     select_existing,
     without_empty_text,
 )
+from wattmart.operators.partitioning import reduce_by_key
 from wattmart.plans import layout
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.schema import Columns
@@ -70,7 +71,7 @@ class RawSource:
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Keep the newest row of each key, reading empty text as null but parsing nothing."""
-        return self.table.one_per_key(without_empty_text(rows))
+        return reduce_by_key(without_empty_text(rows), self.table.key, self.table.one_per_key)
 
     def raw_rows(self, rows: DataFrame, *carried: str) -> DataFrame:
         """Give the raw table's rows, with any ``carried`` texts; the hash is of the text before numbers are parsed."""
