@@ -10,6 +10,7 @@ from wattmart.errors import QualityError
 from wattmart.operators import partitioning
 from wattmart.operators.joins import join_rare_matches
 from wattmart.plans.ingest.checked import ingest_checked_sources
+from wattmart.plans.ingest.raw import load_raw_operations
 from wattmart.plans.layout import RAW_OPERATIONS, RAW_RETAIL
 from wattmart.plans.staging.deliveries import commit_checked_deliveries
 from wattmart.plans.workspace import Workspace
@@ -96,3 +97,10 @@ def test_ingestion_loads_both_feeds_in_small_tasks(spark, feeds_dir, run):
     assert_same_rows(summary, expected_rows("ingest_checked_sources", feeds_dir))
     for table in (RAW_RETAIL, RAW_OPERATIONS):
         assert rows_in_largest_file(Workspace(spark, feeds_dir, run).read(table)) <= TASK_ROWS
+
+
+def test_raw_loads_replace_and_append_in_small_tasks(spark, feeds_dir, run):
+    for append in (False, True):
+        loaded = load_raw_operations(spark, feeds_dir, run, append)
+        assert_same_rows(rows_of(loaded), expected_rows("load_raw_operations", feeds_dir))
+        assert rows_in_largest_file(loaded) <= TASK_ROWS

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,7 +143,8 @@ def load_raw(
     if has_rows:
         space.claim_grain(statewide)
         lineage = {"source_ref": F.coalesce(redacted("source_ref"), redacted(F.lit(source_ref)))}
-        write = table.upsert if append else table.replace
+        newest = partial(reduce_by_key, reduce=source.table.one_per_key)
+        write = partial(table.upsert, reconcile=newest) if append else table.replace
         write(source.raw_rows(rows, "source_ref").withColumns(lineage | {"ingested_at": space.clock}))
     space.note(f"{source.name}_load", {"table": source.table.name, "loaded": has_rows, "appended": append, **drift})
     return table.read().drop("source_ref", "ingested_at")
