@@ -1,16 +1,18 @@
 """How many rows a task holds and a shuffle moves. All feed records here are made up for the tests."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, expected_rows, rows_of, session_settings, tuples_of, write_tables
+from tests.support import assert_same_rows, expected_rows, plan_of, rows_of, session_settings, tuples_of, write_tables
 from wattmart.errors import QualityError
 from wattmart.operators import partitioning
 from wattmart.operators.joins import join_rare_matches
 from wattmart.plans.ingest.checked import ingest_checked_sources
 from wattmart.plans.ingest.raw import load_raw_operations
+from wattmart.plans.ingest.scope import check_feed_scope
 from wattmart.plans.layout import RAW_OPERATIONS, RAW_RETAIL
 from wattmart.plans.staging.deliveries import commit_checked_deliveries
 from wattmart.plans.workspace import Workspace
@@ -104,3 +106,10 @@ def test_raw_loads_replace_and_append_in_small_tasks(spark, feeds_dir, run):
         loaded = load_raw_operations(spark, feeds_dir, run, append)
         assert_same_rows(rows_of(loaded), expected_rows("load_raw_operations", feeds_dir))
         assert rows_in_largest_file(loaded) <= TASK_ROWS
+
+
+def test_the_scope_check_counts_records_in_small_tasks(spark, feeds_dir):
+    slots, expected = check_feed_scope(spark, feeds_dir), expected_rows("check_feed_scope", feeds_dir)
+    (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(slots))
+    assert int(tasks) * TASK_ROWS >= sum(slot["n_records"] for slot in expected)
+    assert_same_rows(rows_of(slots), expected)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.columns import named
 from wattmart.functions.months import period_start
+from wattmart.operators.partitioning import reduce_by_key
 from wattmart.operators.reshape import union_all
 from wattmart.plans.ingest.live import FIRST_MONTH, LAST_MONTH, STATES
 from wattmart.plans.staging.feeds import OPERATIONS, RETAIL
@@ -15,6 +16,7 @@ from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import local_frame
 
 _SLOT = ("dataset", "state_code", "month_date")
+_AREA_SLOT = (*_SLOT, "area_id")
 
 
 def check_feed_scope(
@@ -34,7 +36,7 @@ def check_feed_scope(
     received = [feeds[name].valid_records(space.input(name)).withColumn("dataset", F.lit(name)) for name in feeds]
     # Requested slots enter as rows without a record, so that one aggregate also gives the empty ones.
     entries = union_all([*received, asked.withColumn("month_date", F.explode(months))])
-    by_area = entries.groupBy(*_SLOT, "area_id").agg(F.count_distinct("record_no").alias("records"))
+    by_area = reduce_by_key(entries, _AREA_SLOT, _count_records)
     slots = by_area.groupBy(*_SLOT).agg(*named(n_records=F.sum("records"), n_areas=F.count("area_id")))
     status = (
         F.when(~slots.state_code.isin(states), "unlisted_state")
@@ -43,3 +45,7 @@ def check_feed_scope(
         .otherwise("ok")
     )
     return slots.withColumn("status", status)
+
+
+def _count_records(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_AREA_SLOT).agg(F.count_distinct("record_no").alias("records"))
