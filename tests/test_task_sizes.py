@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, expected_rows, plan_of, rows_of, session_settings, tuples_of, write_tables
 from wattmart.errors import QualityError
-from wattmart.operators import partitioning
+from wattmart.operators import partitioning, profiling
 from wattmart.operators.joins import join_rare_matches
 from wattmart.plans.ingest.checked import ingest_checked_sources
 from wattmart.plans.ingest.raw import load_raw_operations
 from wattmart.plans.ingest.scope import check_feed_scope
 from wattmart.plans.layout import RAW_OPERATIONS, RAW_RETAIL
+from wattmart.plans.profiling.columns import profile_raw_feeds
 from wattmart.plans.staging.deliveries import commit_checked_deliveries
 from wattmart.plans.workspace import Workspace
 from wattmart.sources.tables import Table, TableSpec
@@ -113,3 +114,16 @@ def test_the_scope_check_counts_records_in_small_tasks(spark, feeds_dir):
     (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(slots))
     assert int(tasks) * TASK_ROWS >= sum(slot["n_records"] for slot in expected)
     assert_same_rows(rows_of(slots), expected)
+
+
+def test_typed_feeds_are_profiled_in_small_tasks(spark, feeds_dir, monkeypatch):
+    sizes, profile = [], profiling.table_profile
+
+    def measured_profile(rows):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return profile(rows)
+
+    monkeypatch.setattr(profiling, "table_profile", measured_profile)
+    sectors = profile_raw_feeds(spark, feeds_dir).where("column_name = 'sectorid'")
+    assert tuples_of(sectors, "n_missing", "top_count") == [(4, 1_996)] * 2
+    assert max(sizes) <= TASK_ROWS
