@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.support import tuples_of
@@ -38,6 +39,20 @@ def test_the_best_round_is_chosen_on_a_split_and_refitted_to_all_rows(spark):
     assert choosing.fit(labelled(spark, "x"), DESIGN, seed=1).n_trees == 1
 
 
+def test_a_modest_training_set_is_not_scattered_over_tasks(spark, monkeypatch):
+    tasks, fit = [], GBTRegressor.fit
+
+    def counted_fit(learner, examples):
+        tasks.append(examples.rdd.getNumPartitions())
+        return fit(learner, examples)
+
+    monkeypatch.setattr(GBTRegressor, "fit", counted_fit)
+    rows = labelled(spark, "x", 30_000).repartition(4)
+    model = replace(BOOSTER, indicators=False, rounds=1).fit(rows, DESIGN, seed=1)
+    assert tasks == [1]
+    assert tuples_of(model.score(rows.where("id < 2")), "id", "score") == [(0, 0), (1, 1)]
+
+
 @pytest.mark.parametrize(("count", "indicators"), [(1, True), (2, False)])
 def test_one_or_two_rows_are_enough_to_fit(spark, count, indicators):
     rows, booster = labelled(spark, "2d", count), replace(BOOSTER, indicators=indicators, validation_parts=5, rounds=2)

@@ -16,8 +16,9 @@ from wattmart.operators.reshape import union_all
 from wattmart.operators.sampling import fold_of
 from wattmart.runtime import checkpointed, concurrently
 
-# Every task sends a histogram for each node of each tree, which fewer rows than this would not be worth.
-_MIN_ROWS_PER_TASK = 10_000
+# For each level of each tree, every task unpacks the latest trees and sends a histogram per node. Fewer rows than this
+# would not be worth that.
+_MIN_ROWS_PER_TASK = 100_000
 
 
 class Scorer(Protocol):
@@ -110,7 +111,8 @@ class Booster:
             maxBins=self.bins,
             seed=seed,
         )
-        return BoostedModel(encoder, learner.fit(checkpointed(examples.coalesce(math.ceil(size / _MIN_ROWS_PER_TASK)))))
+        # Stored before they are gathered, so that the encoding still runs in all tasks.
+        return BoostedModel(encoder, learner.fit(checkpointed(examples).coalesce(math.ceil(size / _MIN_ROWS_PER_TASK))))
 
 
 def cross_validate(rows: DataFrame, folds: int, fit: Callable[[DataFrame], Scorer]) -> tuple[DataFrame, list[Scorer]]:
