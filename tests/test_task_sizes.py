@@ -127,3 +127,28 @@ def test_typed_feeds_are_profiled_in_small_tasks(spark, feeds_dir, monkeypatch):
     sectors = profile_raw_feeds(spark, feeds_dir).where("column_name = 'sectorid'")
     assert tuples_of(sectors, "n_missing", "top_count") == [(4, 1_996)] * 2
     assert max(sizes) <= TASK_ROWS
+
+
+@pytest.mark.parametrize(("splits", "is_streamed"), [(2, True), (210, False)])
+def test_only_small_splits_are_buffered_to_feed_many_tasks(spark, splits, is_streamed):
+    rows = spark.range(0, 210 * TASK_ROWS, numPartitions=splits).selectExpr("nullif(id % 1000, 7) AS key")
+    counts = partitioning.reduce_by_key(rows, ["key"], lambda dealt: dealt.groupBy("key").count())
+    (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(counts))
+    if is_streamed:
+        assert int(tasks) == 200
+        assert tuples_of(counts) == tuples_of(rows.groupBy("key").count())
+    else:
+        assert int(tasks) >= 210
+
+
+def test_columns_are_profiled_without_sorting_their_values(spark):
+    rows = spark.range(1_000).selectExpr(
+        "string(999 - id) AS serial", "string(nullif(least(id % 10, 7), 0)) AS code", "string(null) AS blank"
+    )
+    profile = profiling.column_profile(rows, rows.columns)
+    assert "Sort" not in plan_of(profile)
+    assert tuples_of(profile) == [
+        ("blank", 1_000, 1.0, 0, None, 0),
+        ("code", 100, 0.1, 7, "7", 300),
+        ("serial", 0, 0.0, 1_000, "0", 1),
+    ]

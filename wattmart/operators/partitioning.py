@@ -7,7 +7,7 @@ times that in memory, so a task that sorts or groups a whole split can hold giga
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 250_000
@@ -21,16 +21,30 @@ def reduce_by_key(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFr
 
     The rows are dealt out by key before anything sorts or groups them. Those of a slot that a hot key crowds are
     reduced where they lie instead, so that each split condenses them before the shuffle. The keys are read once
-    beforehand, so they should be cheap to compute.
+    beforehand, so they should be cheap to compute. Tasks are larger where dealing out to more of them would take more
+    memory than it saves.
     """
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
-    sizes = dict(rows.groupBy(slot).count().collect())
+    places = rows.select(slot.alias("slot"), F.spark_partition_id().alias("split"))
+    counts = places.groupingSets([["slot"], ["split"]], "slot", "split").count().collect()
+    sizes = {number: size for number, split, size in counts if split is None}
     if (total := sum(sizes.values())) <= ROWS_PER_TASK:
         return reduce(rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * math.ceil(total / ROWS_PER_TASK / cores)
+    tasks = _task_count(rows.sparkSession, total, max(size for _, split, size in counts if split is not None))
     crowded = [number for number, size in sizes.items() if size > 2 * total / _SLOTS + ROWS_PER_TASK / 4]
     if not crowded:
         return reduce(rows.repartition(tasks, *keys))
     dealt = rows.where(~slot.isin(crowded)).repartition(tasks, *keys)
     return reduce(dealt).unionByName(reduce(rows.where(slot.isin(crowded))))
+
+
+def _task_count(spark: SparkSession, total: int, largest_split: int) -> int:
+    """Choose how many tasks to deal ``total`` rows out to, so that neither side of the shuffle holds many.
+
+    Spark streams rows to a limited number of tasks. To feed more, it buffers each split in memory first, which only
+    pays once the splits are smaller than that many tasks would be.
+    """
+    context = spark.sparkContext
+    tasks = context.defaultParallelism * math.ceil(total / ROWS_PER_TASK / context.defaultParallelism)
+    streamed = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(tasks, streamed) if total < streamed * largest_split else tasks

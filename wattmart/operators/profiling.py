@@ -93,7 +93,9 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # A count of zero for each column, so that an empty table is profiled too.
     zeros = local_frame(rows.sparkSession, ((name, 0) for name in columns), "column_name string, n_rows bigint")
     n_rows, is_missing = F.col("n_rows"), F.isnull("value")
-    missing = F.sum(F.when(is_missing, n_rows))
+    # Null has one count at most, beside the zero. Collecting it makes Spark hash the columns' aggregates as objects;
+    # with a plain sum, it would sort the counts of all values just to keep ``top``.
+    missing = F.array_max(F.collect_list(F.when(is_missing, n_rows)))
     top = F.min(F.when(~is_missing, F.struct((-n_rows).alias("rarity"), "value")))
     return (
         union_all([value_counts(rows, columns), zeros])
