@@ -58,6 +58,24 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+def rows_read(spark, action):
+    """Run an action and give the number of rows that its tasks read from tables."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            stage = stages.next()
+            yield stage.stageId(), stage.inputRecords()
+
+    # The newest stage comes first.
+    last, _ = next(by_stage(), (-1, 0))
+    action()
+    return sum(rows for stage, rows in by_stage() if stage > last)
+
+
 def plan_of(frame, mode="simple"):
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)

@@ -1,6 +1,7 @@
 """Describing what a table holds. Every result has one row per table, per column or per kept value."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from wattmart.functions.numbers import INTEGER_BITS, finite
 from wattmart.operators.numbering import top_k_per_group
 from wattmart.operators.quantiles import Summary, summarize
 from wattmart.operators.reshape import union_all
-from wattmart.runtime import local_frame
+from wattmart.runtime import checkpointed, local_frame
 from wattmart.schema import columns_of, quoted
 
 # 2 ** 14 registers give distinct counts a relative standard error of 0.8%.
@@ -19,6 +20,24 @@ _SKETCH_BITS = 14
 _QUARTILES = (0.25, 0.5, 0.75)
 
 
+@dataclass(frozen=True)
+class StoredCounts:
+    """The ``value_counts`` of a table's text ``columns``, which spare each description of them a scan of its own."""
+
+    columns: Sequence[str]
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "StoredCounts":
+        """Count the values of all text columns into shared storage."""
+        columns = columns_of(rows, "string")
+        return cls(columns, checkpointed(value_counts(rows, columns)))
+
+    def cover(self, *columns: str) -> bool:
+        """Tell whether all these columns were counted."""
+        return set(columns) <= set(self.columns)
+
+
 def dataset_overview(rows: DataFrame) -> DataFrame:
     """Count rows, columns, rows that repeat another one, and null cells.
 
@@ -69,8 +88,13 @@ def key_overview(rows: DataFrame, keys: Sequence[str], emptiest: int = 15) -> Da
     )
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count ``n_rows`` per ``column_name`` and ``value`` in one scan; values are text and null is one."""
+def value_counts(rows: DataFrame, columns: Sequence[str], stored: StoredCounts | None = None) -> DataFrame:
+    """Count ``n_rows`` per ``column_name`` and ``value`` in one scan; values are text and null is one.
+
+    The rows are not read if their ``stored`` counts cover the columns.
+    """
+    if stored and stored.cover(*columns):
+        return stored.counts.where(F.col("column_name").isin(*columns))
     kinds = dict(rows.dtypes)
     texts = (quoted(name) if kinds[name] == "string" else F.col(quoted(name)).cast("string") for name in columns)
     return (
@@ -81,14 +105,14 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def frequent_values(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
+def frequent_values(rows: DataFrame, limits: Mapping[str, int], stored: StoredCounts | None = None) -> DataFrame:
     """Keep each column's most frequent values up to its limit; ties go to the smaller value, null last."""
     order = [F.desc("n_rows"), F.asc_nulls_last("value")]
-    ranked = top_k_per_group(value_counts(rows, list(limits)), ["column_name"], order, max(limits.values()))
+    ranked = top_k_per_group(value_counts(rows, list(limits), stored), ["column_name"], order, max(limits.values()))
     return ranked.where(ranked.rank_no <= lookup(limits, "column_name"))
 
 
-def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def column_profile(rows: DataFrame, columns: Sequence[str], stored: StoredCounts | None = None) -> DataFrame:
     """Give each column its nulls, its exact number of distinct values and its most frequent value."""
     # A count of zero for each column, so that an empty table is profiled too.
     zeros = local_frame(rows.sparkSession, ((name, 0) for name in columns), "column_name string, n_rows bigint")
@@ -98,7 +122,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     missing = F.array_max(F.collect_list(F.when(is_missing, n_rows)))
     top = F.min(F.when(~is_missing, F.struct((-n_rows).alias("rarity"), "value")))
     return (
-        union_all([value_counts(rows, columns), zeros])
+        union_all([value_counts(rows, columns, stored), zeros])
         .groupBy("column_name")
         .agg(
             missing.alias("n_missing"),
@@ -142,8 +166,14 @@ def approximate_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFram
     )
 
 
-def invalid_codes(rows: DataFrame, column: str, is_valid: Column) -> DataFrame:
-    """Count ``n_rows`` per non-null ``code`` for which ``is_valid`` is false."""
+def invalid_codes(rows: DataFrame, column: str, is_valid: Column, stored: StoredCounts | None = None) -> DataFrame:
+    """Count ``n_rows`` per non-null ``code`` for which ``is_valid`` is false.
+
+    To use the rows' ``stored`` counts, ``is_valid`` must refer to the column by name and to no other.
+    """
+    if stored and stored.cover(column):
+        codes = value_counts(rows, [column], stored).select(F.col("value").alias(column), "n_rows")
+        return codes.where(~is_valid).toDF("code", "n_rows")
     return rows.where(~is_valid).groupBy(F.col(column).alias("code")).agg(F.count("*").alias("n_rows"))
 
 

@@ -69,14 +69,16 @@ def summarize[Label](
     series: Mapping[Label, ColumnOrName],
     probabilities: Sequence[float],
     subdivisions: int = SUBDIVISIONS,
+    weight: str | None = None,
 ) -> dict[Label, Summary]:
     """Summarise the values of each labelled column, which must be finite or null.
 
     Quantiles are exact and linearly interpolated. All series share the passes over ``rows``: usually two, three
-    for billions of different values, and with the default ``subdivisions`` never more than four.
+    for billions of different values, and with the default ``subdivisions`` never more than four. ``weight`` can name
+    a column of positive counts; a row then stands for that many equal ones.
     """
-    values = _values(rows, series)
-    histograms = _log_histograms(values)
+    values = _values(rows, series, weight)
+    histograms = _log_histograms(values, is_weighted=weight is not None)
     positions = {index: [p * (int(bins.n.sum()) - 1) for p in probabilities] for index, bins in histograms.items()}
     ranks = {index: [*map(math.floor, own), *map(math.ceil, own)] for index, own in positions.items()}
     value_at = _order_statistics(values, histograms, ranks, subdivisions)
@@ -129,25 +131,36 @@ def group_medians(rows: DataFrame, group: str, value: str, unique_key: str) -> D
     return numbered.join(middles, "_number", "left_semi").groupBy(group).agg(F.avg(value).alias("median"))
 
 
-def _values(rows: DataFrame, series: Mapping[object, ColumnOrName]) -> DataFrame:
+def _values(rows: DataFrame, series: Mapping[object, ColumnOrName], weight: str | None = None) -> DataFrame:
     entries = F.array(*series.values()).cast("array<double>")
     return (
-        rows.select(entries.alias("entries"))
-        .select(F.posexplode_outer("entries").alias("series", "value"))
+        rows.select(*named(entries=entries, weight=weight or F.lit(1)))
+        .select(F.posexplode_outer("entries").alias("series", "value"), "weight")
         .where("value IS NOT NULL")
     )
 
 
-def _log_histograms(values: DataFrame) -> dict[int, pd.DataFrame]:
+def _log_histograms(values: DataFrame, is_weighted: bool) -> dict[int, pd.DataFrame]:
     """Describe each series in ascending bins of about 1% width; their number follows its range, not its size."""
     scale = named(side=F.signum("value"), magnitude=F.floor(F.log2(F.abs("value")) * BINS_PER_OCTAVE))
-    figures = named(**_extent(), centre=F.avg("value"), spread=F.var_pop("value"))
+    figures = named(**_extent(), **_moments(is_weighted))
     bins = values.groupBy("series", *scale).agg(*figures).toArrow().to_pandas().sort_values("low")
     return {int(index): own.assign(before=own.n.cumsum() - own.n) for index, own in bins.groupby("series")}
 
 
+def _moments(is_weighted: bool) -> dict[str, Column]:
+    """Aggregate values into their mean, ``centre``, and their population variance, ``spread``."""
+    value, weight = F.col("value"), F.col("weight")
+    if not is_weighted:
+        return {"centre": F.avg(value), "spread": F.var_pop(value)}
+    centre = F.sum(weight * value) / F.sum(weight)
+    # Spark has no weighted variance. Covariances give it without the loss of digits that a sum of squares suffers.
+    spread = (F.covar_pop(weight * value, value) - centre * F.covar_pop(weight, value)) / F.avg(weight)
+    return {"centre": centre, "spread": F.greatest(spread, F.lit(0.0))}
+
+
 def _extent() -> dict[str, Column]:
-    return {"low": F.min("value"), "high": F.max("value"), "n": F.count("*")}
+    return {"low": F.min("value"), "high": F.max("value"), "n": F.sum("weight")}
 
 
 def _order_statistics(

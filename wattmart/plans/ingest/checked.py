@@ -3,10 +3,17 @@
 from collections import Counter
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from wattmart.operators.profiling import StoredCounts
 from wattmart.plans.ingest.raw import FACILITIES, SOURCES, RawSource, load_landed
-from wattmart.plans.profiling.columns import frequent_codes, invalid_state_codes, save_overview, save_profile
+from wattmart.plans.profiling.columns import (
+    count_feed_values,
+    frequent_codes,
+    invalid_state_codes,
+    save_overview,
+    save_profile,
+)
 from wattmart.plans.profiling.measures import describe_feed_measures
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import checkpointed, local_frame
@@ -21,7 +28,8 @@ def ingest_sources(space: Workspace) -> DataFrame:
     No finding stops a load, but a required column that any source lacks fails the job before anything changes.
     """
     space.together(*(partial(source.read, space) for source in SOURCES))
-    arguments = space.spark, space.source_dir, space.run
+    counted = count_feed_values(space)
+    arguments = space.spark, space.source_dir, space.run, counted
 
     def listed_codes() -> Counter:
         order = [(column, "ascending") for column in ("dataset", "column_name", "rank_no")]
@@ -38,7 +46,7 @@ def ingest_sources(space: Workspace) -> DataFrame:
         listed_codes,
         invalid_states,
         lambda: _totals(space.report("feed_measures", describe_feed_measures(*arguments)), "n"),
-        *(partial(_describe_and_load, space, source) for source in SOURCES),
+        *(partial(_describe_and_load, space, source, counted.get(source.name)) for source in SOURCES),
     )
 
     def summary(name: str, load: tuple[int, ...]) -> tuple:
@@ -54,14 +62,16 @@ def ingest_checked_sources(spark: SparkSession, source_dir: str, run: Run | None
     return ingest_sources(Workspace(spark, source_dir, run))
 
 
-def _describe_and_load(space: Workspace, source: RawSource) -> tuple[int, ...]:
-    loaded, overview, *_ = space.together(
-        lambda: load_landed(space, source).count(),
+def _describe_and_load(space: Workspace, source: RawSource, stored: StoredCounts | None) -> tuple[int, ...]:
+    tally = Observation()
+    _, overview, *_ = space.together(
+        lambda: load_landed(space, source, tally=tally),
         lambda: save_overview(space, source.name).first(),
         lambda: space.snapshot(source.name, space.landed(source.name)),
-        lambda: save_profile(space, source.name),
+        lambda: save_profile(space, source.name, stored),
     )
-    return overview.n_rows, loaded if overview.n_rows else 0, overview.duplicate_rows, overview.missing_cells
+    loaded = tally.get["rows_loaded"] if overview.n_rows else 0
+    return overview.n_rows, loaded, overview.duplicate_rows, overview.missing_cells
 
 
 def _totals(evidence: DataFrame, column: str) -> Counter:

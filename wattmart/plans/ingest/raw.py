@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions.numbers import NumberRule, lenient_number, strict_number
@@ -130,12 +130,19 @@ FEEDS = {"retail": RETAIL, "operations": OPERATIONS}
 
 
 def load_raw(
-    space: Workspace, source: RawSource, rows: DataFrame, source_ref: str, append: bool = False, statewide: bool = False
+    space: Workspace,
+    source: RawSource,
+    rows: DataFrame,
+    source_ref: str,
+    append: bool = False,
+    statewide: bool = False,
+    tally: Observation | None = None,
 ) -> DataFrame:
     """Replace a raw table with ``rows``, or merge them in by key, and return it; without rows it stays as it is.
 
     Rows that bring no ``source_ref`` of their own get the given one. ``statewide`` says that their areas are whole
-    states, which a warehouse of service areas refuses.
+    states, which a warehouse of service areas refuses. If there are rows, ``tally`` gets the number of their keys as
+    ``rows_loaded``, counted while they are written.
     """
     table = space.table(source.table)
     drift = schema_drift(source.renamed(rows), source.columns)
@@ -145,14 +152,18 @@ def load_raw(
         lineage = {"source_ref": F.coalesce(redacted("source_ref"), redacted(F.lit(source_ref)))}
         newest = partial(reduce_by_key, reduce=source.table.one_per_key)
         write = partial(table.upsert, reconcile=newest) if append else table.replace
-        write(source.raw_rows(rows, "source_ref").withColumns(lineage | {"ingested_at": space.clock}))
+        loaded = source.raw_rows(rows, "source_ref").withColumns(lineage | {"ingested_at": space.clock})
+        write(loaded.observe(tally, F.count("*").alias("rows_loaded")) if tally else loaded)
     space.note(f"{source.name}_load", {"table": source.table.name, "loaded": has_rows, "appended": append, **drift})
     return table.read().drop("source_ref", "ingested_at")
 
 
-def load_landed(space: Workspace, source: RawSource, append: bool = False) -> DataFrame:
+def load_landed(
+    space: Workspace, source: RawSource, append: bool = False, tally: Observation | None = None
+) -> DataFrame:
     """Load a source's input table into its raw table."""
-    return load_raw(space, source, space.landed(source.name), input_path(space.source_dir, source.name), append)
+    path = input_path(space.source_dir, source.name)
+    return load_raw(space, source, space.landed(source.name), path, append, tally=tally)
 
 
 def load_facility_file(

@@ -1,6 +1,6 @@
 """Counts of rows, keys, nulls and values in the three sources."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +28,26 @@ WATCHED_CODES = {
 }
 STATE_COLUMNS = {source.name: source.state for source in FEEDS.values()}
 
+# The value counts that a run has already stored, by source.
+type Counted = Mapping[str, profiling.StoredCounts]
 
-def save_profile(space: Workspace, dataset: str) -> DataFrame:
+
+def count_feed_values(space: Workspace) -> Counted:
+    """Count each feed's texts once, for its profile, its codes and its measures.
+
+    The facility file is left out: most of its texts are unique, and only one short column is needed a second time.
+    """
+
+    def count(dataset: str) -> tuple[str, profiling.StoredCounts]:
+        return dataset, profiling.StoredCounts.of(space.landed(dataset))
+
+    return dict(space.together(*(partial(count, source.name) for source in FEEDS.values())))
+
+
+def save_profile(space: Workspace, dataset: str, stored: profiling.StoredCounts | None = None) -> DataFrame:
     """Profile a source's text columns and save the profile, emptiest and most varied columns first."""
     rows = space.landed(dataset)
-    profile = _labelled(profiling.column_profile(rows, columns_of(rows, "string")), dataset)
+    profile = _labelled(profiling.column_profile(rows, columns_of(rows, "string"), stored), dataset)
     order = [("missing_fraction", "descending"), ("n_unique", "descending"), ("column_name", "ascending")]
     typed = profile.withColumn("data_type", F.lit("string"))
     return space.report(f"{dataset}_profile", typed, order).drop("data_type")
@@ -80,19 +95,28 @@ def source_key_overview(spark: SparkSession, source_dir: str, run: Run | None =
     return _per_dataset(NATURAL_KEYS, lambda name: profiling.key_overview(space.input(name), NATURAL_KEYS[name]))
 
 
-def frequent_codes(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
+def frequent_codes(
+    spark: SparkSession, source_dir: str, run: Run | None = None, counted: Counted | None = None
+) -> DataFrame:
     """List the most frequent status, sector and fuel codes, to spot drift in the sources."""
-    space = Workspace(spark, source_dir, run)
-    codes = _per_dataset(WATCHED_CODES, lambda name: profiling.frequent_values(space.input(name), WATCHED_CODES[name]))
+    space, counted = Workspace(spark, source_dir, run), counted or {}
+
+    def frequent(name: str) -> DataFrame:
+        return profiling.frequent_values(space.input(name), WATCHED_CODES[name], counted.get(name))
+
+    codes = _per_dataset(WATCHED_CODES, frequent)
     return codes.select("dataset", "column_name", "rank_no", codes.value.alias("code"), "n_rows")
 
 
-def invalid_state_codes(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
+def invalid_state_codes(
+    spark: SparkSession, source_dir: str, run: Run | None = None, counted: Counted | None = None
+) -> DataFrame:
     """Report the state codes in the feeds that are not two letters, without stopping any load."""
-    space = Workspace(spark, source_dir, run)
+    space, counted = Workspace(spark, source_dir, run), counted or {}
 
     def invalid(name: str) -> DataFrame:
-        return profiling.invalid_codes(space.input(name), STATE_COLUMNS[name], is_state_code(STATE_COLUMNS[name]))
+        column = STATE_COLUMNS[name]
+        return profiling.invalid_codes(space.input(name), column, is_state_code(column), counted.get(name))
 
     return _per_dataset(STATE_COLUMNS, invalid)
 

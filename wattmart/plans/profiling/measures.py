@@ -14,6 +14,7 @@ from wattmart.operators.profiling import value_counts
 from wattmart.operators.quantiles import Summary, sketch, summarize
 from wattmart.operators.revisions import version_history
 from wattmart.plans.ingest.raw import OPERATIONS
+from wattmart.plans.profiling.columns import Counted
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import local_frame
 
@@ -35,9 +36,11 @@ FACILITY_NUMBERS = (
 )
 
 
-def describe_feed_measures(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
+def describe_feed_measures(
+    spark: SparkSession, source_dir: str, run: Run | None = None, counted: Counted | None = None
+) -> DataFrame:
     """Describe the distribution of the feeds' main measures, with exact percentiles."""
-    summaries = _measure_summaries(Workspace(spark, source_dir, run), exact=True)
+    summaries = _measure_summaries(Workspace(spark, source_dir, run), exact=True, counted=counted)
     return local_frame(
         spark,
         ((dataset, measure, summary.n, *summary.distribution) for dataset, measure, summary in summaries),
@@ -92,10 +95,18 @@ def audit_feed_revisions(spark: SparkSession, source_dir: str, run: Run | None =
     )
 
 
-def _measure_summaries(space: Workspace, exact: bool) -> list[tuple[str, str, Summary]]:
+def _measure_summaries(space: Workspace, exact: bool, counted: Counted | None = None) -> list[tuple[str, str, Summary]]:
+    probabilities = [pct / 100 for pct in PERCENTILES]
+
     def of_feed(dataset: str, measures: Sequence[str]) -> list[tuple[str, str, Summary]]:
-        series = {name: lenient_number(name) for name in measures}
-        found = (summarize if exact else sketch)(space.input(dataset), series, [pct / 100 for pct in PERCENTILES])
+        rows = space.input(dataset)
+        if exact and counted:
+            texts = value_counts(rows, measures, counted.get(dataset)).withColumn("number", lenient_number("value"))
+            series = {name: F.when(texts.column_name == name, texts.number) for name in measures}
+            found = summarize(texts, series, probabilities, weight="n_rows")
+        else:
+            series = {name: lenient_number(name) for name in measures}
+            found = (summarize if exact else sketch)(rows, series, probabilities)
         return [(dataset, name, found[name]) for name in measures]
 
     per_feed = space.together(*(partial(of_feed, *entry) for entry in MAIN_MEASURES.items()))
