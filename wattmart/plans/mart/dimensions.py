@@ -69,8 +69,8 @@ def load_months(space: Workspace, cells: DataFrame) -> DataFrame:
     return F.broadcast(space.table(DIM_MONTH).publish(draft_months(space, cells)))
 
 
-def sector_names(feed: DataFrame) -> DataFrame:
-    """Give each ``sector_code`` the greatest ``sector_name`` among its records that have not been superseded.
+def sector_names(staged: DataFrame, feed: DataFrame) -> DataFrame:
+    """Give each staged ``sector_code`` the greatest ``sector_name``, if any, among its records that still stand.
 
     Nothing supersedes a code's newest record, so if that bears the greatest name which the code ever had, a small
     aggregate settles it. Only the records of the other codes have to be deduplicated.
@@ -81,17 +81,21 @@ def sector_names(feed: DataFrame) -> DataFrame:
         *named(sector_code=F.upper(F.trim("sectorid")), sector_name=empty_to_null("sectorname")),
     )
     greatest = F.max("sector_name")
-    codes = checkpointed(
+    offered = (
         records.groupBy("sector_code", "sector_name")
         .agg(F.max("record_no").alias("record_no"))
         .groupBy("sector_code")
         .agg(*named(sector_name=greatest, is_settled=F.equal_null(greatest, F.max_by("sector_name", "record_no"))))
     )
+    # Blank and malformed codes mix many names, so leaving out those that were not staged spares deduplicating them.
+    wanted = staged.select("sector_code").distinct()
+    codes = checkpointed(wanted.join(offered, "sector_code", "left").fillna({"is_settled": True}))
     settled, doubtful = codes.where("is_settled").drop("is_settled"), codes.where("NOT is_settled")
     if doubtful.isEmpty():
         return settled
     current = raw.RETAIL.newest(records.join(broadcast_if_small(doubtful), "sector_code", "left_semi"))
-    return settled.union(current.groupBy("sector_code").agg(greatest))
+    names = current.groupBy("sector_code").agg(greatest)
+    return settled.union(doubtful.select("sector_code").join(names, "sector_code", "left"))
 
 
 def draft_sectors(space: Workspace, staged: DataFrame, feed: DataFrame, relabel: bool = True) -> Draft:
@@ -100,12 +104,8 @@ def draft_sectors(space: Workspace, staged: DataFrame, feed: DataFrame, relabel:
     They are named by the feed's newest records, and no known name is erased. Without ``relabel`` a known name is not
     replaced either, as befits a feed that is only a part.
     """
-    incoming = (
-        staged.select("sector_code")
-        .distinct()
-        .join(sector_names(feed), "sector_code", "left")
-        .withColumn("sector_name", F.coalesce("sector_name", lookup(SECTOR_NAMES, "sector_code")))
-    )
+    name = F.coalesce("sector_name", lookup(SECTOR_NAMES, "sector_code"))
+    incoming = sector_names(staged, feed).withColumn("sector_name", name)
     may_change = relabel or old("sector_name").isNull()
     members = upsert(stored_sectors(space), incoming, DIM_SECTOR.key, keep_known("sector_name"), may_change)
     table = space.table(DIM_SECTOR)
@@ -132,8 +132,12 @@ def cells_of(*tables: DataFrame) -> DataFrame:
 
 def area_spans(*tables: DataFrame) -> DataFrame:
     """Give each area's first and last month in some tables, which is all that the two dimensions need of them."""
-    spans = cells_of(*tables).groupBy("area_id").agg(F.array(F.min("month_date"), F.max("month_date")).alias("ends"))
-    return checkpointed(spans.select("area_id", F.explode("ends").alias("month_date")))
+    return _spans(cells_of(*tables), "area_id")
+
+
+def sector_spans(staged: DataFrame) -> DataFrame:
+    """Give each area and sector its first and last month, which is all that the dimensions need of retail rows."""
+    return _spans(staged, "area_id", "sector_code")
 
 
 def landed_spans(space: Workspace) -> DataFrame:
@@ -175,6 +179,11 @@ def upsert_sector_labels(spark: SparkSession, source_dir: str, run: Run | None =
     return sectors.select("sector_code", "sector_name", F.isnull("was_stored").alias("is_new"), "sector_sk")
 
 
+def _spans(rows: DataFrame, *keys: str) -> DataFrame:
+    spans = rows.groupBy(*keys).agg(F.array(F.min("month_date"), F.max("month_date")).alias("ends"))
+    return checkpointed(spans.select(*keys, F.explode("ends").alias("month_date")))
+
+
 def _members(rows: DataFrame, dimension: str, code: str) -> DataFrame:
     """Give a dimension's columns the names under which all four are listed together."""
     renamed = rows.withColumnsRenamed({f"{dimension}_sk": "member_sk", f"{dimension}_name": "label"})

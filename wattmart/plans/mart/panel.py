@@ -1,7 +1,7 @@
 """Refreshing the whole mart and its analysis panel: residential prices, data-center load and supply controls."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.columns import clock_literal, named
 from wattmart.functions.months import period_text
-from wattmart.operators.reshape import union_all
 from wattmart.plans.ingest.raw import FACILITIES
 from wattmart.plans.layout import (
     ANALYSIS_PANEL,
@@ -22,7 +21,14 @@ from wattmart.plans.layout import (
     STAGE_RETAIL,
 )
 from wattmart.plans.mart import facts
-from wattmart.plans.mart.dimensions import area_spans, draft_areas, draft_months, draft_sectors, load_fuels
+from wattmart.plans.mart.dimensions import (
+    area_spans,
+    draft_areas,
+    draft_months,
+    draft_sectors,
+    load_fuels,
+    sector_spans,
+)
 from wattmart.plans.staging.controls import apply_generation_delivery, replace_controls, whole_fuel_mix
 from wattmart.plans.staging.facilities import replace_exposure, stage_facilities
 from wattmart.plans.staging.feeds import OPERATIONS, RETAIL
@@ -65,17 +71,20 @@ def refresh_mart(space: Workspace, facility_lines: DataFrame, retail_feed: DataF
     for layer in LAYERS:
         files.make_folder(space.spark, f"{space.warehouse_dir}/{layer}")
 
-    offered = union_all([RETAIL.valid_records(retail_feed), space.read(STAGE_RETAIL)])
-    mix, _, sectors, exposure, fuels = space.together(
+    def stage_retail_and_sectors() -> tuple[DataFrame, Draft]:
+        RETAIL.merge(space, retail_feed)
+        spans = sector_spans(space.read(STAGE_RETAIL))
+        return spans, draft_sectors(space, spans, retail_feed)
+
+    mix, (retail_spans, sectors), exposure, fuels = space.together(
         lambda: whole_fuel_mix(space, ops_feed),
-        lambda: RETAIL.merge(space, retail_feed),
-        lambda: draft_sectors(space, offered, retail_feed),
+        stage_retail_and_sectors,
         lambda: replace_exposure(space, stage_facilities(space, facility_lines)),
         lambda: load_fuels(space),
     )
     retail = space.read(STAGE_RETAIL)
     controls, drafts = space.together(
-        lambda: replace_controls(space, mix), lambda: _draft_areas_and_months(space, retail, mix, exposure)
+        lambda: replace_controls(space, mix), lambda: _draft_areas_and_months(space, retail_spans, mix, exposure)
     )
     dimensions = _publish_dimensions(space, *drafts, sectors) | {"fuel_sk": fuels}
     return _replace_panel(
@@ -98,15 +107,22 @@ def ensure_mart(space: Workspace) -> None:
         refresh_from_inputs(space)
 
 
-def apply_delivery(space: Workspace, retail_feed: DataFrame, ops_feed: DataFrame, name: str = "delivery") -> DataFrame:
+def apply_delivery(
+    space: Workspace,
+    retail_feed: DataFrame,
+    ops_feed: DataFrame,
+    name: str = "delivery",
+    retail_months: Collection[int] | None = None,
+) -> DataFrame:
     """Apply new and revised feed records to an existing mart, and return its new panel.
 
     Of both stage feeds, the fuel mix and the retail fact, only the months that the delivery touches are rewritten.
-    The tables that hold the cost index are rewritten whole, because it moves in every row.
+    The tables that hold the cost index are rewritten whole, because it moves in every row. ``retail_months`` saves
+    looking for the months of the retail records.
     """
     controls, retail_changes, sectors, fuels = space.together(
         lambda: apply_generation_delivery(space, ops_feed, name),
-        lambda: RETAIL.merge(space, retail_feed, name),
+        lambda: RETAIL.merge(space, retail_feed, name, retail_months),
         lambda: draft_sectors(space, RETAIL.valid_records(retail_feed), retail_feed, relabel=False),
         lambda: load_fuels(space),
     )

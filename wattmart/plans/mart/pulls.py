@@ -36,12 +36,13 @@ def apply_pulls_to_mart(
     Pulled records are newer than all landed ones. If the warehouse has no mart yet, one is first built from the inputs.
     """
     space = Workspace(spark, source_dir, run)
-    retail, generation, _ = space.together(
+    # Numbering the pulls scans the stage tables too, and a new mart would only add the feeds' own numbers to those.
+    retail, generation = space.together(
         lambda: admitted_records(space, "retail", RETAIL, states),
         lambda: admitted_records(space, "operations", OPERATIONS, states),
-        lambda: ensure_mart(space),
     )
-    panel = apply_delivery(space, retail, generation, "pulls")
-    pulled = space.read(STAGE_RETAIL).where(IS_PANEL_ROW).join(retail, "record_no", "left_semi")
+    months, _ = space.together(lambda: RETAIL.months_of(retail), lambda: ensure_mart(space))
+    panel = apply_delivery(space, retail, generation, "pulls", months)
+    pulled = space.table(STAGE_RETAIL).read(months).where(IS_PANEL_ROW).join(retail, "record_no", "left_semi")
     marked = panel.join(pulled.select(*CELL, F.lit(True).alias("from_pull")), list(CELL), "left")
     return marked.fillna({"from_pull": False})
