imputation_sensitivity: share one pass over the panel among scenarios

Symptom: Every scenario scanned and joined the analysis panel three times and shuffled it again, even a run without any estimates.
Evidence: For 40,000 feed records the job read 235,310 table rows in 72 scans and 347 stages; for ten times as many it had read 2,555,879 and shuffled 79 MB when it was stopped at its memory limit.
Fix: Join the MW of up to eight scenarios to the panel once, store it by area and find their clipping bounds together; a run without estimates reuses the result for reported MW, and the facility file is read once for all MW totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1525 -> 1430 s, shuffle 7.18 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.38 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5408 -> 5178 s, shuffle 43.63 -> 35.80 GB, spill 0.00 -> 0.00 GB, read 21.49 -> 14.14 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1419 -> 1470 s, shuffle 6.08 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.12 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -28,6 +28,9 @@ SUBDIVISIONS = 131_072
 # An estimated quantile misses its rank by at most one part in this.
 SKETCH_ACCURACY = 2_000
 
+# The share of the values that winsorizing clips at each end.
+TAIL = 0.01
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -111,9 +114,19 @@ def summary_of(rows: DataFrame, column: str, probabilities: Sequence[float], exa
     return (summarize if exact else sketch)(rows, {column: column}, probabilities)[column]
 
 
-def winsorize(rows: DataFrame, column: str, output: str, tail: float = 0.01, exact: bool = True) -> DataFrame:
-    """Add ``low_bound`` and ``high_bound``, a column's two tail quantiles, and the column clipped to them."""
-    low, high = summary_of(rows, column, [tail, 1 - tail], exact).quantiles
+def winsorize(
+    rows: DataFrame,
+    column: str,
+    output: str,
+    tail: float = TAIL,
+    exact: bool = True,
+    bounds: Sequence[float | None] | None = None,
+) -> DataFrame:
+    """Add ``low_bound`` and ``high_bound``, a column's two tail quantiles, and the column clipped to them.
+
+    A caller that already has these quantiles passes them as ``bounds``.
+    """
+    low, high = bounds or summary_of(rows, column, [tail, 1 - tail], exact).quantiles
     return rows.withColumns(
         {"low_bound": double_literal(low), "high_bound": double_literal(high), output: clipped(column, low, high)}
     )

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions.columns import clock_literal, named
+from wattmart.functions.columns import ColumnOrName, clock_literal, named
 from wattmart.functions.months import period_text
 from wattmart.plans.ingest.raw import FACILITIES
 from wattmart.plans.layout import (
@@ -42,9 +42,9 @@ IS_PANEL_ROW = "sector_code = 'RES' AND day(month_date) = 1"
 _RESIDENTIAL = {"res_price_cents_kwh": "price_cents_kwh", "res_sales_mkwh": "sales_mkwh", "res_customers": "customers"}
 
 
-def exposure_ratio() -> Column:
+def exposure_ratio(mw: ColumnOrName = "total_mw") -> Column:
     """Give data-center MW per million kWh of residential sales; an area without facilities has none."""
-    return F.try_divide(F.zeroifnull("total_mw"), "res_sales_mkwh")
+    return F.try_divide(F.zeroifnull(mw), "res_sales_mkwh")
 
 
 def analysis_panel(retail: DataFrame, exposure: DataFrame, controls: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """From an analysis panel to the regression sample, with the checks and descriptions along the way."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from wattmart.functions.text import matches
 from wattmart.operators import checks
 from wattmart.operators.conform import add_missing_columns, require_columns
 from wattmart.operators.profiling import null_rates
-from wattmart.operators.quantiles import summarize, winsorize
+from wattmart.operators.quantiles import TAIL, summarize, winsorize
 from wattmart.operators.reshape import entity_month_grid
 from wattmart.plans.layout import CELL, SHARES
 from wattmart.plans.mart.panel import exposure_ratio
@@ -52,9 +54,18 @@ def priced_rows(panel: DataFrame) -> DataFrame:
     return with_model_variables(panel).where(F.isnotnull(PRICE))
 
 
-def regression_sample(panel: DataFrame, **further: Column) -> DataFrame:
-    """Winsorize exposure over all priced rows, and only then keep the complete cases, with any further columns."""
-    clipped = winsorize(priced_rows(panel), EXPOSURE, CLIPPED_EXPOSURE)
+def exposure_bounds(priced: DataFrame, mw_columns: Iterable[str]) -> dict[str, Sequence[float | None]]:
+    """Give the bounds that clip the exposure of ``priced_rows`` under several columns of MW, which share the passes."""
+    exposures = {name: finite(exposure_ratio(finite(name))) for name in mw_columns}
+    return {name: summary.quantiles for name, summary in summarize(priced, exposures, [TAIL, 1 - TAIL]).items()}
+
+
+def regression_sample(panel: DataFrame, bounds: Sequence[float | None] | None = None, **further: Column) -> DataFrame:
+    """Winsorize exposure over all priced rows, and only then keep the complete cases, with any further columns.
+
+    ``bounds`` are the panel's ``exposure_bounds``, if they are already known.
+    """
+    clipped = winsorize(priced_rows(panel), EXPOSURE, CLIPPED_EXPOSURE, bounds=bounds)
     return clipped.dropna(subset=list(REGRESSORS)).select(*CELL, PRICE, EXPOSURE, *REGRESSORS, *named(**further))
 
 

@@ -1,5 +1,6 @@
 """Whether the price finding depends on estimated MW."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.errors import ModelError
-from wattmart.functions.columns import sum_or_zero
+from wattmart.functions.columns import named, sum_or_zero
 from wattmart.operators.fixed_effects import Panel
 from wattmart.operators.regression import fit_panel
 from wattmart.operators.reshape import union_all
@@ -17,7 +18,14 @@ from wattmart.plans.layout import ANALYSIS_PANEL, CELL, IMPUTATION_RUNS
 from wattmart.plans.mart.panel import ensure_mart
 from wattmart.plans.staging.operating import operating_facilities
 from wattmart.plans.study.inference import hypothesis_test
-from wattmart.plans.study.sample import PRICE, REGRESSORS, regression_sample
+from wattmart.plans.study.sample import (
+    PRICE,
+    REGRESSORS,
+    SUPPLY_COLUMNS,
+    exposure_bounds,
+    priced_rows,
+    regression_sample,
+)
 from wattmart.plans.workspace import Run, Workspace
 from wattmart.runtime import checkpointed, record_frame
 
@@ -41,23 +49,56 @@ class Scenario(NamedTuple):
 def mw_by_origin(space: Workspace) -> DataFrame:
     """Total each area's ``mw`` per ``run_id`` that estimated it; reported MW has no run."""
     sites = operating_facilities(space.input("facility_rows"))
+    sites = checkpointed(sites.select("facility_id", "area_id", "mw_high"))
     estimated = sites.where("mw_high IS NULL").join(valid_estimates(space), "facility_id")
     amounts = union_all([sites, estimated]).groupBy("run_id", "area_id")
     return checkpointed(amounts.agg(F.sum(F.coalesce("mw_high", "mw_imputed")).alias("mw")))
 
 
-def run_scenario(space: Workspace, panel: DataFrame, amounts: DataFrame, run_id: str | None) -> Scenario:
-    """Prepare, fit and test the panel with reported MW and, if a run is named, that run's estimates."""
-    own = amounts.where(amounts.run_id.isNull() | (amounts.run_id == run_id))
-    exposed = panel.drop("total_mw").join(own.groupBy("area_id").agg(F.sum("mw").alias("total_mw")), "area_id", "left")
-    sample = Panel(regression_sample(exposed), *CELL).stored()
-    name = "reported_only" if run_id is None else f"run:{run_id}"
-    known = name, own.agg(sum_or_zero("mw")).first()[0], sample.rows.count()
+def scenario_totals(amounts: DataFrame, run_ids: Sequence[str | None]) -> dict[str | None, float]:
+    """Total all areas' MW as reported, under None, and under each of these runs that estimated any."""
+    wanted = amounts.where(amounts.run_id.isNull() | amounts.run_id.isin(*run_ids))
+    added = dict(wanted.groupBy("run_id").agg(sum_or_zero("mw")).collect())
+    reported = added.pop(None, 0.0)
+    return {None: reported} | {run_id: reported + mw for run_id, mw in sorted(added.items())}
+
+
+def shared_panel(panel: DataFrame, amounts: DataFrame, columns: Mapping[str | None, str]) -> DataFrame:
+    """Store the panel's priced rows by area, with each run's total MW in the column that ``columns`` names for it."""
+    totals = {
+        name: F.sum(F.when(amounts.run_id.isNull() | (amounts.run_id == run_id), amounts.mw))
+        for run_id, name in columns.items()
+    }
+    # The fit needs the rows sorted by area anyway, and a merge join sorts them before they gain these columns.
+    by_area = amounts.groupBy("area_id").agg(*named(**totals)).hint("merge")
+    priced = priced_rows(panel).select(*CELL, PRICE, "res_sales_mkwh", *SUPPLY_COLUMNS).drop("share_renew")
+    return Panel(priced.join(by_area, "area_id", "left"), *CELL).stored().rows
+
+
+def run_scenario(space: Workspace, sample: Panel, name: str, scenario_mw: float) -> Scenario:
+    """Fit and test one scenario's sample."""
     try:
         test = hypothesis_test(space, fit_panel(sample, PRICE, REGRESSORS))
     except ModelError as failure:
-        return Scenario(*known, error=str(failure))
-    return Scenario(*known, test.beta, test.std_error, test.p_one_sided, test.reject_h0, test.delta_price)
+        return Scenario(name, scenario_mw, sample.rows.count(), error=str(failure))
+    found = test.nobs, test.beta, test.std_error, test.p_one_sided, test.reject_h0, test.delta_price
+    return Scenario(name, scenario_mw, *found)
+
+
+def run_scenarios(
+    space: Workspace, panel: DataFrame, amounts: DataFrame, totals: Mapping[str | None, float]
+) -> dict[str | None, Scenario]:
+    """Prepare, fit and test the panel under a few runs, which share one scan and shuffle of it."""
+    columns = {run_id: f"total_mw_{place}" for place, run_id in enumerate(totals)}
+    shared = shared_panel(panel, amounts, columns)
+    bounds = exposure_bounds(shared, columns.values())
+
+    def under(run_id: str | None, column: str) -> tuple[str | None, Scenario]:
+        # Preparing a sample moves no row, so those of each area stay together.
+        sample = checkpointed(regression_sample(shared.withColumnRenamed(column, "total_mw"), bounds[column]))
+        return run_id, run_scenario(space, Panel(sample, *CELL, is_arranged=True), _name(run_id), totals[run_id])
+
+    return dict(space.together(*(partial(under, *entry) for entry in columns.items())))
 
 
 def imputation_sensitivity(spark: SparkSession, source_dir: str, run: Run | None = None) -> DataFrame:
@@ -68,6 +109,13 @@ def imputation_sensitivity(spark: SparkSession, source_dir: str, run: Run | None
     space = Workspace(spark, source_dir, run)
     amounts, _ = space.together(lambda: mw_by_origin(space), lambda: ensure_mart(space))
     run_ids = [None, *sorted(run_id for (run_id,) in space.read(IMPUTATION_RUNS).select("run_id").collect())]
-    tasks = (partial(run_scenario, space, space.read(ANALYSIS_PANEL), amounts, run_id) for run_id in run_ids)
-    scenarios = [scenario for some in batched(tasks, _SCENARIOS_AT_ONCE) for scenario in space.together(*some)]
+    panel, found = space.read(ANALYSIS_PANEL), {}
+    for some in batched(scenario_totals(amounts, run_ids).items(), _SCENARIOS_AT_ONCE):
+        found |= run_scenarios(space, panel, amounts, dict(some))
+    # A run that estimated nothing has the panel of reported MW alone.
+    scenarios = [found.get(run_id, found[None])._replace(scenario=_name(run_id)) for run_id in run_ids]
     return space.report("imputation_sensitivity", record_frame(spark, scenarios))
+
+
+def _name(run_id: str | None) -> str:
+    return "reported_only" if run_id is None else f"run:{run_id}"
